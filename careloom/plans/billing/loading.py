@@ -21,15 +21,16 @@ def load_charge_files(
 ) -> None:
     """Add the charges in a folder of files to the loaded table, or to the quarantine.
 
-    Repeated rows become one, with their number in ``copies``. A charge that is already loaded is
-    skipped, so files can be loaded again. One that is in quarantine is judged anew, so sending a
-    corrected row releases it.
+    Repeated rows become one, with their number in ``copies``; different rows under one id are all
+    set aside. A charge that is already loaded is skipped, so files can be loaded again. One that is
+    in quarantine is judged anew, so sending a corrected row releases it.
     """
     text = read_delimited(warehouse.spark, folder, SCHEMAS["charges"], delimiter, line_end)
-    incoming = judge_charges(text)
+    counted = text.groupBy(*text.columns).agg(F.count("*").alias("copies"))
     if warehouse.holds(LOADED):
-        incoming = incoming.join(warehouse.read(LOADED), "charge_id", "left_anti")
-    incoming = materialize(incoming, "charges")
+        loaded = warehouse.read(LOADED).select(F.col("charge_id").alias("loaded_id"))
+        counted = counted.join(loaded, _typed("charge_id") == F.col("loaded_id"), "left_anti")
+    incoming = judge_charges(materialize(counted, "charges"))
 
     is_rejected = F.col("reject_reason").isNotNull()
     rejected = incoming.where(is_rejected)
@@ -39,8 +40,11 @@ def load_charge_files(
     warehouse.publish(append(LOADED, accepted), replace(QUARANTINE, rejected))
 
 
-def judge_charges(text: DataFrame) -> DataFrame:
-    """Type and clean raw rows. A bad one gets a ``reject_reason`` and keeps its ``raw`` values."""
+def judge_charges(counted: DataFrame) -> DataFrame:
+    """Type and clean distinct raw rows. A bad one gets a ``reject_reason`` and keeps them ``raw``."""
+    contested = (
+        counted.groupBy(_typed("charge_id").alias("contested_id")).count().where(F.col("count") > 1)
+    )
     unreadable = [_typed(name).isNull() for name in _REQUIRED]
     unreadable.append(_typed("link_id").isNull() & clean_code("link_id").isNotNull())
     reasons = {
@@ -50,23 +54,23 @@ def judge_charges(text: DataFrame) -> DataFrame:
         "missing_service": clean_code("service_item_id").isNull(),
         "missing_amount": clean_code("amt").isNull(),
         "bad_value": F.greatest(*unreadable),
+        "conflicting_rows": F.col("contested_id").isNotNull(),
     }
+    raw = F.struct(*counted.drop("copies").columns)
+    # Stored, the contested ids are known to be few, and the rows need no second shuffle.
+    is_contested = _typed("charge_id") == F.col("contested_id")
     return (
-        text.groupBy(*text.columns)
-        .agg(F.count("*").alias("copies"))
+        counted.join(materialize(contested, "contested"), is_contested, "left")
         .withColumn("reject_reason", first_label(reasons))
         .select(
-            _typed("charge_id"),
-            _typed("person_id"),
+            *(_typed(name).alias(name) for name in ("charge_id", "person_id")),
             parse_day("begin_date_of_service").alias("service_date"),
             clean_code("service_item_id").alias("service_item_id"),
             F.concat_ws("|", *map(clean_code, CHARGE_SLOTS)).alias("diagnosis_codes"),
-            _typed("amt"),
-            _typed("link_id"),
-            _typed("create_timestamp"),
+            *(_typed(name).alias(name) for name in ("amt", "link_id", "create_timestamp")),
             "copies",
             "reject_reason",
-            F.when(F.col("reject_reason").isNotNull(), F.struct(*text.columns)).alias("raw"),
+            F.when(F.col("reject_reason").isNotNull(), raw).alias("raw"),
         )
     )
 
@@ -78,7 +82,7 @@ def stored_charges(warehouse: Warehouse) -> DataFrame:
 
 
 def _typed(name: str) -> Column:
-    return F.col(name).try_cast(SCHEMAS["charges"][name].dataType).alias(name)
+    return F.col(name).try_cast(SCHEMAS["charges"][name].dataType)
 
 
 def _not_sent_again(quarantined: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.days import parse_day
+from careloom.operators.changes import update_where
 from careloom.operators.graph import link_to_lowest
 from careloom.operators.skew import salted_join
 from careloom.plans.identity.clusters import chart_number
@@ -58,8 +59,9 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 def probable_duplicates(chart: Chart, min_score: float = 0.5) -> DataFrame:
     """Pairs of records with ``score``, the estimated chance that they are one patient.
 
-    Record ``a`` has the lower id. Names, birth dates and visit counts are included so that staff
-    can judge a pair, and choose the record to keep, without opening the charts.
+    ``match_weight`` is the same as log odds, which still tells near-certain pairs apart. Record
+    ``a`` has the lower id. Names, birth dates and visit counts are included so that staff can
+    judge a pair, and choose the record to keep, without opening the charts.
     """
     records = materialize(comparable_records(chart), "records")
     keyed = records.select("person_id", F.explode(_candidate_keys())).toDF("node", "key")
@@ -75,6 +77,7 @@ def probable_duplicates(chart: Chart, min_score: float = 0.5) -> DataFrame:
         "person_id_a",
         "person_id_b",
         "score",
+        "match_weight",
         *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in shown for side in "ab"),
         "equal_fields",
         "slipped_fields",
@@ -113,7 +116,7 @@ def _letters(name: str) -> Column:
 
 
 def _candidate_keys() -> Column:
-    """Keys that two records share if they differ by a slip, a swap, the sound or all but a chart."""
+    """Keys that survive a slip, swapped names or a spelling by ear, and the chart number."""
     first, last, birth, number = map(F.col, ("first", "last", "birth", "chart"))
     name = F.concat(first, F.lit(" "), last)
 
@@ -125,7 +128,7 @@ def _candidate_keys() -> Column:
             F.transform(_deletions(name), lambda variant: key("name", variant, birth)),
             F.transform(_deletions(birth), lambda variant: key("birth", name, variant)),
             F.array(
-                key("swap", F.when(first < last, name).otherwise(F.concat(last, F.lit(" "), first)), birth),
+                key("swap", F.least(name, F.concat(last, F.lit(" "), first)), birth),
                 key("sound", F.soundex(first), F.soundex(last), birth),
                 key("chart", number),
                 key("chart and birth", number, birth),
@@ -153,7 +156,11 @@ def _scores(pairs: DataFrame, records: DataFrame) -> DataFrame:
         )
         for name, model in FIELDS.items()
     ]
-    compared = pairs.select("person_id_a", "person_id_b", F.inline(F.array(*comparisons)))
+    swapped = (F.col("a.first") == F.col("b.last")) & (F.col("a.last") == F.col("b.first"))
+    put_right = F.col("b").withField("first", F.col("b.last")).withField("last", F.col("b.first"))
+    compared = update_where(pairs, swapped, {"b": put_right}).select(
+        "person_id_a", "person_id_b", F.inline(F.array(*comparisons))
+    )
 
     is_equal, is_slip = F.col("edits") == 0, F.col("edits").between(1, F.col("max_edits"))
     by_chance = F.col("count") / (population + F.col("usual_values"))
@@ -172,6 +179,7 @@ def _scores(pairs: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("person_id_a", "person_id_b")
         .agg(
             F.round(1 / (1 + F.exp(-log_odds)), 6).alias("score"),
+            F.round(log_odds, 3).alias("match_weight"),
             fields_where(is_equal).alias("equal_fields"),
             fields_where(is_slip).alias("slipped_fields"),
         )

@@ -28,20 +28,25 @@ def run_lab_billing(chart: Chart, warehouse: Warehouse, settings: LabSettings) -
     return post_lines(billing_lines(chart, settings), warehouse, settings)
 
 
-def catch_up(chart: Chart, warehouse: Warehouse, settings: LabSettings, first_offset: int) -> None:
-    """Bill every day from ``first_offset`` to the settings' own offset, oldest first.
-
-    The large tables are read once for all days. Each day is then posted as a run of its own, so
-    an interrupted catch-up keeps the days that it finished and can simply be started again.
+def catch_up(
+    chart: Chart, warehouse: Warehouse, settings: LabSettings, first_offset: int
+) -> DataFrame:
+    """Bill every day from ``first_offset`` to the settings' own offset; return the lines.
+
+    The large tables are read once for all days. Each day is then posted as a run of its own,
+    oldest first, so an interrupted catch-up keeps the days that it finished and can simply be
+    started again.
     """
     offsets = range(first_offset, settings.day_offset + 1)
     if not offsets:
         raise ValueError(f"the first offset lies after the last, {settings.day_offset}")
     runs = [dataclasses.replace(settings, day_offset=offset) for offset in offsets]
     lines = materialize(billing_lines(chart, settings, since=runs[0].service_date), "backlog")
+    processed = []
     for run in runs:
         of_day = lines.where(F.col("service_date") == day_literal(run.service_date))
-        post_lines(of_day, warehouse, run)
+        processed.append(post_lines(of_day, warehouse, run))
+    return stack(processed)
 
 
 def post_lines(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> DataFrame:

@@ -1,9 +1,8 @@
 """Groups of patients with a similar mix of visits."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import clean_code
 from careloom.functions.days import on_days, year_days
 from careloom.plans.facts import is_kept_off_reports
+from careloom.session import run_together
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ from careloom.sources.scratch import materialize
 VISIT_KINDS = {"med": "MED", "bh": "BH", "den": "DEN", "anc": "ANC"}
 
 
-def segment_patients(chart: Chart, year: int, segments: int = 6, restarts: int = 8) -> DataFrame:
+def segment_patients(chart: Chart, year: int, segments: int = 6, restarts: int = 4) -> DataFrame:
     """Each reportable patient's visit counts in a year, with a k-means ``segment`` from 0.
 
     Counts are compared as logarithms, so that the mix matters more than the heaviest users. There
@@ -55,19 +55,14 @@ def _best_centres(mixes: DataFrame, segments: int, restarts: int) -> list[list[f
         .select(array_to_vector(F.array(*map(F.log1p, VISIT_KINDS))).alias("features"), "count")
         .persist()
     )
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-9).fit(points)
-
     try:
-        if not points.count():
+        k = min(segments, points.count())
+        if k < 2:
             return [[0.0] * len(VISIT_KINDS)]
-        with ThreadPoolExecutor(restarts) as pool:
-            in_session = inheritable_thread_target(mixes.sparkSession)
-            fits = [pool.submit(in_session(fit), seed) for seed in range(restarts)]
+        k_means = partial(KMeans, k=k, weightCol="count", initMode="random", maxIter=100)
+        fits = [partial(k_means(seed=seed).fit, points) for seed in range(restarts)]
+        models = run_together(mixes.sparkSession, fits)
     finally:
         points.unpersist()
-    models = [done.result() for done in fits]
-    print([round(m.summary.trainingCost) for m in models], [m.summary.numIter for m in models])
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return sorted([round(float(at), 9) for at in centre] for centre in best.clusterCenters())

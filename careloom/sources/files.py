@@ -17,8 +17,14 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Return the path that sorts last among those matching a glob pattern, if any does."""
     file_system, path = _locate(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
+    found = file_system.globStatus(path)
+    return found[-1].getPath().toString() if found else None
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that match a glob pattern, in order."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
 def read_text(spark: SparkSession, location: str) -> str:

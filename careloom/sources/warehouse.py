@@ -11,16 +11,19 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from careloom.session import run_together
 from careloom.sources import files
+from careloom.sources.schemas import SchemaError
 from careloom.sources.scratch import scratch_folder
 
+_ROWS = "rows-"
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run published first, so this one worked from tables that are out of date."""
@@ -70,30 +73,39 @@ class Warehouse:
         parts = self._tables[table]["parts"]
         return [f"{self.folder}/{parts[name]}" for name in (parts if part is None else [part])]
 
+    def unused_folders(self) -> list[str]:
+        """List the superseded and never published folders.
+
+        An operator may remove them to free space while no run or reader is active.
+        """
+        used = {folder for table in self._tables for folder in self.folders(table)}
+        names = (path.split("/")[-2:] for path in files.matches(self.spark, f"{self.folder}/*/*"))
+        written = {f"{self.folder}/{table}/{name}" for table, name in names if name.startswith(_ROWS)}
+        return sorted(written - used)
+
     def read(self, table: str, part: str | None = None) -> DataFrame:
         """Return a table, or one part of it. Later changes do not alter the DataFrame."""
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(table, part))
+        if not self.holds(table, part):
+            raise ValueError(f"{self.folder} has no {table} {part or 'table'}")
+        return self.spark.read.schema(self._schema(table)).parquet(*self.folders(table, part))
 
     def stage(self, change: Change) -> str:
         """Write the rows of a change where no reader looks yet, and return the folder's name."""
-        name = f"{change.table}/{uuid.uuid4().hex}"
+        name = f"{change.table}/{_ROWS}{uuid.uuid4().hex}"
         change.rows.write.parquet(f"{self.folder}/{name}")
         return name
 
     def publish(self, *changes: Change) -> None:
         """Write all changes side by side, then make them visible in a single step."""
-        with ThreadPoolExecutor(len(changes)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.stage), change)
-                for change in changes
-            ]
+        for change in changes:
+            self._require_fit(change)
+        folders = run_together(self.spark, [partial(self.stage, change) for change in changes])
         tables = copy.deepcopy(self._tables)
-        for change, write in zip(changes, writes):
+        for change, folder in zip(changes, folders):
             if change.part is None or change.table not in tables:
                 tables[change.table] = {"parts": {}}
             tables[change.table]["schema"] = change.rows.schema.jsonValue()
-            tables[change.table]["parts"][change.part or "all"] = write.result()
+            tables[change.table]["parts"][change.part or "all"] = folder
         number = self._number + 1
         release = json.dumps({"number": number, "tables": tables})
         try:
@@ -101,3 +113,14 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.folder} changed during this run; run again") from error
         self._number, self._tables = number, tables
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
+    def _require_fit(self, change: Change) -> None:
+        """Only a change to the whole of a table may change its columns."""
+        if change.part is None or not self.holds(change.table):
+            return
+        stored, new = self._schema(change.table).simpleString(), change.rows.schema.simpleString()
+        if stored != new:
+            raise SchemaError(f"{change.table} holds {stored}, not {new}")

@@ -70,16 +70,15 @@ def raise_unbilled_alerts(
     create_folder(spark, clock_folder)
     clock = spark.readStream.schema("create_timestamp timestamp_ntz").parquet(clock_folder)
 
-    grace = F.expr(f"INTERVAL {BILLING_DAYS * 24} HOURS")
     billable = procedures.where(is_live() & (F.col("amount") > 0)).select(
         "uniq_id",
         "person_id",
         "amount",
-        (F.col("create_timestamp") + grace).alias("deadline"),
+        _deadline("create_timestamp").alias("deadline"),
         "create_timestamp",
     )
     original = charges.where(F.col("link_id").isNull()).select("emr_uniq_id", "create_timestamp")
-    in_time = F.col("billed_at").between(F.col("charted_at"), F.col("charted_at") + grace)
+    in_time = F.col("billed_at").between(F.col("charted_at"), _deadline("charted_at"))
     matched = _timed(billable, clock, "uniq_id", "charted_at").join(
         _timed(original, clock, "emr_uniq_id", "billed_at"),
         (F.col("uniq_id") == F.col("emr_uniq_id")) & in_time,
@@ -100,9 +99,15 @@ def raise_unbilled_alerts(
         drain(matched, warehouse, UNBILLED_ALERTS, store)
 
 
+def _deadline(entered: str) -> Column:
+    """Time is added in half days, since Spark stretches whole ones over daylight saving changes."""
+    return sum([F.expr("INTERVAL 12 HOURS")] * (2 * BILLING_DAYS), F.col(entered))
+
+
 def _timed(feed: DataFrame, clock: DataFrame, key: str, event_time: str) -> DataFrame:
     """A feed with a watermark that its own rows and the ticks of the clock both advance."""
-    ticks = clock.withColumn(key, F.lit(f"no {key}"))
+    # The ticks of both feeds share a key. If they could not match, Spark would optimise one away.
+    ticks = clock.withColumn(key, F.lit("clock tick"))
     return (
         stack([feed, ticks])
         .withColumn(event_time, _as_instant(F.col("create_timestamp")))
@@ -112,5 +117,6 @@ def _timed(feed: DataFrame, clock: DataFrame, key: str, event_time: str) -> Data
 
 
 def _as_instant(local: Column) -> Column:
-    """A local timestamp as the instant that watermarks need, shifted so that none is before 1970."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", time_literal(datetime.min), local))
+    """A local timestamp as an instant for watermarks, which ignore anything before 1970."""
+    elapsed = (local - time_literal(datetime.min)).cast("interval second")
+    return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
