@@ -69,24 +69,10 @@ def raise_unbilled_alerts(
     clock_folder = progress_folder(warehouse, f"{UNBILLED_ALERTS}_clock")
     create_folder(spark, clock_folder)
     clock = spark.readStream.schema("create_timestamp timestamp_ntz").parquet(clock_folder)
-
-    billable = procedures.where(is_live() & (F.col("amount") > 0)).select(
-        "uniq_id",
-        "person_id",
-        "amount",
-        _deadline("create_timestamp").alias("deadline"),
-        "create_timestamp",
-    )
-    original = charges.where(F.col("link_id").isNull()).select("emr_uniq_id", "create_timestamp")
-    in_time = F.col("billed_at").between(F.col("charted_at"), _deadline("charted_at"))
-    matched = _timed(billable, clock, "uniq_id", "charted_at").join(
-        _timed(original, clock, "emr_uniq_id", "billed_at"),
-        (F.col("uniq_id") == F.col("emr_uniq_id")) & in_time,
-        "left",
-    )
+    matched = _with_timely_charges(procedures, charges, clock)
 
     def store(batch: DataFrame, number: int) -> None:
-        unbilled = batch.where(F.col("billed_at").isNull() & F.col("deadline").isNotNull())
+        unbilled = batch.where(F.col("billed_at").isNull() & F.col("amount").isNotNull())
         alerts = unbilled.select("uniq_id", "person_id", "amount", "deadline")
         warehouse.publish(replace(UNBILLED_ALERTS, alerts, part=f"batch {number}"))
 
@@ -99,24 +85,43 @@ def raise_unbilled_alerts(
         drain(matched, warehouse, UNBILLED_ALERTS, store)
 
 
-def _deadline(entered: str) -> Column:
-    """Time is added in half days, since Spark stretches whole ones over daylight saving changes."""
-    return sum([F.expr("INTERVAL 12 HOURS")] * (2 * BILLING_DAYS), F.col(entered))
-
+def _with_timely_charges(procedures: DataFrame, charges: DataFrame, clock: DataFrame) -> DataFrame:
+    """Left-join billable procedures with the charges entered from their entry to their deadline.
 
-def _timed(feed: DataFrame, clock: DataFrame, key: str, event_time: str) -> DataFrame:
-    """A feed with a watermark that its own rows and the ticks of the clock both advance."""
-    # The ticks of both feeds share a key. If they could not match, Spark would optimise one away.
-    ticks = clock.withColumn(key, F.lit("clock tick"))
-    return (
-        stack([feed, ticks])
-        .withColumn(event_time, _as_instant(F.col("create_timestamp")))
-        .drop("create_timestamp")
-        .withWatermark(event_time, f"{_WATERMARK_DELAY.seconds} seconds")
+    Each tick of the clock passes through both sides, to advance both watermarks. Its two rows must
+    be able to match: otherwise Spark optimises the right one away.
+    """
+    ticks = clock.withColumn("uniq_id", F.lit("clock tick"))
+    billable = procedures.where(is_live() & (F.col("amount") > 0))
+    due = (
+        stack([billable.select("uniq_id", "person_id", "amount", "create_timestamp"), ticks])
+        .withColumn("deadline", F.col("create_timestamp") + _days(BILLING_DAYS))
+        .transform(_watermarked, "deadline", "due_at")
     )
-
-
-def _as_instant(local: Column) -> Column:
-    """A local timestamp as an instant for watermarks, which ignore anything before 1970."""
-    elapsed = (local - time_literal(datetime.min)).cast("interval second")
-    return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
+    billed = (
+        charges.where(F.col("link_id").isNull())
+        .select("create_timestamp", "emr_uniq_id")
+        .union(ticks)
+        .toDF("charge_entered", "emr_uniq_id")
+        .transform(_watermarked, "charge_entered", "billed_at")
+    )
+    # The range of instants tells Spark how long to keep rows. It has a day to spare, because days
+    # of instants stretch with daylight saving time; the local times give the exact lower bound.
+    earliest = F.col("due_at") - _days(BILLING_DAYS + 1)
+    conditions = [
+        F.col("uniq_id") == F.col("emr_uniq_id"),
+        F.col("billed_at").between(earliest, F.col("due_at")),
+        F.col("charge_entered") >= F.col("create_timestamp"),
+    ]
+    return due.join(billed, conditions, "left")
+
+
+def _watermarked(feed: DataFrame, local_time: str, instant: str) -> DataFrame:
+    """Add a local time as a watermarked instant, counted from year 1: none may be before 1970."""
+    elapsed = (F.col(local_time) - time_literal(datetime.min)).cast("interval second")
+    timed = feed.withColumn(instant, F.timestamp_seconds(elapsed.cast("decimal(18,6)")))
+    return timed.withWatermark(instant, f"{_WATERMARK_DELAY.seconds} seconds")
+
+
+def _days(count: int) -> Column:
+    return F.expr(f"INTERVAL {count} DAYS")
