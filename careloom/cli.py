@@ -262,7 +262,7 @@ def _parser() -> ArgumentParser:
     option("name", choices=(*billing_streams, "screening-status", "follow-up-bookings", "panel-sizes"))
     option("--inbox", required=True, help="folder with one folder of arriving files per table")
     option("--files-per-batch", type=int, help="default: all that have arrived")
-    option("--complete-until", help="for alerts: the feeds hold all rows up to here", **_TIME)
+    option("--complete-until", help="for alerts: all earlier charges have arrived", **_TIME)
 
     report = command("report", _report, output)
     report.add_argument("name", choices=standard_runs(), metavar="NAME")

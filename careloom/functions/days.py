@@ -1,5 +1,6 @@
 """Days held as ``yyyyMMdd`` text, local timestamps, ages and month numbers."""
 
+from calendar import monthrange
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -26,6 +27,17 @@ def parse_day(text: Column | str, blank: date | None = None) -> Column:
     return parsed if blank is None else parsed.when(digits == "", day_literal(blank))
 
 
+def is_day_between(text: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
+    """True for text that is a valid day from ``first`` to ``last``.
+
+    Valid days sort as their text does. The first test is on the raw column, so scans skip
+    partitions and row groups by it, and only rows in the range are parsed.
+    """
+    low, high, raw = f"{first:%Y%m%d}", f"{last:%Y%m%d}", F.col(text)
+    may_be_in_range = ((raw >= low) & (raw < f"{high}~")) | raw.startswith(" ")
+    return may_be_in_range & F.trim(raw).between(low, high) & parse_day(raw).isNotNull()
+
+
 def parse_bound(text: Column | str, open_end: date) -> Column:
     """One end of a period that is open unless it is a valid day."""
     return F.coalesce(parse_day(text), day_literal(open_end))
@@ -57,6 +69,12 @@ def year_days(year: int) -> tuple[date, date]:
     return date(year, 1, 1), date(year, 12, 31)
 
 
+def months_before(day: date, months: int) -> date:
+    """The same day some months earlier, or the last day of that month if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def on_days(timestamp: str, first: date, last: date) -> Column:
     """True for a timestamp on the days ``first`` to ``last``, as a range that scans can skip by."""
     start = time_literal(datetime.combine(first, time.min))

@@ -1,4 +1,4 @@
-"""Stacking tables, unpivoting code slots and adding subtotals."""
+"""Stacking tables, adding costly columns, unpivoting code slots and adding subtotals."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -17,6 +17,17 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly columns that later filters test.
+
+    Spark copies a column's whole expression into every filter on it and moves those below the
+    joins. It cannot do so with the output of a generator, here one that yields a single row.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def unpivot_codes(rows: DataFrame, slots: str, distinct: bool = False) -> DataFrame:
     """Turn an array of code slots into one row per filled slot: ``slot``, from 1, and ``code``.
 
@@ -24,7 +35,7 @@ def unpivot_codes(rows: DataFrame, slots: str, distinct: bool = False) -> DataFr
     """
     others = [name for name in rows.columns if name != slots]
     if distinct:
-        codes = F.array_distinct(F.transform(slots, clean_code))
+        codes = F.array_distinct(F.transform(F.array_distinct(slots), clean_code))
         return rows.select(*others, F.explode(codes).alias("code")).dropna(subset="code")
     return (
         rows.select(*others, F.posexplode(slots).alias("offset", "raw_code"))

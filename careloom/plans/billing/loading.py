@@ -12,6 +12,7 @@ from careloom.sources.warehouse import Warehouse, append, replace
 
 LOADED = "loaded_charges"
 QUARANTINE = "charge_quarantine"
+FILES = "loaded_charge_files"
 
 _REQUIRED = ("charge_id", "person_id", "amt", "create_timestamp")
 
@@ -21,11 +22,15 @@ def load_charge_files(
 ) -> None:
     """Add the charges in a folder of files to the loaded table, or to the quarantine.
 
-    Repeated rows become one, with their number in ``copies``; different rows under one id are all
-    set aside. A charge that is already loaded is skipped, so files can be loaded again. One that is
-    in quarantine is judged anew, so sending a corrected row releases it.
+    Only files that are new or changed since the last load are read. Repeated rows become one, with
+    their number in ``copies``; different rows under one id are all set aside. A charge that is
+    already loaded is skipped. One in quarantine is judged anew, so a corrected row releases it.
     """
-    text = read_delimited(warehouse.spark, folder, SCHEMAS["charges"], delimiter, line_end)
+    files = _new_files(folder, warehouse)
+    paths = [row.path for row in files.select("path").collect()]
+    if not paths:
+        return
+    text = read_delimited(warehouse.spark, paths, SCHEMAS["charges"], delimiter, line_end)
     counted = text.groupBy(*text.columns).agg(F.count("*").alias("copies"))
     if warehouse.holds(LOADED):
         loaded = warehouse.read(LOADED).select(F.col("charge_id").alias("loaded_id"))
@@ -37,11 +42,11 @@ def load_charge_files(
     if warehouse.holds(QUARANTINE):
         rejected = rejected.unionByName(_not_sent_again(warehouse.read(QUARANTINE), incoming))
     accepted = incoming.where(~is_rejected).drop("reject_reason", "raw")
-    warehouse.publish(append(LOADED, accepted), replace(QUARANTINE, rejected))
+    warehouse.publish(append(LOADED, accepted), replace(QUARANTINE, rejected), append(FILES, files))
 
 
 def judge_charges(counted: DataFrame) -> DataFrame:
-    """Type and clean distinct raw rows. A bad one gets a ``reject_reason`` and keeps them ``raw``."""
+    """Type and clean distinct raw rows. A bad one gets a ``reject_reason`` and its ``raw`` text."""
     contested = (
         counted.groupBy(_typed("charge_id").alias("contested_id")).count().where(F.col("count") > 1)
     )
@@ -81,6 +86,13 @@ def stored_charges(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOADED).unionByName(quarantined, allowMissingColumns=True)
 
 
+def _new_files(folder: str, warehouse: Warehouse) -> DataFrame:
+    files = warehouse.spark.read.format("binaryFile").load(folder).drop("content")
+    if warehouse.holds(FILES):
+        files = files.join(warehouse.read(FILES), files.columns, "left_anti")
+    return materialize(files, "files")
+
+
 def _typed(name: str) -> Column:
     return F.col(name).try_cast(SCHEMAS["charges"][name].dataType)
 
@@ -88,5 +100,5 @@ def _typed(name: str) -> Column:
 def _not_sent_again(quarantined: DataFrame, incoming: DataFrame) -> DataFrame:
     """Rows are recognised by their id or, if that is unreadable, by all their raw values."""
     identity = F.coalesce(F.col("charge_id").cast("string"), F.to_json("raw")).alias("identity")
-    kept = quarantined.select("*", identity).join(incoming.select(identity), "identity", "left_anti")
-    return kept.drop("identity")
+    sent = incoming.select(identity)
+    return quarantined.select("*", identity).join(sent, "identity", "left_anti").drop("identity")

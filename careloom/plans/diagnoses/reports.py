@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code
-from careloom.functions.days import parse_day
+from careloom.functions.days import parse_day, year_days
 from careloom.operators.cooccurrence import frequent_pairs
 from careloom.operators.picking import top_per_key
 from careloom.operators.reshape import unpivot_codes
-from careloom.plans.facts import is_kept_off_reports, services, typed_charges
+from careloom.plans.facts import is_kept_off_reports, is_served_between, services, typed_charges
 from careloom.plans.masters import diagnosis_entries, drug_codes, value_set_members
 from careloom.sources.chart import Chart
 from careloom.sources.schemas import CHARGE_SLOTS
@@ -18,7 +18,7 @@ def prevalence(chart: Chart) -> DataFrame:
     """Per value set and year, the patients with a matching diagnosis or drug, and the new ones."""
     diagnosed = (
         services(chart)
-        .where(F.col("counts") & F.col("service_date").isNotNull())
+        .where("counts")
         .select("person_id", F.year("service_date").alias("year"), "diagnoses")
         .transform(unpivot_codes, "diagnoses")
         .drop("slot")
@@ -46,9 +46,10 @@ def prevalence(chart: Chart) -> DataFrame:
 def top_by_location(chart: Chart, year: int, count: int = 10) -> DataFrame:
     """The billed diagnoses with the most patients at each location in a year."""
     locations = chart["patient_encounter"].select("enc_id", "location_id").dropna()
+    most_common = [F.desc("patients"), F.desc("visits"), "code"]
     return (
         typed_charges(chart["charges"])
-        .where(F.col("link_id").isNull() & (F.year("service_date") == year))
+        .where(F.col("link_id").isNull() & is_served_between(*year_days(year)))
         .select("person_id", "enc_id", F.array(*CHARGE_SLOTS).alias("diagnoses"))
         .join(locations, "enc_id")
         .transform(unpivot_codes, "diagnoses")
@@ -57,7 +58,7 @@ def top_by_location(chart: Chart, year: int, count: int = 10) -> DataFrame:
             F.count_distinct("person_id").alias("patients"),
             F.count_distinct("enc_id").alias("visits"),
         )
-        .transform(top_per_key, ["location_id"], [F.desc("patients"), F.desc("visits"), "code"], count)
+        .transform(top_per_key, ["location_id"], most_common, count)
         .join(diagnosis_entries(chart, live_only=True), "code", "left")
         .select("location_id", "rank", "code", "description", "patients", "visits")
     )

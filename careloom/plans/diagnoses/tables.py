@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import holds
-from careloom.operators.changes import upsert
 from careloom.operators.reshape import stack, unpivot_codes
 from careloom.plans.facts import problems, services, without_repeated_charges
 from careloom.sources.chart import Chart
@@ -51,40 +50,39 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
     ids of all counted records are published with it, so a record that comes again, in whichever
     delivery, changes nothing, and deliveries may arrive in any order.
     """
-    usable = F.col("counts") & (F.col("amount") >= 0) & F.col("service_date").isNotNull()
+    usable = services(delivery).where(F.col("counts") & (F.col("amount") >= 0))
     records = without_repeated_charges(
-        services(delivery)
-        .where(usable)
-        .select(*_RECORD_KEY, "person_id", "service_date", "diagnoses")
+        usable.select(*_RECORD_KEY, "create_timestamp", "person_id", "service_date", "diagnoses")
     )
-    exists = warehouse.holds(REGISTRY)
-    if exists:
-        records = records.join(warehouse.read(REGISTERED_RECORDS), _RECORD_KEY, "left_anti")
-    records = materialize(records, "delivery")
-    if exists and records.isEmpty():
+    earlier = [warehouse.read(REGISTRY)] if warehouse.holds(REGISTRY) else []
+    if earlier:
+        records = records.join(_possible_repeats(usable, warehouse), _RECORD_KEY, "left_anti")
+    records = materialize(records, "delivery").where(F.col("service_date").isNotNull())
+    if earlier and records.isEmpty():
         return warehouse.read(REGISTRY)
 
-    entries = _combine(
-        unpivot_codes(records, "diagnoses", distinct=True).select(
-            *_REGISTRY_KEY,
-            F.col("service_date").alias("first_date"),
-            F.col("service_date").alias("last_date"),
-            F.lit(1).alias("records"),
-        )
+    sightings = unpivot_codes(records, "diagnoses", distinct=True).select(
+        *_REGISTRY_KEY,
+        F.col("service_date").alias("first_date"),
+        F.col("service_date").alias("last_date"),
+        F.lit(1).alias("records"),
     )
-    if exists:
-        registry = warehouse.read(REGISTRY)
-        touched = registry.join(entries, _REGISTRY_KEY, "left_semi")
-        entries = upsert(registry, _combine(touched.unionByName(entries)), _REGISTRY_KEY)
-    warehouse.publish(
-        replace(REGISTRY, entries), append(REGISTERED_RECORDS, records.select(*_RECORD_KEY))
+    registry = (
+        stack([*earlier, sightings])
+        .groupBy(*_REGISTRY_KEY)
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("records").alias("records"),
+        )
     )
+    counted = records.select(*_RECORD_KEY, "create_timestamp")
+    warehouse.publish(replace(REGISTRY, registry), append(REGISTERED_RECORDS, counted))
     return warehouse.read(REGISTRY)
 
 
-def _combine(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_REGISTRY_KEY).agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("records").alias("records"),
-    )
+def _possible_repeats(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A repeat has the entry time of its original, so the rest of the history is not read."""
+    entered = F.col("create_timestamp")
+    first, last = (delivered.agg(extreme(entered)).scalar() for extreme in (F.min, F.max))
+    return warehouse.read(REGISTERED_RECORDS).where(entered.between(first, last))

@@ -4,13 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, first_label, holds, is_yes
-from careloom.functions.days import FIRST_DAY, age_on, day_literal, parse_day
+from careloom.functions.days import FIRST_DAY, age_on, day_literal, months_before, parse_day
 from careloom.operators.picking import earliest_per_key, latest_per_key
 from careloom.operators.reshape import unpivot_codes
 from careloom.plans.coverage.policies import COVERAGE_CLASSES, with_coverage_flags
 from careloom.plans.eligibility.income import with_means_test
 from careloom.plans.eligibility.settings import EligibilitySettings
-from careloom.plans.facts import booked_appointments, is_kept_off_reports, is_standing, services
+from careloom.plans.facts import (
+    booked_appointments,
+    is_kept_off_reports,
+    is_served_between,
+    is_standing,
+    services,
+)
 from careloom.plans.masters import diagnosis_entries, list_items, service_items, value_set_codes
 from careloom.sources.chart import Chart
 
@@ -20,11 +26,9 @@ def latest_appointments(chart: Chart, settings: EligibilitySettings) -> DataFram
 
     It is chosen before any other rule is applied: if it fails one, no earlier one is tried.
     """
-    days = day_literal(settings.first_day), day_literal(settings.last_day)
-    in_range = (
-        booked_appointments(chart["appointments"].where(is_standing()))
-        .where(F.col("appt_date").between(*days))
-        .drop("delete_ind", "cancel_ind", "resched_ind", "create_timestamp")
+    standing = chart["appointments"].where(is_standing())
+    in_range = booked_appointments(standing, settings.first_day, settings.last_day).drop(
+        "delete_ind", "cancel_ind", "resched_ind", "create_timestamp"
     )
     latest = latest_per_key(in_range, ["person_id"], ["appt_date", "begintime", "appt_id"])
     return latest.join(chart["person"].where(is_kept_off_reports()), "person_id", "left_anti")
@@ -44,11 +48,11 @@ def qualifying_diagnoses(chart: Chart, settings: EligibilitySettings) -> DataFra
         .agg(F.bool_or(is_yes("fqhc_enc_ind")).alias("is_visit"))
     )
     today = day_literal(settings.run_day)
-    recent = F.col("service_date").between(F.add_months(today, -settings.diagnosis_months), today)
+    since = months_before(settings.run_day, settings.diagnosis_months)
     billed_visit = F.col("is_visit") & (F.col("amount") >= 0)
     given = (
         services(chart)
-        .where(F.col("counts") & recent)
+        .where(F.col("counts") & is_served_between(since, settings.run_day))
         .join(department_services, "service_item_id")
         .where((F.col("source") == "procedure") | billed_visit)
         .select("person_id", F.col("service_date").alias("dx_date"), "diagnoses")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, is_live, is_yes, starts_with_any
-from careloom.functions.days import day_or_entry_day, parse_day
+from careloom.functions.days import FIRST_DAY, LAST_DAY, day_or_entry_day, is_day_between, parse_day
 from careloom.operators.reshape import stack
 from careloom.plans.masters import drug_codes, value_set_codes
 from careloom.sources.chart import Chart
@@ -23,6 +23,8 @@ MOOD_DRUG_SETS = ("2.16.840.1.113883.3.600.470", "2.16.840.1.113883.3.600.469")
 # How the codes of behavioural-health services begin.
 BEHAVIOURAL_SERVICES = ("90791", "90792", "90832", "90834", "90837", "90853", "96101", "BHC")
 
+SERVICE_DAY_TEXT = "service_day_text"
+
 
 def services(chart: Chart, blank_day: date | None = None) -> DataFrame:
     """Charted procedures and billed charges in one shape.
@@ -40,7 +42,7 @@ def services(chart: Chart, blank_day: date | None = None) -> DataFrame:
         F.lit("procedure").alias("source"),
         F.col("uniq_id").alias("record_id"),
         *shared,
-        parse_day("service_date", blank_day).alias("service_date"),
+        F.col("service_date").alias(SERVICE_DAY_TEXT),
         F.array(*PROCEDURE_SLOTS).alias("diagnoses"),
         "amount",
         is_live().alias("counts"),
@@ -49,13 +51,19 @@ def services(chart: Chart, blank_day: date | None = None) -> DataFrame:
         F.lit("charge").alias("source"),
         F.col("charge_id").cast("string").alias("record_id"),
         *shared,
-        parse_day("begin_date_of_service", blank_day).alias("service_date"),
+        F.col("begin_date_of_service").alias(SERVICE_DAY_TEXT),
         F.array(*CHARGE_SLOTS).alias("diagnoses"),
         F.col("amt").alias("amount"),
         F.col("link_id").isNull().alias("counts"),
         F.col("emr_uniq_id").alias("billed_procedure_id"),
     )
-    return stack([procedures, charges])
+    service_date = parse_day(SERVICE_DAY_TEXT, blank_day)
+    return stack([procedures, charges]).withColumn("service_date", service_date)
+
+
+def is_served_between(first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
+    """True for a row of ``services`` or ``typed_charges`` with a valid day in a range."""
+    return is_day_between(SERVICE_DAY_TEXT, first, last)
 
 
 def without_repeated_charges(records: DataFrame) -> DataFrame:
@@ -69,9 +77,10 @@ def typed_charges(charges: DataFrame) -> DataFrame:
 
     Repeated rows are exact copies, so ``distinct`` on any columns with ``charge_id`` removes them.
     """
-    return charges.withColumnRenamed("source_id", "enc_id").withColumns(
+    names = {"source_id": "enc_id", "begin_date_of_service": SERVICE_DAY_TEXT}
+    return charges.withColumnsRenamed(names).withColumns(
         {
-            "service_date": parse_day("begin_date_of_service"),
+            "service_date": parse_day(SERVICE_DAY_TEXT),
             "service_item_id": clean_code("service_item_id"),
             "net": F.coalesce("amt", F.lit(0)),
         }
@@ -116,10 +125,12 @@ def medical_visits(chart: Chart) -> DataFrame:
     return chart["patient_encounter"].where(clean_code("rep_group") == "MED")
 
 
-def booked_appointments(appointments: DataFrame) -> DataFrame:
-    """The appointments that have a patient and a valid day, with ``appt_date`` as a date."""
-    dated = appointments.withColumn("appt_date", parse_day("appt_date"))
-    return dated.where(F.col("person_id").isNotNull() & F.col("appt_date").isNotNull())
+def booked_appointments(
+    appointments: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """The appointments with a patient and a valid day in a range, with ``appt_date`` as a date."""
+    booked = F.col("person_id").isNotNull() & is_day_between("appt_date", first, last)
+    return appointments.where(booked).withColumn("appt_date", parse_day("appt_date"))
 
 
 def is_standing() -> Column:

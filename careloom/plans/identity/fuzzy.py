@@ -1,9 +1,8 @@
 """Scoring the records that are probably one patient despite slips of the keyboard.
 
-Candidates come from shared keys, never from comparing all records. Two texts within one edit of
-each other always share one of their variants with a single character deleted, so such slips are
-found by an equi-join. Candidates are then weighed as in Fellegi and Sunter's model of record
-linkage: a field counts by how much likelier its agreement is for one patient than for two.
+Candidates come from a fixed number of keys per record, never from comparing all records. They are
+weighed as in Fellegi and Sunter's model of record linkage: a field counts by how much likelier its
+agreement is for one patient than for two.
 """
 
 import math
@@ -116,31 +115,30 @@ def _letters(name: str) -> Column:
 
 
 def _candidate_keys() -> Column:
-    """Keys that survive a slip, swapped names or a spelling by ear, and the chart number."""
+    """Keys of which at least one survives each common mistake.
+
+    A slip in one name leaves the other name and one end of its own. A slip in the birth date
+    leaves the year or the day. Records that share a key are each paired with the lowest of them,
+    so even a placeholder that a third of all records hold gives one pair per record.
+    """
     first, last, birth, number = map(F.col, ("first", "last", "birth", "chart"))
-    name = F.concat(first, F.lit(" "), last)
-
-    def key(kind: str, *parts: Column) -> Column:
-        return F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(kind), *parts))
-
-    return F.array_distinct(
-        F.concat(
-            F.transform(_deletions(name), lambda variant: key("name", variant, birth)),
-            F.transform(_deletions(birth), lambda variant: key("birth", name, variant)),
-            F.array(
-                key("swap", F.least(name, F.concat(last, F.lit(" "), first)), birth),
-                key("sound", F.soundex(first), F.soundex(last), birth),
-                key("chart", number),
-                key("chart and birth", number, birth),
-            ),
-        )
+    keys = [
+        (birth, first, F.substring(last, 1, 2)),
+        (birth, first, F.substring(last, -2, 2)),
+        (birth, last, F.substring(first, 1, 2)),
+        (birth, last, F.substring(first, -2, 2)),
+        (birth, F.soundex(first), F.soundex(last)),
+        (birth, F.when(first < last, first).when(first >= last, last), F.greatest(first, last)),
+        (first, last, F.substring(birth, 1, 4)),
+        (first, last, F.substring(birth, 5, 4)),
+        (number,),
+        (number, birth),
+    ]
+    hashed = (
+        F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(kind), *parts))
+        for kind, parts in enumerate(keys)
     )
-
-
-def _deletions(text: Column) -> Column:
-    """A text with each one of its characters deleted in turn, and the text itself."""
-    places = F.sequence(F.lit(1), F.coalesce(F.length(text), F.lit(0)) + 1)
-    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+    return F.array(*hashed)
 
 
 def _scores(pairs: DataFrame, records: DataFrame) -> DataFrame:

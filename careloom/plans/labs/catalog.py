@@ -13,6 +13,7 @@ from careloom.operators.picking import earliest_per_key
 from careloom.plans.labs.settings import LabSettings
 from careloom.plans.masters import code_entries, is_priced_in
 from careloom.sources.chart import Chart
+from careloom.sources.scratch import materialize
 
 # The cleaned codes that together say what kind of test was ordered.
 TEST_KIND = ["test_code_id", "order_type", "lab_id"]
@@ -65,7 +66,7 @@ def lab_catalog(chart: Chart, settings: LabSettings) -> DataFrame:
         "empty_bundle": F.col("service_item_id").isNull(),
         "unpriced": F.bool_or(F.col("amount").isNull()).over(Window.partitionBy(*TEST_KIND)),
     }
-    return (
+    catalog = (
         mapped.join(bundles, F.col("sim_code") == F.col("group_name"), "left")
         .select(
             *TEST_KIND,
@@ -78,6 +79,8 @@ def lab_catalog(chart: Chart, settings: LabSettings) -> DataFrame:
         .withColumns({"line_nbr": F.coalesce("offset", F.lit(0)) + 1, "error": first_label(errors)})
         .drop("offset")
     )
+    # Once stored its size is known, so Spark can broadcast it without first shuffling the tests.
+    return materialize(catalog, "lab-catalog")
 
 
 def catalog_error() -> Column:

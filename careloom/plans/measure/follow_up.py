@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, is_live
 from careloom.functions.days import FIRST_DAY, day_literal, day_of, day_or_entry_day, parse_day
-from careloom.operators.reshape import stack, unpivot_codes
+from careloom.operators.reshape import computed_once, stack, unpivot_codes
 from careloom.plans.facts import (
     MOOD_DIAGNOSIS_SETS,
-    booked_appointments,
     is_behavioural_service,
+    is_served_between,
     of_mood_drugs,
     services,
 )
@@ -37,7 +37,9 @@ def follow_up_days(chart: Chart, since: date) -> DataFrame:
     with the encounter that holds it, any other route always.
     """
     routes, route = F.lit(list(ROUTES)), F.col("route")
-    actions = stack([_services(chart), _referrals(chart), _bookings(chart), _prescriptions(chart)])
+    actions = stack(
+        [_services(chart, since), _referrals(chart), _bookings(chart), _prescriptions(chart)]
+    )
     known_from = F.when(route == "referral", F.col("visit_date")).otherwise(day_literal(FIRST_DAY))
     booked_for = F.when(route == "appointment", F.col("appt_date"))
     return (
@@ -61,18 +63,19 @@ def behavioural_bookings(appointments: DataFrame, chart: Chart) -> DataFrame:
     events = list_items(chart, "event_id", name=F.upper("description"))
     behavioural = events.where(F.col("name").startswith(BEHAVIOURAL_EVENT_PREFIX))
     return (
-        booked_appointments(appointments.where(is_live()))
+        appointments.where(is_live() & F.col("person_id").isNotNull())
         .join(behavioural, "event_id", "left_semi")
         .select("appt_id", "person_id", day_of("create_timestamp").alias("booked_on"), "appt_date")
+        .transform(computed_once, appt_date=parse_day("appt_date"))
         .where(F.col("appt_date") >= F.col("booked_on"))
     )
 
 
-def _services(chart: Chart) -> DataFrame:
+def _services(chart: Chart, since: date) -> DataFrame:
     """Behavioural services with a mood diagnosis. Deleted and corrected ones were still given."""
     given = (
         services(chart)
-        .where(is_behavioural_service())
+        .where(is_behavioural_service() & is_served_between(since))
         .join(service_items(chart), "service_item_id", "left_semi")
         .select(
             "person_id",

@@ -9,7 +9,7 @@ from careloom.functions.codes import clean_code
 from careloom.functions.days import FIRST_DAY, LAST_DAY, day_literal, day_or_entry_day, year_days
 from careloom.functions.numbers import percent_of_count, sum_where
 from careloom.operators.rates import rate_by_group
-from careloom.operators.reshape import NONE
+from careloom.operators.reshape import NONE, computed_once
 from careloom.operators.spans import END, START, merge_spans
 from careloom.plans.facts import of_mood_drugs
 from careloom.plans.medications import supply
@@ -84,6 +84,7 @@ def quality_by_drug(chart: Chart) -> DataFrame:
     prescriptions = chart["patient_medication"].withColumn("medid", drug)
     of_drug = Window.partitionBy("medid")
     known = F.sum(F.when(F.col("days_supply").isNotNull(), F.col("count")))
+    upper_half = known.over(of_drug.orderBy("days_supply")) * 2 >= known.over(of_drug)
     statuses = {
         "ok": supply.OK,
         "sig_missing": supply.SIG_MISSING,
@@ -96,7 +97,7 @@ def quality_by_drug(chart: Chart) -> DataFrame:
         supply.with_days_supply(prescriptions, chart)
         .groupBy("medid", "status", "days_supply")
         .count()
-        .withColumn("upper_half", known.over(of_drug.orderBy("days_supply")) * 2 >= known.over(of_drug))
+        .withColumn("upper_half", upper_half)
         .groupBy("medid")
         .agg(
             *(sum_where(status == text, "count").alias(name) for name, text in statuses.items()),
@@ -111,10 +112,11 @@ def _fills(prescriptions: DataFrame, chart: Chart) -> DataFrame:
     return (
         supply.with_days_supply(prescriptions, chart)
         .where(F.col("days_supply") >= 1)
+        .transform(computed_once, start=day_or_entry_day("start_date"))
         .select(
             "person_id",
             clean_code("medid").alias("medid"),
-            day_or_entry_day("start_date").alias("start"),
+            "start",
             F.least("days_supply", F.lit(_ENDLESS_DAYS)).cast("int").alias("days"),
         )
         .where(F.col("medid").isNotNull() & F.col("start").isNotNull())

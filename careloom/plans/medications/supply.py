@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import ZERO_GUID, clean_code, first_label
 from careloom.functions.numbers import parse_number, parse_whole_number, rounded_quotient
+from careloom.operators.reshape import computed_once
 from careloom.sources.chart import Chart
 
 # What is reported in place of a number of days, in order of precedence, and with one.
@@ -40,8 +41,9 @@ def with_days_supply(prescriptions: DataFrame, chart: Chart) -> DataFrame:
     one fill is multiplied by the number of refills, if there are any, not by one more.
     """
     custom, standard = F.col("custom_dosage_order_id"), F.col("poeostrid")
+    dosage_id = F.when(custom != ZERO_GUID, custom).when(standard != 0, standard.cast("string"))
     inputs = {
-        "dosage_id": F.when(custom != ZERO_GUID, custom).when(standard != 0, standard.cast("string")),
+        "dosage_id": dosage_id,
         "quantity": parse_number(F.col("rx_quanity")),
         "refills": parse_whole_number(F.col("rx_refills")),
     }
@@ -52,10 +54,11 @@ def with_days_supply(prescriptions: DataFrame, chart: Chart) -> DataFrame:
     }
     per_fill = rounded_quotient(F.col("quantity") * F.col("days"), F.col("units")).cast("bigint")
     fills = F.when(F.col("refills") != 0, F.col("refills")).otherwise(1)
+    days_supply = F.when(F.col("status") == OK, F.try_multiply(per_fill, fills))
     return (
         prescriptions.withColumns(inputs)
         .join(dosage_rates(chart), "dosage_id", "left")
         .withColumn("status", first_label(problems, otherwise=OK))
-        .withColumn("days_supply", F.when(F.col("status") == OK, F.try_multiply(per_fill, fills)))
+        .transform(computed_once, days_supply=days_supply)
         .select(*prescriptions.columns, "status", "days_supply")
     )

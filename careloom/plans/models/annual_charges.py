@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import clean_code
 from careloom.functions.days import day_of, on_days
 from careloom.functions.numbers import MONEY_TOTAL, sum_where
-from careloom.plans.facts import is_kept_off_reports, typed_charges
+from careloom.plans.facts import is_kept_off_reports, is_served_between, typed_charges
 from careloom.plans.models.linear import fit_linear
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
@@ -41,7 +41,7 @@ def _patient_years(chart: Chart, first: int, last: int) -> DataFrame:
     """The ``FEATURES`` and ``next_total`` of each reportable patient and year with a charge."""
     billed = (
         typed_charges(chart["charges"])
-        .where(F.year("service_date").between(first, last))
+        .where(is_served_between(date(first, 1, 1), date(last, 12, 31)))
         .select("charge_id", "person_id", "service_date", "net")
         .distinct()
         .groupBy("person_id", F.year("service_date").alias("year"))

@@ -70,8 +70,12 @@ def _summarise(labelled: DataFrame, features: Sequence[str]) -> tuple[Row, list[
 
 
 def _fit(labelled: DataFrame, features: list[str], family: str, ridge: float) -> LinearModel:
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-    model = GeneralizedLinearRegression(family=family, regParam=ridge).fit(vectors)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    vectors = assembler.transform(labelled).select("features", "label").persist()
+    try:
+        model = GeneralizedLinearRegression(family=family, regParam=ridge).fit(vectors)
+    finally:
+        vectors.unpersist()
     weights = dict(zip(features, map(_cut, model.coefficients)))
     return LinearModel(_cut(model.intercept), weights)
 

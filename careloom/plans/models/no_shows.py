@@ -1,6 +1,6 @@
 """Which appointments are likely to be missed."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +37,9 @@ def score_no_shows(chart: Chart, learn_before: date, today: date) -> DataFrame:
 
 def _appointment_facts(chart: Chart, today: date) -> DataFrame:
     """Past appointments with an outcome, and what was known of their patient before that day."""
+    has_outcome = is_standing() & F.col("appt_kept_ind").isin("Y", "N")
     decided = (
-        booked_appointments(chart["appointments"].where(is_standing()))
-        .where((F.col("appt_date") < day_literal(today)) & F.col("appt_kept_ind").isin("Y", "N"))
+        booked_appointments(chart["appointments"].where(has_outcome), last=today - timedelta(1))
         .withColumnRenamed("appt_date", "day")
         .withColumn("missed", F.col("appt_kept_ind") == "N")
     )

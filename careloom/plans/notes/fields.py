@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from careloom.functions.days import on_days, year_days
 from careloom.functions.numbers import percent_of_count
 from careloom.functions.tags import TaggedField, tagged_value
-from careloom.operators.reshape import NONE
+from careloom.operators.picking import latest_per_key
+from careloom.operators.reshape import NONE, computed_once
 from careloom.sources.chart import Chart
 
 # The fields of the visit note template.
@@ -43,23 +44,22 @@ def blood_pressure_control(chart: Chart, year: int) -> DataFrame:
     A usable recheck replaces the first reading of its visit.
     """
     verdict = F.coalesce(_is_controlled(F.col("bp_recheck")), _is_controlled(F.col("bp")))
-    reading = F.struct("enc_timestamp", "enc_id", "location_id", "controlled")
     return (
         visit_notes(chart)
         .where(on_days("enc_timestamp", *year_days(year)))
-        .withColumn("controlled", verdict)
-        # Unusable notes are skipped inside the aggregate; a filter would search each note twice.
-        .groupBy("person_id")
-        .agg(F.max(F.when(F.col("controlled").isNotNull(), reading)).alias("latest"))
-        .where(F.col("latest").isNotNull())
-        .groupBy(F.coalesce("latest.location_id", F.lit(NONE)).alias("location_id"))
-        .agg(F.count("*").alias("patients"), F.count_if("latest.controlled").alias("controlled"))
+        .transform(computed_once, controlled=verdict)
+        .where(F.col("controlled").isNotNull())
+        .select("person_id", "enc_timestamp", "enc_id", "location_id", "controlled")
+        .transform(latest_per_key, ["person_id"], ["enc_timestamp", "enc_id"])
+        .fillna(NONE, "location_id")
+        .groupBy("location_id")
+        .agg(F.count("*").alias("patients"), F.count_if("controlled").alias("controlled"))
         .withColumn("percent", percent_of_count("controlled", "patients"))
     )
 
 
 def _is_controlled(reading: Column) -> Column:
     """Null unless the text is a reading such as ``120/80``."""
-    systolic, diastolic = (F.substring_index(reading, "/", side).try_cast("int") for side in (1, -1))
+    systolic, diastolic = (F.substring_index(reading, "/", end).try_cast("int") for end in (1, -1))
     controlled = (systolic < SYSTOLIC_LIMIT) & (diastolic < DIASTOLIC_LIMIT)
     return F.when(reading.rlike(r"\A[0-9]{2,3}/[0-9]{2,3}\z"), controlled)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import is_blank, starts_with_any
-from careloom.functions.days import FIRST_DAY, LAST_DAY, day_literal, parse_day, time_literal
+from careloom.functions.days import FIRST_DAY, LAST_DAY, months_before, parse_day, time_literal
 from careloom.operators.picking import latest_per_key
+from careloom.operators.reshape import computed_once
 from careloom.operators.spans import END, START, resolve_overlaps
-from careloom.plans.facts import medical_visits, typed_charges
+from careloom.plans.facts import is_served_between, medical_visits, typed_charges
 from careloom.sources.chart import Chart
 
 # The role number of a primary-care assignment.
@@ -34,15 +35,12 @@ def panel_rows(history: DataFrame) -> DataFrame:
 
 def assignment_spans(chart: Chart) -> DataFrame:
     """Every primary-care row that names a provider, as a span whose blank ends are open."""
+    bounds = {START: parse_day("eff_date", FIRST_DAY), END: parse_day("exp_date", LAST_DAY)}
     return (
         chart["patient_provider"]
         .where((F.col("ud_pat_prov_nbr") == PRIMARY_CARE_ROLE) & F.col("provider_id").isNotNull())
-        .select(
-            "person_id",
-            "provider_id",
-            parse_day("eff_date", blank=FIRST_DAY).alias(START),
-            parse_day("exp_date", blank=LAST_DAY).alias(END),
-        )
+        .transform(computed_once, **bounds)
+        .select("person_id", "provider_id", START, END)
     )
 
 
@@ -63,7 +61,7 @@ def last_office_visits(chart: Chart, today: date) -> DataFrame:
         typed_charges(chart["charges"])
         .where(F.col("link_id").isNull())
         .where(starts_with_any(service, OFFICE_VISITS) & (F.length(service) >= 5))
-        .where(F.col("service_date") >= F.add_months(day_literal(today), -ACTIVE_MONTHS))
+        .where(is_served_between(months_before(today, ACTIVE_MONTHS)))
         .select("person_id", "enc_id", "service_date")
         .join(encounters, "enc_id")
         .transform(latest_per_key, ["person_id"], ["enc_timestamp", "service_date", "enc_id"])

@@ -1,4 +1,8 @@
-"""Carrying out a panel transfer: a new assignment history and a new person table, together."""
+"""Carrying out a panel transfer: a new assignment history and a new person table, together.
+
+The changes are stored before they are joined in. Spark then knows their size, and rewrites both
+tables without shuffling them whenever the panel is small enough to broadcast.
+"""
 
 from dataclasses import dataclass
 
@@ -89,7 +93,7 @@ def new_history(
     kept = {"reason_exp_id": F.lit(None)}
     existing = (
         chart["patient_provider"]
-        .join(fates, "pat_provider_id", "left")
+        .join(materialize(fates, "fates"), "pat_provider_id", "left")
         .withColumn("origin_id", F.col("pat_provider_id"))
         .withColumn("action", first_label(actions, otherwise="closed"))
         .drop("outcome")
@@ -123,7 +127,7 @@ def new_persons(chart: Chart, moves: DataFrame, settings: TransferSettings) -> D
         .join(names, "primarycare_prov_id", "left")
         .withColumns(_audit_values(settings))
     )
-    return update_from(chart["person"], changes, "person_id")
+    return update_from(chart["person"], materialize(changes, "person-changes"), "person_id")
 
 
 def change_counts(chart: Chart, moves: DataFrame) -> DataFrame:

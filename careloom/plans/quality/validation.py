@@ -59,20 +59,13 @@ def value_profile(chart: Chart) -> DataFrame:
 def broken_references(chart: Chart) -> DataFrame:
     """Every id or code that matches no row of its table, with the number of rows that hold it.
 
-    Each table is read once for all its columns, and values are counted before the single anti
-    join, so a value that very many rows hold arrives there as one row.
+    Values are counted before they are looked up, so one that very many rows hold arrives at the
+    join as a single row. All columns that point into one table share that join.
     """
-    used = stack(_used_values(chart, table) for table in FOREIGN_KEYS)
-    existing = stack(
-        chart[target].select(F.lit(target).alias("target"), _comparable(key).alias("missing_value"))
-        for target, key in TARGET_KEYS.items()
-    )
-    return (
-        used.groupBy("table_name", "column_name", "target", "missing_value")
-        .agg(F.count("*").alias("affected_rows"))
-        .join(existing.distinct(), ["target", "missing_value"], "left_anti")
-        .select("table_name", "column_name", "missing_value", "affected_rows")
-    )
+    holders = {table: chart[table] for table in FOREIGN_KEYS}
+    for table, row_id in REPEATING_ROWS.items():
+        holders[table] = chart[table].select(row_id, *FOREIGN_KEYS[table]).distinct()
+    return stack(_missing_from(chart, target, holders) for target in TARGET_KEYS)
 
 
 def _profile_table(chart: Chart, table: str) -> DataFrame:
@@ -101,21 +94,32 @@ def _profile_table(chart: Chart, table: str) -> DataFrame:
     )
 
 
-def _used_values(chart: Chart, table: str) -> DataFrame:
-    rows, targets = chart[table], FOREIGN_KEYS[table]
-    if table in REPEATING_ROWS:
-        rows = rows.select(REPEATING_ROWS[table], *targets).distinct()
-    values = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(target).alias("target"),
-            _comparable(name).alias("missing_value"),
-        )
-        for name, target in targets.items()
+def _missing_from(chart: Chart, target: str, holders: dict[str, DataFrame]) -> DataFrame:
+    pointers = [
+        (table, column)
+        for table, targets in FOREIGN_KEYS.items()
+        for column in targets
+        if targets[column] == target
     ]
-    unpivoted = rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*values)))
-    return unpivoted.where(F.col("missing_value").isNotNull())
+    used = stack(
+        holders[table].select(F.lit(number).alias("pointer"), _comparable(column))
+        for number, (table, column) in enumerate(pointers)
+    )
+    existing = chart[target].select(_comparable(TARGET_KEYS[target]))
+    tables, columns = (F.lit(list(names))[F.col("pointer")] for names in zip(*pointers))
+    return (
+        used.groupBy("pointer", "value")
+        .agg(F.count("value").alias("affected_rows"))
+        .where(F.col("affected_rows") > 0)
+        .join(existing.distinct() if target in REPEATING_ROWS else existing, "value", "left_anti")
+        .select(
+            tables.alias("table_name"),
+            columns.alias("column_name"),
+            F.col("value").cast("string").alias("missing_value"),
+            "affected_rows",
+        )
+    )
 
 
 def _comparable(name: str) -> Column:
-    return clean_code(name) if name == "service_item_id" else F.col(name).cast("string")
+    return (clean_code(name) if name == "service_item_id" else F.col(name)).alias("value")

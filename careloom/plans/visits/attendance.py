@@ -1,6 +1,6 @@
 """Kept appointments and episodes of behavioural care."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,18 +15,16 @@ from careloom.sources.chart import Chart
 
 def kept_rates(chart: Chart, today: date) -> DataFrame:
     """The share of past standing appointments that were kept, by location and month, and totals."""
-    past = (
-        booked_appointments(chart["appointments"].where(is_live()))
-        .where(F.col("appt_date") < day_literal(today))
-        .withColumn("month", month_text(F.col("appt_date")))
-    )
+    live = chart["appointments"].where(is_live())
+    past = booked_appointments(live, last=today - timedelta(days=1))
+    by_month = past.withColumn("month", month_text(F.col("appt_date")))
     counts = [
         F.count("*").alias("booked"),
         F.count_if(is_standing()).alias("standing"),
         F.count_if(is_standing() & is_yes("appt_kept_ind")).alias("kept"),
     ]
     return (
-        with_subtotals(past, ["location_id", "month"], counts)
+        with_subtotals(by_month, ["location_id", "month"], counts)
         .withColumn("percent", percent_of_count("kept", "standing"))
         .withColumn("percent_label", percent_text("percent", symbol=True))
     )

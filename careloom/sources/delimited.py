@@ -31,7 +31,11 @@ def write_delimited(rows: DataFrame, folder: str, delimiter: str = ",") -> None:
 
 
 def read_delimited(
-    spark: SparkSession, folder: str, schema: StructType, delimiter: str = ",", line_end: str = "\n"
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType,
+    delimiter: str = ",",
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read the columns of ``schema`` as raw text, so that no value is lost to a failed cast.
 
@@ -40,7 +44,7 @@ def read_delimited(
     """
     as_text = StructType([StructField(n, StringType()) for n in (*schema.names, DAMAGED_LINE)])
     return spark.read.csv(
-        folder,
+        paths,
         schema=as_text,
         sep=delimiter,
         lineSep=line_end,

@@ -50,12 +50,6 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def create_folder(spark: SparkSession, location: str) -> None:
-    """Make a folder unless it exists."""
-    file_system, path = _locate(spark, location)
-    file_system.mkdirs(path)
-
-
 def create_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when Spark exits."""
     location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

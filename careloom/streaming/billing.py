@@ -1,6 +1,7 @@
 """Running charge totals, and alerts for procedures that billing has missed."""
 
-from datetime import datetime, timedelta
+import uuid
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +11,17 @@ from careloom.functions.days import day_of, time_literal
 from careloom.functions.numbers import MONEY_TOTAL
 from careloom.operators.reshape import stack
 from careloom.plans.facts import typed_charges
-from careloom.sources.files import create_folder
+from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Warehouse, replace
-from careloom.streaming.runner import drain, progress_folder
+from careloom.streaming.runner import drain
 
 DAILY_TOTALS = "daily_charge_totals"
 UNBILLED_ALERTS = "unbilled_procedure_alerts"
+OPEN_ENTRIES = "unbilled_open_entries"
 
 # A service should be billed within this many days.
 BILLING_DAYS = 7
 
-# How far the watermark trails a feed. Any delay keeps rows that tie across a batch boundary.
-_WATERMARK_DELAY = timedelta(seconds=1)
-
 
 def update_daily_totals(charges: DataFrame, warehouse: Warehouse) -> None:
     """Keep the totals per service day current from a feed with late and repeated rows.
@@ -59,69 +58,61 @@ def raise_unbilled_alerts(
 ) -> None:
     """Append an alert for each billable procedure that gets no charge by its ``deadline``.
 
-    Each feed must arrive in order of entry, but either may run ahead. An alert goes out once both
-    have passed its deadline, so only about a week of rows is ever held in state.
+    Each feed must arrive in order of entry, but either may run ahead. An alert goes out once the
+    charge feed has passed its deadline. A quiet feed passes none, so give ``complete_until`` when
+    all charges entered before that time are known to have arrived.
 
-    Quiet feeds pass no deadline. Give ``complete_until`` when both are known to hold everything
-    entered up to the end of that second: all alerts due by then go out before the call returns.
+    Between batches only the open entries are kept: procedures still waiting, and charges that are
+    ahead of the procedure feed. A stream-stream join would instead put every row of both feeds
+    through the state store, and all charges of one procedure into one task.
     """
-    spark = procedures.sparkSession
-    clock_folder = progress_folder(warehouse, f"{UNBILLED_ALERTS}_clock")
-    create_folder(spark, clock_folder)
-    clock = spark.readStream.schema("create_timestamp timestamp_ntz").parquet(clock_folder)
-    matched = _with_timely_charges(procedures, charges, clock)
+    billable = procedures.where(is_live() & (F.col("amount") > 0))
+    original = charges.where(F.col("link_id").isNull())
+    entered = F.col("create_timestamp")
+    entries = stack(
+        [
+            billable.select("uniq_id", "person_id", "amount", entered.alias("charted")),
+            original.select(F.col("emr_uniq_id").alias("uniq_id"), entered.alias("billed")),
+        ]
+    )
 
     def store(batch: DataFrame, number: int) -> None:
-        unbilled = batch.where(F.col("billed_at").isNull() & F.col("amount").isNotNull())
-        alerts = unbilled.select("uniq_id", "person_id", "amount", "deadline")
-        warehouse.publish(replace(UNBILLED_ALERTS, alerts, part=f"batch {number}"))
+        if not warehouse.holds(UNBILLED_ALERTS, f"batch {number}"):
+            _settle(materialize(batch, "entries", warehouse.spark), warehouse, f"batch {number}")
 
-    drain(matched, warehouse, UNBILLED_ALERTS, store)
-    if complete_until is not None:
-        # The clock moves only after the drain above, or it would make waiting rows look late.
-        tick = complete_until.replace(microsecond=0) + timedelta(seconds=1) + _WATERMARK_DELAY
-        ticks = spark.range(1, numPartitions=1).select(time_literal(tick).alias("create_timestamp"))
-        ticks.write.mode("append").parquet(clock_folder)
-        drain(matched, warehouse, UNBILLED_ALERTS, store)
+    drain(entries, warehouse, UNBILLED_ALERTS, store)
+    if complete_until is not None and warehouse.holds(OPEN_ENTRIES):
+        mark = warehouse.spark.range(1).select(time_literal(complete_until).alias("billed"))
+        _settle(mark, warehouse, part=uuid.uuid4().hex)
 
 
-def _with_timely_charges(procedures: DataFrame, charges: DataFrame, clock: DataFrame) -> DataFrame:
-    """Left-join billable procedures with the charges entered from their entry to their deadline.
+def _settle(arrived: DataFrame, warehouse: Warehouse, part: str) -> None:
+    """Match arrived and open entries, and publish the alerts together with what stays open.
 
-    Each tick of the clock passes through both sides, to advance both watermarks. Its two rows must
-    be able to match: otherwise Spark optimises the right one away.
+    One open entry, without an id, records how far each feed has come.
     """
-    ticks = clock.withColumn("uniq_id", F.lit("clock tick"))
-    billable = procedures.where(is_live() & (F.col("amount") > 0))
-    due = (
-        stack([billable.select("uniq_id", "person_id", "amount", "create_timestamp"), ticks])
-        .withColumn("deadline", F.col("create_timestamp") + _days(BILLING_DAYS))
-        .transform(_watermarked, "deadline", "due_at")
+    earlier = [warehouse.read(OPEN_ENTRIES)] if warehouse.holds(OPEN_ENTRIES) else []
+    entries = stack([*earlier, arrived])
+    progress = entries.agg(*(F.max(feed).alias(feed) for feed in ("charted", "billed")))
+    charted_until, billed_until = (time_literal(at or datetime.min) for at in progress.first())
+
+    deadline = F.col("charted") + F.make_interval(days=F.lit(BILLING_DAYS))
+    named = entries.where(F.col("uniq_id").isNotNull())
+    waiting = named.where(F.col("charted").isNotNull()).drop("billed")
+    charges = named.where(F.col("billed").isNotNull()).select("uniq_id", "billed")
+    unbilled = materialize(
+        waiting.join(_billed_in_time(waiting, charges, deadline), "uniq_id", "left_anti"), "unbilled"
     )
-    billed = (
-        charges.where(F.col("link_id").isNull())
-        .select("create_timestamp", "emr_uniq_id")
-        .union(ticks)
-        .toDF("charge_entered", "emr_uniq_id")
-        .transform(_watermarked, "charge_entered", "billed_at")
-    )
-    # The range of instants tells Spark how long to keep rows. It has a day to spare, because days
-    # of instants stretch with daylight saving time; the local times give the exact lower bound.
-    earliest = F.col("due_at") - _days(BILLING_DAYS + 1)
-    conditions = [
-        F.col("uniq_id") == F.col("emr_uniq_id"),
-        F.col("billed_at").between(earliest, F.col("due_at")),
-        F.col("charge_entered") >= F.col("create_timestamp"),
+    alerts = unbilled.where(deadline < billed_until).withColumn("deadline", deadline).drop("charted")
+    still_open = [
+        unbilled.where(deadline >= billed_until),
+        charges.where(F.col("billed") >= charted_until).distinct(),
+        progress,
     ]
-    return due.join(billed, conditions, "left")
-
-
-def _watermarked(feed: DataFrame, local_time: str, instant: str) -> DataFrame:
-    """Add a local time as a watermarked instant, counted from year 1: none may be before 1970."""
-    elapsed = (F.col(local_time) - time_literal(datetime.min)).cast("interval second")
-    timed = feed.withColumn(instant, F.timestamp_seconds(elapsed.cast("decimal(18,6)")))
-    return timed.withWatermark(instant, f"{_WATERMARK_DELAY.seconds} seconds")
+    warehouse.publish(replace(UNBILLED_ALERTS, alerts, part), replace(OPEN_ENTRIES, stack(still_open)))
 
 
-def _days(count: int) -> Column:
-    return F.expr(f"INTERVAL {count} DAYS")
+def _billed_in_time(waiting: DataFrame, charges: DataFrame, deadline: Column) -> DataFrame:
+    """An inner join, in which adaptive execution can split an id that very many charges name."""
+    in_time = F.col("billed").between(F.col("charted"), deadline)
+    return charges.join(waiting, "uniq_id").where(in_time).select("uniq_id").distinct()

@@ -16,6 +16,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,11 +30,6 @@ def open_feed(
     return reader.parquet(folder)
 
 
-def progress_folder(warehouse: Warehouse, name: str) -> str:
-    """Where a stream saves its progress: beside the tables that the progress describes."""
-    return f"{warehouse.folder}/_streams/{name}"
-
-
 def drain(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -43,13 +39,14 @@ def drain(
 ) -> None:
     """Pass all that has arrived since the last call to ``store_batch``, batch by batch.
 
-    After a failure Spark offers the unfinished batch again under the same number, so
-    ``store_batch`` must leave the same tables however often it sees a batch.
+    Progress is saved in the warehouse, beside the tables that it describes. After a failure Spark
+    offers the unfinished batch again under the same number, so ``store_batch`` must leave the same
+    tables however often it sees a batch.
     """
     with _defaults(stream.sparkSession, STATE_DEFAULTS):
         query = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", progress_folder(warehouse, name))
+            .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
             .trigger(availableNow=True)
             .foreachBatch(store_batch)
             .start()

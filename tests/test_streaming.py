@@ -161,11 +161,11 @@ def test_alerts_wait_for_the_slower_feed_and_go_out_when_feeds_fall_quiet(wareho
     job(warehouse)
     assert alerts() == []
 
-    later = [procedure("free", summer, 0), procedure("not due", summer + timedelta(seconds=2))]
+    later = [procedure("free", summer, 0), procedure("not due", summer + TICK)]
     procedures.deliver(procedure("tied", summer), *later)
     in_time = [bill("at the deadline", deadline)] * 2
     charges.deliver(*in_time, bill("corrected", deadline, 1), bill("after", deadline + TICK))
-    run_with_a_replay(lambda warehouse: job(warehouse, summer + week), warehouse)
+    run_with_a_replay(lambda warehouse: job(warehouse, summer + week + TICK), warehouse)
     assert alerts() == [
         ("after", deadline),
         ("before", deadline),
