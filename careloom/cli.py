@@ -39,6 +39,14 @@ from careloom.streaming.screenings import match_follow_up_bookings, update_scree
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
+_STREAMS = (
+    "lab-billing",
+    "daily-totals",
+    "unbilled-alerts",
+    "screening-status",
+    "follow-up-bookings",
+    "panel-sizes",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -258,8 +266,7 @@ def _parser() -> ArgumentParser:
     command("registry", _registry, source, stored)
 
     option = command("stream", _stream, source, stored, timed).add_argument
-    billing_streams = ("lab-billing", "daily-totals", "unbilled-alerts")
-    option("name", choices=(*billing_streams, "screening-status", "follow-up-bookings", "panel-sizes"))
+    option("name", choices=_STREAMS)
     option("--inbox", required=True, help="folder with one folder of arriving files per table")
     option("--files-per-batch", type=int, help="default: all that have arrived")
     option("--complete-until", help="for alerts: all earlier charges have arrived", **_TIME)

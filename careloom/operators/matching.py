@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.operators.ordering import nth_position, with_position
 from careloom.operators.picking import earliest_per_key
+from careloom.operators.reshape import stack
 from careloom.sources.scratch import materialize
 
 
@@ -28,18 +29,21 @@ def assign_with_capacity(
     cutoffs = ranked.select(group, F.col("position").alias("cutoff")).limit(0)
     while True:
         held = _best_open(ranked.select(member, group, "position"), cutoffs, member, group)
-        overfull = nth_position(held, group, capacity).where(F.col("group_size") > capacity)
-        tightened = materialize(overfull.select(group, F.col("position").alias("cutoff")), "cutoffs")
-        if tightened.isEmpty():
+        tightened = (
+            nth_position(held, group, capacity)
+            .where(F.col("group_size") > capacity)
+            .select(group, F.col("position").alias("cutoff"), F.lit(True).alias("is_new"))
+        )
+        merged = stack([cutoffs.drop("is_new"), tightened])
+        cutoffs = materialize(earliest_per_key(merged, [group], ["cutoff"]), "cutoffs")
+        if cutoffs.where("is_new").isEmpty():
             break
-        cutoffs = cutoffs.unionByName(tightened)
 
     choice = F.row_number().over(Window.partitionBy(member).orderBy("position"))
     return _best_open(ranked.withColumn("choice", choice), cutoffs, member, group).drop("position")
 
 
 def _best_open(ranked: DataFrame, cutoffs: DataFrame, member: str, group: str) -> DataFrame:
-    tightest = cutoffs.groupBy(group).agg(F.min("cutoff").alias("cutoff"))
     still_open = F.col("cutoff").isNull() | (F.col("position") <= F.col("cutoff"))
-    open_options = ranked.join(tightest, group, "left").where(still_open).drop("cutoff")
+    open_options = ranked.join(cutoffs, group, "left").where(still_open).select(*ranked.columns)
     return earliest_per_key(open_options, [member], ["position"])

@@ -9,7 +9,9 @@ from pyspark.sql.types import NumericType
 from careloom.functions.numbers import parse_number, percent, percent_text
 
 
-def with_rate(table: DataFrame, numerator: str, denominator: str, symbol: bool = False) -> DataFrame:
+def with_rate(
+    table: DataFrame, numerator: str, denominator: str, symbol: bool = False
+) -> DataFrame:
     """Add ``percent`` and ``percent_text``, with a ``%`` if ``symbol``, from two columns.
 
     The columns may hold numbers or free text. The rate is null, and never an error, unless both

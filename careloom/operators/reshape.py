@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code
+from careloom.operators.picking import latest_per_key
 
 ALL = "(all)"
 NONE = "(none)"
@@ -50,8 +51,11 @@ def with_subtotals(
     """Aggregate by text columns and add totals, labelled ``(all)``; null is labelled ``(none)``.
 
     Totals are over the last level, the last two and so on, or over every combination of levels
-    if ``crossed``. Each is computed from the rows, never from the level below.
+    if ``crossed``. Each is computed from the rows, never from the level below. The grand total is
+    there even if no row is.
     """
     labelled = rows.fillna(NONE, list(levels))
     grouped = labelled.cube(*levels) if crossed else labelled.rollup(*levels)
-    return grouped.agg(*measures).fillna(ALL, list(levels))
+    totals = grouped.agg(*measures).withColumn("_found", F.lit(True))
+    candidates = stack([totals, rows.limit(0).agg(*measures)]).fillna(ALL, list(levels))
+    return latest_per_key(candidates, levels, ["_found"]).drop("_found")

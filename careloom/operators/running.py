@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def totals_before(events: DataFrame, key: str, daily: Callable[[str], Column] = F.sum) -> DataFrame:
-    """One row per ``key`` and ``day`` of ``events``, with its other columns summed over earlier days.
+    """One row per ``key`` and ``day``, with all other columns summed over the earlier days.
 
     The day itself is left out, so the totals are safe features for predicting its events. ``daily``
     combines the events of one day, which happens before the shuffle: a key's window holds one row

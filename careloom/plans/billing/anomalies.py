@@ -145,6 +145,5 @@ def _with_scores(charges: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def _strongest(scores: dict[str, Column]) -> Column:
     """The highest of the traits' scores, as a struct of ``score`` and ``trait``."""
-    return F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("trait")) for name, score in scores.items())
-    )
+    named = (F.struct(s.alias("score"), F.lit(trait).alias("trait")) for trait, s in scores.items())
+    return F.greatest(*named)

@@ -39,7 +39,8 @@ PROCEDURE_CHARGE_RECONCILIATION = f"""
 CHARGE_CHAIN_BALANCES = f"""
     WITH RECURSIVE lines AS MATERIALIZED {t.CHARGES},
     members AS (
-        SELECT charge_id AS root_charge_id, link_id IS NOT NULL AS broken_link, charge_id, 0 AS steps
+        SELECT charge_id AS root_charge_id, link_id IS NOT NULL AS broken_link, charge_id,
+               0 AS steps
         FROM lines WHERE link_id IS NULL OR link_id NOT IN (SELECT charge_id FROM lines)
         UNION ALL
         SELECT root_charge_id, broken_link, l.charge_id, steps + 1
@@ -60,7 +61,7 @@ CHARGE_TOTALS_BY_PAYER_CLASS = f"""
                            WHERE {t.code("i.service_item_id")} = service), '(none)') AS unit
           FROM {t.CHARGES} c LEFT JOIN patient_encounter ON enc_id = source_id
           LEFT JOIN mstr_lists ON item_id = cob1_payer_id WHERE service_day IS NOT NULL)
-    GROUP BY ROLLUP (in_year, payer, unit) HAVING count(*) > 0"""
+    GROUP BY ROLLUP (in_year, payer, unit)"""
 
 APPROX_FREQUENT_SERVICE_DIAGNOSES = f"""
     SELECT service AS service_item_id, {t.code("icd9cm_code_id")} AS code, count(*) AS charges

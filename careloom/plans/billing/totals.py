@@ -37,7 +37,7 @@ def by_payer_class(chart: Chart) -> DataFrame:
     )
     measures = [
         F.count("*").alias("charges"),
-        F.sum("net").cast(MONEY_TOTAL).alias("net_amount"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast(MONEY_TOTAL).alias("net_amount"),
         F.count_distinct("enc_id").alias("visits"),
         F.count_distinct("person_id").alias("patients"),
     ]

@@ -19,7 +19,8 @@ COVERAGE_FLAGS = f"""
            0 < count(*) FILTER (payer_class IN (
                'COMMERCIAL', 'SAFETY NET', 'SBG SPECIAL BILLING GROUP')) AS has_commercial
     FROM (SELECT *, {t.day("appt_date")} AS appt_day FROM appointments) a
-    LEFT JOIN {_POLICIES} p ON p.person_id = a.person_id AND appt_day BETWEEN first_day AND final_day
+    LEFT JOIN {_POLICIES} p
+        ON p.person_id = a.person_id AND appt_day BETWEEN first_day AND final_day
     WHERE a.person_id IS NOT NULL AND appt_day IS NOT NULL GROUP BY 1, 2, 3"""
 
 COVERAGE_SPANS = f"""

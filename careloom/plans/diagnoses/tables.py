@@ -54,7 +54,7 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
     records = without_repeated_charges(
         usable.select(*_RECORD_KEY, "create_timestamp", "person_id", "service_date", "diagnoses")
     )
-    earlier = [warehouse.read(REGISTRY)] if warehouse.holds(REGISTRY) else []
+    earlier = warehouse.read_if_held(REGISTRY)
     if earlier:
         records = records.join(_possible_repeats(usable, warehouse), _RECORD_KEY, "left_anti")
     records = materialize(records, "delivery").where(F.col("service_date").isNotNull())

@@ -109,5 +109,4 @@ PATIENTS_BY_INCOME_BAND = f"""
                 FROM person JOIN ({HOUSEHOLD_MEANS_TEST}) USING (person_id)
                 WHERE person_id IN (
                     SELECT person_id FROM patient_encounter WHERE year(enc_timestamp) = 2017))
-          GROUP BY CUBE (band, ages))
-    WHERE patients > 0"""
+          GROUP BY CUBE (band, ages))"""

@@ -22,7 +22,8 @@ def duplicate_clusters(chart: Chart) -> DataFrame:
     Two records are linked by the same names and birth date, or by the same chart number, and a
     cluster is all that such links connect.
     """
-    first, last, born = clean_code("first_name"), clean_code("last_name"), parse_day("date_of_birth")
+    first, last = clean_code("first_name"), clean_code("last_name")
+    born = parse_day("date_of_birth")
     named = first.isNotNull() & last.isNotNull() & born.isNotNull()
     identities = F.array(
         F.when(named, F.array(first, last, born.cast("string"))),

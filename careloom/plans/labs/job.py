@@ -25,7 +25,9 @@ def run_lab_billing(chart: Chart, warehouse: Warehouse, settings: LabSettings) -
 
     Tests that fail go to the quarantine and stay unstamped, so a later run tries them again.
     """
-    return post_lines(billing_lines(chart, settings), warehouse, settings)
+    lines = materialize(billing_lines(_unstamped(chart, warehouse), settings), "lines")
+    _post(lines, warehouse, settings)
+    return lines
 
 
 def catch_up(
@@ -41,31 +43,10 @@ def catch_up(
     if not offsets:
         raise ValueError(f"the first offset lies after the last, {settings.day_offset}")
     runs = [dataclasses.replace(settings, day_offset=offset) for offset in offsets]
-    lines = materialize(billing_lines(chart, settings, since=runs[0].service_date), "backlog")
-    processed = []
+    backlog = billing_lines(_unstamped(chart, warehouse), settings, since=runs[0].service_date)
+    lines = materialize(backlog, "lines")
     for run in runs:
-        of_day = lines.where(F.col("service_date") == day_literal(run.service_date))
-        processed.append(post_lines(of_day, warehouse, run))
-    return stack(processed)
-
-
-def post_lines(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> DataFrame:
-    """Store all outputs for those of a day's lines whose test no earlier run has stamped."""
-    lines = materialize(without_tests_in(lines, warehouse, outputs.STAMPS), "lines")
-    changes = []
-    if settings.dry_run or settings.logging:
-        changes.append(append(outputs.AUDIT_LOG, outputs.audit_log(lines, settings)))
-    if not settings.dry_run:
-        changes += [
-            append(outputs.PROCEDURES, outputs.procedures(lines, settings)),
-            append(outputs.PENDING_CHARGES, outputs.pending_charges(lines, settings)),
-            append(outputs.ENCOUNTER_FLAGS, outputs.encounter_flags(lines)),
-            append(outputs.STAMPS, outputs.stamps(lines)),
-            _quarantine_change(lines, warehouse, settings),
-        ]
-    tables_exist = all(warehouse.holds(change.table) for change in changes)
-    if not (tables_exist and lines.isEmpty()):
-        warehouse.publish(*changes)
+        _post(lines.where(F.col("service_date") == day_literal(run.service_date)), warehouse, run)
     return lines
 
 
@@ -107,6 +88,30 @@ def merge_test_stamps(chart: Chart, warehouse: Warehouse) -> DataFrame:
     return warehouse.read("lab_order_tests")
 
 
+def _unstamped(chart: Chart, warehouse: Warehouse) -> Chart:
+    """The chart without the tests that earlier runs stamped, which its queue may not show yet."""
+    queue = without_tests_in(chart["lab_order_tests"], warehouse, outputs.STAMPS)
+    return chart.with_tables(lab_order_tests=queue)
+
+
+def _post(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> None:
+    """Publish all outputs of one day's lines. A run without any only creates missing tables."""
+    changes = []
+    if settings.dry_run or settings.logging:
+        changes.append(append(outputs.AUDIT_LOG, outputs.audit_log(lines, settings)))
+    if not settings.dry_run:
+        changes += [
+            append(outputs.PROCEDURES, outputs.procedures(lines, settings)),
+            append(outputs.PENDING_CHARGES, outputs.pending_charges(lines, settings)),
+            append(outputs.ENCOUNTER_FLAGS, outputs.encounter_flags(lines)),
+            append(outputs.STAMPS, outputs.stamps(lines)),
+            _quarantine_change(lines, warehouse, settings),
+        ]
+    tables_exist = all(warehouse.holds(change.table) for change in changes)
+    if not (tables_exist and lines.isEmpty()):
+        warehouse.publish(*changes)
+
+
 def _quarantine_change(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> Change:
     """Keep only the latest attempt of each test, so that one that now passes leaves the table."""
     day = settings.service_date.isoformat()

@@ -135,7 +135,7 @@ def detail_of(report_type: str, run_day: str) -> str:
             USING (outcome)"""
 
 
-def with_encounters_until(moment: str, statement: str) -> str:
+def _with_encounters_until(moment: str, statement: str) -> str:
     """A statement as it would turn out if no later encounter had happened."""
     return f"""(
         WITH patient_encounter AS (FROM patient_encounter WHERE enc_timestamp <= {moment})
@@ -170,10 +170,11 @@ MEASURE_RATES_BY_PROVIDER = f"""
 
 def _month_of_backfill(month: int) -> str:
     month_end = f"last_day(make_date(2017, {month}, 1))"
+    last_moment = f"{month_end} + TIME '23:59:59.999999'"
     return f"""
         SELECT {month_end} AS month_end, count(*) AS cohort,
                count(*) FILTER (outcome = 'excluded') AS excluded, {_OUTCOME_COUNTS}
-        FROM {with_encounters_until(f"{month_end} + TIME '23:59:59.999999'", outcomes_of("fqhc"))}"""
+        FROM {_with_encounters_until(last_moment, outcomes_of("fqhc"))}"""
 
 
 MEASURE_MONTHLY_BACKFILL = f"""

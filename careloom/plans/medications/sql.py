@@ -17,7 +17,8 @@ _SUPPLIED = f"""(
            {t.day_or_entry("start_date", "create_timestamp")} AS first_day,
            CASE WHEN wanted IS NULL THEN 'Sig Missing'
                 WHEN coalesce(dose * every, 0) = 0 OR quantity IS NULL THEN 'Invalid Value'
-                WHEN rtrim(rx_quanity, ' ') = '0' THEN 'RX quantity is zero' ELSE 'ok' END AS status,
+                WHEN rtrim(rx_quanity, ' ') = '0' THEN 'RX quantity is zero'
+                ELSE 'ok' END AS status,
            try_cast(CASE WHEN status <> 'ok' THEN NULL
                          WHEN unit = 'HOUR' THEN {t.rounded("quantity * every", "dose * 24")}
                          WHEN unit IN ('WEEK', 'WEEKS') THEN {t.rounded("quantity * 7", "dose")}

@@ -26,7 +26,8 @@ def score_screening_risk(chart: Chart, learn_before: date, run_time: datetime) -
     day, so it is one that outreach could really have had.
     """
     screenings = score_screenings(chart["patient_encounter"], run_time)
-    occasions = screenings.select("enc_id", "person_id", "positive", F.col("screen_date").alias("day"))
+    day = F.col("screen_date").alias("day")
+    occasions = screenings.select("enc_id", "person_id", "positive", day)
     births = chart["person"].select("person_id", parse_day("date_of_birth").alias("born"))
     events = stack([occasions.select("person_id", "day"), *_history(chart, screenings)])
     patient_days = totals_before(events, "person_id", F.max).join(births, "person_id", "left")

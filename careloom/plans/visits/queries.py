@@ -30,5 +30,5 @@ def approx_patient_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate, month by month, how many patients each provider saw in the two years before."""
-    first_month = date(TODAY.year - 2, TODAY.month, 1)
-    return sketches.trailing_patients(Chart.from_folder(spark, folder), first_month, TODAY, months=24)
+    chart, first_month = Chart.from_folder(spark, folder), date(TODAY.year - 2, TODAY.month, 1)
+    return sketches.trailing_patients(chart, first_month, TODAY, months=24)

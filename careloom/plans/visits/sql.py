@@ -11,8 +11,7 @@ APPOINTMENT_KEPT_RATES = f"""
                      coalesce(location_id, '(none)') AS site
               FROM appointments)
         WHERE delete_ind <> 'Y' AND person_id IS NOT NULL AND appt_day < {t.TODAY}
-        GROUP BY ROLLUP (site, in_month))
-    WHERE booked > 0"""
+        GROUP BY ROLLUP (site, in_month))"""
 
 BEHAVIOURAL_CARE_EPISODES = f"""
     WITH care AS (

@@ -236,7 +236,8 @@ def _convert(value: Column, found: DataType, declared: DataType, path: str) -> C
     if found.simpleString() == declared.simpleString():
         return value
     if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
-        return F.transform(value, lambda x: _convert(x, found.elementType, declared.elementType, path))
+        entry_types = found.elementType, declared.elementType
+        return F.transform(value, lambda entry: _convert(entry, *entry_types, path))
     if isinstance(found, StructType) and isinstance(declared, StructType):
         types = _field_types(found, declared, path)
         fields = [

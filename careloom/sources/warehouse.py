@@ -79,8 +79,8 @@ class Warehouse:
         An operator may remove them to free space while no run or reader is active.
         """
         used = {folder for table in self._tables for folder in self.folders(table)}
-        names = (path.split("/")[-2:] for path in files.matches(self.spark, f"{self.folder}/*/*"))
-        written = {f"{self.folder}/{table}/{name}" for table, name in names if name.startswith(_ROWS)}
+        paths = files.matches(self.spark, f"{self.folder}/*/{_ROWS}*")
+        written = {"/".join([self.folder, *path.split("/")[-2:]]) for path in paths}
         return sorted(written - used)
 
     def read(self, table: str, part: str | None = None) -> DataFrame:
@@ -89,6 +89,10 @@ class Warehouse:
             raise ValueError(f"{self.folder} has no {table} {part or 'table'}")
         return self.spark.read.schema(self._schema(table)).parquet(*self.folders(table, part))
 
+    def read_if_held(self, table: str) -> list[DataFrame]:
+        """Return a list of the table, or an empty one before it is first published."""
+        return [self.read(table)] if self.holds(table) else []
+
     def stage(self, change: Change) -> str:
         """Write the rows of a change where no reader looks yet, and return the folder's name."""
         name = f"{change.table}/{_ROWS}{uuid.uuid4().hex}"

@@ -16,6 +16,7 @@ from careloom.sources.warehouse import Warehouse, replace
 from careloom.streaming.runner import drain
 
 DAILY_TOTALS = "daily_charge_totals"
+DAILY_ADDITIONS = "daily_charge_additions"
 UNBILLED_ALERTS = "unbilled_procedure_alerts"
 OPEN_ENTRIES = "unbilled_open_entries"
 
@@ -26,28 +27,41 @@ BILLING_DAYS = 7
 def update_daily_totals(charges: DataFrame, warehouse: Warehouse) -> None:
     """Keep the totals per service day current from a feed with late and repeated rows.
 
-    A repeat may come at any distance, so there is no watermark: the id of every charge stays in
-    the state store. The totals have one row per day and are stored whole after each batch.
+    A repeat may come at any distance, so there is no watermark and every charge stays in the state
+    store. Charges are kept there by an aggregate, because ``dropDuplicates`` would send all copies
+    of a charge to one task. Each batch's additions are stored too, and mark it as done.
     """
-    is_late = F.datediff(day_of("create_timestamp"), "service_date") > BILLING_DAYS
-    totals = (
+    measures = {
+        "charges": F.lit(1),
+        "net_amount": F.col("net"),
+        "corrections": F.col("link_id").isNotNull().cast("int"),
+        "late_charges": (
+            F.datediff(day_of("create_timestamp"), "service_date") > BILLING_DAYS
+        ).cast("int"),
+    }
+    # In a stream this is the time of the batch, which Spark records and reuses in a replay.
+    batch_time = F.current_timestamp()
+    sightings = (
         typed_charges(charges)
         .where(F.col("service_date").isNotNull())
-        .select("charge_id", "service_date", "net", "link_id", is_late.alias("is_late"))
-        .dropDuplicates(["charge_id"])
-        .groupBy("service_date")
-        .agg(
-            F.count("*").alias("charges"),
-            F.sum("net").cast(MONEY_TOTAL).alias("net_amount"),
-            F.count("link_id").alias("corrections"),
-            F.count_if("is_late").alias("late_charges"),
-        )
+        .withColumns(measures | {"batch_time": batch_time})
+        .groupBy("charge_id", "service_date", *measures)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
-    def store(all_days: DataFrame, _: int) -> None:
-        warehouse.publish(replace(DAILY_TOTALS, all_days))
+    def by_day(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("service_date").agg(*(F.sum(name).alias(name) for name in measures))
+        return totals.withColumn("net_amount", F.col("net_amount").cast(MONEY_TOTAL))
 
-    drain(totals, warehouse, DAILY_TOTALS, store, output_mode="complete")
+    def store(batch: DataFrame, number: int) -> None:
+        added = materialize(by_day(batch.where("is_new")), "additions", warehouse.spark)
+        if not warehouse.holds(DAILY_ADDITIONS, f"batch {number}"):
+            totals = by_day(stack([*warehouse.read_if_held(DAILY_TOTALS), added]))
+            warehouse.publish(
+                replace(DAILY_TOTALS, totals), replace(DAILY_ADDITIONS, added, f"batch {number}")
+            )
+
+    drain(sightings, warehouse, DAILY_TOTALS, store, output_mode="update")
 
 
 def raise_unbilled_alerts(
@@ -82,7 +96,7 @@ def raise_unbilled_alerts(
 
     drain(entries, warehouse, UNBILLED_ALERTS, store)
     if complete_until is not None and warehouse.holds(OPEN_ENTRIES):
-        mark = warehouse.spark.range(1).select(time_literal(complete_until).alias("billed"))
+        mark = _progress_entry(warehouse, billed=time_literal(complete_until))
         _settle(mark, warehouse, part=uuid.uuid4().hex)
 
 
@@ -91,25 +105,31 @@ def _settle(arrived: DataFrame, warehouse: Warehouse, part: str) -> None:
 
     One open entry, without an id, records how far each feed has come.
     """
-    earlier = [warehouse.read(OPEN_ENTRIES)] if warehouse.holds(OPEN_ENTRIES) else []
-    entries = stack([*earlier, arrived])
-    progress = entries.agg(*(F.max(feed).alias(feed) for feed in ("charted", "billed")))
-    charted_until, billed_until = (time_literal(at or datetime.min) for at in progress.first())
+    entries = stack([*warehouse.read_if_held(OPEN_ENTRIES), arrived])
+    latest = entries.agg(F.max("charted"), F.max("billed")).first()
+    charted_until, billed_until = (time_literal(moment or datetime.min) for moment in latest)
 
     deadline = F.col("charted") + F.make_interval(days=F.lit(BILLING_DAYS))
     named = entries.where(F.col("uniq_id").isNotNull())
     waiting = named.where(F.col("charted").isNotNull()).drop("billed")
     charges = named.where(F.col("billed").isNotNull()).select("uniq_id", "billed")
-    unbilled = materialize(
-        waiting.join(_billed_in_time(waiting, charges, deadline), "uniq_id", "left_anti"), "unbilled"
-    )
-    alerts = unbilled.where(deadline < billed_until).withColumn("deadline", deadline).drop("charted")
+    settled = _billed_in_time(waiting, charges, deadline)
+    unbilled = materialize(waiting.join(settled, "uniq_id", "left_anti"), "unbilled")
+
+    overdue = unbilled.where(deadline < billed_until)
     still_open = [
         unbilled.where(deadline >= billed_until),
         charges.where(F.col("billed") >= charted_until).distinct(),
-        progress,
+        _progress_entry(warehouse, charted=charted_until, billed=billed_until),
     ]
-    warehouse.publish(replace(UNBILLED_ALERTS, alerts, part), replace(OPEN_ENTRIES, stack(still_open)))
+    warehouse.publish(
+        replace(UNBILLED_ALERTS, overdue.withColumn("deadline", deadline).drop("charted"), part),
+        replace(OPEN_ENTRIES, stack(still_open)),
+    )
+
+
+def _progress_entry(warehouse: Warehouse, **reached: Column) -> DataFrame:
+    return warehouse.spark.range(1, numPartitions=1).withColumns(reached).drop("id")
 
 
 def _billed_in_time(waiting: DataFrame, charges: DataFrame, deadline: Column) -> DataFrame:

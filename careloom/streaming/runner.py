@@ -1,11 +1,11 @@
 """Reading feeds, and running a stream against a warehouse."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.operators.changes import upsert
+from careloom.session import session_defaults
 from careloom.sources.schemas import SCHEMAS
 from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def drain(
     offers the unfinished batch again under the same number, so ``store_batch`` must leave the same
     tables however often it sees a batch.
     """
-    with _defaults(stream.sparkSession, STATE_DEFAULTS):
+    with session_defaults(stream.sparkSession, STATE_DEFAULTS):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
@@ -57,20 +57,7 @@ def drain(
         query.stop()
 
 
-def upserted(warehouse: Warehouse, table: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upserted(warehouse: Warehouse, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stored table, or none yet, with a batch of updated rows applied. Reads the batch once."""
-    updates = materialize(updates, "updates", warehouse.spark)
+    updates = materialize(batch, "updates", warehouse.spark)
     return upsert(warehouse.read(table), updates, keys) if warehouse.holds(table) else updates
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query needs to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -68,6 +68,10 @@ def lab_tables(tests: list[dict]) -> dict[str, list[dict]]:
             {"item_id": "part b", "financial_class": "Medicare Part B"},
             {"item_id": "east", "place_of_service": "50"},
         ],
-        "service_item_mstr": [price("PLAIN", 10), price("85610", 5), price("WAIVED", 8, modifier_2="qw")],
+        "service_item_mstr": [
+            price("PLAIN", 10),
+            price("85610", 5),
+            price("WAIVED", 8, modifier_2="qw"),
+        ],
         "code_tables": crosswalk + bundles + lists,
     }

@@ -48,11 +48,22 @@ NUMBERS = [
     *("", ".", "-", "1e2", "$5", "1,000", "ten", "12345678901", "0.12345678901", "5\n", "５"),
 ]
 DIAGNOSES = [f"D{number:02d}" for number in range(30)]
-SERVICES = ["90791", "90837X", "BHC01", "BHC02", "99213", "99305", "9921", "85610", "80048", "80061"]
+SERVICES = [
+    "90791",
+    "90837X",
+    "BHC01",
+    "BHC02",
+    "99213",
+    "99305",
+    "9921",
+    "85610",
+    "80048",
+    "80061",
+]
 NOTE_PIECES = [
     *("<bp>", "</bp>", "<BP>", "</Bp>", "<reason>", "</reason>", "<weight>", "</WEIGHT>", "Plan:"),
-    *("pLAN:", "<bp>139/89</bp>", "<bp> 140 / 80 </bp>", "<bp>120/90</bp>", "<bp>1/2</bp>", "120/80"),
-    *(" ", "\t", "\r\n", "\xa0", "İ", "😀", "<reaſon>", "<weİght>", "text", "$1\\"),
+    *("pLAN:", "<bp>139/89</bp>", "<bp> 140 / 80 </bp>", "<bp>120/90</bp>", "<bp>1/2</bp>"),
+    *("120/80", " ", "\t", "\r\n", "\xa0", "İ", "😀", "<reaſon>", "<weİght>", "text", "$1\\"),
 ]
 
 
@@ -141,7 +152,11 @@ def _person(dice: _Dice, number: int) -> dict:
 
     def problem() -> dict:
         entered = dice.maybe(dice.moment())
-        return {"concept_id": dice.code(*DIAGNOSES), "onset_date": dice.day(), "create_timestamp": entered}
+        return {
+            "concept_id": dice.code(*DIAGNOSES),
+            "onset_date": dice.day(),
+            "create_timestamp": entered,
+        }
 
     chart = str(dice.randrange(500))
     return {
@@ -362,23 +377,26 @@ def _code_entries(dice: _Dice) -> list[dict]:
         }
 
     billed_as = [*SERVICES[-4:], "PANEL1", "PANEL2", "SOLO", "EMPTY", "UNKNOWN", None]
+    drugs = [("M1", "RX1"), ("M1", "RX2"), ("M2", None)]
     bundles = {"PANEL1": SERVICES[-3:], "PANEL2": ["85610", "GONE"], "SOLO": ["80048"], "EMPTY": []}
     return [
         *(
-            entry("diagnosis", code, dice.pick("ICD9", "ICD10"), description=dice.pick("b", "B", "é"))
+            entry(
+                "diagnosis", code, dice.pick("ICD9", "ICD10"), description=dice.pick("b", "B", "é")
+            )
             for code in dice.choices(DIAGNOSES, k=70)
         ),
         *(entry("value_set", code, oid) for code, oid in zip(DIAGNOSES, MOOD_DIAGNOSIS_SETS)),
         *(entry("value_set", code, oid) for code, oid in zip(["RX1", "RX2"], MOOD_DRUG_SETS)),
         *(entry("value_set", code, dice.pick("SAFETY_NET")) for code in DIAGNOSES[:20]),
-        *(entry("drug", medid, code) for medid, code in [("M1", "RX1"), ("M1", "RX2"), ("M2", None)]),
+        *(entry("drug", medid, code) for medid, code in drugs),
         *(entry("cpt4", code, None) for code in ("C1", "C2")),
         *(
             entry("lab_test", f"T{n}", dice.choice(billed_as), order_type="l", system_id=f" {lab}")
             for n in [*range(7), 0, 1]
             for lab in ("1104", "2290", "3270", "3271")
         ),
-        *(entry("bundle", name, item) for name, items in bundles.items() for item in [None, *items]),
+        *(entry("bundle", name, item) for name in bundles for item in [None, *bundles[name]]),
     ]
 
 

@@ -84,7 +84,9 @@ def test_a_file_without_a_declared_column_fails_the_load(warehouse, tmp_path, he
 
 
 def test_chains_may_branch_break_or_loop(chart_of):
-    links = {1: None, 2: 1, 3: 1, 4: 3, 10: None, 20: 99, 21: 20, 22: 99, 30: 31, 31: 30, 32: 30, 40: 40}
+    branching, broken = {1: None, 2: 1, 3: 1, 4: 3}, {20: 99, 21: 20, 22: 99}
+    uncorrected, looping = {10: None}, {30: 31, 31: 30, 32: 30, 40: 40}
+    links = branching | broken | uncorrected | looping
     charges = [
         {"charge_id": n, "link_id": link, "amt": None if n == 2 else n}
         | {"create_timestamp": datetime(2017, 1, 2 if n == 20 else 1)}
@@ -105,8 +107,11 @@ def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, messy_folde
         FROM {sql_terms.CHARGES}
         WHERE link_id IS NULL AND amt >= 0 AND service IS NOT NULL AND service_day IS NOT NULL
         GROUP BY 1""").fetchall()
-    estimates = {row.service_item_id: row for row in approx_charge_percentiles(spark, folder).collect()}
-    assert {name: row.charges for name, row in estimates.items()} == {g[0]: len(g[1]) for g in groups}
+    estimates = {
+        row.service_item_id: row for row in approx_charge_percentiles(spark, folder).collect()
+    }
+    sizes = {service: len(amounts) for service, amounts, _ in groups}
+    assert {service: row.charges for service, row in estimates.items()} == sizes
     for service, amounts, lags in groups:
         for measure, values in (("amount", amounts), ("lag", lags)):
             for share in (50, 95):
@@ -135,9 +140,14 @@ def test_planted_oddities_lead_the_audit_ranking(chart_of):
     charges.append({"charge_id": 10_000, "service_item_id": "billed only once"})
 
     ranking = audit_ranking(chart_of(charges=charges + charges[:50], patient_encounter=encounters))
-    providers = rows_of(ranking.where("subject = 'provider'"), "rank", "provider_id", "reason", "score")
+    providers = rows_of(
+        ranking.where("subject = 'provider'"), "rank", "provider_id", "reason", "score"
+    )
     assert {provider: reason for _, provider, reason, _ in providers[:3]} == habits
-    assert [row[0] for row in providers] == list(range(1, 31)) and providers[3][3] < 3 < providers[2][3]
-    flagged = rows_of(ranking.where("subject = 'charge'"), "rank", "charge_id", "reason", "provider_id")
+    assert [row[0] for row in providers] == list(range(1, 31))
+    assert providers[3][3] < 3 < providers[2][3]
+    flagged = rows_of(
+        ranking.where("subject = 'charge'"), "rank", "charge_id", "reason", "provider_id"
+    )
     assert (4_444, "amount_band") in [row[1:3] for row in flagged[:10]]
     assert {row[3] for row in flagged if row[1] != 4_444} <= habits.keys()

@@ -18,10 +18,20 @@ def charge(charge_id: int, day: str, first: str, second: str | None = None, **ch
 def test_registry_counts_each_record_once_whenever_it_arrives(chart_of, warehouse):
     march, may = date(2017, 3, 1), date(2017, 5, 1)
     first = [charge(1, "20170501", "A", "a "), charge(2, "20170501", "B")] * 2
-    ignored = [charge(4, "20100101", "A", link_id=1), charge(5, "", "A"), charge(6, "20100101", "A", amt=-1)]
+    ignored = [
+        charge(4, "20100101", "A", link_id=1),
+        charge(5, "", "A"),
+        charge(6, "20100101", "A", amt=-1),
+    ]
     same_id = {"uniq_id": "1", "person_id": 1, "service_date": "20170501", "amount": 1}
-    same_id |= {"diagnosis_code_id_7": "C", "delete_ind": "N", "create_timestamp": datetime(2017, 6, 1)}
-    second = chart_of(charges=[charge(3, "20170301", "A"), first[0], *ignored], patient_procedure=[same_id])
+    same_id |= {
+        "diagnosis_code_id_7": "C",
+        "delete_ind": "N",
+        "create_timestamp": datetime(2017, 6, 1),
+    }
+    second = chart_of(
+        charges=[charge(3, "20170301", "A"), first[0], *ignored], patient_procedure=[same_id]
+    )
 
     assert rows_of(update_registry(chart_of(), warehouse)) == []
     registry = update_registry(chart_of(charges=first), warehouse)
@@ -30,4 +40,8 @@ def test_registry_counts_each_record_once_whenever_it_arrives(chart_of, warehous
         update_registry(second, FailingWarehouse(warehouse, REGISTERED_RECORDS))
     for _ in range(2):
         registry = update_registry(second, warehouse)
-        assert rows_of(registry) == [(1, "A", march, may, 2), (1, "B", may, may, 1), (1, "C", may, may, 1)]
+        assert rows_of(registry) == [
+            (1, "A", march, may, 2),
+            (1, "B", may, may, 1),
+            (1, "C", may, may, 1),
+        ]

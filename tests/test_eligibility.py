@@ -92,7 +92,12 @@ CASES = {
     "no chart": ({"med_rec_nbr": None}, "other"),
 }
 
-PERSON = {"med_rec_nbr": "0042", "first_name": "Ana", "last_name": "Li", "date_of_birth": "19800101"}
+PERSON = {
+    "med_rec_nbr": "0042",
+    "first_name": "Ana",
+    "last_name": "Li",
+    "date_of_birth": "19800101",
+}
 PROCEDURE = {
     "service_date": "20171201",
     "service_item_id": "90834",

@@ -98,7 +98,9 @@ def test_times_are_shown_space_padded(spark):
 
 
 def test_numeric_text_is_a_plain_signed_decimal(spark):
-    valid = {text: Decimal(text) for text in ["45.", ".5", "+7", " -3.25 ", "9999999999.9999999999"]}
+    valid = {
+        text: Decimal(text) for text in ["45.", ".5", "+7", " -3.25 ", "9999999999.9999999999"]
+    }
     invalid = ["1e2", "$5", "1,000", ".", "-", "", "1 2", "12345678901", "5\n", "５", "NaN", None]
     assert_cases(spark, "text string", parse_number(F.col("text")), valid | dict.fromkeys(invalid))
 
@@ -120,7 +122,8 @@ def test_percentages_are_exact(spark):
     pairs = [("17", "54"), ("1", "800"), ("-1", "800"), ("9999999999", "0.0000000001"), ("1", "0")]
     pairs += [just_under_a_half, *((number(), number()) for _ in range(3000))]
     rate = percent(parse_number(F.col("part")), parse_number(F.col("whole")))
-    assert evaluate(spark, "part string, whole string", pairs, rate) == [expected(*p) for p in pairs]
+    found = evaluate(spark, "part string, whole string", pairs, rate)
+    assert found == [expected(*pair) for pair in pairs]
 
 
 @pytest.mark.parametrize(

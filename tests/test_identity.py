@@ -34,24 +34,30 @@ def test_planted_slips_are_found_and_strangers_left_apart(chart_of):
     dice = random.Random(6)
 
     def name() -> str:
-        return "".join(dice.choice("bdfgklmnprstvz") + dice.choice("aeiou") for _ in range(3)).title()
+        syllables = (dice.choice("bdfgklmnprstvz") + dice.choice("aeiou") for _ in range(3))
+        return "".join(syllables).title()
 
     def slip(text: str) -> str:
         at = dice.randrange(len(text) - 1)
         middle = dice.choice([text[at + 1], "x" + text[at + 1], text[at + 1] + text[at]])
         return text[:at] + middle + text[at + 2 :]
 
+    def ornate(text: str) -> str:
+        return "-".join(text).replace("a", "á")
+
     def born() -> str:
         return (date(1980, 1, 1) + timedelta(days=dice.randrange(2000))).strftime("%Y%m%d")
 
     given_names, surnames = [name() for _ in range(400)], [name() for _ in range(1500)]
-    originals = [(dice.choice(given_names), dice.choice(surnames), born(), str(n + 1)) for n in range(4000)]
+    originals = [
+        (dice.choice(given_names), dice.choice(surnames), born(), str(n + 1)) for n in range(4000)
+    ]
     mistakes = [
         lambda first, last, day, chart: (slip(first), last, day, None),
         lambda first, last, day, chart: (first, slip(last), day, "9" + chart.zfill(6)),
         lambda first, last, day, chart: (last, first, day, None),
         lambda first, last, day, chart: (first, last, "194" + day[3:], None),
-        lambda first, last, day, chart: (first.upper(), "-".join(last).replace("a", "á"), day, None),
+        lambda first, last, day, chart: (first.upper(), ornate(last), day, None),
         lambda first, last, day, chart: (first, name(), day, chart.zfill(12)),
     ]
     copies = [mistakes[n % len(mistakes)](*originals[n]) for n in range(300)]

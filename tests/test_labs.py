@@ -24,8 +24,14 @@ CASES = {
     "direct-billing lab": ({"lab_id": "2290", "test_code_id": "WAIVED"}, (1, 0, None)),
     "medicare": ({"lab_id": "3270", "enc_id": MEDICARE}, (1, 0, None)),
     "medicare at another lab": ({"enc_id": MEDICARE}, (1, 1, None)),
-    "medicare, two waived": ({"lab_id": "3271", "enc_id": MEDICARE, "test_code_id": "TRIO"}, (3, 2, None)),
-    "medicare of another patient": ({"lab_id": "3270", "enc_id": MEDICARE, "person_id": 2}, (1, 1, None)),
+    "medicare, two waived": (
+        {"lab_id": "3271", "enc_id": MEDICARE, "test_code_id": "TRIO"},
+        (3, 2, None),
+    ),
+    "medicare of another patient": (
+        {"lab_id": "3270", "enc_id": MEDICARE, "person_id": 2},
+        (1, 1, None),
+    ),
     "no payer": ({"lab_id": "3270", "enc_id": NO_PAYER}, (1, 1, None)),
     "stamped": ({"charge_id": "earlier"}, (0, 0, None)),
     "not collected": ({"collection_time": None}, (0, 0, None)),
@@ -40,7 +46,12 @@ CASES = {
 }
 TEST_ID = {case: number for number, case in enumerate(CASES)}
 
-POSTED_TABLES = (outputs.PROCEDURES, outputs.PENDING_CHARGES, outputs.ENCOUNTER_FLAGS, outputs.STAMPS)
+POSTED_TABLES = (
+    outputs.PROCEDURES,
+    outputs.PENDING_CHARGES,
+    outputs.ENCOUNTER_FLAGS,
+    outputs.STAMPS,
+)
 
 
 def snapshot(warehouse: Warehouse) -> dict[str, list[tuple]]:
@@ -91,7 +102,9 @@ def test_every_line_is_logged_once(billed, lines):
     assert logged == sorted((x.order_test_id, x.line_nbr, x.error is not None) for x in lines)
 
 
-def test_a_procedure_takes_the_highest_diagnoses_and_falls_back_on_the_location(chart_of, warehouse):
+def test_a_procedure_takes_the_highest_diagnoses_and_falls_back_on_the_location(
+    chart_of, warehouse
+):
     diagnoses = [{"unique_diag_num": n, "diagnosis_code_id": f"d{n}"} for n in (2, 5, 1, 4, 3)]
     job.run_lab_billing(chart_of(**lab_tables([{"diagnoses": diagnoses}])), warehouse, STANDARD)
     posted = warehouse.read(outputs.PROCEDURES)
@@ -147,7 +160,9 @@ def test_a_stopped_catch_up_keeps_whole_days_and_resumes(chart_of, warehouse):
         stored = job.stored_lines(reopened(warehouse))
         return rows_of(stored, "service_date", "pending_charges")
 
-    chart = chart_of(**lab_tables([{"enc_timestamp": datetime(2018, 1, d)} for d in (12, 13, 14, 15)]))
+    chart = chart_of(
+        **lab_tables([{"enc_timestamp": datetime(2018, 1, d)} for d in (12, 13, 14, 15)])
+    )
     with pytest.raises(Stopped):
         job.catch_up(chart, FailingWarehouse(warehouse, outputs.STAMPS, successes=1), STANDARD, -2)
     assert billed_days() == [(date(2018, 1, 13), 1)]
@@ -165,7 +180,8 @@ def test_merges_change_one_column_and_end_the_work(spark, chart_of, warehouse, t
 
     flags = {COMMERCIAL: "Y", MEDICARE: "N", NO_PAYER: "N", NOWHERE: None}
     assert by_key(encounters, "enc_id", "billable_ind") == flags
-    assert rows_of(encounters.drop("billable_ind")) == rows_of(chart["patient_encounter"].drop("billable_ind"))
+    others = encounters.drop("billable_ind").columns
+    assert rows_of(encounters, *others) == rows_of(chart["patient_encounter"], *others)
     assert rows_of(queue.drop("charge_id")) == rows_of(chart["lab_order_tests"].drop("charge_id"))
     elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"))
     assert job.run_lab_billing(chart.updated_from(warehouse), elsewhere, STANDARD).isEmpty()

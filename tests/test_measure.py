@@ -49,7 +49,8 @@ def questionnaire(first, second, score=None, red_flag=()):
 
 def procedure(day, **fields):
     coded = {"service_item_id": "90834", "diagnosis_code_id_12": " f32"}
-    return "patient_procedure", {"service_date": day, "amount": 0, "delete_ind": "N", **coded, **fields}
+    live = {"amount": 0, "delete_ind": "N"}
+    return "patient_procedure", {"service_date": day, **live, **coded, **fields}
 
 
 def charge(day, **fields):
@@ -120,7 +121,10 @@ CASES = {
     "diagnosed but never screened": ([procedure("20160101")], "not_screened"),
     "diagnosed on a blank day": ([charge(""), NEGATIVE], "excluded"),
     "diagnosis on a reversal": ([charge("20160101", amt=-1), NEGATIVE], "compliant"),
-    "diagnosis on a billed procedure": ([charge("20160101", emr_uniq_id="p"), NEGATIVE], "compliant"),
+    "diagnosis on a billed procedure": (
+        [charge("20160101", emr_uniq_id="p"), NEGATIVE],
+        "compliant",
+    ),
     "problem entered earlier": (
         [person(concept_id="F32", onset_date="", create_timestamp=datetime(2016, 1, 1)), NEGATIVE],
         "excluded",
@@ -141,12 +145,13 @@ def tables_of(patients: list[list[tuple[str, dict]]]) -> dict[str, list[dict]]:
 @pytest.fixture(scope="module")
 def verdicts(chart_of) -> dict[str, str]:
     patients = [
-        [visit(), *rows] + ([] if "person" in dict(rows) else [person()]) for rows, _ in CASES.values()
+        [visit(), *rows] + ([] if "person" in dict(rows) else [person()])
+        for rows, _ in CASES.values()
     ]
     judged = compliance.outcomes(chart_of(**tables_of(patients)), STANDARD)
     return {
-        list(CASES)[number]: f"{outcome} by {route}" if outcome == "compliant" and route else outcome
-        for number, (outcome, route) in by_key(judged, "person_id", "outcome", "route").items()
+        list(CASES)[n]: f"{outcome} by {route}" if outcome == "compliant" and route else outcome
+        for n, (outcome, route) in by_key(judged, "person_id", "outcome", "route").items()
     }
 
 
@@ -173,13 +178,16 @@ def test_months_see_only_the_encounters_up_to_their_end(chart_of):
     ]
     months = reports.monthly_rates(chart_of(**tables_of([patient])), STANDARD)
     counts = rows_of(months, "month_end", "not_screened", "no_follow_up", "compliant", "excluded")
-    assert [row[1:].index(1) if any(row[1:]) else None for row in counts] == [None, 0, 1, 1, *[2] * 7, 3]
+    counted_under = [row[1:].index(1) if any(row[1:]) else None for row in counts]
+    assert counted_under == [None, 0, 1, 1, *[2] * 7, 3]
     assert by_key(months, "month_end", "percent")[date(2017, 5, 31)] == Decimal("100.00")
 
 
 def test_each_run_replaces_its_own_rows_only(chart_of, warehouse):
     def stored():
-        return rows_of(reopened(warehouse).read(DETAIL_TABLE), "create_timestamp", "uds_type", "compliant")
+        return rows_of(
+            reopened(warehouse).read(DETAIL_TABLE), "create_timestamp", "uds_type", "compliant"
+        )
 
     late = screening("negative", datetime(2018, 1, 15, 12))
     chart = chart_of(**tables_of([[visit(), late], [visit(uds_type="migrant")]]))

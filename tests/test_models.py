@@ -48,7 +48,9 @@ def test_no_show_probabilities_discriminate_and_are_calibrated(spark):
 def test_no_show_scores_ignore_outcomes_of_their_own_day_and_later(chart):
     kept = F.col("appt_kept_ind")
     flipped = F.when(parse_day("appt_date") >= CUT, F.translate(kept, "YN", "NY")).otherwise(kept)
-    altered = chart.with_tables(appointments=chart["appointments"].withColumn("appt_kept_ind", flipped))
+    altered = chart.with_tables(
+        appointments=chart["appointments"].withColumn("appt_kept_ind", flipped)
+    )
     before, after = (
         by_key(score_no_shows(tables, HELD_OUT_FROM, TODAY), "appt_id", "probability")
         for tables in (chart, reshuffled(altered))
@@ -75,8 +77,12 @@ def test_screening_scores_use_only_what_was_dated_and_entered_earlier(spark, cha
         if times:
             visit |= {"enc_timestamp": times[0], "create_timestamp": times[1]}
             visits.append(visit | {"enc_id": person_id * 10})
-    encounters = chart["patient_encounter"].union(chart_of(patient_encounter=visits)["patient_encounter"])
-    scored = score_screening_risk(chart.with_tables(patient_encounter=encounters), HELD_OUT_FROM, NOW)
+    encounters = chart["patient_encounter"].union(
+        chart_of(patient_encounter=visits)["patient_encounter"]
+    )
+    scored = score_screening_risk(
+        chart.with_tables(patient_encounter=encounters), HELD_OUT_FROM, NOW
+    )
     scores = by_key(scored, "enc_id", "score")
     assert scores[-1] == scores[-2] == scores[-3] < scores[-4]
 
@@ -107,7 +113,9 @@ def test_yearly_totals_are_exact(chart_of):
         {"charge_id": n, "person_id": person_id, "begin_date_of_service": day, "amt": amount}
         for n, (person_id, day, amount) in enumerate(rows)
     ]
-    persons = [{"person_id": n, "report_exclude_ind": "Y" if n == 3 else None} for n in (1, 2, 3, 5)]
+    persons = [
+        {"person_id": n, "report_exclude_ind": "Y" if n == 3 else None} for n in (1, 2, 3, 5)
+    ]
     forecast = forecast_charges(chart_of(charges=charges * 2, person=persons), 2017)
     assert rows_of(forecast) == [(1, 6, 7, 6.0), (2, 0, 0, 0.0)]
 

@@ -86,7 +86,9 @@ def test_flags_in_force_never_multiply_rows(spark, versions):
     flags = {f"has_{value}": F.col("value") == value for value in "ab"}
     timeline = spans.flag_timeline(frame(spark, SPANS, versions), "key", flags)
     points = [(key, day(number)) for key in range(0, 305, 5) for number in range(-1, 75)]
-    joined = spans.join_in_force(frame(spark, "key int, day date", points), timeline, ["key"], "day")
+    joined = spans.join_in_force(
+        frame(spark, "key int, day date", points), timeline, ["key"], "day"
+    )
     found = covering(versions)
     assert rows_of(joined.fillna(False), "key", "day", *flags) == [
         (*point, *(any(v[3] == value for v in found[point]) for value in "ab")) for point in points
@@ -107,9 +109,8 @@ def test_month_spans_count_first_days_only(spark):
 
 
 def test_picking_puts_null_lowest_and_keeps_rows_together(spark):
-    table = frame(
-        spark, "key int, at int, id int, note string", [(1, None, 9, "x"), (1, 5, 1, "y"), (1, 5, 2, None)]
-    )
+    rows = [(1, None, 9, "x"), (1, 5, 1, "y"), (1, 5, 2, None)]
+    table = frame(spark, "key int, at int, id int, note string", rows)
     assert rows_of(latest_per_key(table, ["key"], ["at", "id"])) == [(1, 5, 2, None)]
     assert rows_of(earliest_per_key(table, ["key"], ["at", "id"])) == [(1, None, 9, "x")]
     assert rows_of(top_per_key(table, ["key"], [F.desc("id")], 2), "rank", "id") == [(1, 9), (2, 2)]
@@ -126,10 +127,14 @@ def test_positions_run_on_across_partitions(spark):
     assert positions == {place: row[0] for place, row in enumerate(ordered, 1)}
 
 
-@pytest.mark.parametrize(("rows", "percent"), [(7, 50), (100, 7), (1000, 12.5), (5, 0), (5, 100), (0, 50)])
+@pytest.mark.parametrize(
+    ("rows", "percent"), [(7, 50), (100, 7), (1000, 12.5), (5, 0), (5, 100), (0, 50)]
+)
 def test_exactly_the_lowest_digests_are_taken(spark, rows, percent):
     keys = sorted(map(str, range(rows)), key=lambda key: hashlib.md5(key.encode()).hexdigest())
-    marked = mark_percent(frame(spark, "key string", [(key,) for key in sorted(keys)]), "key", percent)
+    marked = mark_percent(
+        frame(spark, "key string", [(key,) for key in sorted(keys)]), "key", percent
+    )
     wanted = math.ceil(rows * Decimal(str(percent)) / 100)
     assert rows_of(marked.where("taken"), "position", "key") == list(enumerate(keys[:wanted], 1))
     assert marked.count() == rows
@@ -145,7 +150,8 @@ def test_nth_position_looks_across_blocks(spark):
 def test_salting_does_not_change_a_join(spark, how):
     rows = frame(spark, "id int, key int", [(n, [0, None, n][n % 3]) for n in range(3000)])
     lookup = frame(spark, "key int, label int", [(0, -1), *((n, n) for n in range(0, 3000, 2))])
-    assert rows_of(salted_join(rows, lookup, ["key"], "id", how)) == rows_of(rows.join(lookup, "key", how))
+    salted = salted_join(rows, lookup, ["key"], "id", how)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_salting_spreads_a_hot_key_and_hardly_grows_the_lookup(spark):
@@ -237,7 +243,9 @@ def test_conditional_updates_see_the_old_row_and_skip_unknown_conditions(spark):
 
 
 def test_code_slots_keep_their_numbers(spark):
-    table = frame(spark, "id int, slots array<string>", [(1, [" a", "", None, "A", "b"]), (2, None)])
+    table = frame(
+        spark, "id int, slots array<string>", [(1, [" a", "", None, "A", "b"]), (2, None)]
+    )
     assert rows_of(unpivot_codes(table, "slots")) == [(1, 1, "A"), (1, 4, "A"), (1, 5, "B")]
     assert rows_of(unpivot_codes(table, "slots", distinct=True)) == [(1, "A"), (1, "B")]
 

@@ -45,7 +45,9 @@ def tables_of(*patients) -> dict[str, list[dict]]:
         visit = {"enc_id": number, "enc_timestamp": datetime(2017, 6, 1), "rep_group": "MED"}
         place = {"location_id": location, "rendering_provider_id": seen}
         charge = {"source_id": number, "begin_date_of_service": day, "service_item_id": service}
-        tables["person"].append(key | {"primarycare_prov_id": "old", "primarycare_prov_name": "Old"})
+        tables["person"].append(
+            key | {"primarycare_prov_id": "old", "primarycare_prov_name": "Old"}
+        )
         tables["patient_encounter"].append(key | visit | place)
         tables["charges"].append(key | charge)
     return tables | {"mstr_lists": PROVIDERS}
@@ -81,7 +83,14 @@ def test_a_handover_closes_all_rows_opens_one_and_renames(chart_of, warehouse):
     del tables["person"][2]
     result = run_panel_transfer(chart_of(**tables), warehouse, HANDOVER)
 
-    shown = ("provider_id", "eff_date", "exp_date", "reason_exp_id", "modified_by", "modify_timestamp")
+    shown = (
+        "provider_id",
+        "eff_date",
+        "exp_date",
+        "reason_exp_id",
+        "modified_by",
+        "modify_timestamp",
+    )
     closed = ("closed", "old", "20150101", "20180115", "TERMINATION", 1, NOW)
     opened = ("opened", "new", "20180115", "", "TRANSFER", 1, NOW)
     assert history_of(warehouse, *shown) == [
@@ -121,7 +130,9 @@ def test_without_a_named_provider_the_one_last_seen_is_tried(chart_of, warehouse
 
 def test_a_later_run_over_the_new_tables_changes_nothing(chart_of, warehouse):
     def tables():
-        return [rows_of(chart.updated_from(warehouse)[name]) for name in ("person", "patient_provider")]
+        return [
+            rows_of(chart.updated_from(warehouse)[name]) for name in ("person", "patient_provider")
+        ]
 
     chart = chart_of(**tables_of(patient(), patient(day="20100101")))
     run_panel_transfer(chart, warehouse, HANDOVER)
@@ -143,7 +154,9 @@ def test_repeating_a_partial_transfer_moves_no_further_share(chart_of, warehouse
 @pytest.mark.parametrize("table", ["person", "patient_provider"])
 def test_a_failed_run_publishes_neither_table(chart_of, warehouse, table):
     with pytest.raises(Stopped):
-        run_panel_transfer(chart_of(**tables_of(patient())), FailingWarehouse(warehouse, table), HANDOVER)
+        run_panel_transfer(
+            chart_of(**tables_of(patient())), FailingWarehouse(warehouse, table), HANDOVER
+        )
     assert not any(map(reopened(warehouse).holds, ("person", "patient_provider")))
 
 

@@ -28,7 +28,9 @@ def test_shared_tables_match_their_declared_schemas(chart):
 
 def test_a_missing_column_or_field_is_an_error_not_a_null(spark, chart, tmp_path):
     chart["charges"].drop("amt").write.parquet(f"{tmp_path}/charges.parquet")
-    encounters = chart["patient_encounter"].withColumn("phq9", F.col("phq9").dropFields("opt_item_2"))
+    encounters = chart["patient_encounter"].withColumn(
+        "phq9", F.col("phq9").dropFields("opt_item_2")
+    )
     encounters.write.parquet(f"{tmp_path}/patient_encounter.parquet")
     damaged = Chart.from_folder(spark, str(tmp_path))
     with pytest.raises(SchemaError, match="charges lacks amt"):
@@ -45,7 +47,9 @@ def test_partitioned_reordered_and_differently_typed_tables_are_conformed(spark,
         return F.struct(entry["diagnosis_code_id"].alias("diagnosis_code_id"), rank)
 
     tests = chart["lab_order_tests"]
-    changed = tests.withColumns({"diagnoses": F.transform("diagnoses", reordered), "extra": F.lit(1)})
+    changed = tests.withColumns(
+        {"diagnoses": F.transform("diagnoses", reordered), "extra": F.lit(1)}
+    )
     changed.write.partitionBy("delete_ind").parquet(f"{tmp_path}/lab_order_tests.parquet")
     read_back = Chart.from_folder(spark, str(tmp_path))["lab_order_tests"]
     assert read_back.dtypes == tests.dtypes
@@ -71,7 +75,9 @@ def test_any_text_survives_delimited_files(spark, tmp_path, delimiter):
     def text() -> str | None:
         return dice.choice([None, *["".join(dice.choices(pieces, k=dice.randint(0, 4)))] * 5])
 
-    table = frame(spark, "a string, b string, c string", [(text(), text(), text()) for _ in range(3000)])
+    table = frame(
+        spark, "a string, b string, c string", [(text(), text(), text()) for _ in range(3000)]
+    )
     write_delimited(table, f"{tmp_path}/files", delimiter)
     read_back = read_delimited(spark, f"{tmp_path}/files", table.schema, delimiter)
     assert rows_of(read_back) == rows_of(table.withColumn(DAMAGED_LINE, F.lit(None)))
@@ -109,10 +115,12 @@ def test_a_table_can_be_rebuilt_from_itself(spark, warehouse):
 def test_a_failed_write_changes_no_table(spark, warehouse):
     warehouse.publish(replace("t", spark.range(1)))
     with pytest.raises(Stopped):
-        FailingWarehouse(warehouse, "u").publish(replace("t", spark.range(7)), append("u", spark.range(7)))
-    failing_task = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).alias("id").cast("long"))
+        FailingWarehouse(warehouse, "u").publish(
+            replace("t", spark.range(7)), append("u", spark.range(7))
+        )
+    failing_task = spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
-        warehouse.publish(replace("t", failing_task.toDF("id")))
+        warehouse.publish(replace("t", failing_task))
     for view in (warehouse, reopened(warehouse)):
         assert rows_of(view.read("t")) == [(0,)] and not view.holds("u")
 

@@ -2,6 +2,7 @@
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module, util
+from itertools import product
 
 import pytest
 
@@ -24,6 +25,22 @@ WITHOUT_SQL = {
     "unusual_billing_detection",
 }
 
+# Runs that give rows even without input, or that count, iterate or write along the way.
+TRICKY_WHEN_EMPTY = (
+    "appointment_kept_rates",
+    "charge_chain_balances",
+    "charge_totals_by_payer_class",
+    "diagnosis_pairs",
+    "duplicate_patient_clusters",
+    "lab_charge_generation",
+    "measure_monthly_backfill",
+    "measure_rates_by_provider",
+    "panel_change_counts",
+    "patients_by_income_band",
+    "raw_value_profile",
+    "safety_net_eligibility",
+)
+
 
 def statement_of(name: str) -> str | None:
     module = RUNS[name].__module__.replace(".queries", ".sql")
@@ -31,9 +48,9 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, messy_folder):
+def comparisons(request, spark, messy_folder, empty_folder):
     """Start all selected comparisons side by side, since each leaves most cores idle."""
-    folders = {"shared": data_folder("sf0.01"), "messy": messy_folder}
+    folders = {"shared": data_folder("sf0.01"), "messy": messy_folder, "empty": empty_folder}
 
     def compare(name: str, tables: str) -> None:
         assert_matches_sql(RUNS[name](spark, folders[tables]), statement_of(name), folders[tables])
@@ -51,7 +68,12 @@ def test_only_inexact_runs_lack_sql():
     assert {name for name in RUNS if statement_of(name) is None} == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("tables", ["shared", "messy"])
-@pytest.mark.parametrize("name", sorted(RUNS.keys() - WITHOUT_SQL))
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        *product(sorted(RUNS.keys() - WITHOUT_SQL), ["shared", "messy"]),
+        *product(TRICKY_WHEN_EMPTY, ["empty"]),
+    ],
+)
 def test_run_matches_its_sql(request, comparisons: dict[pytest.Item, Future], name, tables):
     comparisons[request.node].result()
