@@ -93,10 +93,9 @@ def _lab_billing(spark: SparkSession, options: Namespace) -> None:
 
 
 def _lab_merge(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the encounters and the lab queue with the flags and stamps of all billing runs."""
-    chart, warehouse = _chart(spark, options), _warehouse(spark, options)
-    labs.merge_encounter_flags(chart, warehouse)
-    labs.merge_test_stamps(chart, warehouse)
+    """Write the procedures, encounters and lab queue with all billing runs applied."""
+    tables = ("patient_procedure", "patient_encounter", "lab_order_tests")
+    labs.merge_billing(_chart(spark, options), _warehouse(spark, options), *tables)
 
 
 def _panel_transfer(spark: SparkSession, options: Namespace) -> None:

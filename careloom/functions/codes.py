@@ -53,7 +53,8 @@ def stable_guid(kind: str, *key: Column | str) -> Column:
     """An id for a new row, derived from its kind and its non-null natural key.
 
     Unlike a random id it is the same in a retried task or a repeated run, so the tables that
-    mention the row always agree about it.
+    mention the row always agree about it. With 128 bits of hash it is as unlikely as a random one
+    to collide with an existing id.
     """
     digest = F.sha2(F.concat_ws("|", F.lit(f"careloom.{kind}"), *key), 256)
     groups = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))

@@ -39,7 +39,7 @@ def frequent_pairs(baskets: DataFrame, min_owners: int, strip_width: int = 64) -
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    by_chance = F.col("owners_a").cast("double") * F.col("owners_b") / max(baskets.count(), 1)
+    both, a, b = (F.col(name).cast("double") for name in ("owners", "owners_a", "owners_b"))
     return (
         _count_pairs(expanded, strip_width)
         .join(items.toDF("item_a", "owners_a", "probed_a"), "item_a")
@@ -47,7 +47,7 @@ def frequent_pairs(baskets: DataFrame, min_owners: int, strip_width: int = 64) -
         .withColumn("owners", F.col("count") + F.size(F.array_intersect("probed_a", "probed_b")))
         .where(F.col("owners") >= min_owners)
         .select("item_a", "item_b", "owners", "owners_a", "owners_b")
-        .withColumn("lift", F.col("owners") / by_chance)
+        .withColumn("lift", both * baskets.count() / (a * b))
     )
 
 

@@ -38,10 +38,11 @@ def unpivot_codes(rows: DataFrame, slots: str, distinct: bool = False) -> DataFr
     if distinct:
         codes = F.array_distinct(F.transform(F.array_distinct(slots), clean_code))
         return rows.select(*others, F.explode(codes).alias("code")).dropna(subset="code")
+    trimmed = F.trim("raw_code")
     return (
         rows.select(*others, F.posexplode(slots).alias("offset", "raw_code"))
-        .where(F.trim("raw_code") != "")
-        .select(*others, (F.col("offset") + 1).alias("slot"), clean_code("raw_code").alias("code"))
+        .where(trimmed != "")
+        .select(*others, (F.col("offset") + 1).alias("slot"), F.upper(trimmed).alias("code"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import is_yes
 from careloom.functions.days import FIRST_DAY, LAST_DAY, parse_bound
+from careloom.operators.reshape import computed_once
 from careloom.operators.skew import SALT, salt_hot_keys
 from careloom.operators.spans import END, START, flag_timeline, join_in_force, merge_spans
 from careloom.plans.masters import payer_classes
@@ -23,17 +24,17 @@ UNINSURED_CLASSES = ("SELF PAY", "SLIDING FEE")
 
 def active_policies(chart: Chart) -> DataFrame:
     """One span per active policy with a ``financial_class``. A bound that is no day is open."""
+    bounds = {
+        START: parse_bound("policy_eff_date", FIRST_DAY),
+        END: parse_bound("policy_exp_date", LAST_DAY),
+    }
     return (
         chart["person"]
         .select("person_id", F.inline("policies"))
         .where(is_yes("active_ind"))
         .join(payer_classes(chart, "payer_id"), "payer_id")
-        .select(
-            "person_id",
-            "financial_class",
-            parse_bound("policy_eff_date", FIRST_DAY).alias(START),
-            parse_bound("policy_exp_date", LAST_DAY).alias(END),
-        )
+        .transform(computed_once, **bounds)
+        .select("person_id", "financial_class", START, END)
     )
 
 

@@ -85,11 +85,12 @@ SAFETY_NET_ELIGIBILITY = f"""
       AND {t.code("site.location_subgroup")} <> 'SCHOOL'"""
 
 ELIGIBILITY_FUNNEL = f"""
+    WITH report AS MATERIALIZED ({SAFETY_NET_ELIGIBILITY})
     SELECT location_id, outcome, patients, {t.percent("patients", "total")} AS percent
     FROM (SELECT location_id, outcome, count(*) AS patients,
                  sum(count(*)) OVER (PARTITION BY location_id) AS total
           FROM (SELECT coalesce(location_id, '(none)') AS location_id,
-                       CASE WHEN appt_id IN (SELECT appt_id FROM ({SAFETY_NET_ELIGIBILITY}))
+                       CASE WHEN appt_id IN (SELECT appt_id FROM report)
                             THEN 'eligible' ELSE coalesce(failure, 'other') END AS outcome
                 FROM {_SCREENED})
           GROUP BY 1, 2)"""

@@ -69,23 +69,34 @@ def stored_lines(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merge_encounter_flags(chart: Chart, warehouse: Warehouse) -> DataFrame:
-    """Write and return the encounter table with every charged encounter marked billable.
+def billed_chart(chart: Chart, warehouse: Warehouse) -> Chart:
+    """The chart with all billing runs applied: procedures added, encounters flagged, tests stamped.
 
-    Billing runs only append their flags, which costs as much as the day's tests. This rewrites
-    the whole table, so run it when a consumer needs that, not after every run.
+    Runs only append their results, which costs as much as the day's tests. This view lets other
+    jobs see them without any table being rewritten. Applying it twice changes nothing more.
     """
     flags = warehouse.read(outputs.ENCOUNTER_FLAGS).select("enc_id", "billable_ind").distinct()
-    flagged = update_from(chart["patient_encounter"], flags, "enc_id")
-    warehouse.publish(replace("patient_encounter", flagged))
-    return warehouse.read("patient_encounter")
+    stamps = warehouse.read(outputs.STAMPS)
+    posted = outputs.as_chart_rows(warehouse.read(outputs.PROCEDURES))
+
+    def open_table(name: str) -> DataFrame:
+        rows = chart[name]
+        match name:
+            case "patient_procedure":
+                return rows.unionByName(posted.join(rows, "uniq_id", "left_anti"))
+            case "patient_encounter":
+                return update_from(rows, flags, "enc_id")
+            case "lab_order_tests":
+                return update_from(rows, stamps, "order_test_id")
+        return rows
+
+    return Chart(chart.spark, open_table)
 
 
-def merge_test_stamps(chart: Chart, warehouse: Warehouse) -> DataFrame:
-    """Write and return the queue with every billed test stamped, repeated rows included."""
-    stamped = update_from(chart["lab_order_tests"], warehouse.read(outputs.STAMPS), "order_test_id")
-    warehouse.publish(replace("lab_order_tests", stamped))
-    return warehouse.read("lab_order_tests")
+def merge_billing(chart: Chart, warehouse: Warehouse, *tables: str) -> None:
+    """Write whole source tables as ``billed_chart`` shows them, for readers that need files."""
+    billed = billed_chart(chart, warehouse)
+    warehouse.publish(*(replace(table, billed[table]) for table in tables))
 
 
 def _unstamped(chart: Chart, warehouse: Warehouse) -> Chart:

@@ -9,6 +9,7 @@ from careloom.plans.labs.catalog import TEST_KIND
 from careloom.plans.labs.lines import DX_SLOTS
 from careloom.plans.labs.settings import LabSettings
 from careloom.plans.masters import PRACTICE_ID, SYSTEM_USER
+from careloom.sources.schemas import PROCEDURE_SLOTS, SCHEMAS
 
 PROCEDURES = "lab_procedures"
 PENDING_CHARGES = "pending_charges"
@@ -51,6 +52,15 @@ def procedures(lines: DataFrame, settings: LabSettings) -> DataFrame:
     )
 
 
+def as_chart_rows(posted: DataFrame) -> DataFrame:
+    """Posted procedures in the shape of the ``patient_procedure`` table."""
+    slots = dict.fromkeys(PROCEDURE_SLOTS, F.lit(""))
+    slots |= dict(zip(PROCEDURE_SLOTS, map(F.col, DX_SLOTS)))
+    day_text = F.replace(F.col("service_date").cast("string"), F.lit("-"), F.lit(""))
+    charted = posted.withColumns(slots | {"service_date": day_text, "delete_ind": F.lit("N")})
+    return charted.select(*SCHEMAS["patient_procedure"].names)
+
+
 def pending_charges(lines: DataFrame, settings: LabSettings) -> DataFrame:
     """A request to the billing system for every procedure that the clinic bills itself."""
     return lines.where("charged").select(

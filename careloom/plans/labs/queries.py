@@ -67,6 +67,7 @@ def lab_dry_run_log(spark: SparkSession, folder: str) -> DataFrame:
 def lab_encounter_billable_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bill today's tests, rewrite the encounter table, and show what changed in each row."""
     chart, warehouse = _bill(spark, folder, STANDARD)
+    job.merge_billing(chart, warehouse, "patient_encounter")
     before = chart["patient_encounter"].select("enc_id", F.col("billable_ind").alias("flag_before"))
     effects = (
         warehouse.read(outputs.ENCOUNTER_FLAGS)
@@ -75,7 +76,7 @@ def lab_encounter_billable_merge(spark: SparkSession, folder: str) -> DataFrame:
         .select("enc_id", "changed", "new_charges", "new_amount")
     )
     return (
-        job.merge_encounter_flags(chart, warehouse)
+        warehouse.read("patient_encounter")
         .select("enc_id", "billable_ind")
         .join(effects, "enc_id", "left")
         .fillna({"changed": False, "new_charges": 0, "new_amount": 0})
@@ -85,6 +86,7 @@ def lab_encounter_billable_merge(spark: SparkSession, folder: str) -> DataFrame:
 def lab_test_stamps(spark: SparkSession, folder: str) -> DataFrame:
     """Bill today's tests, rewrite the work queue with their stamps, and show each test's state."""
     chart, warehouse = _bill(spark, folder, STANDARD)
+    job.merge_billing(chart, warehouse, "lab_order_tests")
     attempts = (
         job.stored_lines(warehouse)
         .groupBy("order_test_id")
@@ -100,7 +102,7 @@ def lab_test_stamps(spark: SparkSession, folder: str) -> DataFrame:
         "already_stamped": F.col("charge_id").isNotNull(),
     }
     return (
-        job.merge_test_stamps(chart, warehouse)
+        warehouse.read("lab_order_tests")
         .select("order_test_id", "charge_id")
         .distinct()
         .join(attempts, "order_test_id", "left")

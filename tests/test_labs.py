@@ -175,8 +175,8 @@ def test_merges_change_one_column_and_end_the_work(spark, chart_of, warehouse, t
     tables["lab_order_tests"] *= 2
     chart = chart_of(**tables)
     job.run_lab_billing(chart, warehouse, STANDARD)
-    encounters = job.merge_encounter_flags(chart, warehouse)
-    queue = job.merge_test_stamps(chart, warehouse)
+    job.merge_billing(chart, warehouse, "patient_encounter", "lab_order_tests")
+    encounters, queue = warehouse.read("patient_encounter"), warehouse.read("lab_order_tests")
 
     flags = {COMMERCIAL: "Y", MEDICARE: "N", NO_PAYER: "N", NOWHERE: None}
     assert by_key(encounters, "enc_id", "billable_ind") == flags
@@ -185,3 +185,13 @@ def test_merges_change_one_column_and_end_the_work(spark, chart_of, warehouse, t
     assert rows_of(queue.drop("charge_id")) == rows_of(chart["lab_order_tests"].drop("charge_id"))
     elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"))
     assert job.run_lab_billing(chart.updated_from(warehouse), elsewhere, STANDARD).isEmpty()
+
+
+def test_posted_procedures_join_the_chart_once(chart_of, warehouse):
+    earlier = {"uniq_id": "earlier", "service_date": "20170101", "service_item_id": "99213"}
+    chart = chart_of(patient_procedure=[earlier], **lab_tables([{}]))
+    job.run_lab_billing(chart, warehouse, STANDARD)
+    applied_twice = job.billed_chart(job.billed_chart(chart, warehouse), warehouse)
+    shown = ("service_date", "service_item_id", "delete_ind")
+    procedures = rows_of(applied_twice["patient_procedure"], *shown)
+    assert procedures == [("20170101", "99213", None), ("20180115", "PLAIN", "N")]
