@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careloom.operators.skew import salted_join
+
 
 def update_where(table: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns on the rows where ``condition`` is true. All values see the old row."""
@@ -13,20 +15,33 @@ def update_where(table: DataFrame, condition: Column, values: Mapping[str, Colum
     )
 
 
-def update_from(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def update_from(
+    table: DataFrame, changes: DataFrame, key: str, key_repeats: bool = False
+) -> DataFrame:
     """Overwrite columns of ``table`` with their namesakes in ``changes`` where ``key`` matches.
 
     ``changes`` must hold each key at most once. No row is added or lost, and a null in
-    ``changes`` is a value like any other: it overwrites.
+    ``changes`` is a value like any other: it overwrites. Say if the ``key_repeats`` in a stored
+    ``table``: very many copies of a row are then kept apart by the partition that they lie in.
     """
     new_names = {name: f"_new_{name}" for name in changes.columns if name != key}
     incoming = changes.withColumnsRenamed(new_names).withColumn("_matched", F.lit(True))
+    if key_repeats:
+        placed = table.withColumn("_partition", F.spark_partition_id())
+        joined = salted_join(placed, incoming, [key], "_partition", "left")
+    else:
+        joined = table.join(incoming, key, "left")
     values = {name: F.col(new_name) for name, new_name in new_names.items()}
-    updated = update_where(table.join(incoming, key, "left"), F.col("_matched"), values)
-    return updated.select(*table.columns)
+    return update_where(joined, F.col("_matched"), values).select(*table.columns)
 
 
 def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the rows of the keys that ``changes`` holds, and add those of new keys."""
     kept = table.join(changes.select(*keys), list(keys), "left_anti")
     return kept.unionByName(changes).select(*table.columns)
+
+
+def in_range_of(history: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The history between the extremes of a column in ``changes``; scans skip the rest."""
+    first, last = (changes.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
+    return history.where(F.col(column).between(first, last))

@@ -1,7 +1,8 @@
 """Salting for joins in which a few keys hold much of one side.
 
 Adaptive execution splits a hot key by itself when both sides come straight from a shuffle. It
-cannot when one side was just aggregated on the join key, which is what these operators are for.
+cannot when one side was just aggregated on the join key, and it overlooks identical rows, which
+compress to almost nothing. These operators are for those two cases.
 """
 
 from collections.abc import Sequence

@@ -51,6 +51,7 @@ def top_by_location(chart: Chart, year: int, count: int = 10) -> DataFrame:
         typed_charges(chart["charges"])
         .where(F.col("link_id").isNull() & is_served_between(*year_days(year)))
         .select("person_id", "enc_id", F.array(*CHARGE_SLOTS).alias("diagnoses"))
+        .distinct()
         .join(locations, "enc_id")
         .transform(unpivot_codes, "diagnoses")
         .groupBy("location_id", "code")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import holds
+from careloom.operators.changes import in_range_of
 from careloom.operators.reshape import stack, unpivot_codes
 from careloom.plans.facts import problems, services, without_repeated_charges
 from careloom.sources.chart import Chart
@@ -56,7 +57,9 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
     )
     earlier = warehouse.read_if_held(REGISTRY)
     if earlier:
-        records = records.join(_possible_repeats(usable, warehouse), _RECORD_KEY, "left_anti")
+        # A repeat has the entry time of its original.
+        seen = in_range_of(warehouse.read(REGISTERED_RECORDS), usable, "create_timestamp")
+        records = records.join(seen, _RECORD_KEY, "left_anti")
     records = materialize(records, "delivery").where(F.col("service_date").isNotNull())
     if earlier and records.isEmpty():
         return warehouse.read(REGISTRY)
@@ -79,10 +82,3 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
     counted = records.select(*_RECORD_KEY, "create_timestamp")
     warehouse.publish(replace(REGISTRY, registry), append(REGISTERED_RECORDS, counted))
     return warehouse.read(REGISTRY)
-
-
-def _possible_repeats(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """A repeat has the entry time of its original, so the rest of the history is not read."""
-    entered = F.col("create_timestamp")
-    first, last = (delivered.agg(extreme(entered)).scalar() for extreme in (F.min, F.max))
-    return warehouse.read(REGISTERED_RECORDS).where(entered.between(first, last))

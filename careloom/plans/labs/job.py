@@ -13,19 +13,26 @@ from careloom.functions.days import day_literal
 from careloom.operators.changes import update_from
 from careloom.operators.reshape import stack
 from careloom.plans.labs import outputs
-from careloom.plans.labs.lines import billing_lines
+from careloom.plans.labs.lines import billing_lines, worklist
 from careloom.plans.labs.settings import LabSettings
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Change, Warehouse, append, replace
 
 
-def run_lab_billing(chart: Chart, warehouse: Warehouse, settings: LabSettings) -> DataFrame:
+def run_lab_billing(
+    chart: Chart, warehouse: Warehouse, settings: LabSettings, retry: bool = True
+) -> DataFrame:
     """Bill one day's waiting tests, and return the lines that this run processed.
 
-    Tests that fail go to the quarantine and stay unstamped, so a later run tries them again.
+    Tests that fail go to the quarantine and stay unstamped. A later run tries them again, unless
+    ``retry`` is off.
     """
-    lines = materialize(billing_lines(_unstamped(chart, warehouse), settings), "lines")
+    done = warehouse.read_if_held(outputs.STAMPS)
+    if not retry:
+        done += warehouse.read_if_held(outputs.QUARANTINE)
+    work = worklist(chart, settings, done=done)
+    lines = materialize(billing_lines(work, chart, settings), "lines")
     _post(lines, warehouse, settings)
     return lines
 
@@ -43,20 +50,13 @@ def catch_up(
     if not offsets:
         raise ValueError(f"the first offset lies after the last, {settings.day_offset}")
     runs = [dataclasses.replace(settings, day_offset=offset) for offset in offsets]
-    backlog = billing_lines(_unstamped(chart, warehouse), settings, since=runs[0].service_date)
-    lines = materialize(backlog, "lines")
+    work = worklist(chart, settings, runs[0].service_date, warehouse.read_if_held(outputs.STAMPS))
+    lines = materialize(billing_lines(work, chart, settings), "lines")
     for run in runs:
         _post(lines.where(F.col("service_date") == day_literal(run.service_date)), warehouse, run)
     return lines
 
 
-def without_tests_in(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """Drop the rows of the tests that a stored table mentions, if that table exists yet."""
-    if not warehouse.holds(table):
-        return rows
-    return rows.join(warehouse.read(table), "order_test_id", "left_anti")
-
-
 def stored_lines(warehouse: Warehouse) -> DataFrame:
     """All posted and quarantined lines, with the number of ``pending_charges`` that name each."""
     pending = warehouse.read(outputs.PENDING_CHARGES)
@@ -87,7 +87,7 @@ def billed_chart(chart: Chart, warehouse: Warehouse) -> Chart:
             case "patient_encounter":
                 return update_from(rows, flags, "enc_id")
             case "lab_order_tests":
-                return update_from(rows, stamps, "order_test_id")
+                return update_from(rows, stamps, "order_test_id", key_repeats=True)
         return rows
 
     return Chart(chart.spark, open_table)
@@ -99,12 +99,6 @@ def merge_billing(chart: Chart, warehouse: Warehouse, *tables: str) -> None:
     warehouse.publish(*(replace(table, billed[table]) for table in tables))
 
 
-def _unstamped(chart: Chart, warehouse: Warehouse) -> Chart:
-    """The chart without the tests that earlier runs stamped, which its queue may not show yet."""
-    queue = without_tests_in(chart["lab_order_tests"], warehouse, outputs.STAMPS)
-    return chart.with_tables(lab_order_tests=queue)
-
-
 def _post(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> None:
     """Publish all outputs of one day's lines. A run without any only creates missing tables."""
     changes = []

@@ -1,5 +1,6 @@
 """From the queue of ordered tests to priced lines, each with the decision whether to charge it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -99,29 +100,36 @@ def with_diagnosis_slots(tests: DataFrame, chart: Chart) -> DataFrame:
     )
 
 
-def worklist(chart: Chart, settings: LabSettings, since: date | None = None) -> DataFrame:
-    """Each waiting test of the run's day, or from ``since`` to that day, that has a chart."""
+def worklist(
+    chart: Chart, settings: LabSettings, since: date | None = None, done: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Each waiting test of the run's day, or from ``since`` to that day, that has a chart.
+
+    Tests that any table in ``done`` mentions are left out, though the queue shows no stamp yet.
+    """
     days = since or settings.service_date, settings.service_date
     due = (
         waiting_tests(chart, settings.rules)
         .where(on_days("enc_timestamp", *days))
         .select("order_test_id", "person_id", "enc_id", "service_date", *TEST_KIND, "diagnoses")
         .distinct()
-        .join(chart["person"], "person_id", "left_semi")
     )
+    for table in done:
+        due = due.join(table, "order_test_id", "left_anti")
     place = F.col("enc_location_id")
     in_scope = place.isNotNull() if settings.location_id is None else place == settings.location_id
-    return with_encounter(due, chart).where(in_scope)
+    registered = due.join(chart["person"], "person_id", "left_semi")
+    return with_encounter(registered, chart).where(in_scope)
 
 
-def billing_lines(chart: Chart, settings: LabSettings, since: date | None = None) -> DataFrame:
-    """One row per test of the ``worklist`` and line, from which every output is projected.
+def billing_lines(work: DataFrame, chart: Chart, settings: LabSettings) -> DataFrame:
+    """One row per test of a ``worklist`` and line, from which every output is projected.
 
     A test passes or fails whole. The lines of a failed one have an ``error`` and neither a price
     nor an id, so that nothing of it can be posted.
     """
     rules = settings.rules
-    tests = with_billability(worklist(chart, settings, since), chart, rules)
+    tests = with_billability(work, chart, rules)
     places = list_items(chart, "location_id", location_place=clean_code("place_of_service"))
     waived = holds(
         F.col("service_item_id").isin(*rules.waived_services)

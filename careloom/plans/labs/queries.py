@@ -123,8 +123,8 @@ def lab_charge_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
     # The next day's run gets as far as writing its procedures, and never stamps or publishes.
     stopped = replace(STANDARD, day_offset=-3)
-    unfinished = outputs.procedures(lines.billing_lines(chart, stopped), stopped)
-    warehouse.stage(append(outputs.PROCEDURES, unfinished))
+    unfinished = lines.billing_lines(lines.worklist(chart, stopped), chart, stopped)
+    warehouse.stage(append(outputs.PROCEDURES, outputs.procedures(unfinished, stopped)))
 
     reopened = Warehouse(spark, warehouse.folder)
     job.catch_up(chart, reopened, STANDARD, first_offset=stopped.day_offset)

@@ -63,13 +63,12 @@ def crosswalk_gaps(chart: Chart, settings: LabSettings) -> DataFrame:
     return (
         lines.waiting_tests(chart, settings.rules)
         .select("order_test_id", "person_id", *TEST_KIND)
+        .distinct()
+        .groupBy(*TEST_KIND)
+        .agg(F.count("*").alias("tests"), F.count_distinct("person_id").alias("patients"))
         .join(verdicts, TEST_KIND, "left")
         .withColumn("problem", catalog_error())
         .where(F.col("problem").isNotNull())
-        .groupBy(*TEST_KIND, "sim_code", "problem", "unpriced_services")
-        .agg(
-            F.count_distinct("order_test_id").alias("tests"),
-            F.count_distinct("person_id").alias("patients"),
-        )
+        .select(*TEST_KIND, "sim_code", "problem", "unpriced_services", "tests", "patients")
         .fillna(NONE, TEST_KIND)
     )

@@ -63,6 +63,7 @@ def last_office_visits(chart: Chart, today: date) -> DataFrame:
         .where(starts_with_any(service, OFFICE_VISITS) & (F.length(service) >= 5))
         .where(is_served_between(months_before(today, ACTIVE_MONTHS)))
         .select("person_id", "enc_id", "service_date")
+        .distinct()
         .join(encounters, "enc_id")
         .transform(latest_per_key, ["person_id"], ["enc_timestamp", "service_date", "enc_id"])
         .select(

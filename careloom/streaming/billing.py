@@ -31,13 +31,12 @@ def update_daily_totals(charges: DataFrame, warehouse: Warehouse) -> None:
     store. Charges are kept there by an aggregate, because ``dropDuplicates`` would send all copies
     of a charge to one task. Each batch's additions are stored too, and mark it as done.
     """
+    delay = F.datediff(day_of("create_timestamp"), "service_date")
     measures = {
         "charges": F.lit(1),
         "net_amount": F.col("net"),
         "corrections": F.col("link_id").isNotNull().cast("int"),
-        "late_charges": (
-            F.datediff(day_of("create_timestamp"), "service_date") > BILLING_DAYS
-        ).cast("int"),
+        "late_charges": (delay > BILLING_DAYS).cast("int"),
     }
     # In a stream this is the time of the batch, which Spark records and reuses in a replay.
     batch_time = F.current_timestamp()
@@ -112,14 +111,14 @@ def _settle(arrived: DataFrame, warehouse: Warehouse, part: str) -> None:
     deadline = F.col("charted") + F.make_interval(days=F.lit(BILLING_DAYS))
     named = entries.where(F.col("uniq_id").isNotNull())
     waiting = named.where(F.col("charted").isNotNull()).drop("billed")
-    charges = named.where(F.col("billed").isNotNull()).select("uniq_id", "billed")
+    charges = named.where(F.col("billed").isNotNull()).select("uniq_id", "billed").distinct()
     settled = _billed_in_time(waiting, charges, deadline)
     unbilled = materialize(waiting.join(settled, "uniq_id", "left_anti"), "unbilled")
 
     overdue = unbilled.where(deadline < billed_until)
     still_open = [
         unbilled.where(deadline >= billed_until),
-        charges.where(F.col("billed") >= charted_until).distinct(),
+        charges.where(F.col("billed") >= charted_until),
         _progress_entry(warehouse, charted=charted_until, billed=billed_until),
     ]
     warehouse.publish(

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from careloom.functions.days import on_days
-from careloom.plans.labs.job import run_lab_billing, without_tests_in
-from careloom.plans.labs.outputs import QUARANTINE
+from careloom.plans.labs.job import run_lab_billing
 from careloom.plans.labs.settings import LabSettings
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
@@ -24,8 +23,7 @@ def bill_arriving_tests(
     of_the_day = tests.where(on_days("enc_timestamp", settings.service_date, settings.service_date))
 
     def store(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch, "arrivals", warehouse.spark)
-        untried = without_tests_in(arrived, warehouse, QUARANTINE)
-        run_lab_billing(chart.with_tables(lab_order_tests=untried), warehouse, settings)
+        arrived = chart.with_tables(lab_order_tests=materialize(batch, "tests", warehouse.spark))
+        run_lab_billing(arrived, warehouse, settings, retry=False)
 
     drain(of_the_day, warehouse, "lab_billing", store)

@@ -5,14 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.operators.changes import in_range_of
+from careloom.operators.reshape import stack
 from careloom.plans.measure.follow_up import behavioural_bookings
 from careloom.plans.measure.screenings import by_recency, score_screenings
 from careloom.sources.chart import Chart
+from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Warehouse, replace
 from careloom.streaming.runner import drain, upserted
 
 STATUS = "screening_status"
 BOOKINGS = "follow_up_bookings"
+SEEN = "follow_up_booking_inputs"
+
+_PATIENT_DAY = ["person_id", "screen_date"]
 
 
 def update_screening_status(encounters: DataFrame, warehouse: Warehouse, now: datetime) -> None:
@@ -54,19 +60,31 @@ def match_follow_up_bookings(
 ) -> None:
     """Append each pair of a positive screening and a behavioural appointment booked that day.
 
-    Either may arrive first and by any distance, so there is no watermark. The state holds only
-    the positive screenings and the behavioural bookings, a small share of both feeds.
+    Either may arrive first and by any distance, so both are kept for good; they are a small share
+    of their feeds. They are kept in a table, of which a batch reads only its own range of days. A
+    stream-stream join would put all rows of one patient and day through a single task.
     """
-    positives = score_screenings(encounters, now).where("positive")
+    positives = score_screenings(encounters, now).where("positive").select("enc_id", *_PATIENT_DAY)
     bookings = behavioural_bookings(appointments, chart)
-    pairs = (
-        positives.select("enc_id", "person_id", "screen_date")
-        .join(bookings.withColumnRenamed("booked_on", "screen_date"), ["person_id", "screen_date"])
-        .select("enc_id", "appt_id", "person_id", "screen_date", "appt_date")
-        .withColumn("wait_days", F.datediff("appt_date", "screen_date"))
-    )
+    arrivals = stack([positives, bookings.withColumnRenamed("booked_on", "screen_date")])
+
+    def store(batch: DataFrame, number: int) -> None:
+        part = f"batch {number}"
+        if warehouse.holds(BOOKINGS, part):
+            return
+        new = materialize(batch, "arrivals", warehouse.spark)
+        earlier = [in_range_of(seen, new, "screen_date") for seen in warehouse.read_if_held(SEEN)]
+        pairs = [_pairs(new, stack([*earlier, new])), *(_pairs(old, new) for old in earlier)]
+        warehouse.publish(replace(BOOKINGS, stack(pairs), part), replace(SEEN, new, part))
 
-    def store(new_pairs: DataFrame, number: int) -> None:
-        warehouse.publish(replace(BOOKINGS, new_pairs, part=f"batch {number}"))
+    drain(arrivals, warehouse, BOOKINGS, store)
 
-    drain(pairs, warehouse, BOOKINGS, store)
+
+def _pairs(with_screenings: DataFrame, with_bookings: DataFrame) -> DataFrame:
+    screenings = with_screenings.where(F.col("enc_id").isNotNull()).select("enc_id", *_PATIENT_DAY)
+    bookings = with_bookings.where(F.col("appt_id").isNotNull()).drop("enc_id")
+    return (
+        screenings.join(bookings, _PATIENT_DAY)
+        .select("enc_id", "appt_id", *_PATIENT_DAY, "appt_date")
+        .withColumn("wait_days", F.datediff("appt_date", "screen_date"))
+    )

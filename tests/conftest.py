@@ -21,6 +21,7 @@ def spark() -> SparkSession:
         master="local[*]",
         conf={
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any dependence on the session's zone.

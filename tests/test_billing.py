@@ -57,7 +57,7 @@ def test_bad_rows_wait_in_quarantine_until_they_are_sent_corrected(warehouse, tm
     expected = [(None, "bad_value", 1)]
     expected += [(n, reason, 1) for n, reason in enumerate([*reasons, "damaged_line"], 1)]
     for _ in range(2):
-        load(warehouse, tmp_path / "first", *lines)
+        load(warehouse, tmp_path / "first load", *lines)
         assert stored() == expected
     raw = warehouse.read(loading.QUARANTINE).select("raw.*")
     assert by_key(raw, "charge_id", "begin_date_of_service")["3"] == "20170231"

@@ -232,7 +232,8 @@ def test_updates_keep_every_row_and_may_write_null(spark, rows, changes):
     table, new = (frame(spark, "key int, value int", r) for r in (rows, list(changes.items())))
     updated = Counter((key, changes.get(key, value)) for key, value in rows)
     upserted = Counter([*(row for row in rows if row[0] not in changes), *changes.items()])
-    assert Counter(rows_of(update_from(table, new, "key"))) == updated
+    for key_repeats in (False, True):
+        assert Counter(rows_of(update_from(table, new, "key", key_repeats))) == updated
     assert Counter(rows_of(upsert(table, new, ["key"]))) == upserted
 
 
