@@ -76,7 +76,7 @@ def months_before(day: date, months: int) -> date:
 
 
 def on_days(timestamp: str, first: date, last: date) -> Column:
-    """True for a timestamp on the days ``first`` to ``last``, as a range that scans can skip by."""
+    """True for a timestamp on the days ``first`` to ``last``, as a range on the raw column."""
     start = time_literal(datetime.combine(first, time.min))
     end = time_literal(datetime.combine(last + timedelta(days=1), time.min))
     return (F.col(timestamp) >= start) & (F.col(timestamp) < end)

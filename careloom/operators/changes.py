@@ -41,7 +41,11 @@ def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.unionByName(changes).select(*table.columns)
 
 
-def in_range_of(history: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """The history between the extremes of a column in ``changes``; scans skip the rest."""
-    first, last = (changes.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
-    return history.where(F.col(column).between(first, last))
+def in_range_of(history: DataFrame, changes: DataFrame, day: str) -> DataFrame:
+    """The history between the first and the last ``day`` in ``changes``.
+
+    The two dates are fetched first, because Parquet skips row groups by constants only.
+    """
+    extremes = changes.agg(*(end(day).cast("string") for end in (F.min, F.max))).first()
+    first, last = (F.lit(text).cast("date") for text in extremes)
+    return history.where(F.col(day).between(first, last))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import holds
+from careloom.functions.days import day_of
 from careloom.operators.changes import in_range_of
 from careloom.operators.reshape import stack, unpivot_codes
 from careloom.plans.facts import problems, services, without_repeated_charges
@@ -51,14 +52,18 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
     ids of all counted records are published with it, so a record that comes again, in whichever
     delivery, changes nothing, and deliveries may arrive in any order.
     """
-    usable = services(delivery).where(F.col("counts") & (F.col("amount") >= 0))
+    usable = (
+        services(delivery)
+        .where(F.col("counts") & (F.col("amount") >= 0))
+        .withColumn("entry_date", day_of("create_timestamp"))
+    )
     records = without_repeated_charges(
-        usable.select(*_RECORD_KEY, "create_timestamp", "person_id", "service_date", "diagnoses")
+        usable.select(*_RECORD_KEY, "entry_date", "person_id", "service_date", "diagnoses")
     )
     earlier = warehouse.read_if_held(REGISTRY)
     if earlier:
-        # A repeat has the entry time of its original.
-        seen = in_range_of(warehouse.read(REGISTERED_RECORDS), usable, "create_timestamp")
+        # A repeat has the entry day of its original.
+        seen = in_range_of(warehouse.read(REGISTERED_RECORDS), usable, "entry_date")
         records = records.join(seen, _RECORD_KEY, "left_anti")
     records = materialize(records, "delivery").where(F.col("service_date").isNotNull())
     if earlier and records.isEmpty():
@@ -79,6 +84,6 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
             F.sum("records").alias("records"),
         )
     )
-    counted = records.select(*_RECORD_KEY, "create_timestamp")
+    counted = records.select(*_RECORD_KEY, "entry_date")
     warehouse.publish(replace(REGISTRY, registry), append(REGISTERED_RECORDS, counted))
     return warehouse.read(REGISTRY)

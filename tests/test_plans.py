@@ -7,7 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from careloom.operators.changes import in_range_of
 from careloom.plans.standard import standard_runs
+from careloom.sources.scratch import materialize
 from tests.comparing import data_folder
 
 RUNS = standard_runs()
@@ -19,14 +21,13 @@ def plan_of(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    return lambda name: explain(RUNS[name](session, data_folder("sf0.1")))
 
-    def explain(name: str) -> str:
-        result: DataFrame = RUNS[name](session, data_folder("sf0.1"))
-        with redirect_stdout(io.StringIO()) as text:
-            result.explain()
-        return text.getvalue()
 
-    return explain
+def explain(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
 
 
 def scan_of(plan: str, table: str) -> str:
@@ -85,6 +86,15 @@ def test_filters_reach_the_scan(plan_of, name, table, pushed):
     assert pushed in scan_of(plan_of(name), table).partition("PushedFilters")[2]
 
 
+def test_history_outside_a_delivery_is_skipped_by_the_scan(spark):
+    days = materialize(spark.range(99).selectExpr("DATE '2017-01-01' + int(id) AS day"), "days")
+    delivery = days.where("month(day) = 2")
+    history = in_range_of(days, delivery, "day")
+    assert "GreaterThanOrEqual(day,2017-02-01)" in explain(history)
+    assert history.count() == 28
+    assert in_range_of(days, delivery.limit(0), "day").isEmpty()
+
+
 def test_the_measure_reads_no_notes_names_or_unused_form_fields(plan_of):
     read = " ".join(re.findall("ReadSchema: .*", plan_of("measure_compliance")))
     assert "opt_item_1" in read
