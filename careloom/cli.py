@@ -169,6 +169,13 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             update_panel_sizes(feed("patient_provider"), warehouse)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge each table's small appends, and list the folders that are no longer used."""
+    warehouse = _warehouse(spark, options)
+    warehouse.compact()
+    print(*warehouse.unused_folders(), sep="\n")
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the result of one of the standard runs."""
     _write(standard_runs()[options.name](spark, options.source), options)
@@ -270,6 +277,8 @@ def _parser() -> ArgumentParser:
     option("--files-per-batch", type=int, help="default: all that have arrived")
     option("--complete-until", help="for alerts: all earlier charges have arrived", **_TIME)
 
+    command("compact", _compact, stored)
+
     report = command("report", _report, output)
     report.add_argument("name", choices=standard_runs(), metavar="NAME")
     report.add_argument("--source", required=True, help="folder of the source tables")

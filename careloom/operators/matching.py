@@ -1,5 +1,6 @@
 """Assigning members to groups of limited size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,11 +27,12 @@ def assign_with_capacity(
     for good, and in practice a few passes settle them all.
     """
     ranked = with_position(options, order)
+    block_size = math.isqrt(ranked.count()) + 1
     cutoffs = ranked.select(group, F.col("position").alias("cutoff")).limit(0)
     while True:
         held = _best_open(ranked.select(member, group, "position"), cutoffs, member, group)
         tightened = (
-            nth_position(held, group, capacity)
+            nth_position(held, group, capacity, block_size)
             .where(F.col("group_size") > capacity)
             .select(group, F.col("position").alias("cutoff"), F.lit(True).alias("is_new"))
         )

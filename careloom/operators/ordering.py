@@ -43,12 +43,13 @@ def mark_percent(rows: DataFrame, key: str, percent: Decimal | float) -> DataFra
     return ranked.withColumn("taken", F.col("position") <= math.ceil(ranked.count() * share))
 
 
-def nth_position(rows: DataFrame, key: str, place: int, block_size: int = 1 << 18) -> DataFrame:
+def nth_position(rows: DataFrame, key: str, place: int, block_size: int) -> DataFrame:
     """Give ``key``, ``position`` and ``group_size`` for the ``place``-th lowest row of each key.
 
     ``position`` must be unique, as from ``with_position``. Rows are first counted in blocks of
-    consecutive positions, and only the one block that holds the wanted row is sorted, so a huge
-    group costs no more than any other. Keys with fewer rows give none.
+    consecutive positions, and only the one block that holds the wanted row is sorted. With the
+    square root of the row count as ``block_size``, no task holds more than that of any group. Keys
+    with fewer rows give none.
     """
     blocked = rows.select(key, "position", F.floor(F.col("position") / block_size).alias("block"))
     group = Window.partitionBy(key)

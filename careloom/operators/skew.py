@@ -15,6 +15,9 @@ SALT = "_salt"
 # Keys with at least this share of the rows are spread, so there are at most 100 of them.
 HOT_SHARE = 0.01
 
+# Salts are hashed to tasks, so with only one each some tasks would get several and others none.
+SALTS_PER_TASK = 4
+
 
 def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str
@@ -26,9 +29,8 @@ def salt_hot_keys(
     other keys keep a single salt, so the lookup side hardly grows.
     """
     spark = rows.sparkSession
-    salts = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
     fingerprint = F.xxhash64(*keys)
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = fingerprint.isin(frequent)

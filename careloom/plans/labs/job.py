@@ -20,21 +20,12 @@ from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Change, Warehouse, append, replace
 
 
-def run_lab_billing(
-    chart: Chart, warehouse: Warehouse, settings: LabSettings, retry: bool = True
-) -> DataFrame:
+def run_lab_billing(chart: Chart, warehouse: Warehouse, settings: LabSettings) -> DataFrame:
     """Bill one day's waiting tests, and return the lines that this run processed.
 
-    Tests that fail go to the quarantine and stay unstamped. A later run tries them again, unless
-    ``retry`` is off.
+    Tests that fail go to the quarantine and stay unstamped, so a later run tries them again.
     """
-    done = warehouse.read_if_held(outputs.STAMPS)
-    if not retry:
-        done += warehouse.read_if_held(outputs.QUARANTINE)
-    work = worklist(chart, settings, done=done)
-    lines = materialize(billing_lines(work, chart, settings), "lines")
-    _post(lines, warehouse, settings)
-    return lines
+    return catch_up(chart, warehouse, settings, first_offset=settings.day_offset)
 
 
 def catch_up(
@@ -53,10 +44,28 @@ def catch_up(
     work = worklist(chart, settings, runs[0].service_date, warehouse.read_if_held(outputs.STAMPS))
     lines = materialize(billing_lines(work, chart, settings), "lines")
     for run in runs:
-        _post(lines.where(F.col("service_date") == day_literal(run.service_date)), warehouse, run)
+        of_day = lines.where(F.col("service_date") == day_literal(run.service_date))
+        warehouse.publish(*billing_changes(of_day, warehouse, run))
     return lines
 
 
+def billing_changes(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> list[Change]:
+    """All outputs of one day's stored lines. A run without any only creates missing tables."""
+    changes = []
+    if settings.dry_run or settings.logging:
+        changes.append(append(outputs.AUDIT_LOG, outputs.audit_log(lines, settings)))
+    if not settings.dry_run:
+        changes += [
+            append(outputs.PROCEDURES, outputs.procedures(lines, settings)),
+            append(outputs.PENDING_CHARGES, outputs.pending_charges(lines, settings)),
+            append(outputs.ENCOUNTER_FLAGS, outputs.encounter_flags(lines)),
+            append(outputs.STAMPS, outputs.stamps(lines)),
+            _quarantine_change(lines, warehouse, settings),
+        ]
+    tables_exist = all(warehouse.holds(change.table) for change in changes)
+    return [] if tables_exist and lines.isEmpty() else changes
+
+
 def stored_lines(warehouse: Warehouse) -> DataFrame:
     """All posted and quarantined lines, with the number of ``pending_charges`` that name each."""
     pending = warehouse.read(outputs.PENDING_CHARGES)
@@ -99,24 +108,6 @@ def merge_billing(chart: Chart, warehouse: Warehouse, *tables: str) -> None:
     warehouse.publish(*(replace(table, billed[table]) for table in tables))
 
 
-def _post(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> None:
-    """Publish all outputs of one day's lines. A run without any only creates missing tables."""
-    changes = []
-    if settings.dry_run or settings.logging:
-        changes.append(append(outputs.AUDIT_LOG, outputs.audit_log(lines, settings)))
-    if not settings.dry_run:
-        changes += [
-            append(outputs.PROCEDURES, outputs.procedures(lines, settings)),
-            append(outputs.PENDING_CHARGES, outputs.pending_charges(lines, settings)),
-            append(outputs.ENCOUNTER_FLAGS, outputs.encounter_flags(lines)),
-            append(outputs.STAMPS, outputs.stamps(lines)),
-            _quarantine_change(lines, warehouse, settings),
-        ]
-    tables_exist = all(warehouse.holds(change.table) for change in changes)
-    if not (tables_exist and lines.isEmpty()):
-        warehouse.publish(*changes)
-
-
 def _quarantine_change(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> Change:
     """Keep only the latest attempt of each test, so that one that now passes leaves the table."""
     day = settings.service_date.isoformat()

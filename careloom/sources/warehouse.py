@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,9 @@ from careloom.sources import files
 from careloom.sources.schemas import SchemaError
 from careloom.sources.scratch import scratch_folder
 
+# How the names of data folders, and of the parts that were appended, begin.
 _ROWS = "rows-"
+_APPENDED = "appended "
 
 
 class ConcurrentRunError(RuntimeError):
@@ -45,7 +48,7 @@ def replace(table: str, rows: DataFrame, part: str | None = None) -> Change:
 
 def append(table: str, rows: DataFrame) -> Change:
     """Add ``rows`` to a table and leave its earlier rows as they are."""
-    return Change(table, rows, uuid.uuid4().hex)
+    return Change(table, rows, _APPENDED + uuid.uuid4().hex)
 
 
 class Warehouse:
@@ -58,6 +61,7 @@ class Warehouse:
         release = json.loads(files.read_text(spark, newest)) if newest else {}
         self._number: int = release.get("number", 0)
         self._tables: dict[str, dict] = release.get("tables", {})
+        self._batches: dict[str, int] = release.get("batches", {})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -68,6 +72,10 @@ class Warehouse:
         """Tell whether a table, or one named part of it, has been published."""
         return table in self._tables and (part is None or part in self._tables[table]["parts"])
 
+    def last_batch(self, stream: str) -> int:
+        """The number of the last batch that a stream has published, or -1."""
+        return self._batches.get(stream, -1)
+
     def folders(self, table: str, part: str | None = None) -> list[str]:
         """List the Parquet folders that now make up a table, or one part of it."""
         parts = self._tables[table]["parts"]
@@ -87,7 +95,7 @@ class Warehouse:
         """Return a table, or one part of it. Later changes do not alter the DataFrame."""
         if not self.holds(table, part):
             raise ValueError(f"{self.folder} has no {table} {part or 'table'}")
-        return self.spark.read.schema(self._schema(table)).parquet(*self.folders(table, part))
+        return self._read(table, self.folders(table, part))
 
     def read_if_held(self, table: str) -> list[DataFrame]:
         """Return a list of the table, or an empty one before it is first published."""
@@ -99,8 +107,13 @@ class Warehouse:
         change.rows.write.parquet(f"{self.folder}/{name}")
         return name
 
-    def publish(self, *changes: Change) -> None:
-        """Write all changes side by side, then make them visible in a single step."""
+    def publish(self, *changes: Change, batches: Mapping[str, int] | None = None) -> None:
+        """Write all changes side by side, then make them visible in a single step.
+
+        A stream names the batch that they come from in ``batches``, to be recorded with them.
+        """
+        if not changes:
+            return
         for change in changes:
             self._require_fit(change)
         folders = run_together(self.spark, [partial(self.stage, change) for change in changes])
@@ -110,13 +123,30 @@ class Warehouse:
                 tables[change.table] = {"parts": {}}
             tables[change.table]["schema"] = change.rows.schema.jsonValue()
             tables[change.table]["parts"][change.part or "all"] = folder
+        self._release(tables, {**self._batches, **(batches or {})})
+
+    def compact(self) -> None:
+        """Rewrite the many small appends to each table as one. No table's rows change."""
+        tables = copy.deepcopy(self._tables)
+        for table, entry in tables.items():
+            appended = [part for part in entry["parts"] if part.startswith(_APPENDED)]
+            if len(appended) > 1:
+                folders = [f"{self.folder}/{entry['parts'].pop(part)}" for part in appended]
+                merged = append(table, self._read(table, folders))
+                entry["parts"][merged.part] = self.stage(merged)
+        self._release(tables, self._batches)
+
+    def _release(self, tables: dict[str, dict], batches: dict[str, int]) -> None:
         number = self._number + 1
-        release = json.dumps({"number": number, "tables": tables})
+        release = json.dumps({"number": number, "tables": tables, "batches": batches})
         try:
             files.create_text(self.spark, f"{self.folder}/_releases/{number:012d}.json", release)
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.folder} changed during this run; run again") from error
-        self._number, self._tables = number, tables
+        self._number, self._tables, self._batches = number, tables, batches
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(table)).parquet(*folders)
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])

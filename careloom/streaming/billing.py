@@ -1,6 +1,5 @@
 """Running charge totals, and alerts for procedures that billing has missed."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +11,10 @@ from careloom.functions.numbers import MONEY_TOTAL
 from careloom.operators.reshape import stack
 from careloom.plans.facts import typed_charges
 from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Warehouse, replace
+from careloom.sources.warehouse import Change, Warehouse, append, replace
 from careloom.streaming.runner import drain
 
 DAILY_TOTALS = "daily_charge_totals"
-DAILY_ADDITIONS = "daily_charge_additions"
 UNBILLED_ALERTS = "unbilled_procedure_alerts"
 OPEN_ENTRIES = "unbilled_open_entries"
 
@@ -29,7 +27,7 @@ def update_daily_totals(charges: DataFrame, warehouse: Warehouse) -> None:
 
     A repeat may come at any distance, so there is no watermark and every charge stays in the state
     store. Charges are kept there by an aggregate, because ``dropDuplicates`` would send all copies
-    of a charge to one task. Each batch's additions are stored too, and mark it as done.
+    of a charge to one task.
     """
     delay = F.datediff(day_of("create_timestamp"), "service_date")
     measures = {
@@ -40,27 +38,26 @@ def update_daily_totals(charges: DataFrame, warehouse: Warehouse) -> None:
     }
     # In a stream this is the time of the batch, which Spark records and reuses in a replay.
     batch_time = F.current_timestamp()
-    sightings = (
+    new_charges = (
         typed_charges(charges)
         .where(F.col("service_date").isNotNull())
         .withColumns(measures | {"batch_time": batch_time})
         .groupBy("charge_id", "service_date", *measures)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("service_date", *measures)
     )
 
-    def by_day(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("service_date").agg(*(F.sum(name).alias(name) for name in measures))
-        return totals.withColumn("net_amount", F.col("net_amount").cast(MONEY_TOTAL))
+    def changes_for(batch: DataFrame) -> list[Change]:
+        totals = (
+            stack([*warehouse.read_if_held(DAILY_TOTALS), batch])
+            .groupBy("service_date")
+            .agg(*(F.sum(name).alias(name) for name in measures))
+            .withColumn("net_amount", F.col("net_amount").cast(MONEY_TOTAL))
+        )
+        return [replace(DAILY_TOTALS, totals)]
 
-    def store(batch: DataFrame, number: int) -> None:
-        added = materialize(by_day(batch.where("is_new")), "additions", warehouse.spark)
-        if not warehouse.holds(DAILY_ADDITIONS, f"batch {number}"):
-            totals = by_day(stack([*warehouse.read_if_held(DAILY_TOTALS), added]))
-            warehouse.publish(
-                replace(DAILY_TOTALS, totals), replace(DAILY_ADDITIONS, added, f"batch {number}")
-            )
-
-    drain(sightings, warehouse, DAILY_TOTALS, store, output_mode="update")
+    drain(new_charges, warehouse, DAILY_TOTALS, changes_for, output_mode="update")
 
 
 def raise_unbilled_alerts(
@@ -88,19 +85,14 @@ def raise_unbilled_alerts(
             original.select(F.col("emr_uniq_id").alias("uniq_id"), entered.alias("billed")),
         ]
     )
-
-    def store(batch: DataFrame, number: int) -> None:
-        if not warehouse.holds(UNBILLED_ALERTS, f"batch {number}"):
-            _settle(materialize(batch, "entries", warehouse.spark), warehouse, f"batch {number}")
-
-    drain(entries, warehouse, UNBILLED_ALERTS, store)
+    drain(entries, warehouse, UNBILLED_ALERTS, lambda batch: _settle(batch, warehouse))
     if complete_until is not None and warehouse.holds(OPEN_ENTRIES):
         mark = _progress_entry(warehouse, billed=time_literal(complete_until))
-        _settle(mark, warehouse, part=uuid.uuid4().hex)
+        warehouse.publish(*_settle(mark, warehouse))
 
 
-def _settle(arrived: DataFrame, warehouse: Warehouse, part: str) -> None:
-    """Match arrived and open entries, and publish the alerts together with what stays open.
+def _settle(arrived: DataFrame, warehouse: Warehouse) -> list[Change]:
+    """Match arrived and open entries, giving the new alerts and the entries that stay open.
 
     One open entry, without an id, records how far each feed has come.
     """
@@ -121,10 +113,10 @@ def _settle(arrived: DataFrame, warehouse: Warehouse, part: str) -> None:
         charges.where(F.col("billed") >= charted_until),
         _progress_entry(warehouse, charted=charted_until, billed=billed_until),
     ]
-    warehouse.publish(
-        replace(UNBILLED_ALERTS, overdue.withColumn("deadline", deadline).drop("charted"), part),
+    return [
+        append(UNBILLED_ALERTS, overdue.withColumn("deadline", deadline).drop("charted")),
         replace(OPEN_ENTRIES, stack(still_open)),
-    )
+    ]
 
 
 def _progress_entry(warehouse: Warehouse, **reached: Column) -> DataFrame:

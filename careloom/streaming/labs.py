@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from careloom.functions.days import on_days
-from careloom.plans.labs.job import run_lab_billing
+from careloom.plans.labs.job import billing_changes
+from careloom.plans.labs.lines import billing_lines, worklist
+from careloom.plans.labs.outputs import QUARANTINE, STAMPS
 from careloom.plans.labs.settings import LabSettings
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Warehouse
+from careloom.sources.warehouse import Change, Warehouse
 from careloom.streaming.runner import drain
 
 
@@ -16,14 +18,15 @@ def bill_arriving_tests(
 ) -> None:
     """Put each arriving test of the settings' day through lab billing exactly once.
 
-    The stored stamps and quarantine are the only state, and they are published together with the
-    lines. A repeated test or a replayed batch finds itself there and adds nothing. Retrying a
-    quarantined test is left to a batch run, which can share the warehouse.
+    The stored stamps and quarantine are the only state: a test that comes again finds itself there
+    and adds nothing. Retrying a quarantined test is left to a batch run on the same warehouse.
     """
     of_the_day = tests.where(on_days("enc_timestamp", settings.service_date, settings.service_date))
 
-    def store(batch: DataFrame, _: int) -> None:
-        arrived = chart.with_tables(lab_order_tests=materialize(batch, "tests", warehouse.spark))
-        run_lab_billing(arrived, warehouse, settings, retry=False)
+    def changes_for(batch: DataFrame) -> list[Change]:
+        done = [*warehouse.read_if_held(STAMPS), *warehouse.read_if_held(QUARANTINE)]
+        work = worklist(chart.with_tables(lab_order_tests=batch), settings, done=done)
+        lines = materialize(billing_lines(work, chart, settings), "lines")
+        return billing_changes(lines, warehouse, settings)
 
-    drain(of_the_day, warehouse, "lab_billing", store)
+    drain(of_the_day, warehouse, "lab_billing", changes_for)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careloom.functions.days import parse_day
 from careloom.operators.picking import latest_per_key
 from careloom.plans.panels.assignments import panel_rows
-from careloom.sources.warehouse import Warehouse, replace
+from careloom.sources.warehouse import Change, Warehouse, replace
 from careloom.streaming.runner import drain, upserted
 
 MEMBERS = "panel_members"
@@ -26,11 +26,11 @@ def update_panel_sizes(assignments: DataFrame, warehouse: Warehouse) -> None:
         .transform(latest_per_key, ["person_id"], ["eff_date", "pat_provider_id"])
     )
 
-    def store(updates: DataFrame, _: int) -> None:
+    def changes_for(updates: DataFrame) -> list[Change]:
         members = upserted(warehouse, MEMBERS, updates, ["person_id"])
         sizes = members.groupBy("provider_id").agg(
             F.count("*").alias("patients"), F.max("eff_date").alias("newest_eff_date")
         )
-        warehouse.publish(replace(MEMBERS, members), replace(SIZES, sizes))
+        return [replace(MEMBERS, members), replace(SIZES, sizes)]
 
-    drain(current, warehouse, SIZES, store, output_mode="update")
+    drain(current, warehouse, SIZES, changes_for, output_mode="update")

@@ -8,7 +8,7 @@ from careloom.operators.changes import upsert
 from careloom.session import session_defaults
 from careloom.sources.schemas import SCHEMAS
 from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Warehouse
+from careloom.sources.warehouse import Change, Warehouse
 
 # The state of these jobs has a row per charge or patient, which is too much for the heap.
 STATE_DEFAULTS = {
@@ -34,21 +34,29 @@ def drain(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    store_batch: Callable[[DataFrame, int], None],
+    changes_for: Callable[[DataFrame], Sequence[Change]],
     output_mode: str = "append",
 ) -> None:
-    """Pass all that has arrived since the last call to ``store_batch``, batch by batch.
+    """Publish the ``changes_for`` each batch that has arrived since the last call, exactly once.
 
-    Progress is saved in the warehouse, beside the tables that it describes. After a failure Spark
-    offers the unfinished batch again under the same number, so ``store_batch`` must leave the same
-    tables however often it sees a batch.
+    Spark saves its progress beside the tables, and after a failure offers the unfinished batch
+    again. A batch's number is published with its changes, which tells whether that one was stored.
     """
+
+    def store(batch: DataFrame, number: int) -> None:
+        # Even a batch that is stored already must be read, since that is what updates the state.
+        arrived = materialize(batch, "batch", warehouse.spark)
+        if number > warehouse.last_batch(name):
+            warehouse.publish(*changes_for(arrived), batches={name: number})
+        elif number < warehouse.last_batch(name):
+            raise RuntimeError(f"the saved progress of {name} is older than its tables")
+
     with session_defaults(stream.sparkSession, STATE_DEFAULTS):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
             .trigger(availableNow=True)
-            .foreachBatch(store_batch)
+            .foreachBatch(store)
             .start()
         )
     try:
@@ -58,6 +66,5 @@ def drain(
 
 
 def upserted(warehouse: Warehouse, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stored table, or none yet, with a batch of updated rows applied. Reads the batch once."""
-    updates = materialize(batch, "updates", warehouse.spark)
-    return upsert(warehouse.read(table), updates, keys) if warehouse.holds(table) else updates
+    """A stored table, or none yet, with a batch of updated rows applied."""
+    return upsert(warehouse.read(table), batch, keys) if warehouse.holds(table) else batch

@@ -10,8 +10,7 @@ from careloom.operators.reshape import stack
 from careloom.plans.measure.follow_up import behavioural_bookings
 from careloom.plans.measure.screenings import by_recency, score_screenings
 from careloom.sources.chart import Chart
-from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Warehouse, replace
+from careloom.sources.warehouse import Change, Warehouse, append, replace
 from careloom.streaming.runner import drain, upserted
 
 STATUS = "screening_status"
@@ -45,10 +44,10 @@ def update_screening_status(encounters: DataFrame, warehouse: Warehouse, now: da
         )
     )
 
-    def store(updates: DataFrame, _: int) -> None:
-        warehouse.publish(replace(STATUS, upserted(warehouse, STATUS, updates, ["person_id"])))
+    def changes_for(updates: DataFrame) -> list[Change]:
+        return [replace(STATUS, upserted(warehouse, STATUS, updates, ["person_id"]))]
 
-    drain(status, warehouse, STATUS, store, output_mode="update")
+    drain(status, warehouse, STATUS, changes_for, output_mode="update")
 
 
 def match_follow_up_bookings(
@@ -68,16 +67,12 @@ def match_follow_up_bookings(
     bookings = behavioural_bookings(appointments, chart)
     arrivals = stack([positives, bookings.withColumnRenamed("booked_on", "screen_date")])
 
-    def store(batch: DataFrame, number: int) -> None:
-        part = f"batch {number}"
-        if warehouse.holds(BOOKINGS, part):
-            return
-        new = materialize(batch, "arrivals", warehouse.spark)
+    def changes_for(new: DataFrame) -> list[Change]:
         earlier = [in_range_of(seen, new, "screen_date") for seen in warehouse.read_if_held(SEEN)]
         pairs = [_pairs(new, stack([*earlier, new])), *(_pairs(old, new) for old in earlier)]
-        warehouse.publish(replace(BOOKINGS, stack(pairs), part), replace(SEEN, new, part))
+        return [append(BOOKINGS, stack(pairs)), append(SEEN, new)]
 
-    drain(arrivals, warehouse, BOOKINGS, store)
+    drain(arrivals, warehouse, BOOKINGS, changes_for)
 
 
 def _pairs(with_screenings: DataFrame, with_bookings: DataFrame) -> DataFrame:

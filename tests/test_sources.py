@@ -148,3 +148,13 @@ def test_superseded_and_unpublished_folders_are_listed_but_not_removed(spark, wa
     unpublished = f"{warehouse.folder}/{warehouse.stage(append('u', spark.range(1)))}"
     assert warehouse.unused_folders() == [superseded, unpublished]
     assert Path(superseded).is_dir() and Path(unpublished).is_dir()
+
+
+def test_compaction_merges_appends_and_keeps_named_parts_and_progress(spark, warehouse):
+    warehouse.publish(replace("t", spark.range(9, 10), "named"), batches={"feed": 3})
+    warehouse.publish(*(append("t", spark.range(n, n + 1)) for n in range(3)))
+    warehouse.compact()
+    compacted = reopened(warehouse)
+    assert rows_of(compacted.read("t")) == [(0,), (1,), (2,), (9,)]
+    assert len(compacted.folders("t")) == 2 and compacted.holds("t", "named")
+    assert compacted.last_batch("feed") == 3

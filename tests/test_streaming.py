@@ -12,6 +12,7 @@ from careloom.plans.extract import NOW
 from careloom.plans.labs import outputs
 from careloom.plans.labs.job import run_lab_billing, stored_lines
 from careloom.plans.labs.queries import STANDARD
+from careloom.sources.warehouse import append
 from careloom.streaming import billing, panels, screenings
 from careloom.streaming.labs import bill_arriving_tests
 from careloom.streaming.runner import open_feed
@@ -38,8 +39,8 @@ class Feed:
 class DyingAfterPublishing(Warehouse):
     """Stops when a batch is stored but Spark does not know it yet, which forces a replay."""
 
-    def publish(self, *changes):
-        super().publish(*changes)
+    def publish(self, *changes, batches=None):
+        super().publish(*changes, batches=batches)
         raise Stopped
 
 
@@ -67,6 +68,14 @@ def test_daily_totals_take_late_rows_and_skip_repeats(warehouse, tmp_path):
     assert rows_of(totals) == [(date(2017, 3, 1), 2, 6, 1, 1), (date(2018, 1, 1), 1, 0, 0, 0)]
 
 
+def test_losing_the_saved_progress_stops_the_stream(warehouse, tmp_path):
+    warehouse.publish(append("any", warehouse.spark.range(1)), batches={billing.DAILY_TOTALS: 5})
+    feed = Feed(warehouse, tmp_path, "charges")
+    feed.deliver()
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        billing.update_daily_totals(feed.stream, warehouse)
+
+
 def screening(enc_id: int, person_id: int, month: int, score: str) -> dict:
     ids = {"enc_id": enc_id, "person_id": person_id}
     return ids | {"enc_timestamp": datetime(2017, month, 1, 9), "screening": {"txt_score": score}}
