@@ -67,3 +67,9 @@ APPROX_FREQUENT_SERVICE_DIAGNOSES = f"""
     SELECT service AS service_item_id, {t.code("icd9cm_code_id")} AS code, count(*) AS charges
     FROM {t.CHARGES} WHERE link_id IS NULL AND service IS NOT NULL AND code IS NOT NULL
     GROUP BY 1, 2 QUALIFY count(*) * 1000 > sum(count(*)) OVER ()"""
+
+SORTED_AMOUNTS_AND_LAGS = f"""
+    SELECT service, list_sort(list(amt)), list_sort(list(create_timestamp::DATE - service_day))
+    FROM {t.CHARGES}
+    WHERE link_id IS NULL AND amt >= 0 AND service IS NOT NULL AND service_day IS NOT NULL
+    GROUP BY 1"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code
 from careloom.functions.days import parse_day
-from careloom.operators.graph import connected_components, link_to_lowest
+from careloom.operators.graph import connected_components, link_by_key
 from careloom.operators.skew import salted_join
 from careloom.sources.chart import Chart
 
@@ -30,7 +30,7 @@ def duplicate_clusters(chart: Chart) -> DataFrame:
         F.when(chart_number().isNotNull(), F.array(chart_number())),
     )
     keyed = chart["person"].select("person_id", F.explode(identities)).toDF("node", "key")
-    members = connected_components(link_to_lowest(keyed)).toDF("person_id", "master_person_id")
+    members = connected_components(link_by_key(keyed)).toDF("person_id", "master_person_id")
     sizes = members.groupBy("master_person_id").agg(F.count("*").alias("cluster_size"))
     clustered = salted_join(members, sizes, ["master_person_id"], row_id="person_id")
     return (

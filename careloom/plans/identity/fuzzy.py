@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.days import parse_day
 from careloom.operators.changes import update_where
-from careloom.operators.graph import link_to_lowest
+from careloom.operators.graph import link_by_key
 from careloom.operators.skew import salted_join
 from careloom.plans.identity.clusters import chart_number
 from careloom.sources.chart import Chart
@@ -64,7 +64,7 @@ def probable_duplicates(chart: Chart, min_score: float = 0.5) -> DataFrame:
     """
     records = materialize(comparable_records(chart), "records")
     keyed = records.select("person_id", F.explode(_candidate_keys())).toDF("node", "key")
-    pairs = link_to_lowest(keyed).toDF("person_id_b", "person_id_a").distinct()
+    pairs = link_by_key(keyed, both_ends=True).toDF("person_id_a", "person_id_b").distinct()
     for side in "ab":
         record = records.select("person_id", F.struct("*")).toDF(f"person_id_{side}", side)
         pairs = pairs.join(record, f"person_id_{side}")
@@ -118,8 +118,9 @@ def _candidate_keys() -> Column:
     """Keys of which at least one survives each common mistake.
 
     A slip in one name leaves the other name and one end of its own. A slip in the birth date
-    leaves the year or the day. Records that share a key are each paired with the lowest of them,
-    so even a placeholder that a third of all records hold gives one pair per record.
+    leaves the year or the day. Records that share a key are each paired with the lowest and the
+    highest of them, so even a placeholder that a third of all records hold gives two pairs per
+    record. The keys are narrow enough that few have more than three records.
     """
     first, last, birth, number = map(F.col, ("first", "last", "birth", "chart"))
     keys = [

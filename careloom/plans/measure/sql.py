@@ -2,7 +2,7 @@
 
 from careloom.plans import sql_terms as t
 
-_SCREENINGS = f"""(
+SCORED_SCREENINGS = f"""(
     SELECT *, status = 'POSITIVE' AS positive FROM (
         SELECT enc_id, person_id, enc_timestamp, enc_timestamp::DATE AS screen_date,
                coalesce(red_flag.curr_trmt = 1, false) AS in_treatment,
@@ -18,13 +18,7 @@ SCREENING_RESULTS = f"""
     SELECT enc_id, person_id, screen_date, status, positive, in_treatment,
            screen_date >= DATE '2017-01-01' AND 1 = row_number() OVER (
                PARTITION BY person_id ORDER BY enc_timestamp DESC, enc_id DESC) AS is_index
-    FROM {_SCREENINGS}"""
-
-SCREENING_STATUS = f"""
-    SELECT person_id, enc_id, screen_date, positive, count(*) OVER patient AS screenings,
-           min(screen_date) FILTER (positive) OVER patient AS first_positive_date
-    FROM {_SCREENINGS} WINDOW patient AS (PARTITION BY person_id)
-    QUALIFY 1 = row_number() OVER (patient ORDER BY enc_timestamp DESC, enc_id DESC)"""
+    FROM {SCORED_SCREENINGS}"""
 
 
 def cohort_of(report_type: str) -> str:
@@ -76,18 +70,13 @@ def exclusions_of(report_type: str) -> str:
 
 MEASURE_EXCLUSIONS = exclusions_of("fqhc")
 
-_BOOKINGS = f"""(
+BEHAVIOURAL_BOOKINGS = f"""(
     SELECT appt_id, person_id, create_timestamp::DATE AS screen_date,
            {t.day("appt_date")} AS booked_for
     FROM appointments
     WHERE delete_ind <> 'Y' AND booked_for >= screen_date
       AND event_id IN (SELECT item_id FROM mstr_lists WHERE description ILIKE 'bh%'))"""
 
-FOLLOW_UP_BOOKINGS = f"""
-    SELECT enc_id, appt_id, person_id, screen_date, booked_for AS appt_date,
-           (booked_for - screen_date)::INT AS wait_days
-    FROM {_SCREENINGS} JOIN {_BOOKINGS} USING (person_id, screen_date) WHERE positive"""
-
 MEASURE_FOLLOW_UP = f"""
     WITH actions (person_id, screen_date, route, precedence, booked_for) AS (
         SELECT person_id, service_day, source, if(source = 'charge', 1, 2), NULL::DATE
@@ -100,7 +89,7 @@ MEASURE_FOLLOW_UP = f"""
         WHERE {t.code("o.act_class")} = 'REFR' AND {t.code("o.act_mood")} = 'ORD'
           AND {t.code("o.act_text")} = 'CLINICAL PSYCHOLOGY' AND o.ordered = 1
         UNION ALL
-        SELECT person_id, screen_date, 'appointment', 4, booked_for FROM {_BOOKINGS}
+        SELECT person_id, screen_date, 'appointment', 4, booked_for FROM {BEHAVIOURAL_BOOKINGS}
         UNION ALL
         SELECT person_id, {t.day_or_entry("start_date", "create_timestamp")}, 'medication', 5, NULL
         FROM patient_medication WHERE {t.code("medid")} IN {t.MOOD_DRUGS})
@@ -185,7 +174,7 @@ POSITIVE_SCREENING_TIME_TO_CARE = f"""
     SELECT s.enc_id, s.person_id, screen_date, min(service_day) AS first_care_date,
            (min(service_day) - screen_date)::INT AS days_to_care,
            count(DISTINCT service_day) FILTER (service_day <= screen_date + 90) AS care_days_90
-    FROM {_SCREENINGS} s
+    FROM {SCORED_SCREENINGS} s
     LEFT JOIN (FROM {t.SERVICES} WHERE NOT is_void AND {t.IS_BEHAVIOURAL}) c
         ON c.person_id = s.person_id AND service_day BETWEEN screen_date AND {t.TODAY}
     WHERE positive GROUP BY 1, 2, 3"""
@@ -194,8 +183,8 @@ SCREENING_GAP_WORKLIST = f"""
     SELECT person_id, appt_id, appt_day AS appt_date, location_id, last_screen_date
     FROM (SELECT *, {t.day("appt_date")} AS appt_day FROM appointments WHERE {t.IS_STANDING})
     JOIN (SELECT *, {t.day("date_of_birth")} AS born FROM person) USING (person_id)
-    LEFT JOIN (SELECT person_id, max(screen_date) AS last_screen_date FROM {_SCREENINGS} GROUP BY 1)
-        USING (person_id)
+    LEFT JOIN (SELECT person_id, max(screen_date) AS last_screen_date
+               FROM {SCORED_SCREENINGS} GROUP BY 1) USING (person_id)
     WHERE appt_day BETWEEN {t.TODAY} AND DATE '2018-01-30'
       AND report_exclude_ind IS DISTINCT FROM 'Y'
       AND (born IS NULL OR {t.age("born", t.TODAY)} >= 12)

@@ -6,7 +6,7 @@ _OLD = "'3ab92b82-b69e-4bff-8f62-2abc6f2ef594'"
 _NEW = "'8da37b02-c0a1-4b5f-970a-45bf6f0beb0b'"
 
 _OPEN = "(FROM patient_provider WHERE ud_pat_prov_nbr = 6 AND trim(exp_date, ' ') = '')"
-_ON_PANEL = f"(FROM {_OPEN} WHERE provider_id IS NOT NULL)"
+PANEL_ROWS = f"(FROM {_OPEN} WHERE provider_id IS NOT NULL)"
 
 _PERIODS = f"""(
     SELECT person_id, provider_id, {t.day("eff_date", t.LONG_AGO)} AS first_day,
@@ -89,7 +89,7 @@ PANEL_CHANGE_COUNTS = f"""
 PANEL_CANDIDATES = f"""
     SELECT pat_provider_id, person_id, provider_id, last_visit_date,
            if(last_visit_date IS NULL, 'no_visit', 'selected') AS decision
-    FROM {_ON_PANEL} LEFT JOIN ({PANEL_LAST_VISIT}) USING (person_id)"""
+    FROM {PANEL_ROWS} LEFT JOIN ({PANEL_LAST_VISIT}) USING (person_id)"""
 
 PANEL_TARGET_PROVIDER = f"""
     SELECT person_id, last_provider_id, suitable_id AS target_provider_id
@@ -97,7 +97,7 @@ PANEL_TARGET_PROVIDER = f"""
 
 PANEL_REASSIGN_ALL = f"""
     WITH held AS (
-        SELECT *, {_IS_ACTIVE} AS closes FROM {_ON_PANEL} LEFT JOIN {_LAST_SEEN} USING (person_id))
+        SELECT *, {_IS_ACTIVE} AS closes FROM {PANEL_ROWS} LEFT JOIN {_LAST_SEEN} USING (person_id))
     SELECT provider_id, coalesce(had, 0) AS open_before, coalesce(lost, 0) AS closed,
            coalesce(won, 0) AS opened, open_before - closed + opened AS open_after,
            coalesce(stranded, 0) AS left_unassigned
@@ -110,7 +110,7 @@ PANEL_REASSIGN_ALL = f"""
 PANEL_PERCENT_SELECTION = f"""
     SELECT pat_provider_id, person_id, provider_id,
            row_number() OVER (ORDER BY md5(pat_provider_id), pat_provider_id) AS position
-    FROM {_ON_PANEL} QUALIFY position <= ceil(count(*) OVER () / 8)"""
+    FROM {PANEL_ROWS} QUALIFY position <= ceil(count(*) OVER () / 8)"""
 
 PANEL_SIZE_BY_MONTH = f"""
     SELECT provider_id, month_start, count(*) AS patients,
@@ -122,13 +122,6 @@ PANEL_SIZE_BY_MONTH = f"""
               ON month_start BETWEEN first_day AND final_day)
     GROUP BY 1, 2"""
 
-CURRENT_PANEL_SIZES = f"""
-    SELECT provider_id, count(*) AS patients, max(since) AS newest_eff_date
-    FROM (SELECT provider_id, {t.day("eff_date")} AS since FROM {_ON_PANEL}
-          QUALIFY 1 = row_number() OVER (
-              PARTITION BY person_id ORDER BY since DESC NULLS LAST, pat_provider_id DESC))
-    GROUP BY 1"""
-
 PANEL_HISTORY_REPAIR = f"""
     WITH periods AS {_PERIODS},
     winners AS (
@@ -158,7 +151,7 @@ PANEL_PERSON_MISMATCH = f"""
     FROM person p FULL JOIN (
         SELECT person_id, count(*) AS held, count(DISTINCT provider_id) AS providers,
                min(provider_id) AS lowest
-        FROM {_ON_PANEL} GROUP BY 1) USING (person_id)
+        FROM {PANEL_ROWS} GROUP BY 1) USING (person_id)
     LEFT JOIN mstr_lists ON item_id = lowest WHERE finding IS NOT NULL"""
 
 CONTINUITY_OF_CARE = f"""
@@ -173,3 +166,11 @@ CONTINUITY_OF_CARE = f"""
               QUALIFY 1 = row_number() OVER (
                   PARTITION BY enc_id ORDER BY first_day DESC, provider_id))
         GROUP BY 1)"""
+
+TIES_BY_STRENGTH = """
+    SELECT person_id, item_id, count(*) AS visits
+    FROM patient_encounter JOIN mstr_lists ON item_id = rendering_provider_id
+    WHERE upper(trim(rep_group)) = 'MED' AND delete_ind <> 'Y'
+      AND primary_care_ind = 'Y' AND licensed_ind = 'Y'
+      AND enc_timestamp::DATE BETWEEN '2016-01-15' AND '2018-01-15'
+    GROUP BY 1, 2 ORDER BY visits DESC, max(enc_timestamp) DESC, 1, 2"""

@@ -1,4 +1,4 @@
-"""The exact reports on visits and appointments, stated in DuckDB SQL."""
+"""The reports on visits, and the counts that the sketches estimate, stated in DuckDB SQL."""
 
 from careloom.plans import sql_terms as t
 
@@ -27,3 +27,16 @@ BEHAVIOURAL_CARE_EPISODES = f"""
            count(*) AS care_days, end_date >= DATE '2017-10-17' AS ongoing
     FROM care c ASOF JOIN starts s ON c.person_id = s.person_id AND service_day >= start_date
     GROUP BY 1, 2, 3"""
+
+EXACT_PATIENT_COUNTS = """
+    SELECT coalesce(site, '(all)'), coalesce(in_month, '(all)'), count(*), count(DISTINCT person_id)
+    FROM (SELECT person_id, coalesce(location_id, '(none)') AS site,
+                 strftime(enc_timestamp, '%Y-%m') AS in_month
+          FROM patient_encounter WHERE enc_timestamp IS NOT NULL)
+    GROUP BY CUBE (site, in_month)"""
+
+EXACT_ACTIVE_PATIENTS = f"""
+    SELECT rendering_provider_id, month_start, count(*), count(DISTINCT person_id)
+    FROM {t.MEDICAL_VISITS} JOIN {t.month_starts("2016-01-01", "2018-01-01")}
+        ON enc_timestamp >= month_start - INTERVAL 24 MONTH AND enc_timestamp < month_start
+    WHERE rendering_provider_id IS NOT NULL GROUP BY 1, 2"""

@@ -7,11 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from careloom.plans import sql_terms
 from careloom.plans.billing import loading
 from careloom.plans.billing.anomalies import audit_ranking
 from careloom.plans.billing.audits import chain_balances
 from careloom.plans.billing.queries import approx_charge_percentiles
+from careloom.plans.billing.sql import SORTED_AMOUNTS_AND_LAGS
 from careloom.sources.schemas import SCHEMAS
 from tests.building import by_key, rows_of
 from tests.comparing import connect, data_folder
@@ -102,11 +102,7 @@ def test_chains_may_branch_break_or_loop(chart_of):
 @pytest.mark.parametrize("tables", ["shared", "messy"])
 def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, messy_folder, tables):
     folder = messy_folder if tables == "messy" else data_folder("sf0.1")
-    groups = connect(folder).sql(f"""
-        SELECT service, list_sort(list(amt)), list_sort(list(create_timestamp::DATE - service_day))
-        FROM {sql_terms.CHARGES}
-        WHERE link_id IS NULL AND amt >= 0 AND service IS NOT NULL AND service_day IS NOT NULL
-        GROUP BY 1""").fetchall()
+    groups = connect(folder).sql(SORTED_AMOUNTS_AND_LAGS).fetchall()
     estimates = {
         row.service_item_id: row for row in approx_charge_percentiles(spark, folder).collect()
     }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from careloom.operators import spans
 from careloom.operators.changes import update_from, update_where, upsert
 from careloom.operators.cooccurrence import frequent_pairs
-from careloom.operators.graph import connected_components, link_to_lowest, trace_chains
+from careloom.operators.graph import connected_components, link_by_key, trace_chains
 from careloom.operators.matching import assign_with_capacity
 from careloom.operators.ordering import mark_percent, nth_position, with_position
 from careloom.operators.picking import earliest_per_key, latest_per_key, top_per_key
@@ -185,8 +185,10 @@ def test_components_match_a_flood_fill(spark):
 
 def test_shared_keys_give_one_link_per_row_not_all_pairs(spark):
     keyed = [*((n, "crowded") for n in range(1, 500)), (700, "alone"), (8, None), (9, None)]
-    links = link_to_lowest(frame(spark, "node long, key string", keyed))
-    assert rows_of(links) == [(n, 1) for n in range(2, 500)]
+    table = frame(spark, "node long, key string", keyed)
+    to_lowest, to_highest = [(1, n) for n in range(2, 500)], [(n, 499) for n in range(1, 499)]
+    assert rows_of(link_by_key(table)) == to_lowest
+    assert rows_of(link_by_key(table, both_ends=True)) == sorted(to_lowest + to_highest)
 
 
 @pytest.mark.parametrize("capacity", [1, 12])

@@ -11,6 +11,7 @@ from careloom.plans.panels.job import UnknownProviderError, run_panel_transfer
 from careloom.plans.panels.moves import review_candidates
 from careloom.plans.panels.queries import panel_capacity_assignment
 from careloom.plans.panels.settings import TransferSettings
+from careloom.plans.panels.sql import TIES_BY_STRENGTH
 from tests.building import by_key, rows_of
 from tests.comparing import connect, data_folder
 from tests.failing import FailingWarehouse, Stopped, reopened
@@ -175,13 +176,7 @@ def test_an_impossible_percentage_is_refused():
 @pytest.mark.parametrize("tables", ["shared", "messy"])
 def test_balanced_panels_equal_taking_the_ties_one_by_one(spark, messy_folder, tables):
     folder = messy_folder if tables == "messy" else data_folder("sf0.01")
-    ties = connect(folder).sql("""
-        SELECT person_id, item_id, count(*) AS visits
-        FROM patient_encounter JOIN mstr_lists ON item_id = rendering_provider_id
-        WHERE upper(trim(rep_group)) = 'MED' AND delete_ind <> 'Y'
-          AND primary_care_ind = 'Y' AND licensed_ind = 'Y'
-          AND enc_timestamp::DATE BETWEEN '2016-01-15' AND '2018-01-15'
-        GROUP BY 1, 2 ORDER BY visits DESC, max(enc_timestamp) DESC, 1, 2""").fetchall()
+    ties = connect(folder).sql(TIES_BY_STRENGTH).fetchall()
     expected = {person: (None, None, None) for person, _, _ in ties}
     capacity = 2 * len(expected) / len({provider for _, provider, _ in ties})
     load, tried = Counter(), Counter()

@@ -4,25 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from careloom import Chart
-from careloom.plans import sql_terms
 from careloom.plans.visits.queries import approx_active_patients, approx_patient_counts
 from careloom.plans.visits.sketches import patient_counts, store_visit_summaries
+from careloom.plans.visits.sql import EXACT_ACTIVE_PATIENTS, EXACT_PATIENT_COUNTS
 from tests.building import rows_of
 from tests.comparing import connect, data_folder
 
-BY_LOCATION_AND_MONTH = """
-    SELECT coalesce(site, '(all)'), coalesce(in_month, '(all)'), count(*), count(DISTINCT person_id)
-    FROM (SELECT person_id, coalesce(location_id, '(none)') AS site,
-                 strftime(enc_timestamp, '%Y-%m') AS in_month
-          FROM patient_encounter WHERE enc_timestamp IS NOT NULL)
-    GROUP BY CUBE (site, in_month)"""
-
-BY_PROVIDER_TRAILING = f"""
-    SELECT rendering_provider_id, month_start, count(*), count(DISTINCT person_id)
-    FROM {sql_terms.MEDICAL_VISITS} JOIN {sql_terms.month_starts("2016-01-01", "2018-01-01")}
-        ON enc_timestamp >= month_start - INTERVAL 24 MONTH AND enc_timestamp < month_start
-    WHERE rendering_provider_id IS NOT NULL GROUP BY 1, 2"""
-
 
 @pytest.fixture(params=["shared", "messy"])
 def folder(request, messy_folder) -> str:
@@ -38,11 +25,11 @@ def assert_close(estimates, statement: str, folder: str) -> None:
 
 
 def test_patients_by_location_and_month(spark, folder):
-    assert_close(approx_patient_counts(spark, folder), BY_LOCATION_AND_MONTH, folder)
+    assert_close(approx_patient_counts(spark, folder), EXACT_PATIENT_COUNTS, folder)
 
 
 def test_patients_of_the_trailing_two_years(spark, folder):
-    assert_close(approx_active_patients(spark, folder), BY_PROVIDER_TRAILING, folder)
+    assert_close(approx_active_patients(spark, folder), EXACT_ACTIVE_PATIENTS, folder)
 
 
 def test_later_loads_extend_the_summaries_and_repeats_do_not(spark, warehouse, messy_folder):
@@ -50,4 +37,4 @@ def test_later_loads_extend_the_summaries_and_repeats_do_not(spark, warehouse, m
     early = F.year("create_timestamp") < 2017
     for load, rows in (("first", early), ("second", ~early), ("second", ~early)):
         store_visit_summaries(encounters.where(rows), warehouse, load)
-    assert_close(patient_counts(warehouse), BY_LOCATION_AND_MONTH, messy_folder)
+    assert_close(patient_counts(warehouse), EXACT_PATIENT_COUNTS, messy_folder)
