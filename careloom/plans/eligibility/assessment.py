@@ -17,7 +17,13 @@ from careloom.plans.facts import (
     is_standing,
     services,
 )
-from careloom.plans.masters import diagnosis_entries, list_items, service_items, value_set_codes
+from careloom.plans.masters import (
+    MASTER_TABLES,
+    diagnosis_entries,
+    list_items,
+    service_items,
+    value_set_codes,
+)
 from careloom.sources.chart import Chart
 
 
@@ -80,6 +86,7 @@ def assess(chart: Chart, settings: EligibilitySettings) -> DataFrame:
     The outcome is the first rule that the row fails, or ``eligible``. Every source is reduced to
     one row per patient first, so no join here can multiply rows or meet a hot key.
     """
+    chart.require("appointments", "person", "patient_procedure", "charges", *MASTER_TABLES)
     persons = with_means_test(chart["person"], settings.run_day, settings.schedule)
     name = F.col("description")
     locations = list_items(

@@ -15,6 +15,7 @@ from careloom.operators.reshape import stack
 from careloom.plans.labs import outputs
 from careloom.plans.labs.lines import billing_lines, worklist
 from careloom.plans.labs.settings import LabSettings
+from careloom.plans.masters import MASTER_TABLES
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Change, Warehouse, append, replace
@@ -40,6 +41,7 @@ def catch_up(
     offsets = range(first_offset, settings.day_offset + 1)
     if not offsets:
         raise ValueError(f"the first offset lies after the last, {settings.day_offset}")
+    chart.require("lab_order_tests", "patient_encounter", "person", *MASTER_TABLES)
     runs = [dataclasses.replace(settings, day_offset=offset) for offset in offsets]
     work = worklist(chart, settings, runs[0].service_date, warehouse.read_if_held(outputs.STAMPS))
     lines = materialize(billing_lines(work, chart, settings), "lines")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import clean_code, is_live, is_yes
 from careloom.sources.chart import Chart
 
+MASTER_TABLES = ("service_item_mstr", "mstr_lists", "code_tables")
+
 # The practice and the user number that automatic changes are recorded under.
 PRACTICE_ID = "0001"
 SYSTEM_USER = 1

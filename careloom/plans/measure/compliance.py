@@ -26,6 +26,17 @@ from careloom.sources.chart import Chart
 
 EXCLUSION_RULES = ("prior_positive", "prior_diagnosis", "prior_treatment", "prior_medication")
 
+# The tables behind the exclusions, and the further ones behind the follow-up.
+_EXCLUSION_TABLES = (
+    "person",
+    "patient_encounter",
+    "patient_procedure",
+    "charges",
+    "patient_medication",
+    "code_tables",
+)
+_OUTCOME_TABLES = (*_EXCLUSION_TABLES, "appointments", "service_item_mstr", "mstr_lists")
+
 # What the measure keeps of a patient's encounters, and how several encounters combine.
 _SUMMARY = {
     "in_cohort": F.max,
@@ -48,6 +59,7 @@ def cohort(chart: Chart, settings: MeasureSettings) -> DataFrame:
 
 def exclusions(chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Each cohort patient with the index screening, the four exclusion rules and ``excluded``."""
+    chart.require(*_EXCLUSION_TABLES)
     return _apply_exclusions(_summarise_encounters(chart, settings), chart, settings)
 
 
@@ -56,6 +68,7 @@ def outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
 
     The outcome is ``excluded``, ``not_screened``, ``no_follow_up`` or ``compliant``.
     """
+    chart.require(*_OUTCOME_TABLES)
     return _with_follow_up(exclusions(chart, settings), chart, settings).withColumns(
         {
             "outcome": _outcome(followed_up=F.col("route").isNotNull()),
@@ -70,6 +83,7 @@ def monthly_outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
     The tables are read once, not twelve times: encounters are summarised per patient and month,
     and a running summary over those twelve rows at most holds until the patient's next one.
     """
+    chart.require(*_OUTCOME_TABLES)
     january, december = (month_number(day_literal(d)) for d in year_days(int(settings.uds_year)))
     visit_month = month_number(day_of("enc_timestamp"))
     month = F.when(visit_month <= december, F.greatest(visit_month, january)).alias("month")

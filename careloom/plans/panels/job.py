@@ -64,6 +64,7 @@ def run_panel_transfer(
     """
     run = settings.run_name
     if not warehouse.holds(COUNTS, run):
+        chart.require("patient_provider", "charges", "patient_encounter", "person", "mstr_lists")
         _require_known_provider(chart, settings.new_provider_id)
         decisions = materialize(review_candidates(chart, settings), "decisions")
         selected = decisions.where(F.col("decision") == SELECTED)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careloom.session import run_together
 from careloom.sources.schemas import SCHEMAS, conform
 from careloom.sources.warehouse import Warehouse
 
@@ -37,6 +39,11 @@ class Chart:
             self._tables[name] = conform(self._open_table(name), schema, name)
         return self._tables[name]
 
+    def require(self, *names: str) -> None:
+        """Open and check tables now, side by side, so that a bad one stops a job at its start."""
+        unopened = [name for name in names if name not in self._tables]
+        run_together(self.spark, [partial(self.__getitem__, name) for name in unopened])
+
     def with_tables(self, **tables: DataFrame) -> Chart:
         """Return a chart in which the given tables stand in for this one's."""
         unknown = sorted(tables.keys() - SCHEMAS.keys())

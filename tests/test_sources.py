@@ -34,7 +34,7 @@ def test_a_missing_column_or_field_is_an_error_not_a_null(spark, chart, tmp_path
     encounters.write.parquet(f"{tmp_path}/patient_encounter.parquet")
     damaged = Chart.from_folder(spark, str(tmp_path))
     with pytest.raises(SchemaError, match="charges lacks amt"):
-        damaged["charges"]
+        damaged.require("charges", "patient_encounter")
     with pytest.raises(SchemaError, match="patient_encounter.phq9 lacks opt_item_2"):
         damaged["patient_encounter"]
     with pytest.raises(SchemaError, match="person.policies is string"):
