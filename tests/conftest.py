@@ -23,6 +23,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
+            # Some tests lose shuffle output far more often than any cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Chicago",
