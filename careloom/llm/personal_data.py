@@ -4,6 +4,7 @@ A regular expression proposes spans of each kind, a validator such as a checksum
 and the words around a span raise or lower its score.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import add
@@ -236,7 +237,7 @@ def _masked(text: Column, spans: Column) -> Column:
     def rebuilt(bound: Column) -> Column:
         def kept(start: Column, end: Column) -> Column:
             part = F.substring(bound["wide"], 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         def up_to(span: Column, place: Column) -> Column:
             covered = F.coalesce(F.get(bound["covered"], place - 1), F.lit(0))
