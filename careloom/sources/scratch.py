@@ -5,10 +5,15 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careloom.session import session_defaults
 from careloom.sources.files import create_session_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a stored table again, so they need not fill the disks
+# until the next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -24,16 +29,17 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     """
     spark = spark or rows.sparkSession
     location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """Only a session that runs in a single process may do without a shared folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="careloom-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -83,11 +83,17 @@ def test_any_text_survives_delimited_files(spark, tmp_path, delimiter):
     assert rows_of(read_back) == rows_of(table.withColumn(DAMAGED_LINE, F.lit(None)))
 
 
-def test_scratch_tables_lie_in_the_configured_folder(spark):
-    stored = materialize(spark.range(5), "numbers")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert rows_of(stored) == [(n,) for n in range(5)]
-    assert all(root.removeprefix("file:") in name for name in stored.inputFiles())
+def test_scratch_tables_lie_in_the_configured_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    stored = materialize(session.range(3), "numbers")
+    assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+def test_scratch_tables_leave_the_callers_checkpoint_folder_unset(spark):
+    materialize(spark.range(3), "numbers")
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
