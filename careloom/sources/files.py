@@ -4,6 +4,8 @@ They go through the session's Hadoop configuration, so they work wherever Spark
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -57,3 +59,15 @@ def create_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the block ends."""
+    location = create_session_folder(spark, parent, prefix)
+    try:
+        yield location
+    finally:
+        file_system, path = _locate(spark, location)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -2,11 +2,13 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.session import session_defaults
-from careloom.sources.files import create_session_folder
+from careloom.sources.files import create_session_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +30,24 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     what decides whether a later join may broadcast.
     """
     spark = spark or rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
+    return _stored(rows, scratch_folder(spark, purpose), spark)
+
+
+@contextmanager
+def temporary_table(
+    rows: DataFrame, purpose: str, spark: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """As ``materialize``, but the table is removed when the block ends.
+
+    Whatever is computed from it must be stored inside the block.
+    """
+    spark = spark or rows.sparkSession
+    with temporary_folder(spark, _shared_root(spark), f"careloom-{purpose}") as folder:
+        yield _stored(rows, folder, spark)
+
+
+def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    location = f"{folder}/rows"
     with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
         rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
