@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from numpy.typing import DTypeLike
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -80,3 +82,35 @@ def from_binaries(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """The Arrow structs with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+
+
+def to_varints(numbers: np.ndarray) -> pa.BinaryArray:
+    """Each number below 2**31 in base 128, lowest digit first; a high bit says that more follow."""
+    rest = numbers[:, None] >> np.arange(0, 35, 7)
+    is_used = (rest > 0) | (np.arange(5) == 0)
+    digits = (rest & 0x7F | (rest > 0x7F) << 7).astype(np.uint8)
+    return to_binaries(digits[is_used], offsets_of(is_used.sum(axis=1)))
+
+
+def from_varints(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in byte strings of concatenated varints, and the offsets of each string's."""
+    data, offsets = from_binaries(strings)
+    bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    numbers = (data[starts] & 0x7F).astype(np.int32)
+    for digit in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > digit)
+        numbers[longer] |= (data[starts[longer] + digit] & 0x7F).astype(np.int32) << 7 * digit
+    return numbers, np.searchsorted(bounds, offsets)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers or records, with the first bytes of all, then the second, and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), level=1)
+
+
+def unpack(packed: bytes, dtype: DTypeLike) -> np.ndarray:
+    """The values that ``pack`` compressed."""
+    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return data.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)

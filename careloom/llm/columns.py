@@ -5,6 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RANKING_KEY_TYPE = "struct<id:bigint,digest:bigint>"
+
+_NO_ID = 2**63 - 1
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop."""
@@ -25,3 +29,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(name, struct)
     fields = rows.schema[name].dataType.names
     return rows.drop(*fields).select("*", f"{name}.*").drop(name)
+
+
+def ranking_key(row_id: str, content: str) -> Column:
+    """A struct that orders rows by id, null last, and tells apart those that share an id."""
+    return F.struct(
+        F.coalesce(F.col(row_id).cast("bigint"), F.lit(_NO_ID)).alias("id"),
+        F.xxhash64(content).alias("digest"),
+    )
+
+
+def id_of(key: Column) -> Column:
+    """The id that a ``ranking_key`` was made from."""
+    return F.nullif(key["id"], F.lit(_NO_ID))

@@ -3,10 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.llm.byte_bpe import tokenizer_file
+from careloom.llm.embedding_dedup import embedding_groups
+from careloom.llm.html_templates import with_main_text
+from careloom.llm.line_dedup import without_repeated_lines
 from careloom.llm.mixing import cyclic_weights, plan_mix
 from careloom.llm.personal_data import CORE_RECOGNIZERS, with_personal_data
+from careloom.llm.piece_lattice import PieceModel
 from careloom.llm.quality import with_quality
+from careloom.llm.sentence_pieces import decode_pieces, with_piece_ids
+from careloom.llm.simhash import near_duplicate_groups
+from careloom.llm.texts import text_or_empty
+from careloom.llm.token_files import read_token_documents, write_token_files
 from careloom.llm.toxicity import fit_toxicity, with_toxicity
+from careloom.sources.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +29,11 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), volume=1.5, max_copies=2)
 
 
+def standard_piece_model() -> PieceModel:
+    """The SentencePiece vocabulary of 32,000 ids."""
+    return PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and list the personal data in every document, with a digest of the four core kinds."""
     core_kinds = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
@@ -72,3 +87,54 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "matched_clauses",
     )
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return with_main_text(read_table(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def compressed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every document's token ids as compressed shards, and check what is read back."""
+    docs, path = read_table(spark, sf_dir, "documents"), f"{scratch_folder(spark, 'ids')}/shards"
+    write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return read_token_documents(spark, path, packed=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document into pieces, decode them again, and say whether the text came back."""
+    model = standard_piece_model()
+    docs = read_table(spark, sf_dir, "documents").withColumn("digest", F.xxhash64(text_or_empty()))
+    return (
+        with_piece_ids(docs, model)
+        .withColumn("decoded_text", decode_pieces("piece_ids", model))
+        .select(
+            "doc_id",
+            "piece_ids",
+            F.size("piece_ids").cast("bigint").alias("n_pieces"),
+            "decoded_text",
+            (F.xxhash64("decoded_text") == F.col("digest")).alias("round_trips"),
+        )
+    )
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document without the lines whose words are 80% those of an earlier line."""
+    return without_repeated_lines(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed"), "removed_lines"
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all embeddings that a cosine of 0.9 links, and count each one's links."""
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents whose fingerprints are linked by differences of two bits at most."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint")).drop("key")
