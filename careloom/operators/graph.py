@@ -13,12 +13,11 @@ from careloom.operators.skew import salted_join
 from careloom.sources.scratch import materialize
 
 
-def link_by_key(keyed: DataFrame, both_ends: bool = False) -> DataFrame:
+def link_by_key(keyed: DataFrame) -> DataFrame:
     """From ``node`` and ``key`` rows, link each node to the lowest with its key: ``low``, ``high``.
 
     These links connect the same nodes as all pairs within each key would, but their number grows
-    only with the rows. With ``both_ends`` each node is linked to the highest too, which gives all
-    pairs of a key with up to three nodes. A null key links nothing.
+    only with the rows. A null key links nothing.
     """
     keyed = materialize(keyed.where(F.col("key").isNotNull()), "keys")
     shared = (
@@ -26,12 +25,10 @@ def link_by_key(keyed: DataFrame, both_ends: bool = False) -> DataFrame:
         .agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
         .where(F.col("lowest") < F.col("highest"))
     )
-    ends = F.array("lowest", "highest") if both_ends else F.array("lowest")
     return (
         salted_join(keyed, shared, ["key"], row_id="node")
-        .select("node", F.explode(ends).alias("end"))
-        .where(F.col("node") != F.col("end"))
-        .select(F.least("node", "end").alias("low"), F.greatest("node", "end").alias("high"))
+        .where(F.col("node") > F.col("lowest"))
+        .select(F.col("lowest").alias("low"), F.col("node").alias("high"))
     )
 
 

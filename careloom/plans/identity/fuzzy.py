@@ -1,12 +1,13 @@
 """Scoring the records that are probably one patient despite slips of the keyboard.
 
-Candidates come from a fixed number of keys per record, never from comparing all records. They are
-weighed as in Fellegi and Sunter's model of record linkage: a field counts by how much likelier its
-agreement is for one patient than for two.
+Records that are equal in every compared field form one *profile*, and every two profiles that share
+one of a few narrow keys are scored. They are weighed as in Fellegi and Sunter's model of record
+linkage: a field counts by how much likelier its agreement is for one patient than for two.
 """
 
 import math
 import unicodedata
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.days import parse_day
 from careloom.operators.changes import update_where
-from careloom.operators.graph import link_by_key
+from careloom.operators.reshape import computed_once
 from careloom.operators.skew import salted_join
 from careloom.plans.identity.clusters import chart_number
 from careloom.sources.chart import Chart
@@ -61,25 +62,40 @@ def probable_duplicates(chart: Chart, min_score: float = 0.5) -> DataFrame:
     ``match_weight`` is the same as log odds, which still tells near-certain pairs apart. Record
     ``a`` has the lower id. Names, birth dates and visit counts are included so that staff can
     judge a pair, and choose the record to keep, without opening the charts.
+
+    A profile is stood for by its lowest record, which is paired with each of its other records and
+    with every other profile that it matches.
     """
     records = materialize(comparable_records(chart), "records")
-    keyed = records.select("person_id", F.explode(_candidate_keys())).toDF("node", "key")
-    pairs = link_by_key(keyed, both_ends=True).toDF("person_id_a", "person_id_b").distinct()
+    population = max(records.count(), 1)
+    profiles = materialize(_profiles(records), "profiles")
+
+    keys = F.explode(F.array_compact(_candidate_keys(population, min_score)))
+    keyed = materialize(profiles.select("person_id", keys.alias("key")), "keys")
+    pairs = (
+        keyed.toDF("a_id", "key")
+        .join(keyed.toDF("b_id", "key"), "key")
+        .where(F.col("a_id") < F.col("b_id"))
+        .select("a_id", "b_id")
+        .distinct()
+    )
     for side in "ab":
-        record = records.select("person_id", F.struct("*")).toDF(f"person_id_{side}", side)
-        pairs = pairs.join(record, f"person_id_{side}")
-    pairs = materialize(pairs, "candidates")
+        profile = profiles.select("person_id", F.struct("*")).toDF(f"{side}_id", side)
+        pairs = pairs.join(profile, f"{side}_id")
+    pairs = materialize(pairs.select("a", "b").union(_equal_records(records, profiles)), "pairs")
 
     shown = ("name", "date_of_birth", "visits")
-    scores = _scores(pairs, records).where(F.col("score") >= min_score)
-    return pairs.join(scores, ["person_id_a", "person_id_b"]).select(
-        "person_id_a",
-        "person_id_b",
-        "score",
-        "match_weight",
-        *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in shown for side in "ab"),
-        "equal_fields",
-        "slipped_fields",
+    return (
+        _with_scores(pairs, population)
+        .where(F.col("score") >= min_score)
+        .select(
+            *(F.col(f"{side}.person_id").alias(f"person_id_{side}") for side in "ab"),
+            "score",
+            "match_weight",
+            *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in shown for side in "ab"),
+            "equal_fields",
+            "slipped_fields",
+        )
     )
 
 
@@ -114,72 +130,112 @@ def _letters(name: str) -> Column:
     return F.nullif(F.regexp_replace(plain, r"\P{L}", ""), F.lit(""))
 
 
-def _candidate_keys() -> Column:
+def _profiles(records: DataFrame) -> DataFrame:
+    """The lowest record of each profile, with the number of ``holders`` of each of its values."""
+    lowest = records.groupBy(*FIELDS).agg(F.min("person_id").alias("person_id"))
+    holders = records.unpivot([], list(FIELDS), "field", "value").groupBy("field", "value").count()
+    values = lowest.unpivot("person_id", list(FIELDS), "field", "value")
+    counts = (F.max(F.when(F.col("field") == name, F.col("count"))).alias(name) for name in FIELDS)
+    counted = (
+        salted_join(values, holders, ["field", "value"], "person_id", "left")
+        .groupBy("person_id")
+        .agg(F.struct(*counts).alias("holders"))
+    )
+    return records.join(counted, "person_id")
+
+
+def _equal_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each profile's lowest record ``a`` with every other, ``b``."""
+    sides = (F.struct(*FIELDS), F.struct("*"))
+    others = records.select("person_id", *sides).toDF("person_id", "profile", "b")
+    return (
+        salted_join(others, profiles.select(*sides).toDF("profile", "a"), ["profile"], "person_id")
+        .where(F.col("a.person_id") < F.col("b.person_id"))
+        .select("a", F.col("b").withField("holders", F.col("a.holders")))
+    )
+
+
+def _candidate_keys(population: int, min_score: float) -> Column:
     """Keys of which at least one survives each common mistake.
 
     A slip in one name leaves the other name and one end of its own. A slip in the birth date
-    leaves the year or the day. Records that share a key are each paired with the lowest and the
-    highest of them, so even a placeholder that a third of all records hold gives two pairs per
-    record. The keys are narrow enough that few have more than three records.
+    leaves the year or the day. A profile has no key of a sort if even full agreement in the fields
+    behind it could not reach ``min_score``. So placeholders, being common, form no pairs.
     """
     first, last, birth, number = map(F.col, ("first", "last", "birth", "chart"))
-    keys = [
-        (birth, first, F.substring(last, 1, 2)),
-        (birth, first, F.substring(last, -2, 2)),
-        (birth, last, F.substring(first, 1, 2)),
-        (birth, last, F.substring(first, -2, 2)),
-        (birth, F.soundex(first), F.soundex(last)),
-        (birth, F.when(first < last, first).when(first >= last, last), F.greatest(first, last)),
-        (first, last, F.substring(birth, 1, 4)),
-        (first, last, F.substring(birth, 5, 4)),
-        (number,),
-        (number, birth),
-    ]
-    hashed = (
-        F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(kind), *parts))
-        for kind, parts in enumerate(keys)
+    keys_by_evidence = {
+        ("first", "last", "birth", "site"): [
+            (birth, first, F.substring(last, 1, 2)),
+            (birth, first, F.substring(last, -2, 2)),
+            (birth, last, F.substring(first, 1, 2)),
+            (birth, last, F.substring(first, -2, 2)),
+            (birth, F.soundex(first), F.soundex(last)),
+            (birth, F.when(first < last, first).when(first >= last, last), F.greatest(first, last)),
+            (first, last, F.substring(birth, 1, 4)),
+            (first, last, F.substring(birth, 5, 4)),
+        ],
+        ("chart", "site"): [(number,)],
+        tuple(FIELDS): [(number, first), (number, last), (number, birth)],
+    }
+
+    def best_score(fields: Iterable[str]) -> Column:
+        agreed = (_weight(name, F.lit(0), F.col(f"holders.{name}"), population) for name in fields)
+        return _score(_log_odds((F.greatest(weight, F.lit(0)) for weight in agreed), population))
+
+    hashed = []
+    for fields, keys in keys_by_evidence.items():
+        digests = (
+            F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(len(hashed)), F.lit(n), *parts))
+            for n, parts in enumerate(keys)
+        )
+        hashed.append(F.when(best_score(fields) >= min_score, F.array(*digests)))
+    return F.flatten(F.array_compact(F.array(*hashed)))
+
+
+def _weight(field: str, edits: Column, holders: Column, population: int) -> Column:
+    """A field's evidence, null if it is missing. It counts for less the more records hold it."""
+    model = FIELDS[field]
+    by_chance = holders / (population + model.usual_values)
+    return F.log(
+        F.when(edits == 0, model.equal / by_chance)
+        .when(edits <= model.max_edits, model.slip / F.least(by_chance * SLIP_NEIGHBOURS, F.lit(1)))
+        .when(edits.isNotNull(), 1 - model.equal - model.slip)
     )
-    return F.array(*hashed)
 
 
-def _scores(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add up the evidence of all fields. A value counts for less the more records hold it."""
-    population = max(records.count(), 1)
-    holders = records.unpivot([], list(FIELDS), "field", "value").groupBy("field", "value").count()
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col(f"a.{name}").alias("value"),
-            F.levenshtein(f"a.{name}", f"b.{name}").alias("edits"),
-            *(F.lit(number).alias(term) for term, number in model._asdict().items()),
-        )
-        for name, model in FIELDS.items()
-    ]
-    swapped = (F.col("a.first") == F.col("b.last")) & (F.col("a.last") == F.col("b.first"))
-    put_right = F.col("b").withField("first", F.col("b.last")).withField("last", F.col("b.first"))
-    compared = update_where(pairs, swapped, {"b": put_right}).select(
-        "person_id_a", "person_id_b", F.inline(F.array(*comparisons))
-    )
+def _log_odds(weights: Iterable[Column], population: int) -> Column:
+    prior = F.lit(math.log(DUPLICATE_SHARE / population))
+    return sum((F.coalesce(weight, F.lit(0)) for weight in weights), prior)
 
-    is_equal, is_slip = F.col("edits") == 0, F.col("edits").between(1, F.col("max_edits"))
-    by_chance = F.col("count") / (population + F.col("usual_values"))
-    ratio = (
-        F.when(is_equal, F.col("equal") / by_chance)
-        .when(is_slip, F.col("slip") / F.least(by_chance * SLIP_NEIGHBOURS, F.lit(1)))
-        .otherwise(1 - F.col("equal") - F.col("slip"))
-    )
-    log_odds = F.sum(F.log(ratio).cast("decimal(8,5)")) + math.log(DUPLICATE_SHARE / population)
 
-    def fields_where(condition: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.when(condition, F.col("field")))), "|")
+def _score(log_odds: Column) -> Column:
+    return F.round(1 / (1 + F.exp(-log_odds)), 6)
+
 
+def _with_scores(pairs: DataFrame, population: int) -> DataFrame:
+    """Of two different values the commoner one is weighed, so the order of a pair is irrelevant."""
+    swapped = (F.col("a.first") == F.col("b.last")) & (F.col("a.last") == F.col("b.first"))
+    put_right = F.col("b")
+    for place, other in (("first", "last"), ("holders.first", "holders.last")):
+        put_right = put_right.withField(place, F.col(f"b.{other}"))
+        put_right = put_right.withField(other, F.col(f"b.{place}"))
+    distances = {f"{name}_edits": F.levenshtein(f"a.{name}", f"b.{name}") for name in FIELDS}
+    edits = {name: F.col(f"{name}_edits") for name in FIELDS}
+    weights = (
+        _weight(name, edits[name], F.greatest(f"a.holders.{name}", f"b.holders.{name}"), population)
+        for name in FIELDS
+    )
+    equal = (F.when(edits[name] == 0, name) for name in sorted(FIELDS))
+    slipped = (F.when(edits[n].between(1, FIELDS[n].max_edits), n) for n in sorted(FIELDS))
     return (
-        salted_join(compared.dropna(subset="edits"), holders, ["field", "value"], "person_id_b")
-        .groupBy("person_id_a", "person_id_b")
-        .agg(
-            F.round(1 / (1 + F.exp(-log_odds)), 6).alias("score"),
-            F.round(log_odds, 3).alias("match_weight"),
-            fields_where(is_equal).alias("equal_fields"),
-            fields_where(is_slip).alias("slipped_fields"),
+        computed_once(update_where(pairs, swapped, {"b": put_right}), **distances)
+        .withColumn("log_odds", _log_odds(weights, population))
+        .withColumns(
+            {
+                "score": _score(F.col("log_odds")),
+                "match_weight": F.round("log_odds", 3),
+                "equal_fields": F.concat_ws("|", *equal),
+                "slipped_fields": F.concat_ws("|", *slipped),
+            }
         )
     )
