@@ -1,10 +1,11 @@
 """Ranking the providers and charges that depart from how each service is usually billed.
 
-A charge has three *traits*: its first diagnosis, its amount band and whether it was corrected
-later. For every service the job learns how often each value of a trait occurs. The *surprise* of a
-value is minus the logarithm of that probability, and its *excess* is the surprise beyond the
-service's average. A service billed with many different diagnoses thus flags none of them, while
-an odd amount on a fixed-price service stands out.
+A charge has three *traits*: its diagnoses, its amount band and whether it was corrected later. For
+every service the job learns how often each value of a trait occurs, from all four diagnosis slots.
+The *surprise* of a value is minus the logarithm of that probability, and a charge is judged by its
+most surprising diagnosis. The *excess* is the surprise beyond the average of the service's charges.
+A service billed with many different diagnoses thus flags none of them, while an odd amount on a
+fixed-price service stands out.
 """
 
 import math
@@ -19,6 +20,7 @@ from careloom.operators.reshape import NONE, stack
 from careloom.plans.facts import typed_charges
 from careloom.plans.masters import service_departments
 from careloom.sources.chart import Chart
+from careloom.sources.schemas import CHARGE_SLOTS
 from careloom.sources.scratch import materialize
 
 TRAITS = ("diagnosis", "amount_band", "correction")
@@ -41,7 +43,9 @@ def audit_ranking(chart: Chart, min_odds: float = 100) -> DataFrame:
     all their charges in one trait, in standard deviations of what their mix of services gives.
     """
     charges = materialize(charge_traits(chart), "traits")
-    scored = _with_scores(charges, materialize(usual_patterns(charges), "patterns"))
+    surprises = materialize(learn_surprises(charges), "surprises")
+    charges = _with_oddest_diagnosis(charges, surprises)
+    scored = _with_scores(charges, materialize(usual_patterns(charges, surprises), "patterns"))
     unusual = F.col("score") >= math.log(min_odds)
 
     flagged = scored.where(unusual).select(
@@ -89,6 +93,7 @@ def charge_traits(chart: Chart) -> DataFrame:
     providers = chart["patient_encounter"].select(
         "enc_id", F.col("rendering_provider_id").alias("provider_id")
     )
+    codes = F.array_distinct(F.array_compact(F.array(*map(clean_code, CHARGE_SLOTS))))
     band = F.signum("amt") * F.round(F.log(BAND_RATIO, F.abs("amt") + 1))
     return (
         typed_charges(chart["charges"])
@@ -98,43 +103,66 @@ def charge_traits(chart: Chart) -> DataFrame:
             "enc_id",
             "service_item_id",
             "net",
-            clean_code("icd9cm_code_id").alias("diagnosis"),
+            F.when(F.size(codes) > 0, codes).otherwise(F.array(F.lit(NONE))).alias("diagnoses"),
             band.cast("int").cast("string").alias("amount_band"),
         )
         .distinct()
         .join(corrected, "charge_id", "left")
         .join(providers, "enc_id", "left")
         .join(service_departments(chart), "service_item_id", "left")
-        .fillna(NONE, ["department", *TRAITS])
+        .fillna(NONE, ["department", "amount_band", "correction"])
     )
 
 
-def usual_patterns(charges: DataFrame) -> DataFrame:
-    """The learned model: ``excess`` and its ``variance`` per service, ``trait`` and ``value``.
-
-    Its size is set by the code lists, not by the number of charges.
-    """
-    service = Window.partitionBy("department", "trait", "service_item_id")
+def learn_surprises(charges: DataFrame) -> DataFrame:
+    """The ``surprise`` of each service's ``trait`` and ``value``; the code lists set its size."""
     department_share = F.sum("count").over(
         Window.partitionBy("department", "trait", "value")
     ) / F.sum("count").over(Window.partitionBy("department", "trait"))
-    service_charges = F.sum("count").over(service)
-    chance = (F.col("count") + PRIOR_CHARGES * department_share) / (service_charges + PRIOR_CHARGES)
+    sightings = F.sum("count").over(Window.partitionBy("department", "trait", "service_item_id"))
+    chance = (F.col("count") + PRIOR_CHARGES * department_share) / (sightings + PRIOR_CHARGES)
+    values = F.posexplode(F.concat(F.array("amount_band", "correction"), "diagnoses"))
+    trait = F.coalesce(F.get(F.lit(["amount_band", "correction"]), "place"), F.lit("diagnosis"))
+    return (
+        charges.select("department", "service_item_id", values.alias("place", "value"))
+        .groupBy("department", "service_item_id", trait.alias("trait"), "value")
+        .count()
+        .select("trait", "service_item_id", "value", (-F.log(chance)).alias("surprise"))
+    )
+
+
+def usual_patterns(charges: DataFrame, surprises: DataFrame) -> DataFrame:
+    """The ``excess`` and its ``variance`` for each value that some charge is judged by."""
+    service = Window.partitionBy("trait", "service_item_id")
 
     def expected(value: Column) -> Column:
-        return F.sum(value.cast(_SCORE) * F.col("count")).over(service) / service_charges
+        total = F.sum(value.cast(_SCORE) * F.col("count"))
+        return total.over(service) / F.sum("count").over(service)
 
     return (
-        charges.unpivot(["department", "service_item_id"], list(TRAITS), "trait", "value")
-        .groupBy("department", "service_item_id", "trait", "value")
+        charges.unpivot("service_item_id", list(TRAITS), "trait", "value")
+        .groupBy("trait", "service_item_id", "value")
         .count()
-        .withColumn("surprise", -F.log(chance))
+        .join(surprises, ["trait", "service_item_id", "value"])
         .withColumn("excess", (F.col("surprise") - expected(F.col("surprise"))).cast(_SCORE))
         .withColumn("variance", expected(F.pow("excess", 2)).cast(_SCORE))
         .select("trait", "service_item_id", "value", "excess", "variance")
     )
 
 
+def _with_oddest_diagnosis(charges: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Add the most surprising ``diagnosis``. A lookup for each slot keeps a charge in one row."""
+    known, ranked = surprises.where(F.col("trait") == "diagnosis").drop("trait"), []
+    columns = charges.columns
+    for slot in range(len(CHARGE_SLOTS)):
+        code, surprise = f"code_{slot}", f"surprise_{slot}"
+        charges = charges.withColumn(code, F.get("diagnoses", slot)).join(
+            known.toDF("service_item_id", code, surprise), ["service_item_id", code], "left"
+        )
+        ranked.append(F.struct(F.col(surprise).alias("surprise"), F.col(code).alias("code")))
+    return charges.select(*columns, F.greatest(*ranked)["code"].alias("diagnosis"))
+
+
 def _with_scores(charges: DataFrame, patterns: DataFrame) -> DataFrame:
     for trait in TRAITS:
         pattern = patterns.where(F.col("trait") == trait).drop("trait")
