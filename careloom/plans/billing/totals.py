@@ -1,12 +1,12 @@
 """Totals and distributions of charges. Repeated rows of a charge always count once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code
 from careloom.functions.days import day_of
 from careloom.functions.numbers import MONEY_TOTAL
-from careloom.operators.reshape import with_subtotals
+from careloom.operators.reshape import ALL, NONE, stack, with_subtotals
 from careloom.plans.facts import typed_charges
 from careloom.plans.masters import payer_classes, service_departments
 from careloom.sources.chart import Chart
@@ -17,15 +17,24 @@ QUANTILES = {"p50": 0.5, "p95": 0.95}
 # A quantile sketch of this accuracy is off by at most a thousandth of the group in rank.
 SKETCH_ACCURACY = 1000
 
+# Sketches work in doubles, which tell apart all amounts below this one.
+EXACT_AS_DOUBLE = 10**13
+
+_LEVELS = ["service_year", "payer_class", "department"]
+
 
 def by_payer_class(chart: Chart) -> DataFrame:
-    """Net charges with exact visits and patients, by year, payer class and department."""
+    """Net charges with exact visits and patients, by year, payer class and department.
+
+    Charges are reduced to one row per group, encounter and patient. Sums, visits and patients are
+    each rolled up from those, so no charge is copied for the levels or for the distinct counts.
+    """
     payers = (
         chart["patient_encounter"]
         .join(payer_classes(chart, "cob1_payer_id"), "cob1_payer_id")
         .select("enc_id", F.col("financial_class").alias("payer_class"))
     )
-    charges = (
+    reduced = (
         typed_charges(chart["charges"])
         .where(F.col("service_date").isNotNull())
         .withColumn("service_year", F.year("service_date"))
@@ -34,46 +43,94 @@ def by_payer_class(chart: Chart) -> DataFrame:
         .join(payers, "enc_id", "left")
         .join(service_departments(chart), "service_item_id", "left")
         .withColumn("service_year", F.col("service_year").cast("string"))
+        .fillna(NONE, _LEVELS)
+        .groupBy("enc_id", "person_id", *_LEVELS)
+        .agg(F.count("*").alias("charges"), F.sum("net").alias("net_amount"))
     )
-    measures = [
-        F.count("*").alias("charges"),
-        F.coalesce(F.sum("net"), F.lit(0)).cast(MONEY_TOTAL).alias("net_amount"),
-        F.count_distinct("enc_id").alias("visits"),
-        F.count_distinct("person_id").alias("patients"),
+    reduced = materialize(reduced, "visit-totals")
+
+    def sums(*names: str) -> list[Column]:
+        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
+    amounts = sums("charges", "net_amount")
+    parts = [
+        with_subtotals(reduced.groupBy(*_LEVELS).agg(*amounts), _LEVELS, amounts),
+        _once_per_level(reduced, "enc_id").withColumn("visits", F.lit(1)),
+        _once_per_level(reduced, "person_id").withColumn("patients", F.lit(1)),
     ]
-    return with_subtotals(charges, ["service_year", "payer_class", "department"], measures)
+    totals = stack(parts).groupBy(*_LEVELS).agg(*amounts, *sums("visits", "patients"))
+    return totals.withColumn("net_amount", F.col("net_amount").cast(MONEY_TOTAL))
+
+
+def _once_per_level(rows: DataFrame, counted: str) -> DataFrame:
+    """A row for each group and subtotal that a distinct ``counted`` value belongs to."""
+
+    def with_totals(group: Column) -> Column:
+        groups = [group]
+        for level in reversed(_LEVELS):
+            groups.append(groups[-1].withField(level, F.lit(ALL)))
+        return F.array(*groups)
+
+    return (
+        rows.where(F.col(counted).isNotNull())
+        .groupBy(counted)
+        .agg(F.collect_set(F.struct(*_LEVELS)).alias("groups"))
+        .select(F.inline(F.array_distinct(F.flatten(F.transform("groups", with_totals)))))
+    )
 
 
 def percentiles_by_service(chart: Chart) -> DataFrame:
     """Estimated typical and high amounts, and days from service to entry, of original charges.
 
     The estimates come from mergeable sketches, so a dominant service is never sorted in one place.
+    Each is a stored value: a second look at the amounts too long for a double finds those again.
     """
     lag = F.datediff(day_of("create_timestamp"), "service_date")
-    sketched = ("amount", "lag")
-    shares = list(QUANTILES.values())
-    return (
+    charges = (
         typed_charges(chart["charges"])
         .where(F.col("link_id").isNull() & (F.col("amt") >= 0))
         .where(F.col("service_item_id").isNotNull() & F.col("service_date").isNotNull())
         .select("charge_id", "service_item_id", F.col("amt").alias("amount"), lag.alias("lag"))
         .distinct()
-        .groupBy("service_item_id")
-        .agg(
-            F.count("*").alias("charges"),
-            *(F.percentile_approx(name, shares, SKETCH_ACCURACY).alias(name) for name in sketched),
-        )
-        .withColumns(
-            {
-                f"{name}_{label}": F.col(name)[place]
-                for name in sketched
-                for place, label in enumerate(QUANTILES)
-            }
-        )
+    )
+    sketched = {"amounts": F.col("amount").cast("double"), "lags": F.col("lag")}
+    sketches = (
+        F.percentile_approx(value, list(QUANTILES.values()), SKETCH_ACCURACY).alias(name)
+        for name, value in sketched.items()
+    )
+    estimates = charges.groupBy("service_item_id").agg(F.count("*").alias("charges"), *sketches)
+    long_amounts = charges.where(F.col("amount") >= EXACT_AS_DOUBLE)
+    counted = long_amounts.groupBy("service_item_id", "amount").count()
+    amounts = (
+        _stored_amount(F.col("amounts")[place], share).alias(f"amount_{label}")
+        for place, (label, share) in enumerate(QUANTILES.items())
+    )
+    lags = {f"lag_{label}": F.col("lags")[place] for place, label in enumerate(QUANTILES)}
+    return (
+        estimates.join(counted, "service_item_id", "left")
+        .groupBy(estimates.columns)
+        .agg(*amounts)
+        .withColumns(lags)
         .drop(*sketched)
     )
 
 
+def _stored_amount(estimate: Column, share: float) -> Column:
+    """Of the few amounts that round to a double, the one nearest in rank to the quantile."""
+    rounded = F.col("amount").cast("double")
+    alike = F.sort_array(F.collect_list(F.when(rounded == estimate, F.struct("amount", "count"))))
+    not_below = F.sum(F.when(rounded >= estimate, F.col("count")))
+    ranks_to_go = F.ceil(F.col("charges") * share) - (F.col("charges") - not_below)
+
+    def climb(at: Column, amount: Column) -> Column:
+        reached = F.when(at["to_go"] > 0, amount["amount"]).otherwise(at["amount"])
+        return F.struct((at["to_go"] - amount["count"]).alias("to_go"), reached.alias("amount"))
+
+    start = F.struct(ranks_to_go.alias("to_go"), F.get(alike, 0)["amount"].alias("amount"))
+    found = F.aggregate(alike, start, climb)["amount"]
+    return F.coalesce(found, estimate.try_cast("decimal(19,2)"))
+
+
 def dominant_service_diagnoses(chart: Chart, one_in: int = 1000) -> DataFrame:
     """The pairs of service and first diagnosis on more than one in ``one_in`` original charges.
 

@@ -12,6 +12,7 @@ from careloom.plans.billing.anomalies import audit_ranking
 from careloom.plans.billing.audits import chain_balances
 from careloom.plans.billing.queries import approx_charge_percentiles
 from careloom.plans.billing.sql import SORTED_AMOUNTS_AND_LAGS
+from careloom.plans.billing.totals import percentiles_by_service
 from careloom.sources.schemas import SCHEMAS
 from tests.building import by_key, rows_of
 from tests.comparing import connect, data_folder
@@ -147,3 +148,35 @@ def test_planted_oddities_lead_the_audit_ranking(chart_of):
     )
     assert (4_444, "amount_band") in [row[1:3] for row in flagged[:10]]
     assert {row[3] for row in flagged if row[1] != 4_444} <= habits.keys()
+
+
+def test_an_odd_diagnosis_is_flagged_in_any_slot(chart_of):
+    usual = {"service_item_id": "S", "icd9cm_code_id": "A", "icd9cm_code_id_2": "B", "amt": 9}
+    odd = [{"icd9cm_code_id_3": " x3"}, {"icd9cm_code_id_4": "X4"}, {"icd9cm_code_id_3": "a"}]
+    charges = [usual | changes | {"charge_id": n} for n, changes in enumerate(odd + [{}] * 500)]
+    flagged = audit_ranking(chart_of(charges=charges))
+    assert by_key(flagged, "charge_id", "diagnosis", "reason") == {
+        0: ("X3", "diagnosis"),
+        1: ("X4", "diagnosis"),
+    }
+
+
+def test_percentiles_of_amounts_too_long_for_a_double_are_stored_values(chart_of):
+    long, cent = Decimal("12345678901234567.89"), Decimal("0.01")
+    amounts = {
+        "LONE": [long],
+        "LARGEST": [Decimal("99999999999999999.99")],
+        "CLOSE": [long + n * cent for n in range(100)],
+        "MIXED": [Decimal("9999999999999.99")] * 60 + [long] * 40,
+    }
+    rows = [(service, amount) for service, own in amounts.items() for amount in own]
+    charges = [
+        {"charge_id": n, "service_item_id": service, "amt": amount}
+        | {"begin_date_of_service": "20170101"}
+        for n, (service, amount) in enumerate(rows)
+    ]
+    found = percentiles_by_service(chart_of(charges=charges))
+    assert by_key(found, "service_item_id", "amount_p50", "amount_p95") == {
+        service: (own[len(own) * 49 // 100], own[len(own) * 94 // 100])
+        for service, own in amounts.items()
+    }
