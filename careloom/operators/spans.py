@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careloom.functions.days import LAST_DAY, day_literal, month_number
+from careloom.operators.picking import earliest_per_key
 
 START = "span_start"
 END = "span_end"
 
+# The calendar is halved this many times to reach single days.
+_LEVELS = 22
+
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge each key's overlapping and adjoining spans, of days or of whole numbers.
@@ -63,12 +67,8 @@ def resolve_overlaps(spans: DataFrame, key: str, value: str) -> DataFrame:
 
     by_start = Window.partitionBy(key).orderBy(F.unix_date("since").desc())
     next_start = F.min("since").over(by_start.rangeBetween(Window.unboundedPreceding, -1))
-    versions = unhidden.withColumns(
-        {
-            "newest_until": F.coalesce(next_start - 1, day_literal(LAST_DAY)),
-            "peers_until": F.max("until").over(by_start.rangeBetween(0, 0)),
-        }
-    )
+    newest_until = F.coalesce(next_start - 1, day_literal(LAST_DAY))
+    versions = unhidden.withColumn("newest_until", newest_until)
     while_newest = versions.select(key, value, START, F.least(END, "newest_until").alias(END))
 
     pieces = while_newest.unionByName(_resumed_pieces(versions, key, value))
@@ -76,24 +76,55 @@ def resolve_overlaps(spans: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _resumed_pieces(versions: DataFrame, key: str, value: str) -> DataFrame:
-    """Fill the days after the newest versions end, and before the next start, from older ones."""
-    holes = versions.where(
-        (F.col("until") == F.col("peers_until")) & (F.col("until") < F.col("newest_until"))
-    ).select(key, (F.col("until") + 1).alias("hole_start"), F.col("newest_until").alias("hole_end"))
-    interrupted = versions.where(F.col("until") > F.col("newest_until"))
-    by_precedence = Window.partitionBy(key, "hole_start").orderBy(F.col("since").desc(), value)
+    """Fill the days after the newest versions end, and before the next start, from older ones.
+
+    The calendar is cut into blocks of 1, 2, 4 and so on days. An interrupted version is a few whole
+    blocks, each block keeps one winner, and a hole asks the one block of each size that it starts
+    in. So the join grows with the versions, and not with their square.
+    """
+    precedence = [-F.unix_date("since"), value]
+    size = F.explode(F.lit([1 << level for level in range(_LEVELS)]))
+    first = F.ceil((_day_block("newest_until") + 1) / F.col("size"))
+    after = F.floor((_day_block("until") + 1) / F.col("size"))
+    unpaired = F.array(F.when(first % 2 == 1, first), F.when(after % 2 == 1, after - 1))
+    blocks = (
+        versions.where(F.col("until") > F.col("newest_until"))
+        .withColumn("size", size)
+        .where(first < after)
+        .select(key, "since", value, F.explode(unpaired).alias("block"))
+        .where(F.col("block").isNotNull())
+    )
+    candidates = (
+        _holes(versions, key)
+        .withColumn("size", size)
+        .select(key, START, END, F.floor(_day_block(START) / F.col("size")).alias("block"))
+        .join(earliest_per_key(blocks, [key, "block"], precedence), [key, "block"])
+    )
+    return earliest_per_key(candidates, [key, START], precedence).select(key, value, START, END)
+
+
+def _holes(versions: DataFrame, key: str) -> DataFrame:
+    """The spans that only older versions cover, cut wherever one of those ends."""
+    starts = F.struct(F.col("since").alias("day"), "until")
+    ends = F.struct((F.col("until") + 1).alias("day"), F.lit(None).cast("date").alias("until"))
+    in_order = Window.partitionBy(key).orderBy("day")
+    newest_until = F.last("until", ignorenulls=True).over(in_order)
+    is_hole = (newest_until < F.col("day")) & (F.col("day") <= F.max("until").over(in_order))
     return (
-        holes.join(interrupted, key)
-        .where(F.col("hole_start").between(F.col("since"), F.col("until")))
-        .select(
-            key,
-            value,
-            _first_free_day("hole_start", by_precedence).alias(START),
-            F.least("until", "hole_end").alias(END),
-        )
+        versions.select(key, F.inline(F.array(starts, ends)))
+        .groupBy(key, "day")
+        .agg(F.max("until").alias("until"))
+        .withColumns({END: F.lead("day").over(in_order) - 1, "is_hole": is_hole})
+        .where("is_hole")
+        .select(key, F.col("day").alias(START), END)
     )
 
 
+def _day_block(day: str) -> Column:
+    """The number of a day's own block. The halves of block n are 2n and 2n + 1."""
+    return F.datediff(day, day_literal(date.min)) + (1 << _LEVELS)
+
+
 def flag_timeline(spans: DataFrame, key: str, flags: Mapping[str, Column]) -> DataFrame:
     """Cut each key's spans into disjoint ones, each telling which flags some span sets on it."""
     edges = F.array(
