@@ -1,9 +1,9 @@
 """Insurance policies as periods, and what they cover on a given day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions.codes import is_yes
+from careloom.functions.codes import holds, is_yes
 from careloom.functions.days import FIRST_DAY, LAST_DAY, parse_bound
 from careloom.operators.reshape import computed_once
 from careloom.operators.skew import SALT, salt_hot_keys
@@ -58,6 +58,24 @@ def coverage_timeline(chart: Chart) -> DataFrame:
     return flag_timeline(listed, "person_id", kinds)
 
 
+def has_coverage_on(day: Column, chart: Chart) -> Column:
+    """Whether a row's own ``policies`` give any kind of ``COVERAGE_CLASSES`` on a day; never null.
+
+    The payers of those classes are fetched from the master list, which patients do not add to.
+    """
+    classes = [name for names in COVERAGE_CLASSES.values() for name in names]
+    payers = payer_classes(chart, "payer_id").where(F.col("financial_class").isin(classes))
+    insurers = [payer.payer_id for payer in payers.collect()]
+
+    def covers(policy: Column) -> Column:
+        start = parse_bound(policy["policy_eff_date"], FIRST_DAY)
+        end = parse_bound(policy["policy_exp_date"], LAST_DAY)
+        is_insurance = (policy["active_ind"] == "Y") & policy["payer_id"].isin(insurers)
+        return is_insurance & day.between(start, end)
+
+    return holds(F.exists("policies", covers))
+
+
 def with_coverage_flags(
     rows: DataFrame, chart: Chart, day: str, row_id: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from careloom.functions.codes import clean_code, first_label, holds, is_yes
 from careloom.functions.days import FIRST_DAY, age_on, day_literal, months_before, parse_day
 from careloom.operators.picking import earliest_per_key, latest_per_key
 from careloom.operators.reshape import unpivot_codes
-from careloom.plans.coverage.policies import COVERAGE_CLASSES, with_coverage_flags
+from careloom.plans.coverage.policies import has_coverage_on
 from careloom.plans.eligibility.income import with_means_test
 from careloom.plans.eligibility.settings import EligibilitySettings
 from careloom.plans.facts import (
@@ -15,6 +15,7 @@ from careloom.plans.facts import (
     is_kept_off_reports,
     is_served_between,
     is_standing,
+    mostly_about,
     services,
 )
 from careloom.plans.masters import (
@@ -25,6 +26,7 @@ from careloom.plans.masters import (
     value_set_codes,
 )
 from careloom.sources.chart import Chart
+from careloom.sources.scratch import materialize
 
 
 def latest_appointments(chart: Chart, settings: EligibilitySettings) -> DataFrame:
@@ -32,12 +34,16 @@ def latest_appointments(chart: Chart, settings: EligibilitySettings) -> DataFram
 
     It is chosen before any other rule is applied: if it fails one, no earlier one is tried.
     """
+    kept_off = chart["person"].where(is_kept_off_reports())
+    return _everyones_latest(chart, settings).join(kept_off, "person_id", "left_anti")
+
+
+def _everyones_latest(chart: Chart, settings: EligibilitySettings) -> DataFrame:
     standing = chart["appointments"].where(is_standing())
     in_range = booked_appointments(standing, settings.first_day, settings.last_day).drop(
         "delete_ind", "cancel_ind", "resched_ind", "create_timestamp"
     )
-    latest = latest_per_key(in_range, ["person_id"], ["appt_date", "begintime", "appt_id"])
-    return latest.join(chart["person"].where(is_kept_off_reports()), "person_id", "left_anti")
+    return latest_per_key(in_range, ["person_id"], ["appt_date", "begintime", "appt_id"])
 
 
 def qualifying_diagnoses(chart: Chart, settings: EligibilitySettings) -> DataFrame:
@@ -83,10 +89,13 @@ def qualifying_diagnoses(chart: Chart, settings: EligibilitySettings) -> DataFra
 def assess(chart: Chart, settings: EligibilitySettings) -> DataFrame:
     """Each latest appointment, once per distinct resource, with all facts and an ``outcome``.
 
-    The outcome is the first rule that the row fails, or ``eligible``. Every source is reduced to
-    one row per patient first, so no join here can multiply rows or meet a hot key.
+    The outcome is the first rule that the row fails, or ``eligible``. Services are read for the
+    booked patients only, and reduced to one row for each, so no join here can multiply rows or meet
+    a hot key. Insurance and income are lists on the person row, which is joined once.
     """
     chart.require("appointments", "person", "patient_procedure", "charges", *MASTER_TABLES)
+    booked = materialize(_everyones_latest(chart, settings), "booked")
+    their_chart = mostly_about(chart, booked, "patient_procedure", "charges")
     persons = with_means_test(chart["person"], settings.run_day, settings.schedule)
     name = F.col("description")
     locations = list_items(
@@ -95,9 +104,10 @@ def assess(chart: Chart, settings: EligibilitySettings) -> DataFrame:
     events = list_items(chart, "event_id", appt_type=name, known_event=F.lit(True))
     resources = list_items(chart, "resource_id", appt_resource=name, known_resource=F.lit(True))
     return (
-        with_coverage_flags(latest_appointments(chart, settings), chart, "appt_date")
-        .join(qualifying_diagnoses(chart, settings), "person_id", "left")
+        booked.join(qualifying_diagnoses(their_chart, settings), "person_id", "left")
         .join(persons, "person_id", "left")
+        .where(~is_kept_off_reports())
+        .withColumn("insured", has_coverage_on(F.col("appt_date"), chart))
         .join(locations, "location_id", "left")
         .join(events, "event_id", "left")
         .withColumn("resource_id", F.explode_outer(F.array_distinct("resource_ids")))
@@ -119,7 +129,7 @@ def _failures(settings: EligibilitySettings) -> dict[str, Column]:
         reportable &= F.col("location_id") == settings.location_id
     return {
         "no_diagnosis": F.col("last_qual_dx").isNull(),
-        "insured": F.greatest(*COVERAGE_CLASSES),
+        "insured": F.col("insured"),
         "no_person": F.col("passes").isNull(),
         "refused": F.col("refused"),
         "over_income": ~F.col("passes"),

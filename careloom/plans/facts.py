@@ -1,7 +1,7 @@
 """Clinical facts in the shapes that several jobs share.
 
-These are projections only. Spark prunes the columns that a job leaves unused and pushes its
-filters through to the scans.
+These are projections and filters only. Spark prunes the columns that a job leaves unused and
+pushes its filters through to the scans.
 """
 
 from datetime import date
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, is_live, is_yes, starts_with_any
 from careloom.functions.days import FIRST_DAY, LAST_DAY, day_or_entry_day, is_day_between, parse_day
+from careloom.operators.pruning import may_be_among
 from careloom.operators.reshape import stack
 from careloom.plans.masters import drug_codes, value_set_codes
 from careloom.sources.chart import Chart
@@ -26,6 +27,12 @@ BEHAVIOURAL_SERVICES = ("90791", "90792", "90832", "90834", "90837", "90853", "9
 SERVICE_DAY_TEXT = "service_day_text"
 
 
+def mostly_about(chart: Chart, patients: DataFrame, *tables: str) -> Chart:
+    """A chart whose scans of some tables skip nearly all rows but those of the stored patients."""
+    is_wanted = may_be_among(patients, "person_id")
+    return chart.with_tables(**{name: chart[name].where(is_wanted) for name in tables})
+
+
 def services(chart: Chart, blank_day: date | None = None) -> DataFrame:
     """Charted procedures and billed charges in one shape.
 
@@ -120,9 +127,14 @@ def of_mood_drugs(prescriptions: DataFrame, chart: Chart) -> DataFrame:
     return prescriptions.withColumn("medid", clean_code("medid")).join(drugs, "medid", "left_semi")
 
 
+def is_medical_visit() -> Column:
+    """True for an encounter that is reported as medical, not behavioural, dental or ancillary."""
+    return clean_code("rep_group") == "MED"
+
+
 def medical_visits(chart: Chart) -> DataFrame:
-    """The encounters that are reported as medical, not behavioural, dental or ancillary."""
-    return chart["patient_encounter"].where(clean_code("rep_group") == "MED")
+    """The medical encounters."""
+    return chart["patient_encounter"].where(is_medical_visit())
 
 
 def booked_appointments(

@@ -1,7 +1,8 @@
 """Who falls under the screening measure, who is excluded, and who complies.
 
 Every rule asks only for the earliest or latest event of some kind. Each source is therefore
-aggregated to one row per patient first, and all joins between them are one to one.
+aggregated to one row per patient first, and all joins between them are one to one. The cohort is
+stored, and the other sources are read only for those of its patients whom they can affect.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,25 +17,21 @@ from careloom.functions.days import (
     month_start,
     year_days,
 )
-from careloom.operators.reshape import stack
-from careloom.plans.facts import medical_visits
+from careloom.plans.facts import is_medical_visit, mostly_about
 from careloom.plans.measure.follow_up import follow_up_days
 from careloom.plans.measure.history import birth_dates, patient_background
-from careloom.plans.measure.screenings import index_candidate, score_screenings
+from careloom.plans.measure.screenings import index_candidate, index_screenings, with_screening
 from careloom.plans.measure.settings import MINIMUM_AGE, MeasureSettings
 from careloom.sources.chart import Chart
+from careloom.sources.scratch import materialize
 
 EXCLUSION_RULES = ("prior_positive", "prior_diagnosis", "prior_treatment", "prior_medication")
 
+_PATIENT_DAY = ["person_id", "screen_date"]
+_CARE_TABLES = ("patient_procedure", "charges", "patient_medication")
+
 # The tables behind the exclusions, and the further ones behind the follow-up.
-_EXCLUSION_TABLES = (
-    "person",
-    "patient_encounter",
-    "patient_procedure",
-    "charges",
-    "patient_medication",
-    "code_tables",
-)
+_EXCLUSION_TABLES = ("person", "patient_encounter", *_CARE_TABLES, "code_tables")
 _OUTCOME_TABLES = (*_EXCLUSION_TABLES, "appointments", "service_item_mstr", "mstr_lists")
 
 # What the measure keeps of a patient's encounters, and how several encounters combine.
@@ -50,9 +47,10 @@ _SUMMARY = {
 def cohort(chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Patients with a medical visit of the report year and type, unless known to be too young."""
     visitors = (
-        _cohort_visits(chart, settings)
+        chart["patient_encounter"]
+        .where(_is_cohort_visit(settings))
         .groupBy("person_id")
-        .agg(F.min("first_visit").alias("first_visit"))
+        .agg(F.min(day_of("enc_timestamp")).alias("first_visit"))
     )
     return _old_enough(visitors.join(birth_dates(chart), "person_id", "left"), settings)
 
@@ -60,7 +58,8 @@ def cohort(chart: Chart, settings: MeasureSettings) -> DataFrame:
 def exclusions(chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Each cohort patient with the index screening, the four exclusion rules and ``excluded``."""
     chart.require(*_EXCLUSION_TABLES)
-    return _apply_exclusions(_summarise_encounters(chart, settings), chart, settings)
+    patients = _stored_cohort(_summarise_encounters(chart, settings))
+    return _apply_exclusions(patients, chart, settings)
 
 
 def outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
@@ -69,7 +68,7 @@ def outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
     The outcome is ``excluded``, ``not_screened``, ``no_follow_up`` or ``compliant``.
     """
     chart.require(*_OUTCOME_TABLES)
-    return _with_follow_up(exclusions(chart, settings), chart, settings).withColumns(
+    return _with_evidence(_summarise_encounters(chart, settings), chart, settings).withColumns(
         {
             "outcome": _outcome(followed_up=F.col("route").isNotNull()),
             "route": F.when(F.col("positive"), F.col("route")),
@@ -77,6 +76,12 @@ def outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
     )
 
 
+def positives_with_follow_up(chart: Chart, settings: MeasureSettings) -> DataFrame:
+    """Every positive index screening, in the cohort or not, with any follow-up on its day."""
+    positives = materialize(index_screenings(chart, settings).where("positive"), "positives")
+    return positives.join(_follow_up_of(positives, chart, settings), _PATIENT_DAY, "left")
+
+
 def monthly_outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Each patient's ``outcome`` at every ``month_end``, judged by the encounters up to that day.
 
@@ -100,48 +105,48 @@ def monthly_outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
     )
     followed_up = holds(F.col("known_from") <= F.col("month_end"))
     return (
-        _with_follow_up(_apply_exclusions(summaries, chart, settings), chart, settings)
+        _with_evidence(summaries, chart, settings)
         .withColumn("month", F.explode(F.sequence("month", "last_month")))
         .withColumn("month_end", F.last_day(month_start(F.col("month"))))
         .select("person_id", "month_end", _outcome(followed_up).alias("outcome"))
     )
 
 
-def _cohort_visits(chart: Chart, settings: MeasureSettings) -> DataFrame:
-    return (
-        medical_visits(chart)
-        .where(clean_code("uds_year") == settings.uds_year)
-        .where(clean_code("uds_type") == settings.uds_type.upper())
-        .select(
-            "person_id",
-            "enc_timestamp",
-            F.lit(True).alias("in_cohort"),
-            day_of("enc_timestamp").alias("first_visit"),
-        )
-    )
+def _is_cohort_visit(settings: MeasureSettings) -> Column:
+    of_the_year = clean_code("uds_year") == settings.uds_year
+    return is_medical_visit() & of_the_year & (clean_code("uds_type") == settings.uds_type.upper())
 
 
 def _summarise_encounters(chart: Chart, settings: MeasureSettings, *periods: Column) -> DataFrame:
-    screenings = score_screenings(chart["patient_encounter"], settings.run_time).select(
-        "person_id",
-        "enc_timestamp",
-        index_candidate(settings).alias("index_screening"),
-        F.when(F.col("positive"), F.col("screen_date")).alias("first_positive_date"),
-        F.when(F.col("in_treatment"), F.col("screen_date")).alias("first_treatment_date"),
-    )
+    """Visits and screenings in a single scan."""
+    is_visit, is_screening = _is_cohort_visit(settings), F.col("status").isNotNull()
+    day = day_of("enc_timestamp")
+    facts = {
+        "in_cohort": is_visit,
+        "first_visit": F.when(is_visit, day),
+        "index_screening": F.when(is_screening, index_candidate(settings)),
+        "first_positive_date": F.when(F.col("positive"), day),
+        "first_treatment_date": F.when(is_screening & F.col("in_treatment"), day),
+    }
+    relevant = chart["patient_encounter"].where(F.col("screening").isNotNull() | is_visit)
     return (
-        stack([_cohort_visits(chart, settings), screenings])
+        with_screening(relevant, settings.run_time)
+        .withColumns(facts)
         .groupBy("person_id", *periods)
         .agg(*(combine(name).alias(name) for name, combine in _SUMMARY.items()))
     )
 
 
+def _stored_cohort(summaries: DataFrame) -> DataFrame:
+    return materialize(summaries.where("in_cohort"), "cohort")
+
+
 def _old_enough(patients: DataFrame, settings: MeasureSettings) -> DataFrame:
     age = age_on(F.col("date_of_birth"), day_literal(settings.period_start))
     return patients.withColumn("age", age).where(~holds(F.col("age") < MINIMUM_AGE))
 
 
-def _apply_exclusions(summaries: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
+def _apply_exclusions(patients: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Flag the patients whose depression was known before this period's screening.
 
     Treatment and drugs are compared with the first visit if there is no screening. An earlier
@@ -153,9 +158,9 @@ def _apply_exclusions(summaries: DataFrame, chart: Chart, settings: MeasureSetti
         "prior_treatment": F.col("first_treatment_date") < F.col("anchor_date"),
         "prior_medication": F.col("first_drug_date") < F.col("anchor_date"),
     }
-    patients = summaries.where("in_cohort").join(patient_background(chart), "person_id", "left")
+    background = patient_background(mostly_about(chart, patients, "person", *_CARE_TABLES))
     return (
-        _old_enough(patients, settings)
+        _old_enough(patients.join(background, "person_id", "left"), settings)
         .select("*", "index_screening.screen_date", "index_screening.positive")
         .withColumn("anchor_date", F.coalesce("screen_date", "first_visit"))
         .withColumns({rule: holds(applies) for rule, applies in rules.items()})
@@ -163,9 +168,16 @@ def _apply_exclusions(summaries: DataFrame, chart: Chart, settings: MeasureSetti
     )
 
 
-def _with_follow_up(patients: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
-    days = follow_up_days(chart, since=settings.first_screening_day)
-    return patients.join(days, ["person_id", "screen_date"], "left")
+def _with_evidence(summaries: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
+    """The cohort with its exclusions and, after a positive index screening, the follow-up."""
+    patients = _stored_cohort(summaries)
+    days = _follow_up_of(patients.where("index_screening.positive"), chart, settings)
+    return _apply_exclusions(patients, chart, settings).join(days, _PATIENT_DAY, "left")
+
+
+def _follow_up_of(patients: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
+    their_chart = mostly_about(chart, patients, "patient_encounter", "appointments", *_CARE_TABLES)
+    return follow_up_days(their_chart, since=settings.first_screening_day)
 
 
 def _outcome(followed_up: Column) -> Column:

@@ -1,5 +1,7 @@
 """Running the screening measure and filing its result in the quality report's detail table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from careloom.functions.days import day_literal
 from careloom.plans.measure.compliance import outcomes
 from careloom.plans.measure.settings import MeasureSettings
 from careloom.sources.chart import Chart
-from careloom.sources.warehouse import Warehouse, replace
+from careloom.sources.warehouse import Change, Warehouse, replace
 
 DETAIL_TABLE = "quality_detail"
 MEASURE_NAME = "depression_screening"
@@ -22,7 +24,7 @@ OUTCOME_TEXTS = {
 
 
 def detail_rows(chart: Chart, settings: MeasureSettings) -> DataFrame:
-    """One row of the detail table for each cohort patient who is not excluded."""
+    """The outcome, in the detail table's words, of each cohort patient who is not excluded."""
     wording = first_label({text: F.col("outcome") == name for name, text in OUTCOME_TEXTS.items()})
     return (
         outcomes(chart, settings)
@@ -30,15 +32,25 @@ def detail_rows(chart: Chart, settings: MeasureSettings) -> DataFrame:
         .select(
             "person_id",
             (F.col("outcome") == "compliant").cast("int").alias("compliant"),
-            F.lit(MEASURE_NAME).alias("measure"),
             wording.alias("measure_details"),
-            day_literal(settings.run_time.date()).alias("create_timestamp"),
-            F.lit(settings.uds_year).alias("uds_year"),
-            F.lit(settings.uds_type).alias("uds_type"),
         )
     )
 
 
+def file_details(rows: DataFrame, measure: str, run_time: datetime, year: str, kind: str) -> Change:
+    """Replace the detail table's rows of one measure, run day, report year and report type."""
+    details = rows.select(
+        "person_id",
+        "compliant",
+        F.lit(measure).alias("measure"),
+        "measure_details",
+        day_literal(run_time.date()).alias("create_timestamp"),
+        F.lit(year).alias("uds_year"),
+        F.lit(kind).alias("uds_type"),
+    )
+    return replace(DETAIL_TABLE, details, f"{measure}/{run_time.date()}/{year}/{kind}")
+
+
 def run_screening_measure(
     chart: Chart, warehouse: Warehouse, settings: MeasureSettings
 ) -> DataFrame:
@@ -47,7 +59,7 @@ def run_screening_measure(
     A run replaces exactly the rows of its own measure, run day, report year and report type, even
     if it finds none. It can be repeated at will, also after a failure.
     """
-    run_day = settings.run_time.date().isoformat()
-    part = "/".join((MEASURE_NAME, run_day, settings.uds_year, settings.uds_type))
-    warehouse.publish(replace(DETAIL_TABLE, detail_rows(chart, settings), part))
-    return warehouse.read(DETAIL_TABLE, part)
+    report = settings.run_time, settings.uds_year, settings.uds_type
+    details = file_details(detail_rows(chart, settings), MEASURE_NAME, *report)
+    warehouse.publish(details)
+    return warehouse.read(DETAIL_TABLE, details.part)

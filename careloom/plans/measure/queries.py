@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.plans.extract import NOW, OUTREACH_LAST_DAY, REPORT_YEAR
-from careloom.plans.measure import compliance, follow_up, history, reports, screenings
+from careloom.plans.measure import compliance, history, reports, screenings
 from careloom.plans.measure.job import run_screening_measure
+from careloom.plans.measure.remission import run_remission_measure
 from careloom.plans.measure.settings import MeasureSettings
 from careloom.sources.chart import Chart
 from careloom.sources.warehouse import Warehouse
@@ -20,6 +21,13 @@ def screening_measure(spark: SparkSession, folder: str) -> DataFrame:
     return run_screening_measure(chart, Warehouse.scratch(spark), STANDARD)
 
 
+def depression_remission_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell who was in remission a year after a high score, and file it in the detail table."""
+    chart, warehouse = Chart.from_folder(spark, folder), Warehouse.scratch(spark)
+    index_period = date(REPORT_YEAR - 2, 11, 1), date(REPORT_YEAR - 1, 10, 31)
+    return run_remission_measure(chart, warehouse, index_period, REPORT_YEAR, NOW)
+
+
 def measure_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """List the patients who fall under the measure, with their first medical visit and age."""
     return compliance.cohort(Chart.from_folder(spark, folder), STANDARD)
@@ -46,14 +54,8 @@ def measure_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     """Show whether and how each positive index screening was followed up that day."""
-    chart = Chart.from_folder(spark, folder)
-    days = follow_up.follow_up_days(chart, since=STANDARD.first_screening_day)
-    return (
-        screenings.index_screenings(chart, STANDARD)
-        .where("positive")
-        .join(days, ["person_id", "screen_date"], "left")
-        .select("person_id", "screen_date", "route", "follow_up_date")
-    )
+    followed = compliance.positives_with_follow_up(Chart.from_folder(spark, folder), STANDARD)
+    return followed.select("person_id", "screen_date", "route", "follow_up_date")
 
 
 def measure_compliance(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,17 @@ SYMPTOM_ABSENT = 4
 
 
 def score_screenings(encounters: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per screening with a status, up to the run time. Works on a stream too.
+    """One row per screening with a status, up to the run time. Works on a stream too."""
+    facts = ("screen_date", "status", "in_treatment", "create_timestamp", "positive")
+    return (
+        with_screening(encounters.where(_was_screened(run_time)), run_time)
+        .where(F.col("status").isNotNull())
+        .select("enc_id", "person_id", "enc_timestamp", *facts)
+    )
+
+
+def with_screening(encounters: DataFrame, run_time: datetime) -> DataFrame:
+    """Add each encounter's screening ``status``, null without one, and the facts that go with it.
 
     The status is the recorded text, of which only ``POSITIVE`` is positive. Blank text voids the
     screening. Null text leaves it to the questionnaire, which is part of the red-flag form and
@@ -32,21 +42,12 @@ def score_screenings(encounters: DataFrame, run_time: datetime) -> DataFrame:
         .when(first.isin(*SYMPTOM_PRESENT) | second.isin(*SYMPTOM_PRESENT), "POSITIVE")
         .when(_denies_symptom(first) & _denies_symptom(second), "NEGATIVE")
     )
-    taken = F.col("screening").isNotNull() & (F.col("enc_timestamp") <= time_literal(run_time))
-    return (
-        encounters.where(taken)
-        .select(
-            "enc_id",
-            "person_id",
-            "enc_timestamp",
-            day_of("enc_timestamp").alias("screen_date"),
-            status.alias("status"),
-            F.col("red_flag.curr_trmt").eqNullSafe(1).alias("in_treatment"),
-            "create_timestamp",
-        )
-        .where(F.col("status").isNotNull())
-        .withColumn("positive", F.col("status") == "POSITIVE")
-    )
+    facts = {
+        "screen_date": day_of("enc_timestamp"),
+        "status": F.when(_was_screened(run_time), status),
+        "in_treatment": F.col("red_flag.curr_trmt").eqNullSafe(1),
+    }
+    return encounters.withColumns(facts).withColumn("positive", F.col("status") == "POSITIVE")
 
 
 def by_recency() -> Column:
@@ -81,6 +82,10 @@ def screenings_with_index(chart: Chart, settings: MeasureSettings) -> DataFrame:
     )
 
 
+def _was_screened(run_time: datetime) -> Column:
+    return F.col("screening").isNotNull() & (F.col("enc_timestamp") <= time_literal(run_time))
+
+
 def _in_period(settings: MeasureSettings) -> Column:
     return F.col("screen_date") >= day_literal(settings.first_screening_day)
 

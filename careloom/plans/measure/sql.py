@@ -191,3 +191,26 @@ SCREENING_GAP_WORKLIST = f"""
       AND (last_screen_date IS NULL OR last_screen_date < DATE '2017-01-15')
     QUALIFY 1 = row_number() OVER (
         PARTITION BY person_id ORDER BY appt_day, begintime NULLS LAST, appt_id)"""
+
+DEPRESSION_REMISSION_MEASURE = f"""
+    WITH scores AS (
+        SELECT person_id, enc_id, enc_timestamp, enc_timestamp::DATE AS day,
+               try_cast(trim(phq9.txt_total_score, ' ') AS INT) AS score
+        FROM patient_encounter
+        WHERE enc_timestamp <= {t.NOW} AND score <= 27
+          AND regexp_full_match(phq9.txt_total_score, ' *[0-9][0-9]? *')),
+    indexed AS (
+        SELECT person_id, day AS index_date, score AS index_score
+        FROM scores JOIN ({DIAGNOSIS_ONSET}) USING (person_id)
+        WHERE score > 9 AND day >= onset_date AND day BETWEEN '2015-11-01' AND '2016-10-31'
+        QUALIFY 1 = row_number() OVER (PARTITION BY person_id ORDER BY enc_timestamp, enc_id))
+    SELECT i.*, day AS follow_up_date, score AS follow_up_score,
+           CASE WHEN score < 5 THEN 'remission' WHEN score >= 5 THEN 'no_remission'
+                ELSE 'not_reassessed' END AS measure_details,
+           (measure_details = 'remission')::INT AS compliant
+    FROM indexed i
+    LEFT JOIN (SELECT person_id, {t.day("date_of_birth")} AS born FROM person) USING (person_id)
+    LEFT JOIN scores s ON s.person_id = i.person_id AND day - index_date BETWEEN 305 AND 425
+    WHERE born IS NULL OR {t.age("born", "index_date")} >= 12
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY i.person_id ORDER BY enc_timestamp DESC, enc_id DESC)"""

@@ -12,6 +12,7 @@ from careloom.operators.reshape import computed_once
 from careloom.operators.spans import END, START, resolve_overlaps
 from careloom.plans.facts import is_served_between, medical_visits, typed_charges
 from careloom.sources.chart import Chart
+from careloom.sources.scratch import materialize
 
 # The role number of a primary-care assignment.
 PRIMARY_CARE_ROLE = 6
@@ -54,17 +55,24 @@ def provider_timeline(chart: Chart) -> DataFrame:
 
 
 def last_office_visits(chart: Chart, today: date) -> DataFrame:
-    """Each active patient's latest billed office visit, and where it took place."""
+    """Each active patient's latest billed office visit, and where it took place.
+
+    The visits are stored first. When they are those of one panel, Spark then picks out their
+    encounters without shuffling the others.
+    """
     service = F.col("service_item_id")
-    encounters = chart["patient_encounter"].select("enc_id", "enc_timestamp", "location_id")
-    return (
+    billed = materialize(
         typed_charges(chart["charges"])
         .where(F.col("link_id").isNull())
         .where(starts_with_any(service, OFFICE_VISITS) & (F.length(service) >= 5))
         .where(is_served_between(months_before(today, ACTIVE_MONTHS)))
         .select("person_id", "enc_id", "service_date")
-        .distinct()
-        .join(encounters, "enc_id")
+        .distinct(),
+        "office-visits",
+    )
+    encounters = chart["patient_encounter"].join(billed, "enc_id", "left_semi")
+    return (
+        billed.join(encounters.select("enc_id", "enc_timestamp", "location_id"), "enc_id")
         .transform(latest_per_key, ["person_id"], ["enc_timestamp", "service_date", "enc_id"])
         .select(
             "person_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import first_label
 from careloom.functions.days import day_literal
 from careloom.operators.ordering import mark_percent
+from careloom.operators.pruning import may_be_among
 from careloom.operators.skew import salted_join
 from careloom.plans.masters import panel_providers
 from careloom.plans.panels.assignments import (
@@ -39,7 +40,8 @@ def review_candidates(chart: Chart, settings: TransferSettings) -> DataFrame:
         reasons["too_early"] = F.col("last_visit_date") <= day_literal(settings.stop_date)
 
     rows = _rows_in_scope(chart, settings)
-    visits = _only_for(last_office_visits(chart, settings.run_time.date()), rows)
+    charges = chart["charges"].where(may_be_among(rows, "person_id"))
+    visits = last_office_visits(chart.with_tables(charges=charges), settings.run_time.date())
     return (
         salted_join(rows, visits, ["person_id"], "pat_provider_id", "left")
         .withColumn("decision", first_label(reasons, otherwise=SELECTED))
