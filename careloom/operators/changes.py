@@ -1,6 +1,6 @@
-"""Updates and upserts, as functions from an old table to a new one."""
+"""Updates, as functions from an old table to a new one."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +35,12 @@ def update_from(
     return update_where(joined, F.col("_matched"), values).select(*table.columns)
 
 
-def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the rows of the keys that ``changes`` holds, and add those of new keys."""
-    kept = table.join(changes.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(changes).select(*table.columns)
+def on_days_of(history: DataFrame, changes: DataFrame, day: str) -> DataFrame:
+    """The history on the days that ``changes`` holds, so that one late row costs one more day.
 
-
-def in_range_of(history: DataFrame, changes: DataFrame, day: str) -> DataFrame:
-    """The history between the first and the last ``day`` in ``changes``.
-
-    The two dates are fetched first, because Parquet skips row groups by constants only.
+    The days are fetched first, because Parquet skips row groups by constants only. The calendar
+    bounds their number.
     """
-    extremes = changes.agg(*(end(day).cast("string") for end in (F.min, F.max))).first()
-    first, last = (F.lit(text).cast("date") for text in extremes)
-    return history.where(F.col(day).between(first, last))
+    days = changes.select(F.col(day).cast("string")).dropna().distinct().collect()
+    listed = ", ".join(f"DATE '{text}'" for (text,) in sorted(days))
+    return history.where(f"`{day}` IN ({listed})" if days else "false")

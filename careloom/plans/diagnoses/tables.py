@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import holds
 from careloom.functions.days import day_of
-from careloom.operators.changes import in_range_of
+from careloom.operators.changes import on_days_of
 from careloom.operators.reshape import stack, unpivot_codes
 from careloom.plans.facts import problems, services, without_repeated_charges
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Warehouse, append, replace
+from careloom.sources.warehouse import Fold, Warehouse, append, merge, replace
 
 FACTS = "diagnosis_facts"
 REGISTRY = "diagnosis_registry"
 REGISTERED_RECORDS = "diagnosis_registry_records"
 
 _RECORD_KEY = ["source", "record_id"]
-_REGISTRY_KEY = ["person_id", "code"]
+_REGISTRY_FOLD = Fold(
+    ["person_id", "code"],
+    {"first_date": "min(first_date)", "last_date": "max(last_date)", "records": "sum(records)"},
+)
 
 
 def write_diagnosis_facts(chart: Chart, warehouse: Warehouse) -> DataFrame:
@@ -50,7 +53,8 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
 
     It holds ``first_date``, ``last_date`` and the number of ``records`` per patient and code. The
     ids of all counted records are published with it, so a record that comes again, in whichever
-    delivery, changes nothing, and deliveries may arrive in any order.
+    delivery, changes nothing, and deliveries may arrive in any order. Only the keys of a delivery
+    are written.
     """
     usable = (
         services(delivery)
@@ -60,30 +64,21 @@ def update_registry(delivery: Chart, warehouse: Warehouse) -> DataFrame:
     records = without_repeated_charges(
         usable.select(*_RECORD_KEY, "entry_date", "person_id", "service_date", "diagnoses")
     )
-    earlier = warehouse.read_if_held(REGISTRY)
-    if earlier:
+    exists = warehouse.holds(REGISTRY)
+    if exists:
         # A repeat has the entry day of its original.
-        seen = in_range_of(warehouse.read(REGISTERED_RECORDS), usable, "entry_date")
+        seen = on_days_of(warehouse.read(REGISTERED_RECORDS), usable, "entry_date")
         records = records.join(seen, _RECORD_KEY, "left_anti")
     records = materialize(records, "delivery").where(F.col("service_date").isNotNull())
-    if earlier and records.isEmpty():
+    if exists and records.isEmpty():
         return warehouse.read(REGISTRY)
 
     sightings = unpivot_codes(records, "diagnoses", distinct=True).select(
-        *_REGISTRY_KEY,
+        *_REGISTRY_FOLD.keys,
         F.col("service_date").alias("first_date"),
         F.col("service_date").alias("last_date"),
         F.lit(1).alias("records"),
     )
-    registry = (
-        stack([*earlier, sightings])
-        .groupBy(*_REGISTRY_KEY)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.sum("records").alias("records"),
-        )
-    )
-    counted = records.select(*_RECORD_KEY, "entry_date")
-    warehouse.publish(replace(REGISTRY, registry), append(REGISTERED_RECORDS, counted))
+    counted = append(REGISTERED_RECORDS, records.select(*_RECORD_KEY, "entry_date"))
+    warehouse.publish(merge(REGISTRY, sightings, _REGISTRY_FOLD), counted)
     return warehouse.read(REGISTRY)

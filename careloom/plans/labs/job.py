@@ -5,6 +5,7 @@ therefore stamped exactly if its lines are stored, and the stamps keep it from b
 """
 
 import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from careloom.functions.days import day_literal
 from careloom.operators.changes import update_from
 from careloom.operators.reshape import stack
 from careloom.plans.labs import outputs
+from careloom.plans.labs.catalog import lab_catalog
 from careloom.plans.labs.lines import billing_lines, worklist
 from careloom.plans.labs.settings import LabSettings
 from careloom.plans.masters import MASTER_TABLES
+from careloom.session import run_together
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Change, Warehouse, append, replace
@@ -43,8 +46,10 @@ def catch_up(
         raise ValueError(f"the first offset lies after the last, {settings.day_offset}")
     chart.require("lab_order_tests", "patient_encounter", "person", *MASTER_TABLES)
     runs = [dataclasses.replace(settings, day_offset=offset) for offset in offsets]
-    work = worklist(chart, settings, runs[0].service_date, warehouse.read_if_held(outputs.STAMPS))
-    lines = materialize(billing_lines(work, chart, settings), "lines")
+    stamps = warehouse.read_if_held(outputs.STAMPS)
+    find_work = partial(worklist, chart, settings, runs[0].service_date, stamps)
+    work, catalog = run_together(chart.spark, [find_work, partial(lab_catalog, chart, settings)])
+    lines = materialize(billing_lines(work, chart, settings, catalog), "lines")
     for run in runs:
         of_day = lines.where(F.col("service_date") == day_literal(run.service_date))
         warehouse.publish(*billing_changes(of_day, warehouse, run))
@@ -80,6 +85,28 @@ def stored_lines(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def run_ledger(warehouse: Warehouse) -> DataFrame:
+    """What each run, known by its ``run_time``, stored for each line.
+
+    ``error_code`` is null unless the run logged the line, ``practice_id`` is null unless it posted
+    a procedure, and ``charged`` tells whether it stored a pending charge.
+    """
+    key = ("run_time", *outputs.LINE_KEY)
+    facts = ("service_date", "service_item_id", "amount", "error", "error_code", "practice_id")
+    logged = (
+        warehouse.read(outputs.AUDIT_LOG)
+        .withColumnsRenamed({"sim_code": "service_item_id", "sim_price": "amount"})
+        .withColumn("error", F.when(F.col("is_error"), F.col("error_desc")))
+    )
+    posted = stored_lines(warehouse).where(F.col("error").isNull())
+    return (
+        stack([logged, posted.withColumnRenamed("create_timestamp", "run_time")])
+        .groupBy(*key)
+        .agg(*(F.max(name).alias(name) for name in (*facts, "charged")))
+        .fillna(False, "charged")
+    )
+
+
 def billed_chart(chart: Chart, warehouse: Warehouse) -> Chart:
     """The chart with all billing runs applied: procedures added, encounters flagged, tests stamped.
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import clean_code, holds, is_live, stable_guid
 from careloom.functions.days import day_of, on_days
 from careloom.operators.changes import update_where
-from careloom.plans.labs.catalog import TEST_KIND, lab_catalog, with_catalog_lines
+from careloom.plans.labs.catalog import TEST_KIND, with_catalog_lines
 from careloom.plans.labs.settings import LabRules, LabSettings
 from careloom.plans.masters import diagnosis_entries, list_items, payer_classes
 from careloom.sources.chart import Chart
+from careloom.sources.scratch import materialize
 
 DX_SLOTS = ("dx_code_1", "dx_code_2", "dx_code_3", "dx_code_4")
 
@@ -106,6 +107,8 @@ def worklist(
     """Each waiting test of the run's day, or from ``since`` to that day, that has a chart.
 
     Tests that any table in ``done`` mentions are left out, though the queue shows no stamp yet.
+    The tests are stored first. Spark then knows how few they are, and picks out their encounters
+    and persons without shuffling those tables.
     """
     days = since or settings.service_date, settings.service_date
     due = (
@@ -116,14 +119,20 @@ def worklist(
     )
     for table in done:
         due = due.join(table, "order_test_id", "left_anti")
+    due = materialize(due, "due-tests")
+    persons = chart["person"].join(due, "person_id", "left_semi")
+    encounters = chart["patient_encounter"].join(due, "enc_id", "left_semi")
     place = F.col("enc_location_id")
     in_scope = place.isNotNull() if settings.location_id is None else place == settings.location_id
-    registered = due.join(chart["person"], "person_id", "left_semi")
-    return with_encounter(registered, chart).where(in_scope)
+    registered = due.join(persons, "person_id", "left_semi")
+    located = with_encounter(registered, chart.with_tables(patient_encounter=encounters))
+    return located.where(in_scope)
 
 
-def billing_lines(work: DataFrame, chart: Chart, settings: LabSettings) -> DataFrame:
-    """One row per test of a ``worklist`` and line, from which every output is projected.
+def billing_lines(
+    work: DataFrame, chart: Chart, settings: LabSettings, catalog: DataFrame
+) -> DataFrame:
+    """One row per test of a ``worklist`` and line of the ``catalog``; every output projects them.
 
     A test passes or fails whole. The lines of a failed one have an ``error`` and neither a price
     nor an id, so that nothing of it can be posted.
@@ -139,7 +148,7 @@ def billing_lines(work: DataFrame, chart: Chart, settings: LabSettings) -> DataF
     procedure_id = stable_guid("lab_procedure", "order_test_id", "line_nbr")
     bundle_id = stable_guid("lab_bundle", "order_test_id")
     lines = (
-        with_catalog_lines(with_diagnosis_slots(tests, chart), lab_catalog(chart, settings))
+        with_catalog_lines(with_diagnosis_slots(tests, chart), catalog)
         .join(places, "location_id", "left")
         .withColumns(
             {

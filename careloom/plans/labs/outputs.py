@@ -22,6 +22,9 @@ AUDIT_LOG = "lab_audit_log"
 DRY_RUN_NOTE = "TEST RUN: No attempt to insert patient procedure and/or pending charge."
 POSTED_NOTE = "Procedure posted."
 
+# The result code that readers of the log expect on every row. ``is_error`` tells failures apart.
+RESULT_CODE = 1
+
 LINE_KEY = ("order_test_id", "line_nbr")
 
 
@@ -46,6 +49,7 @@ def procedures(lines: DataFrame, settings: LabSettings) -> DataFrame:
         "place_of_service",
         F.lit(1).alias("units"),
         "amount",
+        F.lit(PRACTICE_ID).alias("practice_id"),
         F.lit(settings.rules.price_library).alias("service_item_lib_id"),
         F.lit(SYSTEM_USER).alias("created_by"),
         time_literal(settings.run_time).alias("create_timestamp"),
@@ -129,4 +133,5 @@ def audit_log(lines: DataFrame, settings: LabSettings) -> DataFrame:
         "uniq_id",
         "charge_id",
         time_literal(settings.run_time).alias("run_time"),
+        F.lit(RESULT_CODE).alias("error_code"),
     )

@@ -1,7 +1,5 @@
 """Standard lab billing runs and reports over a folder of source tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from careloom.plans.labs import catalog, job, lines, outputs, reports
 from careloom.plans.labs.outputs import LINE_KEY
 from careloom.plans.labs.settings import LabSettings
 from careloom.sources.chart import Chart
-from careloom.sources.warehouse import Warehouse, append
+from careloom.sources.warehouse import Warehouse
 
 STANDARD = LabSettings(run_time=NOW)
 
@@ -43,7 +41,7 @@ def lab_procedure_posting(spark: SparkSession, folder: str) -> DataFrame:
     """Bill today's tests, and return the priced and coded procedures added to the chart."""
     _, warehouse = _bill(spark, folder, STANDARD)
     posted = warehouse.read(outputs.PROCEDURES)
-    return posted.drop("service_item_lib_id", "created_by", "create_timestamp")
+    return posted.drop("practice_id", "service_item_lib_id", "created_by", "create_timestamp")
 
 
 def lab_pending_charges(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +59,7 @@ def lab_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 def lab_dry_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse yesterday's billing at one location, writing nothing but the audit log."""
     _, warehouse = _bill(spark, folder, REHEARSAL)
-    return warehouse.read(outputs.AUDIT_LOG).drop("uniq_id", "charge_id", "run_time")
+    return warehouse.read(outputs.AUDIT_LOG).drop("uniq_id", "charge_id", "run_time", "error_code")
 
 
 def lab_encounter_billable_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,28 +114,6 @@ def lab_test_stamps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lab_charge_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Drill the recovery from an outage: bill a missed week through a stop and a repeated run."""
-    chart, warehouse = Chart.from_folder(spark, folder), Warehouse.scratch(spark)
-    job.catch_up(chart, warehouse, replace(STANDARD, day_offset=-4), first_offset=-6)
-
-    # The next day's run gets as far as writing its procedures, and never stamps or publishes.
-    stopped = replace(STANDARD, day_offset=-3)
-    unfinished = lines.billing_lines(lines.worklist(chart, stopped), chart, stopped)
-    warehouse.stage(append(outputs.PROCEDURES, outputs.procedures(unfinished, stopped)))
-
-    reopened = Warehouse(spark, warehouse.folder)
-    job.catch_up(chart, reopened, STANDARD, first_offset=stopped.day_offset)
-    job.run_lab_billing(chart, reopened, STANDARD)
-    stamped = F.col("charge_id").isNotNull().alias("stamped")
-    return (
-        job.stored_lines(reopened)
-        .where(F.col("error").isNull())
-        .join(reopened.read(outputs.STAMPS), "order_test_id", "left")
-        .select(*LINE_KEY, "service_date", "service_item_id", "amount", "pending_charges", stamped)
-    )
-
-
 def lab_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """List the tests that today's billing run would pick up."""
     return lines.worklist(Chart.from_folder(spark, folder), STANDARD).select(

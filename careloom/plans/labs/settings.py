@@ -53,3 +53,8 @@ class LabSettings:
     def service_date(self) -> date:
         """The day whose tests are billed."""
         return self.run_time.date() + timedelta(days=self.day_offset)
+
+    @property
+    def run_name(self) -> str:
+        """A name that two runs share exactly if their run times and switches are equal."""
+        return ",".join(f"{name}={value}" for name, value in vars(self).items() if name != "rules")

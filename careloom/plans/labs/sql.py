@@ -82,7 +82,7 @@ LAB_WORKLIST = f"""
     SELECT order_test_id, person_id, enc_id, test_code_id, order_type, lab_id, enc_location_id
     FROM {_WAITING} {_CHARTED} WHERE service_date = {t.TODAY}"""
 
-_LINES = f"""(
+BILLING_LINES = f"""(
     SELECT *, error IS NULL AS passed, if(passed, current_price, NULL) AS amount,
            if(passed, coalesce(item_place, site_place), NULL) AS place_of_service,
            passed AND lab_id <> '2290' AND NOT (medicare_override AND service <> '85610'
@@ -96,7 +96,7 @@ _LINES = f"""(
     LEFT JOIN (SELECT item_id AS location_id, {t.code("place_of_service")} AS site_place
                FROM mstr_lists) USING (location_id))"""
 
-_TODAYS_LINES = f"(FROM {_LINES} WHERE service_date = {t.TODAY})"
+_TODAYS_LINES = f"(FROM {BILLING_LINES} WHERE service_date = {t.TODAY})"
 
 LAB_CHARGE_GENERATION = f"""
     SELECT order_test_id, line_nbr, person_id, enc_id, service AS service_item_id, amount, error,
@@ -128,20 +128,16 @@ def _log_columns(note: str) -> str:
 
 
 LAB_AUDIT_LOG = f"""
-    SELECT {_log_columns("Procedure posted.")}, uniq_id, stamp AS charge_id, {t.NOW} AS run_time
+    SELECT {_log_columns("Procedure posted.")}, uniq_id, stamp AS charge_id, {t.NOW} AS run_time,
+           1 AS error_code
     FROM {_TODAYS_LINES}"""
 
 LAB_DRY_RUN_LOG = f"""
     SELECT {_log_columns("TEST RUN: No attempt to insert patient procedure and/or pending charge.")}
-    FROM {_LINES}
+    FROM {BILLING_LINES}
     WHERE service_date = {t.TODAY} - 1 AND enc_location_id = '8fe05b5e-d819-4f21-9141-2c6e491f3049'
 """
 
-LAB_CHARGE_CATCH_UP = f"""
-    SELECT order_test_id, line_nbr, service_date, service AS service_item_id, amount,
-           charged::BIGINT AS pending_charges, true AS stamped
-    FROM {_LINES} WHERE passed AND service_date BETWEEN {t.TODAY} - 6 AND {t.TODAY}"""
-
 LAB_ENCOUNTER_BILLABLE_MERGE = f"""
     SELECT enc_id, if(lines > 0, 'Y', e.billable_ind) AS billable_ind,
            lines IS NOT NULL AND e.billable_ind IS DISTINCT FROM 'Y' AS changed,

@@ -11,11 +11,13 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careloom.session import run_together
@@ -32,6 +34,18 @@ class ConcurrentRunError(RuntimeError):
     """Another run published first, so this one worked from tables that are out of date."""
 
 
+class Fold(NamedTuple):
+    """How the rows of a key become one: for each other column, an order-free SQL aggregate."""
+
+    keys: list[str]
+    aggregates: dict[str, str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        columns = (F.expr(aggregate).alias(name) for name, aggregate in self.aggregates.items())
+        return rows.groupBy(*self.keys).agg(*columns)
+
+
 @dataclass(frozen=True)
 class Change:
     """New rows for one named part of a table, or for the whole table if ``part`` is None."""
@@ -39,6 +53,7 @@ class Change:
     table: str
     rows: DataFrame
     part: str | None
+    fold: Fold | None = None
 
 
 def replace(table: str, rows: DataFrame, part: str | None = None) -> Change:
@@ -51,6 +66,15 @@ def append(table: str, rows: DataFrame) -> Change:
     return Change(table, rows, _APPENDED + uuid.uuid4().hex)
 
 
+def merge(table: str, rows: DataFrame, fold: Fold) -> Change:
+    """Insert and update the keys of ``rows``, writing no others.
+
+    The rows are appended. They are folded with the earlier ones when the table is read, and for
+    good when it is compacted.
+    """
+    return Change(table, fold.apply(rows), _APPENDED + uuid.uuid4().hex, fold)
+
+
 class Warehouse:
     """The output tables under one folder, as they stood when opened, plus own changes."""
 
@@ -72,6 +96,10 @@ class Warehouse:
         """Tell whether a table, or one named part of it, has been published."""
         return table in self._tables and (part is None or part in self._tables[table]["parts"])
 
+    def streams(self) -> list[str]:
+        """The names under which batches have been published."""
+        return list(self._batches)
+
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that a stream has published, or -1."""
         return self._batches.get(stream, -1)
@@ -107,21 +135,31 @@ class Warehouse:
         change.rows.write.parquet(f"{self.folder}/{name}")
         return name
 
-    def publish(self, *changes: Change, batches: Mapping[str, int] | None = None) -> None:
+    def publish(
+        self,
+        *changes: Change,
+        batches: Mapping[str, int] | None = None,
+        check: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    ) -> None:
         """Write all changes side by side, then make them visible in a single step.
 
         A stream names the batch that they come from in ``batches``, to be recorded with them.
+        ``check`` is shown the written rows of each table first, and refuses them by raising.
         """
         if not changes:
             return
         for change in changes:
             self._require_fit(change)
         folders = run_together(self.spark, [partial(self.stage, change) for change in changes])
+        if check is not None:
+            written = (self.spark.read.parquet(f"{self.folder}/{folder}") for folder in folders)
+            check({change.table: rows for change, rows in zip(changes, written)})
         tables = copy.deepcopy(self._tables)
         for change, folder in zip(changes, folders):
             if change.part is None or change.table not in tables:
                 tables[change.table] = {"parts": {}}
             tables[change.table]["schema"] = change.rows.schema.jsonValue()
+            tables[change.table]["fold"] = change.fold
             tables[change.table]["parts"][change.part or "all"] = folder
         self._release(tables, {**self._batches, **(batches or {})})
 
@@ -146,7 +184,9 @@ class Warehouse:
         self._number, self._tables, self._batches = number, tables, batches
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema(table)).parquet(*folders)
+        rows = self.spark.read.schema(self._schema(table)).parquet(*folders)
+        fold = self._tables[table].get("fold")
+        return Fold(*fold).apply(rows) if fold and len(folders) > 1 else rows
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])

@@ -64,13 +64,14 @@ def raise_unbilled_alerts(
     procedures: DataFrame,
     charges: DataFrame,
     warehouse: Warehouse,
+    now: datetime,
     complete_until: datetime | None = None,
 ) -> None:
     """Append an alert for each billable procedure that gets no charge by its ``deadline``.
 
-    Each feed must arrive in order of entry, but either may run ahead. An alert goes out once the
-    charge feed has passed its deadline. A quiet feed passes none, so give ``complete_until`` when
-    all charges entered before that time are known to have arrived.
+    Each feed must arrive in order of entry, but either may run ahead. An alert goes out once both
+    ``now`` and the charge feed have passed its deadline. A quiet feed passes none, so give
+    ``complete_until`` when all charges entered before that time are known to have arrived.
 
     Between batches only the open entries are kept: procedures still waiting, and charges that are
     ahead of the procedure feed. A stream-stream join would instead put every row of both feeds
@@ -85,13 +86,21 @@ def raise_unbilled_alerts(
             original.select(F.col("emr_uniq_id").alias("uniq_id"), entered.alias("billed")),
         ]
     )
-    drain(entries, warehouse, UNBILLED_ALERTS, lambda batch: _settle(batch, warehouse))
-    if complete_until is not None and warehouse.holds(OPEN_ENTRIES):
-        mark = _progress_entry(warehouse, billed=time_literal(complete_until))
-        warehouse.publish(*_settle(mark, warehouse))
+    drain(entries, warehouse, UNBILLED_ALERTS, lambda batch: _settle(batch, warehouse, now))
 
+    # Time passes without a batch, too.
+    mark = _progress_entry(warehouse, billed=time_literal(complete_until or datetime.min))
+    for still_open in warehouse.read_if_held(OPEN_ENTRIES):
+        any_is_due = F.min(_deadline()) < F.least(F.max("billed"), time_literal(now))
+        if complete_until is not None or still_open.agg(any_is_due).first()[0]:
+            warehouse.publish(*_settle(mark, warehouse, now))
 
-def _settle(arrived: DataFrame, warehouse: Warehouse) -> list[Change]:
+
+def _deadline() -> Column:
+    return F.col("charted") + F.make_interval(days=F.lit(BILLING_DAYS))
+
+
+def _settle(arrived: DataFrame, warehouse: Warehouse, now: datetime) -> list[Change]:
     """Match arrived and open entries, giving the new alerts and the entries that stay open.
 
     One open entry, without an id, records how far each feed has come.
@@ -100,16 +109,16 @@ def _settle(arrived: DataFrame, warehouse: Warehouse) -> list[Change]:
     latest = entries.agg(F.max("charted"), F.max("billed")).first()
     charted_until, billed_until = (time_literal(moment or datetime.min) for moment in latest)
 
-    deadline = F.col("charted") + F.make_interval(days=F.lit(BILLING_DAYS))
+    deadline, passed = _deadline(), F.least(billed_until, time_literal(now))
     named = entries.where(F.col("uniq_id").isNotNull())
     waiting = named.where(F.col("charted").isNotNull()).drop("billed")
     charges = named.where(F.col("billed").isNotNull()).select("uniq_id", "billed").distinct()
     settled = _billed_in_time(waiting, charges, deadline)
     unbilled = materialize(waiting.join(settled, "uniq_id", "left_anti"), "unbilled")
 
-    overdue = unbilled.where(deadline < billed_until)
+    overdue = unbilled.where(deadline < passed)
     still_open = [
-        unbilled.where(deadline >= billed_until),
+        unbilled.where(deadline >= passed),
         charges.where(F.col("billed") >= charted_until),
         _progress_entry(warehouse, charted=charted_until, billed=billed_until),
     ]

@@ -2,31 +2,50 @@
 
 from pyspark.sql import DataFrame
 
-from careloom.functions.days import on_days
+from careloom.operators.reshape import stack
+from careloom.plans.labs import outputs
+from careloom.plans.labs.catalog import lab_catalog
 from careloom.plans.labs.job import billing_changes
-from careloom.plans.labs.lines import billing_lines, worklist
-from careloom.plans.labs.outputs import QUARANTINE, STAMPS
+from careloom.plans.labs.lines import billing_lines, is_collected, is_unprocessed, worklist
 from careloom.plans.labs.settings import LabSettings
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Change, Warehouse
+from careloom.sources.warehouse import Change, Warehouse, append, replace
 from careloom.streaming.runner import drain
 
+WAITING = "lab_waiting_tests"
+TRIED = "lab_tried_tests"
+
 
 def bill_arriving_tests(
     tests: DataFrame, chart: Chart, warehouse: Warehouse, settings: LabSettings
 ) -> None:
-    """Put each arriving test of the settings' day through lab billing exactly once.
+    """Put the waiting and then the arriving tests of the settings' day through lab billing.
 
-    The stored stamps and quarantine are the only state: a test that comes again finds itself there
-    and adds nothing. Retrying a quarantined test is left to a batch run on the same warehouse.
+    A test that a run does not stamp, because it is of another day or location, was rehearsed or
+    failed, waits for a later run. A call with the same settings and run time resumes its run, which
+    tries each test once however often it arrives.
     """
-    of_the_day = tests.where(on_days("enc_timestamp", settings.service_date, settings.service_date))
+    catalog, run = lab_catalog(chart, settings), settings.run_name
+
+    def bill(queue: DataFrame) -> tuple[list[Change], DataFrame]:
+        """The changes for some tests, and those of them that go on waiting."""
+        stamps = warehouse.read_if_held(outputs.STAMPS)
+        tried = [warehouse.read(TRIED, run)] if warehouse.holds(TRIED, run) else []
+        work = worklist(chart.with_tables(lab_order_tests=queue), settings, done=stamps + tried)
+        lines = materialize(billing_lines(work, chart, settings, catalog), "lines")
+        unstamped = lines if settings.dry_run else outputs.failures(lines)
+        for stamped in stamps + ([] if settings.dry_run else [outputs.stamps(lines)]):
+            queue = queue.join(stamped, "order_test_id", "left_anti")
+        tried.append(unstamped.where("line_nbr = 1").select("order_test_id"))
+        changes = billing_changes(lines, warehouse, settings)
+        return [*changes, replace(TRIED, stack(tried), run)], queue
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        done = [*warehouse.read_if_held(STAMPS), *warehouse.read_if_held(QUARANTINE)]
-        work = worklist(chart.with_tables(lab_order_tests=batch), settings, done=done)
-        lines = materialize(billing_lines(work, chart, settings), "lines")
-        return billing_changes(lines, warehouse, settings)
+        changes, waiting = bill(batch)
+        return [*changes, append(WAITING, waiting)]
 
-    drain(of_the_day, warehouse, "lab_billing", changes_for)
+    if warehouse.holds(WAITING) and not warehouse.holds(TRIED, run):
+        changes, waiting = bill(warehouse.read(WAITING))
+        warehouse.publish(*changes, replace(WAITING, waiting))
+    drain(tests.where(is_unprocessed() & is_collected()), warehouse, "lab_billing", changes_for)

@@ -4,33 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.days import parse_day
-from careloom.operators.picking import latest_per_key
+from careloom.operators.reshape import stack
 from careloom.plans.panels.assignments import panel_rows
-from careloom.sources.warehouse import Change, Warehouse, replace
-from careloom.streaming.runner import drain, upserted
+from careloom.sources.scratch import materialize
+from careloom.sources.warehouse import Change, Fold, Warehouse, merge, replace
+from careloom.streaming.runner import drain
 
 MEMBERS = "panel_members"
+STARTS = "panel_members_by_start"
 SIZES = "panel_sizes"
 
+_ASSIGNMENT = ("provider_id", "eff_date", "pat_provider_id")
+_NEWEST_WINS = Fold(
+    ["person_id"],
+    {name: f"max_by({name}, (eff_date, pat_provider_id))" for name in _ASSIGNMENT},
+)
+_PATIENTS_ADD_UP = Fold(["provider_id", "eff_date"], {"patients": "sum(patients)"})
+
 
 def update_panel_sizes(assignments: DataFrame, warehouse: Warehouse) -> None:
     """Keep each patient's current provider, and each provider's number of patients, stored.
 
-    A patient's newest open assignment wins. Sizes are recounted from the members and published
-    with them, so a patient is always on exactly one panel and an emptied panel disappears.
+    A patient's newest open assignment wins. A batch looks up only its own patients and stores
+    their moves as changes in the count per provider and start day. The sizes are summed from those
+    counts, so a patient is always on exactly one panel and an emptied panel disappears.
     """
-    current = (
-        panel_rows(assignments)
-        .withColumn("eff_date", parse_day("eff_date"))
-        .select("person_id", "provider_id", "eff_date", "pat_provider_id")
-        .transform(latest_per_key, ["person_id"], ["eff_date", "pat_provider_id"])
-    )
-
-    def changes_for(updates: DataFrame) -> list[Change]:
-        members = upserted(warehouse, MEMBERS, updates, ["person_id"])
-        sizes = members.groupBy("provider_id").agg(
-            F.count("*").alias("patients"), F.max("eff_date").alias("newest_eff_date")
-        )
-        return [replace(MEMBERS, members), replace(SIZES, sizes)]
 
-    drain(current, warehouse, SIZES, changes_for, output_mode="update")
+    def changes_for(batch: DataFrame) -> list[Change]:
+        stored = warehouse.read_if_held(MEMBERS)
+        before = [members.join(batch, "person_id", "left_semi") for members in stored]
+        joining = _NEWEST_WINS.apply(stack([*before, batch])).withColumn("patients", F.lit(1))
+        leaving = (members.withColumn("patients", F.lit(-1)) for members in before)
+        moves = _PATIENTS_ADD_UP.apply(stack([joining, *leaving])).where("patients <> 0")
+        moves = materialize(moves, "moves")
+        sizes = (
+            _PATIENTS_ADD_UP.apply(stack([*warehouse.read_if_held(STARTS), moves]))
+            .where("patients > 0")
+            .groupBy("provider_id")
+            .agg(F.sum("patients").alias("patients"), F.max("eff_date").alias("newest_eff_date"))
+        )
+        return [
+            merge(MEMBERS, batch, _NEWEST_WINS),
+            merge(STARTS, moves, _PATIENTS_ADD_UP),
+            replace(SIZES, sizes),
+        ]
+
+    rows = panel_rows(assignments).withColumn("eff_date", parse_day("eff_date"))
+    drain(rows.select("person_id", *_ASSIGNMENT), warehouse, SIZES, changes_for)

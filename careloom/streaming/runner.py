@@ -1,16 +1,17 @@
 """Reading feeds, and running a stream against a warehouse."""
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from careloom.operators.changes import upsert
 from careloom.session import session_defaults
+from careloom.sources.files import read_text
 from careloom.sources.schemas import SCHEMAS
-from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Change, Warehouse
+from careloom.sources.scratch import temporary_table
+from careloom.sources.warehouse import Change, Warehouse, append, replace
 
-# The state of these jobs has a row per charge or patient, which is too much for the heap.
+# State can have a row per charge, which is too much for the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,20 +41,25 @@ def drain(
 
     Spark saves its progress beside the tables, and after a failure offers the unfinished batch
     again. A batch's number is published with its changes, which tells whether that one was stored.
+    So is the query's id, since a query that lost its progress would count from 0 again.
     """
+    progress = f"{warehouse.folder}/_streams/{name}"
 
     def store(batch: DataFrame, number: int) -> None:
+        own = f"{name}/{json.loads(read_text(warehouse.spark, f'{progress}/metadata'))['id']}"
+        others = {query for query in warehouse.streams() if query.startswith(f"{name}/")} - {own}
+        last_stored = max(warehouse.last_batch(own), warehouse.last_batch(name))
+        if others or number < last_stored:
+            raise RuntimeError(f"the saved progress of {name} is lost or older than its tables")
         # Even a batch that is stored already must be read, since that is what updates the state.
-        arrived = materialize(batch, "batch", warehouse.spark)
-        if number > warehouse.last_batch(name):
-            warehouse.publish(*changes_for(arrived), batches={name: number})
-        elif number < warehouse.last_batch(name):
-            raise RuntimeError(f"the saved progress of {name} is older than its tables")
+        with temporary_table(batch, "batch", warehouse.spark) as arrived:
+            if number > last_stored:
+                warehouse.publish(*changes_for(arrived), batches={own: number})
 
     with session_defaults(stream.sparkSession, STATE_DEFAULTS):
         query = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
+            .option("checkpointLocation", progress)
             .trigger(availableNow=True)
             .foreachBatch(store)
             .start()
@@ -64,6 +70,22 @@ def drain(
         query.stop()
 
 
-def upserted(warehouse: Warehouse, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stored table, or none yet, with a batch of updated rows applied."""
-    return upsert(warehouse.read(table), batch, keys) if warehouse.holds(table) else batch
+def drain_when_due(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    changes_for: Callable[[DataFrame], Sequence[Change]],
+    is_due: Column,
+) -> None:
+    """As ``drain``, but rows wait in a table until a call for which they are due."""
+    waiting = f"{name}_waiting"
+    for held in warehouse.read_if_held(waiting):
+        if not (due := held.where(is_due)).isEmpty():
+            warehouse.publish(*changes_for(due), replace(waiting, held.where(~is_due)))
+
+    def changes_for_due(batch: DataFrame) -> list[Change]:
+        early = batch.where(~is_due)
+        kept = [] if early.isEmpty() else [append(waiting, early)]
+        return [*changes_for(batch.where(is_due)), *kept]
+
+    drain(stream, warehouse, name, changes_for_due)

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.changes import in_range_of
+from careloom.functions.codes import holds
+from careloom.functions.days import time_literal
+from careloom.operators.changes import on_days_of
 from careloom.operators.reshape import stack
 from careloom.plans.measure.follow_up import behavioural_bookings
-from careloom.plans.measure.screenings import by_recency, score_screenings
+from careloom.plans.measure.screenings import score_screenings
 from careloom.sources.chart import Chart
-from careloom.sources.warehouse import Change, Warehouse, append, replace
-from careloom.streaming.runner import drain, upserted
+from careloom.sources.warehouse import Change, Fold, Warehouse, append, merge
+from careloom.streaming.runner import drain_when_due
 
 STATUS = "screening_status"
 BOOKINGS = "follow_up_bookings"
@@ -19,35 +21,30 @@ SEEN = "follow_up_booking_inputs"
 
 _PATIENT_DAY = ["person_id", "screen_date"]
 
+_LATEST = ("enc_id", "enc_timestamp", "screen_date", "positive")
+_STATUS_FOLD = Fold(
+    ["person_id"],
+    {name: f"max_by({name}, (enc_timestamp, enc_id))" for name in _LATEST}
+    | {"screenings": "sum(screenings)", "first_positive_date": "min(first_positive_date)"},
+)
+
 
 def update_screening_status(encounters: DataFrame, warehouse: Warehouse, now: datetime) -> None:
     """Keep one row per screened patient: the latest screening, a count and the first positive.
 
-    All three are order-free aggregates, so an old screening that arrives late is counted and yet
-    never displaces a newer one.
+    All three are order-free aggregates, so a batch writes only its own patients, and an old
+    screening that arrives late is counted and yet never displaces a newer one. A screening dated
+    after ``now`` waits for a later call.
     """
-    status = (
-        score_screenings(encounters, now)
-        .groupBy("person_id")
-        .agg(
-            F.max(by_recency()).alias("latest"),
-            F.count("*").alias("screenings"),
-            F.min(F.when(F.col("positive"), F.col("screen_date"))).alias("first_positive_date"),
-        )
-        .select(
-            "person_id",
-            "latest.enc_id",
-            "latest.screen_date",
-            "latest.positive",
-            "screenings",
-            "first_positive_date",
-        )
+    first_positive = F.when(F.col("positive"), F.col("screen_date")).alias("first_positive_date")
+    scored = score_screenings(encounters, datetime.max).select(
+        "person_id", *_LATEST, F.lit(1).alias("screenings"), first_positive
     )
 
-    def changes_for(updates: DataFrame) -> list[Change]:
-        return [replace(STATUS, upserted(warehouse, STATUS, updates, ["person_id"]))]
+    def changes_for(due: DataFrame) -> list[Change]:
+        return [merge(STATUS, due, _STATUS_FOLD)]
 
-    drain(status, warehouse, STATUS, changes_for, output_mode="update")
+    drain_when_due(scored, warehouse, STATUS, changes_for, _has_happened(now))
 
 
 def match_follow_up_bookings(
@@ -60,19 +57,26 @@ def match_follow_up_bookings(
     """Append each pair of a positive screening and a behavioural appointment booked that day.
 
     Either may arrive first and by any distance, so both are kept for good; they are a small share
-    of their feeds. They are kept in a table, of which a batch reads only its own range of days. A
-    stream-stream join would put all rows of one patient and day through a single task.
+    of their feeds. They are kept in a table, of which a batch reads only its own days. A
+    stream-stream join would put all rows of one patient and day through a single task. A
+    screening dated after ``now`` waits for a later call.
     """
-    positives = score_screenings(encounters, now).where("positive").select("enc_id", *_PATIENT_DAY)
+    scored = score_screenings(encounters, datetime.max)
+    positives = scored.where("positive").select("enc_id", *_PATIENT_DAY, "enc_timestamp")
     bookings = behavioural_bookings(appointments, chart)
     arrivals = stack([positives, bookings.withColumnRenamed("booked_on", "screen_date")])
 
-    def changes_for(new: DataFrame) -> list[Change]:
-        earlier = [in_range_of(seen, new, "screen_date") for seen in warehouse.read_if_held(SEEN)]
+    def changes_for(due: DataFrame) -> list[Change]:
+        new = due.drop("enc_timestamp")
+        earlier = [on_days_of(seen, new, "screen_date") for seen in warehouse.read_if_held(SEEN)]
         pairs = [_pairs(new, stack([*earlier, new])), *(_pairs(old, new) for old in earlier)]
         return [append(BOOKINGS, stack(pairs)), append(SEEN, new)]
 
-    drain(arrivals, warehouse, BOOKINGS, changes_for)
+    drain_when_due(arrivals, warehouse, BOOKINGS, changes_for, _has_happened(now))
+
+
+def _has_happened(now: datetime) -> Column:
+    return ~holds(F.col("enc_timestamp") > time_literal(now))
 
 
 def _pairs(with_screenings: DataFrame, with_bookings: DataFrame) -> DataFrame:

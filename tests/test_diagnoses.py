@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from careloom.plans.diagnoses.tables import REGISTERED_RECORDS, update_registry
+from careloom.plans.diagnoses.tables import REGISTERED_RECORDS, REGISTRY, update_registry
 from tests.building import rows_of
 from tests.failing import FailingWarehouse, Stopped
 
@@ -45,3 +45,5 @@ def test_registry_counts_each_record_once_whenever_it_arrives(chart_of, warehous
             (1, "B", may, may, 1),
             (1, "C", may, may, 1),
         ]
+    last_written = warehouse.spark.read.parquet(warehouse.folders(REGISTRY)[-1])
+    assert rows_of(last_written, "code") == [("A",), ("C",)]

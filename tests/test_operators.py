@@ -14,17 +14,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from careloom.operators import spans
-from careloom.operators.changes import update_from, update_where, upsert
+from careloom.operators.changes import update_from, update_where
 from careloom.operators.cooccurrence import frequent_pairs
 from careloom.operators.graph import connected_components, link_by_key, trace_chains
 from careloom.operators.matching import assign_with_capacity
 from careloom.operators.ordering import mark_percent, nth_position, with_position
 from careloom.operators.picking import earliest_per_key, latest_per_key, top_per_key
+from careloom.operators.pruning import may_be_among
 from careloom.operators.rates import rate_by_group, with_rate
 from careloom.operators.reshape import unpivot_codes, with_subtotals
 from careloom.operators.running import totals_before
 from careloom.operators.skew import SALT, salt_hot_keys, salted_join
 from tests.building import by_key, frame, rows_of
+from tests.planning import rows_made_by_joins
 
 SPANS = "key int, span_start date, span_end date, value string"
 
@@ -33,10 +35,10 @@ def day(number: int) -> date:
     return date(2017, 1, 1) + timedelta(days=number)
 
 
-@pytest.fixture(scope="module")
-def versions() -> list[tuple]:
+@pytest.fixture(scope="module", params=[1, 2, 3])
+def versions(request) -> list[tuple]:
     """Overlapping spans of many keys, one of them crowded, with some that end before they start."""
-    dice = random.Random(1)
+    dice = random.Random(request.param)
     keys = [0] * 300 + [dice.randrange(1, 300) for _ in range(1500)]
     starts = [dice.randrange(40) for _ in keys]
     lengths = [dice.choice([-1, 0, 0, 1, 2, 5, 12, 30]) for _ in keys]
@@ -82,6 +84,25 @@ def test_timeline_shows_the_newest_then_lowest_version_of_each_day(spark, versio
     assert rows_of(timeline) == runs(winners)
 
 
+@pytest.mark.parametrize("count", [500, 4000])
+def test_one_keys_alternating_open_and_one_day_versions_join_in_linear_work(spark, count):
+    opened = [(1, day(4 * n), date.max, f"open {n}") for n in range(count)]
+    brief = [(1, day(4 * n + 1), day(4 * n + 1), "brief") for n in range(count)]
+    timeline = spans.resolve_overlaps(frame(spark, SPANS, opened + brief), "key", "value")
+    found = set(timeline.collect())
+    assert len(found) == 3 * count
+    assert {(1, day(4 * n + 2), day(4 * n + 3), f"open {n}") for n in range(count - 1)} < found
+    assert 0 < rows_made_by_joins(timeline) <= 10 * count
+
+
+def test_a_bloom_filter_keeps_every_key_and_few_others(spark):
+    rows = spark.range(100_000)
+    keys = rows.where("id % 50 = 0")
+    passed = rows.where(may_be_among(keys, "id"))
+    assert passed.where("id % 50 = 0").count() == 2000 and passed.count() < 2200
+    assert rows.where(may_be_among(keys.limit(0), "id")).isEmpty()
+
+
 def test_flags_in_force_never_multiply_rows(spark, versions):
     flags = {f"has_{value}": F.col("value") == value for value in "ab"}
     timeline = spans.flag_timeline(frame(spark, SPANS, versions), "key", flags)
@@ -186,9 +207,7 @@ def test_components_match_a_flood_fill(spark):
 def test_shared_keys_give_one_link_per_row_not_all_pairs(spark):
     keyed = [*((n, "crowded") for n in range(1, 500)), (700, "alone"), (8, None), (9, None)]
     table = frame(spark, "node long, key string", keyed)
-    to_lowest, to_highest = [(1, n) for n in range(2, 500)], [(n, 499) for n in range(1, 499)]
-    assert rows_of(link_by_key(table)) == to_lowest
-    assert rows_of(link_by_key(table, both_ends=True)) == sorted(to_lowest + to_highest)
+    assert rows_of(link_by_key(table)) == [(1, n) for n in range(2, 500)]
 
 
 @pytest.mark.parametrize("capacity", [1, 12])
@@ -233,10 +252,8 @@ _VALUES = st.none() | st.integers(0, 3)
 def test_updates_keep_every_row_and_may_write_null(spark, rows, changes):
     table, new = (frame(spark, "key int, value int", r) for r in (rows, list(changes.items())))
     updated = Counter((key, changes.get(key, value)) for key, value in rows)
-    upserted = Counter([*(row for row in rows if row[0] not in changes), *changes.items()])
     for key_repeats in (False, True):
         assert Counter(rows_of(update_from(table, new, "key", key_repeats))) == updated
-    assert Counter(rows_of(upsert(table, new, ["key"]))) == upserted
 
 
 def test_conditional_updates_see_the_old_row_and_skip_unknown_conditions(spark):

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from careloom import Chart
 from careloom.sources.delimited import DAMAGED_LINE, read_delimited, write_delimited
 from careloom.sources.schemas import SCHEMAS, SchemaError
-from careloom.sources.scratch import materialize, scratch_folder
+from careloom.sources.scratch import materialize, scratch_folder, temporary_table
 from careloom.sources.warehouse import ConcurrentRunError, append, replace
 from tests.building import frame, rows_of
 from tests.comparing import data_folder
@@ -91,9 +92,17 @@ def test_scratch_tables_lie_in_the_configured_folder(spark, tmp_path):
     assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
 
 
-def test_scratch_tables_leave_the_callers_checkpoint_folder_unset(spark):
-    materialize(spark.range(3), "numbers")
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_a_local_session_without_a_shared_folder_keeps_its_checkpoint_setting(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(scratch_folder(session, "anything")).is_dir()
+
+
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3), "numbers") as stored:
+        files = [Path(urlparse(name).path) for name in stored.inputFiles()]
+        assert stored.count() == 3 and all(file.exists() for file in files)
+    assert not files[0].parents[1].exists() and files[0].parents[2].exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

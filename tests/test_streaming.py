@@ -1,7 +1,10 @@
 """The streams, fed in awkward orders and stopped in the middle of a batch."""
 
+import shutil
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 from careloom import Warehouse
 from careloom.plans.extract import NOW
 from careloom.plans.labs import outputs
-from careloom.plans.labs.job import run_lab_billing, stored_lines
+from careloom.plans.labs.job import run_lab_billing, run_ledger, stored_lines
 from careloom.plans.labs.queries import STANDARD
 from careloom.sources.warehouse import append
-from careloom.streaming import billing, panels, screenings
+from careloom.streaming import billing, labs, panels, screenings
 from careloom.streaming.labs import bill_arriving_tests
 from careloom.streaming.runner import open_feed
 from tests.building import arrow_table, rows_of
@@ -76,6 +79,21 @@ def test_losing_the_saved_progress_stops_the_stream(warehouse, tmp_path):
         billing.update_daily_totals(feed.stream, warehouse)
 
 
+def test_losing_the_saved_progress_after_the_first_batch_stops_it_too(warehouse, tmp_path):
+    feed = Feed(warehouse, tmp_path, "patient_encounter")
+    feed.deliver(screening(1, 1, 1, "negative"))
+    screenings.update_screening_status(feed.stream, warehouse, NOW)
+    without_progress = shutil.ignore_patterns("_streams")
+    copy = shutil.copytree(warehouse.folder, tmp_path / "copy", ignore=without_progress)
+    feed.deliver(screening(2, 2, 1, "negative"))
+    with pytest.raises(StreamingQueryException, match="is lost"):
+        screenings.update_screening_status(feed.stream, Warehouse(warehouse.spark, str(copy)), NOW)
+
+
+def rows_written_last(warehouse: Warehouse, table: str) -> int:
+    return warehouse.spark.read.parquet(warehouse.folders(table)[-1]).count()
+
+
 def screening(enc_id: int, person_id: int, month: int, score: str) -> dict:
     ids = {"enc_id": enc_id, "person_id": person_id}
     return ids | {"enc_timestamp": datetime(2017, month, 1, 9), "screening": {"txt_score": score}}
@@ -89,12 +107,28 @@ def test_an_old_screening_that_arrives_late_does_not_replace_a_newer_one(warehou
     feed.deliver(screening(1, 1, 6, "negative"), screening(2, 2, 2, "negative"))
     job(warehouse)
     feed.deliver(screening(3, 1, 1, "positive"), screening(4, 3, 1, " "))
-    assert rows_of(run_with_a_replay(job, warehouse).read(screenings.STATUS)) == [
+    status = run_with_a_replay(job, warehouse).read(screenings.STATUS)
+    assert rows_of(status.drop("enc_timestamp")) == [
         (1, 1, date(2017, 6, 1), False, 2, date(2017, 1, 1)),
         (2, 2, date(2017, 2, 1), False, 1, None),
     ]
 
 
+def test_a_batch_writes_only_its_patients_and_a_future_screening_waits(warehouse, tmp_path):
+    def counts(now: datetime) -> list[tuple]:
+        screenings.update_screening_status(feed.stream, warehouse, now)
+        return rows_of(warehouse.read(screenings.STATUS).where("screenings > 1"), "person_id")
+
+    feed = Feed(warehouse, tmp_path, "patient_encounter")
+    feed.deliver(*(screening(n, n, 1, "negative") for n in range(50)))
+    feed.deliver(screening(100, 7, 2, "positive"), screening(101, 8, 9, "positive"))
+    assert counts(datetime(2017, 9, 1, 9) - TICK) == [(7,)]
+    assert rows_written_last(warehouse, screenings.STATUS) == 1
+    assert counts(datetime(2017, 9, 1, 9)) == [(7,), (8,)]
+    warehouse.compact()
+    assert counts(NOW) == [(7,), (8,)] and rows_written_last(warehouse, screenings.STATUS) == 50
+
+
 def test_bookings_match_whichever_side_comes_first(chart_of, warehouse, tmp_path):
     def booking(appt_id, person_id, event_id="therapy"):
         row = {"appt_id": appt_id, "person_id": person_id, "event_id": event_id, "delete_ind": "N"}
@@ -131,6 +165,9 @@ def test_a_better_assignment_moves_the_patient_and_empties_a_panel(warehouse, tm
     feed.deliver(assignment("d", 1, "y", "20170601"), assignment("e", 3, "y", "junk"), worse)
     sizes = run_with_a_replay(job, warehouse).read(panels.SIZES)
     assert rows_of(sizes) == [("x", 1, date(2015, 1, 1)), ("y", 2, date(2017, 6, 1))]
+    feed.deliver(assignment("f", 4, "x", "20160101"))
+    job(warehouse := reopened(warehouse))
+    assert {rows_written_last(warehouse, name) for name in (panels.MEMBERS, panels.STARTS)} == {1}
 
 
 def procedure(name: str, entered: datetime, amount: int = 5) -> dict:
@@ -148,14 +185,15 @@ def test_deadlines_are_exact_on_every_day_of_the_year(warehouse, tmp_path):
     charges = Feed(warehouse, tmp_path, "charges")
     procedures.deliver(*(procedure(f"{kind} {day}", day) for day in days for kind in delays))
     charges.deliver(*(bill(f"{kind} {day}", day + delays[kind]) for day in days for kind in delays))
-    billing.raise_unbilled_alerts(procedures.stream, charges.stream, warehouse, NOW)
+    billing.raise_unbilled_alerts(procedures.stream, charges.stream, warehouse, NOW, NOW)
     alerts = rows_of(warehouse.read(billing.UNBILLED_ALERTS), "uniq_id")
     assert alerts == [(f"late {day}",) for day in days]
 
 
 def test_alerts_wait_for_the_slower_feed_and_go_out_when_feeds_fall_quiet(warehouse, tmp_path):
     def job(warehouse, complete_until=None):
-        billing.raise_unbilled_alerts(procedures.stream, charges.stream, warehouse, complete_until)
+        feeds = procedures.stream, charges.stream
+        billing.raise_unbilled_alerts(*feeds, warehouse, NOW, complete_until)
 
     def alerts():
         return rows_of(reopened(warehouse).read(billing.UNBILLED_ALERTS), "uniq_id", "deadline")
@@ -184,6 +222,40 @@ def test_alerts_wait_for_the_slower_feed_and_go_out_when_feeds_fall_quiet(wareho
     ]
 
 
+def test_a_charge_from_the_future_raises_no_alert_before_its_time(warehouse, tmp_path):
+    procedures = Feed(warehouse, tmp_path, "patient_procedure")
+    charges = Feed(warehouse, tmp_path, "charges")
+    procedures.deliver(procedure("recent", NOW - timedelta(days=7)))
+    charges.deliver(bill("other", datetime(2018, 2, 1)))
+    for now, expected in ((NOW, []), (NOW + TICK, [("recent",)])):
+        billing.raise_unbilled_alerts(procedures.stream, charges.stream, warehouse, now)
+        assert rows_of(warehouse.read(billing.UNBILLED_ALERTS), "uniq_id") == expected
+
+
+def test_skipped_rehearsed_and_failed_tests_wait_for_later_runs(chart_of, warehouse, tmp_path):
+    yesterday = {"enc_timestamp": datetime(2018, 1, 14, 9)}
+    tables = lab_tables([{}, yesterday, {"test_code_id": "EMPTY"}])
+    feed = Feed(warehouse, tmp_path, "lab_order_tests")
+    for _ in range(2):
+        feed.deliver(*tables["lab_order_tests"])
+    switches = [{"dry_run": True}, {"logging": False}, {"day_offset": -1}, {}]
+    with patch.object(labs, "lab_catalog", wraps=labs.lab_catalog) as build_catalog:
+        for minute, chosen in enumerate(switches):
+            settings = replace(STANDARD, run_time=NOW.replace(minute=minute), **chosen)
+            bill_arriving_tests(feed.stream, chart_of(**tables), warehouse, settings)
+    assert build_catalog.call_count == len(switches)
+
+    shown = "minute(run_time)", "order_test_id", "error", "error_code", "practice_id", "charged"
+    assert sorted(run_ledger(warehouse).selectExpr(*shown).collect()) == [
+        (0, 0, None, 1, None, False),
+        (0, 2, "empty_bundle", 1, None, False),
+        (1, 0, None, None, "0001", True),
+        (2, 1, None, 1, "0001", True),
+        (3, 2, "empty_bundle", 1, None, False),
+    ]
+    assert set(rows_of(warehouse.read(labs.WAITING), "order_test_id")) == {(2,)}
+
+
 def test_streamed_lab_billing_equals_the_batch_run(spark, chart_of, warehouse, tmp_path):
     def job(warehouse):
         bill_arriving_tests(feed.stream, chart, warehouse, STANDARD)
