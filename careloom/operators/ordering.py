@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careloom.operators.skew import salted_join
 from careloom.sources.scratch import materialize
 
 
@@ -30,6 +31,16 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.withColumn("position", position).drop(*local)
 
 
+def with_position_in_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``position`` from 1 within each group of non-null ``keys``, however large one is."""
+    placed = with_position(rows, [*keys, *order])
+    firsts = placed.groupBy(*keys).agg(F.min("position").alias("_first"))
+    joined = salted_join(placed, firsts, keys, row_id="position")
+    return joined.withColumn("position", F.col("position") - F.col("_first") + 1).drop("_first")
+
+
 def mark_percent(rows: DataFrame, key: str, percent: Decimal | float) -> DataFrame:
     """Add ``taken``, true for exactly ``percent`` of the rows, rounded up, and their ``position``.
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.plans.identity.clusters import duplicate_clusters
 from careloom.plans.identity.fuzzy import probable_duplicates
+from careloom.plans.identity.merging import chart_sizes, merge_patient_records
 from careloom.sources.chart import Chart
+from careloom.sources.warehouse import Warehouse
 
 
 def duplicate_patient_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +17,10 @@ def duplicate_patient_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_patient_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Score pairs of records that are probably one patient, for staff to confirm and merge."""
     return probable_duplicates(Chart.from_folder(spark, folder))
+
+
+def patient_record_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold each patient's duplicate records into one chart, and count what every chart holds."""
+    warehouse = Warehouse.scratch(spark)
+    merge_patient_records(Chart.from_folder(spark, folder), warehouse)
+    return chart_sizes(warehouse)

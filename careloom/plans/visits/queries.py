@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.plans.extract import TODAY
-from careloom.plans.visits import attendance, sketches
+from careloom.plans.visits import attendance, capture, sketches
 from careloom.sources.chart import Chart
 from careloom.sources.warehouse import Warehouse
 
@@ -20,6 +20,11 @@ def behavioural_care_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return attendance.behavioural_episodes(Chart.from_folder(spark, folder), TODAY)
 
 
+def visit_charge_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace kept appointments and visits to their charges, to find care that went unbilled."""
+    return capture.charge_capture(Chart.from_folder(spark, folder), TODAY)
+
+
 def approx_patient_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store mergeable visit summaries, and estimate patients by location and month from them."""
     warehouse = Warehouse.scratch(spark)

@@ -40,3 +40,25 @@ EXACT_ACTIVE_PATIENTS = f"""
     FROM {t.MEDICAL_VISITS} JOIN {t.month_starts("2016-01-01", "2018-01-01")}
         ON enc_timestamp >= month_start - INTERVAL 24 MONTH AND enc_timestamp < month_start
     WHERE rendering_provider_id IS NOT NULL GROUP BY 1, 2"""
+
+VISIT_CHARGE_CAPTURE = f"""
+    WITH kept AS (
+        SELECT person_id, {t.day("appt_date")} AS visit_date, appt_id,
+               row_number() OVER (PARTITION BY person_id, visit_date
+                                  ORDER BY begintime NULLS LAST, appt_id) AS place
+        FROM appointments
+        WHERE {t.IS_STANDING} AND appt_kept_ind = 'Y' AND person_id IS NOT NULL
+          AND visit_date < {t.TODAY}),
+    seen AS (
+        SELECT person_id, enc_timestamp::DATE AS visit_date, enc_id, billable_ind,
+               row_number() OVER (PARTITION BY person_id, visit_date
+                                  ORDER BY enc_timestamp, enc_id) AS place
+        FROM patient_encounter WHERE visit_date < {t.TODAY}),
+    billed AS (SELECT source_id, count(*) AS lines, sum(amt) AS net FROM {t.CHARGES} GROUP BY 1)
+    SELECT person_id, visit_date, place::INT AS visit_nbr, appt_id, enc_id,
+           coalesce(lines, 0) AS charges, coalesce(net, 0)::DECIMAL(29, 2) AS net_amount,
+           CASE WHEN enc_id IS NULL THEN 'no_encounter' WHEN net > 0 THEN 'billed'
+                WHEN lines > 0 THEN 'nothing_due' WHEN billable_ind = 'Y' THEN 'missing_charge'
+                ELSE 'not_billable' END AS finding
+    FROM kept FULL JOIN seen USING (person_id, visit_date, place)
+    LEFT JOIN billed ON source_id = enc_id"""

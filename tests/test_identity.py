@@ -1,11 +1,17 @@
-"""Exact clusters of duplicate patients, and the accuracy of fuzzy matching on planted slips."""
+"""Exact clusters of duplicate patients, their merging, and fuzzy matching on planted slips."""
 
 import random
 from datetime import date, timedelta
+from itertools import combinations
+from unittest.mock import patch
 
+import pytest
+
+from careloom.plans.identity import merging
 from careloom.plans.identity.clusters import duplicate_clusters
 from careloom.plans.identity.fuzzy import probable_duplicates
 from tests.building import by_key, rows_of
+from tests.failing import reopened
 
 FIELDS = ("first_name", "last_name", "date_of_birth", "med_rec_nbr")
 
@@ -81,3 +87,69 @@ def test_a_shared_clinic_strengthens_a_match(chart_of):
     assert evidence == {0: ("birth|first|site", "last", 1), 2: ("birth|first", "last", 1)}
     weights = by_key(pairs, "person_id_a", "match_weight")
     assert weights[0] > weights[2]
+
+
+def test_all_pairs_of_a_block_are_scored_whatever_their_ids(chart_of):
+    def weights(records: list[tuple]) -> dict:
+        pairs = probable_duplicates(chart_of(person=persons(records)), min_score=0)
+        rows = rows_of(pairs, "name_a", "name_b", "match_weight")
+        return {frozenset(names): weight for *names, weight in rows}
+
+    surnames = ["Anderson", "Andersen", "Andersan", "Andersun"]
+    records = [("John", surname, "19800101") for surname in [*surnames, "Anderson"]]
+    names = [f"{surname}, John" for surname in surnames]
+    found = weights(records)
+    assert found.keys() == {frozenset(names[:1]), *map(frozenset, combinations(names, 2))}
+    assert found == weights(records[3::-1] + records[4:])
+
+
+def test_placeholders_form_no_candidate_pairs(spark, chart_of):
+    nameless = [("Unknown", "Unknown", "19000101", str(n + 1)) for n in range(3000)]
+    unnumbered = [(None, "abcdefghij"[n % 10] * (n // 10 + 1), None, "99999") for n in range(600)]
+    pairs = probable_duplicates(chart_of(person=persons(nameless + unnumbered)))
+    assert spark.read.parquet(*pairs.inputFiles()).isEmpty()
+
+
+@pytest.fixture
+def duplicated_chart(chart_of):
+    policy = {"payer_id": "same"}
+    return chart_of(
+        person=[
+            {"person_id": 3, "med_rec_nbr": "07", "policies": [{"payer_id": "last"}, policy]},
+            {"person_id": 1, "med_rec_nbr": "7", "first_name": " own "},
+            {"person_id": 2, "med_rec_nbr": "007", "first_name": "x", "policies": [policy, None]},
+            {"person_id": 4},
+        ],
+        charges=[{"charge_id": n % 3, "person_id": n % 3 + 1, "amt": 5} for n in range(5)],
+        appointments=[{"appt_id": n, "person_id": who} for n, who in enumerate([None, 99, 3, 4])],
+    )
+
+
+def test_a_merge_moves_every_row_and_a_second_changes_nothing(duplicated_chart, warehouse):
+    def stored() -> dict:
+        tables = ("person", "charges", "appointments", merging.RETIRED)
+        return {table: sorted(map(str, warehouse.read(table).collect())) for table in tables}
+
+    merging.merge_patient_records(duplicated_chart, warehouse)
+    assert rows_of(merging.chart_sizes(warehouse)) == [
+        (1, 3, 4, 0, 0, 0, 0, 5, 0, 1, 0, 0),
+        (4, 1, 0, 0, 0, 0, 0, 0, 0, 1, 0, 0),
+    ]
+    assert by_key(warehouse.read("person"), "person_id", "first_name", "policies.payer_id") == {
+        1: (" own ", ["same", None, "last", "same"]),
+        4: (None, None),
+    }
+    owners = by_key(warehouse.read("appointments"), "appt_id", "person_id")
+    assert owners == {0: None, 1: 99, 2: 1, 3: 4}
+    assert by_key(warehouse.read(merging.RETIRED), "person_id", "master_person_id") == {2: 1, 3: 1}
+    before = stored()
+    merging.merge_patient_records(duplicated_chart.updated_from(warehouse), warehouse)
+    assert stored() == before
+
+
+@pytest.mark.parametrize("fault", [lambda rows, _: rows, lambda rows, _: rows.limit(0)])
+def test_a_merge_that_fails_its_check_publishes_nothing(duplicated_chart, warehouse, fault):
+    with patch.object(merging, "_moved", fault):
+        with pytest.raises(merging.MergeCheckError, match="damage appointments, charges$"):
+            merging.merge_patient_records(duplicated_chart, warehouse)
+    assert not reopened(warehouse).holds("person")
