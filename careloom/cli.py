@@ -20,13 +20,15 @@ from careloom.plans.eligibility.settings import (
     EligibilitySettings,
     IncomeSchedule,
 )
+from careloom.plans.identity.merging import merge_patient_records
 from careloom.plans.labs import job as labs
 from careloom.plans.labs.settings import LabSettings
 from careloom.plans.measure.job import run_screening_measure
+from careloom.plans.measure.remission import run_remission_measure
 from careloom.plans.measure.settings import MeasureSettings
 from careloom.plans.medications.supply import with_days_supply
 from careloom.plans.notes.fields import with_tagged_fields
-from careloom.plans.panels.job import run_panel_transfer
+from careloom.plans.panels.job import require_listed_as_provider, run_panel_transfer
 from careloom.plans.panels.settings import TransferSettings
 from careloom.plans.standard import standard_runs
 from careloom.sources.delimited import write_delimited
@@ -67,6 +69,14 @@ def _measure(spark: SparkSession, options: Namespace) -> None:
     detail.groupBy("measure_details").count().show(truncate=False)
 
 
+def _remission(spark: SparkSession, options: Namespace) -> None:
+    """Compute the depression remission measure and file it in the detail table."""
+    chart, warehouse = _chart(spark, options), _warehouse(spark, options)
+    period = options.first_day, options.last_day
+    found = run_remission_measure(chart, warehouse, period, options.report_year, options.run_time)
+    found.groupBy("measure_details").count().show()
+
+
 def _eligibility(spark: SparkSession, options: Namespace) -> None:
     """Write the safety-net outreach report, in calling order."""
     settings = EligibilitySettings(
@@ -82,9 +92,7 @@ def _eligibility(spark: SparkSession, options: Namespace) -> None:
 def _lab_billing(spark: SparkSession, options: Namespace) -> None:
     """Turn collected lab tests into procedures and pending charges."""
     chart, warehouse = _chart(spark, options), _warehouse(spark, options)
-    settings = LabSettings(
-        options.run_time, options.day_offset, options.location, options.dry_run, options.logging
-    )
+    settings = _lab_settings(options)
     if options.catch_up_from is None:
         lines = labs.run_lab_billing(chart, warehouse, settings)
     else:
@@ -98,6 +106,18 @@ def _lab_merge(spark: SparkSession, options: Namespace) -> None:
     labs.merge_billing(_chart(spark, options), _warehouse(spark, options), *tables)
 
 
+def _lab_ledger(spark: SparkSession, options: Namespace) -> None:
+    """Write what each billing run logged, posted and charged."""
+    _write(labs.run_ledger(_warehouse(spark, options)), options)
+
+
+def _merge_patients(spark: SparkSession, options: Namespace) -> None:
+    """Fold duplicate person records into one chart, and move their rows to it."""
+    chart, warehouse = _chart(spark, options), _warehouse(spark, options)
+    current = chart if options.fresh_source else chart.updated_from(warehouse)
+    merge_patient_records(current, warehouse)
+
+
 def _panel_transfer(spark: SparkSession, options: Namespace) -> None:
     """Move patients between primary-care providers, keeping the history."""
     chart, warehouse = _chart(spark, options), _warehouse(spark, options)
@@ -109,7 +129,10 @@ def _panel_transfer(spark: SparkSession, options: Namespace) -> None:
         options.percent,
         options.stop_date,
         options.keep_unassigned,
+        options.run_id,
     )
+    if options.new_provider is not None:
+        require_listed_as_provider(chart, options.new_provider)
     current = chart if options.fresh_source else chart.updated_from(warehouse)
     run_panel_transfer(current, warehouse, settings).counts.show()
 
@@ -154,12 +177,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
     match options.name:
         case "lab-billing":
-            bill_arriving_tests(feed("lab_order_tests"), chart, warehouse, LabSettings(now))
+            bill_arriving_tests(feed("lab_order_tests"), chart, warehouse, _lab_settings(options))
         case "daily-totals":
             update_daily_totals(feed("charges"), warehouse)
         case "unbilled-alerts":
             feeds = feed("patient_procedure"), feed("charges")
-            raise_unbilled_alerts(*feeds, warehouse, options.complete_until)
+            raise_unbilled_alerts(*feeds, warehouse, now, options.complete_until)
         case "screening-status":
             update_screening_status(feed("patient_encounter"), warehouse, now)
         case "follow-up-bookings":
@@ -191,6 +214,12 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
 
+def _lab_settings(options: Namespace) -> LabSettings:
+    return LabSettings(
+        options.run_time, options.day_offset, options.location, options.dry_run, options.logging
+    )
+
+
 def _write(rows: DataFrame, options: Namespace) -> None:
     if options.format == "csv":
         write_delimited(rows, options.output)
@@ -203,7 +232,9 @@ def _tagged_fields(text: str) -> dict[str, TaggedField]:
 
 
 def _parser() -> ArgumentParser:
-    source, stored, timed, output = (ArgumentParser(add_help=False) for _ in range(4))
+    source, stored, timed, output, lab, rewriting = (
+        ArgumentParser(add_help=False) for _ in range(6)
+    )
     tables = source.add_mutually_exclusive_group(required=True)
     tables.add_argument("--source", help="folder with one <table>.parquet per source table")
     tables.add_argument("--database", help="catalog database that holds the source tables")
@@ -211,6 +242,14 @@ def _parser() -> ArgumentParser:
     timed.add_argument("--run-time", required=True, help="the time that counts as now", **_TIME)
     output.add_argument("--output", required=True, help="a folder that does not exist yet")
     output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    switch = lab.add_argument_group("lab billing").add_argument
+    switch("--day-offset", type=int, default=0, help="-1 bills yesterday's tests")
+    switch("--location", help="default: all")
+    switch("--dry-run", action="store_true", help="post nothing, and only write the audit log")
+    switch("--logging", action=argparse.BooleanOptionalAction, default=True)
+    rewriting.add_argument(
+        "--fresh-source", action="store_true", help="the source holds all earlier runs' changes"
+    )
 
     parser = ArgumentParser(prog="careloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -225,6 +264,11 @@ def _parser() -> ArgumentParser:
     option("--report-year", type=int, help="default: the year of the period start")
     option("--report-type", help="default: fqhc")
 
+    option = command("remission", _remission, source, stored, timed).add_argument
+    option("--first-day", required=True, help="first day of the index period", **_DAY)
+    option("--last-day", required=True, help="last day of the index period", **_DAY)
+    option("--report-year", required=True, type=int)
+
     option = command("eligibility", _eligibility, source, timed, output).add_argument
     option("--first-day", required=True, help="first appointment day", **_DAY)
     option("--last-day", required=True, help="last appointment day", **_DAY)
@@ -232,23 +276,22 @@ def _parser() -> ArgumentParser:
     option("--per-extra-member", type=int, default=POVERTY_GUIDELINES.per_extra_member)
     option("--location", help="default: all")
 
-    option = command("lab-billing", _lab_billing, source, stored, timed).add_argument
-    option("--day-offset", type=int, default=0, help="-1 bills yesterday's tests")
+    option = command("lab-billing", _lab_billing, source, stored, timed, lab).add_argument
     option("--catch-up-from", type=int, metavar="OFFSET", help="bill every day from this one on")
-    option("--location", help="default: all")
-    option("--dry-run", action="store_true", help="write nothing but the audit log")
-    option("--logging", action=argparse.BooleanOptionalAction, default=True)
 
     command("lab-merge", _lab_merge, source, stored)
+    command("lab-ledger", _lab_ledger, stored, output)
+    command("merge-patients", _merge_patients, source, stored, rewriting)
 
-    option = command("panel-transfer", _panel_transfer, source, stored, timed).add_argument
+    transfer = command("panel-transfer", _panel_transfer, source, stored, timed, rewriting)
+    option = transfer.add_argument
     option("--old-provider", help="default: every provider")
     option("--new-provider", help="default: the provider whom each patient last saw")
     option("--location", help="move only patients last seen here")
     option("--percent", type=float, default=100)
     option("--stop-date", help="move only patients seen after this day", **_DAY)
     option("--keep-unassigned", action="store_true", help="leave nobody without a provider")
-    option("--fresh-source", action="store_true", help="the source holds all earlier transfers")
+    option("--run-id", help="needed to make the same transfer a second time on one day")
 
     command("days-supply", _days_supply, source, output)
 
@@ -271,7 +314,7 @@ def _parser() -> ArgumentParser:
 
     command("registry", _registry, source, stored)
 
-    option = command("stream", _stream, source, stored, timed).add_argument
+    option = command("stream", _stream, source, stored, timed, lab).add_argument
     option("name", choices=_STREAMS)
     option("--inbox", required=True, help="folder with one folder of arriving files per table")
     option("--files-per-batch", type=int, help="default: all that have arrived")

@@ -58,8 +58,8 @@ def run_panel_transfer(
 ) -> TransferResult:
     """Move the patients, and publish the new ``patient_provider`` and ``person`` tables.
 
-    Both change or neither does. A run that has been published, with the same settings and run
-    time, is not carried out again: repeating half a transfer must not move another half. To build
+    Both change or neither does. A run that has been published, with the same settings on the same
+    day, is not carried out again: repeating half a transfer must not move another half. To build
     on earlier transfers, pass ``chart.updated_from(warehouse)``.
     """
     run = settings.run_name
@@ -142,6 +142,12 @@ def change_counts(chart: Chart, moves: DataFrame) -> DataFrame:
     )
 
 
+def require_listed_as_provider(chart: Chart, item_id: str) -> None:
+    """Refuse an id that the master list knows as something else, such as a location."""
+    providers = chart["mstr_lists"].where(F.col("list_type") == "provider")
+    _require_known_provider(chart.with_tables(mstr_lists=providers), item_id)
+
+
 def _require_known_provider(chart: Chart, provider_id: str | None) -> None:
     if provider_id is None:
         return

@@ -17,6 +17,7 @@ class TransferSettings:
             the last visit, so fewer may move.
         stop_date: If given, patients last seen on or before this day stay.
         keep_unassigned: Whether a patient who would be left without a provider keeps the old one.
+        run_id: Tells this run from an earlier one with the same settings on the same day.
     """
 
     run_time: datetime
@@ -26,6 +27,7 @@ class TransferSettings:
     percent: float = 100
     stop_date: date | None = None
     keep_unassigned: bool = False
+    run_id: str | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.percent <= 100:
@@ -33,6 +35,6 @@ class TransferSettings:
 
     @property
     def run_name(self) -> str:
-        """A name that two runs share exactly if all their settings are equal."""
-        values = vars(self) | {"percent": float(self.percent)}
+        """A name that two runs share exactly if their day and all other settings are equal."""
+        values = vars(self) | {"run_time": self.run_time.date(), "percent": float(self.percent)}
         return ",".join(f"{name}={value}" for name, value in values.items())

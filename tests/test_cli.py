@@ -8,6 +8,7 @@ import pytest
 
 from careloom.cli import main
 from careloom.plans.labs import outputs
+from careloom.plans.labs.queries import REHEARSAL
 from tests.building import frame, rows_of
 from tests.comparing import data_folder
 from tests.failing import reopened
@@ -55,6 +56,8 @@ def test_lab_dry_run_leaves_nothing_to_merge(run, warehouse):
 def test_transfer_reports_its_counts_or_its_refusal(run, capsys):
     with pytest.raises(SystemExit, match="no provider typo"):
         run("panel-transfer SOURCE WAREHOUSE NOW --new-provider typo")
+    with pytest.raises(SystemExit, match="no provider"):
+        run(f"panel-transfer SOURCE WAREHOUSE NOW --new-provider {REHEARSAL.location_id}")
     run("panel-transfer SOURCE WAREHOUSE NOW --keep-unassigned --percent 50")
     assert "persons_updated" in capsys.readouterr().out
 
@@ -80,6 +83,19 @@ def test_stream_from_an_inbox(run, warehouse, tmp_path):
     assert not reopened(warehouse).read("panel_sizes").isEmpty()
 
 
+def test_the_lab_stream_takes_the_switches_of_a_batch_run(run, warehouse, tmp_path):
+    inbox = tmp_path / "inbox" / "lab_order_tests"
+    inbox.mkdir(parents=True)
+    shutil.copy(f"{data_folder('sf0.001')}/lab_order_tests.parquet", inbox)
+    switches = f"--day-offset -1 --location {REHEARSAL.location_id} --dry-run --no-logging"
+    run(f"stream lab-billing SOURCE WAREHOUSE NOW {switches} --inbox", str(inbox.parent))
+    log = reopened(warehouse).read(outputs.AUDIT_LOG).dropna(subset="location_id")
+    assert set(rows_of(log, "service_date", "location_id")) == {
+        (REHEARSAL.service_date, REHEARSAL.location_id)
+    }
+    assert not reopened(warehouse).holds(outputs.PROCEDURES)
+
+
 def test_standard_run_by_name_never_overwrites(run, spark, tmp_path):
     run("report days_supply SOURCE OUTPUT")
     assert "days_supply" in spark.read.parquet(f"{tmp_path}/output").columns

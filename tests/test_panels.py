@@ -188,3 +188,14 @@ def test_balanced_panels_equal_taking_the_ties_one_by_one(spark, messy_folder, t
     assert max(load.values()) >= capacity
     proposal = panel_capacity_assignment(spark, folder)
     assert by_key(proposal, "person_id", "provider_id", "visits", "choice") == expected
+
+
+def test_a_retry_later_that_day_moves_nobody_more(chart_of, warehouse):
+    def open_with_old(settings: TransferSettings) -> int:
+        run_panel_transfer(chart.updated_from(warehouse), warehouse, settings)
+        history = warehouse.read("patient_provider")
+        return history.where("provider_id = 'old' AND exp_date = ''").count()
+
+    chart, half = chart_of(**tables_of(*[patient()] * 8)), replace(HANDOVER, percent=50)
+    assert open_with_old(half) == open_with_old(replace(half, run_time=NOW.replace(second=1))) == 4
+    assert open_with_old(replace(half, run_id="second wave")) == 2
