@@ -10,7 +10,7 @@ from careloom import Chart, Warehouse, build_session
 from tests.building import source_table, write_tables
 from tests.messy import messy_tables
 
-settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, database=None)
+settings.register_profile("spark", max_examples=10, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
 
 

@@ -1,16 +1,15 @@
 """Properties of the physical plans that decide whether a job still works on large tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from functools import cache
 
 import pytest
-from pyspark.sql import DataFrame
 
-from careloom.operators.changes import in_range_of
+from careloom.operators.changes import on_days_of
 from careloom.plans.standard import standard_runs
 from careloom.sources.scratch import materialize
 from tests.comparing import data_folder
+from tests.planning import all_plans, explain
 
 RUNS = standard_runs()
 
@@ -21,23 +20,27 @@ def plan_of(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    return lambda name: explain(RUNS[name](session, data_folder("sf0.1")))
+    return cache(lambda name: all_plans(lambda: RUNS[name](session, data_folder("sf0.1"))))
 
 
-def explain(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+def scans_of(plan: str, table: str) -> list[str]:
+    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}." in line]
 
 
 def scan_of(plan: str, table: str) -> str:
-    [scan] = [line for line in plan.splitlines() if "FileScan" in line and f"/{table}." in line]
+    [scan] = scans_of(plan, table)
     return scan
 
 
 @pytest.mark.parametrize(
     "name",
     [
+        "screening_measure",
+        "safety_net_eligibility",
+        "lab_charge_generation",
+        "panel_candidates",
+        "depression_remission_measure",
+        "visit_charge_capture",
         "measure_monthly_backfill",
         "positive_screening_time_to_care",
         "eligibility_funnel",
@@ -64,13 +67,43 @@ def test_no_nested_loop_single_task_or_python(plan_of, name):
     ],
 )
 def test_row_by_row_jobs_do_not_shuffle(plan_of, name):
-    assert "hashpartitioning" not in plan_of(name)
+    assert "hashpartitioning" not in plan_of(name).rpartition("Physical Plan")[2]
 
 
 @pytest.mark.parametrize("name", ["measure_exclusions", "screening_results", "panel_last_visit"])
 def test_rows_are_aggregated_before_every_shuffle_by_patient(plan_of, name):
-    inputs = re.findall(r"Exchange hashpartitioning\(person_id.*\n(.*)", plan_of(name))
-    assert inputs and all("Aggregate" in line for line in inputs)
+    shuffles = r"Exchange hashpartitioning\(person_id.*\n(?:.*- Project .*\n)?(.*)"
+    inputs = re.findall(shuffles, plan_of(name))
+    assert inputs and all("Aggregate" in line or "careloom-cohort" in line for line in inputs)
+
+
+def test_the_safety_net_report_reads_persons_once_and_has_no_window(plan_of):
+    plan = plan_of("safety_net_eligibility")
+    assert len(scans_of(plan, "person")) == 1 and "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["screening_measure", "measure_monthly_backfill"])
+def test_the_measure_reads_encounters_twice_at_most(plan_of, name):
+    assert len(scans_of(plan_of(name), "patient_encounter")) == 2
+
+
+@pytest.mark.parametrize("name", ["screening_measure", "safety_net_eligibility", "panel_transfer"])
+def test_services_are_limited_to_the_jobs_patients_at_the_scan(plan_of, name):
+    plan = plan_of(name)
+    scans = scans_of(plan, "charges") + scans_of(plan, "patient_procedure")
+    assert scans and all("bloom_filter" in plan.split(scan)[0].splitlines()[-1] for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["lab_charge_generation", "panel_transfer"])
+def test_encounters_are_picked_out_before_any_exchange(plan_of, name):
+    plan = plan_of(name)
+    since_exchange = plan.split(scan_of(plan, "patient_encounter"))[0].rpartition("Exchange")[2]
+    assert re.search(r"BroadcastHashJoin \[enc_id.*LeftSemi", since_exchange)
+
+
+def test_subtotals_copy_groups_and_never_charges(plan_of):
+    inputs = re.findall(r"Expand .*\n(.*)", plan_of("charge_totals_by_payer_class"))
+    assert all("HashAggregate(keys=[service_year" in line for line in inputs)
 
 
 @pytest.mark.parametrize(
@@ -88,11 +121,11 @@ def test_filters_reach_the_scan(plan_of, name, table, pushed):
 
 def test_history_outside_a_delivery_is_skipped_by_the_scan(spark):
     days = materialize(spark.range(99).selectExpr("DATE '2017-01-01' + int(id) AS day"), "days")
-    delivery = days.where("month(day) = 2")
-    history = in_range_of(days, delivery, "day")
-    assert "GreaterThanOrEqual(day,2017-02-01)" in explain(history)
-    assert history.count() == 28
-    assert in_range_of(days, delivery.limit(0), "day").isEmpty()
+    delivery = days.where("day IN (DATE '2017-01-02', DATE '2017-04-01')")
+    history = on_days_of(days, delivery, "day")
+    assert "In(day, [2017-01-02,2017-04-01])" in explain(history)
+    assert history.count() == 2
+    assert on_days_of(days, delivery.limit(0), "day").isEmpty()
 
 
 def test_the_measure_reads_no_notes_names_or_unused_form_fields(plan_of):
