@@ -24,6 +24,10 @@ MIN_ORDERED_SHARE = 0.8
 # Text that never varies counts this much towards making its slot the main one.
 CONSTANT_WEIGHT = 0.1
 
+# Like siblings are a list, to be taken together, if their number varies more than this from page
+# to page. Otherwise each is a part of the layout with a purpose of its own.
+MAX_LAYOUT_DEVIATION = 0.9
+
 _CLASS = ["host", "parent", "vector"]
 
 
@@ -36,9 +40,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     must have the vector of the markup around it; otherwise it is data that happens to recur.
 
     The columns are ``host``, ``parent`` and ``vector``, which name the class, and the token's
-    ``role`` and ``is_text``. A container also has its mean ``fill`` of prose, and the ``variety``:
-    the share of that which is not template. Hosts are only aggregated, so one may hold any share
-    of the pages. Pages without a host take no part.
+    ``role`` and ``is_text``. A container also has its mean ``fill`` of prose, the ``variety``,
+    which is the share of that outside the template, and whether it ``stands_alone`` among its like
+    siblings. Hosts are only aggregated, so one may hold any share of the pages. Pages without a
+    host take no part.
     """
     page = F.xxhash64("url", "html").alias("page")
     parsed = pages.where(_host().isNotNull()).select(
@@ -55,6 +60,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         F.sum(F.hash("page", "occurrences")).alias("vector"),
         F.sum("occurrences").alias("occurrences"),
         F.sum("fill").alias("fill"),
+        (F.stddev_pop("alike") <= MAX_LAYOUT_DEVIATION).alias("stands_alone"),
     )
     frequent = (
         vectors.where(F.col("pages") >= min_pages)
@@ -71,7 +77,7 @@ def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> Data
 
     The main slot is the container that holds most varying prose across the host, by ``templates``
     or by those deduced from ``pages``. Template text and furniture inside it are left out.
-    Character references are decoded, and white space within a block, ``<br>`` too, is one space.
+    Character references are decoded, and white space in a block, or one ``<br>``, is one space.
 
     A page whose host is null or too small for a template is judged by its own prose. A null or
     empty ``html`` gives the empty text, and of equally full slots the first wins. Time is linear
@@ -80,7 +86,7 @@ def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> Data
     """
     templates = deduce_templates(pages) if templates is None else templates
     host, template, layout = (unused_name(pages, name) for name in ("host", "template", "layout"))
-    slot = F.struct("role", F.struct("fill", "variety"))
+    slot = F.struct("role", F.struct("fill", "variety", "stands_alone"))
     by_host = templates.groupBy("host").agg(
         F.struct(
             F.collect_list(F.when(F.col("is_text"), F.col("role"))).alias("constants"),
@@ -145,6 +151,7 @@ def _with_slot_measures(template: DataFrame) -> DataFrame:
         "is_text",
         F.when(is_container, F.col("fill") / F.col("occurrences")).alias("fill"),
         F.when(is_container, variety).alias("variety"),
+        F.when(is_container, F.col("stands_alone")).alias("stands_alone"),
     )
 
 
@@ -152,18 +159,20 @@ def _main_text(layout: Column, template: Column) -> Column:
     def ranked(slot: Column, place: Column) -> Column:
         known = F.try_element_at(template["slots"], slot["role"])
         variety = F.coalesce(known["variety"], F.lit(1.0))
-        fill = F.coalesce(known["fill"], slot["fill"])
+        fill = F.coalesce(known["fill"], slot["fill"]) * F.log(slot["fill"] + 2)
         weight = fill * F.greatest(variety, F.lit(CONSTANT_WEIGHT))
-        return F.struct(weight, -place, variety.alias("variety"), slot.alias("slot"))
+        stands_alone = F.try_element_at(template["slots"], slot["leader"])["stands_alone"]
+        span = F.when(stands_alone, slot["alone"]).otherwise(slot["with_alike"])
+        chosen = span.withField("title", slot["title"]).withField("variety", variety)
+        return F.struct(weight, -place, chosen.alias("chosen"))
 
     def text_of(main: Column) -> Column:
         # Where the main slot itself hardly varies, the pages are copies and its text is theirs.
         def is_data(block: Column, place: Column) -> Column:
-            slot = main["slot"]
-            is_inside = place.between(slot["first"], slot["end"] - 1) | (place == slot["title"])
+            is_inside = place.between(main["first"], main["end"] - 1) | (place == main["title"])
             is_constant = F.array_contains(template["constants"], block["role"]).eqNullSafe(True)
             return is_inside & ~(is_constant & (main["variety"] >= 0.5))
 
         return F.array_join(F.filter(layout["blocks"], is_data)["text"], "\n")
 
-    return let(F.array_max(F.transform(layout["slots"], ranked)), text_of)
+    return let(F.array_max(F.transform(layout["slots"], ranked))["chosen"], text_of)

@@ -1,12 +1,12 @@
 """Reading one page's HTML, however broken, as blocks of text inside nested elements.
 
 A token's *role* is a hash of its path from the root, so equal tags or texts in different places of
-a page count as different tokens.
+a page count as different tokens. Containers that look alike also differ by their place in line.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -53,12 +53,17 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_WORD = re.compile("[a-z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none""")
 
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element, which holds the page's blocks from ``first`` up to ``end``."""
+    """A block-level element, which holds the page's blocks from ``first`` up to ``end``.
+
+    ``alike`` lists it with its siblings of the same tag and names.
+    """
 
     tag: str
     role: int
@@ -68,6 +73,7 @@ class Element:
     is_furniture: bool = False
     container: "Element | None" = None
     article: "Element | None" = None
+    alike: list["Element"] = field(default_factory=list)
 
 
 @dataclass(slots=True)
@@ -109,12 +115,14 @@ class _Reader:
         self.elements, self.blocks = [self.current], []
         self.stack: list[tuple[str, Element | None, bool]] = [("", self.current, False)]
         self.open_tags = Counter([""])
+        self.siblings: dict[tuple[int, str], list[Element]] = {}
         self.pending: list[str] = []
-        self.link_chars = 0
+        self.link_chars, self.line_is_empty = 0, True
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1][2]:
             self.pending.append(unescape(text))
+            self.line_is_empty &= text.isspace()
             self.link_chars += len(self.pending[-1].strip()) if self.open_tags["a"] else 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -123,11 +131,11 @@ class _Reader:
             while self.current.tag in ("head", "p", *ENDED_BY.get(tag, ())):
                 self.close(self.current.tag)
         if tag == "br":
-            self.add_text(" ")
+            self._break_line()
         if tag in VOID or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
-        names = re.findall("[a-z]+", " ".join(_NAMES.findall(attributes))) if attributes else []
-        is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
+        names = " ".join(_NAMES.findall(attributes))
+        is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(_WORD.findall(names))
         is_muted = self.stack[-1][2] or bool(attributes and _HIDDEN.search(attributes))
         if tag in BLOCKS:
             self.stack.append((tag, self._open(tag, names, is_furniture), is_muted))
@@ -151,10 +159,20 @@ class _Reader:
                 self._end_block()
                 element.end, self.current = len(self.blocks), element.parent
 
-    def _open(self, tag: str, names: list[str], is_furniture: bool) -> Element:
+    def _break_line(self) -> None:
+        """One line break is white space; an empty line ends the block."""
+        if self.line_is_empty:
+            self._end_block()
+        self.pending.append(" ")
+        self.line_is_empty = True
+
+    def _open(self, tag: str, names: str, is_furniture: bool) -> Element:
         parent = self.current
-        role = _role(parent.role, f"<{tag} {' '.join(names[:2])}>")
-        element = Element(tag, role, parent, len(self.blocks), is_furniture=is_furniture)
+        look = tag if tag in ("body", "html") else f"{tag} {_SERIAL_NUMBER.sub('', names)}"
+        alike = self.siblings.setdefault((id(parent), look), [])
+        role = _role(parent.role, f"<{look} {len(alike) if tag in CONTAINERS else 0}>")
+        element = Element(tag, role, parent, len(self.blocks), 0, is_furniture, alike=alike)
+        alike.append(element)
         element.container = element if tag in CONTAINERS else parent.container
         element.article = element if tag in ("article", "main") else parent.article
         self.elements.append(element)

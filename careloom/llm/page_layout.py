@@ -1,16 +1,17 @@
 """What template deduction needs of one page: its tokens, and the slots that may be its article."""
 
-from collections import Counter
 from itertools import accumulate
 
 from careloom.llm.markup import HEADINGS, Block, Element, read_page
 
 TOKENS_TYPE = """array<struct<
-    role:bigint, parent:bigint, slot:bigint, is_text:boolean, occurrences:bigint, fill:bigint>>"""
+    role:bigint, parent:bigint, slot:bigint, is_text:boolean,
+    alike:bigint, occurrences:bigint, fill:bigint>>"""
 
 LAYOUT_TYPE = """struct<
     blocks:array<struct<role:bigint, text:string>>,
-    slots:array<struct<role:bigint, fill:bigint, title:int, first:int, end:int>>>"""
+    slots:array<struct<role:bigint, leader:bigint, fill:bigint, title:int,
+                       alone:struct<first:int, end:int>, with_alike:struct<first:int, end:int>>>>"""
 
 # On a page that marks its article, text elsewhere counts this many times less.
 _OUTSIDE_ARTICLE = 10
@@ -20,37 +21,38 @@ def page_tokens(html: str) -> list[tuple]:
     """A page's distinct tags and texts as ``TOKENS_TYPE``, in order of first appearance.
 
     ``parent`` is the role of the element around a token and ``slot`` that of the nearest
-    container. ``fill`` is the amount of prose in all its occurrences.
+    container. ``alike`` counts an element with its like siblings, and ``fill`` is the amount of
+    prose in all of a token's occurrences.
     """
     elements, blocks = read_page(html)
     content = _content(elements, blocks)
     fills = _fills(elements, content)
     found = [
-        (e.first, False, e.role, e.parent.role, e.container.role, fills.get(id(e), 0))
+        (e.first, False, e.role, e.parent.role, e.container.role, len(e.alike), fills.get(id(e), 0))
         for e in elements[1:]
     ]
     found += [
-        (place, True, b.role, b.element.role, b.element.container.role, b.prose)
+        (place, True, b.role, b.element.role, b.element.container.role, 1, b.prose)
         for place, b in content.items()
     ]
     tokens: dict[int, list] = {}
-    for _, is_text, role, parent, slot, fill in sorted(found, key=lambda token: token[:2]):
-        token = tokens.setdefault(role, [role, parent, slot, is_text, 0, 0])
-        token[4] += 1
-        token[5] += fill
+    for _, is_text, role, parent, slot, alike, fill in sorted(found, key=lambda token: token[:2]):
+        token = tokens.setdefault(role, [role, parent, slot, is_text, alike, 0, 0])
+        token[-2] += 1
+        token[-1] += fill
     return list(map(tuple, tokens.values()))
 
 
 def page_layout(html: str) -> tuple[list, list]:
     """A page as ``LAYOUT_TYPE``: its blocks, null for furniture, and its containers as slots.
 
-    Choosing a slot takes the blocks from ``first`` up to ``end``: those of its whole article, or
-    of its parent if it is one of several alike. ``title`` is the last first-level heading so far.
+    A slot spans some blocks ``alone`` and some ``with_alike`` siblings; inside an article, both are
+    the whole article. ``leader`` is the role of the first of those siblings, and ``title`` is the
+    last first-level heading so far.
     """
     elements, blocks = read_page(html)
     content = _content(elements, blocks)
     fills = _fills(elements, content)
-    alike = Counter((id(element.parent), element.role) for element in elements)
     headings = (
         place if place in content and block.element.tag == "h1" else -1
         for place, block in enumerate(blocks)
@@ -60,10 +62,11 @@ def page_layout(html: str) -> tuple[list, list]:
     slots = []
     for element in elements:
         if id(element) in fills:
-            is_repeated = alike[id(element.parent), element.role] > 1
-            whole = element.article or (element.parent if is_repeated else element)
-            title = last_title[whole.end]
-            slots.append((element.role, fills[id(element)], title, whole.first, whole.end))
+            own = element.article or element
+            run = element.alike if element.alike and not element.article else [own]
+            spans = (own.first, own.end), (run[0].first, run[-1].end)
+            roles = element.role, run[0].role
+            slots.append((*roles, fills[id(element)], last_title[own.end], *spans))
     return [(b.role, b.text) if at in content else None for at, b in enumerate(blocks)], slots
 
 

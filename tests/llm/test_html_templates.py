@@ -51,6 +51,16 @@ def test_the_template_removes_what_no_tag_or_class_name_gives_away(spark):
     assert texts_of(pages, templates.limit(0)) == [about] * 12
 
 
+def test_nameless_siblings_are_a_layout_if_their_number_is_steady_and_else_a_list(spark):
+    rng = random.Random(19)
+    articles = [[prose(rng, 30) for _ in range(1 + number % 5)] for number in range(10)]
+    bodies = ["".join(f"<div>{line}</div>" for line in lines) for lines in articles]
+    htmls = [
+        f"<table><tr><td>{prose(rng, 8)}<td>{body}<td>{prose(rng, 9)}</table>" for body in bodies
+    ]
+    assert texts_of(pages_of(spark, htmls, "//a.example")) == list(map("\n".join, articles))
+
+
 def test_a_class_that_changes_its_order_is_no_template(spark):
     parts = ["<h2>one</h2>", "<h3>two</h3>"]
     htmls = [f"<body><div>{''.join(parts[:: (-1) ** n])}</div>{n}</body>" for n in range(8)]
@@ -78,6 +88,7 @@ def test_single_pages_however_broken(spark):
         '<body class="has-sidebar"><form><h1>T</h1><p>x <span class="ad">buy</span>y': "T\nx y",
         '<main><p>text<ul><li><a href="/">related link</a></ul></main>': "text",
         "<div><p>ab</div><section><p>cd</section>": "ab",
+        "a<br>b<br> <br/>c": "a b\nc",
         "<p>cut off <a href=": "cut off",
         "<div>" * 20_000 + "deep": "deep",
         "<p>long" * 50_000: "\n".join(["long"] * 50_000),
