@@ -48,7 +48,8 @@ def plan_mix(
     cut off is shared among the others. Each row gives its ``doc_id`` and ``source``, its ``size``
     in words, the ``source_size`` and ``target``, its ``copies``, the words ``taken``, and the
     ``row_key`` that ``apply_mix`` finds it by. The result depends on the rows and the ``seed``
-    alone. A task holds about ``block_size`` rows, and never their texts.
+    alone. A source's words miss its target by half of its largest document at the very most. A task
+    holds about ``block_size`` rows, and never their texts.
 
     A null or empty text has size 0, and a source without words gives no copies. The null source
     is a source like any other. Null or repeated ids and repeated rows each get a row and a
@@ -106,14 +107,15 @@ def fly(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray
     """Move ``chances`` to 0 or 1, but for two at most, keeping their sum and their sum by size.
 
     Each step uses one of the uniform ``draws`` and keeps every chance's expectation. It pushes the
-    first undecided document, so with the largest first the small ones are left for the landing.
+    first undecided document, so with the largest first it is mostly small ones that must land.
     """
     chances = chances.copy()
     for draw in draws:
         moving = np.flatnonzero((chances > _TOLERANCE) & (chances < 1 - _TOLERANCE))
         if len(moving) <= _CONSTRAINTS:
             break
-        direction, now = _null_direction(sizes[moving]), chances[moving]
+        now = chances[moving]
+        direction = _null_direction(sizes[moving], room=np.minimum(now, 1 - now))
         to_one, to_zero = direction / (1 - now), direction / now
         forward = 1 / max(to_one.max(), -to_zero.min())
         back = 1 / max(to_zero.max(), -to_one.min())
@@ -134,15 +136,18 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
-def _null_direction(sizes: np.ndarray) -> np.ndarray:
-    """Project the first axis onto the constraints' null space, or the last if they pin it."""
-    centred = sizes - sizes.sum() / len(sizes)
-    spread = centred @ centred or 1.0
-    for axis in (0, -1):
-        direction = centred * (-centred[axis] / spread) - 1 / len(sizes)
-        direction[axis] += 1
-        if direction[axis] > _TOLERANCE:
-            break
+def _null_direction(sizes: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Raise the first chance, and let the others make up for it as far as each has ``room``.
+
+    Others of a single size cannot make up for a different one, but two of them can trade.
+    """
+    direction, shares = np.zeros(len(sizes)), room[1:] / room[1:].sum()
+    if sizes[1:].min() == sizes[1:].max():
+        direction[-2:] = 1, -1
+        return direction
+    centred = sizes - shares @ sizes[1:]
+    direction[0] = 1
+    direction[1:] = -shares * (1 + centred[1:] * (centred[0] / (shares @ centred[1:] ** 2)))
     return direction
 
 

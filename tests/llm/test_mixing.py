@@ -49,9 +49,13 @@ def test_a_hot_source_flies_in_blocks_and_still_balances(spark):
     again = plan_mix(docs.repartition(5), weights, volume=1.2, block_size=40).collect()
     assert Counter(rows) == Counter(again) and len(rows) == 900
     assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 2 for row in rows)
+    in_large_blocks = plan_mix(docs, weights, volume=1.2).collect()
     for source in ("hot", "cold", None):
         own = [row for row in rows if row.source == source]
-        assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=10)
+        promised = max(row.size for row in own) / 2
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=promised)
+        taken = sum(row.taken for row in in_large_blocks if row.source == source)
+        assert taken == pytest.approx(own[0].target, abs=10)
         epochs = own[0].target / own[0].source_size
         assert sum(row.copies for row in own) == pytest.approx(epochs * len(own), abs=2)
 
