@@ -18,7 +18,7 @@ from careloom.llm.arrays import offsets_of, owners_of, ranges, row_sums, sorted_
 from careloom.llm.columns import with_fields
 from careloom.llm.texts import map_texts, number_values, split_words, text_or_empty, text_slices
 from careloom.llm.transducers import ABUSE_TRANSDUCERS, Grammar, Symbol
-from careloom.sources.scratch import materialize
+from careloom.sources.scratch import temporary_table
 
 # The English words and the punctuation that each of the grammar's symbols stands for.
 SEED_LEXICON = {
@@ -63,8 +63,9 @@ def fit_toxicity(
 
     At most ``max_examples`` labels are used, chosen by a hash of their id, and at most
     ``max_patterns`` insults are learnt; these bound all that is broadcast or collected. Rows
-    with a null id or label teach nothing, and an id with both labels counts as toxic. Without
-    examples of both labels the result is the default model. Other columns are ignored.
+    with a null id or label teach nothing. An id with both labels counts as toxic, and one with
+    several texts gives the lowest. Without examples of both labels the result is the default
+    model. Other columns are ignored.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -73,13 +74,18 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = materialize(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id"), "examples")
-    if examples.select("toxic").distinct().count() < 2:
-        return ToxicityModel()
-    suspects = _suspect_patterns(examples, max_patterns)
-    model = ToxicityModel(_witnessed(examples.where("toxic"), suspects))
-    return replace(model, calibration=_calibrate(with_toxicity(examples, model), model))
+    labelled = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min(text_or_empty()).alias("text"))
+    )
+    with temporary_table(labelled.drop("doc_id"), "examples") as examples:
+        if examples.select("toxic").distinct().count() < 2:
+            return ToxicityModel()
+        suspects = _suspect_patterns(examples, max_patterns)
+        model = ToxicityModel(_witnessed(examples.where("toxic"), suspects))
+        return replace(model, calibration=_calibrate(with_toxicity(examples, model), model))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
