@@ -8,7 +8,6 @@ grammar are stored as 32-bit integers, all lowest bytes first, compressed with Z
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +84,9 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             piece = {"start": [shard["start"] + first], "ids": to_lists(ids, [0, len(ids)])}
             yield pa.record_batch(piece)
 
-    shards = _read_shards(spark, path, range(start, stop))
+    end = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
+    overlaps = F.greatest("start", F.lit(start)) < end
+    shards = _read_shards(spark, path, range(start, stop)).where(overlaps)
     return shards.mapInArrow(decode, "start bigint, ids array<int>")
 
 
@@ -112,19 +113,19 @@ def _shards(
 
 
 def _read_shards(spark: SparkSession, path: str, wanted: range | None = None) -> DataFrame:
-    """The shards that reach into ``wanted``, with their ``start``; one sum per part is fetched."""
+    """The shards of the parts that reach into ``wanted``, with their ``start``.
+
+    One number for each part, that is for each file, is fetched and broadcast.
+    """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    sizes = dict(shards.groupBy("part").sum("n_tokens").collect())
-    parts = range(max(sizes, default=0) + 1)
-    starts = list(accumulate((sizes.get(part, 0) for part in parts), initial=0))
-    part_start = F.lit(starts).cast("array<bigint>")[F.col("part")]
-    shards = shards.withColumn("start", part_start + F.col("offset"))
-    if wanted is None:
-        return shards
-    first, last = (np.searchsorted(starts, [wanted.start, wanted.stop], "right") - 1).tolist()
-    low, high = F.lit(wanted.start), F.lit(wanted.stop)
-    overlaps = F.greatest("start", low) < F.least(F.col("start") + F.col("n_tokens"), high)
-    return shards.where(F.col("part").between(first, last) & overlaps)
+    sizes = shards.groupBy("part").sum("n_tokens").toArrow().sort_by("part")
+    parts, starts = sizes[0].to_numpy(), offsets_of(sizes[1].to_numpy())
+    if wanted is not None:
+        touched = (starts[:-1] < wanted.stop) & (wanted.start < starts[1:])
+        shards = shards.where(F.col("part").isin(parts[touched].tolist()))
+    part_starts = spark.createDataFrame(pa.table({"part": parts, "start": starts[:-1]}))
+    placed = shards.join(F.broadcast(part_starts), "part")
+    return placed.withColumn("start", F.col("start") + F.col("offset"))
 
 
 def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, PairGrammar]]:
