@@ -20,19 +20,25 @@ SALTS_PER_TASK = 4
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    counted_in: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, to be joined on along with ``keys``.
 
     One pass over the keys finds the frequent ones. Their rows are dealt out by ``row_id``, which
     is repeatable when a task is retried, and their lookup rows are copied to every salt. All
-    other keys keep a single salt, so the lookup side hardly grows.
+    other keys keep a single salt, so the lookup side hardly grows. If ``rows`` is costly to
+    compute, have the keys ``counted_in`` the table that it comes from.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salts = SALTS_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
     fingerprint = F.xxhash64(*keys)
-    frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    counted = rows if counted_in is None else counted_in
+    frequent = counted.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = fingerprint.isin(frequent)
     own_salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.days import LAST_DAY, day_literal, month_number
 from careloom.operators.picking import earliest_per_key
+from careloom.operators.skew import SALT, salt_hot_keys
 
 START = "span_start"
 END = "span_end"
@@ -147,12 +148,22 @@ def flag_timeline(spans: DataFrame, key: str, flags: Mapping[str, Column]) -> Da
     )
 
 
-def join_in_force(rows: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def join_in_force(
+    rows: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    hot_keys_of: DataFrame | None = None,
+) -> DataFrame:
     """Add to each row the columns of its key's span that covers ``day``, or nulls.
 
     The spans of a key must be disjoint, as the other operators here leave them. Rows then never
-    multiply, and the join is an equi-join on the keys.
+    multiply, and the join is an equi-join on the keys. The keys that are frequent in the table
+    ``hot_keys_of`` have their days spread over all tasks.
     """
+    if hot_keys_of is not None:
+        rows, spans = salt_hot_keys(rows, spans, keys, day, counted_in=hot_keys_of)
+        return join_in_force(rows, spans, [*keys, SALT], day).drop(SALT)
     renamed = {name: f"_span_{name}" for name in keys}
     matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
     covers = F.col(day).between(F.col(START), F.col(END))

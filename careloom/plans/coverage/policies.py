@@ -76,17 +76,11 @@ def has_coverage_on(day: Column, chart: Chart) -> Column:
     return holds(F.exists("policies", covers))
 
 
-def with_coverage_flags(
-    rows: DataFrame, chart: Chart, day: str, row_id: str | None = None
-) -> DataFrame:
+def with_coverage_flags(rows: DataFrame, chart: Chart, day: str, row_id: str) -> DataFrame:
     """Add the flags of ``COVERAGE_CLASSES`` for each row's patient on its ``day``.
 
-    Pass the unique ``row_id`` if a patient can have many rows: those of a very frequent patient
-    are then spread over all tasks.
+    The rows of a very frequent patient are spread over all tasks by ``row_id``.
     """
-    timeline, keys = coverage_timeline(chart), ["person_id"]
-    if row_id is not None:
-        rows, timeline = salt_hot_keys(rows, timeline, keys, row_id)
-        keys.append(SALT)
-    flagged = join_in_force(rows, timeline, keys, day)
+    rows, timeline = salt_hot_keys(rows, coverage_timeline(chart), ["person_id"], row_id)
+    flagged = join_in_force(rows, timeline, ["person_id", SALT], day)
     return flagged.fillna(False, list(COVERAGE_CLASSES)).drop(SALT, START, END)

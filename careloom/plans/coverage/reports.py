@@ -42,7 +42,7 @@ def uninsured_care(chart: Chart) -> DataFrame:
     """Charges by month and location, and those of patients uninsured on the day of service.
 
     Charges are totalled per patient, day and location before they meet the policies, so even the
-    busiest account brings a bounded number of rows to that join.
+    busiest account brings a bounded number of rows to that join, and those are spread by day.
     """
     locations = chart["patient_encounter"].select("enc_id", "location_id")
     patient_days = (
@@ -55,8 +55,9 @@ def uninsured_care(chart: Chart) -> DataFrame:
         .agg(F.count("*").alias("charges"), F.sum("net").alias("amount"))
     )
     uninsured = F.col(START).isNull()
+    spans = insured_spans(chart)
     return (
-        join_in_force(patient_days, insured_spans(chart), ["person_id"], "service_date")
+        join_in_force(patient_days, spans, ["person_id"], "service_date", chart["charges"])
         .fillna(NONE, "location_id")
         .groupBy(F.trunc("service_date", "month").alias("month_start"), "location_id")
         .agg(

@@ -50,9 +50,8 @@ def _appointment_facts(chart: Chart, today: date) -> DataFrame:
         (~F.col("missed")).cast("int").alias("attendances"),
     )
     births = chart["person"].select("person_id", parse_day("date_of_birth").alias("born"))
-    patient_days = with_coverage_flags(
-        totals_before(outcomes, "person_id").join(births, "person_id", "left"), chart, "day"
-    )
+    histories = totals_before(outcomes, "person_id").join(births, "person_id", "left")
+    patient_days = with_coverage_flags(materialize(histories, "histories"), chart, "day", "day")
     events = list_items(chart, "event_id", event_name=F.upper("description"))
     return decided.join(patient_days, ["person_id", "day"]).join(events, "event_id", "left")
 

@@ -125,8 +125,9 @@ def continuity(chart: Chart, year: int) -> DataFrame:
         .count()
     )
     own = F.col("rendering_provider_id") == F.col("provider_id")
+    encounters = chart["patient_encounter"]
     return (
-        join_in_force(visits, provider_timeline(chart), ["person_id"], "day")
+        join_in_force(visits, provider_timeline(chart), ["person_id"], "day", encounters)
         .groupBy("provider_id")
         .agg(
             F.sum("count").alias("visits"),

@@ -42,8 +42,11 @@ def update_daily_totals(charges: DataFrame, warehouse: Warehouse) -> None:
         typed_charges(charges)
         .where(F.col("service_date").isNotNull())
         .withColumns(measures | {"batch_time": batch_time})
-        .groupBy("charge_id", "service_date", *measures)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .groupBy("charge_id")
+        .agg(
+            *(F.min(name).alias(name) for name in ("service_date", *measures)),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
         .where("is_new")
         .select("service_date", *measures)
     )
