@@ -36,35 +36,33 @@ class CrossPolytopeHash:
         random = np.random.default_rng(self.seed)
         one, aside = unit_rows(random.normal(size=(2, trials, self.width)))
         aside = unit_rows(aside - one * (one * aside).sum(axis=1, keepdims=True))
-        trial = replace(self, tables=8)
-        ours, theirs = map(trial.buckets, (one, cosine * one + math.sqrt(1 - cosine**2) * aside))
+        other = cosine * one + math.sqrt(1 - cosine**2) * aside
+        ours, theirs = (np.array([self.buckets(v, t) for t in range(8)]) for v in (one, other))
         chance = ((ours[..., :1] == theirs) | (ours == theirs[..., :1])).any(axis=-1).mean()
         miss = 1 - float(np.clip(chance, 0.01, 0.99))
         return replace(self, tables=math.ceil(math.log(1 - recall) / math.log(miss)))
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Bucket numbers by vector, table and probe. Probe 0 is the vector's own bucket."""
-        step = max(1, _FLOATS_AT_ONCE // (self.tables * self.width))
-        parts = [self._buckets(vectors[at : at + step]) for at in range(0, len(vectors), step)]
-        return np.concatenate(parts).view(np.int64)
+    def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """The numbers of the buckets that each vector probes in a table; the first is its home."""
+        step = max(1, _FLOATS_AT_ONCE // self.width)
+        parts = (vectors[at : at + step] for at in range(0, len(vectors), step))
+        return np.concatenate([self._buckets(part, table) for part in parts]).view(np.int64)
 
-    def _buckets(self, vectors: np.ndarray) -> np.ndarray:
+    def _buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
         """Extend the cheapest ``probes`` buckets hash by hash; an axis costs its squared lag."""
-        padded = np.zeros((self.width, len(vectors), 1), np.float32)
-        padded[: vectors.shape[1], :, 0] = unit_rows(vectors).T
-        random = np.random.default_rng([self.seed, vectors.shape[1]])
-        names = random.integers(2**63, size=(1, self.tables, 1), dtype=np.uint64)
+        padded = np.zeros((self.width, len(vectors)), np.float32)
+        padded[: vectors.shape[1]] = unit_rows(vectors).T
+        random = np.random.default_rng([self.seed, vectors.shape[1], table])
+        names = random.integers(2**63, size=(1, 1), dtype=np.uint64)
         costs = np.zeros(names.shape, np.float32)
         for bits_left in range(self.bits, 0, -self.width.bit_length()):
             rotated = padded
             for _ in range(_ROUNDS):
-                signs = random.choice(np.float32([-1, 1]), (self.width, 1, self.tables))
-                rotated = hadamard(rotated * signs)
-            lags, vertices = _nearest_vertices(np.moveaxis(rotated[: 2 ** (bits_left - 1)], 0, -1))
-            shape = (len(vectors), self.tables, -1)
-            costs = (costs[..., None] + lags[..., None, :] ** 2).reshape(shape)
-            names = ((names[..., None] + vertices[..., None, :]) * _MIXER).reshape(shape)
-            cheapest = np.argsort(costs, kind="stable")[..., : self.probes]
+                rotated = hadamard(rotated * random.choice(np.float32([-1, 1]), (self.width, 1)))
+            lags, vertices = _nearest_vertices(rotated[: 2 ** (bits_left - 1)].T)
+            costs = (costs[:, :, None] + lags[:, None] ** 2).reshape(len(vectors), -1)
+            names = ((names[:, :, None] + vertices[:, None]) * _MIXER).reshape(len(vectors), -1)
+            cheapest = np.argsort(costs, kind="stable")[:, : self.probes]
             costs, names = (np.take_along_axis(array, cheapest, -1) for array in (costs, names))
         return names
 
@@ -91,7 +89,7 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 
 def _nearest_vertices(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How far the best few signed axes lag behind the very best, and their numbers."""
-    nearness = np.concatenate([rotated, -rotated], axis=-1)
+    nearness = np.ascontiguousarray(np.hstack([rotated, -rotated]))
     best, vertices = [], []
     for _ in range(min(_AXES_TRIED, nearness.shape[-1])):
         vertices.append(nearness.argmax(axis=-1, keepdims=True))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from careloom.llm.arrays import from_lists, ranges, to_lists
 from careloom.llm.columns import RANKING_KEY_TYPE, id_of, ranking_key
 from careloom.llm.cross_polytope import CrossPolytopeHash, unit_rows, width_for
-from careloom.llm.tiles import in_tiles, map_groups, unite
+from careloom.llm.tiles import TILE, Tiling, map_groups, unite
 from careloom.operators.graph import connected_components
 from careloom.operators.skew import salted_join
 from careloom.sources.scratch import materialize, temporary_table
@@ -19,7 +20,14 @@ from careloom.sources.scratch import materialize, temporary_table
 # A table has at least 2 ** SPARE_BITS buckets for each vector, so that strangers seldom meet.
 SPARE_BITS = 4
 
-_PAIRS_AT_ONCE = 1 << 18
+
+class _Tile(NamedTuple):
+    """Some rows at home in a bucket, some that probe it, and which of their pairs are links."""
+
+    table: int
+    hosts: np.ndarray
+    guests: np.ndarray
+    is_link: np.ndarray
 
 
 def embedding_groups(
@@ -28,7 +36,7 @@ def embedding_groups(
     recall: float = 0.995,
     probes: int = 8,
     seed: int = 0,
-    tile_size: int = 256,
+    tile_size: int = 1024,
 ) -> DataFrame:
     """Give each row's ``vec_id``, ``n_links``, ``component_id`` and ``kept``, from ``embedding``.
 
@@ -103,24 +111,22 @@ def _find_links(
         partial(_hash, hashes), f"node {RANKING_KEY_TYPE}, tables array<array<bigint>>"
     )
     entries = (
-        hashed.select("node", F.explode("tables").alias("buckets"))
-        .select("node", F.posexplode("buckets").alias("probe", "bucket"))
-        .select("node", "bucket", (F.col("probe") == 0).alias("is_home"))
+        hashed.select("node", F.posexplode("tables").alias("table", "buckets"))
+        .select("node", "table", F.posexplode("buckets").alias("probe", "bucket"))
+        .select("node", "table", "bucket", (F.col("probe") == 0).alias("is_host"))
+        .withColumn("is_guest", F.lit(True))
     )
     with temporary_table(entries, "buckets") as entries:
-        is_shared = F.bool_or("is_home") & (F.count("*") > 1)
-        shared = entries.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared")
-        shared = materialize(shared.select("bucket"), "shared-buckets")
-        meeting = materialize(entries.join(shared, "bucket", "left_semi"), "meetings")
-    tiled = in_tiles(meeting, ["bucket"], F.col("node"), tile_size)
-    verified = map_groups(
-        tiled.join(points.drop("content"), "node").withColumn("length", F.size("vector")),
-        ["length", "bucket", "tile"],
-        partial(_verify, hashes, min_cosine),
-        f"node {RANKING_KEY_TYPE}, other {RANKING_KEY_TYPE}, links bigint",
-    )
-    totals = verified.groupBy("node", "other").agg(F.sum("links").alias("links"))
-    return materialize(totals, "links")
+        tiled = Tiling(["bucket"], ["node"], tile_size).in_tiles(entries)
+        verified = map_groups(
+            tiled.join(points.drop("content"), "node").withColumn("length", F.size("vector")),
+            ["length", "table", "bucket", *TILE],
+            partial(_verify, hashes, min_cosine),
+            f"node {RANKING_KEY_TYPE}, other {RANKING_KEY_TYPE}, links bigint",
+            order=["node"],
+        )
+        totals = verified.groupBy("node", "other").agg(F.sum("links").alias("links"))
+        return materialize(totals, "links")
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,7 +143,8 @@ def _hash(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, vectors in _by_length(batch["vector"]):
-            buckets = hashes[width_for(vectors.shape[1])].buckets(vectors)
+            family = hashes[width_for(vectors.shape[1])]
+            buckets = np.stack([family.buckets(vectors, t) for t in range(family.tables)], axis=1)
             tables = buckets.ravel()
             for size in (buckets.shape[2], buckets.shape[1]):
                 tables = to_lists(tables, np.arange(0, len(tables) + 1, size))
@@ -152,50 +159,55 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     starts = np.array([tile.start for tile in tiles])
     for rows, vectors in _by_length(batch["vector"]):
-        part = batch.take(rows)
+        part = batch.drop_columns("vector").take(rows)
         bounds = np.unique(np.searchsorted(rows, np.append(starts, len(batch))))
-        for one, other in _close_pairs(part, unit_rows(vectors), bounds, min_cosine):
-            linked, ends = np.unique([one, other], return_inverse=True)
-            buckets = hashes[width_for(vectors.shape[1])].buckets(vectors[linked])
-            one, other = ends[:, _first_meeting(buckets, *ends) == part["bucket"].to_numpy()[one]]
-            copies, links = part["copies"].to_numpy()[linked], np.zeros(len(linked), np.int64)
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            roots = np.arange(len(linked))
-            unite(roots, one, other)
-            nodes = part["node"].take(linked)
-            found = pa.record_batch({"node": nodes, "other": nodes.take(roots), "links": links})
-            yield found.filter(links > 0)
+        close = list(_close_pairs(part, unit_rows(vectors), bounds, min_cosine))
+        copies, links = part["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        roots = np.arange(len(rows))
+        for tile in _first_meetings(close, vectors, hashes[width_for(vectors.shape[1])]):
+            links[tile.hosts] += tile.is_link @ copies[tile.guests]
+            links[tile.guests] += copies[tile.hosts] @ tile.is_link
+            hosts, guests = tile.is_link.nonzero()
+            unite(roots, tile.hosts[hosts], tile.guests[guests])
+        found = {"node": part["node"], "other": part["node"].take(roots), "links": links}
+        yield pa.record_batch(found).filter(links > 0)
 
 
 def _close_pairs(
     rows: pa.RecordBatch, units: np.ndarray, bounds: np.ndarray, min_cosine: float
-) -> Iterator[np.ndarray]:
-    """The close pairs that meet in each tile, a bounded number at a time."""
-    sides, is_home = rows["side"].to_numpy(), rows["is_home"].to_numpy(zero_copy_only=False)
-    found, count = [], 0
-    for tile in map(slice, bounds.tolist(), bounds[1:].tolist()):
-        is_close = units[tile] @ units[tile].T >= min_cosine
-        np.fill_diagonal(is_close, False)
-        if is_close.any():
-            one, other = pairs = np.array(is_close.nonzero()) + tile.start
-            meet = (one < other) & (sides[one] == -sides[other]) & (is_home[one] | is_home[other])
-            found.append(pairs[:, meet])
-            count += found[-1].shape[1]
-        if count >= _PAIRS_AT_ONCE or (count and tile.stop == len(rows)):
-            yield np.hstack(found)
-            found, count = [], 0
-
-
-def _first_meeting(buckets: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The one bucket that counts each pair: the lowest of the first table in which they meet."""
-    nowhere = np.iinfo(np.int64).max
-    first, apart = np.full(len(one), nowhere), np.arange(len(one))
-    for table in buckets.swapaxes(0, 1):
-        ours, theirs = table[one[apart]], table[other[apart]]
-        first[apart] = np.minimum(
-            np.where((ours[:, :1] == theirs).any(axis=1), ours[:, 0], nowhere),
-            np.where((theirs[:, :1] == ours).any(axis=1), theirs[:, 0], nowhere),
-        )
-        apart = apart[first[apart] == nowhere]
-    return first
+) -> Iterator[_Tile]:
+    """The tiles that hold any close pair."""
+    columns = (rows[name] for name in ("table", "is_host", "is_guest"))
+    tables, is_host, is_guest = (column.to_numpy(zero_copy_only=False) for column in columns)
+    for own in np.split(np.arange(len(rows)), bounds[1:-1]):
+        hosts, guests = own[is_host[own]], own[is_guest[own]]
+        is_link = (units[hosts] @ units[guests].T >= min_cosine) & (hosts[:, None] != guests)
+        if is_link.any():
+            yield _Tile(tables[own[0]], hosts, guests, is_link)
+
+
+def _first_meetings(
+    tiles: list[_Tile], vectors: np.ndarray, family: CrossPolytopeHash
+) -> Iterator[_Tile]:
+    """Leave each link only in the first table where its vectors meet, by hashing them again.
+
+    If there each probes the other's home, the lower node's home keeps the link.
+    """
+    table = 0
+    while tiles := [tile for tile in tiles if tile.table >= table and tile.is_link.any()]:
+        rows = np.unique(np.concatenate([side for t in tiles for side in (t.hosts, t.guests)]))
+        buckets = family.buckets(vectors[rows], table)
+        for tile in tiles:
+            hosts, guests = (buckets[rows.searchsorted(side)] for side in (tile.hosts, tile.guests))
+            if tile.table > table:
+                tile.is_link[_visits(hosts, guests) | _visits(guests, hosts).T] = False
+            else:
+                tile.is_link[_visits(hosts, guests) & (tile.hosts[:, None] > tile.guests)] = False
+                yield tile
+        table += 1
+
+
+def _visits(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For the buckets of two lists of vectors, whether each of ours probes each of their homes."""
+    homes, home_of = np.unique(theirs[:, 0], return_inverse=True)
+    return (ours[:, :, None] == homes).any(axis=1)[:, home_of]

@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import unpack
 from careloom.llm.columns import RANKING_KEY_TYPE, let, ranking_key, unused_name
-from careloom.llm.line_postings import POSTED_SCHEMA, Poster, count_words
-from careloom.llm.set_filters import POSTING, Jaccard, link_candidates
+from careloom.llm.line_postings import POSTED_SCHEMA, Poster, count_words, find_circles
+from careloom.llm.set_filters import Jaccard
 from careloom.llm.texts import text_or_empty
-from careloom.llm.tiles import in_tiles, map_groups
+from careloom.llm.tiles import TILE, Tiling, map_groups, with_roles
+from careloom.operators.reshape import stack
 from careloom.sources.scratch import materialize, temporary_table
 
+_LINE = ["key", "line_no"]
+
 
 def without_repeated_lines(
     docs: DataFrame,
@@ -45,8 +47,8 @@ def without_repeated_lines(
     jaccard = Jaccard.at_least(similarity)
     keyed = docs.select(ranking_key("doc_id", "text").alias("key"), text_or_empty().alias("text"))
     with temporary_table(_post(keyed, jaccard, bucket_postings), "postings") as posted:
-        copies = materialize(posted.where("key is not null").select("key", "line_no"), "copies")
-        circles = materialize(_circles(posted, jaccard, 2 * bucket_postings), "circles")
+        copies = materialize(posted.where("key is not null").select(_LINE), "copies")
+        circles = _circles(posted, jaccard, 2 * bucket_postings)
     with temporary_table(_fetch_lines(keyed, circles), "circle-lines") as members:
         matched = _matched(members, jaccard, circle_lines).union(copies)
         removed = materialize(
@@ -75,30 +77,22 @@ def _post(keyed: DataFrame, jaccard: Jaccard, bucket_postings: int) -> DataFrame
 
 
 def _circles(posted: DataFrame, jaccard: Jaccard, limit: int) -> DataFrame:
-    """For each ``id``, the ``wanted`` lines with their circles, which are named after a member."""
-
-    def link(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[pa.RecordBatch]:
-        for tile in tiles:
-            parts = batch[tile].to_pydict()
-            postings = np.concatenate([unpack(part, POSTING) for part in parts["postings"]])
-            bitmaps = np.frombuffer(b"".join(parts["bitmaps"]), "<u8").reshape(len(postings), -1)
-            labels = link_candidates(postings, bitmaps, parts["band"][0], jaccard)
-            is_linked = np.bincount(labels)[labels] > 1
-            postings, labels = postings[is_linked], labels[is_linked]
-            ids, line_nos = postings["id"].copy(), postings["line_no"].astype(np.int64)
-            names = np.full(len(is_linked), np.iinfo(np.int64).max)
-            np.minimum.at(names, labels, ids * 1_000_003 + line_nos)
-            members = pa.table({"id": ids, "line_no": line_nos, "circle": names[labels]})
-            yield from members.group_by(members.column_names).aggregate([]).to_batches()
-
-    postings = posted.where("band is not null").drop("key", "line_no")
-    tiled = in_tiles(postings, ["band", "bucket"], F.col("postings"), limit, weight="count")
-    schema = "id bigint, line_no bigint, circle bigint"
-    return (
-        map_groups(tiled, ["band", "bucket", "tile"], link, schema)
-        .groupBy("id")
-        .agg(F.collect_set(F.struct("line_no", "circle")).alias("wanted"))
-    )
+    """For each ``id``, the ``wanted`` lines with their circles, as a stored table.
+
+    A large bucket is linked slice by slice. What is in no crowd then visits the other slices.
+    """
+    tiling = Tiling(["band", "bucket"], ["postings"], limit, weight="count")
+
+    def link(postings: DataFrame, *part: str, passes_on: bool = False) -> DataFrame:
+        find = partial(find_circles, jaccard, passes_on)
+        return map_groups(postings, [*tiling.keys, *part], find, POSTED_SCHEMA)
+
+    sliced = tiling.in_slices(posted.where("count > 0"))
+    with temporary_table(link(sliced, "slice", passes_on=True), "linked-postings") as at_home:
+        away = link(tiling.visits(sliced, at_home.where("count > 0")), *TILE)
+        members = at_home.union(away).where("circle is not null")
+        wanted = F.collect_set(F.struct("line_no", "circle")).alias("wanted")
+        return materialize(members.groupBy("id").agg(wanted), "circles")
 
 
 def _fetch_lines(keyed: DataFrame, circles: DataFrame) -> DataFrame:
@@ -116,35 +110,35 @@ def _matched(members: DataFrame, jaccard: Jaccard, limit: int) -> DataFrame:
     """The lines that match an earlier one of their circle.
 
     A large circle is dealt into slices, inside which nearly all near copies find their match.
-    Only the lines that do not then visit the other slices.
+    Those that do not meet one another, for as long as that settles most of them. Only the rest
+    then visit all slices.
     """
+    tiling = Tiling(["circle"], _LINE, limit)
 
-    def verify(lines: DataFrame) -> DataFrame:
-        schema = f"key {RANKING_KEY_TYPE}, line_no bigint"
-        find = partial(_find_matches, jaccard)
-        return map_groups(lines, ["circle", "slice"], find, schema, order=["key", "line_no"])
-
-    large = members.groupBy("circle").agg(F.ceil(F.count("*") / limit).alias("slices"))
-    own_slice = F.pmod(F.xxhash64("key", "line_no"), F.coalesce("slices", F.lit(1)))
-    at_home = members.join(materialize(large.where("slices > 1"), "large"), "circle", "left")
-    at_home = at_home.withColumns({"slice": own_slice, "asks": F.lit(True), "hosts": F.lit(True)})
-    settled = materialize(verify(at_home), "matched-lines")
-
-    hosts = at_home.where("slices > 1")
-    visitors = (
-        hosts.join(settled, ["key", "line_no"], "left_anti")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .where(F.col("slice") != own_slice)
-        .withColumn("hosts", F.lit(False))
-    )
-    return settled.union(verify(hosts.withColumn("asks", F.lit(False)).unionByName(visitors)))
+    def verify(lines: DataFrame, *part: str) -> DataFrame:
+        find, schema = partial(_find_matches, jaccard), f"key {RANKING_KEY_TYPE}, line_no bigint"
+        return map_groups(lines, ["circle", *part], find, schema, order=_LINE)
+
+    sliced = meeting = tiling.in_slices(members)
+    settled, left, most_left = [], sliced.where("slices > 1"), math.inf
+    while True:
+        settled.append(materialize(verify(with_roles(meeting), "slice"), "matched-lines"))
+        left = materialize(left.join(settled[-1], _LINE, "left_anti"), "open-lines")
+        before, most_left = most_left, _largest_circle(left)
+        if most_left**2 <= limit or 2 * most_left > before:
+            return stack([*settled, verify(tiling.visits(sliced, left), *TILE)])
+        meeting = tiling.in_slices(left)
+
+
+def _largest_circle(lines: DataFrame) -> int:
+    return lines.groupBy("circle").count().agg(F.max("count")).first()[0] or 0
 
 
 def _find_matches(
     jaccard: Jaccard, batch: pa.RecordBatch, groups: list[slice]
 ) -> Iterator[pa.RecordBatch]:
     lines = batch["line"].cast(pa.large_binary()).to_pylist()
-    asks, hosts = batch["asks"].to_pylist(), batch["hosts"].to_pylist()
+    asks, hosts = batch["is_guest"].to_pylist(), batch["is_host"].to_pylist()
     names = list(zip(*(part.to_pylist() for part in [*batch["key"].flatten(), batch["line_no"]])))
     matched = []
     for group in groups:
@@ -157,7 +151,7 @@ def _find_matches(
                 matched.append(row)
             if hosts[row]:
                 earlier.add(words)
-    yield batch.select(["key", "line_no"]).take(pa.array(matched, pa.int64()))
+    yield batch.select(_LINE).take(pa.array(matched, pa.int64()))
 
 
 def _without(line_nos: Column) -> Column:

@@ -1,29 +1,43 @@
-"""Turning the lines of a corpus into the postings that ``set_filters`` compares."""
+"""The tasks of line dedup's filtering: from lines to postings, and from postings to circles."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from careloom.llm.arrays import offsets_of, owners_of, pack, ranges, run_starts, sorted_distinct
-from careloom.llm.columns import RANKING_KEY_TYPE
-from careloom.llm.set_filters import POSTING, Jaccard, band_of
+from careloom.llm.arrays import (
+    offsets_of,
+    owners_of,
+    pack,
+    ranges,
+    run_starts,
+    sorted_distinct,
+    unpack,
+)
+from careloom.llm.set_filters import POSTING, Jaccard, band_of, link_candidates
 from careloom.llm.texts import number_values, split_words, text_slices
 
-# A row holds either some postings of one band and bucket, or a line that is an exact copy.
-POSTED_SCHEMA = f"""
-    band bigint, bucket bigint, count bigint, postings binary, bitmaps binary,
-    key {RANKING_KEY_TYPE}, line_no bigint"""
+# A row holds some postings of one band and bucket, or else a line: one that is an exact copy, by
+# its document's key, or one that is in a circle, by its document's id.
+_POSTED = pa.schema(
+    dict.fromkeys(["band", "bucket", "slice", "count", "id", "line_no", "circle"], pa.int64())
+    | dict.fromkeys(["postings", "bitmaps"], pa.binary())
+    | {"key": pa.struct({"id": pa.int64(), "digest": pa.int64()})}
+)
+POSTED_SCHEMA = from_arrow_schema(_POSTED)
 
 # Words are counted in so many segments of so many cells, whatever the size of the corpus.
 _SEGMENTS, _CELLS = 256, 8192
 
 _SLICE_BYTES = 8 << 20
+_POSTINGS_PER_ROW = 1024
 
 
 def count_words(keyed: DataFrame) -> np.ndarray:
@@ -126,6 +140,37 @@ class Poster:
         )
 
 
+def find_circles(
+    jaccard: Jaccard, passes_on: bool, batch: pa.RecordBatch, groups: list[slice]
+) -> Iterator[pa.RecordBatch]:
+    """Link each group's postings, and give the linked lines a circle named after one of them.
+
+    In a bucket of several ``slices``, a crowd is named after its word instead. That joins it with
+    the word's crowds in the other slices, so only the other postings need be passed on to them.
+    """
+    for group in groups:
+        parts = batch[group].to_pydict()
+        postings = np.concatenate([unpack(part, POSTING) for part in parts["postings"]])
+        bitmaps = np.frombuffer(b"".join(parts["bitmaps"]), "<u8").reshape(len(postings), -1)
+        labels, in_crowd = link_candidates(postings, bitmaps, parts["band"][0], jaccard)
+        names = np.full(len(labels), np.iinfo(np.int64).max)
+        np.minimum.at(names, labels, postings["id"] * 1_000_003 + postings["line_no"])
+        circles = names[labels]
+        if is_split := parts["slices"][0] != 1:
+            circles[in_crowd] = postings["word"][in_crowd]
+        if is_split and passes_on:
+            own_slice = {name: parts[name][:1] for name in ("band", "bucket", "slice")}
+            for rest in batched(np.flatnonzero(~in_crowd), _POSTINGS_PER_ROW):
+                packed, maps = pack(postings[list(rest)]), bitmaps[list(rest)].tobytes()
+                yield _posted(**own_slice, count=[len(rest)], postings=[packed], bitmaps=[maps])
+
+        linked = np.bincount(labels)[labels] > 1
+        lines = {name: postings[name][linked] for name in ("id", "line_no")}
+        members = pa.table(lines | {"circle": circles[linked]})
+        members = members.group_by(members.column_names).aggregate([])
+        yield _posted(**{name: members[name].combine_chunks() for name in members.column_names})
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(words))
@@ -140,9 +185,5 @@ def _in_order_once(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 def _posted(**given: object) -> pa.RecordBatch:
     """A batch of ``POSTED_SCHEMA`` with nulls in the columns that are not given."""
-    number, data = pa.int64(), pa.binary()
-    types = {"band": number, "bucket": number, "count": number, "postings": data, "bitmaps": data}
-    types |= {"key": pa.struct({"id": number, "digest": number}), "line_no": number}
-    rows = len(next(iter(given.values())))
-    columns = {name: given.get(name, pa.nulls(rows, types[name])) for name in types}
-    return pa.record_batch(columns).cast(pa.schema(types))
+    nulls = pa.nulls(len(next(iter(given.values()))))
+    return pa.record_batch({name: given.get(name, nulls) for name in _POSTED.names}).cast(_POSTED)

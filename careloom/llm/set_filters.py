@@ -79,8 +79,11 @@ def band_of(sizes: np.ndarray) -> np.ndarray:
 
 def link_candidates(
     postings: np.ndarray, bitmaps: np.ndarray, band: int, jaccard: Jaccard
-) -> np.ndarray:
-    """Label postings so that two of one word that pass all filters have the same label."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Label postings so that two of one word that pass all filters have the same label.
+
+    Also tell which postings are in a *crowd* of many with one label.
+    """
     keys = postings["word"].astype(np.int64) << 8 | postings["size"] >> band
     order = np.argsort(keys << 20 | (bitmaps[:, 0] >> np.uint64(44)).astype(np.int64))
     keys, bitmaps = keys[order], bitmaps[order]
@@ -124,4 +127,4 @@ def link_candidates(
             link_plausible(one, other)
     labels = np.empty_like(roots)
     labels[order] = roots
-    return labels
+    return labels, np.bincount(labels)[labels] >= _CROWD

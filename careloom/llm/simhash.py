@@ -32,13 +32,13 @@ def simhash(text: str | Column = "text", shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_size: int = 1 << 15
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, shard_size: int | None = None
 ) -> DataFrame:
     """Give each row's ``doc_id``, ``fingerprint``, ``component_id``, ``kept`` and ``key``.
 
     Fingerprints link if they differ in ``max_distance`` bits at most, and no link is missed.
     ``component_id`` is the lowest id that links lead to, and ``kept`` marks its document. Equal
-    fingerprints become one before the search, and ``shard_size`` of them are a task's work.
+    fingerprints become one before the search, whose ``shard_size`` never changes the result.
 
     Null and empty texts have the fingerprint 0 and link like any other. Null ids rank last, and
     different texts with one id rank by a hash, which is part of ``key``. Repeated rows give

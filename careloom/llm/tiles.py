@@ -1,44 +1,94 @@
 """Comparing the rows of each group inside tasks, however large a group is."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careloom.llm.arrays import run_starts
+from careloom.operators.reshape import stack
 from careloom.sources.scratch import materialize
 
+TILE = ("host_slice", "guest_slice")
+
+
+def with_roles(rows: DataFrame, host: bool = True, guest: bool = True) -> DataFrame:
+    """Set ``is_host`` and ``is_guest``. Every guest is to be compared with its group's hosts."""
+    return rows.withColumns({"is_host": F.lit(host), "is_guest": F.lit(guest)})
 
-def in_tiles(
-    rows: DataFrame, keys: Sequence[str], row_id: Column, limit: int, weight: str | None = None
-) -> DataFrame:
-    """Add ``tile`` and ``side``, so that two rows of a group meet in a tile of bounded size.
 
-    A group of more than ``limit`` rows, or of more total ``weight``, is dealt into slices of about
-    that size, and every two slices form a tile, on its sides -1 and 1. Each slice is also a tile
-    by itself, with side 0, as is a small group. So comparing the rows whose sides add up to 0
-    compares every pair once. ``rows`` is read twice and should be a stored table.
+@dataclass(frozen=True)
+class Tiling:
+    """Deals each group of equal ``keys`` into slices of about ``limit`` rows, or total ``weight``.
+
+    A row's slice is a hash of its ``row_id`` columns, so a retried task deals alike. The methods
+    read their rows twice, which should therefore come from stored tables.
     """
-    size = F.sum(weight) if weight else F.count("*")
-    large = rows.groupBy(*keys).agg(F.ceil(size / limit).alias("slices")).where("slices > 1")
-    slices = F.coalesce("slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64(row_id), slices), F.col("other_slice")
-    tile = F.least(own, other) * slices + F.greatest(own, other)
-    return (
-        rows.join(materialize(large, "large-groups"), list(keys), "left")
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumns({"tile": tile, "side": F.signum(own - other).cast("tinyint")})
-        .drop("slices", "other_slice")
-    )
+
+    keys: list[str]
+    row_id: list[str]
+    limit: int
+    weight: str | None = None
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        """Set each row's ``slice``, and the number of ``slices`` of its group."""
+        sizes = rows.groupBy(self.keys).agg(self._slices(F.lit(True)).alias("slices"))
+        large = materialize(sizes.where("slices > 1"), "large-groups")
+        dealt = rows.drop("slices").join(large, self.keys, "left").fillna(1, "slices")
+        return dealt.withColumn("slice", self._own_slice("slices"))
+
+    def in_tiles(self, rows: DataFrame) -> DataFrame:
+        """Copy rows so that each guest meets each host of its group in exactly one ``TILE``.
+
+        A tile is one slice of the hosts with one of the guests. A row may have both roles, and
+        keeps each only in the tiles where it plays it. Groups in which nobody meets are left out.
+        """
+        is_host, is_guest = F.col("is_host"), F.col("is_guest")
+        grids = (
+            rows.groupBy(self.keys)
+            .agg(self._slices(is_host), self._slices(is_guest), F.sum(self._weight()))
+            .toDF(*self.keys, "height", "width", "total")
+            .where("height > 0 and width > 0 and total > 1")
+            .drop("total")
+        )
+        row, column, width = self._own_slice("height"), self._own_slice("width"), F.col("width")
+        as_host = F.when(is_host, F.sequence(row * width, (row + 1) * width - 1))
+        as_guest = F.when(is_guest, F.sequence(column, F.col("height") * width - 1, width))
+        cells = F.coalesce(F.array_union(as_host, as_guest), as_host, as_guest)
+        return (
+            rows.join(materialize(grids, "grids"), self.keys)
+            .withColumn("cell", F.explode(cells))
+            .withColumns(dict(zip(TILE, [F.floor(F.col("cell") / width), F.col("cell") % width])))
+            .withColumn("is_host", is_host & (F.col("host_slice") == row))
+            .withColumn("is_guest", is_guest & (F.col("guest_slice") == column))
+            .drop("height", "width", "cell")
+        )
+
+    def visits(self, sliced: DataFrame, visitors: DataFrame) -> DataFrame:
+        """The tiles in which some rows of ``in_slices`` meet the other slices of their group."""
+        hosts = with_roles(sliced.where("slices > 1"), guest=False)
+        tiles = self.in_tiles(stack([hosts, with_roles(visitors, host=False)]))
+        return tiles.where("is_host or slice <> host_slice")
+
+    def _weight(self) -> Column:
+        return F.col(self.weight) if self.weight else F.lit(1)
+
+    def _slices(self, counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, self._weight())) / self.limit)
+
+    def _own_slice(self, slices: str) -> Column:
+        return F.pmod(F.xxhash64(*self.row_id), F.col(slices))
 
 
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
     function: Callable[[pa.RecordBatch, list[slice]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``function`` on batches of whole groups, with the rows of each given as a slice.
@@ -51,16 +101,17 @@ def map_groups(
         return function(batch[: bounds[-1]], list(map(slice, bounds, bounds[1:])))
 
     def over_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = None
+        unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-            changes = np.logical_or.reduce([run_starts(batch[key].to_numpy()) for key in keys])
-            starts = np.flatnonzero(changes).tolist()
-            if len(starts) > 1:
+            unfinished.append(batch)
+            if any(unfinished[0][key][0] != batch[key][-1] for key in keys):
+                batch = pa.concat_batches(unfinished)
+                changes = np.logical_or.reduce([run_starts(batch[key].to_numpy()) for key in keys])
+                starts = np.flatnonzero(changes).tolist()
                 yield from call(batch, starts)
-            unfinished = batch[starts[-1] :]
-        if unfinished is not None:
-            yield from call(unfinished, [0, len(unfinished)])
+                unfinished = [batch[starts[-1] :]]
+        if unfinished:
+            yield from call(pa.concat_batches(unfinished), [0, sum(map(len, unfinished))])
 
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(over_whole_groups, schema)

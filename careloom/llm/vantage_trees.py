@@ -15,28 +15,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.tiles import in_tiles, map_groups, unite
+from careloom.llm.tiles import TILE, Tiling, map_groups, unite, with_roles
 from careloom.sources.scratch import materialize
 
 # A pass fits so many levels of the tree to each large shard, on a sample of about this size.
 LEVELS_PER_PASS = 8
 SAMPLE_SIZE = 8192
 
+_SHARD_SIZES = (1 << 15, 1 << 22)
 _CANDIDATES = 16
 _LEAF_SIZE = 512
 _TREE_SCHEMA = "shard bigint, tree array<struct<vantage:bigint,boundary:int>>"
 
 
-def close_links(points: DataFrame, radius: int, shard_size: int = 1 << 15) -> DataFrame:
+def close_links(points: DataFrame, radius: int, shard_size: int | None = None) -> DataFrame:
     """Links between ``node`` values that connect the same nodes as all close pairs would.
 
     ``points`` has a distinct ``fingerprint`` for each ``node``. A shard gives at most one link for
     each of its points. One that is too dense for any vantage point to split is compared in tiles.
+    Each level of the tree copies about a fifth of its points into both branches, so unless a
+    ``shard_size`` is given, larger tables get larger shards and fewer levels.
     """
+    shard_size = shard_size or int(np.clip(16 * points.count() ** 0.5, *_SHARD_SIZES))
     node_type = points.schema["node"].dataType.simpleString()
-    tiled = in_tiles(_shards(points, radius, shard_size), ["shard"], F.col("node"), shard_size)
+    shards = with_roles(_shards(points, radius, shard_size))
+    tiled = Tiling(["shard"], ["node"], shard_size).in_tiles(shards)
     schema = f"node {node_type}, other {node_type}"
-    return map_groups(tiled, ["shard", "tile"], partial(_link_shards, radius), schema)
+    return map_groups(tiled, ["shard", *TILE], partial(_link_shards, radius), schema)
 
 
 def choose_split(points: np.ndarray, radius: int) -> tuple[np.uint64, int] | None:
@@ -58,7 +63,6 @@ def _branches(points: np.ndarray, split: tuple[np.uint64, int], radius: int) ->
 def _shards(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Split every large shard by a tree of its own, pass after pass, until none can be split."""
     points = materialize(points.withColumn("shard", F.lit(0).cast("bigint")), "shards")
-    fit = partial(_fit_tree, radius, shard_size // 2)
     while True:
         large = points.groupBy("shard").count().where(F.col("count") > shard_size)
         large = materialize(large, "large-shards")
@@ -68,7 +72,7 @@ def _shards(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
             points.join(large, "shard")
             .where(F.pmod(F.xxhash64("fingerprint", "shard"), F.col("count")) < SAMPLE_SIZE)
             .groupBy("shard")
-            .applyInArrow(lambda sample: fit(sample), _TREE_SCHEMA)
+            .applyInArrow(lambda sample: _fit_tree(sample, radius, shard_size // 2), _TREE_SCHEMA)
         )
         trees = materialize(trees, "trees")
         if trees.isEmpty():
@@ -77,7 +81,7 @@ def _shards(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
         points = materialize(routed.drop("tree"), "shards")
 
 
-def _fit_tree(radius: int, leaf_size: int, sample: pa.Table) -> pa.Table:
+def _fit_tree(sample: pa.Table, radius: int, leaf_size: int) -> pa.Table:
     """The splits in heap order: node n has the branches 2n and 2n + 1, and null is a leaf."""
     fingerprints = np.sort(sample["fingerprint"].to_numpy().view(np.uint64))
     stands_for = sample["count"][0].as_py() / len(sample)

@@ -17,9 +17,10 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.test_executor_loss import losing_shuffle_output
 
 
-def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
+def test_stages_build_on_each_other_even_when_shuffle_output_is_lost(spark, tmp_path):
     rng, folder = random.Random(17), str(tmp_path)
     clean = [prose(rng, 80) for _ in range(20)]
     reflowed = clean[0].replace(" ", "\n", 1).upper()
@@ -41,7 +42,9 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(1.5 * 1660, abs=40)
 
     library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
-    encoded = corpus_pipeline.run(spark, folder).collect()
+    with losing_shuffle_output(spark, times=25, pause=0.7):
+        stored = corpus_pipeline.run(spark, folder)
+    encoded = stored.collect()
     expected = Counter((row.doc_id, *library.encode(row.text)) for row in mixed)
     assert Counter((row.doc_id, *row.piece_ids) for row in encoded) == expected
 
