@@ -7,7 +7,7 @@ words reach their documents by a join.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from careloom.llm.arrays import (
     from_binaries,
@@ -42,6 +43,7 @@ class WordCutter:
     joined: np.ndarray
     prefix: str
     max_bytes: int
+    definition: bytes
 
     @classmethod
     def for_model(cls, model: PieceModel, max_bytes: int) -> "WordCutter":
@@ -50,7 +52,7 @@ class WordCutter:
         joined[:, 0x80:0xC0] = True
         for first, second in {pair for piece in model.pieces for pair in pairwise(piece.encode())}:
             joined[first, second] = True
-        return cls(joined, model.prefix, max_bytes)
+        return cls(joined, model.prefix, max_bytes, model.definition)
 
     def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The numbers of all words, the offsets of each text's among them, and the words."""
@@ -62,22 +64,35 @@ class WordCutter:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         for word in np.flatnonzero(np.diff(cuts) > self.max_bytes):
-            chars = cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] >> 6 != 0b10)
-            is_cut[chars[1:]] = np.diff((chars - cuts[word]) // self.max_bytes) > 0
+            starts = cuts[word] + self._piece_starts(data[cuts[word] : cuts[word + 1]].tobytes())
+            is_cut[starts] = data[starts] >> 6 != 0b10
         cuts = np.flatnonzero(is_cut)
         numbers, words = number_values(to_binaries(data, cuts).view(pa.string()))
         return numbers, np.searchsorted(cuts, offsets), words
 
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.definition)
+
+    def _piece_starts(self, run: bytes) -> np.ndarray:
+        """Where a run can be cut without changing its ids. A line break keeps the prefix off it."""
+        library = self._library
+        ids, id_at = np.unique(library.encode(b"\n" + run), return_inverse=True)
+        texts = (library.id_to_piece(int(number)).replace(SPACE_MARK, " ") for number in ids)
+        sizes = np.where(library.is_byte(ids.tolist()), 1, [len(text.encode()) for text in texts])
+        starts = len(run) - np.cumsum(sizes[id_at[::-1]])
+        return starts[starts > 0]
+
 
 def with_piece_ids(
     docs: DataFrame, model: PieceModel, common_words: int = 1 << 19, max_word_bytes: int = 256
 ) -> DataFrame:
     """Add ``piece_ids``, the encoding of each row's whole ``text``.
 
-    At most ``common_words`` words are broadcast, which changes the plan but never the ids. A run
-    of more than ``max_word_bytes`` with no safe gap in it is cut all the same, since the folds
-    are quadratic in a word: its ids still decode to the text, but may differ from the library's
-    at the cuts. If ``text`` is not selected afterwards, it is never shuffled.
+    At most ``common_words`` words are broadcast, which changes the plan but never the ids. The
+    folds are quadratic in a word, so a run of more than ``max_word_bytes`` with no safe gap in it
+    is cut where the library says that pieces meet; that changes no id either.
+    If ``text`` is not selected afterwards, it is never shuffled.
 
     A null or empty text has no ids. Ties between merges go to the leftmost. Null or repeated
     ``doc_id`` and repeated rows each keep their row, and an empty table stays empty. Other

@@ -72,6 +72,7 @@ def test_odd_rows_match_the_library_however_few_words_are_broadcast(
     parts = [*" \n\t\r;{.-=é中😀ﬁ▁͸", "  ", "the", "aa", "ing", "19", "<s>", "Привет"]
     texts = ["".join(rng.choices(parts, k=30)) for _ in range(300)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, " " * 70 + "x", "-" * 200, prose(rng, 100_000)]
+    texts += ["a" * 300_001, "x" + " " * 999, "1" + "".join(rng.choices("etaonéпрѣ", k=5000))]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * len(texts)))
     result = round_trips(docs, model, common_words=common_words)
     assert_clashing_columns_survive(result)
@@ -82,11 +83,6 @@ def test_odd_rows_match_the_library_however_few_words_are_broadcast(
         assert row.decoded == (row.text or "").replace("▁", " ")
 
 
-def test_a_very_long_unbroken_run_still_decodes_to_itself(spark, model):
-    rows = round_trips(documents(spark, ["a" * 300_000, "éé" * 5000]), model).collect()
-    assert [row.decoded == row.text for row in rows] == [True, True]
-
-
 def test_decoding_skips_what_is_no_piece(spark, model):
     rows = [(None,), ([],), ([1, 272, None, -4, 99_999, 2],), ([3 + 0xFF],)]
     ids = spark.createDataFrame(rows, "ids array<int>").coalesce(1)
