@@ -42,7 +42,27 @@ def audit_ranking(chart: Chart, min_odds: float = 100) -> DataFrame:
     departs most. A charge's score is its summed excess. A provider's is a z-score: the excess of
     all their charges in one trait, in standard deviations of what their mix of services gives.
     """
-    charges = materialize(charge_traits(chart), "traits")
+    providers = chart["patient_encounter"].select(
+        "enc_id", F.col("rendering_provider_id").alias("provider_id")
+    )
+    charges = (
+        charge_traits(chart["charges"], "enc_id")
+        .join(providers, "enc_id", "left")
+        .join(service_departments(chart), "service_item_id", "left")
+    )
+    return _rank_departures(charges.fillna(NONE, "department"), min_odds)
+
+
+def contractor_ranking(chart: Chart, min_odds: float = 100) -> DataFrame:
+    """As ``audit_ranking``, for what outside providers bill; all their services form one group."""
+    charges = charge_traits(chart["contractor_charges"], "contractor_id")
+    outside = charges.withColumnRenamed("contractor_id", "provider_id")
+    ranking = _rank_departures(outside.withColumn("department", F.lit(NONE)), min_odds)
+    return ranking.withColumnRenamed("provider_id", "contractor_id")
+
+
+def _rank_departures(traits: DataFrame, min_odds: float) -> DataFrame:
+    charges = materialize(traits, "traits")
     surprises = materialize(learn_surprises(charges), "surprises")
     charges = _with_oddest_diagnosis(charges, surprises)
     scored = _with_scores(charges, materialize(usual_patterns(charges, surprises), "patterns"))
@@ -83,24 +103,19 @@ def audit_ranking(chart: Chart, min_odds: float = 100) -> DataFrame:
     return ranked.select("subject", F.col("position").alias("rank"), *flagged.columns[1:])
 
 
-def charge_traits(chart: Chart) -> DataFrame:
-    """Each original charge for a named service, with its provider, department and traits."""
-    corrected = (
-        chart["charges"]
-        .select(F.col("link_id").alias("charge_id"), F.lit("corrected").alias("correction"))
-        .distinct()
-    )
-    providers = chart["patient_encounter"].select(
-        "enc_id", F.col("rendering_provider_id").alias("provider_id")
-    )
+def charge_traits(charges: DataFrame, origin: str) -> DataFrame:
+    """Each original charge for a named service, with its traits and its ``origin`` column."""
+    corrected = charges.select(
+        F.col("link_id").alias("charge_id"), F.lit("corrected").alias("correction")
+    ).distinct()
     codes = F.array_distinct(F.array_compact(F.array(*map(clean_code, CHARGE_SLOTS))))
     band = F.signum("amt") * F.round(F.log(BAND_RATIO, F.abs("amt") + 1))
     return (
-        typed_charges(chart["charges"])
+        typed_charges(charges)
         .where(F.col("link_id").isNull() & F.col("service_item_id").isNotNull())
         .select(
             "charge_id",
-            "enc_id",
+            origin,
             "service_item_id",
             "net",
             F.when(F.size(codes) > 0, codes).otherwise(F.array(F.lit(NONE))).alias("diagnoses"),
@@ -108,9 +123,7 @@ def charge_traits(chart: Chart) -> DataFrame:
         )
         .distinct()
         .join(corrected, "charge_id", "left")
-        .join(providers, "enc_id", "left")
-        .join(service_departments(chart), "service_item_id", "left")
-        .fillna(NONE, ["department", "amount_band", "correction"])
+        .fillna(NONE, ["amount_band", "correction"])
     )
 
 

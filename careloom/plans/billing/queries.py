@@ -39,3 +39,8 @@ def approx_frequent_service_diagnoses(spark: SparkSession, folder: str) -> DataF
 def unusual_billing_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Rank for audit the providers and charges that depart from their services' usual billing."""
     return anomalies.audit_ranking(Chart.from_folder(spark, folder))
+
+
+def contractor_billing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank for audit the outside providers and their lines that depart from the usual billing."""
+    return anomalies.contractor_ranking(Chart.from_folder(spark, folder))

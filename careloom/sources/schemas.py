@@ -106,6 +106,17 @@ SCHEMAS: dict[str, StructType] = {
         emr_uniq_id=GUID,
         create_timestamp=TIME,
     ),
+    "contractor_charges": _record(
+        charge_id=ID,
+        person_id=ID,
+        contractor_id=ID,
+        begin_date_of_service=DAY,
+        service_item_id=CODE,
+        **dict.fromkeys(CHARGE_SLOTS, CODE),
+        amt=MONEY,
+        link_id=ID,
+        create_timestamp=TIME,
+    ),
     "patient_medication": _record(
         uniq_id=ID,
         person_id=ID,

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from careloom.plans.billing import loading
-from careloom.plans.billing.anomalies import audit_ranking
+from careloom.plans.billing.anomalies import audit_ranking, contractor_ranking
 from careloom.plans.billing.audits import chain_balances
 from careloom.plans.billing.queries import approx_charge_percentiles
 from careloom.plans.billing.sql import SORTED_AMOUNTS_AND_LAGS
@@ -161,6 +161,19 @@ def test_an_odd_diagnosis_is_flagged_in_any_slot(chart_of):
     }
 
 
+def test_a_contractor_who_often_overbills_ranks_first(chart_of):
+    lines = [
+        {"charge_id": n, "contractor_id": n % 20, "service_item_id": "MRI", "icd9cm_code_id": "A"}
+        | {"amt": 900 if n % 200 == 7 else 300}
+        for n in range(2000)
+    ]
+    ranking = contractor_ranking(chart_of(contractor_charges=lines + lines[:30]))
+    assert rows_of(ranking.where("rank = 1"), "subject", "contractor_id", "unusual_charges") == [
+        ("charge", 7, 1),
+        ("provider", 7, 10),
+    ]
+
+
 def test_percentiles_of_amounts_too_long_for_a_double_are_stored_values(chart_of):
     long, cent = Decimal("12345678901234567.89"), Decimal("0.01")
     amounts = {

@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "approx_active_patients",
     "approx_charge_percentiles",
     "approx_patient_counts",
+    "contractor_billing_audit",
     "fuzzy_patient_matching",
     "no_show_model",
     "panel_capacity_assignment",
