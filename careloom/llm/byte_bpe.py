@@ -15,7 +15,7 @@ from careloom.llm.arrays import from_binaries, offsets_of, slices_within, to_bin
 from careloom.llm.texts import number_values
 
 # A worker remembers the ids of so many words of up to so many bytes.
-MEMORY_WORDS = 1 << 19
+MEMORY_WORDS = 1 << 20
 MEMORY_WORD_BYTES = 32
 
 # The bytes that the UTF-8 of a white space character can start with.
@@ -78,6 +78,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        """Spark gives a task one core, so the library is to start no threads of its own."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     @cached_property
@@ -102,10 +104,12 @@ class Encoder:
         """Words go in long lists, whose ids are told apart again by the bytes that they cover."""
         sizes, packed = np.fromiter(map(len, words), np.int64), []
         for part in slices_within(sizes + 1, 1 << 13 if self._by_words else 0):
-            texts = [word.decode(errors="replace") for word in words[part]]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            texts = list(map(bytes.decode, words[part]))
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [texts], is_pretokenized=True, add_special_tokens=False
+            )
             ids = np.array(encoding.ids, np.int32)
-            borders = offsets_of([len(text.encode()) for text in texts])[:-1]
+            borders = offsets_of(sizes[part])[:-1]
             starts = (4 * np.searchsorted(offsets_of(self._token_bytes[ids]), borders)).tolist()
             packed += map(ids.tobytes().__getitem__, map(slice, starts, [*starts[1:], None]))
         return packed
