@@ -138,7 +138,7 @@ def test_a_later_run_over_the_new_tables_changes_nothing(chart_of, warehouse):
     chart = chart_of(**tables_of(patient(), patient(day="20100101")))
     run_panel_transfer(chart, warehouse, HANDOVER)
     before = tables()
-    later = replace(HANDOVER, run_time=datetime(2018, 1, 15, 21))
+    later = replace(HANDOVER, run_time=datetime(2018, 1, 16, 8))
     result = run_panel_transfer(chart.updated_from(warehouse), warehouse, later)
     assert tables() == before and rows_of(result.counts) == [(0, 0, 0, 0)]
 
