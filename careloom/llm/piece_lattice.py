@@ -93,17 +93,18 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """Entry ``i`` of the fold's state is the best path over the word's first ``i`` characters."""
+    """The fold's state holds the empty path, then the best path to each place where edges end."""
     unknown_score = min(score for _, score in model.pieces.values()) - 10
+    first_byte = model.byte_ids.start
 
     def spelt_in_bytes(edge: Column) -> Column:
         char = F.encode(F.substring("word", edge["end"], 1), "UTF-8")
         values = F.regexp_extract_all(F.hex(char), F.lit(".."), 0)
         return F.transform(values, lambda value: F.conv(value, 16, 10).cast("int") + first_byte)
 
-    def extend(best: Column, end: Column) -> Column:
+    def extend(best: Column, end: Column, ends: Column) -> Column:
         def path_over(edge: Column) -> Column:
-            before = best[edge["start"]]
+            before = best[F.array_position(ends, edge["start"])]
             own = F.when(edge["id"].isNull(), spelt_in_bytes(edge)).otherwise(F.array(edge["id"]))
             score = before["score"] + F.coalesce(edge["score"], F.lit(unknown_score))
             return F.struct(score.alias("score"), F.concat(before["ids"], own).alias("ids"))
@@ -111,11 +112,13 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
         arriving = F.filter(edges, lambda edge: edge["end"] == end)
         return F.concat(best, F.array(F.array_max(F.transform(arriving, path_over))))
 
-    first_byte = model.byte_ids.start
     nothing = F.array(F.struct(F.lit(0.0), F.array()))
     start = nothing.cast("array<struct<score:double,ids:array<int>>>")
-    ends = F.sequence(F.lit(1), F.length("word"))
-    return F.aggregate(ends, start, extend, lambda best: F.element_at(best, -1)["ids"])
+    paths = let(
+        F.sort_array(F.array_distinct(edges["end"])),
+        lambda ends: F.aggregate(ends, start, lambda best, end: extend(best, end, ends)),
+    )
+    return F.element_at(paths, -1)["ids"]
 
 
 def _left_by_merges(edges: Column) -> Column:
