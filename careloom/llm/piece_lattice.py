@@ -9,6 +9,7 @@ rule out. The ids are then those of the ``sentencepiece`` library.
 import math
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ from careloom.sources.scratch import materialize
 
 SPACE_MARK = "▁"
 
+# An edge is one number, since those group and sort far faster than structs. From the top, its
+# bits are its cost, its start and its end in the word, and its piece's id.
+_COST, _START, _END = 40, 30, 20
+_NO_PIECE = (1 << _END) - 1
+MAX_WORD_CHARS = (1 << _START - _END) - 1
+
+# The cost of a unigram piece is its negative log-probability in these steps.
+_COST_STEP = 2**-16
+
 # A task groups the edges of about so many bytes of words, which it can do in memory, unsorted.
 _WORD_BYTES_PER_TASK = 200_000
 _GROUP_IN_MEMORY = {
@@ -67,24 +77,24 @@ class PieceModel:
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to a stored table with a distinct, non-empty ``word`` in each row, and store it.
 
-    The piece table is broadcast, since the vocabulary bounds it. Words are dealt out before they
-    are exploded, so grouping the edges needs no further shuffle.
+    No word may exceed ``MAX_WORD_CHARS``. The piece table is broadcast, since the vocabulary bounds
+    it. Words are dealt out before they are exploded, so grouping the edges needs no shuffle.
     """
-    numbers, scores = zip(*model.pieces.values())
-    columns = {"piece": list(model.pieces), "id": pa.array(numbers, pa.int32()), "score": scores}
-    pieces = words.sparkSession.createDataFrame(pa.table(columns))
+    codes, unknown = _edge_codes(model)
+    pieces = pa.table({"piece": list(model.pieces), "code": codes})
     size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 1
     start, end, length = F.col("start"), F.col("end"), F.length("word")
     longest = max(map(len, model.pieces))
+    edge = F.coalesce("code", F.lit(unknown)) + start.cast("bigint") * 2**_START + end * 2**_END
     lattices = (
         words.repartition(math.ceil(size / _WORD_BYTES_PER_TASK), "word")
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
         .withColumn("piece", F.substring("word", start + 1, end - start))
-        .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("id").isNotNull() | (end == start + 1))
+        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece", "left")
+        .where(F.col("code").isNotNull() | (end == start + 1))
         .groupBy(*words.columns)
-        .agg(F.collect_list(F.struct("start", "end", "id", "score")).alias("edges"))
+        .agg(F.collect_list(edge).alias("edges"))
     )
     edges = _left_by_merges(F.col("edges")) if model.is_bpe else F.col("edges")
     ids = let(edges, lambda usable: _viterbi(usable, model))
@@ -92,30 +102,42 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         return materialize(lattices.select(*words.columns, ids.alias("ids")), "word-pieces")
 
 
+def _edge_codes(model: PieceModel) -> tuple[np.ndarray, int]:
+    """The cost and id bits of each piece, and those of a character that is no piece."""
+    numbers, scores = map(np.array, zip(*model.pieces.values()))
+    scores = np.append(scores, scores.min() - 10)
+    costs = np.unique(-scores, return_inverse=True)[1] if model.is_bpe else -scores // _COST_STEP
+    codes = costs.astype(np.int64) << _COST | np.append(numbers, _NO_PIECE)
+    return codes[:-1], int(codes[-1])
+
+
+def _place(edge: Column, bits: int) -> Column:
+    return F.shiftright(edge, bits).bitwiseAND(MAX_WORD_CHARS).cast("int")
+
+
 def _viterbi(edges: Column, model: PieceModel) -> Column:
     """The fold's state holds the empty path, then the best path to each place where edges end."""
-    unknown_score = min(score for _, score in model.pieces.values()) - 10
     first_byte = model.byte_ids.start
 
-    def spelt_in_bytes(edge: Column) -> Column:
-        char = F.encode(F.substring("word", edge["end"], 1), "UTF-8")
+    def spelt_in_bytes(end: Column) -> Column:
+        char = F.encode(F.substring("word", end, 1), "UTF-8")
         values = F.regexp_extract_all(F.hex(char), F.lit(".."), 0)
         return F.transform(values, lambda value: F.conv(value, 16, 10).cast("int") + first_byte)
 
     def extend(best: Column, end: Column, ends: Column) -> Column:
         def path_over(edge: Column) -> Column:
-            before = best[F.array_position(ends, edge["start"])]
-            own = F.when(edge["id"].isNull(), spelt_in_bytes(edge)).otherwise(F.array(edge["id"]))
-            score = before["score"] + F.coalesce(edge["score"], F.lit(unknown_score))
-            return F.struct(score.alias("score"), F.concat(before["ids"], own).alias("ids"))
+            before = best[F.array_position(ends, _place(edge, _START))]
+            piece = edge.bitwiseAND(_NO_PIECE).cast("int")
+            own = F.when(piece == _NO_PIECE, spelt_in_bytes(end)).otherwise(F.array(piece))
+            cost = before["cost"] + F.shiftright(edge, _COST)
+            return F.struct(cost.alias("cost"), F.concat(before["ids"], own).alias("ids"))
 
-        arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        return F.concat(best, F.array(F.array_max(F.transform(arriving, path_over))))
+        arriving = F.filter(edges, lambda edge: _place(edge, _END) == end)
+        return F.concat(best, F.array(F.array_min(F.transform(arriving, path_over))))
 
-    nothing = F.array(F.struct(F.lit(0.0), F.array()))
-    start = nothing.cast("array<struct<score:double,ids:array<int>>>")
+    start = F.array(F.struct(F.lit(0), F.array())).cast("array<struct<cost:bigint,ids:array<int>>>")
     paths = let(
-        F.sort_array(F.array_distinct(edges["end"])),
+        F.sort_array(F.array_distinct(F.transform(edges, lambda edge: _place(edge, _END)))),
         lambda ends: F.aggregate(ends, start, lambda best, end: extend(best, end, ends)),
     )
     return F.element_at(paths, -1)["ids"]
@@ -124,7 +146,8 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
 def _left_by_merges(edges: Column) -> Column:
     """The edges that remain when the best two neighbours, leftmost first, merge until none can.
 
-    The fold's state says where the symbol that starts at each character ends, or -1 inside one.
+    The fold's state says where the symbol that starts at each character ends, or -1 inside one. An
+    entry beyond the last character marks it as final.
     """
 
     def merged(ends: Column, merge: Column) -> Column:
@@ -132,21 +155,23 @@ def _left_by_merges(edges: Column) -> Column:
             is_left, is_right = start == merge["start"], end == merge["end"]
             return F.when(is_left, merge["end"]).when(is_right, -1).otherwise(end)
 
-        return F.when(merge.isNull(), ends).otherwise(F.transform(ends, end_after))
+        final = F.concat(ends, F.lit([-1]))
+        return F.when(merge.isNull(), final).otherwise(F.transform(ends, end_after))
 
     def replay(merges: Column) -> Column:
-        def merge_once(ends: Column, _: Column) -> Column:
-            ready = F.filter(merges, lambda edge: F.get(ends, ends[edge["start"]]) == edge["end"])
-            return let(F.get(ready, 0), lambda best: merged(ends, best))
+        def merge_once(ends: Column, length: Column) -> Column:
+            ready = F.filter(merges, lambda span: F.get(ends, ends[span["start"]]) == span["end"])
+            following = let(F.get(ready, 0), lambda best: merged(ends, best))
+            return F.when(F.size(ends) > length, ends).otherwise(following)
 
-        single_chars = F.sequence(F.lit(1), F.length("word"))
-        return F.aggregate(F.array_repeat(F.lit(0), F.length("word") - 1), single_chars, merge_once)
+        chars = F.length("word")
+        return F.aggregate(F.array_repeat(chars, chars), F.sequence(F.lit(1), chars), merge_once)
 
-    def by_priority(edge: Column) -> Column:
-        return F.struct(-edge["score"], edge["start"].alias("start"), edge["end"].alias("end"))
+    def span_of(edge: Column) -> Column:
+        return F.struct(_place(edge, _START).alias("start"), _place(edge, _END).alias("end"))
 
-    merges = F.transform(F.filter(edges, lambda edge: edge["end"] > edge["start"] + 1), by_priority)
+    merges = F.filter(edges, lambda edge: _place(edge, _END) > _place(edge, _START) + 1)
     return let(
-        let(F.sort_array(merges), replay),
-        lambda ends: F.filter(edges, lambda edge: ends[edge["start"]] == edge["end"]),
+        let(F.transform(F.sort_array(merges), span_of), replay),
+        lambda ends: F.filter(edges, lambda edge: ends[_place(edge, _START)] == _place(edge, _END)),
     )

@@ -29,7 +29,7 @@ from careloom.llm.arrays import (
     to_varints,
 )
 from careloom.llm.columns import ranking_key, unused_name
-from careloom.llm.piece_lattice import SPACE_MARK, PieceModel, segment_words
+from careloom.llm.piece_lattice import MAX_WORD_CHARS, SPACE_MARK, PieceModel, segment_words
 from careloom.llm.texts import map_texts, number_values, text_or_empty, text_slices
 from careloom.sources.scratch import materialize
 
@@ -91,14 +91,14 @@ def with_piece_ids(
 
     At most ``common_words`` words are broadcast, which changes the plan but never the ids. The
     folds are quadratic in a word, so a run of more than ``max_word_bytes`` with no safe gap in it
-    is cut where the library says that pieces meet; that changes no id either.
-    If ``text`` is not selected afterwards, it is never shuffled.
+    is cut where the library says that pieces meet; that changes no id either. If ``text`` is not
+    selected afterwards, it is never shuffled.
 
     A null or empty text has no ids. Ties between merges go to the leftmost. Null or repeated
     ``doc_id`` and repeated rows each keep their row, and an empty table stays empty. Other
     columns pass through, null or not, but one named ``piece_ids`` is replaced.
     """
-    cutter = WordCutter.for_model(model, max_word_bytes)
+    cutter = WordCutter.for_model(model, min(max_word_bytes, MAX_WORD_CHARS))
     counts = (
         docs.select(text_or_empty().alias("text"))
         .mapInArrow(partial(_count_words, cutter), "word string, count bigint")
