@@ -70,10 +70,10 @@ def embedding_groups(
     points = materialize(points, "distinct-vectors")
 
     bits = points.count().bit_length() + SPARE_BITS
-    powers = points.select(F.ceil(F.log2(F.size("vector") - 0.5))).distinct().collect()
+    lengths = points.select(F.size("vector")).distinct().collect()
     hashes = {
         width: CrossPolytopeHash(width, bits, probes, seed).reaching(recall, min_cosine)
-        for width in {width_for(2 ** max(power, 0)) for (power,) in powers}
+        for width in {width_for(length) for (length,) in lengths}
     }
     found = _find_links(points, hashes, min_cosine, tile_size)
     components = connected_components(found.select("node", "other"))
