@@ -5,6 +5,8 @@ aggregated to one row per patient first, and all joins between them are one to o
 stored, and the other sources are read only for those of its patients whom they can affect.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from careloom.plans.measure.follow_up import follow_up_days
 from careloom.plans.measure.history import birth_dates, patient_background
 from careloom.plans.measure.screenings import index_candidate, index_screenings, with_screening
 from careloom.plans.measure.settings import MINIMUM_AGE, MeasureSettings
+from careloom.session import run_together
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 
@@ -171,8 +174,10 @@ def _apply_exclusions(patients: DataFrame, chart: Chart, settings: MeasureSettin
 def _with_evidence(summaries: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
     """The cohort with its exclusions and, after a positive index screening, the follow-up."""
     patients = _stored_cohort(summaries)
-    days = _follow_up_of(patients.where("index_screening.positive"), chart, settings)
-    return _apply_exclusions(patients, chart, settings).join(days, _PATIENT_DAY, "left")
+    flag = partial(_apply_exclusions, patients, chart, settings)
+    follow = partial(_follow_up_of, patients.where("index_screening.positive"), chart, settings)
+    flagged, days = run_together(chart.spark, [flag, follow])
+    return flagged.join(days, _PATIENT_DAY, "left")
 
 
 def _follow_up_of(patients: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
