@@ -19,12 +19,15 @@ from careloom.llm.columns import unused_name
 from careloom.llm.texts import WORD_PATTERN, text_or_empty
 from careloom.operators.ordering import with_position
 from careloom.operators.reshape import stack
+from careloom.operators.skew import salted_join
 from careloom.sources.scratch import materialize
 
 # Words and documents are balanced, so a flight leaves this many documents undecided at most.
 _CONSTRAINTS = 2
 _TOLERANCE = 1e-9
 
+_REPEATS_AT_ONCE = 10_000
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources, taken by code point with null last."""
@@ -49,7 +52,7 @@ def plan_mix(
     in words, the ``source_size`` and ``target``, its ``copies``, the words ``taken``, and the
     ``row_key`` that ``apply_mix`` finds it by. The result depends on the rows and the ``seed``
     alone. A source's words miss its target by half of its largest document at the very most. A task
-    holds about ``block_size`` rows, and never their texts.
+    holds about ``block_size`` rows, however often one is repeated, and never their texts.
 
     A null or empty text has size 0, and a source without words gives no copies. The null source
     is a source like any other. Null or repeated ids and repeated rows each get a row and a
@@ -58,10 +61,13 @@ def plan_mix(
     if block_size < 4 * _CONSTRAINTS:
         raise ValueError(f"block_size must be at least {4 * _CONSTRAINTS}, not {block_size}")
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("bigint")
-    sized = materialize(docs.select(_row_key(), _stratum(), size.alias("size")), "sizes")
+    distinct = docs.select(_row_key(), _stratum(), size.alias("size"))
+    distinct = materialize(distinct.groupBy(distinct.columns).count(), "sizes")
+    sized = _repeated(distinct.withColumnRenamed("count", "repeat"), "row_key", "repeat")
+    sized = sized.withColumn("row_hash", F.xxhash64("row_key", "repeat")).drop("repeat")
     sources = _with_targets(sized, weights, volume, max_copies)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    undecided = sized.join(sources, "stratum").withColumn("copies", expected)
+    undecided = salted_join(sized, sources, ["stratum"], "row_hash").withColumn("copies", expected)
 
     decided = []
     most_left = sources.agg(F.max("left")).first()[0] or 0
@@ -94,13 +100,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     key, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
     wanted = plan.where("copies > 0").groupBy("row_key").agg(F.sum("copies")).toDF(key, copies)
-    return (
-        docs.withColumn(key, _row_key())
-        .dropDuplicates([key])
-        .join(wanted, key)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(key, copies)
-    )
+    taken = docs.withColumn(key, _row_key()).dropDuplicates([key]).join(wanted, key)
+    return _repeated(taken, key, copies).drop(key, copies)
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -160,6 +161,24 @@ def _stratum() -> Column:
     return F.struct("source").alias("stratum")
 
 
+def _repeated(rows: DataFrame, key: str, times: str) -> DataFrame:
+    """Repeat each row as often as its column ``times`` says, which then numbers the repeats.
+
+    Those beyond the first ``_REPEATS_AT_ONCE`` are made by other tasks. Their number is stated,
+    since Spark would give so few rows to a single one.
+    """
+    first, step = unused_name(rows, "first"), F.lit(_REPEATS_AT_ONCE)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    further = (
+        rows.where(F.col(times) > step)
+        .withColumn(first, F.explode(F.sequence(step, F.col(times) - 1, step)))
+        .repartition(tasks, key, first)
+    )
+    runs = rows.withColumn(first, F.lit(0)).union(further)
+    numbers = F.sequence(first, F.least(F.col(first) + step, times) - 1)
+    return runs.withColumn(times, F.explode(numbers)).drop(first)
+
+
 def _with_targets(sized: DataFrame, weights: DataFrame, volume: float, cap: int) -> DataFrame:
     """Give each source its size, its ``target`` and the number of documents ``left`` to decide.
 
@@ -188,7 +207,7 @@ def _with_targets(sized: DataFrame, weights: DataFrame, volume: float, cap: int)
 
 def _fly_in_blocks(rows: DataFrame, block_size: int, seed: int, flight: int) -> DataFrame:
     def random_bits(purpose: str) -> Column:
-        return F.xxhash64("row_key", F.lit(seed), F.lit(flight), F.lit(purpose))
+        return F.xxhash64("row_hash", F.lit(seed), F.lit(flight), F.lit(purpose))
 
     blocks = F.ceil(F.col("left") / block_size)
     dealt = rows.withColumns(

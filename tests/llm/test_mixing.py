@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from careloom.llm import mixing
 from careloom.llm.mixing import apply_mix, fly, land, plan_mix
 from careloom.llm.queries import standard_mix
 from tests.llm.corpus import (
@@ -75,3 +76,19 @@ def test_odd_and_repeated_rows_are_planned_and_copied_one_by_one(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, standard_mix(docs)).collect() == []
+
+
+def test_one_row_repeated_very_often_is_spread_over_blocks_and_tasks(spark, monkeypatch):
+    fly_block = mixing._fly_block
+
+    def fly_small_block(block):
+        assert len(block) <= 100
+        return fly_block(block)
+
+    monkeypatch.setattr(mixing, "_fly_block", fly_small_block)
+    monkeypatch.setattr(mixing, "_REPEATS_AT_ONCE", 100)
+    docs = documents(spark, ["same row"] * 2000, [None] * 2000)
+    plan = plan_mix(docs, mixing.cyclic_weights(docs, [1]), volume=1.5, block_size=40)
+    assert Counter(row.copies for row in plan.collect()) == {1: 1000, 2: 1000}
+    tasks = Counter(apply_mix(docs, plan).selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 3000 and max(tasks.values()) <= 1500
