@@ -45,7 +45,7 @@ def without_repeated_lines(
     columns pass through, null or not, but one named ``removed_lines`` is replaced.
     """
     jaccard = Jaccard.at_least(similarity)
-    keyed = docs.select(ranking_key("doc_id", "text").alias("key"), text_or_empty().alias("text"))
+    keyed = _distinct_documents(docs)
     with temporary_table(_post(keyed, jaccard, bucket_postings), "postings") as posted:
         copies = materialize(posted.where("key is not null").select(_LINE), "copies")
         circles = _circles(posted, jaccard, 2 * bucket_postings)
@@ -67,6 +67,19 @@ def without_repeated_lines(
     )
 
 
+def _distinct_documents(docs: DataFrame) -> DataFrame:
+    """Each document once, with its ``key`` and ``text``, and the ``id`` that its postings carry.
+
+    That is its own id, which packs well, or a hash of its key if other rows have the same id. Only
+    those rows are shuffled to drop the repeats.
+    """
+    key = ranking_key("doc_id", "text")
+    keyed = docs.select(key["id"].alias("id"), key.alias("key"), text_or_empty().alias("text"))
+    shared = materialize(keyed.groupBy("id").count().where("count > 1"), "shared-ids")
+    namesakes = keyed.join(shared, "id", "left_semi").distinct().withColumn("id", F.xxhash64("key"))
+    return stack([keyed.join(shared, "id", "left_anti"), materialize(namesakes, "namesakes")])
+
+
 def _post(keyed: DataFrame, jaccard: Jaccard, bucket_postings: int) -> DataFrame:
     counts = count_words(keyed)
     commonness = (4 * np.log2(counts + 1)).astype(np.uint8)
@@ -100,7 +113,7 @@ def _fetch_lines(keyed: DataFrame, circles: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda at: at.withField("line", F.get(lines, at["line_no"])))
 
     return (
-        keyed.join(circles, F.col("key.id") == F.col("id"))
+        keyed.join(circles, "id")
         .select("key", F.inline(let(F.split("text", "\n"), fetched)))
         .where("line is not null")
     )
@@ -139,13 +152,12 @@ def _find_matches(
 ) -> Iterator[pa.RecordBatch]:
     lines = batch["line"].cast(pa.large_binary()).to_pylist()
     asks, hosts = batch["is_guest"].to_pylist(), batch["is_host"].to_pylist()
-    names = list(zip(*(part.to_pylist() for part in [*batch["key"].flatten(), batch["line_no"]])))
     matched = []
     for group in groups:
         earlier: set[frozenset] = set()
         for row in range(group.start, group.stop):
             words = frozenset(lines[row].split())
-            if not words or (row > group.start and names[row] == names[row - 1]):
+            if not words:
                 continue
             if asks[row] and (words in earlier or any(jaccard.holds(words, s) for s in earlier)):
                 matched.append(row)

@@ -80,10 +80,10 @@ class Poster:
     buckets: int
 
     def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Map ``key`` and ``text`` to ``POSTED_SCHEMA``; a slice posts equal lines only once."""
+        """Map distinct documents to ``POSTED_SCHEMA``; a slice posts equal lines only once."""
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
-                docs = _in_order_once(batch[part])
+                docs = _in_order(batch[part])
                 lines = pc.split_pattern(docs["text"], "\n")
                 rows = owners_of(lines.offsets.to_numpy())
                 line_nos = np.arange(len(rows)) - lines.offsets.to_numpy()[rows]
@@ -94,7 +94,7 @@ class Poster:
                 copies = np.flatnonzero(~is_first & (sizes[numbers] > 0))
                 yield _posted(key=docs["key"].take(rows[copies]), line_no=line_nos[copies])
                 headers = np.zeros(len(distinct), POSTING)
-                headers["id"] = docs["key"].field("id").to_numpy()[rows[is_first]]
+                headers["id"] = docs["id"].to_numpy()[rows[is_first]]
                 headers["line_no"], headers["size"] = line_nos[is_first], sizes
                 for band in range(band_of(sizes).max() + 2):
                     yield from self._post_band(headers, hashes, sizes, band)
@@ -177,10 +177,9 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return (hashes >> np.uint64(1)).astype(np.int64)
 
 
-def _in_order_once(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _in_order(docs: pa.RecordBatch) -> pa.RecordBatch:
     ids, digests = (field.to_numpy() for field in docs["key"].flatten())
-    order = np.lexsort((digests, ids))
-    return docs.take(order[run_starts(ids[order]) | run_starts(digests[order])])
+    return docs.take(np.lexsort((digests, ids)))
 
 
 def _posted(**given: object) -> pa.RecordBatch:
