@@ -85,22 +85,28 @@ def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 def to_varints(numbers: np.ndarray) -> pa.BinaryArray:
-    """Each number below 2**31 in base 128, lowest digit first; a high bit says that more follow."""
-    rest = numbers[:, None] >> np.arange(0, 35, 7)
-    is_used = (rest > 0) | (np.arange(5) == 0)
-    digits = (rest & 0x7F | (rest > 0x7F) << 7).astype(np.uint8)
-    return to_binaries(digits[is_used], offsets_of(is_used.sum(axis=1)))
+    """Each natural number in base 128, lowest digit first; a high bit says that more follow."""
+    sizes = np.ones(len(numbers), np.int64)
+    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >> shift > 0
+    offsets = offsets_of(sizes)
+    data, places, rest = np.empty(offsets[-1], np.uint8), offsets[:-1], numbers
+    while len(rest):
+        goes_on = rest > 0x7F
+        data[places] = rest & 0x7F | goes_on << 7
+        places, rest = places[goes_on] + 1, rest[goes_on] >> 7
+    return to_binaries(data, offsets)
 
 
-def from_varints(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def from_varints(strings: pa.Array, dtype: DTypeLike = np.int32) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in byte strings of concatenated varints, and the offsets of each string's."""
     data, offsets = from_binaries(strings)
     bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
     starts, sizes = bounds[:-1], np.diff(bounds)
-    numbers = (data[starts] & 0x7F).astype(np.int32)
+    numbers = (data[starts] & 0x7F).astype(dtype)
     for digit in range(1, sizes.max(initial=0)):
         longer = np.flatnonzero(sizes > digit)
-        numbers[longer] |= (data[starts[longer] + digit] & 0x7F).astype(np.int32) << 7 * digit
+        numbers[longer] |= (data[starts[longer] + digit] & 0x7F).astype(dtype) << 7 * digit
     return numbers, np.searchsorted(bounds, offsets)
 
 

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.llm.byte_bpe import tokenizer_file
+from careloom.llm.collocations import mine_collocations
 from careloom.llm.embedding_dedup import embedding_groups
+from careloom.llm.fill_in_middle import (
+    infill_sha256,
+    infill_text,
+    restored_sha256,
+    with_infill_pieces,
+)
 from careloom.llm.html_templates import with_main_text
 from careloom.llm.line_dedup import without_repeated_lines
 from careloom.llm.mixing import cyclic_weights, plan_mix
@@ -14,10 +21,14 @@ from careloom.llm.quality import with_quality
 from careloom.llm.sentence_pieces import decode_pieces, with_piece_ids
 from careloom.llm.simhash import near_duplicate_groups
 from careloom.llm.texts import text_or_empty
+from careloom.llm.token_counts import with_token_counts
 from careloom.llm.token_files import read_token_documents, write_token_files
 from careloom.llm.toxicity import fit_toxicity, with_toxicity
 from careloom.sources.scratch import scratch_folder
 
+# The tokens that a model reads at once.
+CONTEXT_TOKENS = 2048
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -138,3 +149,37 @@ def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose fingerprints are linked by differences of two bits at most."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint")).drop("key")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank each language's 2,000 firmest phrases of two or three words."""
+    ranked = mine_collocations(read_table(spark, sf_dir, "documents"))
+    return ranked.withColumn("rank", F.col("rank").cast("bigint"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count every document's tokens, and say whether it is too long for a model's context."""
+    docs = read_table(spark, sf_dir, "documents")
+    return with_token_counts(docs, tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange half of the documents for infilling, and hash each output and what it restores."""
+    return (
+        with_infill_pieces(read_table(spark, sf_dir, "documents"))
+        .withColumn("output", infill_text())
+        .select(
+            "doc_id",
+            "n",
+            "form",
+            "prefix_chars",
+            "middle_chars",
+            infill_sha256().alias("output_sha256"),
+            restored_sha256("output", "form").alias("restored_sha256"),
+        )
+    )

@@ -44,6 +44,18 @@ def map_texts(
     return F.arrow_udf(over_slices, return_type).asNondeterministic()(text_or_empty(column))
 
 
+def stream_texts(
+    function: Callable[[pa.Array], pa.Array], return_type: str, column: str | Column = "text"
+) -> Column:
+    """As ``map_texts``, for results larger than the texts: each slice's are sent on at once."""
+
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[part]) for part in text_slices(texts))
+
+    return F.arrow_udf(over_slices, return_type).asNondeterministic()(text_or_empty(column))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of some texts in order, and the offsets of each text's among them."""
     parts = pc.ascii_split_whitespace(texts)

@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +67,12 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def assert_clashing_columns_survive(result: DataFrame) -> None:
     """Require that the added columns come back unchanged."""
     assert {tuple(row) for row in result.select(WORKING_NAMES).collect()} == {tuple(WORKING_NAMES)}
+
+
+def assert_documents_match_sql(result: DataFrame, statement: str, folder: str) -> None:
+    """Require the columns and rows, in any order, of a statement over a folder's documents."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        expected = database.sql(statement)
+        assert result.columns == expected.columns
+        assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall()) != Counter()
