@@ -2,104 +2,99 @@
 
 The method is that of Arasu and Garcia-Molina. Tokens that one piece of a template writes occur
 equally often on every page, so they form an *equivalence class* of equal occurrence vectors. The
-classes that are frequent, ordered and nested make up the template; what lies between is data.
+classes that recur, keep their order and nest make up the template; what lies between is data.
+
+Every page is parsed once and stored. From then on only tokens are shuffled, until each page's
+choice of lines meets its text again.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from careloom.llm.columns import let, unused_name
-from careloom.llm.page_layout import LAYOUT_TYPE, TOKENS_TYPE, page_layout, page_tokens
-from careloom.llm.texts import map_texts
+from careloom.llm.arrays import offsets_of, slices_within
+from careloom.llm.page_layout import PAGE_TYPE, Line, MatchedPage, Region, TemplateToken, parse_page
+from careloom.llm.texts import stream_texts
+from careloom.operators.skew import salted_join
+from careloom.session import session_defaults
 from careloom.sources.scratch import materialize
 
 # A class is ordered if its tokens come in the same order on this share of its pages.
 MIN_ORDERED_SHARE = 0.8
 
-# Text that never varies counts this much towards making its slot the main one.
-CONSTANT_WEIGHT = 0.1
-
 # Like siblings are a list, to be taken together, if their number varies more than this from page
 # to page. Otherwise each is a part of the layout with a purpose of its own.
 MAX_LAYOUT_DEVIATION = 0.9
 
+_TOKEN = ["host", "role"]
 _CLASS = ["host", "parent", "vector"]
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.02) -> DataFrame:
+def deduce_templates(pages: DataFrame) -> DataFrame:
     """Give a row for each token of each host's template, from ``url`` and ``html``.
 
-    A class is frequent if it occurs on ``min_pages`` and on ``min_share`` of the host's pages, so
-    a template has at most ``1 / min_share`` times the tokens of an average page. Classes are cut
-    at element borders, which nests each inside the class of its ``parent``. A class of text alone
-    must have the vector of the markup around it; otherwise it is data that happens to recur.
+    All tags and texts take part, whatever their names. A class must occur on more than one page.
+    Classes are cut at element borders, which nests each inside the class of its ``parent``. Text
+    must have the vector of the markup around it; otherwise it is data that happens to recur. If
+    most text of a vector is such data, all of it is: those pages are copies of each other.
 
     The columns are ``host``, ``parent`` and ``vector``, which name the class, and the token's
-    ``role`` and ``is_text``. A container also has its mean ``fill`` of prose, the ``variety``,
-    which is the share of that outside the template, and whether it ``stands_alone`` among its like
-    siblings. Hosts are only aggregated, so one may hold any share of the pages. Pages without a
-    host take no part.
+    ``role`` and ``is_text``. A container is a slot, and also has the mean prose that is ``data`` in
+    it, the mean prose that is ``fixed``, and whether it ``stands_alone`` among its like siblings.
+    One host may hold any share of the pages. Pages without a host take no part.
     """
-    page = F.xxhash64("url", "html").alias("page")
-    parsed = pages.where(_host().isNotNull()).select(
-        _host().alias("host"), page, _parse(page_tokens, TOKENS_TYPE).alias("tokens")
-    )
-    parsed = materialize(parsed, "page-tokens")
-    tokens = parsed.select("host", "page", F.posexplode("tokens").alias("place", "token")).select(
-        "host", "page", "place", "token.*"
-    )
-
-    # The sum of hashes stands for the whole vector, and combines before the shuffle.
-    vectors = tokens.groupBy("host", "role", "parent", "slot", "is_text").agg(
-        F.count("*").alias("pages"),
-        F.sum(F.hash("page", "occurrences")).alias("vector"),
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("fill").alias("fill"),
-        (F.stddev_pop("alike") <= MAX_LAYOUT_DEVIATION).alias("stands_alone"),
-    )
-    frequent = (
-        vectors.where(F.col("pages") >= min_pages)
-        .join(parsed.groupBy("host").count(), "host")
-        .where(F.col("pages") >= min_share * F.col("count"))
-    )
-    nested = materialize(_nested(materialize(frequent, "frequent-tokens")), "classes")
-    valid = nested.join(_ordered(nested, tokens), _CLASS, "left_semi")
-    return _with_slot_measures(materialize(valid, "templates"))
+    return _deduce(_parsed(pages.select("url", "html")))
 
 
 def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Add each page's main ``text``: the article's blocks, one to a line, from the whole ``html``.
+    """Replace each page's whole ``html`` by its main ``text``: the article's blocks, one to a line.
 
-    The main slot is the container that holds most varying prose across the host, by ``templates``
-    or by those deduced from ``pages``. Template text and furniture inside it are left out.
+    The article is the slot that holds most data across the host, by ``templates`` or by those
+    deduced from ``pages``. A box in it that the template fills is left out. All other text that
+    recurs in it, such as headings, stays. Tags and whole class names mark the furniture that no
+    template can know: what varies, such as comments, and that of a page alone on its host.
     Character references are decoded, and white space in a block, or one ``<br>``, is one space.
 
-    A page whose host is null or too small for a template is judged by its own prose. A null or
-    empty ``html`` gives the empty text, and of equally full slots the first wins. Time is linear
-    in a page's length. Repeated rows stay and an empty table stays empty. Other columns pass
-    through, null or not, but one named ``text`` is replaced.
+    A null or empty ``html`` gives the empty text, and of equally full slots the first wins. A page
+    of any length or depth takes time in proportion to it, apart from one sort. Repeated rows count
+    as pages and get equal results, and an empty table stays empty. Other columns pass through, null
+    or not, but one named ``text`` is replaced.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    host, template, layout = (unused_name(pages, name) for name in ("host", "template", "layout"))
-    slot = F.struct("role", F.struct("fill", "variety", "stands_alone"))
-    by_host = templates.groupBy("host").agg(
-        F.struct(
-            F.collect_list(F.when(F.col("is_text"), F.col("role"))).alias("constants"),
-            F.map_from_entries(F.collect_list(F.when(F.isnotnull("fill"), slot))).alias("slots"),
-        )
-    )
-    return (
-        pages.withColumn(host, _host())
-        .join(materialize(by_host.toDF(host, template), "host-templates"), host, "left")
-        .withColumn(layout, _parse(page_layout, LAYOUT_TYPE))
-        .withColumn("text", _main_text(F.col(layout), F.col(template)))
-        .drop(host, template, layout)
+    parsed = _parsed(pages)
+    templates = _deduce(parsed) if templates is None else templates
+    known = (
+        salted_join(_tokens(parsed).select("page", "token", *_TOKEN), templates, _TOKEN, "page")
+        .groupBy("page")
+        .agg(F.collect_list(F.struct(*TemplateToken._fields)).alias("known"))
     )
+    choose = F.arrow_udf(_articles, "array<int>")
+    matched = parsed.select("page", "regions", "lines").join(known, "page", "left")
+    chosen = matched.select("page", choose("regions", "lines", "known").alias("places"))
+    text = F.array_join(F.transform("places", lambda place: F.col("texts")[place]), "\n")
+    return parsed.join(materialize(chosen, "articles"), "page").select("row.*", text.alias("text"))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """The stored pages, each with a number, its host, and its other columns as ``row``."""
+    arrow_type = to_arrow_type(DataType.fromDDL(PAGE_TYPE))
+
+    def parse(htmls: pa.Array) -> pa.Array:
+        return pa.array(map(parse_page, htmls.to_pylist()), arrow_type)
+
+    others = (pages[f"`{name}`"] for name in pages.drop("html", "text").columns)
+    parsed = pages.select(
+        F.struct(*others).alias("row"),
+        _host().alias("host"),
+        stream_texts(parse, PAGE_TYPE, "html").alias("parsed"),
+    ).select(F.monotonically_increasing_id().alias("page"), "row", "host", "parsed.*")
+    with session_defaults(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return materialize(parsed, "parsed-pages")
 
 
 def _host() -> Column:
@@ -107,30 +102,47 @@ def _host() -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _parse(function: Callable[[str], object], return_type: str) -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
-    return map_texts(
-        lambda pages: pa.array(map(function, pages.to_pylist()), arrow_type), return_type, "html"
+def _tokens(parsed: DataFrame) -> DataFrame:
+    hosted = parsed.where(F.col("host").isNotNull())
+    numbered = hosted.select("host", "page", F.posexplode("tokens").alias("token", "fields"))
+    return numbered.select("host", "page", "token", "fields.*")
+
+
+def _deduce(parsed: DataFrame) -> DataFrame:
+    tokens = _tokens(parsed)
+    # A digest stands for the whole vector, and combines before the shuffle.
+    vectors = tokens.groupBy(*_TOKEN, "parent", "slot", "is_text").agg(
+        F.count("*").alias("pages"),
+        F.bit_xor(F.xxhash64("page", "occurrences")).alias("vector"),
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("fill").alias("fill"),
+        (F.stddev_pop("alike") <= MAX_LAYOUT_DEVIATION).alias("stands_alone"),
     )
+    recurring = materialize(vectors.where(F.col("pages") > 1), "recurring-tokens")
+    nested = materialize(_nested(recurring), "classes")
+    valid = nested.join(_ordered(nested, tokens), _CLASS, "left_semi")
+    return materialize(_with_slot_measures(materialize(valid, "valid-classes")), "templates")
 
 
-def _nested(frequent: DataFrame) -> DataFrame:
+def _nested(recurring: DataFrame) -> DataFrame:
     """All markup, and the texts that always come with their element or its container."""
-    markup = frequent.where(~F.col("is_text"))
-    texts = (
-        frequent.where("is_text")
-        .withColumn("around", F.explode(F.array("parent", "slot")))
-        .join(markup.withColumnRenamed("role", "around"), ["host", "around", "vector"], "left_semi")
-    )
-    return markup.unionByName(texts.drop("around").distinct())
+    markup, texts = recurring.where(~F.col("is_text")), recurring.where("is_text")
+    for around in ("parent", "slot"):
+        frames = markup.select("host", F.col("role").alias(around), "vector")
+        texts = texts.join(frames.withColumn(f"with_{around}", F.lit(True)), frames.columns, "left")
+    is_framed = F.coalesce("with_parent", "with_slot", F.lit(False))
+    balance = F.sum(F.when(is_framed, F.col("fill")).otherwise(-F.col("fill"))).alias("balance")
+    copies = texts.groupBy("host", "vector").agg(balance).where(F.col("balance") < 0)
+    framed = texts.where(is_framed).join(copies, ["host", "vector"], "left_anti")
+    return markup.unionByName(framed.select(markup.columns))
 
 
 def _ordered(classes: DataFrame, tokens: DataFrame) -> DataFrame:
     """The classes whose tokens keep their order from page to page."""
-    in_order = F.array_sort(F.collect_set(F.struct("place", "role")))["role"]
+    in_order = F.sort_array(F.collect_list(F.struct("token", "role")))["role"]
+    placed = tokens.select("page", "token", *_TOKEN)
     return (
-        tokens.select("host", "page", "place", "role")
-        .join(classes.select("role", *_CLASS), ["host", "role"])
+        salted_join(placed, classes.select("role", *_CLASS), _TOKEN, "page")
         .groupBy(*_CLASS, "page")
         .agg(F.xxhash64(in_order).alias("order"))
         .groupBy(*_CLASS, "order")
@@ -142,37 +154,30 @@ def _ordered(classes: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _with_slot_measures(template: DataFrame) -> DataFrame:
-    fixed = template.where("is_text").groupBy("host", "slot").agg(F.sum("fill").alias("fixed"))
-    is_container = F.col("role") == F.col("slot")
-    variety = 1 - F.least(F.coalesce(F.try_divide("fixed", "fill"), F.lit(0.0)), F.lit(1.0))
-    return template.join(fixed, ["host", "slot"], "left").select(
-        *_CLASS,
-        "role",
-        "is_text",
-        F.when(is_container, F.col("fill") / F.col("occurrences")).alias("fill"),
-        F.when(is_container, variety).alias("variety"),
-        F.when(is_container, F.col("stands_alone")).alias("stands_alone"),
-    )
-
-
-def _main_text(layout: Column, template: Column) -> Column:
-    def ranked(slot: Column, place: Column) -> Column:
-        known = F.try_element_at(template["slots"], slot["role"])
-        variety = F.coalesce(known["variety"], F.lit(1.0))
-        fill = F.coalesce(known["fill"], slot["fill"]) * F.log(slot["fill"] + 2)
-        weight = fill * F.greatest(variety, F.lit(CONSTANT_WEIGHT))
-        stands_alone = F.try_element_at(template["slots"], slot["leader"])["stands_alone"]
-        span = F.when(stands_alone, slot["alone"]).otherwise(slot["with_alike"])
-        chosen = span.withField("title", slot["title"]).withField("variety", variety)
-        return F.struct(weight, -place, chosen.alias("chosen"))
-
-    def text_of(main: Column) -> Column:
-        # Where the main slot itself hardly varies, the pages are copies and its text is theirs.
-        def is_data(block: Column, place: Column) -> Column:
-            is_inside = place.between(main["first"], main["end"] - 1) | (place == main["title"])
-            is_constant = F.array_contains(template["constants"], block["role"]).eqNullSafe(True)
-            return is_inside & ~(is_constant & (main["variety"] >= 0.5))
-
-        return F.array_join(F.filter(layout["blocks"], is_data)["text"], "\n")
-
-    return let(F.array_max(F.transform(layout["slots"], ranked))["chosen"], text_of)
+    written = template.where("is_text").groupBy("host", "slot").agg(F.sum("fill").alias("written"))
+    fixed = F.coalesce("written", F.lit(0))
+    measures = {
+        "data": (F.col("fill") - fixed) / F.col("occurrences"),
+        "fixed": fixed / F.col("occurrences"),
+        "stands_alone": F.col("stands_alone"),
+    }
+    is_slot = F.col("role") == F.col("slot")
+    of_slots = (F.when(is_slot, measure).alias(name) for name, measure in measures.items())
+    joined = template.join(written, ["host", "slot"], "left")
+    return joined.select(*_CLASS, "role", "is_text", *of_slots)
+
+
+def _articles(regions: pa.Array, lines: pa.Array, known: pa.Array) -> pa.Array:
+    sizes = sum(pc.list_value_length(lists).to_numpy() for lists in (regions, lines))
+    columns, articles = {Region: regions, Line: lines, TemplateToken: known}, []
+    for part in slices_within(sizes, 100_000):
+        records = (_records(lists[part], record) for record, lists in columns.items())
+        articles += (page.article() for page in map(MatchedPage, *records))
+    return pa.array(articles, pa.list_(pa.int32()))
+
+
+def _records[T](lists: pa.Array, record: Callable[..., T]) -> list[list[T]]:
+    """Arrow lists of structs as lists of records; a null list is empty."""
+    flat = list(map(record, *(field.to_pylist() for field in lists.flatten().flatten())))
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return [flat[start:end] for start, end in pairwise(offsets.tolist())]

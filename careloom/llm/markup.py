@@ -33,7 +33,8 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# What marks page furniture: tags, and words in a class, id or role.
+# What marks page furniture: a tag, or a class, id or role made of nothing but furniture words and
+# the neutral ones that go with them. So "comment-list" marks it, and "share-price" does not.
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template "
     "video".split()
@@ -44,6 +45,11 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form icons inline item left links "
+    "list main page posts primary reader right section signup site slot top unit user wrap "
+    "wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -54,6 +60,7 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _WORD = re.compile("[a-z]+")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none""")
 
@@ -71,6 +78,7 @@ class Element:
     first: int
     end: int = 0
     is_furniture: bool = False
+    is_named: bool = False
     container: "Element | None" = None
     article: "Element | None" = None
     alike: list["Element"] = field(default_factory=list)
@@ -106,6 +114,16 @@ def _role(parent: int, name: str) -> int:
     return xxh3_64_intdigest(name.encode(), parent) >> 1
 
 
+def _names_furniture(names: str) -> bool:
+    worded = (set(_WORD.findall(name)) - NEUTRAL_WORDS for name in names.split())
+    return any(words and words <= FURNITURE_WORDS for words in worded)
+
+
+def _decoded(text: str) -> str:
+    """Eight digits are beyond every character, so more need not be turned into a number."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Reader:
     """Keeps the stack of open tags. Inline furniture is dropped at once, within its block."""
 
@@ -121,7 +139,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1][2]:
-            self.pending.append(unescape(text))
+            self.pending.append(_decoded(text))
             self.line_is_empty &= text.isspace()
             self.link_chars += len(self.pending[-1].strip()) if self.open_tags["a"] else 0
 
@@ -135,7 +153,7 @@ class _Reader:
         if tag in VOID or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
         names = " ".join(_NAMES.findall(attributes))
-        is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(_WORD.findall(names))
+        is_furniture = tag in FURNITURE_TAGS or _names_furniture(names)
         is_muted = self.stack[-1][2] or bool(attributes and _HIDDEN.search(attributes))
         if tag in BLOCKS:
             self.stack.append((tag, self._open(tag, names, is_furniture), is_muted))
@@ -172,6 +190,7 @@ class _Reader:
         alike = self.siblings.setdefault((id(parent), look), [])
         role = _role(parent.role, f"<{look} {len(alike) if tag in CONTAINERS else 0}>")
         element = Element(tag, role, parent, len(self.blocks), 0, is_furniture, alike=alike)
+        element.is_named = bool(names)
         alike.append(element)
         element.container = element if tag in CONTAINERS else parent.container
         element.article = element if tag in ("article", "main") else parent.article

@@ -1,80 +1,113 @@
-"""What template deduction needs of one page: its tokens, and the slots that may be its article."""
+"""One page as template deduction sees it, and the choice of its article by the deduced template."""
 
+import math
+from collections import Counter
 from itertools import accumulate
+from typing import NamedTuple
 
 from careloom.llm.markup import HEADINGS, Block, Element, read_page
 
-TOKENS_TYPE = """array<struct<
-    role:bigint, parent:bigint, slot:bigint, is_text:boolean,
-    alike:bigint, occurrences:bigint, fill:bigint>>"""
+PAGE_TYPE = """struct<
+    tokens:array<struct<role:bigint, parent:bigint, slot:bigint, is_text:boolean,
+                        alike:int, occurrences:int, fill:bigint>>,
+    regions:array<struct<token:int, parent:int, slot:int, article:int, leader:int, tag:string,
+                         is_named:boolean, is_furniture:boolean, first:int, end:int>>,
+    lines:array<struct<token:int, region:int, prose:int>>,
+    texts:array<string>>"""
 
-LAYOUT_TYPE = """struct<
-    blocks:array<struct<role:bigint, text:string>>,
-    slots:array<struct<role:bigint, leader:bigint, fill:bigint, title:int,
-                       alone:struct<first:int, end:int>, with_alike:struct<first:int, end:int>>>>"""
+# Text that the template writes counts this much towards making its slot the main one.
+FIXED_WEIGHT = 0.1
 
-# On a page that marks its article, text elsewhere counts this many times less.
-_OUTSIDE_ARTICLE = 10
+# A slot counts this many times more if it lies in a marked article, and again if under the title.
+HINT_WEIGHT = 10
 
+# A slot belongs with the main one, and an article is more than a copy, from this share on.
+COMPARABLE = 0.25
 
-def page_tokens(html: str) -> list[tuple]:
-    """A page's distinct tags and texts as ``TOKENS_TYPE``, in order of first appearance.
 
-    ``parent`` is the role of the element around a token and ``slot`` that of the nearest
-    container. ``alike`` counts an element with its like siblings, and ``fill`` is the amount of
-    prose in all of a token's occurrences.
+class Region(NamedTuple):
+    """An element, which holds the lines from ``first`` up to ``end``.
+
+    It names other regions by their place: the nearest container as ``slot``, the ``article`` around
+    it, if any, and the first of its like siblings as ``leader``.
     """
-    elements, blocks = read_page(html)
-    content = _content(elements, blocks)
-    fills = _fills(elements, content)
-    found = [
-        (e.first, False, e.role, e.parent.role, e.container.role, len(e.alike), fills.get(id(e), 0))
-        for e in elements[1:]
-    ]
-    found += [
-        (place, True, b.role, b.element.role, b.element.container.role, 1, b.prose)
-        for place, b in content.items()
-    ]
-    tokens: dict[int, list] = {}
-    for _, is_text, role, parent, slot, alike, fill in sorted(found, key=lambda token: token[:2]):
-        token = tokens.setdefault(role, [role, parent, slot, is_text, alike, 0, 0])
-        token[-2] += 1
-        token[-1] += fill
-    return list(map(tuple, tokens.values()))
 
+    token: int
+    parent: int
+    slot: int
+    article: int | None
+    leader: int
+    tag: str
+    is_named: bool
+    is_furniture: bool
+    first: int
+    end: int
+
+
+class Line(NamedTuple):
+    """A block of text, and how much of it is not link text."""
+
+    token: int
+    region: int
+    prose: int
+
+
+class TemplateToken(NamedTuple):
+    """A page's token that its host's template writes; see ``deduce_templates``."""
+
+    token: int
+    data: float | None
+    fixed: float | None
+    stands_alone: bool | None
 
-def page_layout(html: str) -> tuple[list, list]:
-    """A page as ``LAYOUT_TYPE``: its blocks, null for furniture, and its containers as slots.
 
-    A slot spans some blocks ``alone`` and some ``with_alike`` siblings; inside an article, both are
-    the whole article. ``leader`` is the role of the first of those siblings, and ``title`` is the
-    last first-level heading so far.
+def parse_page(html: str) -> tuple[list[tuple], list[Region], list[Line], list[str]]:
+    """A page as ``PAGE_TYPE``. Its tokens are all its distinct tags and texts, in their order.
+
+    A token's ``parent`` is the role of the element around it and ``slot`` that of the nearest
+    container. ``alike`` counts an element with its like siblings, and ``fill`` is the prose in all
+    of a token's occurrences.
     """
     elements, blocks = read_page(html)
-    content = _content(elements, blocks)
-    fills = _fills(elements, content)
-    headings = (
-        place if place in content and block.element.tag == "h1" else -1
-        for place, block in enumerate(blocks)
-    )
-    last_title = list(accumulate(headings, max, initial=-1))
-
-    slots = []
-    for element in elements:
-        if id(element) in fills:
-            own = element.article or element
-            run = element.alike if element.alike and not element.article else [own]
-            spans = (own.first, own.end), (run[0].first, run[-1].end)
-            roles = element.role, run[0].role
-            slots.append((*roles, fills[id(element)], last_title[own.end], *spans))
-    return [(b.role, b.text) if at in content else None for at, b in enumerate(blocks)], slots
-
-
-def _content(elements: list[Element], blocks: list[Block]) -> dict[int, Block]:
-    """Settle which elements are furniture, and give the other blocks by their place.
+    _settle_furniture(elements, blocks)
+    tokens = _tokens(elements, blocks)
+    token_at = {token[0]: place for place, token in enumerate(tokens)}
+    at = {id(element): place for place, element in enumerate(elements)}
+    regions = [
+        Region(
+            token_at.get(e.role, -1),
+            at.get(id(e.parent), 0),
+            at[id(e.container)],
+            at.get(id(e.article)),
+            at[id(e.alike[0])] if e.alike else 0,
+            *(e.tag, e.is_named, e.is_furniture, e.first, e.end),
+        )
+        for e in elements
+    ]
+    lines = [Line(token_at[block.role], at[id(block.element)], block.prose) for block in blocks]
+    return tokens, regions, lines, [block.text for block in blocks]
+
+
+def _tokens(elements: list[Element], blocks: list[Block]) -> list[tuple]:
+    found = [(e.first, False, e.role, e.parent, e, len(e.alike)) for e in elements[1:]]
+    found += [(place, True, b.role, b.element, b.element, 1) for place, b in enumerate(blocks)]
+    found.sort(key=lambda token: token[:2])
+    occurrences, fills = Counter(token[2] for token in found), Counter()
+    for block in blocks:
+        fills[block.role] += block.prose
+        fills[block.element.container.role] += block.prose
+    tokens = {
+        role: (parent.role, element.container.role, is_text, alike)
+        for _, is_text, role, parent, element, alike in found
+    }
+    return [(role, *token, occurrences[role], fills[role]) for role, token in tokens.items()]
+
+
+def _settle_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Let furniture include all that is inside it, and an article in another, which is a comment.
 
     Whatever its name, an element with a title or a marked article and most of the prose in it is
-    a wrapper, such as ``<body class="has-sidebar">``. An article inside another is a comment.
+    only a wrapper, such as a form around the whole page.
     """
     prose = list(accumulate((block.prose for block in blocks), initial=0))
     titles = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
@@ -88,25 +121,89 @@ def _content(elements: list[Element], blocks: list[Block]) -> dict[int, Block]:
         is_comment = element.tag == "article" and outer is not None and outer.tag == "article"
         is_furniture = (element.is_furniture or is_comment) and not wraps
         element.is_furniture = is_furniture or element.parent.is_furniture
-    return {place: block for place, block in enumerate(blocks) if _is_content(block)}
-
-
-def _is_content(block: Block) -> bool:
-    """An article's title counts even inside its header, and a bare link only as a paragraph."""
-    element = block.element
-    if element.is_furniture:
-        return element.tag == "h1" and bool(element.article) and not element.article.is_furniture
-    return element.tag == "p" or element.tag in HEADINGS or 4 * block.prose > len(block.text)
-
-
-def _fills(elements: list[Element], content: dict[int, Block]) -> dict[int, int]:
-    """The prose directly in each container that is not furniture, by the element's ``id``."""
-    containers = [e for e in elements if e.container is e and not e.is_furniture]
-    fills = dict.fromkeys(map(id, containers), 0)
-    marks_article = any(container.article for container in containers)
-    for block in content.values():
-        container = block.element.container
-        if id(container) in fills:
-            is_outside = marks_article and not container.article
-            fills[id(container)] += block.prose // _OUTSIDE_ARTICLE if is_outside else block.prose
-    return fills
+
+
+class MatchedPage:
+    """A page laid over its host's template. A token matches only inside an element that does."""
+
+    def __init__(self, regions: list[Region], lines: list[Line], known: list[TemplateToken]):
+        self.regions, self.lines = regions, lines
+        template = {token.token: token for token in known}
+        self.matches: list[TemplateToken | None] = [None]
+        for region in regions[1:]:
+            is_nested = region.parent == 0 or self.matches[region.parent]
+            self.matches.append(template.get(region.token) if is_nested else None)
+        self.is_fixed = [bool(self.matches[x.region]) and x.token in template for x in lines]
+        self.own = [0] * len(regions)
+        for line in lines:
+            if not regions[line.region].is_furniture:
+                self.own[regions[line.region].slot] += line.prose
+        titles = (place if self._is_title(line) else -1 for place, line in enumerate(lines))
+        self.last_title = list(accumulate(titles, max, initial=-1))
+
+    def article(self) -> list[int]:
+        """The places of the lines that make up the main text."""
+        slots = (at for at, r in enumerate(self.regions) if r.slot == at and not r.is_furniture)
+        main = max(slots, key=self._weight)
+        first, end = self._span_of(main)
+        title, outer = self.last_title[end], self.regions[self.regions[main].parent]
+        is_copy = self._is_copy(first, end)
+        if title < 0 or title >= first or (self.is_fixed[title] and not is_copy):
+            places = range(first, end)
+        elif title >= outer.first and outer.tag not in ("", "html", "body"):
+            places = range(title, end)
+        else:
+            places = [title, *range(first, end)]
+        is_notice = [False] * len(self.regions) if is_copy else self._fixed_regions()
+        return [
+            place
+            for place, line in zip(places, map(self.lines.__getitem__, places))
+            if self._is_title(line)
+            or not (self.regions[line.region].is_furniture or is_notice[line.region])
+        ]
+
+    def _is_title(self, line: Line) -> bool:
+        """An article's title counts even inside its header."""
+        region = self.regions[line.region]
+        return region.tag == "h1" and not self.regions[region.article or line.region].is_furniture
+
+    def _expected(self, slot: int) -> float:
+        """The prose that a slot holds across the host or, outside the template, on this page."""
+        match = self.matches[slot]
+        return match.data + FIXED_WEIGHT * match.fixed if match else self.own[slot]
+
+    def _weight(self, slot: int) -> float:
+        article = self.regions[slot].article
+        region = self.regions[article or slot]
+        hints = bool(article) + (self.last_title[region.end] >= region.first)
+        return self._expected(slot) * math.log(self.own[slot] + 2) * HINT_WEIGHT**hints
+
+    def _span_of(self, slot: int) -> tuple[int, int]:
+        """A marked article whole, or a slot with the like siblings that are not mere layout."""
+        region = self.regions[slot]
+        run = [at for at, other in enumerate(self.regions) if other.leader == region.leader]
+        leader = self.matches[region.leader]
+        if region.article:
+            run = [region.article]
+        elif leader and leader.stands_alone and not region.is_named and region.tag != "section":
+            run = [at for at in run if self._expected(at) >= COMPARABLE * self._expected(slot)]
+        return self.regions[run[0]].first, self.regions[run[-1]].end
+
+    def _is_copy(self, first: int, end: int) -> bool:
+        """Whether some lines hardly vary, so that the pages are copies and the text is theirs."""
+        slots = {self.regions[line.region].slot for line in self.lines[first:end]}
+        data = sum(self.matches[at].data if self.matches[at] else self.own[at] for at in slots)
+        fixed = sum(self.lines[at].prose for at in range(first, end) if self.is_fixed[at])
+        return data < COMPARABLE * fixed
+
+    def _fixed_regions(self) -> list[bool]:
+        """Which regions lie in a box that the template fills, with more than headings."""
+        is_body = (self.regions[line.region].tag not in HEADINGS for line in self.lines)
+        bodies, fixed = (list(accumulate(flags, initial=0)) for flags in (is_body, self.is_fixed))
+        found = [False]
+        for region in self.regions[1:]:
+            first, end, leader = region.first, region.end, self.matches[region.leader]
+            is_box = region.tag == "div" and bool(leader and leader.stands_alone)
+            is_filled = fixed[end] - fixed[first] == end - first and bodies[end] > bodies[first]
+            found.append(found[region.parent] or (is_box and is_filled))
+        return found

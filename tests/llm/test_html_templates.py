@@ -2,9 +2,16 @@
 
 import random
 import re
+import time
+from collections import Counter, defaultdict
 from html import unescape
 
+import pytest
+from pyspark.sql import functions as F
+
+from careloom.llm import markup
 from careloom.llm.html_templates import deduce_templates, with_main_text
+from careloom.llm.page_layout import MatchedPage, TemplateToken, parse_page
 from careloom.llm.queries import page_main_text, read_table
 from tests.comparing import data_folder
 from tests.llm.corpus import assert_clashing_columns_survive, prose, with_clashing_columns
@@ -19,7 +26,10 @@ def texts_of(pages, templates=None):
     return [row.text for row in with_main_text(pages, templates).orderBy("page_id").collect()]
 
 
-def test_standard_run_gives_exactly_the_articles(spark):
+@pytest.mark.parametrize("emptied", [(), ("FURNITURE_TAGS", "FURNITURE_WORDS")])
+def test_standard_run_gives_exactly_the_articles(spark, monkeypatch, emptied):
+    for name in emptied:
+        monkeypatch.setattr(markup, name, frozenset())
     folder = data_folder("sf0.01")
     htmls = dict(read_table(spark, folder, "pages").select("page_id", "html").collect())
     for row in page_main_text(spark, folder).collect():
@@ -39,7 +49,7 @@ def test_the_template_removes_what_no_tag_or_class_name_gives_away(spark):
         body = "".join(f"<p>{line}</p>" for line in lines)
         htmls.append(
             f'<body><div class="x">{about}</div><div class="y"><h1>Title {number}</h1>'
-            f'<div class="z">{offer}{body}<p>Thanks for reading!</p></div></div>'
+            f'<div class="z">{offer}{body}<div><p>Thanks for reading!</div></div></div>'
             f'<div class="w">{f"<div><p>{prose(rng, 15)}</p></div>" * (number % 5)}</div></body>'
         )
         articles.append("\n".join([f"Title {number}", *lines]))
@@ -51,6 +61,100 @@ def test_the_template_removes_what_no_tag_or_class_name_gives_away(spark):
     assert texts_of(pages, templates.limit(0)) == [about] * 12
 
 
+def test_the_template_alone_finds_the_articles_of_the_shared_pages(spark):
+    pages = read_table(spark, data_folder("sf0.1"), "pages")
+    hosted = pages.withColumn("host", F.regexp_extract("url", "//([^/]+)", 1))
+    pages = hosted.join(hosted.groupBy("host").count().where("count >= 10"), "host")
+    nameless = F.regexp_replace("html", r"<(/?)(?:article|div|footer|nav)\b[^>]*>", "<$1div>")
+    stripped = pages.withColumn("html", F.regexp_replace(nameless, "<(/?)h1>", "<$1p>"))
+    articles, templates = texts_of(pages), deduce_templates(stripped)
+    assert texts_of(stripped, templates) == articles and len(articles) > 500
+    assert not set(texts_of(stripped, templates.limit(0))) & set(articles)
+
+
+def test_the_article_keeps_its_text_on_a_host_of_any_size(spark):
+    rng = random.Random(8)
+    frames = [
+        '<article class="post category-social"><h2>{}</h2>{}</article>',
+        '<article><h1>{}</h1><div class="entry-content has-comments">{}</div></article>',
+        '<div class="story"><h1>{}</h1>{}</div>',
+    ]
+    body = (
+        '<p>{}</p><div class="lead"><h2>Ingredients</h2></div><ul><li><a href="/x">Linked item</a>'
+        '</ul><h2>Method</h2><p>Shares closed at <span class="share-price">{}</span> dollars.</p>'
+        '<section id="social-impact"><p>It matters.</p></section><table><tr><td>Serves<td>4</table>'
+        '<div class="comment-list">{}</div><p>Enjoy!</p>'
+    )
+    rows, expected = [], []
+    for kind, frame in enumerate(frames):
+        for size in (size for size in (1, 2, 3, 4, 8) for _ in range(size)):
+            number, title, words = len(rows), prose(rng, 4), prose(rng, 40)
+            article = frame.format(title, body.format(words, number, prose(rng, 9)))
+            html = f'<div class="a"><a href="/">Home</a></div>{article}<div class="b">Terms</div>'
+            rows.append((number, f"//{kind}-{size}.example", html))
+            price = f"Shares closed at {number} dollars."
+            lines = ["Ingredients", "Linked item", "Method", price, "It matters.", "Serves", "4"]
+            expected.append("\n".join([title, words, *lines, "Enjoy!"]))
+    assert texts_of(spark.createDataFrame(rows, ["page_id", "url", "html"])) == expected
+
+
+def plain_classes(htmls):
+    """The roles of each valid class, from occurrence vectors that are written out."""
+    orders, tokens, counts, prose_of = [], {}, [], Counter()
+    for elements, blocks in map(markup.read_page, htmls):
+        found = [(e.first, 0, e.role, e.parent.role, None) for e in elements[1:]]
+        for place, block in enumerate(blocks):
+            found.append((place, 1, block.role, block.element.role, block.element.container.role))
+            prose_of[block.role] += block.prose
+        roles = [token[2] for token in sorted(found, key=lambda token: token[:2])]
+        tokens |= {role: (parent, slot) for _, _, role, parent, slot in found}
+        orders.append(list(dict.fromkeys(roles)))
+        counts.append(Counter(roles))
+    vectors = {role: tuple(count[role] for count in counts) for role in tokens}
+    recurring = [role for role in tokens if sum(map(bool, vectors[role])) > 1]
+    texts = [role for role in recurring if tokens[role][1] is not None]
+    framed = {role for role in texts if vectors[role] in map(vectors.get, tokens[role])}
+    balance, classes = Counter(), defaultdict(set)
+    for role in texts:
+        balance[vectors[role]] += prose_of[role] if role in framed else -prose_of[role]
+    for role in recurring:
+        if role not in texts or (role in framed and balance[vectors[role]] >= 0):
+            classes[tokens[role][0], vectors[role]].add(role)
+
+    def is_ordered(roles):
+        seen = Counter(filter(None, (tuple(r for r in order if r in roles) for order in orders)))
+        return max(seen.values()) / seen.total() >= 0.8
+
+    return sorted(sorted(roles) for roles in classes.values() if is_ordered(roles))
+
+
+def test_classes_are_those_of_written_out_occurrence_vectors(spark):
+    rng = random.Random(9)
+
+    def piece(depth):
+        tag, name = rng.choice(["div", "div", "nav", "section", "h2"]), rng.choice("ab")
+        inside = [piece(depth - 1) for _ in range(rng.randrange(3) * (depth > 0))]
+        return f'<{tag} class="{name}">{rng.choice([name, name, "x"])}{"".join(inside)}</{tag}>'
+
+    htmls = [f"<body><footer>fixed</footer>{piece(2)}{piece(2)}</body>" for _ in range(30)]
+    htmls += htmls[:3]
+    templates = deduce_templates(pages_of(spark, htmls, "//a.example"))
+    classes = templates.groupBy("parent", "vector").agg(F.collect_list("role")).collect()
+    assert sorted(sorted(roles) for *_, roles in classes) == plain_classes(htmls)
+    assert templates.where("is_text").count() > 1
+
+
+def test_matching_a_page_to_its_template_takes_linear_time():
+    def seconds(containers):
+        started = time.process_time()
+        tokens, regions, lines, _ = parse_page("<div>text</div>" * containers)
+        known = [TemplateToken(place, 1.0, 1.0, True) for place in range(len(tokens))]
+        MatchedPage(regions, lines, known).article()
+        return time.process_time() - started
+
+    assert seconds(64_000) < 64 * seconds(4_000)
+
+
 def test_nameless_siblings_are_a_layout_if_their_number_is_steady_and_else_a_list(spark):
     rng = random.Random(19)
     articles = [[prose(rng, 30) for _ in range(1 + number % 5)] for number in range(10)]
@@ -64,8 +168,8 @@ def test_nameless_siblings_are_a_layout_if_their_number_is_steady_and_else_a_lis
 def test_a_class_that_changes_its_order_is_no_template(spark):
     parts = ["<h2>one</h2>", "<h3>two</h3>"]
     htmls = [f"<body><div>{''.join(parts[:: (-1) ** n])}</div>{n}</body>" for n in range(8)]
-    markup = deduce_templates(pages_of(spark, htmls, "http://a.example")).where("not is_text")
-    assert markup.count() == 2
+    tags = deduce_templates(pages_of(spark, htmls, "http://a.example")).where("not is_text")
+    assert tags.count() == 2
 
 
 def test_a_host_of_copies_keeps_its_text(spark):
@@ -86,7 +190,8 @@ def test_single_pages_however_broken(spark):
             "T\nSome long text"
         ),
         '<body class="has-sidebar"><form><h1>T</h1><p>x <span class="ad">buy</span>y': "T\nx y",
-        '<main><p>text<ul><li><a href="/">related link</a></ul></main>': "text",
+        '<main><p>text<ul><li><a href="/">linked item</a></ul></main>': "text\nlinked item",
+        f"<p>&#{'7' * 5000};&#{'0' * 5000}65;&#x{'f' * 5000};": "\ufffdA\ufffd",
         "<div><p>ab</div><section><p>cd</section>": "ab",
         "a<br>b<br> <br/>c": "a b\nc",
         "<p>cut off <a href=": "cut off",
