@@ -43,14 +43,12 @@ class PieceModel:
 
     ``byte_ids`` spell the characters that no piece covers. With ``is_bpe`` the scores are merge
     priorities, and otherwise log-probabilities. ``prefix`` goes before every text but the empty.
-    ``definition`` is the content of the model's file.
     """
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: range
     is_bpe: bool
     prefix: str = " "
-    definition: bytes = b""
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -70,7 +68,6 @@ class PieceModel:
             range(first_byte, first_byte + 256),
             is_bpe=all(score.is_integer() for _, score in pieces.values()),
             prefix=" " if model.encode("a", out_type=str)[0].startswith(SPACE_MARK) else "",
-            definition=model.serialized_model_proto(),
         )
 
 

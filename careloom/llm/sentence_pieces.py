@@ -7,7 +7,7 @@ words reach their documents by a join.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from careloom.llm.arrays import (
     from_binaries,
@@ -29,7 +28,9 @@ from careloom.llm.arrays import (
     to_varints,
 )
 from careloom.llm.columns import ranking_key, unused_name
+from careloom.llm.long_words import segment_long_words
 from careloom.llm.piece_lattice import MAX_WORD_CHARS, SPACE_MARK, PieceModel, segment_words
+from careloom.llm.repeats import spread_join
 from careloom.llm.texts import map_texts, number_values, text_or_empty, text_slices
 from careloom.sources.scratch import materialize
 
@@ -42,17 +43,15 @@ class WordCutter:
 
     joined: np.ndarray
     prefix: str
-    max_bytes: int
-    definition: bytes
 
     @classmethod
-    def for_model(cls, model: PieceModel, max_bytes: int) -> "WordCutter":
+    def for_model(cls, model: PieceModel) -> "WordCutter":
         """The cutter whose cuts no piece of ``model`` spans."""
         joined = np.zeros((256, 256), bool)
         joined[:, 0x80:0xC0] = True
         for first, second in {pair for piece in model.pieces for pair in pairwise(piece.encode())}:
             joined[first, second] = True
-        return cls(joined, model.prefix, max_bytes, model.definition)
+        return cls(joined, model.prefix)
 
     def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The numbers of all words, the offsets of each text's among them, and the words."""
@@ -63,26 +62,9 @@ class WordCutter:
         is_cut[1:-1] = ~self.joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        for word in np.flatnonzero(np.diff(cuts) > self.max_bytes):
-            starts = cuts[word] + self._piece_starts(data[cuts[word] : cuts[word + 1]].tobytes())
-            is_cut[starts] = data[starts] >> 6 != 0b10
-        cuts = np.flatnonzero(is_cut)
         numbers, words = number_values(to_binaries(data, cuts).view(pa.string()))
         return numbers, np.searchsorted(cuts, offsets), words
 
-    @cached_property
-    def _library(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.definition)
-
-    def _piece_starts(self, run: bytes) -> np.ndarray:
-        """Where a run can be cut without changing its ids. A line break keeps the prefix off it."""
-        library = self._library
-        ids, id_at = np.unique(library.encode(b"\n" + run), return_inverse=True)
-        texts = (library.id_to_piece(int(number)).replace(SPACE_MARK, " ") for number in ids)
-        sizes = np.where(library.is_byte(ids.tolist()), 1, [len(text.encode()) for text in texts])
-        starts = len(run) - np.cumsum(sizes[id_at[::-1]])
-        return starts[starts > 0]
-
 
 def with_piece_ids(
     docs: DataFrame, model: PieceModel, common_words: int = 1 << 19, max_word_bytes: int = 256
@@ -91,21 +73,24 @@ def with_piece_ids(
 
     At most ``common_words`` words are broadcast, which changes the plan but never the ids. The
     folds are quadratic in a word, so a run of more than ``max_word_bytes`` with no safe gap in it
-    is cut where the library says that pieces meet; that changes no id either. If ``text`` is not
-    selected afterwards, it is never shuffled.
+    is folded in overlapping windows; that changes no id either. If ``text`` is not selected
+    afterwards, it is never shuffled.
 
     A null or empty text has no ids. Ties between merges go to the leftmost. Null or repeated
     ``doc_id`` and repeated rows each keep their row, and an empty table stays empty. Other
     columns pass through, null or not, but one named ``piece_ids`` is replaced.
     """
-    cutter = WordCutter.for_model(model, min(max_word_bytes, MAX_WORD_CHARS))
+    cutter = WordCutter.for_model(model)
     counts = (
         docs.select(text_or_empty().alias("text"))
         .mapInArrow(partial(_count_words, cutter), "word string, count bigint")
         .groupBy("word")
         .agg(F.floor(4 * F.log2(F.sum("count"))).alias("commonness"))
     )
-    words = segment_words(materialize(counts, "words"), model)
+    counts = materialize(counts, "words")
+    is_short = F.octet_length("word") <= min(max_word_bytes, MAX_WORD_CHARS)
+    words = segment_words(counts.where(is_short), model)
+    long_words = segment_long_words(counts.where(~is_short), model)
     is_common = F.col("commonness") >= _least_commonness(words, common_words)
     common = words.where(is_common).toArrow().sort_by([("commonness", "descending")])
     share = docs.sparkSession.sparkContext.broadcast
@@ -116,14 +101,15 @@ def with_piece_ids(
     rare_ids = (
         docs.select(ranking_key("doc_id", "text").alias("key"), others.alias("words"))
         .select("key", F.posexplode("words").alias("place", "word"))
-        .join(words.where(~is_common).drop("commonness"), "word")
+        .join(words.where(~is_common).unionByName(long_words).drop("commonness"), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"])
     )
     word_ranks = map_texts(partial(_ranks, cutter, known), "binary", "text", _SLICE_BYTES)
+    keyed = docs.withColumn(key, ranking_key("doc_id", "text"))
+    rare_ids = materialize(rare_ids.toDF(key, rare), "rare-words")
     return (
-        docs.withColumns({key: ranking_key("doc_id", "text"), ranks: word_ranks})
-        .join(materialize(rare_ids.toDF(key, rare), "rare-words"), key, "left")
+        spread_join(keyed.withColumn(ranks, word_ranks), rare_ids, key, "left", counted_in=keyed)
         .withColumn("piece_ids", _assembled(ranks, rare, known_ids))
         .drop(key, ranks, rare)
     )

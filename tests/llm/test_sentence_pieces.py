@@ -7,6 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from careloom.llm.byte_bpe import tokenizer_file
+from careloom.llm.long_words import segment_long_words
 from careloom.llm.piece_lattice import PieceModel, segment_words
 from careloom.llm.queries import read_table, sentence_piece_round_trip, standard_piece_model
 from careloom.llm.sentence_pieces import decode_pieces, with_piece_ids
@@ -83,6 +84,17 @@ def test_odd_rows_match_the_library_however_few_words_are_broadcast(
         assert row.decoded == (row.text or "").replace("▁", " ")
 
 
+def test_a_word_whose_end_decides_its_start_gets_wider_windows(spark):
+    # A made-up vocabulary in which later pairs merge first, so pairing starts from the word's end.
+    letters = "abcdefghijklm"
+    texts = [*letters, *(letters[at : at + 2] for at in range(len(letters) - 1))]
+    model = PieceModel({t: (256 + n, float(n)) for n, t in enumerate(texts)}, range(256), True)
+    words = spark.createDataFrame([(letters,), (letters[:-1],), ("ab😀éab😀éa",)], "word string")
+    found = dict(segment_long_words(words, model).collect())
+    assert found == dict(segment_words(words, model).collect())
+    assert [texts[number - 256] for number in found[letters][:2]] == ["a", "bc"]
+
+
 def test_decoding_skips_what_is_no_piece(spark, model):
     rows = [(None,), ([],), ([1, 272, None, -4, 99_999, 2],), ([3 + 0xFF],)]
     ids = spark.createDataFrame(rows, "ids array<int>").coalesce(1)
