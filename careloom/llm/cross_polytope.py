@@ -1,7 +1,8 @@
 """Cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt).
 
 A vector is rotated at random and hashed to the nearest signed axis. A table's bucket is several
-such hashes, and a vector also *probes* the buckets that it came closest to falling in.
+such hashes, and a vector also *probes* the buckets that it came closest to falling in. Buckets
+that differ only in their last hashes form a *cell*.
 """
 
 import math
@@ -12,6 +13,14 @@ import numpy as np
 # Shorter vectors are padded with zeros, since few dimensions allow few distinct rotations.
 MIN_WIDTH = 64
 
+# A bucket's number is that of its cell, followed by this many bits. The last hashes, of up to
+# fourteen bits together, go there.
+CELL_SHIFT = 16
+_CELL_BITS = 14
+
+# A signature has a bit for each of so many random directions.
+SIGNATURE_BITS = 128
+
 _ROUNDS = 3
 _AXES_TRIED = 4
 _FLOATS_AT_ONCE = 1 << 18
@@ -48,23 +57,48 @@ class CrossPolytopeHash:
         parts = (vectors[at : at + step] for at in range(0, len(vectors), step))
         return np.concatenate([self._buckets(part, table) for part in parts]).view(np.int64)
 
+    def signatures(self, vectors: np.ndarray) -> np.ndarray:
+        """The bytes of each vector's signs along ``SIGNATURE_BITS`` randomly rotated axes."""
+        padded, random = self._padded(vectors), np.random.default_rng(self.seed)
+        signs = [self._rotated(padded, random) > 0 for _ in range(0, SIGNATURE_BITS, self.width)]
+        return np.packbits(np.vstack(signs)[:SIGNATURE_BITS].T, axis=1)
+
     def _buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
         """Extend the cheapest ``probes`` buckets hash by hash; an axis costs its squared lag."""
-        padded = np.zeros((self.width, len(vectors)), np.float32)
-        padded[: vectors.shape[1]] = unit_rows(vectors).T
+        padded, full = self._padded(vectors), self.width.bit_length()
         random = np.random.default_rng([self.seed, vectors.shape[1], table])
-        names = random.integers(2**63, size=(1, 1), dtype=np.uint64)
-        costs = np.zeros(names.shape, np.float32)
-        for bits_left in range(self.bits, 0, -self.width.bit_length()):
-            rotated = padded
-            for _ in range(_ROUNDS):
-                rotated = hadamard(rotated * random.choice(np.float32([-1, 1]), (self.width, 1)))
-            lags, vertices = _nearest_vertices(rotated[: 2 ** (bits_left - 1)].T)
+        cells = random.integers(2**63, size=(1, 1), dtype=np.uint64)
+        places, costs = np.zeros_like(cells), np.zeros(cells.shape, np.float32)
+        for bits_after in reversed(range(0, self.bits, full)):
+            axes = self._rotated(padded, random)[: 2 ** (self.bits - bits_after - 1)]
+            lags, vertices = _nearest_vertices(axes.T)
             costs = (costs[:, :, None] + lags[:, None] ** 2).reshape(len(vectors), -1)
-            names = ((names[:, :, None] + vertices[:, None]) * _MIXER).reshape(len(vectors), -1)
             cheapest = np.argsort(costs, kind="stable")[:, : self.probes]
-            costs, names = (np.take_along_axis(array, cheapest, -1) for array in (costs, names))
-        return names
+            extended, vertex = np.divmod(cheapest, vertices.shape[1])
+            costs, vertices = _picked(costs, cheapest), _picked(vertices, vertex)
+            cells, places = _picked(cells, extended), _picked(places, extended)
+            if bits_after + full > _CELL_BITS:
+                cells = (cells + vertices) * _MIXER
+            else:
+                places = places << full | vertices
+        return cells >> CELL_SHIFT << CELL_SHIFT | places
+
+    def _padded(self, vectors: np.ndarray) -> np.ndarray:
+        padded = np.zeros((self.width, len(vectors)), np.float32)
+        padded[: vectors.shape[1]] = unit_rows(vectors).T
+        return padded
+
+    def _rotated(self, columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        for _ in range(_ROUNDS):
+            columns = hadamard(columns * random.choice(np.float32([-1, 1]), (self.width, 1)))
+        return columns
+
+
+def signature_radius(cosine: float, miss: float = 1e-5) -> int:
+    """A distance that the signatures of a pair at ``cosine`` exceed more rarely than ``miss``."""
+    flip, bits = math.acos(cosine) / math.pi, SIGNATURE_BITS
+    chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - miss)) + 1
 
 
 def width_for(dimensions: int) -> int:
@@ -87,6 +121,10 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return result
 
 
+def _picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.take_along_axis(values, places, -1)
+
+
 def _nearest_vertices(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How far the best few signed axes lag behind the very best, and their numbers."""
     nearness = np.ascontiguousarray(np.hstack([rotated, -rotated]))

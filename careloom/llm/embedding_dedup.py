@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import from_lists, ranges, to_lists
+from careloom.llm.arrays import from_lists, ranges
+from careloom.llm.bucket_screen import VISIT_COLUMNS, promising_entries, visits_of
 from careloom.llm.columns import RANKING_KEY_TYPE, id_of, ranking_key
 from careloom.llm.cross_polytope import CrossPolytopeHash, unit_rows, width_for
 from careloom.llm.tiles import TILE, Tiling, map_groups, unite
@@ -67,7 +68,7 @@ def embedding_groups(
         .agg(F.min("key"), F.count("*"), F.first("embedding"))
         .toDF("content", "node", "copies", "vector")
     )
-    points = materialize(points, "distinct-vectors")
+    points = materialize(points.withColumn("point", F.monotonically_increasing_id()), "points")
 
     bits = points.count().bit_length() + SPARE_BITS
     lengths = points.select(F.size("vector")).distinct().collect()
@@ -105,28 +106,21 @@ def _find_links(
 ) -> DataFrame:
     """Rows of a ``node``, some of its ``links``, and an ``other`` node that it is connected to.
 
-    Most probes meet nobody, so vectors are fetched only for the buckets where two can meet.
+    Vectors are fetched only for the entries that the screen of signatures lets through.
     """
-    hashed = points.select("node", "vector").mapInArrow(
-        partial(_hash, hashes), f"node {RANKING_KEY_TYPE}, tables array<array<bigint>>"
+    visits = points.select("point", "vector").mapInArrow(partial(_hash, hashes), VISIT_COLUMNS)
+    with temporary_table(visits, "visits") as visits:
+        promising = materialize(promising_entries(visits, min_cosine), "buckets")
+    tiled = Tiling(["bucket"], ["point"], tile_size).in_tiles(promising)
+    verified = map_groups(
+        tiled.join(points.drop("content"), "point").withColumn("length", F.size("vector")),
+        ["length", "table", "bucket", *TILE],
+        partial(_verify, hashes, min_cosine),
+        f"node {RANKING_KEY_TYPE}, other {RANKING_KEY_TYPE}, links bigint",
+        order=["node"],
     )
-    entries = (
-        hashed.select("node", F.posexplode("tables").alias("table", "buckets"))
-        .select("node", "table", F.posexplode("buckets").alias("probe", "bucket"))
-        .select("node", "table", "bucket", (F.col("probe") == 0).alias("is_host"))
-        .withColumn("is_guest", F.lit(True))
-    )
-    with temporary_table(entries, "buckets") as entries:
-        tiled = Tiling(["bucket"], ["node"], tile_size).in_tiles(entries)
-        verified = map_groups(
-            tiled.join(points.drop("content"), "node").withColumn("length", F.size("vector")),
-            ["length", "table", "bucket", *TILE],
-            partial(_verify, hashes, min_cosine),
-            f"node {RANKING_KEY_TYPE}, other {RANKING_KEY_TYPE}, links bigint",
-            order=["node"],
-        )
-        totals = verified.groupBy("node", "other").agg(F.sum("links").alias("links"))
-        return materialize(totals, "links")
+    totals = verified.groupBy("node", "other").agg(F.sum("links").alias("links"))
+    return materialize(totals, "links")
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -144,11 +138,7 @@ def _hash(
     for batch in batches:
         for rows, vectors in _by_length(batch["vector"]):
             family = hashes[width_for(vectors.shape[1])]
-            buckets = np.stack([family.buckets(vectors, t) for t in range(family.tables)], axis=1)
-            tables = buckets.ravel()
-            for size in (buckets.shape[2], buckets.shape[1]):
-                tables = to_lists(tables, np.arange(0, len(tables) + 1, size))
-            yield pa.record_batch({"node": batch["node"].take(rows), "tables": tables})
+            yield from visits_of(batch["point"].take(rows), vectors, family)
 
 
 def _verify(
