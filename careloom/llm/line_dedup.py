@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from careloom.llm.columns import RANKING_KEY_TYPE, let, ranking_key, unused_name
 from careloom.llm.line_postings import POSTED_SCHEMA, Poster, count_words, find_circles
+from careloom.llm.repeats import spread_join
 from careloom.llm.set_filters import Jaccard
 from careloom.llm.texts import text_or_empty
 from careloom.llm.tiles import TILE, Tiling, map_groups, with_roles
@@ -57,10 +58,9 @@ def without_repeated_lines(
         )
 
     key, gone = unused_name(docs, "key"), F.col("removed_lines")
+    rows = docs.drop("removed_lines").withColumn(key, ranking_key("doc_id", "text"))
     return (
-        docs.drop("removed_lines")
-        .withColumn(key, ranking_key("doc_id", "text"))
-        .join(removed.toDF(key, "removed_lines"), key, "left")
+        spread_join(rows, removed.toDF(key, "removed_lines"), key, "left")
         .withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(_without(gone)))
         .withColumn("removed_lines", F.coalesce(gone, F.array()))
         .drop(key)

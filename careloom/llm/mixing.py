@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.llm.columns import unused_name
+from careloom.llm.repeats import split_repeated
 from careloom.llm.texts import WORD_PATTERN, text_or_empty
 from careloom.operators.ordering import with_position
 from careloom.operators.reshape import stack
@@ -56,7 +57,8 @@ def plan_mix(
 
     A null or empty text has size 0, and a source without words gives no copies. The null source
     is a source like any other. Null or repeated ids and repeated rows each get a row and a
-    decision. Other columns are ignored, and an empty table gives an empty plan.
+    decision. A tie in the landing leaves out the larger document, and between equal sizes the seed
+    decides. Other columns are ignored, and an empty table gives an empty plan.
     """
     if block_size < 4 * _CONSTRAINTS:
         raise ValueError(f"block_size must be at least {4 * _CONSTRAINTS}, not {block_size}")
@@ -96,12 +98,15 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat or leave out each row of ``docs`` as planned, keeping its id and all its columns.
 
-    Rows that are equal in ``doc_id``, ``source`` and ``text`` stand in for one another.
+    Rows that are equal in ``doc_id``, ``source`` and ``text`` stand in for one another. Only they
+    are grouped; every other text is shuffled once at most.
     """
     key, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
     wanted = plan.where("copies > 0").groupBy("row_key").agg(F.sum("copies")).toDF(key, copies)
-    taken = docs.withColumn(key, _row_key()).dropDuplicates([key]).join(wanted, key)
-    return _repeated(taken, key, copies).drop(key, copies)
+    wanted = materialize(wanted, "wanted")
+    alone, shared = split_repeated(docs.withColumn(key, _row_key()), key, plan.select("row_key"))
+    few = alone.join(wanted, key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    return few.unionByName(_repeated(shared.join(wanted, key), key, copies)).drop(key, copies)
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -125,7 +130,10 @@ def fly(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round what a flight left so that words, then documents, come closest to their totals."""
+    """Round what a flight left so that words, then documents, come closest to their totals.
+
+    Of equally close outcomes, the one that leaves out the earlier document wins.
+    """
     left = np.flatnonzero(chances % 1)
 
     def miss(outcome: tuple[int, ...]) -> tuple[float, float]:

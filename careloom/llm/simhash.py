@@ -12,9 +12,11 @@ from xxhash import xxh64_intdigest
 
 from careloom.llm.arrays import from_binaries, offsets_of, owners_of, ranges
 from careloom.llm.columns import id_of, ranking_key, unused_name
+from careloom.llm.repeats import split_repeated
 from careloom.llm.texts import map_texts, split_words
 from careloom.llm.vantage_trees import close_links
 from careloom.operators.graph import connected_components
+from careloom.operators.reshape import stack
 from careloom.operators.skew import salted_join
 from careloom.sources.scratch import materialize
 
@@ -62,14 +64,15 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The one row of ``docs`` that stands for each of its ``groups``, with all its columns."""
-    key = unused_name(docs, "key")
-    return (
-        docs.withColumn(key, ranking_key("doc_id", "text"))
-        .dropDuplicates([key])
-        .join(groups.where("kept").select(F.col("key").alias(key)).distinct(), key)
-        .drop(key)
-    )
+    """The one row of ``docs`` that stands for each of its ``groups``, with all its columns.
+
+    The keys that go are stored. While they are few no text is shuffled, and beyond that each once.
+    """
+    key, verdicts = unused_name(docs, "key"), materialize(groups.select("key", "kept"), "verdicts")
+    keyed = docs.withColumn(key, ranking_key("doc_id", "text"))
+    dropped = materialize(verdicts.where("not kept").select("key").distinct().toDF(key), "dropped")
+    distinct = stack(split_repeated(keyed, key, verdicts.select("key")))
+    return distinct.join(dropped, key, "left_anti").drop(key)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

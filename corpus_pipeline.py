@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents. No stage cuts a text for its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careloom.llm.line_dedup import without_repeated_lines
 from careloom.llm.mixing import apply_mix
-from careloom.llm.quality import with_quality
+from careloom.llm.quality import QualityRules, with_quality
 from careloom.llm.queries import read_table, standard_mix, standard_piece_model
 from careloom.llm.sentence_pieces import with_piece_ids
 from careloom.llm.simhash import keep_one_per_group, near_duplicate_groups
@@ -20,21 +20,26 @@ from careloom.sources.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality rules reject, among them all with a null or empty text.
 
-    Repeated rows are judged one by one, and every column comes back as it was, whatever its name.
+    A very long text is judged whole, and repeated rows one by one. Every column comes back as it
+    was, whatever its name, and an empty table stays empty.
     """
     return with_quality(_with_own_row(docs)).where("kept").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that match an earlier one, and drop the rows that lose all their words by it.
+    """Cut the lines that match an earlier one, and drop the rows that only a stub is left of.
 
-    ``n_chars`` follows the new text. Null and empty texts, repeated rows and other columns stay.
+    A stub has lost lines, and has fewer words than the quality rules demand. ``n_chars`` follows
+    the new text. Null and empty texts stay, and very long ones are compared whole. Of equal lines
+    the first stays; repeated rows get equal results. Other columns come back as they were, and an
+    empty table stays empty.
     """
     is_intact = F.size("removed_lines") == 0
+    is_long_enough = F.regexp_count("text", F.lit(WORD_PATTERN)) >= QualityRules().min_words
     row = F.col("row").withField("text", F.col("text")).alias("row")
     return (
         without_repeated_lines(_with_own_row(docs))
-        .where(is_intact | F.col("text").rlike(WORD_PATTERN))
+        .where(is_intact | is_long_enough)
         .select(row)
         .select("row.*")
         .withColumn("n_chars", F.length("text").cast("bigint"))
@@ -44,7 +49,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the lowest id of each SimHash group, with all its columns.
 
-    Repeated rows are one group, as are all rows without a word.
+    Repeated rows are one group, as are all null and empty texts. Different texts with one id rank
+    by a hash, and a very long text is fingerprinted whole. An empty table stays empty.
     """
     return keep_one_per_group(docs, near_duplicate_groups(docs, shingle_words=3, max_distance=2))
 
@@ -52,13 +58,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row never, once or twice, as the standard mix plans; a repeat keeps its id.
 
-    The null source has a weight of its own, and every column comes back as it was.
+    The null source has a weight of its own. A null or empty text counts no words, and a very long
+    one is taken whole or not at all. Repeated rows are drawn one by one, and hashes break ties.
+    Every column comes back as it was, and an empty table stays empty.
     """
     return apply_mix(docs, standard_mix(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``piece_ids`` and ``n_pieces``; null and empty give none."""
+    """Replace each row's text by its ``piece_ids`` and ``n_pieces``; null and empty give none.
+
+    A very long text is encoded whole, and repeated rows each keep their row. Other columns stay,
+    but any named like the two results are replaced. An empty table stays empty.
+    """
     encoded = with_piece_ids(docs, standard_piece_model()).drop("text")
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 

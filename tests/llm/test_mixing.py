@@ -8,7 +8,8 @@ import pytest
 
 from careloom.llm import mixing
 from careloom.llm.mixing import apply_mix, fly, land, plan_mix
-from careloom.llm.queries import standard_mix
+from careloom.llm.queries import read_table, source_mix, standard_mix
+from tests.comparing import data_folder
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -31,6 +32,7 @@ def test_a_flight_keeps_both_totals_and_every_expectation(sizes):
 
 def test_the_landing_takes_the_outcome_nearest_in_words():
     assert land(np.array([1, 0.5, 0.5, 0]), np.array([9, 10, 6, 1])).tolist() == [1, 0, 1, 0]
+    assert land(np.array([0.5, 0.5]), np.array([4, 4])).tolist() == [0, 1]
 
 
 def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
@@ -41,6 +43,29 @@ def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
     assert targets == pytest.approx({"B": 60, "a": 340, "é": 0, "b": 1100 / 3, None: 2200 / 3})
 
 
+def test_standard_run_meets_the_targets_of_plain_resharing(spark):
+    folder, sizes, taken = data_folder("sf0.01"), Counter(), Counter()
+    docs = {row.doc_id: row for row in read_table(spark, folder, "documents").collect()}
+    for doc in docs.values():
+        sizes[doc.source] += len(words_of(doc.text))
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets = {source: (5, 2, 1)[n % 3] for n, source in enumerate(ordered)}, {}
+    while weights:
+        level = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        shares = {source: level * weight for source, weight in weights.items()}
+        full = {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
+        targets |= full or shares
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+
+    for row in source_mix(spark, folder).collect():
+        doc = docs.pop(row.doc_id)
+        assert (row.size, row.source_size) == (len(words_of(doc.text)), sizes[doc.source])
+        assert row.target == pytest.approx(targets[doc.source])
+        assert row.taken in (0, row.size, 2 * row.size)
+        taken[doc.source] += row.taken
+    assert not docs and dict(taken) == pytest.approx(targets, rel=0.02)
+
+
 def test_a_hot_source_flies_in_blocks_and_still_balances(spark):
     rng = random.Random(4)
     texts = ["w " * int(rng.lognormvariate(3, 1)) for _ in range(900)]

@@ -2,14 +2,16 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from careloom.llm import bucket_screen, embedding_dedup
 from careloom.llm.cross_polytope import hadamard, unit_rows
 from careloom.llm.embedding_dedup import embedding_groups
-from careloom.llm.queries import read_table, simhash_near_duplicates
+from careloom.llm.queries import embedding_near_duplicates, read_table, simhash_near_duplicates
 from careloom.llm.simhash import keep_one_per_group, near_duplicate_groups
 from careloom.llm.vantage_trees import close_links
 from tests.comparing import data_folder
@@ -121,7 +123,24 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, dimensio
     assert all(row.kept and row.n_links == 0 for row in rows[400:600] + rows[1000:])
 
 
-def test_a_hot_cluster_is_tiled_and_each_link_counted_once(spark):
+def test_standard_embedding_run_matches_brute_force_and_fetches_few_vectors(spark, tmp_path):
+    rng, in_tiles = np.random.default_rng(20), embedding_dedup.Tiling.in_tiles
+    shared = read_table(spark, data_folder("sf0.1"), "embeddings").orderBy("vec_id").collect()
+    units = unit_rows(np.array([row.embedding for row in shared]))
+    units = np.vstack([units, turned(rng, units[:30], 0.97), turned(rng, units[:10], 0.99)])
+    embeddings(spark, units.tolist()).write.parquet(f"{tmp_path}/embeddings.parquet")
+    with patch.object(embedding_dedup.Tiling, "in_tiles", autospec=True) as tiles:
+        tiles.side_effect = in_tiles
+        rows = sorted(embedding_near_duplicates(spark, str(tmp_path)).collect())
+    close = units @ units.T >= 0.9
+    expected = zip(close.sum(axis=1) - 1, lowest_connected(len(units), np.argwhere(close).tolist()))
+    assert [(row.n_links, row.component_id) for row in rows] == list(expected)
+    assert tiles.call_args.args[1].count() < len(units) / 2
+
+
+@pytest.mark.parametrize("crowded_cell", [bucket_screen.CROWDED_CELL, 100])
+def test_a_hot_cluster_is_tiled_and_each_link_counted_once(spark, monkeypatch, crowded_cell):
+    monkeypatch.setattr(bucket_screen, "CROWDED_CELL", crowded_cell)
     rng = np.random.default_rng(16)
     centre = unit_rows(rng.normal(size=(1, 64)))
     cluster = turned(rng, centre.repeat(200, axis=0), 0.99)

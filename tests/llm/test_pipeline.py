@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, on tidy and on odd documents."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.planning import all_plans
 from tests.test_executor_loss import losing_shuffle_output
 
 
@@ -59,6 +61,29 @@ def test_a_stage_takes_odd_rows_and_keeps_foreign_columns(spark, name, stage):
     assert {(row.kept, row.removed_lines) for row in result.collect()} == {("own", "own")}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[2:4])
+def test_the_stages_that_choose_rows_shuffle_the_texts_once_at_most(spark, name, stage):
+    session, rng = spark.newSession(), random.Random(21)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = materialize(documents(session, [prose(rng, 60) for _ in range(9)] * 2), "documents")
+    plan = all_plans(lambda: stage(session, docs, ""))
+    assert len(re.findall(r"Exchange .*\n.*\btext#\d+, lang#", plan)) == 1
+
+
+def test_a_document_that_is_cut_down_to_a_stub_goes(spark):
+    rng = random.Random(22)
+    shared, ends = prose(rng, 60), [prose(rng, size) for size in (49, 50)]
+    docs = documents(spark, [shared, *(f"{shared}\n{end}" for end in ends), "short but whole"])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "").orderBy("doc_id")
+    assert [row.text for row in kept.collect()] == [shared, ends[1], "short but whole"]
+
+
+def test_encoding_keeps_repeated_rows_and_replaces_its_own_columns(spark):
+    docs = documents(spark, ["the"] * 2, [1, 1]).selectExpr("*", "'x' n_pieces", "'y' _salt")
+    encoded = corpus_pipeline.encode_pieces(spark, docs, "")
+    assert encoded.select("piece_ids", "n_pieces", "_salt").collect() == [([272], 1, "y")] * 2
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
