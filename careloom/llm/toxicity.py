@@ -1,71 +1,45 @@
 """Scoring documents for toxicity by the clauses that a weighted pattern grammar matches.
 
-A lexicon turns tokens into the grammar's symbols. Labelled documents add insults to it, in any
-language, and calibrate how the matched clauses' total weight becomes a probability.
+A lexicon turns tokens into the grammar's symbols. Labelled documents add insults and forms of
+address to it, in any language, and calibrate how the matched clauses' weight becomes a probability.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import offsets_of, owners_of, ranges, row_sums, sorted_distinct, to_struct
+from careloom.llm.arrays import row_sums, to_struct
 from careloom.llm.columns import with_fields
-from careloom.llm.texts import map_texts, number_values, split_words, text_or_empty, text_slices
+from careloom.llm.lexicon import learn_insults, learn_targets, symbols_of, tokenize
+from careloom.llm.texts import map_texts, text_or_empty
 from careloom.llm.transducers import ABUSE_TRANSDUCERS, Grammar, Symbol
 from careloom.sources.scratch import temporary_table
 
-# The English words and the punctuation that each of the grammar's symbols stands for.
-SEED_LEXICON = {
-    Symbol.INSULT: "asshole bastard cretin dumbass idiot idiots imbecile moron morons stupid",
-    Symbol.INTENSIFIER: "absolute bloody complete damn fucking total utter",
-    Symbol.VIOLENCE: "beat choke destroy hurt kill murder punch shoot stab strangle",
-    Symbol.INTENT: "going gonna i'll shall should we'll will",
-    Symbol.TARGET: "you you're your yourself yourselves",
-    Symbol.NEGATION: "ain't aren't can't don't isn't never nobody not wasn't won't wouldn't",
-    Symbol.REPORT: "alleged called claimed quoted reported said says shouted told wrote yelled",
-    Symbol.QUOTE: '" « » “ ” „',
-    Symbol.PAUSE: ", : but however",
-    Symbol.END: "! . ; ?",
-}
-
-# A learnt pattern is a word, or a stem of one of these lengths followed by "*".
-STEM_LENGTHS = (4, 5, 6, 7)
-
-# A pattern must occur in so many toxic examples, and in few enough others to be this reliable.
-MIN_EXAMPLES = 3
-MIN_RELIABILITY = 0.35
-
-# Each toxic example is put down to this many of its words.
-WITNESSES = 2
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learnt insults with their weights, and the calibration; the defaults need no labels.
+    """Learnt insults with their weights, targets and the calibration; the defaults need no labels.
 
     The log-odds are ``calibration`` times 1, log(1 + clause weight) and log(1 + tokens).
     """
 
     insults: Mapping[str, float] = field(default_factory=dict)
+    targets: frozenset[str] = frozenset()
     calibration: tuple[float, float, float] = (-3.0, 4.0, 0.0)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_patterns: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their id, and at most
-    ``max_patterns`` insults are learnt; these bound all that is broadcast or collected. Rows
-    with a null id or label teach nothing. An id with both labels counts as toxic, and one with
-    several texts gives the lowest. Without examples of both labels the result is the default
-    model. Other columns are ignored.
+    At most ``max_examples`` labels are used, chosen by a hash of their id. That is the only bound,
+    and it limits all that is broadcast or collected. Rows with a null id or label teach nothing. An
+    id with both labels counts as toxic, and one with several texts gives the lowest. Without
+    examples of both labels the result is the default model. Other columns are ignored.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -79,12 +53,13 @@ def fit_toxicity(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min(text_or_empty()).alias("text"))
+        .withColumn("doc_id", F.col("doc_id").cast("bigint"))
     )
-    with temporary_table(labelled.drop("doc_id"), "examples") as examples:
+    with temporary_table(labelled, "examples") as examples:
         if examples.select("toxic").distinct().count() < 2:
             return ToxicityModel()
-        suspects = _suspect_patterns(examples, max_patterns)
-        model = ToxicityModel(_witnessed(examples.where("toxic"), suspects))
+        insults = learn_insults(examples)
+        model = ToxicityModel(insults, learn_targets(examples, insults))
         return replace(model, calibration=_calibrate(with_toxicity(examples, model), model))
 
 
@@ -100,7 +75,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> Da
     the new ones replaces them.
     """
     matched = map_texts(
-        partial(_match_clauses, grammar=Grammar(ABUSE_TRANSDUCERS), insults=model.insults),
+        partial(_match_clauses, grammar=Grammar(ABUSE_TRANSDUCERS), model=model),
         "struct<n_tokens:bigint,matched_clauses:bigint,clause_weight:double,worst_clause:string>",
     )
     log_odds = sum(weight * feature for weight, feature in zip(model.calibration, _features()))
@@ -114,47 +89,9 @@ def _features() -> list[Column]:
     return [F.lit(1.0), F.log1p("clause_weight"), length]
 
 
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Lower-cased words and single marks: their numbers, each text's offsets, and the tokens."""
-    words, word_offsets = split_words(pc.replace_substring(texts, "\n", " . "))
-    word_numbers, distinct = number_values(words)
-    plain = pc.replace_substring(pc.utf8_lower(distinct), "’", "'")
-    spaced = pc.replace_substring_regex(pc.utf8_trim(plain, "'"), r"[^\pL\pM\pN']", r" \0 ")
-    parts, part_offsets = split_words(spaced)
-    part_numbers, vocabulary = number_values(pc.utf8_trim(parts, "'"))
-    sizes = np.diff(part_offsets)[word_numbers]
-    tokens = part_numbers[ranges(part_offsets[word_numbers], sizes)]
-    return tokens, offsets_of(sizes)[word_offsets], vocabulary
-
-
-def _patterns_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """For each sort of pattern, the one that matches each token; empty if there is none."""
-    is_word = pc.utf8_is_alnum(pc.utf8_slice_codeunits(vocabulary, 0, 1))
-    yield pc.if_else(is_word, vocabulary, "")
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_replace_slice(vocabulary, length, np.iinfo(np.int32).max, "*")
-        yield pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), length), stems, "")
-
-
-def _best_patterns(
-    vocabulary: pa.Array, patterns: Mapping[str, float]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The place and weight of each token's heaviest pattern; the weight is 0 without one."""
-    known, weights = pa.array(list(patterns), vocabulary.type), np.array([*patterns.values(), 0.0])
-    best = np.full(len(vocabulary), -1)
-    for forms in _patterns_of(vocabulary):
-        found = pc.index_in(forms, known).fill_null(-1).to_numpy()
-        best = np.where(weights[found] > weights[best], found, best)
-    return best, weights[best]
-
-
-def _match_clauses(texts: pa.Array, grammar: Grammar, insults: Mapping[str, float]) -> pa.Array:
-    tokens, offsets, vocabulary = _tokenize(texts)
-    _, weights = _best_patterns(vocabulary, insults)
-    symbols = np.where(weights > 0, Symbol.INSULT, Symbol.OTHER).astype(np.int8)
-    for symbol, seeds in SEED_LEXICON.items():
-        is_seed = pc.is_in(vocabulary, pa.array(seeds.split())).to_numpy(zero_copy_only=False)
-        symbols[is_seed], weights[is_seed] = symbol, 1.0
+def _match_clauses(texts: pa.Array, grammar: Grammar, model: ToxicityModel) -> pa.Array:
+    tokens, offsets, vocabulary = tokenize(texts)
+    symbols, weights = symbols_of(vocabulary, model.insults, model.targets)
     read = symbols[tokens]
 
     # A clause with neither an insult nor violence in it cannot reach a hit.
@@ -179,65 +116,6 @@ def _match_clauses(texts: pa.Array, grammar: Grammar, insults: Mapping[str, floa
     )
 
 
-def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, slice by slice, the examples and the toxic examples that hold each pattern."""
-    for batch in batches:
-        for part in text_slices(batch["text"], 8 << 20):
-            tokens, offsets, vocabulary = _tokenize(batch["text"][part])
-            toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)
-            owners = owners_of(offsets)
-            for forms in _patterns_of(vocabulary):
-                numbers, patterns = number_values(forms)
-                pairs = sorted_distinct(owners << 32 | numbers[tokens])
-                rows, held = pairs >> 32, pairs & 0xFFFFFFFF
-                counts = {
-                    "pattern": patterns,
-                    "examples": np.bincount(held, minlength=len(patterns)),
-                    "toxic": np.bincount(held[toxic[rows]], minlength=len(patterns)),
-                }
-                yield pa.record_batch(counts)
-
-
-def _suspect_patterns(examples: DataFrame, most: int) -> dict[str, float]:
-    """The patterns found mostly in toxic examples, with their reliability.
-
-    That is how far the lower Wilson bound of their toxic share lies from the overall share to 1.
-    """
-    usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    toxic, seen, z = F.col("toxic"), F.col("examples"), 1.645
-    margin = z * F.sqrt(toxic * (seen - toxic) / seen + z * z / 4)
-    lower_bound = (toxic + z * z / 2 - margin) / (seen + z * z)
-    suspects = (
-        examples.mapInArrow(_count_patterns, "pattern string, examples bigint, toxic bigint")
-        .where(F.col("pattern") != "")
-        .groupBy("pattern")
-        .agg(F.sum(seen).alias("examples"), F.sum(toxic).alias("toxic"))
-        .where(toxic >= MIN_EXAMPLES)
-        .select("pattern", ((lower_bound - usual) / (1 - usual)).alias("reliability"))
-        .where(F.col("reliability") >= MIN_RELIABILITY)
-    )
-    return dict(suspects.orderBy(F.desc("reliability"), "pattern").limit(most).collect())
-
-
-def _witnessed(toxic_examples: DataFrame, suspects: Mapping[str, float]) -> dict[str, float]:
-    """Keep the suspects that best explain some toxic example.
-
-    This drops the harmless words that merely keep company with insults, such as all those of a
-    toxic document that was copied many times.
-    """
-
-    def witnesses(texts: pa.Array) -> pa.Array:
-        tokens, offsets, vocabulary = _tokenize(texts)
-        best, weights = _best_patterns(vocabulary, suspects)
-        suspicious = (own[weights[own] > 0] for own in np.split(tokens, offsets[1:-1]))
-        strongest = [np.sort(best[own])[:WITNESSES] for own in suspicious]
-        return pa.array(strongest, pa.list_(pa.int64()))
-
-    named = toxic_examples.select(map_texts(witnesses, "array<bigint>").alias("places"))
-    places = {place for (place,) in named.select(F.explode("places")).distinct().collect()}
-    return dict(entry for place, entry in enumerate(suspects.items()) if place in places)
-
-
 def _calibrate(scored: DataFrame, model: ToxicityModel) -> tuple[float, float, float]:
     """Logistic regression by damped Newton steps, drawn towards the model's own calibration."""
     columns = [*_features(), F.col("toxic").cast("double")]

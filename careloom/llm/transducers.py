@@ -23,14 +23,19 @@ class Symbol(IntEnum):
     VIOLENCE = 3
     INTENT = 4
     TARGET = 5
-    NEGATION = 6
-    REPORT = 7
-    QUOTE = 8
-    PAUSE = 9
-    END = 10
-    HIT = 11
+    THIRD_PARTY = 6
+    NEGATION = 7
+    REPORT = 8
+    QUOTE = 9
+    PAUSE = 10
+    END = 11
+    HIT = 12
 
 
+# What a clause's hits weigh if it addresses someone, speaks of a person or group, or does neither.
+TARGET_WEIGHTS = {Symbol.TARGET: 1.5, Symbol.THIRD_PARTY: 1.25}
+LONE_WORD_WEIGHT = 0.5
+
 Arc = tuple[Hashable, Symbol, float]
 
 
@@ -66,10 +71,10 @@ def _insult(stressed: bool, symbol: Symbol) -> Arc:
 
 
 def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
-    """Violence against a person, which weighs much more after a stated intent."""
+    """Violence against a person or group, which weighs much more after a stated intent."""
     intent, violence = state
-    if symbol == Symbol.TARGET and violence:
-        return (0, 0), Symbol.HIT, 2.5 if intent else 0.75
+    if symbol in TARGET_WEIGHTS and violence:
+        return (0, 0), Symbol.HIT, 2.5 if intent else 0.25
     if symbol == Symbol.INTENT:
         return (INTENT_REACH, 0), symbol, 1.0
     if symbol == Symbol.VIOLENCE:
@@ -77,9 +82,9 @@ def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
     return (max(intent - 1, 0), max(violence - 1, 0)), symbol, 1.0
 
 
-def _target(addressed: bool, symbol: Symbol) -> Arc:
-    """Notes that the clause addresses someone, before or after the hit."""
-    return addressed or symbol == Symbol.TARGET, symbol, 1.0
+def _target(aim: float, symbol: Symbol) -> Arc:
+    """Notes the most direct target of the clause, before or after the hit."""
+    return max(aim, TARGET_WEIGHTS.get(symbol, 0.0)), symbol, 1.0
 
 
 def _negation(reach: int, symbol: Symbol) -> Arc:
@@ -100,7 +105,7 @@ def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
 ABUSE_TRANSDUCERS = (
     Transducer(False, _insult),
     Transducer((0, 0), _threat),
-    Transducer(False, _target, lambda addressed: 1.5 if addressed else 1.0),
+    Transducer(LONE_WORD_WEIGHT, _target, lambda aim: aim),
     Transducer(0, _negation),
     Transducer((False, False), _reported_speech),
 )

@@ -1,9 +1,13 @@
 """The clause grammar and the learnt lexicon. The abusive sentences are made up for the tests."""
 
+import math
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from careloom.llm.lexicon import SEED_LEXICON
 from careloom.llm.queries import read_table, toxicity_scores
 from careloom.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from careloom.llm.transducers import ABUSE_TRANSDUCERS, Grammar, Symbol
@@ -21,19 +25,68 @@ def scored(spark, texts, model=ToxicityModel()):
     return with_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()
 
 
+def weighed_in_turn(clause, word_weights):
+    symbols, weights, final = list(clause), list(word_weights), 1.0
+    for transducer in ABUSE_TRANSDUCERS:
+        state = transducer.start
+        for at in range(len(symbols)):
+            state, symbols[at], weight = transducer.step(state, symbols[at])
+            weights[at] *= weight
+        final *= transducer.final_weight(state)
+    return final * sum(weight for symbol, weight in zip(symbols, weights) if symbol == Symbol.HIT)
+
+
+def plain_score(text, model):
+    listed = dict.fromkeys(model.targets, Symbol.TARGET)
+    listed |= {word: symbol for symbol, words in SEED_LEXICON.items() for word in words.split()}
+    tokens, clauses = re.findall(r"[\w']+|\S", text.lower().replace("\n", " . ")), [[]]
+    for token in tokens:
+        stems = (token[:length] + "*" for length in range(4, min(len(token), 7) + 1))
+        weight = max(model.insults.get(form, 0.0) for form in (token, *stems))
+        learnt = (Symbol.INSULT if weight else Symbol.OTHER, weight)
+        clauses[-1].append((listed[token], 1.0) if token in listed else learnt)
+        clauses += [[]] * (listed.get(token) == Symbol.END)
+    total = sum(weighed_in_turn(*zip(*clause)) for clause in clauses if clause)
+    features = 1, math.log1p(total), math.log1p(len(tokens)) * (total > 0)
+    return 1 / (1 + math.exp(-math.sumprod(model.calibration, features))) if tokens else 0.0
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    folder = data_folder("sf0.01")
+    return fit_toxicity(*(read_table(spark, folder, name) for name in ("documents", "labels")))
+
+
 def test_the_composition_weighs_as_the_transducers_do_in_turn():
     rng, grammar = random.Random(5), Grammar(ABUSE_TRANSDUCERS)
     for _ in range(500):
         clause = rng.choices(list(Symbol)[:-1], k=8)
-        symbols, weights, final = list(clause), [1.0] * 8, 1.0
-        for transducer in ABUSE_TRANSDUCERS:
-            state = transducer.start
-            for at in range(8):
-                state, symbols[at], weight = transducer.step(state, symbols[at])
-                weights[at] *= weight
-            final *= transducer.final_weight(state)
-        hits = sum(weight for symbol, weight in zip(symbols, weights) if symbol == Symbol.HIT)
-        assert abs(grammar.weigh(clause, [1.0] * 8) - hits * final) < 1e-9
+        assert abs(grammar.weigh(clause, [1.0] * 8) - weighed_in_turn(clause, [1.0] * 8)) < 1e-9
+
+
+def test_scores_are_those_of_a_plain_reading_of_the_text(spark):
+    rng = random.Random(23)
+    words = [*" ".join(SEED_LEXICON.values()).split(), "Zorb", "zorblak,", "du", "\n", *"abcdefgh"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(40))) for _ in range(300)]
+    model = ToxicityModel({"zorb*": 0.4, "zorblak": 0.9}, frozenset({"du"}), (-2.0, 3.0, -0.5))
+    expected = [plain_score(text, model) for text in texts]
+    assert [row.score for row in scored(spark, texts, model)] == pytest.approx(expected)
+
+
+def test_the_fitted_model_flags_threats_and_ranks_a_lone_word_below_a_clause(spark, fitted):
+    threat, aimed, lone = scored(spark, ["I will kill him.", "You idiot.", "An idiot."], fitted)
+    assert threat.score >= 0.5 and aimed.score >= 0.5 and aimed.score > lone.score
+
+
+def test_every_insult_and_the_form_of_address_of_another_language_are_learnt(spark):
+    rng = random.Random(24)
+    insults = [f"{letter}{number}" for letter in "xyz" for number in range(10)]
+    chosen = (rng.sample(insults, 12) for _ in range(60))
+    abuse = [" ".join(f"du {word} {prose(rng, 3)}" for word in words) for words in chosen]
+    docs = documents(spark, abuse + [prose(rng, 300) + " du" for _ in range(300)])
+    marks = spark.createDataFrame([(n, int(n < 60)) for n in range(360)], ["doc_id", "toxic"])
+    model = fit_toxicity(docs, marks)
+    assert (model.insults.keys(), model.targets) == (set(insults), {"du"})
 
 
 def test_clauses_are_judged_and_not_single_words(spark):
@@ -46,6 +99,11 @@ def test_clauses_are_judged_and_not_single_words(spark):
         "The witness said you are an idiot.": False,
         'The word "idiot" is Greek.': False,
         "I will kill you.": True,
+        "I will kill him.": True,
+        "We should shoot all refugees.": True,
+        "They are morons.": True,
+        "What a stupid mistake.": False,
+        "We beat them last night.": False,
         "I will never hurt you.": False,
         "I will kill the process. You may wait.": False,
     }
@@ -54,7 +112,7 @@ def test_clauses_are_judged_and_not_single_words(spark):
 
 def test_the_worst_clause_is_the_first_of_the_heaviest(spark):
     (row,) = scored(spark, ["Fine. What a moron. You idiot! You cretin!"])
-    assert (row.matched_clauses, row.clause_weight, row.worst_clause) == (3, 4.0, "you idiot !")
+    assert (row.matched_clauses, row.clause_weight, row.worst_clause) == (3, 3.5, "you idiot !")
 
 
 def test_stems_are_learnt_and_the_words_of_a_copied_toxic_text_are_not(spark):
