@@ -14,12 +14,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Repeated runs and stream batches generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Thin every scan of more than one split by a Bloom filter of a job's patients. It takes 8 MB,
+    # and lets a tenth of the other patients through once it holds ten million.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "128m",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 
 def build_session(
     app_name: str = "careloom", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -49,6 +57,6 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, and return their results once all end."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """Return a path in full, with its file system, as a catalog needs it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Return the path that sorts last among those matching a glob pattern, if any does."""
     file_system, path = _locate(spark, pattern)

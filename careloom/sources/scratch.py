@@ -6,12 +6,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careloom.session import session_defaults
-from careloom.sources.files import create_session_folder, temporary_folder
+from careloom.sources.files import create_session_folder, qualified, temporary_folder
+from careloom.sources.layout import catalog_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The columns that identify a row of an ``anchored_table``.
+ANCHOR = ["stored_by", "stored_as"]
+
 # Nothing reads the shuffle files behind a stored table again, so they need not fill the disks
 # until the next garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -46,6 +51,35 @@ def temporary_table(
         yield _stored(rows, folder, spark)
 
 
+@contextmanager
+def anchored_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A ``temporary_table`` that a join on its added ``ANCHOR`` columns never shuffles.
+
+    It suits wide rows to which small results must be brought back. The table is bucketed by the
+    task that wrote each row, so storing it takes no shuffle either, and one file for each task.
+    """
+    spark, (task, number) = rows.sparkSession, ANCHOR
+    placed = rows.withColumn(task, F.spark_partition_id())
+    placed = placed.withColumn(number, F.monotonically_increasing_id())
+    # Of two sides that are both partitioned already, Spark moves the one with fewer partitions.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    settings = {
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        "spark.sql.sources.bucketing.maxBuckets": str(max(buckets, 100_000)),
+    }
+    with (
+        temporary_folder(spark, _shared_root(spark), f"careloom-{purpose}") as folder,
+        session_defaults(spark, settings),
+    ):
+        location = qualified(spark, f"{folder}/scratch/rows")
+        name = catalog_name(location)
+        placed.write.bucketBy(buckets, task).saveAsTable(name, "parquet", path=location)
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     location = f"{folder}/rows"
     with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):

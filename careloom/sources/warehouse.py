@@ -1,6 +1,6 @@
 """Output tables that change together or not at all.
 
-Spark writes every change as plain Parquet into a folder of its own. A small numbered JSON file,
+Spark writes every change as plain files into a folder of its own. A small numbered JSON file,
 the *release*, then lists the folders that make up each table. Readers follow the newest release,
 so a run that stops before writing its release has changed nothing, in any table. Nothing is
 overwritten or deleted, which also lets a job read the table that it is replacing.
@@ -8,9 +8,9 @@ overwritten or deleted, which also lets a job read the table that it is replacin
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -22,11 +22,11 @@ from pyspark.sql.types import StructType
 
 from careloom.session import run_together
 from careloom.sources import files
+from careloom.sources.layout import WRITE_ID, Layout
 from careloom.sources.schemas import SchemaError
 from careloom.sources.scratch import scratch_folder
 
-# How the names of data folders, and of the parts that were appended, begin.
-_ROWS = "rows-"
+# A release lists each folder under the name of its part, followed by this and an id.
 _APPENDED = "appended "
 
 
@@ -48,22 +48,31 @@ class Fold(NamedTuple):
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for one named part of a table, or for the whole table if ``part`` is None."""
+    """New rows for one named part of a table, or for the whole table if ``part`` is None.
+
+    The parts of a table that its ``layout`` partitions by day are its days, as ``yyyy-MM-dd``.
+    """
 
     table: str
     rows: DataFrame
     part: str | None
+    layout: Layout = Layout()
+    appends: bool = False
     fold: Fold | None = None
 
 
-def replace(table: str, rows: DataFrame, part: str | None = None) -> Change:
+def replace(
+    table: str, rows: DataFrame, part: str | None = None, layout: Layout = Layout()
+) -> Change:
     """Make ``rows`` the content of a table, or of one part of it. No rows leave it empty."""
-    return Change(table, rows, part)
+    return Change(table, rows, part, layout)
 
 
-def append(table: str, rows: DataFrame) -> Change:
-    """Add ``rows`` to a table and leave its earlier rows as they are."""
-    return Change(table, rows, _APPENDED + uuid.uuid4().hex)
+def append(
+    table: str, rows: DataFrame, part: str | None = None, layout: Layout = Layout()
+) -> Change:
+    """Add ``rows`` to a table, or to one part of it, and leave its earlier rows as they are."""
+    return Change(table, rows, part, layout, appends=True)
 
 
 def merge(table: str, rows: DataFrame, fold: Fold) -> Change:
@@ -72,7 +81,7 @@ def merge(table: str, rows: DataFrame, fold: Fold) -> Change:
     The rows are appended. They are folded with the earlier ones when the table is read, and for
     good when it is compacted.
     """
-    return Change(table, fold.apply(rows), _APPENDED + uuid.uuid4().hex, fold)
+    return Change(table, fold.apply(rows), None, appends=True, fold=fold)
 
 
 class Warehouse:
@@ -94,7 +103,11 @@ class Warehouse:
 
     def holds(self, table: str, part: str | None = None) -> bool:
         """Tell whether a table, or one named part of it, has been published."""
-        return table in self._tables and (part is None or part in self._tables[table]["parts"])
+        return table in self._tables and (part is None or part in self.parts(table))
+
+    def parts(self, table: str) -> list[str]:
+        """The names of a table's parts, oldest first."""
+        return list(dict.fromkeys(map(_part_of, self._tables.get(table, {}).get("parts", ()))))
 
     def streams(self) -> list[str]:
         """The names under which batches have been published."""
@@ -104,35 +117,44 @@ class Warehouse:
         """The number of the last batch that a stream has published, or -1."""
         return self._batches.get(stream, -1)
 
-    def folders(self, table: str, part: str | None = None) -> list[str]:
-        """List the Parquet folders that now make up a table, or one part of it."""
-        parts = self._tables[table]["parts"]
-        return [f"{self.folder}/{parts[name]}" for name in (parts if part is None else [part])]
+    def folders(self, table: str, *parts: str) -> list[str]:
+        """List the folders that now make up a table, or some parts of it."""
+        listed = self._tables[table]["parts"].items()
+        wanted = (folder for name, folder in listed if not parts or _part_of(name) in parts)
+        return [f"{self.folder}/{folder}" for folder in wanted]
 
     def unused_folders(self) -> list[str]:
-        """List the superseded and never published folders.
+        """List the written folders that were never published, or are wholly superseded.
 
         An operator may remove them to free space while no run or reader is active.
         """
-        used = {folder for table in self._tables for folder in self.folders(table)}
-        paths = files.matches(self.spark, f"{self.folder}/*/{_ROWS}*")
-        written = {"/".join([self.folder, *path.split("/")[-2:]]) for path in paths}
-        return sorted(written - used)
+        listed = (folder for entry in self._tables.values() for folder in entry["parts"].values())
+        used = {tuple(folder.split("/")[:2]) for folder in listed}
+        paths = files.matches(self.spark, f"{self.folder}/*/{WRITE_ID}=*")
+        written = {tuple(path.split("/")[-2:]) for path in paths}
+        return sorted("/".join([self.folder, *names]) for names in written - used)
 
-    def read(self, table: str, part: str | None = None) -> DataFrame:
-        """Return a table, or one part of it. Later changes do not alter the DataFrame."""
-        if not self.holds(table, part):
-            raise ValueError(f"{self.folder} has no {table} {part or 'table'}")
-        return self._read(table, self.folders(table, part))
+    def read(self, table: str, *parts: str) -> DataFrame:
+        """Return a table, or some parts of it. Later changes do not alter the DataFrame.
 
-    def read_if_held(self, table: str) -> list[DataFrame]:
-        """Return a list of the table, or an empty one before it is first published."""
-        return [self.read(table)] if self.holds(table) else []
+        The folders of other parts are not even listed. A day that was never written has no rows.
+        """
+        if not self.holds(table):
+            raise ValueError(f"{self.folder} has no {table} table")
+        missing = set(parts).difference(self.parts(table))
+        if missing and not self._layout(table).has_daily_parts:
+            raise ValueError(f"{self.folder} has no {table} {min(missing)}")
+        return self._read(table, self.folders(table, *parts))
+
+    def read_if_held(self, table: str, *parts: str) -> list[DataFrame]:
+        """Return a list of what ``read`` gives, or an empty one if none of that is stored."""
+        is_stored = self.holds(table) and self.folders(table, *parts)
+        return [self.read(table, *parts)] if is_stored else []
 
     def stage(self, change: Change) -> str:
         """Write the rows of a change where no reader looks yet, and return the folder's name."""
-        name = f"{change.table}/{_ROWS}{uuid.uuid4().hex}"
-        change.rows.write.parquet(f"{self.folder}/{name}")
+        name = f"{change.table}/{WRITE_ID}={uuid.uuid4().hex}"
+        change.layout.write(change.rows, f"{self.folder}/{name}")
         return name
 
     def publish(
@@ -140,39 +162,60 @@ class Warehouse:
         *changes: Change,
         batches: Mapping[str, int] | None = None,
         check: Callable[[Mapping[str, DataFrame]], None] | None = None,
+        summary: Callable[[], Change] | None = None,
     ) -> None:
         """Write all changes side by side, then make them visible in a single step.
 
         A stream names the batch that they come from in ``batches``, to be recorded with them.
         ``check`` is shown the written rows of each table first, and refuses them by raising.
+        ``summary`` makes one last change, from what was counted while the others were written.
         """
         if not changes:
             return
         for change in changes:
             self._require_fit(change)
         folders = run_together(self.spark, [partial(self.stage, change) for change in changes])
+        staged = list(zip(changes, folders))
         if check is not None:
-            written = (self.spark.read.parquet(f"{self.folder}/{folder}") for folder in folders)
-            check({change.table: rows for change, rows in zip(changes, written)})
-        tables = copy.deepcopy(self._tables)
-        for change, folder in zip(changes, folders):
-            if change.part is None or change.table not in tables:
-                tables[change.table] = {"parts": {}}
-            tables[change.table]["schema"] = change.rows.schema.jsonValue()
-            tables[change.table]["fold"] = change.fold
-            tables[change.table]["parts"][change.part or "all"] = folder
+            check({change.table: self._written(change, folder) for change, folder in staged})
+        if summary is not None:
+            staged.append((last := summary(), self.stage(last)))
+        tables = dict(self._tables)
+        for change, folder in staged:
+            tables[change.table] = self._entry_after(tables.get(change.table, {}), change, folder)
         self._release(tables, {**self._batches, **(batches or {})})
 
     def compact(self) -> None:
-        """Rewrite the many small appends to each table as one. No table's rows change."""
-        tables = copy.deepcopy(self._tables)
-        for table, entry in tables.items():
-            appended = [part for part in entry["parts"] if part.startswith(_APPENDED)]
-            if len(appended) > 1:
-                folders = [f"{self.folder}/{entry['parts'].pop(part)}" for part in appended]
-                merged = append(table, self._read(table, folders))
-                entry["parts"][merged.part] = self.stage(merged)
-        self._release(tables, self._batches)
+        """Rewrite the many small appends to each part as one. No table's rows change.
+
+        Text files stay as they are, since other systems have been told their names.
+        """
+        self.publish(
+            *(
+                Change(table, self.read(table, part), part, self._layout(table), fold=entry["fold"])
+                for table, entry in self._tables.items()
+                for part, appends in Counter(map(_part_of, entry["parts"])).items()
+                if appends > 1 and self._layout(table).format == "parquet"
+            )
+        )
+
+    def _written(self, change: Change, folder: str) -> DataFrame:
+        return change.layout.read(self.spark, change.rows.schema, [f"{self.folder}/{folder}"])
+
+    def _entry_after(self, entry: dict, change: Change, folder: str) -> dict:
+        """What the next release says about a table."""
+        parts = {
+            name: at
+            for name, at in entry.get("parts", {}).items()
+            if change.appends or change.part not in (None, _part_of(name))
+        }
+        written = {change.part or "": folder}
+        if change.layout.has_daily_parts:
+            days = change.layout.days_in(self.spark, f"{self.folder}/{folder}")
+            written = {day: f"{folder}/{name}" for day, name in days.items()}
+        parts |= {part + _APPENDED + uuid.uuid4().hex: at for part, at in written.items()}
+        schema = change.rows.schema.jsonValue()
+        return {"parts": parts, "schema": schema, "layout": change.layout, "fold": change.fold}
 
     def _release(self, tables: dict[str, dict], batches: dict[str, int]) -> None:
         number = self._number + 1
@@ -184,17 +227,24 @@ class Warehouse:
         self._number, self._tables, self._batches = number, tables, batches
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self._schema(table)).parquet(*folders)
+        rows = self._layout(table).read(self.spark, self._schema(table), folders)
         fold = self._tables[table].get("fold")
         return Fold(*fold).apply(rows) if fold and len(folders) > 1 else rows
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
+    def _layout(self, table: str) -> Layout:
+        return Layout(*self._tables[table].get("layout", ()))
+
     def _require_fit(self, change: Change) -> None:
-        """Only a change to the whole of a table may change its columns."""
-        if change.part is None or not self.holds(change.table):
+        """Only a change that replaces the whole of a table may change its columns or layout."""
+        if (change.part is None and not change.appends) or not self.holds(change.table):
             return
-        stored, new = self._schema(change.table).simpleString(), change.rows.schema.simpleString()
-        if stored != new:
+        stored = self._schema(change.table).simpleString(), self._layout(change.table)
+        if stored != (new := (change.rows.schema.simpleString(), change.layout)):
             raise SchemaError(f"{change.table} holds {stored}, not {new}")
+
+
+def _part_of(listed_name: str) -> str:
+    return listed_name.rsplit(_APPENDED, 1)[0]

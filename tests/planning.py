@@ -7,7 +7,7 @@ from threading import Lock
 from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _ONE_AT_A_TIME = Lock()
 
@@ -21,25 +21,44 @@ def explain(result: DataFrame) -> str:
 
 def all_plans(job: Callable[[], DataFrame]) -> str:
     """The plans of everything that a job writes, followed by that of its result."""
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
 
-    def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
-        plans.append(explain(writer._df))
-        write(writer, *args, **options)
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
+            plans.append(explain(writer._df))
+            write(writer, *args, **options)
 
-    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        return record_and_write
+
+    writes = {name: recording(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    with patch.multiple(DataFrameWriter, **writes):
         result = job()
     return "".join([*plans, explain(result)])
 
 
-def rows_made_by_joins(collected: DataFrame) -> int:
-    """How many rows all joins gave when a result was collected."""
+def metric_of(collected: DataFrame, step: str, metric: str, about: str = "") -> int:
+    """A metric of a collected result, summed over the steps of a kind that mention something."""
 
     def below(node: JavaObject) -> int:
         name, children = node.nodeName(), node.children()
         if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
             return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
-        own = node.metrics().apply("numOutputRows").value() if "Join" in name else 0
+        is_wanted = step in name and about in node.simpleString(1000)
+        own = node.metrics().apply(metric).value() if is_wanted else 0
         return own + sum(below(children.apply(place)) for place in range(children.size()))
 
     return below(collected._jdf.queryExecution().executedPlan())
+
+
+def rows_made_by_joins(collected: DataFrame) -> int:
+    """How many rows all joins gave when a result was collected."""
+    return metric_of(collected, "Join", "numOutputRows")
+
+
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session that plans as on a large extract, where only master tables can be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    return session

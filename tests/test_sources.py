@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 from careloom import Chart
 from careloom.sources.delimited import DAMAGED_LINE, read_delimited, write_delimited
+from careloom.sources.layout import Layout
 from careloom.sources.schemas import SCHEMAS, SchemaError
-from careloom.sources.scratch import materialize, scratch_folder, temporary_table
+from careloom.sources.scratch import (
+    ANCHOR,
+    anchored_table,
+    materialize,
+    scratch_folder,
+    temporary_table,
+)
 from careloom.sources.warehouse import ConcurrentRunError, append, replace
 from tests.building import frame, rows_of
 from tests.comparing import data_folder
 from tests.failing import FailingWarehouse, Stopped, reopened
+from tests.planning import explain
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +113,17 @@ def test_a_temporary_table_is_gone_after_its_block(spark):
     assert not files[0].parents[1].exists() and files[0].parents[2].exists()
 
 
+def test_results_come_back_to_an_anchored_table_without_moving_it(spark):
+    tables = spark.sql("SHOW TABLES").count()
+    with anchored_table(spark.range(0, 99, numPartitions=3), "numbers") as stored:
+        doubles = stored.repartition(7).groupBy(ANCHOR).agg(F.sum(2 * F.col("id")).alias("double"))
+        joined = stored.join(doubles.hint("merge"), ANCHOR)
+        assert rows_of(joined, "id", "double") == [(n, 2 * n) for n in range(99)]
+        assert "Exchange" not in explain(joined).partition("FileScan")[0]
+        assert len(stored.inputFiles()) == 3
+    assert spark.sql("SHOW TABLES").count() == tables
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -173,3 +192,28 @@ def test_compaction_merges_appends_and_keeps_named_parts_and_progress(spark, war
     assert rows_of(compacted.read("t")) == [(0,), (1,), (2,), (9,)]
     assert len(compacted.folders("t")) == 2 and compacted.holds("t", "named")
     assert compacted.last_batch("feed") == 3
+
+
+def test_days_are_appended_replaced_read_and_compacted_one_by_one(spark, warehouse):
+    def dated(*numbers: int):
+        rows = frame(spark, "id bigint", [(number,) for number in numbers])
+        return rows.selectExpr("DATE '2018-01-01' + int(id % 10) AS day", "id")
+
+    def ids(*days: str) -> list[int]:
+        return [number for number, in rows_of(reopened(warehouse).read("t", *days), "id")]
+
+    by_day = Layout(partition_by="day")
+    warehouse.publish(append("t", dated(), layout=by_day))
+    assert ids() == [] and warehouse.read("t").columns == ["day", "id"]
+    warehouse.publish(*(append("t", dated(n, n + 1, n + 2), layout=by_day) for n in (0, 10)))
+    warehouse.publish(replace("t", dated(21), "2018-01-02", by_day))
+    warehouse.publish(replace("t", dated(), "2018-01-03", by_day))
+    assert (ids(), ids("2018-01-01"), ids("2018-01-03")) == ([0, 10, 21], [0, 10], [])
+    with pytest.raises(SchemaError, match="t holds"):
+        warehouse.publish(append("t", dated(0)))
+
+    partly_used = warehouse.folders("t", "2018-01-01")[0].rpartition("/")[0]
+    assert partly_used not in warehouse.unused_folders()
+    warehouse.compact()
+    assert ids() == [0, 10, 21] and len(warehouse.folders("t")) == 2
+    assert partly_used in warehouse.unused_folders()
