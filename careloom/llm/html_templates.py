@@ -4,11 +4,12 @@ The method is that of Arasu and Garcia-Molina. Tokens that one piece of a templa
 equally often on every page, so they form an *equivalence class* of equal occurrence vectors. The
 classes that recur, keep their order and nest make up the template; what lies between is data.
 
-Every page is parsed once and stored. From then on only tokens are shuffled, until each page's
-choice of lines meets its text again.
+Every page is parsed once and stored. From then on only tokens are shuffled: those that the template
+knows return to their page, and no text ever moves.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from careloom.llm.page_layout import PAGE_TYPE, Line, MatchedPage, Region, Templ
 from careloom.llm.texts import stream_texts
 from careloom.operators.skew import salted_join
 from careloom.session import session_defaults
-from careloom.sources.scratch import materialize
+from careloom.sources.scratch import ANCHOR, anchored_table, materialize
 
 # A class is ordered if its tokens come in the same order on this share of its pages.
 MIN_ORDERED_SHARE = 0.8
@@ -49,7 +50,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     it, the mean prose that is ``fixed``, and whether it ``stands_alone`` among its like siblings.
     One host may hold any share of the pages. Pages without a host take no part.
     """
-    return _deduce(_parsed(pages.select("url", "html")))
+    with _parsed(pages.select("url", "html")) as parsed:
+        return _deduce(parsed)
 
 
 def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -66,22 +68,24 @@ def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> Data
     as pages and get equal results, and an empty table stays empty. Other columns pass through, null
     or not, but one named ``text`` is replaced.
     """
-    parsed = _parsed(pages)
-    templates = _deduce(parsed) if templates is None else templates
-    known = (
-        salted_join(_tokens(parsed).select("page", "token", *_TOKEN), templates, _TOKEN, "page")
-        .groupBy("page")
-        .agg(F.collect_list(F.struct(*TemplateToken._fields)).alias("known"))
-    )
     choose = F.arrow_udf(_articles, "array<int>")
-    matched = parsed.select("page", "regions", "lines").join(known, "page", "left")
-    chosen = matched.select("page", choose("regions", "lines", "known").alias("places"))
     text = F.array_join(F.transform("places", lambda place: F.col("texts")[place]), "\n")
-    return parsed.join(materialize(chosen, "articles"), "page").select("row.*", text.alias("text"))
-
-
-def _parsed(pages: DataFrame) -> DataFrame:
-    """The stored pages, each with a number, its host, and its other columns as ``row``."""
+    with _parsed(pages) as parsed:
+        templates = _deduce(parsed) if templates is None else templates
+        tokens = _tokens(parsed).select(*ANCHOR, "page", "token", *_TOKEN)
+        known = (
+            salted_join(tokens, templates, _TOKEN, "page")
+            .groupBy(ANCHOR)
+            .agg(F.collect_list(F.struct(*TemplateToken._fields)).alias("known"))
+        )
+        matched = parsed.join(known, ANCHOR, "left")
+        chosen = matched.withColumn("places", choose("regions", "lines", "known"))
+        return materialize(chosen.select("row.*", text.alias("text")), "main-texts")
+
+
+@contextmanager
+def _parsed(pages: DataFrame) -> Iterator[DataFrame]:
+    """The stored pages, each with its host, and its other columns as ``row``."""
     arrow_type = to_arrow_type(DataType.fromDDL(PAGE_TYPE))
 
     def parse(htmls: pa.Array) -> pa.Array:
@@ -92,9 +96,12 @@ def _parsed(pages: DataFrame) -> DataFrame:
         F.struct(*others).alias("row"),
         _host().alias("host"),
         stream_texts(parse, PAGE_TYPE, "html").alias("parsed"),
-    ).select(F.monotonically_increasing_id().alias("page"), "row", "host", "parsed.*")
-    with session_defaults(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        return materialize(parsed, "parsed-pages")
+    ).select("row", "host", "parsed.*")
+    with (
+        session_defaults(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}),
+        anchored_table(parsed, "parsed-pages") as stored,
+    ):
+        yield stored
 
 
 def _host() -> Column:
@@ -104,8 +111,8 @@ def _host() -> Column:
 
 def _tokens(parsed: DataFrame) -> DataFrame:
     hosted = parsed.where(F.col("host").isNotNull())
-    numbered = hosted.select("host", "page", F.posexplode("tokens").alias("token", "fields"))
-    return numbered.select("host", "page", "token", "fields.*")
+    numbered = hosted.select("host", *ANCHOR, F.posexplode("tokens").alias("token", "fields"))
+    return numbered.select("host", *ANCHOR, F.col(ANCHOR[-1]).alias("page"), "token", "fields.*")
 
 
 def _deduce(parsed: DataFrame) -> DataFrame:

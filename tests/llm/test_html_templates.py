@@ -15,6 +15,7 @@ from careloom.llm.page_layout import MatchedPage, TemplateToken, parse_page
 from careloom.llm.queries import page_main_text, read_table
 from tests.comparing import data_folder
 from tests.llm.corpus import assert_clashing_columns_survive, prose, with_clashing_columns
+from tests.planning import all_plans
 
 
 def pages_of(spark, htmls, url=None):
@@ -144,6 +145,16 @@ def test_classes_are_those_of_written_out_occurrence_vectors(spark):
     assert templates.where("is_text").count() > 1
 
 
+def test_pages_are_parsed_once_and_no_text_is_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = all_plans(lambda: with_main_text(pages_of(session, ["<p>a", "<p>b"], "//a.example")))
+    [last_join] = [step for step in plan.split("Physical Plan") if "texts#" in step]
+    to_the_texts = last_join.partition("FileScan")[0]
+    assert "SortMergeJoin" in to_the_texts and "Exchange" not in to_the_texts
+    assert "html#" not in plan
+
+
 def test_matching_a_page_to_its_template_takes_linear_time():
     def seconds(containers):
         started = time.process_time()
