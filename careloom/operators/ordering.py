@@ -1,9 +1,11 @@
 """Exact places in a sort order, without bringing a table or a group into one task."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 from careloom.operators.skew import salted_join
 from careloom.sources.scratch import materialize
 
+# Each histogram is over so many more hex digits, so it has 4,096 counts at most.
+_HISTOGRAM_DIGITS = 3
+_DIGEST_DIGITS = 32
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, each row's place from 1 in a sort order that has no ties.
@@ -41,17 +47,47 @@ def with_position_in_group(
     return joined.withColumn("position", F.col("position") - F.col("_first") + 1).drop("_first")
 
 
-def mark_percent(rows: DataFrame, key: str, percent: Decimal | float) -> DataFrame:
-    """Add ``taken``, true for exactly ``percent`` of the rows, rounded up, and their ``position``.
+def mark_percent(
+    rows: DataFrame, key: str, percent: Decimal | float, max_sorted: int = 10_000
+) -> DataFrame:
+    """Store the rows, and add ``taken``: true for exactly ``percent`` of them, rounded up.
+
+    Rows are taken in the order of the MD5 digest of their unique, non-null text ``key``. The choice
+    is therefore unrelated to the data, the same on every run, and only grows with the percentage.
 
-    Rows are taken in the order of the MD5 digest of their unique text ``key``. The choice is
-    therefore unrelated to the data, the same on every run, and only grows with the percentage.
+    No row is shuffled. A histogram of the digests' first digits shows the bucket in which the share
+    ends, and further digits narrow that down to ``max_sorted`` rows, which alone are sorted.
     """
     share = Fraction(str(percent)) / 100
     if not 0 <= share <= 1:
         raise ValueError(f"percent must be from 0 to 100, not {percent}")
-    ranked = with_position(rows, [F.md5(key), key])
-    return ranked.withColumn("taken", F.col("position") <= math.ceil(ranked.count() * share))
+    stored, digest = materialize(rows, "candidates"), F.md5(key)
+    prefix, size = "", stored.count()
+    wanted = math.ceil(size * share)
+    if wanted in (0, size):
+        return stored.withColumn("taken", F.lit(wanted > 0))
+    while size > max_sorted and len(prefix) < _DIGEST_DIGITS:
+        longer = F.substring(digest, 1, len(prefix) + _HISTOGRAM_DIGITS)
+        histogram = stored.where(digest.startswith(prefix)).groupBy(longer).count().collect()
+        prefix, size, wanted = _bucket_of(wanted, sorted(histogram))
+    place = F.struct(digest.alias("digest"), F.col(key).alias("key"))
+    boundary = stored.where(digest.startswith(prefix)).select(place.alias("place"))
+    last = boundary.orderBy("place").take(wanted)[-1].place
+    return stored.withColumn("taken", place <= F.struct(*map(F.lit, last)))
+
+
+def take_percent(rows: DataFrame, key: str, percent: Decimal | float) -> DataFrame:
+    """The rows that ``mark_percent`` takes, with their ``position`` in its order."""
+    taken = mark_percent(rows, key, percent).where("taken").drop("taken")
+    return with_position(taken, [F.md5(key), key])
+
+
+def _bucket_of(place: int, histogram: Sequence[tuple[str, int]]) -> tuple[str, int, int]:
+    """The bucket that holds a place counted from 1, its size, and the place within it."""
+    ends = list(accumulate(size for _, size in histogram))
+    found = bisect_left(ends, place)
+    prefix, size = histogram[found]
+    return prefix, size, place - (ends[found] - size)
 
 
 def nth_position(rows: DataFrame, key: str, place: int, block_size: int) -> DataFrame:

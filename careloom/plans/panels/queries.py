@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.operators.ordering import mark_percent
+from careloom.operators.ordering import take_percent
 from careloom.operators.spans import END, START
 from careloom.plans.extract import HISTORY_START, NOW, REPORT_YEAR, TODAY
 from careloom.plans.panels import assignments, moves, reports
@@ -124,8 +124,7 @@ def panel_percent_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Select an exact, repeatable share of all open assignments for a phased transfer."""
     columns = ("pat_provider_id", "person_id", "provider_id")
     rows = assignments.panel_rows(Chart.from_folder(spark, folder)["patient_provider"])
-    marked = mark_percent(rows.select(*columns), "pat_provider_id", PHASE_PERCENT)
-    return marked.where("taken").select(*columns, "position")
+    return take_percent(rows.select(*columns), "pat_provider_id", PHASE_PERCENT)
 
 
 def panel_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
