@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from careloom.operators.skew import salted_join
 
+UPDATED = "_updated"
+
 
 def update_where(table: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns on the rows where ``condition`` is true. All values see the old row."""
@@ -16,23 +18,25 @@ def update_where(table: DataFrame, condition: Column, values: Mapping[str, Colum
 
 
 def update_from(
-    table: DataFrame, changes: DataFrame, key: str, key_repeats: bool = False
+    table: DataFrame, changes: DataFrame, key: str, key_repeats: bool = False, marked: bool = False
 ) -> DataFrame:
     """Overwrite columns of ``table`` with their namesakes in ``changes`` where ``key`` matches.
 
     ``changes`` must hold each key at most once. No row is added or lost, and a null in
     ``changes`` is a value like any other: it overwrites. Say if the ``key_repeats`` in a stored
     ``table``: very many copies of a row are then kept apart by the partition that they lie in.
+    A ``marked`` result has one more column, ``UPDATED``, which is true on the matched rows.
     """
     new_names = {name: f"_new_{name}" for name in changes.columns if name != key}
-    incoming = changes.withColumnsRenamed(new_names).withColumn("_matched", F.lit(True))
+    incoming = changes.withColumnsRenamed(new_names).withColumn(UPDATED, F.lit(True))
     if key_repeats:
         placed = table.withColumn("_partition", F.spark_partition_id())
         joined = salted_join(placed, incoming, [key], "_partition", "left")
     else:
         joined = table.join(incoming, key, "left")
     values = {name: F.col(new_name) for name, new_name in new_names.items()}
-    return update_where(joined, F.col("_matched"), values).select(*table.columns)
+    updated = update_where(joined, F.col(UPDATED), values).select(*table.columns, UPDATED)
+    return updated if marked else updated.drop(UPDATED)
 
 
 def on_days_of(history: DataFrame, changes: DataFrame, day: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from careloom.operators.changes import update_from
 from careloom.operators.reshape import stack
 from careloom.operators.skew import salted_join
+from careloom.operators.tally import Tally
 from careloom.plans.identity.clusters import duplicate_clusters
 from careloom.session import run_together
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import temporary_table
-from careloom.sources.warehouse import Warehouse, append, replace
+from careloom.sources.warehouse import Warehouse, replace
 
 RETIRED = "retired_persons"
 
@@ -38,24 +39,27 @@ class MergeCheckError(ValueError):
     """A merged table gained or lost rows, or still names a retired record."""
 
 
-def merge_patient_records(chart: Chart, warehouse: Warehouse) -> None:
+def merge_patient_records(chart: Chart, warehouse: Warehouse) -> dict[str, int]:
     """Publish ``person`` with one record per cluster, and the other tables moved to that record.
 
     The master keeps its own values and takes over all members' list entries. The other records are
-    kept in ``RETIRED`` with their master's id. All tables change together, and only after the
-    written files have been checked. Merging the result again changes nothing.
+    kept in ``RETIRED``, once each, with the id of their present master. All tables change together,
+    and only if the rows counted while they were written pass the checks. Merging the same source
+    again, or the result, changes nothing. Returns how many rows of each table were moved.
     """
     chart.require("person", *PATIENT_TABLES)
     clusters = duplicate_clusters(chart).where(F.col("cluster_size") > 1).drop("cluster_size")
+    tallies = {table: Tally() for table in PATIENT_TABLES}
     with temporary_table(chart["person"].join(clusters, "person_id"), "members") as members:
         retired = members.where(F.col("person_id") != F.col("master_person_id"))
-        moves = [partial(_moved, chart[table], retired) for table in PATIENT_TABLES]
+        moves = [partial(_counted_move, chart[table], retired, tallies[table]) for table in tallies]
         warehouse.publish(
-            append(RETIRED, retired),
+            replace(RETIRED, _all_retired(chart, warehouse, retired)),
             replace("person", _masters(chart["person"], members, retired)),
             *map(replace, PATIENT_TABLES, run_together(chart.spark, moves)),
-            check=partial(_require_whole, chart, retired),
+            check=lambda _: _require_whole(chart, retired, tallies),
         )
+    return {table: tally.counts()["moved"] for table, tally in tallies.items()}
 
 
 def chart_sizes(warehouse: Warehouse) -> DataFrame:
@@ -86,13 +90,27 @@ def _masters(persons: DataFrame, members: DataFrame, retired: DataFrame) -> Data
     return update_from(staying, merged.toDF("person_id", *LISTS), "person_id")
 
 
-def _moved(table: DataFrame, retired: DataFrame) -> DataFrame:
-    masters = retired.select("person_id", "master_person_id")
-    return (
-        salted_join(table, masters, ["person_id"], table.columns[0], "left")
-        .withColumn("person_id", F.coalesce("master_person_id", "person_id"))
-        .select(table.columns)
-    )
+def _all_retired(chart: Chart, warehouse: Warehouse, retired: DataFrame) -> DataFrame:
+    """Records retired earlier follow their master, unless the source has them to be judged anew."""
+    tables, master = [retired], "master_person_id"
+    for earlier in warehouse.read_if_held(RETIRED):
+        successors = retired.select("person_id", master).toDF(master, "successor")
+        gone = earlier.join(chart["person"], "person_id", "left_anti")
+        followed = salted_join(gone, successors, [master], "person_id", "left")
+        tables.append(followed.withColumn(master, F.coalesce("successor", master)))
+    return stack(tables).select(retired.columns)
+
+
+def _counted_move(table: DataFrame, retired: DataFrame, tally: Tally) -> DataFrame:
+    masters, master = retired.select("person_id", "master_person_id"), F.col("master_person_id")
+    rows = _moved(salted_join(table, masters, ["person_id"], table.columns[0], "left"), master)
+    is_moved = F.col("person_id") == master
+    counted = tally.count(rows, written=F.lit(True), moved=is_moved, left_behind=~is_moved)
+    return counted.select(table.columns)
+
+
+def _moved(rows: DataFrame, master: Column) -> DataFrame:
+    return rows.withColumn("person_id", F.coalesce(master, "person_id"))
 
 
 def _owners(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,17 +118,17 @@ def _owners(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select("table", "person_id") for rows in named)
 
 
-def _require_whole(chart: Chart, retired: DataFrame, written: Mapping[str, DataFrame]) -> None:
-    before = _owners({table: chart[table] for table in PATIENT_TABLES}).groupBy("table").count()
-    after = (
-        _owners({table: written[table] for table in PATIENT_TABLES})
-        .groupBy("table", "person_id")
-        .count()
-        .join(retired.select("person_id", "master_person_id"), "person_id", "left")
-        .groupBy("table")
-        .agg(F.sum("count"), F.count("master_person_id"))
-    )
-    expected = {(table, rows, 0) for table, rows in before.collect()}
-    faulty = {table for table, *_ in expected.symmetric_difference(after.collect())}
+def _require_whole(chart: Chart, retired: DataFrame, tallies: Mapping[str, Tally]) -> None:
+    """No written table is read. Counting a Parquet source takes only the footers of its files."""
+    masters = retired.select(F.col("master_person_id").alias("person_id")).distinct()
+    if not masters.join(retired, "person_id", "left_semi").isEmpty():
+        raise MergeCheckError("the merge would move rows to a retired record")
+    sizes = run_together(chart.spark, [chart[table].count for table in tallies])
+    counts = {table: tally.counts() for table, tally in tallies.items()}
+    faulty = [
+        table
+        for table, size in zip(tallies, sizes)
+        if counts[table]["written"] != size or counts[table]["left_behind"]
+    ]
     if faulty:
         raise MergeCheckError(f"the merge would damage {', '.join(sorted(faulty))}")

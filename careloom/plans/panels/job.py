@@ -5,21 +5,22 @@ tables without shuffling them whenever the panel is small enough to broadcast.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label, stable_guid
 from careloom.functions.days import time_literal
-from careloom.functions.numbers import sum_where
-from careloom.operators.changes import update_from, update_where
+from careloom.operators.changes import UPDATED, update_from, update_where
+from careloom.operators.tally import Tally
 from careloom.plans.masters import PRACTICE_ID, SYSTEM_USER, list_items
 from careloom.plans.panels.assignments import PRIMARY_CARE_ROLE
 from careloom.plans.panels.moves import SELECTED, plan_moves, review_candidates
 from careloom.plans.panels.settings import TransferSettings
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
-from careloom.sources.warehouse import Warehouse, replace
+from careloom.sources.warehouse import Change, Warehouse, replace
 
 # Beside the two rewritten source tables, each run leaves its own part of these records.
 DECISIONS = "panel_decisions"
@@ -45,7 +46,8 @@ class TransferResult:
     Attributes:
         decisions: Every assignment considered; see ``review_candidates``.
         moves: Every patient affected; see ``plan_moves``.
-        counts: One row: ``rows_closed``, ``persons_updated``, ``rows_opened`` and ``rows_kept``.
+        counts: One row: ``rows_closed``, ``persons_updated``, ``rows_opened`` and ``rows_kept``,
+            counted on the two tables as they were written.
     """
 
     decisions: DataFrame
@@ -69,12 +71,16 @@ def run_panel_transfer(
         decisions = materialize(review_candidates(chart, settings), "decisions")
         selected = decisions.where(F.col("decision") == SELECTED)
         moves = materialize(plan_moves(selected, chart, settings), "moves")
+        tally = Tally()
+        actions = {f"rows_{name}": F.col("action") == name for name in ("closed", "opened", "kept")}
+        history = tally.count(new_history(chart, selected, moves, settings), **actions)
+        persons = tally.count(new_persons(chart, moves, settings), persons_updated=F.col(UPDATED))
         warehouse.publish(
-            replace("patient_provider", new_history(chart, selected, moves, settings)),
-            replace("person", new_persons(chart, moves, settings)),
+            replace("patient_provider", history),
+            replace("person", persons.drop(UPDATED)),
             replace(DECISIONS, decisions, run),
             replace(MOVES, moves, run),
-            replace(COUNTS, change_counts(chart, moves), run),
+            summary=partial(_change_counts, chart.spark, tally, run),
         )
     return TransferResult(*(warehouse.read(table, run) for table in (DECISIONS, MOVES, COUNTS)))
 
@@ -119,7 +125,7 @@ def new_history(
 
 
 def new_persons(chart: Chart, moves: DataFrame, settings: TransferSettings) -> DataFrame:
-    """The whole person table with each moved patient's new provider. Nobody else changes."""
+    """All persons after the moves: each moved patient has a new provider, and is ``UPDATED``."""
     short_name = F.substring("description", 1, PROVIDER_NAME_LENGTH)
     names = list_items(chart, "primarycare_prov_id", primarycare_prov_name=short_name)
     changes = (
@@ -128,18 +134,8 @@ def new_persons(chart: Chart, moves: DataFrame, settings: TransferSettings) -> D
         .join(names, "primarycare_prov_id", "left")
         .withColumns(_audit_values(settings))
     )
-    return update_from(chart["person"], materialize(changes, "person-changes"), "person_id")
-
-
-def change_counts(chart: Chart, moves: DataFrame) -> DataFrame:
-    """How many rows the moves close, open and keep, and how many person records they update."""
-    registered = chart["person"].join(_moved(moves), "person_id", "left_semi")
-    return moves.agg(
-        sum_where(F.col("outcome") != "kept", "candidate_rows").alias("rows_closed"),
-        registered.agg(F.count("*")).scalar().alias("persons_updated"),
-        F.count_if(F.col("outcome") == "moved").alias("rows_opened"),
-        sum_where(F.col("outcome") == "kept", "candidate_rows").alias("rows_kept"),
-    )
+    stored = materialize(changes, "person-changes")
+    return update_from(chart["person"], stored, "person_id", marked=True)
 
 
 def require_listed_as_provider(chart: Chart, item_id: str) -> None:
@@ -148,6 +144,12 @@ def require_listed_as_provider(chart: Chart, item_id: str) -> None:
     _require_known_provider(chart.with_tables(mstr_lists=providers), item_id)
 
 
+def _change_counts(spark: SparkSession, tally: Tally, run: str) -> Change:
+    counts, names = tally.counts(), ("rows_closed", "persons_updated", "rows_opened", "rows_kept")
+    columns = (F.lit(counts[name]).cast("bigint").alias(name) for name in names)
+    return replace(COUNTS, spark.range(0, 1, numPartitions=1).select(*columns), run)
+
+
 def _require_known_provider(chart: Chart, provider_id: str | None) -> None:
     if provider_id is None:
         return
