@@ -53,3 +53,23 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     rows, lookup = salt_hot_keys(rows, lookup, keys, row_id)
     return rows.join(lookup, [*keys, SALT], how).drop(SALT)
+
+
+def pairs_sharing(members: DataFrame, tile_rows: int = 1000) -> DataFrame:
+    """Each ``a_id`` and higher ``b_id`` that share a key, from a stored table of ids and keys.
+
+    A key with more than ``tile_rows`` members is cut into slices, and every two slices meet in a
+    tile of their own. So its pairs are all found, but spread over as many tasks as there are tiles.
+    """
+    members, slices = members.toDF("id", "key"), F.col("slices")
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
+    sliced = salted_join(members, sizes.where(slices > 1), ["key"], "id", "left")
+    own, other = F.pmod(F.xxhash64("id"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    placed = sliced.fillna(1, "slices").select("id", "key", own, other)
+    return (
+        placed.toDF("a_id", "key", "a_slice", "b_slice")
+        .join(placed.toDF("b_id", "key", "b_slice", "a_slice"), ["key", "a_slice", "b_slice"])
+        .where(F.col("a_id") < F.col("b_id"))
+        .select("a_id", "b_id")
+        .distinct()
+    )

@@ -1,6 +1,6 @@
 """Scoring the records that are probably one patient despite slips of the keyboard.
 
-Records that are equal in every compared field form one *profile*, and every two profiles that share
+Records that are equal in names and birth date form one *class*, and every two classes that share
 one of a few narrow keys are scored. They are weighed as in Fellegi and Sunter's model of record
 linkage: a field counts by how much likelier its agreement is for one patient than for two.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from careloom.functions.days import parse_day
 from careloom.operators.changes import update_where
 from careloom.operators.reshape import computed_once
-from careloom.operators.skew import salted_join
+from careloom.operators.skew import pairs_sharing, salted_join
 from careloom.plans.identity.clusters import chart_number
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
@@ -52,6 +52,8 @@ DUPLICATE_SHARE = 0.04
 # How many times as many unrelated records are a slip away from a value as hold the value itself.
 SLIP_NEIGHBOURS = 10
 
+_IDENTITY = ("first", "last", "birth")
+
 _ACCENTED = "".join(map(chr, range(0xE0, 0x180)))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -63,26 +65,24 @@ def probable_duplicates(chart: Chart, min_score: float = 0.5) -> DataFrame:
     ``a`` has the lower id. Names, birth dates and visit counts are included so that staff can
     judge a pair, and choose the record to keep, without opening the charts.
 
-    A profile is stood for by its lowest record, which is paired with each of its other records and
-    with every other profile that it matches.
+    A class is stood for by its lowest record, which is paired with its members and with every other
+    class that it matches. A member that shares its chart number with a lower one is paired with
+    that one instead. So even a placeholder's class gives one row per member at most.
     """
     records = materialize(comparable_records(chart), "records")
     population = max(records.count(), 1)
-    profiles = materialize(_profiles(records), "profiles")
+    records = materialize(_with_leaders(_with_holders(records)), "classes")
 
+    own, of_class, of_chart = map(F.col, ("person_id", "class_leader", "chart_leader"))
     keys = F.explode(F.array_compact(_candidate_keys(population, min_score)))
-    keyed = materialize(profiles.select("person_id", keys.alias("key")), "keys")
-    pairs = (
-        keyed.toDF("a_id", "key")
-        .join(keyed.toDF("b_id", "key"), "key")
-        .where(F.col("a_id") < F.col("b_id"))
-        .select("a_id", "b_id")
-        .distinct()
-    )
-    for side in "ab":
-        profile = profiles.select("person_id", F.struct("*")).toDF(f"{side}_id", side)
-        pairs = pairs.join(profile, f"{side}_id")
-    pairs = materialize(pairs.select("a", "b").union(_equal_records(records, profiles)), "pairs")
+    keyed = materialize(records.where(own == of_chart).select(own, keys.alias("key")), "keys")
+    names_suffice = _best_score((*_IDENTITY, "site"), population) >= min_score
+    leader = F.when(own > of_chart, of_chart).when((own > of_class) & names_suffice, of_class)
+    pairs = pairs_sharing(keyed).union(records.select(leader.alias("a_id"), own).dropna())
+    for side, other in ("ab", "ba"):
+        described = records.select(own, F.struct("*")).toDF(f"{side}_id", side)
+        pairs = salted_join(materialize(pairs, "pairs"), described, [f"{side}_id"], f"{other}_id")
+    pairs = materialize(pairs.select("a", "b"), "pairs")
 
     shown = ("name", "date_of_birth", "visits")
     return (
@@ -130,37 +130,48 @@ def _letters(name: str) -> Column:
     return F.nullif(F.regexp_replace(plain, r"\P{L}", ""), F.lit(""))
 
 
-def _profiles(records: DataFrame) -> DataFrame:
-    """The lowest record of each profile, with the number of ``holders`` of each of its values."""
-    lowest = records.groupBy(*FIELDS).agg(F.min("person_id").alias("person_id"))
-    holders = records.unpivot([], list(FIELDS), "field", "value").groupBy("field", "value").count()
-    values = lowest.unpivot("person_id", list(FIELDS), "field", "value")
+def _with_holders(records: DataFrame) -> DataFrame:
+    """Add the number of ``holders`` of each of a record's values."""
+    values = records.unpivot("person_id", list(FIELDS), "field", "value")
+    holders = values.groupBy("field", "value").count()
     counts = (F.max(F.when(F.col("field") == name, F.col("count"))).alias(name) for name in FIELDS)
     counted = (
         salted_join(values, holders, ["field", "value"], "person_id", "left")
         .groupBy("person_id")
         .agg(F.struct(*counts).alias("holders"))
     )
-    return records.join(counted, "person_id")
+    return materialize(records.join(counted, "person_id"), "holders")
 
 
-def _equal_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each profile's lowest record ``a`` with every other, ``b``."""
-    sides = (F.struct(*FIELDS), F.struct("*"))
-    others = records.select("person_id", *sides).toDF("person_id", "profile", "b")
-    return (
-        salted_join(others, profiles.select(*sides).toDF("profile", "a"), ["profile"], "person_id")
-        .where(F.col("a.person_id") < F.col("b.person_id"))
-        .select("a", F.col("b").withField("holders", F.col("a.holders")))
-    )
+def _with_leaders(records: DataFrame) -> DataFrame:
+    """Add the lowest id in a record's class, and the lowest there with its chart number.
+
+    Where a name or the birth date is missing, the chart number must be equal too to make a class.
+    """
+    is_partial = F.concat(*_IDENTITY).isNull()
+    groups = {
+        "class_leader": F.struct(*_IDENTITY, F.when(is_partial, F.col("chart")).alias("chart")),
+        "chart_leader": F.struct(*_IDENTITY, "chart"),
+    }
+    grouped = led = records.withColumns({f"{name}_of": key for name, key in groups.items()})
+    for name in groups:
+        leaders = grouped.groupBy(f"{name}_of").agg(F.min("person_id").alias(name))
+        led = salted_join(led, leaders, [f"{name}_of"], "person_id").drop(f"{name}_of")
+    return led
+
+
+def _best_score(fields: Iterable[str], population: int) -> Column:
+    """What a record would score with one that agrees in some fields and lacks the others."""
+    agreed = (_weight(name, F.lit(0), F.col(f"holders.{name}"), population) for name in fields)
+    return _score(_log_odds((F.greatest(weight, F.lit(0)) for weight in agreed), population))
 
 
 def _candidate_keys(population: int, min_score: float) -> Column:
     """Keys of which at least one survives each common mistake.
 
     A slip in one name leaves the other name and one end of its own. A slip in the birth date
-    leaves the year or the day. A profile has no key of a sort if even full agreement in the fields
-    behind it could not reach ``min_score``. So placeholders, being common, form no pairs.
+    leaves the year or the day. A record has no key of a sort if even full agreement in the fields
+    behind it could not reach ``min_score``. Only a class's leader has keys without a chart number.
     """
     first, last, birth, number = map(F.col, ("first", "last", "birth", "chart"))
     keys_by_evidence = {
@@ -178,17 +189,15 @@ def _candidate_keys(population: int, min_score: float) -> Column:
         tuple(FIELDS): [(number, first), (number, last), (number, birth)],
     }
 
-    def best_score(fields: Iterable[str]) -> Column:
-        agreed = (_weight(name, F.lit(0), F.col(f"holders.{name}"), population) for name in fields)
-        return _score(_log_odds((F.greatest(weight, F.lit(0)) for weight in agreed), population))
-
     hashed = []
     for fields, keys in keys_by_evidence.items():
         digests = (
             F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(len(hashed)), F.lit(n), *parts))
             for n, parts in enumerate(keys)
         )
-        hashed.append(F.when(best_score(fields) >= min_score, F.array(*digests)))
+        is_asked = F.lit("chart" in fields) | (F.col("person_id") == F.col("class_leader"))
+        can_match = _best_score(fields, population) >= min_score
+        hashed.append(F.when(is_asked & can_match, F.array(*digests)))
     return F.flatten(F.array_compact(F.array(*hashed)))
 
 

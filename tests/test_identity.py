@@ -110,6 +110,27 @@ def test_placeholders_form_no_candidate_pairs(spark, chart_of):
     assert spark.read.parquet(*pairs.inputFiles()).isEmpty()
 
 
+def test_a_placeholder_of_middling_size_gives_one_row_for_each_member(spark, chart_of):
+    def name(of: str) -> str:
+        return f"translate(string(pmod(hash({of}), 99999)), '0123456789', 'abcdefghij')"
+
+    records = [("John", "Doe", "19000101", str(max(number, 2))) for number in range(800)]
+    records += [("Jo", surname, "19800101", None) for surname in ("Andersen", "Andersan")]
+    records += [("John", "Doe", "19000101", "7"), ("John", "Roe", None, "500")]
+    chart = chart_of(person=persons(records))
+    strangers = spark.range(1000, 200_000).selectExpr(
+        "id AS person_id",
+        f"{name('id')} AS first_name",
+        f"{name('-id')} AS last_name",
+        "date_format(DATE '1930-01-01' + int(id % 29000), 'yyyyMMdd') AS date_of_birth",
+    )
+    everyone = chart["person"].unionByName(strangers, allowMissingColumns=True)
+    pairs = probable_duplicates(chart.with_tables(person=everyone))
+    expected = [(0, member) for member in range(1, 800)] + [(7, 802), (500, 803), (800, 801)]
+    assert rows_of(pairs.where("person_id_a < 1000"), "person_id_a", "person_id_b") == expected
+    assert spark.read.parquet(*pairs.inputFiles()).count() < 900
+
+
 @pytest.fixture
 def duplicated_chart(chart_of):
     policy = {"payer_id": "same"}
@@ -153,3 +174,26 @@ def test_a_merge_that_fails_its_check_publishes_nothing(duplicated_chart, wareho
         with pytest.raises(merging.MergeCheckError, match="damage appointments, charges$"):
             merging.merge_patient_records(duplicated_chart, warehouse)
     assert not reopened(warehouse).holds("person")
+
+
+def test_merging_the_same_source_twice_changes_no_table(duplicated_chart, warehouse):
+    def stored() -> list[list[str]]:
+        tables = ("person", merging.RETIRED, *merging.PATIENT_TABLES)
+        return [sorted(map(str, warehouse.read(table).collect())) for table in tables]
+
+    moved = merging.merge_patient_records(duplicated_chart, warehouse)
+    assert moved == dict.fromkeys(merging.PATIENT_TABLES, 0) | {"charges": 3, "appointments": 1}
+    before = stored()
+    merging.merge_patient_records(duplicated_chart, warehouse)
+    assert stored() == before
+
+
+def test_retired_records_follow_a_master_retired_later(duplicated_chart, chart_of, warehouse):
+    merging.merge_patient_records(duplicated_chart, warehouse)
+    merged = duplicated_chart.updated_from(warehouse)
+    older = chart_of(person=[{"person_id": 0, "med_rec_nbr": "7"}])["person"]
+    grown = merged.with_tables(person=merged["person"].union(older))
+    merging.merge_patient_records(grown, warehouse)
+    masters = by_key(warehouse.read(merging.RETIRED), "person_id", "master_person_id")
+    assert masters == {1: 0, 2: 0, 3: 0}
+    assert by_key(merging.chart_sizes(warehouse), "person_id", "records") == {0: 4, 4: 1}
