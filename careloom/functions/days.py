@@ -27,15 +27,20 @@ def parse_day(text: Column | str, blank: date | None = None) -> Column:
     return parsed if blank is None else parsed.when(digits == "", day_literal(blank))
 
 
-def is_day_between(text: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
-    """True for text that is a valid day from ``first`` to ``last``.
+def day_text(day: Column) -> Column:
+    """A date as ``yyyyMMdd`` text."""
+    return F.replace(day.cast("string"), F.lit("-"), F.lit(""))
+
+
+def may_be_day_between(text: str, first: date | None, last: date | None) -> Column:
+    """True for all text that is a valid day within the given bounds, and for little else.
 
     Valid days sort as their text does. The first test is on the raw column, so scans skip
-    partitions and row groups by it, and only rows in the range are parsed.
+    partitions and row groups by it, and only rows in the range need to be parsed.
     """
-    low, high, raw = f"{first:%Y%m%d}", f"{last:%Y%m%d}", F.col(text)
+    low, high, raw = f"{first or FIRST_DAY:%Y%m%d}", f"{last or LAST_DAY:%Y%m%d}", F.col(text)
     may_be_in_range = ((raw >= low) & (raw < f"{high}~")) | raw.startswith(" ")
-    return may_be_in_range & F.trim(raw).between(low, high) & parse_day(raw).isNotNull()
+    return may_be_in_range & F.trim(raw).between(low, high)
 
 
 def parse_bound(text: Column | str, open_end: date) -> Column:

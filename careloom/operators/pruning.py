@@ -1,29 +1,30 @@
-"""Dropping, at the scan, most of the rows that a later join would drop anyway."""
+"""Having Spark drop, at the scan, most of the rows that a later join would drop anyway.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+A job about some patients first reduces each large table to a few rows per patient, and only then
+joins its own patients, so that no hot patient's raw rows gather in one task. Spark's runtime filter
+makes up for the late join: it builds a Bloom filter of the stored keys on the executors, and pushes
+it below the aggregation into the scans. ``RECOMMENDED_CONF`` bounds the filter and the table that
+it is built from; beyond those bounds the join simply runs without one.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, 16 MB, whatever the number of keys.
-MAX_WORDS = 1 << 21
+from careloom.sources.scratch import materialize
+
+_LOWEST_ID = -(2**63)
 
 
-def may_be_among(keys: DataFrame, key: str) -> Column:
-    """True for every row whose ``key`` is in ``keys``, and for few others: a Bloom filter.
+def as_filter_source(stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows with a whole-number ``key``, fit to thin the other side of a join on it.
 
-    A semi join that is too large to broadcast would shuffle the raw rows by key, and so gather
-    those of a hot key in one task. This shuffles nothing. It lets more through beyond some ten
-    million keys, so the exact join must still follow. Both columns must be of the same type.
+    Spark builds a runtime filter only from a scan with a comparison on it. That of a stored table
+    was applied when it was written, so one that every key passes stands in for it.
     """
-    digest, one = F.xxhash64(key), F.lit(1).cast("bigint")
-    mask = F.lit(0)
-    for shift in (40, 46, 52):
-        bit = F.pmod(F.shiftright(digest, shift), F.lit(64)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
-
-    filled = keys.groupBy(F.pmod(digest, F.lit(MAX_WORDS))).agg(F.bit_or(mask)).toArrow()
-    words = np.zeros(min(1 << len(filled).bit_length(), MAX_WORDS), np.int64)
-    np.bitwise_or.at(words, filled[0].to_numpy() % len(words), filled[1].to_numpy())
-    stored = keys.sparkSession.createDataFrame(pa.table({"bloom_filter": [words]})).scalar()
-    return F.get(stored, F.pmod(digest, F.lit(len(words))).cast("int")).bitwiseAND(mask) == mask
+    return stored.where(F.col(key) >= _LOWEST_ID)
+
+
+def only_for(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The aggregated ``facts`` whose ``key`` is in ``keys``, read from thinned scans."""
+    wanted = materialize(keys.select(key).distinct(), "keys")
+    return facts.join(as_filter_source(wanted, key), key)

@@ -8,7 +8,7 @@ from careloom.functions.days import FIRST_DAY, parse_day
 from careloom.functions.numbers import MONEY_TOTAL
 from careloom.operators.graph import trace_chains
 from careloom.operators.spans import END, START, join_in_force, resolve_overlaps
-from careloom.plans.facts import typed_charges
+from careloom.plans.facts import billed_charges
 from careloom.plans.masters import PRICE_LIBRARY, is_priced_in, service_items
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
@@ -61,7 +61,7 @@ def price_audit(chart: Chart) -> DataFrame:
 def reconcile(chart: Chart) -> DataFrame:
     """The procedure ids on which chart and billing disagree, with the first finding."""
     billed = (
-        typed_charges(chart["charges"])
+        billed_charges(chart)
         .where(F.col("link_id").isNull() & F.col("emr_uniq_id").isNotNull())
         .select("charge_id", F.col("emr_uniq_id").alias("uniq_id"), "net")
         .distinct()
@@ -93,7 +93,7 @@ def chain_balances(chart: Chart) -> DataFrame:
     totalled per branch before the one join with the uncorrecting charges. A branch whose link
     matches no charge is a chain of its own, marked ``broken_link``. Loops are left out.
     """
-    charges = typed_charges(chart["charges"]).select(
+    charges = billed_charges(chart).select(
         "charge_id", "link_id", "net", F.struct("create_timestamp", "charge_id").alias("entry")
     )
     corrections = materialize(charges.where(F.col("link_id").isNotNull()).distinct(), "corrections")

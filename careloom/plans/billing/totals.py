@@ -7,7 +7,7 @@ from careloom.functions.codes import clean_code
 from careloom.functions.days import day_of
 from careloom.functions.numbers import MONEY_TOTAL
 from careloom.operators.reshape import ALL, NONE, stack, with_subtotals
-from careloom.plans.facts import typed_charges
+from careloom.plans.facts import billed_charges
 from careloom.plans.masters import payer_classes, service_departments
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
@@ -35,7 +35,7 @@ def by_payer_class(chart: Chart) -> DataFrame:
         .select("enc_id", F.col("financial_class").alias("payer_class"))
     )
     reduced = (
-        typed_charges(chart["charges"])
+        billed_charges(chart)
         .where(F.col("service_date").isNotNull())
         .withColumn("service_year", F.year("service_date"))
         .select("charge_id", "person_id", "enc_id", "service_year", "service_item_id", "net")
@@ -87,7 +87,7 @@ def percentiles_by_service(chart: Chart) -> DataFrame:
     """
     lag = F.datediff(day_of("create_timestamp"), "service_date")
     charges = (
-        typed_charges(chart["charges"])
+        billed_charges(chart)
         .where(F.col("link_id").isNull() & (F.col("amt") >= 0))
         .where(F.col("service_item_id").isNotNull() & F.col("service_date").isNotNull())
         .select("charge_id", "service_item_id", F.col("amt").alias("amount"), lag.alias("lag"))
@@ -138,7 +138,7 @@ def dominant_service_diagnoses(chart: Chart, one_in: int = 1000) -> DataFrame:
     exactly costs less than a second pass to confirm a sketch's candidates would.
     """
     counts = materialize(
-        typed_charges(chart["charges"])
+        billed_charges(chart)
         .where(F.col("link_id").isNull())
         .select("charge_id", "service_item_id", clean_code("icd9cm_code_id").alias("code"))
         .dropna()

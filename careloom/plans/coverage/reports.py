@@ -10,7 +10,7 @@ from careloom.functions.numbers import MONEY_TOTAL, sum_where
 from careloom.operators.reshape import NONE
 from careloom.operators.spans import END, START, join_in_force, month_spans
 from careloom.plans.coverage.policies import active_policies, insured_spans
-from careloom.plans.facts import typed_charges
+from careloom.plans.facts import billed_charges
 from careloom.sources.chart import Chart
 
 
@@ -46,7 +46,7 @@ def uninsured_care(chart: Chart) -> DataFrame:
     """
     locations = chart["patient_encounter"].select("enc_id", "location_id")
     patient_days = (
-        typed_charges(chart["charges"])
+        billed_charges(chart)
         .where(F.col("service_date").isNotNull())
         .select("charge_id", "enc_id", "person_id", "service_date", "net")
         .distinct()

@@ -8,7 +8,7 @@ from careloom.functions.days import parse_day, year_days
 from careloom.operators.cooccurrence import frequent_pairs
 from careloom.operators.picking import top_per_key
 from careloom.operators.reshape import unpivot_codes
-from careloom.plans.facts import is_kept_off_reports, is_served_between, services, typed_charges
+from careloom.plans.facts import billed_charges, is_kept_off_reports, services
 from careloom.plans.masters import diagnosis_entries, drug_codes, value_set_members
 from careloom.sources.chart import Chart
 from careloom.sources.schemas import CHARGE_SLOTS
@@ -48,8 +48,8 @@ def top_by_location(chart: Chart, year: int, count: int = 10) -> DataFrame:
     locations = chart["patient_encounter"].select("enc_id", "location_id").dropna()
     most_common = [F.desc("patients"), F.desc("visits"), "code"]
     return (
-        typed_charges(chart["charges"])
-        .where(F.col("link_id").isNull() & is_served_between(*year_days(year)))
+        billed_charges(chart, *year_days(year))
+        .where(F.col("link_id").isNull())
         .select("person_id", "enc_id", F.array(*CHARGE_SLOTS).alias("diagnoses"))
         .distinct()
         .join(locations, "enc_id")

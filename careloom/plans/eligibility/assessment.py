@@ -6,18 +6,12 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import clean_code, first_label, holds, is_yes
 from careloom.functions.days import FIRST_DAY, age_on, day_literal, months_before, parse_day
 from careloom.operators.picking import earliest_per_key, latest_per_key
+from careloom.operators.pruning import as_filter_source
 from careloom.operators.reshape import unpivot_codes
 from careloom.plans.coverage.policies import has_coverage_on
 from careloom.plans.eligibility.income import with_means_test
 from careloom.plans.eligibility.settings import EligibilitySettings
-from careloom.plans.facts import (
-    booked_appointments,
-    is_kept_off_reports,
-    is_served_between,
-    is_standing,
-    mostly_about,
-    services,
-)
+from careloom.plans.facts import booked_appointments, is_kept_off_reports, is_standing, services
 from careloom.plans.masters import (
     MASTER_TABLES,
     diagnosis_entries,
@@ -39,11 +33,13 @@ def latest_appointments(chart: Chart, settings: EligibilitySettings) -> DataFram
 
 
 def _everyones_latest(chart: Chart, settings: EligibilitySettings) -> DataFrame:
-    standing = chart["appointments"].where(is_standing())
-    in_range = booked_appointments(standing, settings.first_day, settings.last_day).drop(
-        "delete_ind", "cancel_ind", "resched_ind", "create_timestamp"
+    details = ("event_id", "location_id", "resource_ids", "appt_kept_ind")
+    return (
+        booked_appointments(chart, settings.first_day, settings.last_day)
+        .where(is_standing())
+        .select("person_id", "appt_id", "appt_date", "begintime", *details)
+        .transform(latest_per_key, ["person_id"], ["appt_date", "begintime", "appt_id"])
     )
-    return latest_per_key(in_range, ["person_id"], ["appt_date", "begintime", "appt_id"])
 
 
 def qualifying_diagnoses(chart: Chart, settings: EligibilitySettings) -> DataFrame:
@@ -63,8 +59,8 @@ def qualifying_diagnoses(chart: Chart, settings: EligibilitySettings) -> DataFra
     since = months_before(settings.run_day, settings.diagnosis_months)
     billed_visit = F.col("is_visit") & (F.col("amount") >= 0)
     given = (
-        services(chart)
-        .where(F.col("counts") & is_served_between(since, settings.run_day))
+        services(chart, since, settings.run_day)
+        .where("counts")
         .join(department_services, "service_item_id")
         .where((F.col("source") == "procedure") | billed_visit)
         .select("person_id", F.col("service_date").alias("dx_date"), "diagnoses")
@@ -95,7 +91,6 @@ def assess(chart: Chart, settings: EligibilitySettings) -> DataFrame:
     """
     chart.require("appointments", "person", "patient_procedure", "charges", *MASTER_TABLES)
     booked = materialize(_everyones_latest(chart, settings), "booked")
-    their_chart = mostly_about(chart, booked, "patient_procedure", "charges")
     persons = with_means_test(chart["person"], settings.run_day, settings.schedule)
     name = F.col("description")
     locations = list_items(
@@ -104,7 +99,8 @@ def assess(chart: Chart, settings: EligibilitySettings) -> DataFrame:
     events = list_items(chart, "event_id", appt_type=name, known_event=F.lit(True))
     resources = list_items(chart, "resource_id", appt_resource=name, known_resource=F.lit(True))
     return (
-        booked.join(qualifying_diagnoses(their_chart, settings), "person_id", "left")
+        as_filter_source(booked, "person_id")
+        .join(qualifying_diagnoses(chart, settings), "person_id", "left")
         .join(persons, "person_id", "left")
         .where(~is_kept_off_reports())
         .withColumn("insured", has_coverage_on(F.col("appt_date"), chart))

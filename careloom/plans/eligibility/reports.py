@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label
-from careloom.functions.days import age_on, day_literal, display_time, on_days, parse_day, year_days
+from careloom.functions.days import age_on, day_literal, display_time, parse_day, year_days
 from careloom.functions.numbers import percent_of_count
 from careloom.operators.ordering import with_position
 from careloom.operators.reshape import ALL, NONE, with_subtotals
@@ -93,12 +93,7 @@ def funnel(chart: Chart, settings: EligibilitySettings) -> DataFrame:
 
 def income_bands(chart: Chart, settings: EligibilitySettings, year: int) -> DataFrame:
     """The patients seen in a year by income band and age group, with all totals."""
-    seen = (
-        chart["patient_encounter"]
-        .where(on_days("enc_timestamp", *year_days(year)))
-        .select("person_id")
-        .distinct()
-    )
+    seen = chart.events("patient_encounter", *year_days(year)).select("person_id").distinct()
     income, limit = F.col("annual_income"), F.col("income_limit")
     bands = {"unknown": F.col("refused") | income.isNull()}
     bands |= {f"to_{band}": income * 100 <= limit * band for band in INCOME_BANDS}

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, is_live, is_yes, starts_with_any
-from careloom.functions.days import FIRST_DAY, LAST_DAY, day_or_entry_day, is_day_between, parse_day
-from careloom.operators.pruning import may_be_among
+from careloom.functions.days import day_or_entry_day
 from careloom.operators.reshape import stack
 from careloom.plans.masters import drug_codes, value_set_codes
 from careloom.sources.chart import Chart
+from careloom.sources.events import day_or_blank, to_typed
 from careloom.sources.schemas import CHARGE_SLOTS, PROCEDURE_SLOTS
 
 # Value sets of the depression and bipolar diagnoses, and of the drugs that treat them.
@@ -24,53 +24,41 @@ MOOD_DRUG_SETS = ("2.16.840.1.113883.3.600.470", "2.16.840.1.113883.3.600.469")
 # How the codes of behavioural-health services begin.
 BEHAVIOURAL_SERVICES = ("90791", "90792", "90832", "90834", "90837", "90853", "96101", "BHC")
 
-SERVICE_DAY_TEXT = "service_day_text"
 
-
-def mostly_about(chart: Chart, patients: DataFrame, *tables: str) -> Chart:
-    """A chart whose scans of some tables skip nearly all rows but those of the stored patients."""
-    is_wanted = may_be_among(patients, "person_id")
-    return chart.with_tables(**{name: chart[name].where(is_wanted) for name in tables})
-
-
-def services(chart: Chart, blank_day: date | None = None) -> DataFrame:
-    """Charted procedures and billed charges in one shape.
+def services(
+    chart: Chart, first: date | None = None, last: date | None = None, blank_day: date | None = None
+) -> DataFrame:
+    """Charted procedures and billed charges in one shape; with a bound, those served within it.
 
     ``counts`` is true for live procedures and for charges that correct no other. ``diagnoses``
-    holds the raw slots, for ``unpivot_codes``. Repeated charge rows are not removed, since most
-    jobs take a minimum or a distinct count anyway.
+    holds all slots, for ``unpivot_codes``. Repeated charge rows are not removed, since most jobs
+    take a minimum or a distinct count anyway.
     """
-    shared = (
-        "person_id",
-        clean_code("service_item_id").alias("service_item_id"),
-        "create_timestamp",
-    )
-    procedures = chart["patient_procedure"].select(
+
+    def dated_by(day: str) -> Column:
+        return (day_or_blank(day, blank_day) if blank_day else F.col(day)).alias("service_date")
+
+    shared = ("person_id", "service_item_id", "create_timestamp")
+    procedures = chart.events("patient_procedure", first, last).select(
         F.lit("procedure").alias("source"),
         F.col("uniq_id").alias("record_id"),
         *shared,
-        F.col("service_date").alias(SERVICE_DAY_TEXT),
+        dated_by("service_date"),
         F.array(*PROCEDURE_SLOTS).alias("diagnoses"),
         "amount",
         is_live().alias("counts"),
     )
-    charges = chart["charges"].select(
+    charges = chart.events("charges", first, last).select(
         F.lit("charge").alias("source"),
         F.col("charge_id").cast("string").alias("record_id"),
         *shared,
-        F.col("begin_date_of_service").alias(SERVICE_DAY_TEXT),
+        dated_by("begin_date_of_service"),
         F.array(*CHARGE_SLOTS).alias("diagnoses"),
         F.col("amt").alias("amount"),
         F.col("link_id").isNull().alias("counts"),
         F.col("emr_uniq_id").alias("billed_procedure_id"),
     )
-    service_date = parse_day(SERVICE_DAY_TEXT, blank_day)
-    return stack([procedures, charges]).withColumn("service_date", service_date)
-
-
-def is_served_between(first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
-    """True for a row of ``services`` or ``typed_charges`` with a valid day in a range."""
-    return is_day_between(SERVICE_DAY_TEXT, first, last)
+    return stack([procedures, charges])
 
 
 def without_repeated_charges(records: DataFrame) -> DataFrame:
@@ -79,19 +67,22 @@ def without_repeated_charges(records: DataFrame) -> DataFrame:
     return records.where(~is_charge).unionByName(records.where(is_charge).distinct())
 
 
-def typed_charges(charges: DataFrame) -> DataFrame:
-    """Charges, batch or stream, with a ``service_date``, a cleaned service and a non-null ``net``.
+def billed_charges(chart: Chart, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The typed charges, with ``enc_id``, ``service_date`` and a non-null ``net``.
 
     Repeated rows are exact copies, so ``distinct`` on any columns with ``charge_id`` removes them.
     """
-    names = {"source_id": "enc_id", "begin_date_of_service": SERVICE_DAY_TEXT}
-    return charges.withColumnsRenamed(names).withColumns(
-        {
-            "service_date": parse_day(SERVICE_DAY_TEXT),
-            "service_item_id": clean_code("service_item_id"),
-            "net": F.coalesce("amt", F.lit(0)),
-        }
-    )
+    return _as_billed(chart.events("charges", first, last))
+
+
+def typed_charges(charges: DataFrame) -> DataFrame:
+    """As ``billed_charges``, for the raw rows of a stream or of an outside feed."""
+    return _as_billed(to_typed(charges, "charges"))
+
+
+def _as_billed(typed: DataFrame) -> DataFrame:
+    names = {"source_id": "enc_id", "begin_date_of_service": "service_date"}
+    return typed.withColumnsRenamed(names).withColumn("net", F.coalesce("amt", F.lit(0)))
 
 
 def problems(chart: Chart) -> DataFrame:
@@ -128,21 +119,21 @@ def of_mood_drugs(prescriptions: DataFrame, chart: Chart) -> DataFrame:
 
 
 def is_medical_visit() -> Column:
-    """True for an encounter that is reported as medical, not behavioural, dental or ancillary."""
-    return clean_code("rep_group") == "MED"
+    """True for a typed encounter that is medical, not behavioural, dental or ancillary."""
+    return F.col("rep_group") == "MED"
 
 
-def medical_visits(chart: Chart) -> DataFrame:
-    """The medical encounters."""
-    return chart["patient_encounter"].where(is_medical_visit())
+def medical_visits(chart: Chart, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The typed medical encounters; with a bound, those dated within it."""
+    return chart.events("patient_encounter", first, last).where(is_medical_visit())
 
 
 def booked_appointments(
-    appointments: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY
+    chart: Chart, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """The appointments with a patient and a valid day in a range, with ``appt_date`` as a date."""
-    booked = F.col("person_id").isNotNull() & is_day_between("appt_date", first, last)
-    return appointments.where(booked).withColumn("appt_date", parse_day("appt_date"))
+    """The typed appointments with a patient and a valid day, within any given bounds."""
+    booked = F.col("person_id").isNotNull() & F.col("appt_date").isNotNull()
+    return chart.events("appointments", first, last).where(booked)
 
 
 def is_standing() -> Column:

@@ -7,21 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, holds, is_live, stable_guid
-from careloom.functions.days import day_of, on_days
 from careloom.operators.changes import update_where
 from careloom.plans.labs.catalog import TEST_KIND, with_catalog_lines
 from careloom.plans.labs.settings import LabRules, LabSettings
 from careloom.plans.masters import diagnosis_entries, list_items, payer_classes
 from careloom.sources.chart import Chart
+from careloom.sources.events import EVENT_DAY
 from careloom.sources.scratch import materialize
 
 DX_SLOTS = ("dx_code_1", "dx_code_2", "dx_code_3", "dx_code_4")
 
 
-def ordered_tests(chart: Chart) -> DataFrame:
+def ordered_tests(chart: Chart, first: date | None = None, last: date | None = None) -> DataFrame:
     """The queue with cleaned codes and each test's ``service_date``, repeated rows included."""
-    cleaned = {name: clean_code(name) for name in TEST_KIND}
-    return chart["lab_order_tests"].withColumns(cleaned | {"service_date": day_of("enc_timestamp")})
+    return chart.events("lab_order_tests", first, last).withColumnRenamed(EVENT_DAY, "service_date")
 
 
 def is_unprocessed() -> Column:
@@ -39,9 +38,12 @@ def is_denied(rules: LabRules) -> Column:
     return F.col("test_code_id").isNull() | F.col("test_code_id").isin(*rules.denied_test_codes)
 
 
-def waiting_tests(chart: Chart, rules: LabRules) -> DataFrame:
-    """The tests of any day that are ready to be billed, repeated rows included."""
-    return ordered_tests(chart).where(is_unprocessed() & is_collected() & ~is_denied(rules))
+def waiting_tests(
+    chart: Chart, rules: LabRules, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The tests, of any day or of some, that are ready to be billed, repeated rows included."""
+    is_ready = is_unprocessed() & is_collected() & ~is_denied(rules)
+    return ordered_tests(chart, first, last).where(is_ready)
 
 
 def with_encounter(tests: DataFrame, chart: Chart) -> DataFrame:
@@ -112,8 +114,7 @@ def worklist(
     """
     days = since or settings.service_date, settings.service_date
     due = (
-        waiting_tests(chart, settings.rules)
-        .where(on_days("enc_timestamp", *days))
+        waiting_tests(chart, settings.rules, *days)
         .select("order_test_id", "person_id", "enc_id", "service_date", *TEST_KIND, "diagnoses")
         .distinct()
     )

@@ -5,12 +5,10 @@ aggregated to one row per patient first, and all joins between them are one to o
 stored, and the other sources are read only for those of its patients whom they can affect.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.functions.codes import clean_code, first_label, holds
+from careloom.functions.codes import first_label, holds
 from careloom.functions.days import (
     age_on,
     day_literal,
@@ -19,12 +17,17 @@ from careloom.functions.days import (
     month_start,
     year_days,
 )
-from careloom.plans.facts import is_medical_visit, mostly_about
+from careloom.operators.pruning import as_filter_source, only_for
+from careloom.plans.facts import is_medical_visit
 from careloom.plans.measure.follow_up import follow_up_days
 from careloom.plans.measure.history import birth_dates, patient_background
-from careloom.plans.measure.screenings import index_candidate, index_screenings, with_screening
+from careloom.plans.measure.screenings import (
+    encounters_to_score,
+    index_candidate,
+    index_screenings,
+    with_screening,
+)
 from careloom.plans.measure.settings import MINIMUM_AGE, MeasureSettings
-from careloom.session import run_together
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 
@@ -50,7 +53,7 @@ _SUMMARY = {
 def cohort(chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Patients with a medical visit of the report year and type, unless known to be too young."""
     visitors = (
-        chart["patient_encounter"]
+        chart.events("patient_encounter")
         .where(_is_cohort_visit(settings))
         .groupBy("person_id")
         .agg(F.min(day_of("enc_timestamp")).alias("first_visit"))
@@ -116,8 +119,8 @@ def monthly_outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
 
 
 def _is_cohort_visit(settings: MeasureSettings) -> Column:
-    of_the_year = clean_code("uds_year") == settings.uds_year
-    return is_medical_visit() & of_the_year & (clean_code("uds_type") == settings.uds_type.upper())
+    of_the_year = F.col("uds_year") == settings.uds_year
+    return is_medical_visit() & of_the_year & (F.col("uds_type") == settings.uds_type.upper())
 
 
 def _summarise_encounters(chart: Chart, settings: MeasureSettings, *periods: Column) -> DataFrame:
@@ -131,7 +134,7 @@ def _summarise_encounters(chart: Chart, settings: MeasureSettings, *periods: Col
         "first_positive_date": F.when(F.col("positive"), day),
         "first_treatment_date": F.when(is_screening & F.col("in_treatment"), day),
     }
-    relevant = chart["patient_encounter"].where(F.col("screening").isNotNull() | is_visit)
+    relevant = encounters_to_score(chart).where(F.col("screening").isNotNull() | is_visit)
     return (
         with_screening(relevant, settings.run_time)
         .withColumns(facts)
@@ -161,7 +164,7 @@ def _apply_exclusions(patients: DataFrame, chart: Chart, settings: MeasureSettin
         "prior_treatment": F.col("first_treatment_date") < F.col("anchor_date"),
         "prior_medication": F.col("first_drug_date") < F.col("anchor_date"),
     }
-    background = patient_background(mostly_about(chart, patients, "person", *_CARE_TABLES))
+    patients, background = as_filter_source(patients, "person_id"), patient_background(chart)
     return (
         _old_enough(patients.join(background, "person_id", "left"), settings)
         .select("*", "index_screening.screen_date", "index_screening.positive")
@@ -174,15 +177,12 @@ def _apply_exclusions(patients: DataFrame, chart: Chart, settings: MeasureSettin
 def _with_evidence(summaries: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
     """The cohort with its exclusions and, after a positive index screening, the follow-up."""
     patients = _stored_cohort(summaries)
-    flag = partial(_apply_exclusions, patients, chart, settings)
-    follow = partial(_follow_up_of, patients.where("index_screening.positive"), chart, settings)
-    flagged, days = run_together(chart.spark, [flag, follow])
-    return flagged.join(days, _PATIENT_DAY, "left")
+    days = _follow_up_of(patients.where("index_screening.positive"), chart, settings)
+    return _apply_exclusions(patients, chart, settings).join(days, _PATIENT_DAY, "left")
 
 
 def _follow_up_of(patients: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
-    their_chart = mostly_about(chart, patients, "patient_encounter", "appointments", *_CARE_TABLES)
-    return follow_up_days(their_chart, since=settings.first_screening_day)
+    return only_for(follow_up_days(chart, settings.first_screening_day), patients, "person_id")
 
 
 def _outcome(followed_up: Column) -> Column:

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions.codes import clean_code, is_live
-from careloom.functions.days import FIRST_DAY, day_literal, day_of, day_or_entry_day, parse_day
-from careloom.operators.reshape import computed_once, stack, unpivot_codes
+from careloom.functions.codes import is_live
+from careloom.functions.days import FIRST_DAY, day_literal, day_of
+from careloom.operators.reshape import stack, unpivot_codes
 from careloom.plans.facts import (
     MOOD_DIAGNOSIS_SETS,
     is_behavioural_service,
-    is_served_between,
     of_mood_drugs,
     services,
 )
 from careloom.plans.masters import list_items, service_items, value_set_codes
 from careloom.sources.chart import Chart
+from careloom.sources.events import day_or_entered
 
 # If several routes were taken on one day, the first of these is reported.
 ROUTES = ("charge", "procedure", "referral", "appointment", "medication")
@@ -38,7 +38,7 @@ def follow_up_days(chart: Chart, since: date) -> DataFrame:
     """
     routes, route = F.lit(list(ROUTES)), F.col("route")
     actions = stack(
-        [_services(chart, since), _referrals(chart), _bookings(chart), _prescriptions(chart)]
+        [_services(chart, since), _referrals(chart), _bookings(chart, since), _prescriptions(chart)]
     )
     known_from = F.when(route == "referral", F.col("visit_date")).otherwise(day_literal(FIRST_DAY))
     booked_for = F.when(route == "appointment", F.col("appt_date"))
@@ -56,7 +56,7 @@ def follow_up_days(chart: Chart, since: date) -> DataFrame:
 
 
 def behavioural_bookings(appointments: DataFrame, chart: Chart) -> DataFrame:
-    """Live behavioural appointments, batch or stream, for the day ``booked_on`` or a later one.
+    """Of typed appointments, batch or stream, the live behavioural ones from ``booked_on`` on.
 
     A cancelled booking counts: the measure asks whether follow-up was arranged.
     """
@@ -66,7 +66,6 @@ def behavioural_bookings(appointments: DataFrame, chart: Chart) -> DataFrame:
         appointments.where(is_live() & F.col("person_id").isNotNull())
         .join(behavioural, "event_id", "left_semi")
         .select("appt_id", "person_id", day_of("create_timestamp").alias("booked_on"), "appt_date")
-        .transform(computed_once, appt_date=parse_day("appt_date"))
         .where(F.col("appt_date") >= F.col("booked_on"))
     )
 
@@ -74,8 +73,8 @@ def behavioural_bookings(appointments: DataFrame, chart: Chart) -> DataFrame:
 def _services(chart: Chart, since: date) -> DataFrame:
     """Behavioural services with a mood diagnosis. Deleted and corrected ones were still given."""
     given = (
-        services(chart)
-        .where(is_behavioural_service() & is_served_between(since))
+        services(chart, since)
+        .where(is_behavioural_service())
         .join(service_items(chart), "service_item_id", "left_semi")
         .select(
             "person_id",
@@ -92,21 +91,21 @@ def _services(chart: Chart, since: date) -> DataFrame:
 
 
 def _referrals(chart: Chart) -> DataFrame:
-    orders = chart["patient_encounter"].select(
+    orders = chart.events("patient_encounter").select(
         "person_id", day_of("enc_timestamp").alias("visit_date"), F.inline("chart_orders")
     )
     for field, value in PSYCHOLOGY_REFERRAL.items():
-        orders = orders.where(clean_code(field) == value)
+        orders = orders.where(F.col(field) == value)
     return orders.where(F.col("ordered") == 1).select(
         "person_id",
-        parse_day("ordered_date").alias("screen_date"),
+        F.col("ordered_date").alias("screen_date"),
         F.lit("referral").alias("route"),
         "visit_date",
     )
 
 
-def _bookings(chart: Chart) -> DataFrame:
-    return behavioural_bookings(chart["appointments"], chart).select(
+def _bookings(chart: Chart, since: date) -> DataFrame:
+    return behavioural_bookings(chart.events("appointments", since), chart).select(
         "person_id",
         F.col("booked_on").alias("screen_date"),
         F.lit("appointment").alias("route"),
@@ -115,8 +114,8 @@ def _bookings(chart: Chart) -> DataFrame:
 
 
 def _prescriptions(chart: Chart) -> DataFrame:
-    return of_mood_drugs(chart["patient_medication"], chart).select(
+    return of_mood_drugs(chart.events("patient_medication"), chart).select(
         "person_id",
-        day_or_entry_day("start_date").alias("screen_date"),
+        day_or_entered("start_date").alias("screen_date"),
         F.lit("medication").alias("route"),
     )

@@ -8,6 +8,7 @@ from careloom.operators.reshape import stack, unpivot_codes
 from careloom.plans.facts import MOOD_DIAGNOSIS_SETS, of_mood_drugs, problems, services
 from careloom.plans.masters import value_set_codes
 from careloom.sources.chart import Chart
+from careloom.sources.events import day_or_blank
 
 
 def mood_diagnoses(chart: Chart) -> DataFrame:
@@ -49,8 +50,8 @@ def birth_dates(chart: Chart) -> DataFrame:
 def patient_background(chart: Chart) -> DataFrame:
     """Per patient: ``date_of_birth``, ``onset_date`` and ``first_drug_date``, in one shuffle."""
     diagnoses = mood_diagnoses(chart).select("person_id", F.col("dx_date").alias("onset_date"))
-    drugs = of_mood_drugs(chart["patient_medication"], chart).select(
-        "person_id", parse_day("start_date", blank=FIRST_DAY).alias("first_drug_date")
+    drugs = of_mood_drugs(chart.events("patient_medication"), chart).select(
+        "person_id", day_or_blank("start_date", FIRST_DAY).alias("first_drug_date")
     )
     dates = ("date_of_birth", "onset_date", "first_drug_date")
     return (

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label, holds
-from careloom.functions.days import age_on, day_literal, day_of, on_days, time_literal
+from careloom.functions.days import age_on, day_literal, day_of, time_literal
+from careloom.operators.pruning import only_for
 from careloom.plans.measure.history import birth_dates, mood_onsets
 from careloom.plans.measure.job import file_details
 from careloom.plans.measure.settings import MINIMUM_AGE
 from careloom.sources.chart import Chart
-from careloom.sources.scratch import temporary_table
+from careloom.sources.scratch import materialize, temporary_table
 from careloom.sources.warehouse import Warehouse, replace
 
 MEASURE_NAME = "depression_remission"
@@ -49,16 +50,18 @@ def remissions(chart: Chart, index_period: tuple[date, date], run_time: datetime
     """Each patient's index score and latest follow-up score, with the outcome.
 
     The index is the first high score in the period that is not before the mood diagnosis. Scores
-    are reduced by day first, so the calendar bounds a patient's window.
+    are reduced by day first, so the calendar bounds a patient's window. Diagnoses are read only for
+    the patients with a high score.
     """
     day, patient = F.col("day"), Window.partitionBy("person_id")
     can_be_index = day.between(*map(day_literal, index_period)) & (day >= F.col("onset_date"))
     is_follow_up = F.datediff(day, "index.day").between(*FOLLOW_UP_DAYS)
     later_score = F.col("follow_up.score")
     outcomes = {"not_reassessed": later_score.isNull(), "remission": later_score < REMISSION_BELOW}
+    scores = materialize(_daily_scores(chart, index_period[0], run_time), "scores")
+    onsets = only_for(mood_onsets(chart), scores.dropna(subset="first_high"), "person_id")
     return (
-        _daily_scores(chart, index_period[0], run_time)
-        .join(mood_onsets(chart), "person_id")
+        scores.join(onsets, "person_id")
         .withColumn("index", F.min(F.when(can_be_index, F.col("first_high"))).over(patient))
         .where(F.col("index").isNotNull())
         .groupBy("person_id", "index")
@@ -81,8 +84,7 @@ def _daily_scores(chart: Chart, since: date, run_time: datetime) -> DataFrame:
     text = F.trim("phq9.txt_total_score")
     scored = F.struct("enc_timestamp", "enc_id", "day", "score")
     return (
-        chart["patient_encounter"]
-        .where(on_days("enc_timestamp", since, run_time.date()))
+        chart.events("patient_encounter", since, run_time.date())
         .where((F.col("enc_timestamp") <= time_literal(run_time)) & text.rlike(r"\A[0-9]{1,2}\z"))
         .withColumns({"day": day_of("enc_timestamp"), "score": text.try_cast("int")})
         .where(F.col("score") <= MAX_SCORE)

@@ -100,10 +100,8 @@ def time_to_care(chart: Chart, run_time: datetime, horizon_days: int = 90) -> Da
 def screening_gaps(chart: Chart, run_time: datetime, last_day: date) -> DataFrame:
     """Patients booked from today to ``last_day`` who were not screened in the past year."""
     today = day_literal(run_time.date())
-    standing = chart["appointments"].where(is_standing())
-    upcoming = booked_appointments(standing, run_time.date(), last_day).select(
-        "person_id", "appt_id", "appt_date", "begintime", "location_id"
-    )
+    standing = booked_appointments(chart, run_time.date(), last_day).where(is_standing())
+    upcoming = standing.select("person_id", "appt_id", "appt_date", "begintime", "location_id")
     soonest = ["appt_date", F.col("begintime").isNull(), "begintime", "appt_id"]
     too_young = holds(age_on(parse_day("date_of_birth"), today) < MINIMUM_AGE)
     last_screened = (

@@ -1,6 +1,6 @@
 """Scoring depression screenings, and finding the one by which a patient is judged."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ SYMPTOM_PRESENT = (1, 2, 3)
 SYMPTOM_ABSENT = 4
 
 
+def encounters_to_score(chart: Chart, first: date | None = None) -> DataFrame:
+    """The typed encounters, of whose questionnaire only the two scored items are read."""
+    items = F.struct("phq9.opt_item_1", "phq9.opt_item_2")
+    return chart.events("patient_encounter", first).withColumn("phq9", items)
+
+
 def score_screenings(encounters: DataFrame, run_time: datetime) -> DataFrame:
     """One row per screening with a status, up to the run time. Works on a stream too."""
     facts = ("screen_date", "status", "in_treatment", "create_timestamp", "positive")
@@ -63,8 +69,8 @@ def index_candidate(settings: MeasureSettings) -> Column:
 def index_screenings(chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Each patient's index screening: the latest one in the measure period."""
     return (
-        score_screenings(chart["patient_encounter"], settings.run_time)
-        .where(_in_period(settings))
+        encounters_to_score(chart, settings.first_screening_day)
+        .transform(score_screenings, settings.run_time)
         .groupBy("person_id")
         .agg(F.max(by_recency()).alias("latest"))
         .select("person_id", "latest.*")

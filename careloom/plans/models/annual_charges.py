@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.functions.codes import clean_code
-from careloom.functions.days import day_of, on_days
+from careloom.functions.days import day_of
 from careloom.functions.numbers import MONEY_TOTAL, sum_where
-from careloom.plans.facts import is_kept_off_reports, is_served_between, typed_charges
+from careloom.plans.facts import billed_charges, is_kept_off_reports
 from careloom.plans.models.linear import fit_linear
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
@@ -40,8 +39,7 @@ def forecast_charges(chart: Chart, year: int) -> DataFrame:
 def _patient_years(chart: Chart, first: int, last: int) -> DataFrame:
     """The ``FEATURES`` and ``next_total`` of each reportable patient and year with a charge."""
     billed = (
-        typed_charges(chart["charges"])
-        .where(is_served_between(date(first, 1, 1), date(last, 12, 31)))
+        billed_charges(chart, date(first, 1, 1), date(last, 12, 31))
         .select("charge_id", "person_id", "service_date", "net")
         .distinct()
         .groupBy("person_id", F.year("service_date").alias("year"))
@@ -52,12 +50,11 @@ def _patient_years(chart: Chart, first: int, last: int) -> DataFrame:
         )
     )
     seen = (
-        chart["patient_encounter"]
-        .where(on_days("enc_timestamp", date(first, 1, 1), date(last - 1, 12, 31)))
+        chart.events("patient_encounter", date(first, 1, 1), date(last - 1, 12, 31))
         .groupBy("person_id", F.year(day_of("enc_timestamp")).alias("year"))
         .agg(
             F.count("*").alias("visits"),
-            F.count_if(clean_code("rep_group") == "BH").alias("behavioural_visits"),
+            F.count_if(F.col("rep_group") == "BH").alias("behavioural_visits"),
         )
     )
     return (

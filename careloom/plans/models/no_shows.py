@@ -39,7 +39,8 @@ def _appointment_facts(chart: Chart, today: date) -> DataFrame:
     """Past appointments with an outcome, and what was known of their patient before that day."""
     has_outcome = is_standing() & F.col("appt_kept_ind").isin("Y", "N")
     decided = (
-        booked_appointments(chart["appointments"].where(has_outcome), last=today - timedelta(1))
+        booked_appointments(chart, last=today - timedelta(1))
+        .where(has_outcome)
         .withColumnRenamed("appt_date", "day")
         .withColumn("missed", F.col("appt_kept_ind") == "N")
     )

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions.codes import clean_code
-from careloom.functions.days import on_days, year_days
+from careloom.functions.days import year_days
 from careloom.plans.facts import is_kept_off_reports
 from careloom.session import run_together
 from careloom.sources.chart import Chart
@@ -37,9 +36,8 @@ def segment_patients(chart: Chart, year: int, segments: int = 6, restarts: int =
 def _visit_counts(chart: Chart, year: int) -> DataFrame:
     group = F.col("rep_group")
     return (
-        chart["patient_encounter"]
-        .withColumn("rep_group", clean_code("rep_group"))
-        .where(on_days("enc_timestamp", *year_days(year)) & group.isin(*VISIT_KINDS.values()))
+        chart.events("patient_encounter", *year_days(year))
+        .where(group.isin(*VISIT_KINDS.values()))
         .groupBy("person_id")
         .agg(*(F.count_if(group == code).alias(kind) for kind, code in VISIT_KINDS.items()))
         .join(chart["person"].where(~is_kept_off_reports()), "person_id", "left_semi")

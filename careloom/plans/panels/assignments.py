@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import is_blank, starts_with_any
 from careloom.functions.days import FIRST_DAY, LAST_DAY, months_before, parse_day, time_literal
 from careloom.operators.picking import latest_per_key
+from careloom.operators.pruning import only_for
 from careloom.operators.reshape import computed_once
 from careloom.operators.spans import END, START, resolve_overlaps
-from careloom.plans.facts import is_served_between, medical_visits, typed_charges
+from careloom.plans.facts import billed_charges, medical_visits
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 
@@ -54,22 +55,22 @@ def provider_timeline(chart: Chart) -> DataFrame:
     return resolve_overlaps(assignment_spans(chart), "person_id", "provider_id")
 
 
-def last_office_visits(chart: Chart, today: date) -> DataFrame:
-    """Each active patient's latest billed office visit, and where it took place.
+def last_office_visits(chart: Chart, today: date, patients: DataFrame | None = None) -> DataFrame:
+    """The latest billed office visit, and its place, of every active patient or of some.
 
     The visits are stored first. When they are those of one panel, Spark then picks out their
     encounters without shuffling the others.
     """
     service = F.col("service_item_id")
-    billed = materialize(
-        typed_charges(chart["charges"])
+    billed = (
+        billed_charges(chart, months_before(today, ACTIVE_MONTHS))
         .where(F.col("link_id").isNull())
         .where(starts_with_any(service, OFFICE_VISITS) & (F.length(service) >= 5))
-        .where(is_served_between(months_before(today, ACTIVE_MONTHS)))
         .select("person_id", "enc_id", "service_date")
-        .distinct(),
-        "office-visits",
+        .distinct()
     )
+    wanted = billed if patients is None else only_for(billed, patients, "person_id")
+    billed = materialize(wanted, "office-visits")
     encounters = chart["patient_encounter"].join(billed, "enc_id", "left_semi")
     return (
         billed.join(encounters.select("enc_id", "enc_timestamp", "location_id"), "enc_id")
@@ -86,7 +87,7 @@ def last_office_visits(chart: Chart, today: date) -> DataFrame:
 def last_seen_providers(chart: Chart, run_time: datetime) -> DataFrame:
     """The provider, possibly null, of each patient's latest medical visit up to the run time."""
     return (
-        medical_visits(chart)
+        medical_visits(chart, last=run_time.date())
         .where(F.col("enc_timestamp") <= time_literal(run_time))
         .select("person_id", "enc_timestamp", "enc_id", "rendering_provider_id")
         .transform(latest_per_key, ["person_id"], ["enc_timestamp", "enc_id"])

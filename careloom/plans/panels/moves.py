@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import first_label
 from careloom.functions.days import day_literal
 from careloom.operators.ordering import mark_percent
-from careloom.operators.pruning import may_be_among
 from careloom.operators.skew import salted_join
 from careloom.plans.masters import panel_providers
 from careloom.plans.panels.assignments import (
@@ -40,8 +39,7 @@ def review_candidates(chart: Chart, settings: TransferSettings) -> DataFrame:
         reasons["too_early"] = F.col("last_visit_date") <= day_literal(settings.stop_date)
 
     rows = _rows_in_scope(chart, settings)
-    charges = chart["charges"].where(may_be_among(rows, "person_id"))
-    visits = last_office_visits(chart.with_tables(charges=charges), settings.run_time.date())
+    visits = last_office_visits(chart, settings.run_time.date(), patients=rows)
     return (
         salted_join(rows, visits, ["person_id"], "pat_provider_id", "left")
         .withColumn("decision", first_label(reasons, otherwise=SELECTED))
@@ -99,7 +97,7 @@ def _rows_in_scope(chart: Chart, settings: TransferSettings) -> DataFrame:
         rows = rows.where(F.col("provider_id") != settings.new_provider_id)
     rows = rows.select("pat_provider_id", "person_id", "provider_id")
     if settings.percent < 100:
-        return mark_percent(rows, "pat_provider_id", settings.percent).drop("position")
+        return mark_percent(rows, "pat_provider_id", settings.percent)
     return materialize(rows, "panel").withColumn("taken", F.lit(True))
 
 

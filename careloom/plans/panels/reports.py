@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label, holds, is_live
-from careloom.functions.days import day_of, month_start, on_days, year_days
+from careloom.functions.days import day_of, month_start, year_days
 from careloom.functions.numbers import percent_of_count, sum_where
 from careloom.operators.matching import assign_with_capacity
 from careloom.operators.reshape import NONE, stack
@@ -57,8 +57,7 @@ def sizes_by_month(
     held = month_spans(assignment_spans(chart), ["person_id", "provider_id"], first_month, last_day)
     visit_day = day_of("enc_timestamp")
     after_visits = (
-        medical_visits(chart)
-        .where(on_days("enc_timestamp", first_month - timedelta(days=active_days), last_day))
+        medical_visits(chart, first_month - timedelta(days=active_days), last_day)
         .select("person_id", (visit_day + 1).alias(START), (visit_day + active_days).alias(END))
     )
     active = month_spans(after_visits, ["person_id"], first_month, last_day)
@@ -119,8 +118,7 @@ def record_mismatches(chart: Chart) -> DataFrame:
 def continuity(chart: Chart, year: int) -> DataFrame:
     """Per panel, the share of a year's medical visits that were with the panel's own provider."""
     visits = (
-        medical_visits(chart)
-        .where(on_days("enc_timestamp", *year_days(year)))
+        medical_visits(chart, *year_days(year))
         .groupBy("person_id", day_of("enc_timestamp").alias("day"), "rendering_provider_id")
         .count()
     )
@@ -146,8 +144,7 @@ def balanced_panels(chart: Chart, first_day: date, last_day: date, headroom: int
     visits, then the more recent visit.
     """
     ties = materialize(
-        medical_visits(chart)
-        .where(on_days("enc_timestamp", first_day, last_day))
+        medical_visits(chart, first_day, last_day)
         .withColumnRenamed("rendering_provider_id", "provider_id")
         .join(panel_providers(chart), "provider_id", "left_semi")
         .groupBy("person_id", "provider_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.plans.quality import histories, validation
+from careloom.plans.quality import histories, preparing, validation
 from careloom.sources.chart import Chart
 from careloom.sources.warehouse import Warehouse
 
@@ -14,6 +14,13 @@ def chart_history_load(spark: SparkSession, folder: str) -> DataFrame:
     return histories.stored_histories(warehouse)
 
 
+def prepared_chart_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, type and store the six event tables, and give each stored day's control totals."""
+    warehouse = Warehouse.scratch(spark)
+    preparing.prepare_chart(Chart.from_folder(spark, folder), warehouse)
+    return preparing.control_totals(warehouse)
+
+
 def raw_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count the null, blank, valid and malformed text days and free-text numbers."""
     return validation.value_profile(Chart.from_folder(spark, folder))

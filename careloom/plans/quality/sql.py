@@ -83,3 +83,43 @@ BROKEN_REFERENCE_AUDIT = " UNION ALL ".join(
         _misses("charges", "service_item_id", "service_item_mstr", "service_item_id"),
     ]
 )
+
+
+def _control_totals(table: str, dated_by: str, codes: str = "[]", amount: str = "0") -> str:
+    day = "enc_timestamp::DATE" if dated_by == "enc_timestamp" else t.day(dated_by)
+    label = f"""coalesce(({day})::VARCHAR, CASE WHEN {dated_by} IS NULL THEN '(null)'
+        WHEN trim({dated_by}::VARCHAR, ' ') = '' THEN '(blank)' ELSE '(invalid)' END)"""
+    cleaned = f"[{t.code('dx')} FOR dx IN flatten(list({codes}::VARCHAR[]))]"
+    return f"""
+        SELECT '{table}' AS table_name, event_day, count(*) AS stored_rows,
+               any_value(delivered) AS source_rows, count(DISTINCT person_id) AS patients,
+               len(list_distinct({cleaned})) AS diagnosis_codes,
+               coalesce(sum({amount}), 0)::DECIMAL(29, 2) AS amount
+        FROM (SELECT DISTINCT *, {label} AS event_day FROM {table})
+        JOIN (SELECT {label} AS event_day, count(*) AS delivered FROM {table} GROUP BY 1)
+            USING (event_day)
+        GROUP BY event_day"""
+
+
+PREPARED_CHART_LOAD = " UNION ALL ".join(
+    [
+        _control_totals("patient_encounter", "enc_timestamp"),
+        _control_totals(
+            "patient_procedure",
+            "service_date",
+            f"[{', '.join(f'diagnosis_code_id_{slot}' for slot in range(1, 13))}]",
+            "amount",
+        ),
+        _control_totals(
+            "charges",
+            "begin_date_of_service",
+            "[icd9cm_code_id, icd9cm_code_id_2, icd9cm_code_id_3, icd9cm_code_id_4]",
+            "amt",
+        ),
+        _control_totals("patient_medication", "start_date"),
+        _control_totals("appointments", "appt_date"),
+        _control_totals(
+            "lab_order_tests", "enc_timestamp", "[entry.diagnosis_code_id FOR entry IN diagnoses]"
+        ),
+    ]
+)

@@ -15,8 +15,7 @@ from careloom.sources.chart import Chart
 
 def kept_rates(chart: Chart, today: date) -> DataFrame:
     """The share of past standing appointments that were kept, by location and month, and totals."""
-    live = chart["appointments"].where(is_live())
-    past = booked_appointments(live, last=today - timedelta(days=1))
+    past = booked_appointments(chart, last=today - timedelta(days=1)).where(is_live())
     by_month = past.withColumn("month", month_text(F.col("appt_date")))
     counts = [
         F.count("*").alias("booked"),

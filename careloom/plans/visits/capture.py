@@ -11,7 +11,7 @@ from careloom.functions.numbers import MONEY_TOTAL
 from careloom.operators.ordering import with_position_in_group
 from careloom.operators.reshape import stack
 from careloom.operators.skew import salted_join
-from careloom.plans.facts import booked_appointments, is_standing, typed_charges
+from careloom.plans.facts import billed_charges, booked_appointments, is_standing
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def charge_capture(chart: Chart, today: date) -> DataFrame:
     billable visit that was never billed; otherwise ``billed``, ``nothing_due`` or ``not_billable``.
     """
     billed = (
-        typed_charges(chart["charges"])
+        billed_charges(chart)
         .select("charge_id", "enc_id", "net")
         .distinct()
         .groupBy("enc_id")
@@ -50,8 +50,8 @@ def paired_visits(chart: Chart, today: date) -> DataFrame:
 
     Nothing in the source links the two. Where one side runs out, its id is null.
     """
-    kept = chart["appointments"].where(is_standing() & is_yes("appt_kept_ind"))
-    appointments = booked_appointments(kept, last=today - timedelta(days=1)).select(
+    past = booked_appointments(chart, last=today - timedelta(days=1))
+    appointments = past.where(is_standing() & is_yes("appt_kept_ind")).select(
         "person_id", F.col("appt_date").alias("visit_date"), "begintime", "appt_id"
     )
     encounters = (

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.session import run_together
+from careloom.sources.events import EVENT_TABLES, on_event_days, to_source_form, to_typed
 from careloom.sources.schemas import SCHEMAS, conform
 from careloom.sources.warehouse import Warehouse
 
+# What a warehouse calls the typed form of each event table.
+PREPARED = {name: f"prepared_{name}" for name in EVENT_TABLES}
+
 
 class Chart:
     """The source tables by name: ``chart["charges"]`` is a DataFrame in its declared schema.
@@ -18,9 +23,15 @@ class Chart:
     A table is opened and checked on first use, so a job needs only the tables that it reads.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        open_prepared: Mapping[str, Callable[[], DataFrame]] | None = None,
+    ):
         self.spark = spark
         self._open_table = open_table
+        self._open_prepared = open_prepared or {}
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -35,10 +46,17 @@ class Chart:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            schema = SCHEMAS[name]
-            self._tables[name] = conform(self._open_table(name), schema, name)
+            schema, is_prepared = SCHEMAS[name], name in self._open_prepared
+            rows = to_source_form(self.events(name)) if is_prepared else self._open_table(name)
+            self._tables[name] = conform(rows, schema, name)
         return self._tables[name]
 
+    def events(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        """An event table in its typed form; with a bound, only the rows dated within it."""
+        if name in self._open_prepared:
+            return on_event_days(self._open_prepared[name](), first, last)
+        return to_typed(self[name], name, first, last)
+
     def require(self, *names: str) -> None:
         """Open and check tables now, side by side, so that a bad one stops a job at its start."""
         unopened = [name for name in names if name not in self._tables]
@@ -49,10 +67,19 @@ class Chart:
         unknown = sorted(tables.keys() - SCHEMAS.keys())
         if unknown:
             raise KeyError(f"not source tables: {', '.join(unknown)}")
-        return Chart(self.spark, lambda name: tables[name] if name in tables else self[name])
+        kept = {name: opener for name, opener in self._open_prepared.items() if name not in tables}
+        return Chart(self.spark, lambda name: tables[name] if name in tables else self[name], kept)
 
     def updated_from(self, warehouse: Warehouse) -> Chart:
         """Return the chart as earlier jobs left it: tables that they rewrote take precedence."""
         return self.with_tables(
             **{name: warehouse.read(name) for name in SCHEMAS if warehouse.holds(name)}
         )
+
+    def prepared_in(self, warehouse: Warehouse) -> Chart:
+        """Return the chart with the event tables that ``prepare_chart`` stored in a warehouse.
+
+        In their declared schema, those show cleaned codes, and each charge and test once.
+        """
+        stored = {name: cache(partial(warehouse.read, table)) for name, table in PREPARED.items()}
+        return Chart(self.spark, self.__getitem__, stored)

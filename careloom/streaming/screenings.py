@@ -12,6 +12,7 @@ from careloom.operators.reshape import stack
 from careloom.plans.measure.follow_up import behavioural_bookings
 from careloom.plans.measure.screenings import score_screenings
 from careloom.sources.chart import Chart
+from careloom.sources.events import to_typed
 from careloom.sources.warehouse import Change, Fold, Warehouse, append, merge
 from careloom.streaming.runner import drain_when_due
 
@@ -63,7 +64,7 @@ def match_follow_up_bookings(
     """
     scored = score_screenings(encounters, datetime.max)
     positives = scored.where("positive").select("enc_id", *_PATIENT_DAY, "enc_timestamp")
-    bookings = behavioural_bookings(appointments, chart)
+    bookings = behavioural_bookings(to_typed(appointments, "appointments"), chart)
     arrivals = stack([positives, bookings.withColumnRenamed("booked_on", "screen_date")])
 
     def changes_for(due: DataFrame) -> list[Change]:

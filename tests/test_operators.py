@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations, groupby
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -18,15 +19,17 @@ from careloom.operators.changes import update_from, update_where
 from careloom.operators.cooccurrence import frequent_pairs
 from careloom.operators.graph import connected_components, link_by_key, trace_chains
 from careloom.operators.matching import assign_with_capacity
-from careloom.operators.ordering import mark_percent, nth_position, with_position
+from careloom.operators.ordering import mark_percent, nth_position, take_percent, with_position
 from careloom.operators.picking import earliest_per_key, latest_per_key, top_per_key
-from careloom.operators.pruning import may_be_among
+from careloom.operators.pruning import only_for
 from careloom.operators.rates import rate_by_group, with_rate
 from careloom.operators.reshape import unpivot_codes, with_subtotals
 from careloom.operators.running import totals_before
-from careloom.operators.skew import SALT, salt_hot_keys, salted_join
+from careloom.operators.skew import SALT, pairs_sharing, salt_hot_keys, salted_join
+from careloom.operators.tally import Tally
+from careloom.sources.scratch import materialize
 from tests.building import by_key, frame, rows_of
-from tests.planning import rows_made_by_joins
+from tests.planning import all_plans, as_if_large, metric_of, rows_made_by_joins
 
 SPANS = "key int, span_start date, span_end date, value string"
 
@@ -96,11 +99,20 @@ def test_one_keys_alternating_open_and_one_day_versions_join_in_linear_work(spar
 
 
 def test_a_bloom_filter_keeps_every_key_and_few_others(spark):
-    rows = spark.range(100_000)
+    rows = materialize(as_if_large(spark).range(100_000), "rows")
     keys = rows.where("id % 50 = 0")
-    passed = rows.where(may_be_among(keys, "id"))
-    assert passed.where("id % 50 = 0").count() == 2000 and passed.count() < 2200
-    assert rows.where(may_be_among(keys.limit(0), "id")).isEmpty()
+    facts = only_for(rows.groupBy("id").count(), keys.union(keys), "id")
+    assert sorted(facts.collect()) == [(key, 1) for key in range(0, 100_000, 50)]
+    assert 2000 <= metric_of(facts, "Filter", "numOutputRows", "might_contain") < 2200
+    assert only_for(rows.groupBy("id").count(), keys.limit(0), "id").isEmpty()
+
+
+def test_a_tally_counts_what_a_write_stores_even_if_that_is_nothing(spark):
+    tally = Tally()
+    materialize(tally.count(spark.range(10), odd=F.col("id") % 2 == 1), "numbers")
+    nothing = spark.range(10).join(spark.range(10).where("id * id < 0").distinct(), "id")
+    materialize(tally.count(nothing, rows=F.lit(True)), "nothing")
+    assert tally.counts() == {"odd": 5, "rows": 0}
 
 
 def test_flags_in_force_never_multiply_rows(spark, versions):
@@ -153,12 +165,23 @@ def test_positions_run_on_across_partitions(spark):
 )
 def test_exactly_the_lowest_digests_are_taken(spark, rows, percent):
     keys = sorted(map(str, range(rows)), key=lambda key: hashlib.md5(key.encode()).hexdigest())
-    marked = mark_percent(
-        frame(spark, "key string", [(key,) for key in sorted(keys)]), "key", percent
-    )
+    table = frame(spark, "key string", [(key,) for key in sorted(keys)])
     wanted = math.ceil(rows * Decimal(str(percent)) / 100)
-    assert rows_of(marked.where("taken"), "position", "key") == list(enumerate(keys[:wanted], 1))
-    assert marked.count() == rows
+    taken = rows_of(take_percent(table, "key", percent), "position", "key")
+    assert taken == list(enumerate(keys[:wanted], 1))
+    marks = by_key(mark_percent(table, "key", percent, max_sorted=1), "key", "taken")
+    assert marks == {key: place < wanted for place, key in enumerate(keys)}
+
+
+def test_only_the_bucket_in_which_a_share_ends_is_sorted(spark):
+    table = spark.range(50_000).selectExpr("string(id) AS key")
+    kind = type(table)
+    with patch.object(kind, "orderBy", autospec=True, side_effect=kind.orderBy) as sort:
+        plan = all_plans(lambda: mark_percent(table, "key", 33.3))
+    assert [call.args[0].count() < 50 for call in sort.call_args_list] == [True]
+    assert "Exchange" not in plan and "Sort" not in plan
+    taken = mark_percent(table, "key", 33.3).where("taken").drop("taken")
+    assert rows_of(taken) == rows_of(table.orderBy(F.md5("key")).limit(16_650))
 
 
 def test_nth_position_looks_across_blocks(spark):
@@ -167,6 +190,13 @@ def test_nth_position_looks_across_blocks(spark):
     assert rows_of(found) == [("cold", 60, 33), ("hot", 29, 66)]
 
 
+def test_a_large_key_is_tiled_and_loses_no_pair(spark):
+    members = [(n, "large") for n in range(60)] + [(n, "small") for n in (0, 1, 70)]
+    pairs = pairs_sharing(frame(spark, "id int, key string", members), tile_rows=7)
+    expected = {(a, b) for a, key in members for b, other in members if key == other and a < b}
+    assert rows_of(pairs) == sorted(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
     rows = frame(spark, "id int, key int", [(n, [0, None, n][n % 3]) for n in range(3000)])
