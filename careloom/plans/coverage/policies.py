@@ -1,5 +1,7 @@
 """Insurance policies as periods, and what they cover on a given day."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,15 @@ COVERAGE_CLASSES = {
 UNINSURED_CLASSES = ("SELF PAY", "SLIDING FEE")
 
 
-def active_policies(chart: Chart) -> DataFrame:
+def is_insurance() -> Column:
+    """True for a row whose ``financial_class`` is that of an insurer."""
+    return ~F.col("financial_class").isin(*UNINSURED_CLASSES)
+
+
+def active_policies(chart: Chart, open_start: date = FIRST_DAY) -> DataFrame:
     """One span per active policy with a ``financial_class``. A bound that is no day is open."""
     bounds = {
-        START: parse_bound("policy_eff_date", FIRST_DAY),
+        START: parse_bound("policy_eff_date", open_start),
         END: parse_bound("policy_exp_date", LAST_DAY),
     }
     return (
@@ -34,13 +41,13 @@ def active_policies(chart: Chart) -> DataFrame:
         .where(is_yes("active_ind"))
         .join(payer_classes(chart, "payer_id"), "payer_id")
         .transform(computed_once, **bounds)
-        .select("person_id", "financial_class", START, END)
+        .select("person_id", "payer_id", "financial_class", START, END)
     )
 
 
 def insured_spans(chart: Chart) -> DataFrame:
     """Each person's unbroken periods of insurance, with their ``policies`` and the gap before."""
-    insurance = active_policies(chart).where(~F.col("financial_class").isin(*UNINSURED_CLASSES))
+    insurance = active_policies(chart).where(is_insurance())
     return merge_spans(insurance, ["person_id"]).select(
         "person_id",
         START,
@@ -70,8 +77,8 @@ def has_coverage_on(day: Column, chart: Chart) -> Column:
     def covers(policy: Column) -> Column:
         start = parse_bound(policy["policy_eff_date"], FIRST_DAY)
         end = parse_bound(policy["policy_exp_date"], LAST_DAY)
-        is_insurance = (policy["active_ind"] == "Y") & policy["payer_id"].isin(insurers)
-        return is_insurance & day.between(start, end)
+        insures = (policy["active_ind"] == "Y") & policy["payer_id"].isin(insurers)
+        return insures & day.between(start, end)
 
     return holds(F.exists("policies", covers))
 

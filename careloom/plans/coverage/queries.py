@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.plans.coverage import policies, reports
-from careloom.plans.extract import HISTORY_START, TODAY
+from careloom.plans.coverage import correction, policies, reports
+from careloom.plans.extract import HISTORY_START, NOW, TODAY
 from careloom.plans.facts import booked_appointments
 from careloom.sources.chart import Chart
+from careloom.sources.warehouse import Warehouse
 
 
 def coverage_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which kinds of insurance the patient held on the day of each appointment."""
     chart = Chart.from_folder(spark, folder)
-    booked = booked_appointments(chart["appointments"]).select("appt_id", "person_id", "appt_date")
+    booked = booked_appointments(chart).select("appt_id", "person_id", "appt_date")
     return policies.with_coverage_flags(booked, chart, "appt_date", row_id="appt_id")
 
 
@@ -28,3 +29,9 @@ def coverage_member_months(spark: SparkSession, folder: str) -> DataFrame:
 def uninsured_charge_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total the care given to uninsured patients, by month and location."""
     return reports.uninsured_care(Chart.from_folder(spark, folder))
+
+
+def visit_payer_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct each visit's payer from the insurance in force, and list the visits to rebill."""
+    chart, warehouse = Chart.from_folder(spark, folder), Warehouse.scratch(spark)
+    return correction.correct_payers(chart, warehouse, NOW).drop("correction_nbr", "queued_at")

@@ -66,3 +66,32 @@ UNINSURED_CHARGE_TOTALS = f"""
                                 AND service_day BETWEEN first_day AND final_day) AS uninsured
           FROM {t.CHARGES} c WHERE service_day IS NOT NULL) c
     LEFT JOIN patient_encounter e ON enc_id = source_id GROUP BY 1, 2"""
+
+VISIT_PAYER_CORRECTION = f"""
+    WITH insurers AS (
+        SELECT item_id FROM mstr_lists
+        WHERE {t.code("financial_class")} NOT IN ('SELF PAY', 'SLIDING FEE')),
+    policies AS (
+        SELECT person_id, entry.payer_id AS payer, {t.day("entry.policy_eff_date")} AS first_day,
+               {t.day("entry.policy_exp_date")} AS final_day
+        FROM {t.list_entries("policies")}
+        WHERE entry.active_ind = 'Y' AND entry.payer_id IN (FROM insurers)),
+    covering AS (
+        SELECT enc_id, count(*) FILTER (payer = cob1_payer_id) > 0 AS names_old,
+               first(payer ORDER BY first_day DESC NULLS LAST, payer) AS new_payer_id
+        FROM patient_encounter JOIN policies USING (person_id)
+        WHERE coalesce(first_day <= enc_timestamp::DATE, true)
+          AND coalesce(final_day >= enc_timestamp::DATE, true)
+        GROUP BY enc_id),
+    judged AS (
+        SELECT *, coalesce(cob1_payer_id IN (FROM insurers), false) AS was_insurer
+        FROM patient_encounter LEFT JOIN covering USING (enc_id)
+        WHERE enc_timestamp <= {t.NOW} AND person_id IN (SELECT person_id FROM person)),
+    billed AS (
+        SELECT source_id AS enc_id, count(*) AS n, sum(amt) AS net FROM {t.CHARGES} GROUP BY 1)
+    SELECT enc_id, person_id, cob1_payer_id AS old_payer_id, new_payer_id,
+           CASE WHEN new_payer_id IS NULL THEN 'not_covered' WHEN was_insurer THEN 'wrong_insurer'
+                ELSE 'coverage_found' END AS finding,
+           coalesce(n, 0) AS charges, coalesce(net, 0)::DECIMAL(29, 2) AS net_amount
+    FROM judged LEFT JOIN billed USING (enc_id)
+    WHERE if(new_payer_id IS NULL, was_insurer, NOT names_old)"""
