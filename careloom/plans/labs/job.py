@@ -2,6 +2,7 @@
 
 A run publishes its procedures, charges, flags, stamps, quarantine and log in one step. A test is
 therefore stamped exactly if its lines are stored, and the stamps keep it from being billed again.
+They are stored under the test's service day, so a run costs its own day however long the history.
 """
 
 import dataclasses
@@ -16,6 +17,8 @@ from careloom.operators.reshape import stack
 from careloom.plans.labs import outputs
 from careloom.plans.labs.catalog import lab_catalog
 from careloom.plans.labs.lines import billing_lines, worklist
+from careloom.plans.labs.outputs import BY_SERVICE_DAY
+from careloom.plans.labs.runs import BillingRun
 from careloom.plans.labs.settings import LabSettings
 from careloom.plans.masters import MASTER_TABLES
 from careloom.session import run_together
@@ -45,28 +48,30 @@ def catch_up(
     if not offsets:
         raise ValueError(f"the first offset lies after the last, {settings.day_offset}")
     chart.require("lab_order_tests", "patient_encounter", "person", *MASTER_TABLES)
-    runs = [dataclasses.replace(settings, day_offset=offset) for offset in offsets]
-    stamps = warehouse.read_if_held(outputs.STAMPS)
-    find_work = partial(worklist, chart, settings, runs[0].service_date, stamps)
+    daily = [dataclasses.replace(settings, day_offset=offset) for offset in offsets]
+    stamps = warehouse.read_if_held(outputs.STAMPS, *(str(day.service_date) for day in daily))
+    find_work = partial(worklist, chart, settings, daily[0].service_date, stamps)
     work, catalog = run_together(chart.spark, [find_work, partial(lab_catalog, chart, settings)])
     lines = materialize(billing_lines(work, chart, settings, catalog), "lines")
-    for run in runs:
-        of_day = lines.where(F.col("service_date") == day_literal(run.service_date))
-        warehouse.publish(*billing_changes(of_day, warehouse, run))
+    for day in daily:
+        of_day = lines.where(F.col("service_date") == day_literal(day.service_date))
+        run = BillingRun.next_in(warehouse, day)
+        warehouse.publish(run.record(chart.spark), *billing_changes(of_day, warehouse, run))
     return lines
 
 
-def billing_changes(lines: DataFrame, warehouse: Warehouse, settings: LabSettings) -> list[Change]:
+def billing_changes(lines: DataFrame, warehouse: Warehouse, run: BillingRun) -> list[Change]:
     """All outputs of one day's stored lines. A run without any only creates missing tables."""
-    changes = []
+    lines, settings, changes = lines.withColumn("run_nbr", F.lit(run.number)), run.settings, []
+    append_to_day = partial(append, layout=BY_SERVICE_DAY)
     if settings.dry_run or settings.logging:
-        changes.append(append(outputs.AUDIT_LOG, outputs.audit_log(lines, settings)))
+        changes.append(append_to_day(outputs.AUDIT_LOG, outputs.audit_log(lines, settings)))
     if not settings.dry_run:
         changes += [
-            append(outputs.PROCEDURES, outputs.procedures(lines, settings)),
-            append(outputs.PENDING_CHARGES, outputs.pending_charges(lines, settings)),
+            append_to_day(outputs.PROCEDURES, outputs.procedures(lines, settings)),
+            append_to_day(outputs.PENDING_CHARGES, outputs.pending_charges(lines, settings)),
             append(outputs.ENCOUNTER_FLAGS, outputs.encounter_flags(lines)),
-            append(outputs.STAMPS, outputs.stamps(lines)),
+            append_to_day(outputs.STAMPS, outputs.stamps(lines)),
             _quarantine_change(lines, warehouse, settings),
         ]
     tables_exist = all(warehouse.holds(change.table) for change in changes)
@@ -86,12 +91,12 @@ def stored_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def run_ledger(warehouse: Warehouse) -> DataFrame:
-    """What each run, known by its ``run_time``, stored for each line.
+    """What each run, known by its ``run_nbr``, stored for each line.
 
     ``error_code`` is null unless the run logged the line, ``practice_id`` is null unless it posted
     a procedure, and ``charged`` tells whether it stored a pending charge.
     """
-    key = ("run_time", *outputs.LINE_KEY)
+    key = ("run_nbr", *outputs.LINE_KEY, "run_time")
     facts = ("service_date", "service_item_id", "amount", "error", "error_code", "practice_id")
     logged = (
         warehouse.read(outputs.AUDIT_LOG)
@@ -114,7 +119,7 @@ def billed_chart(chart: Chart, warehouse: Warehouse) -> Chart:
     jobs see them without any table being rewritten. Applying it twice changes nothing more.
     """
     flags = warehouse.read(outputs.ENCOUNTER_FLAGS).select("enc_id", "billable_ind").distinct()
-    stamps = warehouse.read(outputs.STAMPS)
+    stamps = warehouse.read(outputs.STAMPS).drop("service_date")
     posted = outputs.as_chart_rows(warehouse.read(outputs.PROCEDURES))
 
     def open_table(name: str) -> DataFrame:
@@ -141,7 +146,6 @@ def _quarantine_change(lines: DataFrame, warehouse: Warehouse, settings: LabSett
     """Keep only the latest attempt of each test, so that one that now passes leaves the table."""
     day = settings.service_date.isoformat()
     failed = outputs.failures(lines)
-    if warehouse.holds(outputs.QUARANTINE, day):
-        untried = warehouse.read(outputs.QUARANTINE, day).join(lines, "order_test_id", "left_anti")
-        failed = failed.unionByName(untried)
-    return replace(outputs.QUARANTINE, failed, day)
+    for earlier in warehouse.read_if_held(outputs.QUARANTINE, day):
+        failed = failed.unionByName(earlier.join(lines, "order_test_id", "left_anti"))
+    return replace(outputs.QUARANTINE, failed, day, BY_SERVICE_DAY)

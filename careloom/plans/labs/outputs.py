@@ -1,14 +1,16 @@
-"""The tables that lab billing writes, each a projection of the billing lines."""
+"""The tables that lab billing writes, each a projection of a numbered run's billing lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions.days import time_literal
+from careloom.functions.codes import ZERO_GUID
+from careloom.functions.days import day_text, time_literal
 from careloom.functions.numbers import MONEY_TOTAL
 from careloom.plans.labs.catalog import TEST_KIND
 from careloom.plans.labs.lines import DX_SLOTS
 from careloom.plans.labs.settings import LabSettings
-from careloom.plans.masters import PRACTICE_ID, SYSTEM_USER
+from careloom.plans.masters import ENTERPRISE_ID, PRACTICE_ID, SOURCE_PRODUCT_ID, SYSTEM_USER
+from careloom.sources.layout import Layout
 from careloom.sources.schemas import PROCEDURE_SLOTS, SCHEMAS
 
 PROCEDURES = "lab_procedures"
@@ -18,6 +20,9 @@ STAMPS = "lab_test_stamps"
 QUARANTINE = "lab_quarantine"
 AUDIT_LOG = "lab_audit_log"
 
+# How all of them but the flags are stored, so that a run reads and rewrites only its own day.
+BY_SERVICE_DAY = Layout(partition_by="service_date")
+
 # What the audit log says about a line without an error.
 DRY_RUN_NOTE = "TEST RUN: No attempt to insert patient procedure and/or pending charge."
 POSTED_NOTE = "Procedure posted."
@@ -49,10 +54,14 @@ def procedures(lines: DataFrame, settings: LabSettings) -> DataFrame:
         "place_of_service",
         F.lit(1).alias("units"),
         "amount",
+        F.nullif("primary_payer_id", F.lit(ZERO_GUID)).alias("payer_id"),
+        F.lit(ENTERPRISE_ID).alias("enterprise_id"),
         F.lit(PRACTICE_ID).alias("practice_id"),
+        F.lit(SOURCE_PRODUCT_ID).alias("source_product_id"),
         F.lit(settings.rules.price_library).alias("service_item_lib_id"),
         F.lit(SYSTEM_USER).alias("created_by"),
         time_literal(settings.run_time).alias("create_timestamp"),
+        "run_nbr",
     )
 
 
@@ -60,8 +69,8 @@ def as_chart_rows(posted: DataFrame) -> DataFrame:
     """Posted procedures in the shape of the ``patient_procedure`` table."""
     slots = dict.fromkeys(PROCEDURE_SLOTS, F.lit(""))
     slots |= dict(zip(PROCEDURE_SLOTS, map(F.col, DX_SLOTS)))
-    day_text = F.replace(F.col("service_date").cast("string"), F.lit("-"), F.lit(""))
-    charted = posted.withColumns(slots | {"service_date": day_text, "delete_ind": F.lit("N")})
+    day = day_text(F.col("service_date"))
+    charted = posted.withColumns(slots | {"service_date": day, "delete_ind": F.lit("N")})
     return charted.select(*SCHEMAS["patient_procedure"].names)
 
 
@@ -75,6 +84,7 @@ def pending_charges(lines: DataFrame, settings: LabSettings) -> DataFrame:
         time_literal(settings.run_time).alias("create_timestamp"),
         F.lit(SYSTEM_USER).alias("modified_by"),
         time_literal(settings.run_time).alias("modify_timestamp"),
+        "service_date",
     )
 
 
@@ -92,9 +102,9 @@ def encounter_flags(lines: DataFrame) -> DataFrame:
 
 
 def stamps(lines: DataFrame) -> DataFrame:
-    """The ``charge_id`` that marks each error-free test as processed."""
+    """The ``charge_id`` that marks each error-free test as processed, and the test's day."""
     first_lines = lines.where(F.col("error").isNull() & (F.col("line_nbr") == 1))
-    return first_lines.select("order_test_id", "charge_id")
+    return first_lines.select("order_test_id", "charge_id", "service_date")
 
 
 def failures(lines: DataFrame) -> DataFrame:
@@ -134,4 +144,5 @@ def audit_log(lines: DataFrame, settings: LabSettings) -> DataFrame:
         "charge_id",
         time_literal(settings.run_time).alias("run_time"),
         F.lit(RESULT_CODE).alias("error_code"),
+        "run_nbr",
     )

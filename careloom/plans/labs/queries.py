@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label
 from careloom.plans.extract import NOW
-from careloom.plans.labs import catalog, job, lines, outputs, reports
+from careloom.plans.labs import catalog, claims, job, lines, outputs, reports
 from careloom.plans.labs.outputs import LINE_KEY
 from careloom.plans.labs.settings import LabSettings
 from careloom.sources.chart import Chart
@@ -41,25 +41,34 @@ def lab_procedure_posting(spark: SparkSession, folder: str) -> DataFrame:
     """Bill today's tests, and return the priced and coded procedures added to the chart."""
     _, warehouse = _bill(spark, folder, STANDARD)
     posted = warehouse.read(outputs.PROCEDURES)
-    return posted.drop("practice_id", "service_item_lib_id", "created_by", "create_timestamp")
+    bookkeeping = ("service_item_lib_id", "created_by", "create_timestamp", "run_nbr")
+    return posted.drop("payer_id", *claims.SENDER, *bookkeeping)
 
 
 def lab_pending_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Bill today's tests, and return the pending charges handed to the billing system."""
     _, warehouse = _bill(spark, folder, STANDARD)
-    return warehouse.read(outputs.PENDING_CHARGES)
+    return warehouse.read(outputs.PENDING_CHARGES).drop("service_date")
+
+
+def lab_claim_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Bill today's tests, export their charges as claim documents, and read the lines back."""
+    _, warehouse = _bill(spark, folder, STANDARD)
+    written = claims.export_claims(warehouse, STANDARD.service_date)
+    return claims.claim_lines(claims.read_claims(spark, written))
 
 
 def lab_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Bill today's tests, and return the audit log with the ids that each line was given."""
     _, warehouse = _bill(spark, folder, STANDARD)
-    return warehouse.read(outputs.AUDIT_LOG)
+    return warehouse.read(outputs.AUDIT_LOG).drop("run_nbr")
 
 
 def lab_dry_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse yesterday's billing at one location, writing nothing but the audit log."""
     _, warehouse = _bill(spark, folder, REHEARSAL)
-    return warehouse.read(outputs.AUDIT_LOG).drop("uniq_id", "charge_id", "run_time", "error_code")
+    logged = warehouse.read(outputs.AUDIT_LOG)
+    return logged.drop("uniq_id", "charge_id", "run_time", "error_code", "run_nbr")
 
 
 def lab_encounter_billable_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,6 +116,34 @@ LAB_PENDING_CHARGES = f"""
            1 AS modified_by, {t.NOW} AS modify_timestamp
     FROM {_TODAYS_LINES} WHERE charged"""
 
+LAB_CLAIM_EXPORT = f"""
+    WITH lines AS (
+        SELECT *, (row_number() OVER (claim ORDER BY order_test_id, line_nbr))::INT AS claim_line,
+               (sum(amount) OVER claim)::DECIMAL(29, 2) AS claim_amount
+        FROM {_TODAYS_LINES} WHERE charged WINDOW claim AS (PARTITION BY enc_id, person_id)),
+    uses AS (
+        SELECT enc_id, person_id, claim_line, dx, min(slot) AS slot
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS slot,
+                     unnest([dx_code_1, dx_code_2, dx_code_3, dx_code_4]) AS dx FROM lines)
+        WHERE dx IS NOT NULL GROUP BY ALL),
+    places AS (
+        SELECT enc_id, person_id, dx, row_number() OVER (
+                   PARTITION BY enc_id, person_id ORDER BY min(claim_line * 4 + slot)) AS place
+        FROM uses GROUP BY 1, 2, 3),
+    pointed AS (
+        SELECT enc_id, person_id, claim_line, string_agg(place, '|' ORDER BY slot) AS pointers
+        FROM uses JOIN places USING (enc_id, person_id, dx) GROUP BY ALL),
+    listed AS (
+        SELECT enc_id, person_id, string_agg(dx, '|' ORDER BY place) AS codes
+        FROM places GROUP BY ALL)
+    SELECT order_test_id, line_nbr, enc_id, person_id,
+           nullif(primary_payer_id, '00000000-0000-0000-0000-000000000000') AS payer_id,
+           claim_line, service AS service_item_id, amount, coalesce(pointers, '') AS pointers,
+           coalesce(codes, '') AS claim_diagnoses, claim_amount, '00001' AS enterprise_id,
+           '0001' AS practice_id, 'EHR' AS source_product_id
+    FROM lines LEFT JOIN pointed USING (enc_id, person_id, claim_line)
+    LEFT JOIN listed USING (enc_id, person_id)"""
+
 
 def _log_columns(note: str) -> str:
     return f"""

@@ -14,8 +14,10 @@ from careloom.sources.chart import Chart
 
 MASTER_TABLES = ("service_item_mstr", "mstr_lists", "code_tables")
 
-# The practice and the user number that automatic changes are recorded under.
+# The enterprise, practice, product and user number that automatic changes are recorded under.
+ENTERPRISE_ID = "00001"
 PRACTICE_ID = "0001"
+SOURCE_PRODUCT_ID = "EHR"
 SYSTEM_USER = 1
 
 # The price library in use.

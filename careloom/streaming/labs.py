@@ -1,12 +1,20 @@
-"""Billing lab tests as they arrive."""
+"""Billing lab tests as they arrive.
+
+The state is kept by service day. A run reads the stamps and the waiting tests of its own day, and
+rewrites the latter once, when it begins. Its batches only append.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from careloom.operators.reshape import stack
+from careloom.functions.codes import holds
+from careloom.functions.days import day_literal, day_of
 from careloom.plans.labs import outputs
 from careloom.plans.labs.catalog import lab_catalog
 from careloom.plans.labs.job import billing_changes
 from careloom.plans.labs.lines import billing_lines, is_collected, is_unprocessed, worklist
+from careloom.plans.labs.outputs import BY_SERVICE_DAY
+from careloom.plans.labs.runs import BillingRun
 from careloom.plans.labs.settings import LabSettings
 from careloom.sources.chart import Chart
 from careloom.sources.scratch import materialize
@@ -14,6 +22,8 @@ from careloom.sources.warehouse import Change, Warehouse, append, replace
 from careloom.streaming.runner import drain
 
 WAITING = "lab_waiting_tests"
+
+# The tests that the latest run has tried and left unstamped.
 TRIED = "lab_tried_tests"
 
 
@@ -23,29 +33,53 @@ def bill_arriving_tests(
     """Put the waiting and then the arriving tests of the settings' day through lab billing.
 
     A test that a run does not stamp, because it is of another day or location, was rehearsed or
-    failed, waits for a later run. A call with the same settings and run time resumes its run, which
-    tries each test once however often it arrives.
+    failed, waits for a later run. A call with the settings and run time of the one before it
+    resumes that run, which tries each test once however often it arrives.
     """
-    catalog, run = lab_catalog(chart, settings), settings.run_name
+    catalog, day = lab_catalog(chart, settings), str(settings.service_date)
+    run = BillingRun.next_in(warehouse, settings, streamed=True)
 
-    def bill(queue: DataFrame) -> tuple[list[Change], DataFrame]:
-        """The changes for some tests, and those of them that go on waiting."""
-        stamps = warehouse.read_if_held(outputs.STAMPS)
-        tried = [warehouse.read(TRIED, run)] if warehouse.holds(TRIED, run) else []
-        work = worklist(chart.with_tables(lab_order_tests=queue), settings, done=stamps + tried)
+    def bill(queue: DataFrame, *tried: DataFrame) -> tuple[list[Change], DataFrame, DataFrame]:
+        """The changes for some tests of the day, those tried in vain, and those left waiting."""
+        stamps = warehouse.read_if_held(outputs.STAMPS, day)
+        queue = materialize(_without(queue.distinct(), *stamps, *tried), "queue")
+        work = worklist(chart.with_tables(lab_order_tests=queue), settings)
         lines = materialize(billing_lines(work, chart, settings, catalog), "lines")
         unstamped = lines if settings.dry_run else outputs.failures(lines)
-        for stamped in stamps + ([] if settings.dry_run else [outputs.stamps(lines)]):
-            queue = queue.join(stamped, "order_test_id", "left_anti")
-        tried.append(unstamped.where("line_nbr = 1").select("order_test_id"))
-        changes = billing_changes(lines, warehouse, settings)
-        return [*changes, replace(TRIED, stack(tried), run)], queue
+        in_vain = unstamped.where(F.col("line_nbr") == 1).select("order_test_id")
+        waiting = queue if settings.dry_run else _without(queue, outputs.stamps(lines))
+        return billing_changes(lines, warehouse, run), in_vain, waiting
+
+    def opening_changes() -> list[Change]:
+        if not warehouse.holds(WAITING, day):
+            return [replace(TRIED, tried.limit(0)) for tried in warehouse.read_if_held(TRIED)]
+        changes, in_vain, waiting = bill(warehouse.read(WAITING, day))
+        return [*changes, replace(TRIED, in_vain), replace(WAITING, waiting, day, BY_SERVICE_DAY)]
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        changes, waiting = bill(batch)
-        return [*changes, append(WAITING, waiting)]
+        is_due = holds(F.col("service_date") == day_literal(settings.service_date))
+        changes, in_vain, waiting = bill(batch.where(is_due), *warehouse.read_if_held(TRIED))
+        waiting = waiting.unionByName(batch.where(~is_due).distinct())
+        return [*changes, append(TRIED, in_vain), append(WAITING, waiting, layout=BY_SERVICE_DAY)]
+
+    if not run.is_recorded_in(warehouse):
+        warehouse.publish(run.record(chart.spark), *opening_changes())
+    arriving = tests.where(is_unprocessed() & is_collected())
+    dated = arriving.withColumn("service_date", day_of("enc_timestamp"))
+    drain(dated, warehouse, "lab_billing", changes_for)
+
+
+def still_waiting(warehouse: Warehouse) -> DataFrame:
+    """Each test that has arrived and has no stamp yet, once.
+
+    The stored table can also hold late copies of stamped tests, until their day is run again.
+    """
+    days = warehouse.parts(WAITING)
+    stamps = warehouse.read_if_held(outputs.STAMPS, *days) if days else []
+    return _without(warehouse.read(WAITING).distinct(), *stamps)
+
 
-    if warehouse.holds(WAITING) and not warehouse.holds(TRIED, run):
-        changes, waiting = bill(warehouse.read(WAITING))
-        warehouse.publish(*changes, replace(WAITING, waiting))
-    drain(tests.where(is_unprocessed() & is_collected()), warehouse, "lab_billing", changes_for)
+def _without(tests: DataFrame, *others: DataFrame) -> DataFrame:
+    for other in others:
+        tests = tests.join(other, "order_test_id", "left_anti")
+    return tests

@@ -9,17 +9,14 @@ from careloom.operators.changes import on_days_of
 from careloom.plans.standard import standard_runs
 from careloom.sources.scratch import materialize
 from tests.comparing import data_folder
-from tests.planning import all_plans, explain
+from tests.planning import all_plans, as_if_large, explain
 
 RUNS = standard_runs()
 
 
 @pytest.fixture(scope="module")
 def plan_of(spark):
-    """Plans as on a large extract, where only the master tables are small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
-    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    session = as_if_large(spark)
     return cache(lambda name: all_plans(lambda: RUNS[name](session, data_folder("sf0.1"))))
 
 
@@ -27,6 +24,16 @@ def scans_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}." in line]
 
 
+def step_above(step: str, plan: str) -> str:
+    """The line of the step that reads from another: the nearest one before it that is less deep."""
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    earlier = reversed(plan.partition(step)[0].splitlines())
+    return next(line for line in earlier if depth(line) < depth(step))
+
+
 def scan_of(plan: str, table: str) -> str:
     [scan] = scans_of(plan, table)
     return scan
@@ -41,6 +48,8 @@ def scan_of(plan: str, table: str) -> str:
         "panel_candidates",
         "depression_remission_measure",
         "visit_charge_capture",
+        "visit_payer_correction",
+        "lab_claim_export",
         "measure_monthly_backfill",
         "positive_screening_time_to_care",
         "eligibility_funnel",
@@ -53,7 +62,9 @@ def scan_of(plan: str, table: str) -> str:
     ],
 )
 def test_no_nested_loop_single_task_or_python(plan_of, name):
-    assert not re.findall("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan_of(name))
+    """Only the parts of a Bloom filter, which have a fixed size, may meet in one task."""
+    one_task = r"SinglePartition(?!.*\n.*partial_bloom_filter_agg)"
+    assert not re.findall(f"Cartesian|NestedLoop|{one_task}|Python|Pandas", plan_of(name))
 
 
 @pytest.mark.parametrize(
@@ -72,7 +83,7 @@ def test_row_by_row_jobs_do_not_shuffle(plan_of, name):
 
 @pytest.mark.parametrize("name", ["measure_exclusions", "screening_results", "panel_last_visit"])
 def test_rows_are_aggregated_before_every_shuffle_by_patient(plan_of, name):
-    shuffles = r"Exchange hashpartitioning\(person_id.*\n(?:.*- Project .*\n)?(.*)"
+    shuffles = r"Exchange hashpartitioning\(person_id.*\n(?:.*- (?:Project|Filter) .*\n)*(.*)"
     inputs = re.findall(shuffles, plan_of(name))
     assert inputs and all("Aggregate" in line or "careloom-cohort" in line for line in inputs)
 
@@ -87,11 +98,27 @@ def test_the_measure_reads_encounters_twice_at_most(plan_of, name):
     assert len(scans_of(plan_of(name), "patient_encounter")) == 2
 
 
-@pytest.mark.parametrize("name", ["screening_measure", "safety_net_eligibility", "panel_transfer"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "screening_measure",
+        "measure_monthly_backfill",
+        "depression_remission_measure",
+        "safety_net_eligibility",
+        "panel_transfer",
+        "visit_payer_correction",
+    ],
+)
 def test_services_are_limited_to_the_jobs_patients_at_the_scan(plan_of, name):
     plan = plan_of(name)
     scans = scans_of(plan, "charges") + scans_of(plan, "patient_procedure")
-    assert scans and all("bloom_filter" in plan.split(scan)[0].splitlines()[-1] for scan in scans)
+    assert scans and all("might_contain" in step_above(scan, plan) for scan in scans)
+    assert "bloom_filter_agg" in plan and not re.findall("LocalTableScan|ExistingRDD", plan)
+
+
+def test_change_counts_take_no_second_look_at_any_table(plan_of):
+    plan = plan_of("panel_change_counts")
+    assert plan.count("CollectMetrics") == 2 and len(scans_of(plan, "person")) == 1
 
 
 @pytest.mark.parametrize("name", ["lab_charge_generation", "panel_transfer"])

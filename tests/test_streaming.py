@@ -44,7 +44,8 @@ class DyingAfterPublishing(Warehouse):
 
     def publish(self, *changes, batches=None):
         super().publish(*changes, batches=batches)
-        raise Stopped
+        if batches:
+            raise Stopped
 
 
 def run_with_a_replay(job, warehouse: Warehouse) -> Warehouse:
