@@ -13,6 +13,7 @@ from careloom import Chart, Warehouse, build_session
 from careloom.functions.tags import TaggedField
 from careloom.operators.rates import rate_by_group, with_rate
 from careloom.plans.billing.loading import load_charge_files
+from careloom.plans.coverage.correction import correct_payers
 from careloom.plans.diagnoses.tables import update_registry
 from careloom.plans.eligibility.reports import outreach_report
 from careloom.plans.eligibility.settings import (
@@ -22,6 +23,7 @@ from careloom.plans.eligibility.settings import (
 )
 from careloom.plans.identity.merging import merge_patient_records
 from careloom.plans.labs import job as labs
+from careloom.plans.labs.claims import export_claims
 from careloom.plans.labs.settings import LabSettings
 from careloom.plans.measure.job import run_screening_measure
 from careloom.plans.measure.remission import run_remission_measure
@@ -30,6 +32,7 @@ from careloom.plans.medications.supply import with_days_supply
 from careloom.plans.notes.fields import with_tagged_fields
 from careloom.plans.panels.job import require_listed_as_provider, run_panel_transfer
 from careloom.plans.panels.settings import TransferSettings
+from careloom.plans.quality.preparing import ChartLayout, control_totals, prepare_chart
 from careloom.plans.standard import standard_runs
 from careloom.sources.delimited import write_delimited
 from careloom.sources.warehouse import ConcurrentRunError
@@ -60,6 +63,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"careloom: {error}") from error
 
 
+def _prepare(spark: SparkSession, options: Namespace) -> None:
+    """Clean, type and store the event tables, for other commands to read with --prepared."""
+    if (options.period is None) != (options.buckets is None):
+        raise ValueError("give both --period and --buckets, or neither")
+    warehouse = _warehouse(spark, options)
+    layout = options.period and ChartLayout(options.period, options.buckets)
+    prepare_chart(_chart(spark, options), warehouse, layout)
+    control_totals(warehouse).groupBy("table_name").sum("stored_rows", "source_rows").show()
+
+
 def _measure(spark: SparkSession, options: Namespace) -> None:
     """Compute the depression screening measure and file it in the detail table."""
     settings = MeasureSettings(
@@ -111,11 +124,24 @@ def _lab_ledger(spark: SparkSession, options: Namespace) -> None:
     _write(labs.run_ledger(_warehouse(spark, options)), options)
 
 
+def _lab_claims(spark: SparkSession, options: Namespace) -> None:
+    """Export a day's pending lab charges as claims, and list the folders to hand over."""
+    print(*export_claims(_warehouse(spark, options), options.service_day), sep="\n")
+
+
+def _correct_payers(spark: SparkSession, options: Namespace) -> None:
+    """Correct each visit's payer from the insurance in force, and queue it for rebilling."""
+    chart, warehouse = _chart(spark, options), _warehouse(spark, options)
+    current = chart if options.fresh_source else chart.updated_from(warehouse)
+    correct_payers(current, warehouse, options.run_time).groupBy("finding").count().show()
+
+
 def _merge_patients(spark: SparkSession, options: Namespace) -> None:
     """Fold duplicate person records into one chart, and move their rows to it."""
     chart, warehouse = _chart(spark, options), _warehouse(spark, options)
     current = chart if options.fresh_source else chart.updated_from(warehouse)
-    merge_patient_records(current, warehouse)
+    for table, rows in merge_patient_records(current, warehouse).items():
+        print(f"{table}: {rows} rows moved")
 
 
 def _panel_transfer(spark: SparkSession, options: Namespace) -> None:
@@ -205,9 +231,9 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 
 def _chart(spark: SparkSession, options: Namespace) -> Chart:
-    if options.database:
-        return Chart.from_catalog(spark, options.database)
-    return Chart.from_folder(spark, options.source)
+    opened = Chart.from_catalog if options.database else Chart.from_folder
+    chart = opened(spark, options.database or options.source)
+    return chart.prepared_in(Warehouse(spark, options.prepared)) if options.prepared else chart
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -238,6 +264,7 @@ def _parser() -> ArgumentParser:
     tables = source.add_mutually_exclusive_group(required=True)
     tables.add_argument("--source", help="folder with one <table>.parquet per source table")
     tables.add_argument("--database", help="catalog database that holds the source tables")
+    source.add_argument("--prepared", help="warehouse with the event tables that prepare stored")
     stored.add_argument("--warehouse", required=True, help="folder of the output tables")
     timed.add_argument("--run-time", required=True, help="the time that counts as now", **_TIME)
     output.add_argument("--output", required=True, help="a folder that does not exist yet")
@@ -259,6 +286,10 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=run)
         return added
 
+    option = command("prepare", _prepare, source, stored).add_argument
+    option("--period", choices=("day", "month", "year"), help="default: chosen by size")
+    option("--buckets", type=int, help="files in each period; default: chosen by size")
+
     option = command("measure", _measure, source, stored, timed).add_argument
     option("--period-start", required=True, **_DAY)
     option("--report-year", type=int, help="default: the year of the period start")
@@ -279,8 +310,12 @@ def _parser() -> ArgumentParser:
     option = command("lab-billing", _lab_billing, source, stored, timed, lab).add_argument
     option("--catch-up-from", type=int, metavar="OFFSET", help="bill every day from this one on")
 
+    option = command("lab-claims", _lab_claims, stored).add_argument
+    option("--service-day", required=True, **_DAY)
+
     command("lab-merge", _lab_merge, source, stored)
     command("lab-ledger", _lab_ledger, stored, output)
+    command("correct-payers", _correct_payers, source, stored, timed, rewriting)
     command("merge-patients", _merge_patients, source, stored, rewriting)
 
     transfer = command("panel-transfer", _panel_transfer, source, stored, timed, rewriting)

@@ -101,3 +101,13 @@ def test_standard_run_by_name_never_overwrites(run, spark, tmp_path):
     assert "days_supply" in spark.read.parquet(f"{tmp_path}/output").columns
     with pytest.raises(SystemExit, match="already exists"):
         run("days-supply SOURCE OUTPUT")
+
+
+def test_billing_claims_and_payers_from_a_prepared_chart(run, warehouse, tmp_path, capsys):
+    run("prepare SOURCE --period year --buckets 1 --warehouse", f"{tmp_path}/prepared")
+    assert "lab_order_tests" in capsys.readouterr().out
+    run("lab-billing SOURCE WAREHOUSE NOW --prepared", f"{tmp_path}/prepared")
+    run("correct-payers SOURCE WAREHOUSE NOW --prepared", f"{tmp_path}/prepared")
+    assert "coverage_found" in capsys.readouterr().out
+    run("lab-claims WAREHOUSE --service-day 2018-01-15")
+    assert capsys.readouterr().out.split() == reopened(warehouse).folders("lab_claims")
