@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.llm.phrase_counts import CountingLimits, count_phrases
-from careloom.operators.picking import top_per_key
+from careloom.operators.ordering import with_position_in_group
 from careloom.operators.skew import salted_join
-from careloom.session import session_defaults
 from careloom.sources.scratch import materialize, temporary_table
 
 # The score of a phrase whose parts never occur apart.
@@ -25,21 +24,20 @@ def mine_collocations(
 ) -> DataFrame:
     """Give the ``top`` of ``score_phrases`` for each ``lang``, with ``rank`` and its words ``n``.
 
-    Phrases rank by score, then by count, then by their bytes, so there are no ties. A null text is
-    empty and a null ``lang`` is ``und``. Texts count whole, however long, and repeated rows count
-    again. Other columns are ignored, and an empty table gives no rows.
+    Phrases rank by score, then by count, then by their bytes, so there are no ties. They are sorted
+    in ranges, so no task gets a whole language.
+
+    A null text is empty and a null ``lang`` is ``und``. Texts count whole, however long, and
+    repeated rows count again. Other columns are ignored, and an empty table gives no rows.
     """
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    # Without this, Spark applies only limits of up to a thousand before it gathers a language.
-    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}
-    with (
-        temporary_table(count_phrases(docs, max_words, min_count, limits), "phrases") as counts,
-        session_defaults(docs.sparkSession, early_limit),
-    ):
+    with temporary_table(count_phrases(docs, max_words, min_count, limits), "phrases") as counts:
         sizes = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
-        best = top_per_key(score_phrases(counts, contained_percent), ["lang"], order, top)
+        ranked = with_position_in_group(score_phrases(counts, contained_percent), ["lang"], order)
+        best = ranked.withColumnRenamed("position", "rank").where(F.col("rank") <= top)
+        sized = salted_join(best, sizes, ["lang"], "phrase")
         columns = ("lang", "rank", "phrase", "a", "l", "r", "n", "score")
-        return materialize(best.join(sizes, "lang").select(*columns), "collocations")
+        return materialize(sized.select(*columns), "collocations")
 
 
 def score_phrases(counts: DataFrame, contained_percent: int = 50) -> DataFrame:

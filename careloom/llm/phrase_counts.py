@@ -8,7 +8,7 @@ A path's first word carries its language, so the trie needs no level for that.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from careloom.llm.arrays import from_binaries, offsets_of, slices_within, to_binaries
 from careloom.llm.hat_trie import Paths, Trie
-from careloom.llm.sorted_runs import RUN_COLUMNS, merge_runs, prefix_hashes, read_runs, write_runs
+from careloom.llm.sorted_runs import RUN_COLUMNS, Vocabulary, merge_runs, read_runs, write_runs
 from careloom.llm.texts import number_values, text_or_empty, text_slices
 
 UNKNOWN_LANGUAGE = "und"
@@ -47,7 +47,7 @@ class CountingLimits:
     Attributes:
         burst_size: The most paths in one container of a trie.
         trie_paths: A task spills half of its trie when that holds more paths.
-        trie_bytes: It spills all, and numbers words anew, when its distinct words are this long.
+        trie_bytes: It spills all, and numbers words anew, when its distinct words take more.
         partition_bytes: There is a prefix partition for so many bytes of text.
         merge_bytes: The most bytes of words merged at once. A larger partition is merged in parts,
             whose counts Spark adds up.
@@ -106,36 +106,22 @@ def prefix_runs(texts: DataFrame, max_words: int, limits: CountingLimits) -> Dat
     return texts.mapInArrow(spill, RUN_COLUMNS).repartition(tasks, "partition")
 
 
-class _Vocabulary:
-    """The ids that one task gives to words as it meets them. The empty word, 0, pads paths."""
-
-    def __init__(self) -> None:
-        self.ids, self.n_bytes = {b"": 0}, 0
-
-    def number(self, words: Iterable[bytes]) -> np.ndarray:
-        """The ids of some distinct words."""
-        ids, words = self.ids, list(words)
-        new = [word for word in words if word not in ids]
-        ids.update(zip(new, range(len(ids), len(ids) + len(new))))
-        self.n_bytes += sum(map(len, new))
-        return np.fromiter(map(ids.__getitem__, words), np.int32, len(words))
-
-    def paths_in(self, rows: pa.RecordBatch, max_words: int) -> Paths:
-        """A path from every word of some texts, as long as its phrase goes on."""
-        words, owners, pieces = _split(rows["text"])
-        numbers, distinct = number_values(words)
-        languages, names = number_values(rows["lang"].cast(pa.binary()))
-        lead_numbers, leads = number_values(pa.array(languages[owners].astype(int) << 32 | numbers))
-        leads = leads.to_numpy()
-        marked = pc.binary_join_element_wise(
-            distinct.take(leads & 0xFFFFFFFF), names.take(leads >> 32), _LANGUAGE_MARK
-        )
-        ids = np.zeros((max_words, len(words)), np.int32)
-        ids[0] = self.number(marked.to_numpy(zero_copy_only=False))[lead_numbers]
-        plain = self.number(distinct.to_numpy(zero_copy_only=False))[numbers]
-        for depth in range(1, max_words):
-            ids[depth, :-depth] = plain[depth:] * (pieces[depth:] == pieces[:-depth])
-        return Paths(ids, np.ones(len(words), np.int64))
+def _paths_in(rows: pa.RecordBatch, max_words: int, vocabulary: Vocabulary) -> Paths:
+    """A path from every word of some texts, as long as its phrase goes on."""
+    words, owners, pieces = _split(rows["text"])
+    numbers, distinct = number_values(words)
+    languages, names = number_values(rows["lang"].cast(pa.binary()))
+    lead_numbers, leads = number_values(pa.array(languages[owners].astype(int) << 32 | numbers))
+    leads = leads.to_numpy()
+    marked = pc.binary_join_element_wise(
+        distinct.take(leads & 0xFFFFFFFF), names.take(leads >> 32), _LANGUAGE_MARK
+    )
+    known = vocabulary.number(pa.concat_arrays([distinct, marked]))
+    ids, plain = np.zeros((max_words, len(words)), np.int32), known[numbers]
+    ids[0] = known[len(distinct) :][lead_numbers]
+    for depth in range(1, max_words):
+        ids[depth, :-depth] = plain[depth:] * (pieces[depth:] == pieces[:-depth])
+    return Paths(ids, np.ones(len(words), np.int64))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -168,14 +154,13 @@ def _hot_prefixes(sample: DataFrame, max_words: int, share: float) -> pa.Array:
 
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sliced(batches):
-            vocabulary = _Vocabulary()
-            ids, _ = vocabulary.paths_in(rows, max_words)
-            for length, hashes in enumerate(prefix_hashes(ids[:-1], list(vocabulary.ids)), 1):
+            vocabulary = Vocabulary()
+            ids, _ = _paths_in(rows, max_words, vocabulary)
+            for hashes in vocabulary.prefix_hashes(ids[:-1]):
                 prefixes, counts = np.unique(hashes, return_counts=True)
-                lengths = np.full(len(counts), length)
-                yield pa.record_batch({"prefix": prefixes, "length": lengths, "count": counts})
+                yield pa.record_batch({"prefix": prefixes, "count": counts})
 
-    counted = sample.mapInArrow(count_prefixes, "prefix bigint, length bigint, count bigint")
+    counted = sample.mapInArrow(count_prefixes, "prefix bigint, count bigint")
     prefixes = counted.groupBy("prefix").agg(F.sum("count").alias("count"))
     paths = prefixes.agg(F.sum("count") / max(max_words - 1, 1)).scalar()
     hot = prefixes.where(F.col("count") >= share * paths).select("prefix").toArrow()
@@ -189,22 +174,23 @@ def _spilled_runs(
     partitions: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    vocabulary, trie = _Vocabulary(), Trie(max_words, limits.burst_size)
+    vocabulary, trie = Vocabulary(), Trie(max_words, limits.burst_size)
 
-    def spill(keep: int) -> pa.RecordBatch:
-        return write_runs(trie.evict(keep), list(vocabulary.ids), hot, partitions)
+    def spill_beyond(size: int) -> Iterator[pa.RecordBatch]:
+        while trie.size > size:
+            evicted = trie.evict(keep=max(trie.size - limits.trie_paths // 2 - 1, 0))
+            yield write_runs(evicted, vocabulary, hot, partitions)
 
     for rows in _sliced(batches):
-        ids, counts = vocabulary.paths_in(rows, max_words)
+        ids, counts = _paths_in(rows, max_words, vocabulary)
         for start in range(0, len(counts), limits.trie_paths):
             part = slice(start, start + limits.trie_paths)
             trie.add(Paths(ids[:, part], counts[part]))
-            if trie.size > limits.trie_paths:
-                yield spill(keep=limits.trie_paths // 2)
-        if vocabulary.n_bytes > limits.trie_bytes:
-            yield spill(keep=0)
-            vocabulary, trie = _Vocabulary(), Trie(max_words, limits.burst_size)
-    yield spill(keep=0)
+            yield from spill_beyond(limits.trie_paths)
+        if vocabulary.words.nbytes > limits.trie_bytes:
+            yield from spill_beyond(0)
+            vocabulary, trie = Vocabulary(), Trie(max_words, limits.burst_size)
+    yield from spill_beyond(0)
 
 
 def _merge_partition(

@@ -153,8 +153,7 @@ def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank each language's 2,000 firmest phrases of two or three words."""
-    ranked = mine_collocations(read_table(spark, sf_dir, "documents"))
-    return ranked.withColumn("rank", F.col("rank").cast("bigint"))
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,21 +42,36 @@ class Runs(NamedTuple):
     spelling: pa.Array
 
 
-def prefix_hashes(ids: np.ndarray, words: list[bytes]) -> Iterator[np.ndarray]:
-    """For each length from 1, the hash of every path's prefix, on which all tasks agree."""
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes = np.zeros(ids.shape[1], np.uint64)
-    for row in ids:
-        hashes = mixed(hashes, word_hashes[row])
-        yield hashes.view(np.int64)
-
-
-def write_runs(paths: Paths, words: list[bytes], hot: pa.Array, partitions: int) -> pa.RecordBatch:
-    """Sort distinct paths into runs. ``words`` spells their ids, and ``hot`` has prefix hashes."""
-    width, spelling = len(paths.ids), pa.array(words, pa.large_binary())
+class Vocabulary:
+    """The ids that one task gives to words as it meets them. The empty word is 0."""
+
+    def __init__(self) -> None:
+        self.words, self._hashes = pa.array([b""]), np.zeros(1, np.uint64)
+
+    def number(self, words: pa.Array) -> np.ndarray:
+        """The ids of some words, of which the new ones are added."""
+        known = len(self.words)
+        ids, self.words = number_values(pa.concat_arrays([self.words, words]))
+        new = self.words[known:].to_numpy(zero_copy_only=False)
+        self._hashes = np.append(self._hashes, np.fromiter(map(xxh3_64_intdigest, new), np.uint64))
+        return ids[known:]
+
+    def prefix_hashes(self, ids: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length from 1, the hash of every path's prefix, on which all tasks agree."""
+        hashes = np.zeros(ids.shape[1], np.uint64)
+        for row in ids:
+            hashes = mixed(hashes, self._hashes[row])
+            yield hashes.view(np.int64)
+
+
+def write_runs(
+    paths: Paths, vocabulary: Vocabulary, hot: pa.Array, partitions: int
+) -> pa.RecordBatch:
+    """Sort distinct paths into runs. ``hot`` holds the hashes of the hot prefixes."""
+    width, spelling = len(paths.ids), vocabulary.words.cast(pa.large_binary())
     hot_words = np.zeros(len(paths.counts), np.int64)
     homes = np.zeros_like(hot_words)
-    for depth, hashes in enumerate(prefix_hashes(paths.ids, words)):
+    for depth, hashes in enumerate(vocabulary.prefix_hashes(paths.ids)):
         is_open = hot_words == depth
         homes[is_open] = hashes[is_open] % partitions
         if depth + 1 < width:
