@@ -25,6 +25,6 @@ def as_filter_source(stored: DataFrame, key: str) -> DataFrame:
 
 
 def only_for(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The aggregated ``facts`` whose ``key`` is in ``keys``, read from thinned scans."""
+    """The ``facts``, few for each ``key``, whose key is in ``keys``, read from thinned scans."""
     wanted = materialize(keys.select(key).distinct(), "keys")
     return facts.join(as_filter_source(wanted, key), key)

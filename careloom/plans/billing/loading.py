@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, first_label
 from careloom.functions.days import parse_day
+from careloom.operators.pruning import only_for
 from careloom.sources.delimited import DAMAGED_LINE, read_delimited
 from careloom.sources.schemas import CHARGE_SLOTS, SCHEMAS
 from careloom.sources.scratch import materialize
@@ -33,7 +34,10 @@ def load_charge_files(
     text = read_delimited(warehouse.spark, paths, SCHEMAS["charges"], delimiter, line_end)
     counted = text.groupBy(*text.columns).agg(F.count("*").alias("copies"))
     if warehouse.holds(LOADED):
-        loaded = warehouse.read(LOADED).select(F.col("charge_id").alias("loaded_id"))
+        counted = materialize(counted, "delivered")
+        history = warehouse.read(LOADED).select(F.col("charge_id").alias("loaded_id"))
+        delivered = counted.select(_typed("charge_id").alias("loaded_id"))
+        loaded = only_for(history, delivered, "loaded_id")
         counted = counted.join(loaded, _typed("charge_id") == F.col("loaded_id"), "left_anti")
     incoming = judge_charges(materialize(counted, "charges"))
 
