@@ -34,12 +34,16 @@ TRICKY_WHEN_EMPTY = (
     "diagnosis_pairs",
     "duplicate_patient_clusters",
     "lab_charge_generation",
+    "lab_claim_export",
     "measure_monthly_backfill",
     "measure_rates_by_provider",
     "panel_change_counts",
+    "patient_record_merge",
     "patients_by_income_band",
+    "prepared_chart_load",
     "raw_value_profile",
     "safety_net_eligibility",
+    "visit_payer_correction",
 )
 
 
