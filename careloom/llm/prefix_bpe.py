@@ -57,12 +57,12 @@ class PrefixCounter:
         longest_first = sorted(special_tokens(definition), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         library, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
-        self._normalize = library.normalizer.normalize_str
+        self._normalize = lru_cache(1 << 12)(library.normalizer.normalize_str)
         self._split = library.pre_tokenizer.pre_tokenize_str
 
         ids, end_mark = model["vocab"], model["end_of_word_suffix"] or ""
         alphabet = map(chr, [*_PRINTABLE, *range(256, 512 - len(_PRINTABLE))])
-        self._byte_tokens = {char: (ids[char], ids[char + end_mark]) for char in alphabet}
+        self._byte_tokens = {char: (ids[char + end_mark], ids[char]) for char in alphabet}
         self._sizes = {token: 1 for pair in self._byte_tokens.values() for token in pair}
         self._merges, self._origins = {}, {}
         for rank, pair in enumerate(model["merges"]):
@@ -88,6 +88,8 @@ class PrefixCounter:
         """A mark may change what precedes it, so its whole cluster is read again with it."""
         self._last, self._counts, counts = [], [], []
         place = settled = (0, before, _ALONE, "", 0)
+        if text.isascii():
+            return self._read(place, text.lower())[1]
         cluster = normal = ""
         for char in text:
             if char.isascii():
@@ -99,14 +101,16 @@ class PrefixCounter:
                     cluster, normal = cluster + char, joint
                 else:
                     settled, cluster, normal = place, char, own
-            place = self._read(settled, normal)
+            place, _ = self._read(settled, normal)
             counts.append(place[1])
         return counts
 
-    def _read(self, place: _Place, chars: str) -> _Place:
-        """Go back to a place, and on from there over some normalised characters."""
+    def _read(self, place: _Place, chars: str) -> tuple[_Place, list[int]]:
+        """Go back to a place and read on; give the new place, and the count at each character."""
         entries, total, word_kind, opening, before = place
-        del self._last[entries:], self._counts[entries:]
+        last, counts, totals = self._last, self._counts, []
+        sizes, taken_in = self._sizes, self._taken_in
+        del last[entries:], counts[entries:]
         for char in chars:
             kind, symbols = self._describe(char)
             starts_word = kind is not word_kind or kind is _ALONE
@@ -114,26 +118,24 @@ class PrefixCounter:
                 symbols = [self._byte_tokens[letter] for letter in opening + char]
                 kind, starts_word, total = _ALONE, True, before
             if starts_word:
-                self._last.append(_NO_TOKEN)
-                self._counts.append(total)
+                last.append(_NO_TOKEN)
+                counts.append(total)
             if starts_word and char == "'":
                 opening, before = char, total
             elif opening:
                 opening = opening + char if opening == "'" and kind is _LETTER else ""
+            for final, inner in symbols:
+                final_size = size = 1
+                while (final := taken_in(last[-final_size], final)) != _NO_TOKEN:
+                    final_size = sizes[final]
+                while (longer := taken_in(last[-size], inner)) != _NO_TOKEN:
+                    inner, size = longer, sizes[longer]
+                total = counts[-final_size] + 1
+                counts.append(counts[-size] + 1)
+                last.append(inner)
             word_kind = kind
-            for inner, final in symbols:
-                total = self._extended_by(final)[1]
-                token, count = self._extended_by(inner)
-                self._last.append(token)
-                self._counts.append(count)
-        return len(self._last), total, word_kind, opening, before
-
-    def _extended_by(self, token: int) -> tuple[int, int]:
-        """The last token and the count of the prefix that is one byte, ``token``, longer."""
-        size = 1
-        while (longer := self._taken_in(self._last[-size], token)) != _NO_TOKEN:
-            token, size = longer, self._sizes[longer]
-        return token, self._counts[-size] + 1
+            totals.append(total)
+        return (len(last), total, word_kind, opening, before), totals
 
     def _taken_in(self, neighbour: int, token: int) -> int:
         """The token that ``token`` becomes after a prefix whose last token is ``neighbour``.
@@ -149,7 +151,7 @@ class PrefixCounter:
         return found
 
     def _describe(self, char: str) -> tuple[str, list[tuple[int, int]]]:
-        """The kind of word that a character belongs to, and the two tokens of each of its bytes."""
+        """The kind of word that a character is in, and each byte's final and inner token."""
         symbols = [self._byte_tokens[byte] for word, _ in self._split(char) for byte in word]
         for kind, example in (_LETTER, "a"), (_MARK, "!"):
             if symbols and len(self._split(example + char)) == 1:

@@ -22,7 +22,7 @@ from careloom.llm.prefix_bpe import PrefixCounter, special_tokens
 from careloom.llm.texts import number_values, stream_texts, text_or_empty
 
 # A worker remembers the counts of distinct words until their bytes add up to this.
-MEMORY_BYTES = 6 << 20
+MEMORY_BYTES = 10 << 20
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
