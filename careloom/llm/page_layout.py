@@ -197,13 +197,13 @@ class MatchedPage:
         return data < COMPARABLE * fixed
 
     def _fixed_regions(self) -> list[bool]:
-        """Which regions lie in a box that the template fills, with more than headings."""
+        """Which regions lie in a one-off box that the template fills with more than headings."""
         is_body = (self.regions[line.region].tag not in HEADINGS for line in self.lines)
         bodies, fixed = (list(accumulate(flags, initial=0)) for flags in (is_body, self.is_fixed))
-        found = [False]
+        found, alike = [False], Counter(region.leader for region in self.regions)
         for region in self.regions[1:]:
-            first, end, leader = region.first, region.end, self.matches[region.leader]
-            is_box = region.tag == "div" and bool(leader and leader.stands_alone)
+            first, end = region.first, region.end
+            is_box = region.tag == "div" and alike[region.leader] == 1
             is_filled = fixed[end] - fixed[first] == end - first and bodies[end] > bodies[first]
             found.append(found[region.parent] or (is_box and is_filled))
         return found
