@@ -33,6 +33,12 @@ MIN_ORDERED_SHARE = 0.8
 # to page. Otherwise each is a part of the layout with a purpose of its own.
 MAX_LAYOUT_DEVIATION = 0.9
 
+# The parsed pages and the main texts are both on disk for a while.
+_COMPACT_FILES = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "9",
+}
+
 _TOKEN = ["host", "role"]
 _CLASS = ["host", "parent", "vector"]
 
@@ -98,7 +104,7 @@ def _parsed(pages: DataFrame) -> Iterator[DataFrame]:
         stream_texts(parse, PAGE_TYPE, "html").alias("parsed"),
     ).select("row", "host", "parsed.*")
     with (
-        session_defaults(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}),
+        session_defaults(pages.sparkSession, _COMPACT_FILES),
         anchored_table(parsed, "parsed-pages") as stored,
     ):
         yield stored
