@@ -15,13 +15,13 @@ from careloom.sources.scratch import materialize
 _LOWEST_ID = -(2**63)
 
 
-def as_filter_source(stored: DataFrame, key: str) -> DataFrame:
-    """The stored rows with a whole-number ``key``, fit to thin the other side of a join on it.
+def as_filter_source(stored: DataFrame, any_id: str) -> DataFrame:
+    """The stored rows that have a whole-number id, fit to thin the other side of their joins.
 
     Spark builds a runtime filter only from a scan with a comparison on it. That of a stored table
-    was applied when it was written, so one that every key passes stands in for it.
+    was applied when it was written, so one that every id passes stands in for it.
     """
-    return stored.where(F.col(key) >= _LOWEST_ID)
+    return stored.where(F.col(any_id) >= _LOWEST_ID)
 
 
 def only_for(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:

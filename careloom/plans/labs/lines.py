@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import clean_code, holds, is_live, stable_guid
 from careloom.operators.changes import update_where
+from careloom.operators.pruning import as_filter_source
 from careloom.plans.labs.catalog import TEST_KIND, with_catalog_lines
 from careloom.plans.labs.settings import LabRules, LabSettings
 from careloom.plans.masters import diagnosis_entries, list_items, payer_classes
@@ -110,7 +111,7 @@ def worklist(
 
     Tests that any table in ``done`` mentions are left out, though the queue shows no stamp yet.
     The tests are stored first. Spark then knows how few they are, and picks out their encounters
-    and persons without shuffling those tables.
+    and persons without shuffling those tables: by a broadcast, or else by a runtime filter.
     """
     days = since or settings.service_date, settings.service_date
     due = (
@@ -120,7 +121,7 @@ def worklist(
     )
     for table in done:
         due = due.join(table, "order_test_id", "left_anti")
-    due = materialize(due, "due-tests")
+    due = as_filter_source(materialize(due, "due-tests"), "order_test_id")
     persons = chart["person"].join(due, "person_id", "left_semi")
     encounters = chart["patient_encounter"].join(due, "enc_id", "left_semi")
     place = F.col("enc_location_id")

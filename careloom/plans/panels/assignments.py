@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import is_blank, starts_with_any
 from careloom.functions.days import FIRST_DAY, LAST_DAY, months_before, parse_day, time_literal
 from careloom.operators.picking import latest_per_key
-from careloom.operators.pruning import only_for
+from careloom.operators.pruning import as_filter_source, only_for
 from careloom.operators.reshape import computed_once
 from careloom.operators.spans import END, START, resolve_overlaps
 from careloom.plans.facts import billed_charges, medical_visits
@@ -70,7 +70,7 @@ def last_office_visits(chart: Chart, today: date, patients: DataFrame | None = N
         .distinct()
     )
     wanted = billed if patients is None else only_for(billed, patients, "person_id")
-    billed = materialize(wanted, "office-visits")
+    billed = as_filter_source(materialize(wanted, "office-visits"), "person_id")
     encounters = chart["patient_encounter"].join(billed, "enc_id", "left_semi")
     return (
         billed.join(encounters.select("enc_id", "enc_timestamp", "location_id"), "enc_id")

@@ -128,6 +128,14 @@ def test_encounters_are_picked_out_before_any_exchange(plan_of, name):
     assert re.search(r"BroadcastHashJoin \[enc_id.*LeftSemi", since_exchange)
 
 
+@pytest.mark.parametrize("name", ["lab_worklist", "panel_last_visit"])
+def test_encounters_are_thinned_at_the_scan_when_nothing_can_be_broadcast(spark, name):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = explain(RUNS[name](session, data_folder("sf0.001")))
+    assert "might_contain" in step_above(scan_of(plan, "patient_encounter"), plan)
+
+
 def test_subtotals_copy_groups_and_never_charges(plan_of):
     inputs = re.findall(r"Expand .*\n(.*)", plan_of("charge_totals_by_payer_class"))
     assert all("HashAggregate(keys=[service_year" in line for line in inputs)
