@@ -100,9 +100,14 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _edge_codes(model: PieceModel) -> tuple[np.ndarray, int]:
-    """The cost and id bits of each piece, and those of a character that is no piece."""
+    """The cost and id bits of each piece, and those of a character that is no piece.
+
+    No merge makes a single character, so under BPE all of those sort after the merges.
+    """
     numbers, scores = map(np.array, zip(*model.pieces.values()))
     scores = np.append(scores, scores.min() - 10)
+    if model.is_bpe:
+        scores[:-1][[len(piece) == 1 for piece in model.pieces]] = scores[-1]
     costs = np.unique(-scores, return_inverse=True)[1] if model.is_bpe else -scores // _COST_STEP
     codes = costs.astype(np.int64) << _COST | np.append(numbers, _NO_PIECE)
     return codes[:-1], int(codes[-1])
@@ -113,7 +118,7 @@ def _place(edge: Column, bits: int) -> Column:
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """The fold's state holds the empty path, then the best path to each place where edges end."""
+    """The fold's state holds a path for each place so far: the best one, where edges end there."""
     first_byte = model.byte_ids.start
 
     def spelt_in_bytes(end: Column) -> Column:
@@ -121,23 +126,21 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
         values = F.regexp_extract_all(F.hex(char), F.lit(".."), 0)
         return F.transform(values, lambda value: F.conv(value, 16, 10).cast("int") + first_byte)
 
-    def extend(best: Column, end: Column, ends: Column) -> Column:
+    def extend(best: Column, end: Column) -> Column:
         def path_over(edge: Column) -> Column:
-            before = best[F.array_position(ends, _place(edge, _START))]
+            before = best[_place(edge, _START)]
             piece = edge.bitwiseAND(_NO_PIECE).cast("int")
             own = F.when(piece == _NO_PIECE, spelt_in_bytes(end)).otherwise(F.array(piece))
             cost = before["cost"] + F.shiftright(edge, _COST)
             return F.struct(cost.alias("cost"), F.concat(before["ids"], own).alias("ids"))
 
         arriving = F.filter(edges, lambda edge: _place(edge, _END) == end)
-        return F.concat(best, F.array(F.array_min(F.transform(arriving, path_over))))
+        path = F.array_min(F.transform(arriving, path_over))
+        return F.concat(best, F.array_repeat(path, end + 1 - F.size(best)))
 
     start = F.array(F.struct(F.lit(0), F.array())).cast("array<struct<cost:bigint,ids:array<int>>>")
-    paths = let(
-        F.sort_array(F.array_distinct(F.transform(edges, lambda edge: _place(edge, _END)))),
-        lambda ends: F.aggregate(ends, start, lambda best, end: extend(best, end, ends)),
-    )
-    return F.element_at(paths, -1)["ids"]
+    ends = F.sort_array(F.array_distinct(F.transform(edges, lambda edge: _place(edge, _END))))
+    return F.element_at(F.aggregate(ends, start, extend), -1)["ids"]
 
 
 def _left_by_merges(edges: Column) -> Column:
@@ -167,8 +170,8 @@ def _left_by_merges(edges: Column) -> Column:
     def span_of(edge: Column) -> Column:
         return F.struct(_place(edge, _START).alias("start"), _place(edge, _END).alias("end"))
 
-    merges = F.filter(edges, lambda edge: _place(edge, _END) > _place(edge, _START) + 1)
+    merges = F.slice(F.sort_array(edges), 1, F.size(edges) - F.length("word"))
     return let(
-        let(F.transform(F.sort_array(merges), span_of), replay),
+        let(F.transform(merges, span_of), replay),
         lambda ends: F.filter(edges, lambda edge: ends[_place(edge, _START)] == _place(edge, _END)),
     )

@@ -32,10 +32,14 @@ from careloom.llm.long_words import segment_long_words
 from careloom.llm.piece_lattice import MAX_WORD_CHARS, SPACE_MARK, PieceModel, segment_words
 from careloom.llm.repeats import spread_join
 from careloom.llm.texts import map_texts, number_values, text_or_empty, text_slices
+from careloom.operators.skew import HOT_SHARE, SALT, salt_hot_keys
 from careloom.sources.scratch import materialize
 
 _SLICE_BYTES = 8 << 20
 
+# A word's commonness is four times the binary logarithm of its count.
+_SEEN_A_THOUSAND_TIMES = 40
+
 
 @dataclass(frozen=True)
 class WordCutter:
@@ -98,13 +102,8 @@ def with_piece_ids(
 
     key, ranks, rare = (unused_name(docs, name) for name in ("key", "ranks", "rare"))
     others = map_texts(partial(_rare_words, cutter, known), "array<string>", "text", _SLICE_BYTES)
-    rare_ids = (
-        docs.select(ranking_key("doc_id", "text").alias("key"), others.alias("words"))
-        .select("key", F.posexplode("words").alias("place", "word"))
-        .join(words.where(~is_common).unionByName(long_words).drop("commonness"), "word")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"])
-    )
+    listed = docs.select(ranking_key("doc_id", "text").alias("key"), others.alias("words"))
+    rare_ids = _joined_ids(listed, words.where(~is_common), long_words)
     word_ranks = map_texts(partial(_ranks, cutter, known), "binary", "text", _SLICE_BYTES)
     keyed = docs.withColumn(key, ranking_key("doc_id", "text"))
     rare_ids = materialize(rare_ids.toDF(key, rare), "rare-words")
@@ -143,6 +142,20 @@ def decode_pieces(ids: str | Column, model: PieceModel) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def _joined_ids(listed: DataFrame, rare_words: DataFrame, long_words: DataFrame) -> DataFrame:
+    """The ids of each key's ``words``. No long word is broadcast, so common ones are salted."""
+    frequent = long_words.where(F.col("commonness") >= _SEEN_A_THOUSAND_TIMES)
+    uses, known = salt_hot_keys(
+        listed.select("key", F.posexplode("words").alias("place", "word")),
+        rare_words.unionByName(long_words).drop("commonness"),
+        ["word"],
+        row_id="key",
+        counted_in=frequent.orderBy(F.desc("commonness")).limit(round(1 / HOT_SHARE) - 1),
+    )
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+    return uses.join(known, ["word", SALT]).groupBy("key").agg(in_order)
+
+
 def _count_words(cutter: WordCutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], _SLICE_BYTES):
@@ -162,7 +175,9 @@ def _least_commonness(words: DataFrame, most: int) -> float:
 
 def _rank_among(words: pa.Array, known: Broadcast) -> np.ndarray:
     """A common word's place from 1, and 0 for any other."""
-    return pc.index_in(words, known.value).fill_null(-1).to_numpy() + 1
+    places, ranks = pc.index_in(known.value, words), np.zeros(len(words), np.int32)
+    ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid()) + 1
+    return ranks
 
 
 def _rare_words(cutter: WordCutter, known: Broadcast, texts: pa.Array) -> pa.Array:

@@ -74,6 +74,7 @@ def test_odd_rows_match_the_library_however_few_words_are_broadcast(
     texts = ["".join(rng.choices(parts, k=30)) for _ in range(300)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, " " * 70 + "x", "-" * 200, prose(rng, 100_000)]
     texts += ["a" * 300_001, "x" + " " * 999, "1" + "".join(rng.choices("etaonéпрѣ", k=5000))]
+    texts += [f"{number} {'=' * 300}" for number in range(1100)]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * len(texts)))
     result = round_trips(docs, model, common_words=common_words)
     assert_clashing_columns_survive(result)
