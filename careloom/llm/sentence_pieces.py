@@ -135,9 +135,10 @@ def decode_pieces(ids: str | Column, model: PieceModel) -> Column:
         encoded = to_binaries(data, ends[offsets_of(sizes)]).to_pylist()
         return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in encoded])
 
-    def decode(arrays: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(arrays).fill_null(0).to_numpy()
-        return pa.concat_arrays([decode_slice(arrays[at]) for at in slices_within(sizes, 1 << 19)])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            sizes = pc.list_value_length(arrays).fill_null(0).to_numpy()
+            yield from (decode_slice(arrays[part]) for part in slices_within(sizes, 1 << 18))
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -203,8 +204,8 @@ def _assembled(ranks: str, rare_ids: str, known_ids: Broadcast) -> Column:
         ids, ends = from_lists(pa.concat_arrays([known, rare]).take(numbers - 1))
         return to_lists(ids, ends[offsets])
 
-    def assemble(packed: pa.Array, rare: pa.Array) -> pa.Array:
-        parts = text_slices(packed, 1 << 20)
-        return pa.concat_arrays([assemble_slice(packed[part], rare[part]) for part in parts])
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for packed, rare in batches:
+            yield from (assemble_slice(packed[at], rare[at]) for at in text_slices(packed, 1 << 19))
 
     return F.arrow_udf(assemble, "array<int>")(ranks, rare_ids)
