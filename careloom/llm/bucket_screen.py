@@ -32,7 +32,10 @@ CROWDED_BUCKET = 16
 def visits_of(
     points: pa.Array, vectors: np.ndarray, family: CrossPolytopeHash
 ) -> Iterator[pa.RecordBatch]:
-    """Table by table, a row of ``VISIT_COLUMNS`` for each cell that one of some vectors probes."""
+    """Table by table, a row of ``VISIT_COLUMNS`` for each cell that one of some vectors probes.
+
+    The rows are in the order of their cells, in which they compress best.
+    """
     signatures = family.signatures(vectors)
     signatures = to_binaries(signatures.ravel(), np.arange(len(vectors) + 1) * signatures.shape[1])
     for table in range(family.tables):
@@ -51,7 +54,7 @@ def visits_of(
                 "probes": to_binaries(probes, 2 * np.append(firsts, len(buckets))),
                 "signature": signatures.take(owners[firsts]),
             }
-        )
+        ).sort_by([("cell", "ascending"), ("is_home", "ascending")])
 
 
 def promising_entries(visits: DataFrame, min_cosine: float) -> DataFrame:

@@ -15,6 +15,7 @@ from careloom.llm.columns import RANKING_KEY_TYPE, id_of, ranking_key
 from careloom.llm.cross_polytope import CrossPolytopeHash, unit_rows, width_for
 from careloom.llm.tiles import TILE, Tiling, map_groups, unite
 from careloom.operators.graph import connected_components
+from careloom.operators.pruning import only_for
 from careloom.operators.skew import salted_join
 from careloom.sources.scratch import materialize, temporary_table
 
@@ -112,8 +113,9 @@ def _find_links(
     with temporary_table(visits, "visits") as visits:
         promising = materialize(promising_entries(visits, min_cosine), "buckets")
     tiled = Tiling(["bucket"], ["point"], tile_size).in_tiles(promising)
+    vectors = only_for(points.drop("content"), promising, "point")
     verified = map_groups(
-        tiled.join(points.drop("content"), "point").withColumn("length", F.size("vector")),
+        tiled.join(vectors, "point").withColumn("length", F.size("vector")),
         ["length", "table", "bucket", *TILE],
         partial(_verify, hashes, min_cosine),
         f"node {RANKING_KEY_TYPE}, other {RANKING_KEY_TYPE}, links bigint",
