@@ -6,6 +6,7 @@ prepared chart has it stored, so there the same filters reach the scans as plain
 
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +81,7 @@ def to_typed(
     dated_by = EVENT_TABLES[table].dated_by
     if dated_by in DAY_FIELDS and (first or last):
         rows = rows.where(may_be_day_between(dated_by, first, last))
-    typed = rows.withColumns(_rewritten(rows.schema, F.col, _typed))
+    typed = rows.withColumns(_typed_columns(rows.schema))
     return on_event_days(typed.withColumn(EVENT_DAY, day_of(dated_by)), first, last)
 
 
@@ -104,6 +105,11 @@ def period_start(day: Column, period: str) -> Column:
     return day if period == "day" else F.trunc(day, period)
 
 
+@cache
+def _typed_columns(schema: StructType) -> dict[str, Column]:
+    return _rewritten(schema, F.col, _typed)
+
+
 def _typed(name: str, field: _Field) -> dict[str, Column]:
     if name in DAY_FIELDS:
         day = parse_day(field(name))
