@@ -33,6 +33,7 @@ from careloom.plans.notes.fields import with_tagged_fields
 from careloom.plans.panels.job import require_listed_as_provider, run_panel_transfer
 from careloom.plans.panels.settings import TransferSettings
 from careloom.plans.quality.preparing import ChartLayout, control_totals, prepare_chart
+from careloom.plans.quality.refreshing import refresh_chart
 from careloom.plans.standard import standard_runs
 from careloom.sources.delimited import write_delimited
 from careloom.sources.warehouse import ConcurrentRunError
@@ -73,6 +74,12 @@ def _prepare(spark: SparkSession, options: Namespace) -> None:
     control_totals(warehouse).groupBy("table_name").sum("stored_rows", "source_rows").show()
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite those periods of the prepared event tables in which the source has changed."""
+    changed = refresh_chart(_chart(spark, options), _warehouse(spark, options), options.since)
+    changed.groupBy("table_name", "change").count().withColumnRenamed("count", "days").show()
+
+
 def _measure(spark: SparkSession, options: Namespace) -> None:
     """Compute the depression screening measure and file it in the detail table."""
     settings = MeasureSettings(
@@ -290,6 +297,9 @@ def _parser() -> ArgumentParser:
     option("--period", choices=("day", "month", "year"), help="default: chosen by size")
     option("--buckets", type=int, help="files in each period; default: chosen by size")
 
+    option = command("refresh", _refresh, source, stored).add_argument
+    option("--since", help="leave earlier periods and undated rows as they are", **_DAY)
+
     option = command("measure", _measure, source, stored, timed).add_argument
     option("--period-start", required=True, **_DAY)
     option("--report-year", type=int, help="default: the year of the period start")

@@ -2,7 +2,8 @@
 
 Each table is partitioned by the period of its events, so a job reads only its own days. Within a
 period, the tables that belong to a visit are bucketed and sorted by the encounter, so they join
-without a shuffle. Use ``Chart.prepared_in`` to run any job on the result.
+without a shuffle. Use ``Chart.prepared_in`` to run any job on the result, and ``refresh_chart``
+to keep it up to date.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label, is_blank
+from careloom.functions.digests import checksum, row_digest
 from careloom.functions.numbers import MONEY_TOTAL
 from careloom.operators.reshape import stack
 from careloom.session import run_together
@@ -31,6 +34,7 @@ from careloom.sources.events import (
 )
 from careloom.sources.layout import Layout
 from careloom.sources.schemas import CHARGE_SLOTS, PROCEDURE_SLOTS
+from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Change, Warehouse, replace
 
 # How many rows of the source a stored row stands for.
@@ -43,7 +47,9 @@ FILE_ROWS = 2_000_000
 # A table is not bucketed by a key that would give one bucket so many times its fair share.
 MAX_BUCKET_SKEW = 4
 
-_DAY = ["table_name", EVENT_DAY]
+# What the source held of each table and day when that day was last stored.
+SOURCE_DAYS = "prepared_source_days"
+TABLE_DAY = ["table_name", EVENT_DAY]
 
 
 class ReconciliationError(ValueError):
@@ -78,11 +84,44 @@ def prepare_chart(chart: Chart, warehouse: Warehouse, layout: ChartLayout | None
     """
     chart.require(*EVENT_TABLES)
     typed = {name: to_typed(chart[name], name) for name in EVENT_TABLES}
-    singly = {name: rows.withColumn(COPIES, F.lit(1)) for name, rows in typed.items()}
-    expected = _rows_by_day(singly)
-    layout = layout or ChartLayout.suited_to(_rows_of_a_busy_day(expected))
-    changes = [partial(_change_for, name, rows, layout) for name, rows in typed.items()]
-    warehouse.publish(*run_together(chart.spark, changes), check=partial(_reconcile, expected))
+    days = source_days(chart)
+    layout = layout or ChartLayout.suited_to(_rows_of_a_busy_day(days))
+    planned = [partial(_change_for, name, rows, layout) for name, rows in typed.items()]
+    changes = run_together(chart.spark, planned)
+    warehouse.publish(*changes, replace(SOURCE_DAYS, days), check=partial(reconcile, days))
+
+
+def source_days(chart: Chart, first: date | None = None) -> DataFrame:
+    """The ``source_rows`` and ``checksum`` of each table and day, or of those from ``first`` on."""
+
+    def digests(name: str) -> DataFrame:
+        raw = chart[name].withColumn("digest", row_digest(chart[name].schema))
+        day = {"table_name": F.lit(name), EVENT_DAY: _day_label(name)}
+        return to_typed(raw, name, first).withColumns(day).select(*TABLE_DAY, "digest")
+
+    totals = F.count("*").alias("source_rows"), checksum("digest").alias("checksum")
+    return materialize(stack(map(digests, EVENT_TABLES)).groupBy(*TABLE_DAY).agg(*totals), "days")
+
+
+def stored_form(name: str, typed: DataFrame, period: str) -> DataFrame:
+    """A table's typed rows with their ``copies`` counted, and the start of their period."""
+    if EVENT_TABLES[name].has_copies:
+        rows = typed.groupBy(*typed.columns).agg(F.count("*").alias(COPIES))
+    else:
+        rows = typed.withColumn(COPIES, F.lit(1).cast("bigint"))
+    return rows.withColumn(PERIOD_COLUMNS[period], period_start(F.col(EVENT_DAY), period))
+
+
+def reconcile(expected: DataFrame, written: Mapping[str, DataFrame]) -> None:
+    """Refuse written tables unless they hold the ``source_rows`` of exactly the expected days."""
+    tables = {name: written[table] for name, table in PREPARED.items() if table in written}
+    facts = stack(_facts(name, rows) for name, rows in tables.items())
+    stored = facts.groupBy(*TABLE_DAY).agg(F.sum(COPIES).alias(COPIES))
+    agrees = F.col(COPIES).eqNullSafe(F.col("source_rows"))
+    differing = stored.join(expected, TABLE_DAY, "full").where(~agrees)
+    n_days, first = differing.agg(F.count("*"), F.min(F.concat_ws(" on ", *TABLE_DAY))).first()
+    if n_days:
+        raise ReconciliationError(f"the stored rows differ on {n_days} days, first {first}")
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -93,19 +132,19 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     adds up the stored rows.
     """
     facts = stack(_facts(name, warehouse.read(table)) for name, table in PREPARED.items())
-    totals = facts.groupBy(*_DAY).agg(
+    totals = facts.groupBy(*TABLE_DAY).agg(
         F.count("*").alias("stored_rows"),
         F.sum(COPIES).alias("source_rows"),
         F.count_distinct("person_id").alias("patients"),
         F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
     )
     codes = (
-        facts.select(*_DAY, F.explode("codes").alias("code"))
-        .groupBy(*_DAY)
+        facts.select(*TABLE_DAY, F.explode("codes").alias("code"))
+        .groupBy(*TABLE_DAY)
         .agg(F.count_distinct("code").alias("diagnosis_codes"))
     )
     figures = ("stored_rows", "source_rows", "patients", "diagnosis_codes", "amount")
-    return totals.join(codes, _DAY, "left").fillna(0).select(*_DAY, *figures)
+    return totals.join(codes, TABLE_DAY, "left").fillna(0).select(*TABLE_DAY, *figures)
 
 
 def _change_for(name: str, typed: DataFrame, chosen: ChartLayout) -> Change:
@@ -113,12 +152,7 @@ def _change_for(name: str, typed: DataFrame, chosen: ChartLayout) -> Change:
     layout = Layout(period, table.join_key, chosen.buckets)
     if table.join_key != table.row_id and _is_skewed(typed, layout):
         layout = layout._replace(bucket_by=table.row_id)
-    if table.has_copies:
-        rows = typed.groupBy(*typed.columns).agg(F.count("*").alias(COPIES))
-    else:
-        rows = typed.withColumn(COPIES, F.lit(1).cast("bigint"))
-    placed = rows.withColumn(period, period_start(F.col(EVENT_DAY), chosen.period))
-    return replace(PREPARED[name], placed, layout=layout)
+    return replace(PREPARED[name], stored_form(name, typed, chosen.period), layout=layout)
 
 
 def _is_skewed(rows: DataFrame, layout: Layout) -> bool:
@@ -147,19 +181,7 @@ def _facts(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns(facts).select(*facts, "person_id", COPIES)
 
 
-def _rows_by_day(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], int]:
-    """The source rows of each table and day. The calendar bounds how many counts are fetched."""
-    facts = stack(_facts(name, rows) for name, rows in tables.items())
-    return {(name, day): rows for name, day, rows in facts.groupBy(*_DAY).sum(COPIES).collect()}
-
-
-def _rows_of_a_busy_day(counts: Mapping[tuple[str, str], int]) -> int:
+def _rows_of_a_busy_day(days: DataFrame) -> int:
     """The count that thirty others exceed, so that a few placeholder days do not decide."""
-    return min(sorted(counts.values())[-31:], default=0)
-
-
-def _reconcile(expected: Mapping[tuple[str, str], int], written: Mapping[str, DataFrame]) -> None:
-    stored = _rows_by_day({name: written[table] for name, table in PREPARED.items()})
-    if differing := sorted({key for key, _ in expected.items() ^ stored.items()}):
-        (name, day), n_days = differing[0], len(differing)
-        raise ReconciliationError(f"the stored rows differ on {n_days} days, first {name} on {day}")
+    busiest = days.orderBy(F.desc("source_rows")).limit(31)
+    return busiest.agg(F.min("source_rows")).first()[0] or 0

@@ -1,5 +1,6 @@
 """How the files of a stored table are arranged, so that Spark can skip files and shuffles."""
 
+from datetime import date
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ from careloom.sources import files
 # inside any number of them.
 WRITE_ID = "write_id"
 
+# What Spark calls the partition of the rows without a day.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Layout(NamedTuple):
     """The arrangement of a table. The default is a plain folder of Parquet files.
@@ -21,7 +25,7 @@ class Layout(NamedTuple):
         partition_by: A day column. Each of its values gets a folder, which filters skip or pick.
         bucket_by: A key that the files of each partition are hashed and sorted by. Tables with
             equal buckets join without a shuffle. Spark knows buckets only for catalog tables, so
-            such a table is entered in the session's catalog, and is always written whole.
+            such a table is entered in the session's catalog, with the folder of each partition.
         buckets: How many buckets there are.
         format: The name of a file format of Spark's.
     """
@@ -34,7 +38,7 @@ class Layout(NamedTuple):
     @property
     def has_daily_parts(self) -> bool:
         """Whether each partition can be appended to, replaced and read by itself."""
-        return self.partition_by is not None and self.bucket_by is None
+        return self.partition_by is not None
 
     def bucket_number(self) -> Column:
         """The bucket that Spark puts a row into."""
@@ -53,6 +57,7 @@ class Layout(NamedTuple):
                 .sortBy(self.bucket_by)
                 .saveAsTable(catalog_name(folder), self.format, path=folder)
             )
+            rows.sparkSession.sql(f"DROP TABLE {catalog_name(folder)}")
         elif self.partition_by is not None:
             by_day = rows.hint("rebalance", self.partition_by)
             by_day.write.save(folder, self.format, partitionBy=self.partition_by)
@@ -65,30 +70,54 @@ class Layout(NamedTuple):
         return {path.rpartition("=")[2]: path.rpartition("/")[2] for path in paths}
 
     def read(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-        """Read written folders of one table, or partitions of them. No folders give no rows."""
-        if self.bucket_by is not None:
-            return self._catalog_table(spark, schema, *folders).select(schema.names)
+        """Read written folders of one table, or partitions of them. No folders give no rows.
+
+        A bucketed table is read by its partitions, which may come from any number of writes.
+        """
+        if self.bucket_by is not None and folders:
+            return self._catalog_table(spark, schema, folders).select(schema.names)
         reader = spark.read.format(self.format).option("mode", "FAILFAST")
         if self.partition_by is None or not folders:
             return reader.load(folders, schema=schema)
         with_write = StructType([*schema, StructField(WRITE_ID, StringType())])
-        table_folder = folders[0].rpartition(f"/{WRITE_ID}=")[0]
+        table_folder = _table_folder(folders[0])
         return reader.load(folders, schema=with_write, basePath=table_folder).select(schema.names)
 
-    def _catalog_table(self, spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    def _catalog_table(self, spark: SparkSession, schema: StructType, days: list[str]) -> DataFrame:
         """A catalog that lives only as long as its session is told about the table again."""
-        folder = files.qualified(spark, folder)
-        name, location = catalog_name(folder), folder.replace("\\", r"\\").replace("'", r"\'")
+        given = _table_folder(days[0])
+        root = files.qualified(spark, given)
+        days = [root + day.removeprefix(given) for day in days]
+        name = catalog_name(*days)
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()})
                 USING {self.format} PARTITIONED BY ({self.partition_by})
                 CLUSTERED BY ({self.bucket_by}) SORTED BY ({self.bucket_by})
-                INTO {self.buckets} BUCKETS LOCATION '{location}'"""
+                INTO {self.buckets} BUCKETS LOCATION {_quoted(root)}"""
         )
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(self._partition, days))}")
         return spark.table(name)
 
+    def _partition(self, folder: str) -> str:
+        day = folder.rpartition("=")[2]
+        value = "NULL" if day == UNDATED else _quoted(day)
+        return f"PARTITION ({self.partition_by} = {value}) LOCATION {_quoted(folder)}"
+
+
+def part_name(day: date | None) -> str:
+    """The name of the part that holds a partition."""
+    return UNDATED if day is None else day.isoformat()
+
+
+def catalog_name(*folders: str) -> str:
+    """The external table over some written folders. Like those folders, it never changes."""
+    digest = sha256("\n".join(sorted(folders)).encode()).hexdigest()
+    return f"{_table_folder(folders[0]).rpartition('/')[2]}_{digest[:16]}"
+
+
+def _table_folder(folder: str) -> str:
+    return folder.rsplit(f"/{WRITE_ID}=", 1)[0]
+
 
-def catalog_name(folder: str) -> str:
-    """The external table over a written folder. Like the folder, it is never changed or dropped."""
-    return f"{folder.split('/')[-2]}_{sha256(folder.encode()).hexdigest()[:16]}"
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'") + "'"

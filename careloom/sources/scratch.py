@@ -71,7 +71,7 @@ def anchored_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         temporary_folder(spark, _shared_root(spark), f"careloom-{purpose}") as folder,
         session_defaults(spark, settings),
     ):
-        location = qualified(spark, f"{folder}/scratch/rows")
+        location = qualified(spark, f"{folder}/scratch")
         name = catalog_name(location)
         placed.write.bucketBy(buckets, task).saveAsTable(name, "parquet", path=location)
         try:

@@ -29,6 +29,8 @@ from careloom.sources.scratch import scratch_folder
 # A release lists each folder under the name of its part, followed by this and an id.
 _APPENDED = "appended "
 
+type Parts = str | frozenset[str] | None
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run published first, so this one worked from tables that are out of date."""
@@ -50,21 +52,20 @@ class Fold(NamedTuple):
 class Change:
     """New rows for one named part of a table, or for the whole table if ``part`` is None.
 
-    The parts of a table that its ``layout`` partitions by day are its days, as ``yyyy-MM-dd``.
+    The parts of a table that its ``layout`` partitions by day are its days, as ``yyyy-MM-dd``. One
+    change may replace a set of them.
     """
 
     table: str
     rows: DataFrame
-    part: str | None
+    part: Parts
     layout: Layout = Layout()
     appends: bool = False
     fold: Fold | None = None
 
 
-def replace(
-    table: str, rows: DataFrame, part: str | None = None, layout: Layout = Layout()
-) -> Change:
-    """Make ``rows`` the content of a table, or of one part of it. No rows leave it empty."""
+def replace(table: str, rows: DataFrame, part: Parts = None, layout: Layout = Layout()) -> Change:
+    """Make ``rows`` the content of a table, or of parts of it. No rows leave it empty."""
     return Change(table, rows, part, layout)
 
 
@@ -109,6 +110,10 @@ class Warehouse:
         """The names of a table's parts, oldest first."""
         return list(dict.fromkeys(map(_part_of, self._tables.get(table, {}).get("parts", ()))))
 
+    def layout(self, table: str) -> Layout:
+        """How a table's files are arranged."""
+        return Layout(*self._tables[table].get("layout", ()))
+
     def streams(self) -> list[str]:
         """The names under which batches have been published."""
         return list(self._batches)
@@ -142,7 +147,7 @@ class Warehouse:
         if not self.holds(table):
             raise ValueError(f"{self.folder} has no {table} table")
         missing = set(parts).difference(self.parts(table))
-        if missing and not self._layout(table).has_daily_parts:
+        if missing and not self.layout(table).has_daily_parts:
             raise ValueError(f"{self.folder} has no {table} {min(missing)}")
         return self._read(table, self.folders(table, *parts))
 
@@ -192,22 +197,24 @@ class Warehouse:
         """
         self.publish(
             *(
-                Change(table, self.read(table, part), part, self._layout(table), fold=entry["fold"])
+                Change(table, self.read(table, part), part, self.layout(table), fold=entry["fold"])
                 for table, entry in self._tables.items()
                 for part, appends in Counter(map(_part_of, entry["parts"])).items()
-                if appends > 1 and self._layout(table).format == "parquet"
+                if appends > 1 and self.layout(table).format == "parquet"
             )
         )
 
     def _written(self, change: Change, folder: str) -> DataFrame:
-        return change.layout.read(self.spark, change.rows.schema, [f"{self.folder}/{folder}"])
+        as_files = change.layout._replace(bucket_by=None)
+        return as_files.read(self.spark, change.rows.schema, [f"{self.folder}/{folder}"])
 
     def _entry_after(self, entry: dict, change: Change, folder: str) -> dict:
         """What the next release says about a table."""
+        replaced = {change.part} if isinstance(change.part, str) else change.part
         parts = {
             name: at
             for name, at in entry.get("parts", {}).items()
-            if change.appends or change.part not in (None, _part_of(name))
+            if change.appends or (replaced is not None and _part_of(name) not in replaced)
         }
         written = {change.part or "": folder}
         if change.layout.has_daily_parts:
@@ -227,21 +234,18 @@ class Warehouse:
         self._number, self._tables, self._batches = number, tables, batches
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
-        rows = self._layout(table).read(self.spark, self._schema(table), folders)
+        rows = self.layout(table).read(self.spark, self._schema(table), folders)
         fold = self._tables[table].get("fold")
         return Fold(*fold).apply(rows) if fold and len(folders) > 1 else rows
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
-    def _layout(self, table: str) -> Layout:
-        return Layout(*self._tables[table].get("layout", ()))
-
     def _require_fit(self, change: Change) -> None:
         """Only a change that replaces the whole of a table may change its columns or layout."""
         if (change.part is None and not change.appends) or not self.holds(change.table):
             return
-        stored = self._schema(change.table).simpleString(), self._layout(change.table)
+        stored = self._schema(change.table).simpleString(), self.layout(change.table)
         if stored != (new := (change.rows.schema.simpleString(), change.layout)):
             raise SchemaError(f"{change.table} holds {stored}, not {new}")
 

@@ -86,6 +86,11 @@ def contents(warehouse: Warehouse) -> list[list[str]]:
     return [sorted(map(str, warehouse.read(table).collect())) for table in PREPARED.values()]
 
 
+def in_catalog(warehouse: Warehouse, table: str) -> str:
+    warehouse.read(table)
+    return catalog_name(*(files.qualified(warehouse.spark, at) for at in warehouse.folders(table)))
+
+
 def test_codes_are_cleaned_and_null_blank_and_invalid_days_stay_apart(daily):
     day = "begin_date_of_service"
     charges = daily.read(PREPARED["charges"])
@@ -142,7 +147,7 @@ def test_each_bucket_of_a_period_is_one_sorted_file(loaded):
 
 def test_a_table_with_one_hot_encounter_is_bucketed_by_its_own_id(spark, daily):
     def bucketed_by(table: str) -> list[str]:
-        name = catalog_name(files.qualified(spark, *daily.folders(PREPARED[table])))
+        name = in_catalog(daily, PREPARED[table])
         return [column.name for column in spark.catalog.listColumns(name) if column.isBucket]
 
     assert bucketed_by("charges") == ["source_id"]
@@ -152,7 +157,7 @@ def test_a_table_with_one_hot_encounter_is_bucketed_by_its_own_id(spark, daily):
 def test_a_session_whose_catalog_is_new_finds_the_tables_and_their_buckets(spark, daily):
     table = PREPARED["charges"]
     before = rows_of(daily.read(table))
-    spark.sql(f"DROP TABLE {catalog_name(files.qualified(spark, *daily.folders(table)))}")
+    spark.sql(f"DROP TABLE {in_catalog(daily, table)}")
     assert rows_of(reopened(daily).read(table)) == before
     assert "Exchange" not in explain(daily.read(table).groupBy("source_id").count())
 
