@@ -4,12 +4,20 @@ BPE gives a prefix the tokens of a shorter prefix, followed by one last token. S
 last token and the count at each byte holds the encoding of every prefix, and each entry follows
 from earlier ones: the new byte takes in the symbols to its left for as long as a merge allows.
 Every prefix ends a word, so each entry is worked out twice, with and without the end mark.
+
+Normalising sorts the combining marks after a character by their class, so a new mark can land in
+the middle of what has been read. It always lands at the end of its own class, though, so the table
+goes on from where it last stood in each class, and a heap of marks takes linear time too.
 """
 
 import json
 import re
 import unicodedata
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import groupby
 
 from tokenizers import Tokenizer
 
@@ -19,6 +27,12 @@ WORD_SPLIT = "|".join(CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # The bytes that a vocabulary writes as themselves. The others are the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
+    chr(code): byte for code, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}), 256)
+}
+
+# Combining marks of the lowest and of the highest class.
+_FIRST_MARK, _LAST_MARK = "\u0334", "\u0345"
 
 _NO_TOKEN = -1
 _LETTER, _MARK, _ALONE = "letter", "mark", "alone"
@@ -27,6 +41,21 @@ _LETTER, _MARK, _ALONE = "letter", "mark", "alone"
 # word begins, with the tokens before it, while it may still become a contraction.
 type _Place = tuple[int, int, str, str, int]
 
+# The last tokens of the table's final entries, and their counts less some base.
+type _Ending = tuple[tuple[int, ...], tuple[int, ...]]
+
+
+@dataclass
+class _MarkRun:
+    """The marks of one class after one character.
+
+    For each ending that the first few of them have left the table with, ``progress`` holds how many
+    marks were read in all, the tokens that the further ones added, and the ending after those.
+    """
+
+    marks: list[str] = field(default_factory=list)
+    progress: dict[_Ending, tuple[int, int, _Ending]] = field(default_factory=dict)
+
 
 def special_tokens(definition: str) -> list[str]:
     """The strings that are one token wherever they stand. Refuses other kinds of tokenizer."""
@@ -61,8 +90,7 @@ class PrefixCounter:
         self._split = library.pre_tokenizer.pre_tokenize_str
 
         ids, end_mark = model["vocab"], model["end_of_word_suffix"] or ""
-        alphabet = map(chr, [*_PRINTABLE, *range(256, 512 - len(_PRINTABLE))])
-        self._byte_tokens = {char: (ids[char + end_mark], ids[char]) for char in alphabet}
+        self._byte_tokens = {char: (ids[char + end_mark], ids[char]) for char in _BYTE_OF}
         self._sizes = {token: 1 for pair in self._byte_tokens.values() for token in pair}
         self._merges, self._origins = {}, {}
         for rank, pair in enumerate(model["merges"]):
@@ -74,6 +102,12 @@ class PrefixCounter:
             self._merges[left, right], self._origins[token] = (rank, token), (rank, right)
         self._taken_in = lru_cache(1 << 18)(self._taken_in)
         self._describe = lru_cache(1 << 16)(self._describe)
+        self._is_mark = lru_cache(1 << 16)(self._is_mark)
+
+        # A token may also hold part of a mark at either end, and a mark takes two to four bytes.
+        # Up to three marks can vanish into the character before them.
+        marks_in_token = max(_most_marks(token) for token in ids if not token.isascii()) + 2
+        self._reach_bytes, self._first_marks = 4 * marks_in_token, 2 * marks_in_token + 3
 
     def counts(self, text: str) -> list[int]:
         """The tokens in the first 0, 1, 2 and so on characters of a text, up to all."""
@@ -85,27 +119,64 @@ class PrefixCounter:
         return counts + self._plain_counts(text[start:], counts[-1])
 
     def _plain_counts(self, text: str, before: int) -> list[int]:
-        """A mark may change what precedes it, so its whole cluster is read again with it."""
+        """A mark may change what precedes it, so its cluster is read again with it.
+
+        The cluster holds only the first few marks of each class. The others are in ``runs``.
+        """
         self._last, self._counts, counts = [], [], []
         place = settled = (0, before, _ALONE, "", 0)
         if text.isascii():
             return self._read(place, text.lower())[1]
-        cluster = normal = ""
+        cluster, normal, runs = "", "", defaultdict(_MarkRun)
         for char in text:
-            if char.isascii():
-                settled, cluster, normal = place, char, char.lower()
+            own = self._normalize(char)
+            if self._is_mark(own[0]):
+                for mark in own:
+                    (marks := runs[unicodedata.combining(mark)].marks).append(mark)
+                    if len(marks) <= self._first_marks:
+                        cluster += mark
+                normal = self._normalize(cluster)
+            elif char.isascii() or own == " " or self._normalize(cluster + char) == normal + own:
+                settled, cluster, normal = place, char, own
+                runs.clear()
             else:
-                own, joint = self._normalize(char), self._normalize(cluster + char)
-                is_mark = unicodedata.combining(unicodedata.normalize("NFD", char)[0])
-                if own != " " and (is_mark or joint != normal + own):
-                    cluster, normal = cluster + char, joint
-                else:
-                    settled, cluster, normal = place, char, own
-            place, _ = self._read(settled, normal)
+                cluster += char
+                normal = self._normalize(cluster)
+            place = self._read_cluster(settled, normal, runs)
             counts.append(place[1])
         return counts
 
-    def _read(self, place: _Place, chars: str) -> tuple[_Place, list[int]]:
+    def _read_cluster(self, place: _Place, normal: str, runs: dict[int, _MarkRun]) -> _Place:
+        """Read a normalised cluster, with the further marks of each class after its first ones."""
+        start = 0
+        if runs:
+            ends = {unicodedata.combining(char): end for end, char in enumerate(normal, 1)}
+            for rank in sorted(runs):
+                if len(runs[rank].marks) > self._first_marks:
+                    place, _ = self._read(place, normal[start : ends[rank]])
+                    place, start = self._read_run(place, runs[rank]), ends[rank]
+        return self._read(place, normal[start:])[0]
+
+    def _read_run(self, place: _Place, run: _MarkRun) -> _Place:
+        """Read a run's further marks, skipping those that were read after the same ending before.
+
+        No token among them reaches back beyond that ending, so nothing else can change the result.
+        """
+
+        def ending() -> _Ending:
+            last, counts = self._last[-self._reach_bytes :], self._counts[-self._reach_bytes :]
+            return tuple(last), tuple(count - base for count in counts)
+
+        _, base, *word = place
+        before = ending()
+        done, added, (last, counts) = run.progress.get(before, (self._first_marks, 0, ((), ())))
+        self._last += last
+        self._counts += (count + base for count in counts)
+        place, _ = self._read((len(self._last), base + added, *word), run.marks[done:])
+        run.progress[before] = len(run.marks), place[1] - base, ending()
+        return place
+
+    def _read(self, place: _Place, chars: Iterable[str]) -> tuple[_Place, list[int]]:
         """Go back to a place and read on; give the new place, and the count at each character."""
         entries, total, word_kind, opening, before = place
         last, counts, totals = self._last, self._counts, []
@@ -157,3 +228,15 @@ class PrefixCounter:
             if symbols and len(self._split(example + char)) == 1:
                 return kind, symbols
         return _ALONE, symbols
+
+    def _is_mark(self, char: str) -> bool:
+        """Whether the library, which may know fewer marks than Python, sorts a character."""
+        pairs = char + _FIRST_MARK, _LAST_MARK + char
+        return any(self._normalize(pair) != pair for pair in pairs)
+
+
+def _most_marks(token: str) -> int:
+    """The longest row of whole combining marks in a token of the vocabulary."""
+    text = bytes(map(_BYTE_OF.__getitem__, token)).decode(errors="ignore")
+    rows = groupby(text, lambda char: unicodedata.combining(char) > 0)
+    return max((len(list(row)) for are_marks, row in rows if are_marks), default=0)

@@ -35,9 +35,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     counts can fall, since a whole word is often fewer tokens than its beginning.
 
     A null or empty text has the single entry 0. Time and memory are linear in a text, however long
-    its words are; only a run of combining marks is sorted anew for each of its prefixes. Repeated
-    rows stay and an empty table stays empty. Other columns pass through, null or not, but any
-    named like the two results are replaced.
+    its words and its runs of combining marks are. Repeated rows stay and an empty table stays
+    empty. Other columns pass through, null or not, but any named like the two results are replaced.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})

@@ -1,7 +1,9 @@
 """Prefix token counts of made-up texts, against encoding each prefix with the library."""
 
 import random
+import unicodedata
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -78,6 +80,35 @@ def test_every_prefix_of_words_from_the_vocabulary_and_of_runs(counter):
         assert counter.counts(text) == every_prefix(text)
 
 
+def test_every_prefix_of_heaps_of_combining_marks(counter):
+    # Marks that compose, that decompose, and that the vocabulary joins to their neighbours.
+    telling = "\u0301\u0304\u0308\u0313\u0323\u0336\u0338\u0344\u0345\u064e\u0651\u0e39\u0e49"
+    telling += "\u0f73"
+    rng, marks = random.Random(2), list(filter(unicodedata.combining, map(chr, range(0x20000))))
+    for _ in range(400):
+        chosen = [*rng.sample(telling, rng.randint(1, 4)), *rng.sample(marks, rng.randrange(2))]
+        bases = rng.choices(["", "it's", *" alİΑ'<1ผ\u0958"], k=2)
+        text = "".join(base + "".join(rng.choices(chosen, k=rng.randrange(90))) for base in bases)
+        assert counter.counts(f"{text}!x") == every_prefix(f"{text}!x"), ascii(text)
+
+
+def test_python_knows_the_class_of_every_mark_that_the_library_sorts(counter):
+    codes = (code for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+    firsts = {LIBRARY.normalizer.normalize_str(chr(code))[0] for code in codes}
+    assert all(map(unicodedata.combining, filter(counter._is_mark, firsts)))
+
+
+@pytest.mark.parametrize("marks", ["\u0301", "\u0301\u0308\u0316\u0323\u0336"])
+def test_a_heap_of_marks_is_read_in_linear_time(counter, marks):
+    def chars_read(length):
+        text = "a" + "".join(random.Random(3).choices(marks, k=length))
+        with patch.object(counter, "_read", wraps=counter._read) as read:
+            assert counter.counts(text)[-1] == tokens(text)
+        return sum(len(call.args[1]) for call in read.call_args_list)
+
+    assert chars_read(4000) < 4.5 * chars_read(1000)
+
+
 def test_stored_counts_are_those_of_every_prefix(counted, texts):
     expected = {n: (every_prefix(text), tokens(text)) for n, text in enumerate(texts)}
     assert by_key(counted, "doc_id", "prefix_tokens", "n_tokens") == expected
@@ -123,6 +154,7 @@ def test_budget_questions(spark):
 
 def test_very_long_texts_and_words(spark):
     texts = ["a" * 300_001, "é" * 50_000, "many words, " * 300_000, " " * 50_000]
+    texts.append("z" + "\u0301\u0323" * 25_000)
     counted = with_token_counts(documents(spark, texts), PATH)
     assert by_key(counted, "doc_id", "n_tokens") == dict(enumerate(map(tokens, texts)))
 
