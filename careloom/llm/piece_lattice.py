@@ -3,11 +3,13 @@
 A word's substrings that are pieces are the edges of its lattice, and Viterbi's algorithm finds the
 best path through them. That is the whole of a unigram model. A BPE model's scores are priorities
 of merges, which do not add up along a path, so its lattice first loses the edges that the merges
-rule out. The ids are then those of the ``sentencepiece`` library.
+rule out, in one pass over them wherever the vocabulary allows it. The ids are then those of the
+``sentencepiece`` library.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +18,26 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from careloom.llm.columns import let
+from careloom.llm.merge_order import single_pass_pieces
 from careloom.session import session_defaults
 from careloom.sources.scratch import materialize
 
 SPACE_MARK = "▁"
 
 # An edge is one number, since those group and sort far faster than structs. From the top, its
-# bits are its cost, its start and its end in the word, and its piece's id.
-_COST, _START, _END = 40, 30, 20
-_NO_PIECE = (1 << _END) - 1
-MAX_WORD_CHARS = (1 << _START - _END) - 1
+# bits are its cost, its end and its start in the word, and its piece's id.
+_COST, _END, _START = 40, 30, 20
+_NO_PIECE = (1 << _START) - 1
+MAX_WORD_CHARS = (1 << _END - _START) - 1
 
 # The cost of a unigram piece is its negative log-probability in these steps.
 _COST_STEP = 2**-16
 
+# The first characters of a substring tell how long it can be and still be a piece.
+_STEM_CHARS = 4
+
+_CUT, _NO_CUT = b"\x00", b"\x01"
+
 # A task groups the edges of about so many bytes of words, which it can do in memory, unsorted.
 _WORD_BYTES_PER_TASK = 200_000
 _GROUP_IN_MEMORY = {
@@ -70,6 +78,15 @@ class PieceModel:
             prefix=" " if model.encode("a", out_type=str)[0].startswith(SPACE_MARK) else "",
         )
 
+    @cached_property
+    def in_merge_order(self) -> "PieceModel | None":
+        """A BPE model with equal encodings whose merges one pass can take, if there is one."""
+        scores = {piece: score for piece, (_, score) in self.pieces.items()}
+        if not self.is_bpe or (built := single_pass_pieces(scores)) is None:
+            return None
+        pieces = {piece: self.pieces[piece] for piece in built}
+        return PieceModel(pieces, self.byte_ids, self.is_bpe, self.prefix)
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to a stored table with a distinct, non-empty ``word`` in each row, and store it.
@@ -77,15 +94,19 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     No word may exceed ``MAX_WORD_CHARS``. The piece table is broadcast, since the vocabulary bounds
     it. Words are dealt out before they are exploded, so grouping the edges needs no shuffle.
     """
+    prune = _left_by_one_pass if model.in_merge_order else _left_by_merges
+    model = model.in_merge_order or model
     codes, unknown = _edge_codes(model)
     pieces = pa.table({"piece": list(model.pieces), "code": codes})
     size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 1
     start, end, length = F.col("start"), F.col("end"), F.length("word")
-    longest = max(map(len, model.pieces))
-    edge = F.coalesce("code", F.lit(unknown)) + start.cast("bigint") * 2**_START + end * 2**_END
+    longest = F.coalesce("longest", F.lit(_STEM_CHARS - 1))
+    edge = F.coalesce("code", F.lit(unknown)) + end.cast("bigint") * 2**_END + start * 2**_START
     lattices = (
         words.repartition(math.ceil(size / _WORD_BYTES_PER_TASK), "word")
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+        .withColumn("stem", F.substring("word", start + 1, _STEM_CHARS))
+        .join(F.broadcast(words.sparkSession.createDataFrame(_stems(model))), "stem", "left")
         .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece", "left")
@@ -93,12 +114,18 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .groupBy(*words.columns)
         .agg(F.collect_list(edge).alias("edges"))
     )
-    edges = _left_by_merges(F.col("edges")) if model.is_bpe else F.col("edges")
+    edges = prune(F.col("edges")) if model.is_bpe else F.col("edges")
     ids = let(edges, lambda usable: _viterbi(usable, model))
     with session_defaults(words.sparkSession, _GROUP_IN_MEMORY):
         return materialize(lattices.select(*words.columns, ids.alias("ids")), "word-pieces")
 
 
+def _stems(model: PieceModel) -> pa.Table:
+    """The length of the ``longest`` piece that begins with each ``stem``."""
+    longest = {piece[:_STEM_CHARS]: len(piece) for piece in sorted(model.pieces, key=len)}
+    return pa.table({"stem": list(longest), "longest": pa.array(longest.values(), pa.int32())})
+
+
 def _edge_codes(model: PieceModel) -> tuple[np.ndarray, int]:
     """The cost and id bits of each piece, and those of a character that is no piece.
 
@@ -143,6 +170,35 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
     return F.element_at(F.aggregate(ends, start, extend), -1)["ids"]
 
 
+def _merges_among(edges: Column) -> Column:
+    """The edges of more than one character, the best and then the leftmost first."""
+    return F.slice(F.sort_array(edges), 1, F.size(edges) - F.length("word"))
+
+
+def _left_by_one_pass(edges: Column) -> Column:
+    """As ``_left_by_merges``, for a model ``in_merge_order``: each edge is looked at only once.
+
+    The fold's state has a byte for every place in the word, which is zero while that is a cut.
+    """
+
+    def is_between(cuts: Column, edge: Column) -> Column:
+        start, end = (F.substring(cuts, _place(edge, bits) + 1, 1) for bits in (_START, _END))
+        return (start == _CUT) & (end == _CUT)
+
+    def take(cuts: Column, edge: Column) -> Column:
+        start = _place(edge, _START)
+        inside = F.substring(F.lit(_NO_CUT * MAX_WORD_CHARS), 1, _place(edge, _END) - start - 1)
+        return F.when(is_between(cuts, edge), F.overlay(cuts, inside, start + 2)).otherwise(cuts)
+
+    all_places = F.substring(F.lit(_CUT * (MAX_WORD_CHARS + 1)), 1, F.length("word") + 1)
+    return F.aggregate(
+        _merges_among(edges),
+        all_places,
+        take,
+        lambda cuts: F.filter(edges, lambda edge: is_between(cuts, edge)),
+    )
+
+
 def _left_by_merges(edges: Column) -> Column:
     """The edges that remain when the best two neighbours, leftmost first, merge until none can.
 
@@ -170,8 +226,7 @@ def _left_by_merges(edges: Column) -> Column:
     def span_of(edge: Column) -> Column:
         return F.struct(_place(edge, _START).alias("start"), _place(edge, _END).alias("end"))
 
-    merges = F.slice(F.sort_array(edges), 1, F.size(edges) - F.length("word"))
     return let(
-        let(F.transform(merges, span_of), replay),
+        let(F.transform(_merges_among(edges), span_of), replay),
         lambda ends: F.filter(edges, lambda edge: ends[_place(edge, _START)] == _place(edge, _END)),
     )

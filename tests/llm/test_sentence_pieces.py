@@ -1,13 +1,14 @@
 """Piece ids against the SentencePiece library, and Viterbi against all segmentations."""
 
 import random
-from itertools import product
+from itertools import combinations, pairwise, product
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from careloom.llm.byte_bpe import tokenizer_file
 from careloom.llm.long_words import segment_long_words
+from careloom.llm.merge_order import single_pass_pieces
 from careloom.llm.piece_lattice import PieceModel, segment_words
 from careloom.llm.queries import read_table, sentence_piece_round_trip, standard_piece_model
 from careloom.llm.sentence_pieces import decode_pieces, with_piece_ids
@@ -36,6 +37,57 @@ def round_trips(docs, model, **options):
     return encoded.withColumn("decoded", decode_pieces("piece_ids", model))
 
 
+def plain_bpe(word, scores):
+    symbols = list(word)
+    while True:
+        pairs = enumerate(map("".join, pairwise(symbols)))
+        ranked = sorted((-scores[pair], place, pair) for place, pair in pairs if pair in scores)
+        if not ranked:
+            return symbols
+        _, place, pair = ranked[0]
+        symbols[place : place + 2] = [pair]
+
+
+def random_vocabularies(rng, count):
+    """Made-up scores with many ties, and with pieces that outrank their parts or have none."""
+    longer = ["".join(chars) for size in (2, 3, 4) for chars in product("ab", repeat=size)]
+    for _ in range(count):
+        pieces = ["a", "b", *rng.sample(longer, rng.randint(4, 16))]
+        yield {piece: float(-len(piece) - rng.randrange(4)) for piece in pieces}
+
+
+def test_one_pass_in_the_found_order_makes_the_cuts_of_plain_bpe():
+    rng, refused = random.Random(12), 0
+    for scores in random_vocabularies(rng, 600):
+        if (built := single_pass_pieces(scores)) is None:
+            refused += 1
+            continue
+        for word in ("".join(rng.choices("ab", k=12)) for _ in range(30)):
+            cuts = list(range(len(word) + 1))
+            edges = [span for span in combinations(cuts, 2) if word[slice(*span)] in built]
+            for _, end, start in sorted((-scores[word[a:b]], b, a) for a, b in edges):
+                if start in cuts and end in cuts:
+                    cuts = [cut for cut in cuts if not start < cut < end]
+            assert [word[start:end] for start, end in pairwise(cuts)] == plain_bpe(word, scores)
+    assert 50 < refused < 550
+
+
+@pytest.mark.parametrize("has_order", [True, False])
+def test_the_lattice_equals_plain_bpe_with_and_without_a_merge_order(spark, has_order):
+    rng = random.Random(13)
+    vocabularies = random_vocabularies(rng, 100)
+    scores = max((v for v in vocabularies if bool(single_pass_pieces(v)) == has_order), key=len)
+    pieces = {piece: (256 + number, scores[piece]) for number, piece in enumerate(scores)}
+    words = {"".join(rng.choices("ab", k=rng.randint(1, 20))) for _ in range(300)}
+    table = spark.createDataFrame([(word,) for word in words], "word string")
+    found = dict(segment_words(table, PieceModel(pieces, range(256), is_bpe=True)).collect())
+    assert found == {word: [pieces[each][0] for each in plain_bpe(word, scores)] for word in words}
+
+
+def test_the_standard_model_has_a_merge_order(model):
+    assert model.in_merge_order.pieces.keys() == model.pieces.keys()
+
+
 def test_viterbi_finds_the_likeliest_of_all_segmentations(spark):
     rng = random.Random(10)
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product("ab", repeat=size)]
