@@ -35,7 +35,8 @@ from careloom.llm.texts import map_texts, number_values, text_or_empty, text_sli
 from careloom.operators.skew import HOT_SHARE, SALT, salt_hot_keys
 from careloom.sources.scratch import materialize
 
-_SLICE_BYTES = 8 << 20
+# Words are counted over so many bytes of text before the counts are shuffled.
+_COUNTED_BYTES = 8 << 20
 
 # A word's commonness is four times the binary logarithm of its count.
 _SEEN_A_THOUSAND_TIMES = 40
@@ -101,10 +102,10 @@ def with_piece_ids(
     known, known_ids = (share(common[name].combine_chunks()) for name in ("word", "ids"))
 
     key, ranks, rare = (unused_name(docs, name) for name in ("key", "ranks", "rare"))
-    others = map_texts(partial(_rare_words, cutter, known), "array<string>", "text", _SLICE_BYTES)
+    others = map_texts(partial(_rare_words, cutter, known), "array<string>")
     listed = docs.select(ranking_key("doc_id", "text").alias("key"), others.alias("words"))
     rare_ids = _joined_ids(listed, words.where(~is_common), long_words)
-    word_ranks = map_texts(partial(_ranks, cutter, known), "binary", "text", _SLICE_BYTES)
+    word_ranks = map_texts(partial(_ranks, cutter, known), "binary")
     keyed = docs.withColumn(key, ranking_key("doc_id", "text"))
     rare_ids = materialize(rare_ids.toDF(key, rare), "rare-words")
     return (
@@ -158,10 +159,17 @@ def _joined_ids(listed: DataFrame, rare_words: DataFrame, long_words: DataFrame)
 
 
 def _count_words(cutter: WordCutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(texts: pa.Array) -> pa.Table:
+        numbers, _, words = cutter.cut(texts)
+        return pa.table({"word": words, "count": np.bincount(numbers)})
+
     for batch in batches:
-        for part in text_slices(batch["text"], _SLICE_BYTES):
-            numbers, _, words = cutter.cut(batch["text"][part])
-            yield pa.record_batch({"word": words, "count": np.bincount(numbers)})
+        for texts in (batch["text"][part] for part in text_slices(batch["text"], _COUNTED_BYTES)):
+            counts = pa.concat_tables(counted(texts[part]) for part in text_slices(texts))
+            totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+            yield from totals.rename_columns(counts.column_names).to_batches()
+    # Spark keeps idle workers, and each would keep the most memory that it ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def _least_commonness(words: DataFrame, most: int) -> float:
