@@ -18,7 +18,7 @@ from careloom.llm.mixing import cyclic_weights, plan_mix
 from careloom.llm.personal_data import CORE_RECOGNIZERS, with_personal_data
 from careloom.llm.piece_lattice import PieceModel
 from careloom.llm.quality import with_quality
-from careloom.llm.sentence_pieces import decode_pieces, with_piece_ids
+from careloom.llm.sentence_pieces import with_piece_ids
 from careloom.llm.simhash import near_duplicate_groups
 from careloom.llm.texts import text_or_empty
 from careloom.llm.token_counts import with_token_counts
@@ -120,16 +120,12 @@ def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document into pieces, decode them again, and say whether the text came back."""
     model = standard_piece_model()
     docs = read_table(spark, sf_dir, "documents").withColumn("digest", F.xxhash64(text_or_empty()))
-    return (
-        with_piece_ids(docs, model)
-        .withColumn("decoded_text", decode_pieces("piece_ids", model))
-        .select(
-            "doc_id",
-            "piece_ids",
-            F.size("piece_ids").cast("bigint").alias("n_pieces"),
-            "decoded_text",
-            (F.xxhash64("decoded_text") == F.col("digest")).alias("round_trips"),
-        )
+    return with_piece_ids(docs, model, decode=True).select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").cast("bigint").alias("n_pieces"),
+        "decoded_text",
+        (F.xxhash64("decoded_text") == F.col("digest")).alias("round_trips"),
     )
 
 

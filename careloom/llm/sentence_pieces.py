@@ -5,7 +5,7 @@ word once. The ids of a bounded number of common words are then broadcast, and t
 words reach their documents by a join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,13 +25,14 @@ from careloom.llm.arrays import (
     slices_within,
     to_binaries,
     to_lists,
+    to_struct,
     to_varints,
 )
-from careloom.llm.columns import ranking_key, unused_name
+from careloom.llm.columns import ranking_key, unused_name, with_fields
 from careloom.llm.long_words import segment_long_words
 from careloom.llm.piece_lattice import MAX_WORD_CHARS, SPACE_MARK, PieceModel, segment_words
 from careloom.llm.repeats import spread_join
-from careloom.llm.texts import map_texts, number_values, text_or_empty, text_slices
+from careloom.llm.texts import free_memory, number_values, stream_texts, text_or_empty, text_slices
 from careloom.operators.skew import HOT_SHARE, SALT, salt_hot_keys
 from careloom.sources.scratch import materialize
 
@@ -72,7 +73,11 @@ class WordCutter:
 
 
 def with_piece_ids(
-    docs: DataFrame, model: PieceModel, common_words: int = 1 << 19, max_word_bytes: int = 256
+    docs: DataFrame,
+    model: PieceModel,
+    common_words: int = 1 << 19,
+    max_word_bytes: int = 256,
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``, the encoding of each row's whole ``text``.
 
@@ -81,9 +86,12 @@ def with_piece_ids(
     is folded in overlapping windows; that changes no id either. If ``text`` is not selected
     afterwards, it is never shuffled.
 
+    With ``decode``, the ids are also turned back into ``decoded_text`` as by ``decode_pieces``, but
+    in the Python worker that puts them together, so a task needs no second one.
+
     A null or empty text has no ids. Ties between merges go to the leftmost. Null or repeated
     ``doc_id`` and repeated rows each keep their row, and an empty table stays empty. Other
-    columns pass through, null or not, but one named ``piece_ids`` is replaced.
+    columns pass through, null or not, but any named like a result are replaced.
     """
     cutter = WordCutter.for_model(model)
     counts = (
@@ -102,17 +110,15 @@ def with_piece_ids(
     known, known_ids = (share(common[name].combine_chunks()) for name in ("word", "ids"))
 
     key, ranks, rare = (unused_name(docs, name) for name in ("key", "ranks", "rare"))
-    others = map_texts(partial(_rare_words, cutter, known), "array<string>")
+    others = stream_texts(partial(_rare_words, cutter, known), "array<string>")
     listed = docs.select(ranking_key("doc_id", "text").alias("key"), others.alias("words"))
     rare_ids = _joined_ids(listed, words.where(~is_common), long_words)
-    word_ranks = map_texts(partial(_ranks, cutter, known), "binary")
+    word_ranks = stream_texts(partial(_ranks, cutter, known), "binary")
     keyed = docs.withColumn(key, ranking_key("doc_id", "text"))
     rare_ids = materialize(rare_ids.toDF(key, rare), "rare-words")
-    return (
-        spread_join(keyed.withColumn(ranks, word_ranks), rare_ids, key, "left", counted_in=keyed)
-        .withColumn("piece_ids", _assembled(ranks, rare, known_ids))
-        .drop(key, ranks, rare)
-    )
+    ranked = spread_join(keyed.withColumn(ranks, word_ranks), rare_ids, key, "left", keyed)
+    results = _assembled(ranks, rare, known_ids, _decoder(model) if decode else None)
+    return with_fields(ranked, results).drop(key, ranks, rare)
 
 
 def decode_pieces(ids: str | Column, model: PieceModel) -> Column:
@@ -122,6 +128,17 @@ def decode_pieces(ids: str | Column, model: PieceModel) -> Column:
     or empty array gives the empty text. Null, control and unknown ids add nothing, and bytes that
     are not UTF-8 become U+FFFD.
     """
+    decode_slice = _decoder(model)
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            sizes = pc.list_value_length(arrays).fill_null(0).to_numpy()
+            yield from (decode_slice(arrays[part]) for part in slices_within(sizes, 1 << 18))
+
+    return F.arrow_udf(decode, "string")(ids)
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces = {number: piece.encode() for piece, (number, _) in model.pieces.items()}
     surfaces |= {number: bytes([byte]) for byte, number in enumerate(model.byte_ids)}
     nothing = max(surfaces) + 1
@@ -136,12 +153,7 @@ def decode_pieces(ids: str | Column, model: PieceModel) -> Column:
         encoded = to_binaries(data, ends[offsets_of(sizes)]).to_pylist()
         return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in encoded])
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for arrays in batches:
-            sizes = pc.list_value_length(arrays).fill_null(0).to_numpy()
-            yield from (decode_slice(arrays[part]) for part in slices_within(sizes, 1 << 18))
-
-    return F.arrow_udf(decode, "string")(ids)
+    return decode_slice
 
 
 def _joined_ids(listed: DataFrame, rare_words: DataFrame, long_words: DataFrame) -> DataFrame:
@@ -168,8 +180,7 @@ def _count_words(cutter: WordCutter, batches: Iterator[pa.RecordBatch]) -> Itera
             counts = pa.concat_tables(counted(texts[part]) for part in text_slices(texts))
             totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
             yield from totals.rename_columns(counts.column_names).to_batches()
-    # Spark keeps idle workers, and each would keep the most memory that it ever used.
-    pa.default_memory_pool().release_unused()
+    free_memory()
 
 
 def _least_commonness(words: DataFrame, most: int) -> float:
@@ -202,7 +213,7 @@ def _ranks(cutter: WordCutter, known: Broadcast, texts: pa.Array) -> pa.Array:
     return to_binaries(data, ends[offsets])
 
 
-def _assembled(ranks: str, rare_ids: str, known_ids: Broadcast) -> Column:
+def _assembled(ranks: str, rare_ids: str, known_ids: Broadcast, decoder: Callable | None) -> Column:
     """The ids of a text's words in order; each rank 0 takes the next of the rare words' ids."""
 
     def assemble_slice(packed: pa.Array, rare: pa.Array) -> pa.Array:
@@ -210,10 +221,13 @@ def _assembled(ranks: str, rare_ids: str, known_ids: Broadcast) -> Column:
         rare = rare.flatten().cast(known.type)
         numbers[numbers == 0] = len(known) + 1 + np.arange(len(rare))
         ids, ends = from_lists(pa.concat_arrays([known, rare]).take(numbers - 1))
-        return to_lists(ids, ends[offsets])
+        lists = to_lists(ids, ends[offsets])
+        return to_struct(piece_ids=lists, **({"decoded_text": decoder(lists)} if decoder else {}))
 
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for packed, rare in batches:
-            yield from (assemble_slice(packed[at], rare[at]) for at in text_slices(packed, 1 << 19))
+            yield from (assemble_slice(packed[at], rare[at]) for at in text_slices(packed, 1 << 18))
+        free_memory()
 
-    return F.arrow_udf(assemble, "array<int>")(ranks, rare_ids)
+    fields = "piece_ids array<int>" + (", decoded_text string" if decoder else "")
+    return F.arrow_udf(assemble, fields).asNondeterministic()(ranks, rare_ids)

@@ -52,10 +52,16 @@ def stream_texts(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (function(texts[part]) for part in text_slices(texts))
+        free_memory()
 
     return F.arrow_udf(over_slices, return_type).asNondeterministic()(text_or_empty(column))
 
 
+def free_memory() -> None:
+    """End a task. Spark keeps idle workers, and each would keep the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of some texts in order, and the offsets of each text's among them."""
     parts = pc.ascii_split_whitespace(texts)

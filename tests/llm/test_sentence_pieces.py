@@ -128,13 +128,13 @@ def test_odd_rows_match_the_library_however_few_words_are_broadcast(
     texts += ["a" * 300_001, "x" + " " * 999, "1" + "".join(rng.choices("etaonéпрѣ", k=5000))]
     texts += [f"{number} {'=' * 300}" for number in range(1100)]
     docs = with_clashing_columns(documents(spark, texts, [None, 1] * len(texts)))
-    result = round_trips(docs, model, common_words=common_words)
+    result = round_trips(docs, model, common_words=common_words, decode=True)
     assert_clashing_columns_survive(result)
     rows = result.collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert row.piece_ids == library.encode(row.text or ""), row.text
-        assert row.decoded == (row.text or "").replace("▁", " ")
+        assert row.decoded == row.decoded_text == (row.text or "").replace("▁", " ")
 
 
 def test_a_word_whose_end_decides_its_start_gets_wider_windows(spark):
