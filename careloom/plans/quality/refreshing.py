@@ -11,7 +11,7 @@ from collections.abc import Set
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label, holds
@@ -74,6 +74,7 @@ def _differing_days(before: DataFrame, now: DataFrame) -> DataFrame:
         return days.select(*TABLE_DAY, F.struct("source_rows", "checksum").alias(time))
 
     old, new = F.col("before"), F.col("now")
+    change = first_label({"added": old.isNull(), "emptied": new.isNull()}, "altered")
     return (
         named(before, "before")
         .join(named(now, "now"), TABLE_DAY, "full")
@@ -82,7 +83,7 @@ def _differing_days(before: DataFrame, now: DataFrame) -> DataFrame:
             *TABLE_DAY,
             F.coalesce(old["source_rows"], F.lit(0)).alias("rows_before"),
             F.coalesce(new["source_rows"], F.lit(0)).alias("rows_now"),
-            first_label({"added": old.isNull(), "emptied": new.isNull()}, "altered").alias("change"),
+            change.alias("change"),
         )
     )
 
