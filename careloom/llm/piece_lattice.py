@@ -111,8 +111,9 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece", "left")
         .where(F.col("code").isNotNull() | (end == start + 1))
+        .withColumn("edge", edge)
         .groupBy(*words.columns)
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.collect_list("edge").alias("edges"))
     )
     edges = prune(F.col("edges")) if model.is_bpe else F.col("edges")
     ids = let(edges, lambda usable: _viterbi(usable, model))

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole texts.
 
 Texts are cut into words wherever no piece can span the gap, and the lattice segments each distinct
-word once. The ids of a bounded number of common words are then broadcast, and those of all other
-words reach their documents by a join.
+word once. A bounded number of common words are then broadcast, in a ready hash table and with their
+ids. The ids of all other words reach their documents by a join.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,17 +22,27 @@ from careloom.llm.arrays import (
     from_lists,
     from_varints,
     offsets_of,
+    owners_of,
+    run_starts,
     slices_within,
     to_binaries,
     to_lists,
     to_struct,
     to_varints,
 )
-from careloom.llm.columns import ranking_key, unused_name, with_fields
+from careloom.llm.columns import RANKING_KEY_TYPE, ranking_key, unused_name, with_fields
 from careloom.llm.long_words import segment_long_words
 from careloom.llm.piece_lattice import MAX_WORD_CHARS, SPACE_MARK, PieceModel, segment_words
 from careloom.llm.repeats import spread_join
-from careloom.llm.texts import free_memory, number_values, stream_texts, text_or_empty, text_slices
+from careloom.llm.texts import (
+    SLICE_BYTES,
+    free_memory,
+    number_values,
+    stream_texts,
+    text_or_empty,
+    text_slices,
+)
+from careloom.llm.word_ranks import WordRanks
 from careloom.operators.skew import HOT_SHARE, SALT, salt_hot_keys
 from careloom.sources.scratch import materialize
 
@@ -59,17 +69,17 @@ class WordCutter:
             joined[first, second] = True
         return cls(joined, model.prefix)
 
-    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The numbers of all words, the offsets of each text's among them, and the words."""
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words of some texts in order, and the offsets of each text's among them."""
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
         prefixed = pc.binary_replace_slice(spaced, 0, 0, self.prefix)
         data, offsets = from_binaries(pc.if_else(pc.equal(texts, ""), texts, prefixed))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self.joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        pairs = np.ndarray(len(data[1:]), ">u2", data, strides=1)
+        is_cut[1:-1] = ~self.joined.take(pairs)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        numbers, words = number_values(to_binaries(data, cuts).view(pa.string()))
-        return numbers, np.searchsorted(cuts, offsets), words
+        return to_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
 def with_piece_ids(
@@ -94,9 +104,9 @@ def with_piece_ids(
     columns pass through, null or not, but any named like a result are replaced.
     """
     cutter = WordCutter.for_model(model)
+    texts = docs.select(ranking_key("doc_id", "text").alias("key"), text_or_empty().alias("text"))
     counts = (
-        docs.select(text_or_empty().alias("text"))
-        .mapInArrow(partial(_count_words, cutter), "word string, count bigint")
+        texts.mapInArrow(partial(_count_words, cutter), "word string, count bigint")
         .groupBy("word")
         .agg(F.floor(4 * F.log2(F.sum("count"))).alias("commonness"))
     )
@@ -107,13 +117,15 @@ def with_piece_ids(
     is_common = F.col("commonness") >= _least_commonness(words, common_words)
     common = words.where(is_common).toArrow().sort_by([("commonness", "descending")])
     share = docs.sparkSession.sparkContext.broadcast
-    known, known_ids = (share(common[name].combine_chunks()) for name in ("word", "ids"))
+    known = share(WordRanks.of(common["word"].combine_chunks()))
+    known_ids = share(_as_bytes(*from_lists(common["ids"].combine_chunks())))
 
     key, ranks, rare = (unused_name(docs, name) for name in ("key", "ranks", "rare"))
-    others = stream_texts(partial(_rare_words, cutter, known), "array<string>")
-    listed = docs.select(ranking_key("doc_id", "text").alias("key"), others.alias("words"))
-    rare_ids = _joined_ids(listed, words.where(~is_common), long_words)
-    word_ranks = stream_texts(partial(_ranks, cutter, known), "binary")
+    use = f"key {RANKING_KEY_TYPE}, place bigint, word string"
+    uses = texts.mapInArrow(partial(_rare_words, cutter, known), use)
+    rare_ids = _joined_ids(uses, words.where(~is_common), long_words)
+    varints = share(to_varints(np.arange(len(common) + 1)))
+    word_ranks = stream_texts(partial(_ranks, cutter, known, varints), "binary")
     keyed = docs.withColumn(key, ranking_key("doc_id", "text"))
     rare_ids = materialize(rare_ids.toDF(key, rare), "rare-words")
     ranked = spread_join(keyed.withColumn(ranks, word_ranks), rare_ids, key, "left", keyed)
@@ -156,31 +168,74 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     return decode_slice
 
 
-def _joined_ids(listed: DataFrame, rare_words: DataFrame, long_words: DataFrame) -> DataFrame:
-    """The ids of each key's ``words``. No long word is broadcast, so common ones are salted."""
+def _joined_ids(uses: DataFrame, rare_words: DataFrame, long_words: DataFrame) -> DataFrame:
+    """The packed ids of each key's words. No long word is broadcast, so common ones are salted."""
     frequent = long_words.where(F.col("commonness") >= _SEEN_A_THOUSAND_TIMES)
     uses, known = salt_hot_keys(
-        listed.select("key", F.posexplode("words").alias("place", "word")),
+        uses,
         rare_words.unionByName(long_words).drop("commonness"),
         ["word"],
         row_id="key",
         counted_in=frequent.orderBy(F.desc("commonness")).limit(round(1 / HOT_SHARE) - 1),
     )
-    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
-    return uses.join(known, ["word", SALT]).groupBy("key").agg(in_order)
+    return (
+        uses.join(known, ["word", SALT])
+        .select("key", "place", "ids")
+        .repartition("key")
+        .sortWithinPartitions("key.id", "key.digest", "place")
+        .mapInArrow(_pack_by_key, f"key {RANKING_KEY_TYPE}, ids binary")
+    )
+
+
+def _pack_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn sorted words into one row for each key: varints of twice each id, plus 1 at a new word.
+
+    Repeated rows of a document may bring a place more than once.
+    """
+
+    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        words = pa.concat_batches(parts)
+        words = words.filter(_key_starts(words) | run_starts(words["place"].to_numpy()))
+        (ids, offsets), firsts = from_lists(words["ids"]), np.flatnonzero(_key_starts(words))
+        codes = ids << 1
+        codes[offsets[:-1]] |= 1
+        data, ends = from_binaries(to_varints(codes))
+        by_key = to_binaries(data, ends[offsets[np.append(firsts, len(words))]])
+        return pa.record_batch({"key": words["key"].take(firsts), "ids": by_key})
+
+    held = []
+    for batch in batches:
+        if last := np.flatnonzero(_key_starts(batch))[-1]:
+            yield packed([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield packed(held)
+    free_memory()
+
+
+def _key_starts(rows: pa.RecordBatch) -> np.ndarray:
+    ids, digests = (field.to_numpy() for field in rows["key"].flatten())
+    return run_starts(ids) | run_starts(digests)
+
+
+def _documents(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``limit`` bytes of text, without the rows that repeat the one before them."""
+    for batch in batches:
+        for docs in (batch[part] for part in text_slices(batch["text"], limit)):
+            yield docs.filter(_key_starts(docs))
+    free_memory()
 
 
 def _count_words(cutter: WordCutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(texts: pa.Array) -> pa.Table:
-        numbers, _, words = cutter.cut(texts)
+        numbers, words = number_values(cutter.cut(texts)[0])
         return pa.table({"word": words, "count": np.bincount(numbers)})
 
-    for batch in batches:
-        for texts in (batch["text"][part] for part in text_slices(batch["text"], _COUNTED_BYTES)):
-            counts = pa.concat_tables(counted(texts[part]) for part in text_slices(texts))
-            totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
-            yield from totals.rename_columns(counts.column_names).to_batches()
-    free_memory()
+    for texts in (docs["text"] for docs in _documents(batches, _COUNTED_BYTES)):
+        counts = pa.concat_tables(counted(texts[part]) for part in text_slices(texts))
+        totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        yield from totals.rename_columns(counts.column_names).to_batches()
 
 
 def _least_commonness(words: DataFrame, most: int) -> float:
@@ -193,24 +248,30 @@ def _least_commonness(words: DataFrame, most: int) -> float:
     return least
 
 
-def _rank_among(words: pa.Array, known: Broadcast) -> np.ndarray:
-    """A common word's place from 1, and 0 for any other."""
-    places, ranks = pc.index_in(known.value, words), np.zeros(len(words), np.int32)
-    ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid()) + 1
-    return ranks
+def _rare_words(
+    cutter: WordCutter, known: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each use of a word that is not common, with its place among those of its text."""
+    for docs in _documents(batches, SLICE_BYTES):
+        words, offsets = cutter.cut(docs["text"])
+        rare = np.flatnonzero(known.value.find(words) == 0)
+        firsts = np.searchsorted(rare, offsets)
+        owners = owners_of(firsts)
+        keys, places = docs["key"].take(owners), np.arange(len(rare)) - firsts[owners]
+        yield pa.record_batch({"key": keys, "place": places, "word": words.take(rare)})
 
 
-def _rare_words(cutter: WordCutter, known: Broadcast, texts: pa.Array) -> pa.Array:
-    numbers, offsets, words = cutter.cut(texts)
-    rare = np.flatnonzero((_rank_among(words, known) == 0)[numbers])
-    return to_lists(words.take(numbers[rare]), np.searchsorted(rare, offsets))
+def _ranks(cutter: WordCutter, known: Broadcast, varints: Broadcast, texts: pa.Array) -> pa.Array:
+    """Each text as the ranks of its words, which is a third of its size to shuffle."""
+    numbers, distinct = number_values(texts)
+    words, offsets = cutter.cut(distinct)
+    data, ends = from_binaries(varints.value.take(known.value.find(words)))
+    return to_binaries(data, ends[offsets]).take(numbers)
 
 
-def _ranks(cutter: WordCutter, known: Broadcast, texts: pa.Array) -> pa.Array:
-    """Each text as the ranks of its words, which is a third of its size to shuffle."""
-    numbers, offsets, words = cutter.cut(texts)
-    data, ends = from_binaries(to_varints(_rank_among(words, known)).take(numbers))
-    return to_binaries(data, ends[offsets])
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each word's ids as a byte string, since Arrow gathers those far faster than lists."""
+    return to_binaries(ids.view(np.uint8), offsets * ids.itemsize)
 
 
 def _assembled(ranks: str, rare_ids: str, known_ids: Broadcast, decoder: Callable | None) -> Column:
@@ -218,10 +279,12 @@ def _assembled(ranks: str, rare_ids: str, known_ids: Broadcast, decoder: Callabl
 
     def assemble_slice(packed: pa.Array, rare: pa.Array) -> pa.Array:
         (numbers, offsets), known = from_varints(packed), known_ids.value
-        rare = rare.flatten().cast(known.type)
+        codes, _ = from_varints(rare.fill_null(b""))
+        rare = _as_bytes(codes >> 1, np.append(np.flatnonzero(codes & 1), len(codes)))
         numbers[numbers == 0] = len(known) + 1 + np.arange(len(rare))
-        ids, ends = from_lists(pa.concat_arrays([known, rare]).take(numbers - 1))
-        lists = to_lists(ids, ends[offsets])
+        data, ends = from_binaries(pa.concat_arrays([known, rare]).take(numbers - 1))
+        ids = data.view(np.int32)
+        lists = to_lists(ids, ends[offsets] // ids.itemsize)
         return to_struct(piece_ids=lists, **({"decoded_text": decoder(lists)} if decoder else {}))
 
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

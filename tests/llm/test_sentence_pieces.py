@@ -2,16 +2,20 @@
 
 import random
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from careloom.llm import sentence_pieces
 from careloom.llm.byte_bpe import tokenizer_file
 from careloom.llm.long_words import segment_long_words
 from careloom.llm.merge_order import single_pass_pieces
 from careloom.llm.piece_lattice import PieceModel, segment_words
 from careloom.llm.queries import read_table, sentence_piece_round_trip, standard_piece_model
-from careloom.llm.sentence_pieces import decode_pieces, with_piece_ids
+from careloom.llm.sentence_pieces import WordCutter, decode_pieces, with_piece_ids
+from careloom.llm.word_ranks import WordRanks
 from tests.comparing import data_folder
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -137,6 +141,45 @@ def test_odd_rows_match_the_library_however_few_words_are_broadcast(
         assert row.decoded == row.decoded_text == (row.text or "").replace("▁", " ")
 
 
+@pytest.mark.parametrize("listed", [0, 1, 4000])
+def test_a_table_of_words_finds_exactly_its_own(listed):
+    rng = random.Random(14)
+    sizes = rng.choices(range(1, 30), k=9000)
+    words = sorted({"".join(rng.choices("a\0é", [20, 1, 1], k=size)) for size in sizes})
+    words += [f"{'_' * 16}{number}{'_' * 16}" for number in range(4000)]
+    rng.shuffle(words)
+    table = WordRanks.of(pa.array(words[:listed], pa.string()))
+    expected = [*range(1, listed + 1), *[0] * (len(words) - listed)]
+    assert table.find(pa.array(words * 2)).tolist() == expected * 2
+    assert table.find(pa.array([], pa.string())).tolist() == []
+
+
+def test_a_row_that_is_taken_twice_is_cut_no_more_often_than_a_single_one(spark, model, library):
+    n_cut = spark.sparkContext.accumulator(0)
+
+    class CountingCutter(WordCutter):
+        def cut(self, texts):
+            n_cut.add(len(texts))
+            return super().cut(texts)
+
+    texts = [f"word{number} and more" for number in range(20)]
+    rows = [row for row in enumerate(texts) for _ in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    with patch.object(sentence_pieces, "WordCutter", CountingCutter):
+        found = with_piece_ids(docs, model, common_words=2).select("doc_id", "piece_ids").collect()
+    assert sorted(found) == [(doc_id, library.encode(text)) for doc_id, text in rows]
+    assert n_cut.value == 3 * len(texts)
+
+
+def test_the_rare_words_of_a_text_may_fill_many_batches(spark, model, library):
+    session, rng = spark.newSession(), random.Random(15)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = list(enumerate(prose(rng, size) for size in (1, 6, 7, 8, 200, 2, 1, 50))) * 3
+    docs = session.createDataFrame(rows, "doc_id long, text string")
+    found = with_piece_ids(docs, model, common_words=0).select("doc_id", "piece_ids").collect()
+    assert sorted(found) == sorted((doc_id, library.encode(text)) for doc_id, text in rows)
+
+
 def test_a_word_whose_end_decides_its_start_gets_wider_windows(spark):
     # A made-up vocabulary in which later pairs merge first, so pairing starts from the word's end.
     letters = "abcdefghijklm"
