@@ -7,7 +7,9 @@ from careloom.functions.codes import clean_code, is_blank
 from careloom.functions.days import parse_day
 from careloom.functions.numbers import parse_number
 from careloom.operators.reshape import stack
+from careloom.session import sized_for_narrow_rows
 from careloom.sources.chart import Chart
+from careloom.sources.scratch import materialize
 
 DAY_COLUMNS = {
     "person": ("date_of_birth",),
@@ -59,13 +61,17 @@ def value_profile(chart: Chart) -> DataFrame:
 def broken_references(chart: Chart) -> DataFrame:
     """Every id or code that matches no row of its table, with the number of rows that hold it.
 
-    Values are counted before they are looked up, so one that very many rows hold arrives at the
-    join as a single row. All columns that point into one table share that join.
+    A table's keys and all columns that point into it are grouped by value in one step, so nothing
+    is sorted or broadcast, and a value that very many rows hold leaves each task as a single row.
+    The number of tasks follows the number of rows. The result is a stored table.
     """
     holders = {table: chart[table] for table in FOREIGN_KEYS}
     for table, row_id in REPEATING_ROWS.items():
         holders[table] = chart[table].select(row_id, *FOREIGN_KEYS[table]).distinct()
-    return stack(_missing_from(chart, target, holders) for target in TARGET_KEYS)
+    missing = stack(_missing_from(chart, target, holders) for target in TARGET_KEYS)
+    rows = stack(chart[table].select() for table in FOREIGN_KEYS | TARGET_KEYS).count()
+    with sized_for_narrow_rows(chart.spark, rows):
+        return materialize(missing, "broken-references")
 
 
 def _profile_table(chart: Chart, table: str) -> DataFrame:
@@ -107,11 +113,15 @@ def _missing_from(chart: Chart, target: str, holders: dict[str, DataFrame]) -> D
     )
     existing = chart[target].select(_comparable(TARGET_KEYS[target]))
     tables, columns = (F.lit(list(names))[F.col("pointer")] for names in zip(*pointers))
+    counts = F.array(*(F.count_if(F.col("pointer") == number) for number in range(len(pointers))))
+    is_reference = F.col("pointer").isNotNull() & F.col("value").isNotNull()
     return (
-        used.groupBy("pointer", "value")
-        .agg(F.count("value").alias("affected_rows"))
+        stack([used, existing])
+        .groupBy("value")
+        .agg(counts.alias("counts"), F.every(is_reference).alias("is_missing"))
+        .where("is_missing")
+        .select("value", F.posexplode("counts").alias("pointer", "affected_rows"))
         .where(F.col("affected_rows") > 0)
-        .join(existing.distinct() if target in REPEATING_ROWS else existing, "value", "left_anti")
         .select(
             tables.alias("table_name"),
             columns.alias("column_name"),

@@ -1,8 +1,9 @@
-"""The Spark session that the jobs are tuned for, and two ways of working within one."""
+"""The Spark session that the jobs are tuned for, and some ways of working within one."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,6 +29,9 @@ RECOMMENDED_CONF = {
 
 _MAX_ACTIONS_AT_ONCE = 16
 
+# A task groups about so many narrow rows, which take about so much room in a shuffle.
+_NARROW_TASK_ROWS, _NARROW_TASK_SIZE = 500_000, "4m"
+
 
 def build_session(
     app_name: str = "careloom", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -55,6 +59,21 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def sized_for_narrow_rows(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within a block, give the shuffles of so many ids and counts tasks of a bounded size.
+
+    Spark sizes tasks by compressed bytes, and makes no more than a set number of them. Such rows
+    compress to a few bytes, but take ten to thirty times as much when they are grouped.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, math.ceil(rows / _NARROW_TASK_ROWS))
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _NARROW_TASK_SIZE,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return session_defaults(spark, settings)
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, and return their results once all end."""
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:

@@ -4,10 +4,13 @@ import re
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from careloom.operators.changes import on_days_of
+from careloom.plans.quality.validation import broken_references
 from careloom.plans.standard import standard_runs
 from careloom.sources.scratch import materialize
+from tests.building import rows_of
 from tests.comparing import data_folder
 from tests.planning import all_plans, as_if_large, explain
 
@@ -172,3 +175,21 @@ def test_the_measure_reads_no_notes_names_or_unused_form_fields(plan_of):
 def test_the_supply_is_divided_once_however_many_filters_test_it(plan_of):
     filtered, plain = plan_of("medication_days_covered"), plan_of("days_supply")
     assert filtered.count("rx_refills") == plain.count("rx_refills")
+
+
+def test_the_reference_audit_neither_sorts_nor_broadcasts_keys(plan_of):
+    assert not re.findall("Sort|Broadcast|Join", plan_of("broken_reference_audit"))
+
+
+def test_the_reference_audit_takes_more_tasks_for_more_rows(spark, chart_of):
+    small = chart_of(person=[{"person_id": 0}], appointments=[{"person_id": n} for n in (-1, 5)])
+    ids = spark.range(3_000_000).toDF("person_id")
+    people = ids.crossJoin(F.broadcast(small["person"].drop("person_id")))
+
+    def audit():
+        found = broken_references(small.with_tables(person=people))
+        assert rows_of(found) == [("appointments", "person_id", "-1", 1)]
+        return found
+
+    tasks = re.findall(r"hashpartitioning\(value#\w+, (\d+)\)", all_plans(audit))
+    assert min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
