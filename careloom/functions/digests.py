@@ -1,9 +1,14 @@
 """Checksums that tell whether rows have changed, without comparing the rows themselves."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+# Digests are added up in three parts of so many bits, whose sums have room for 2**41 rows.
+_PART_BITS = 22
+
 
 def row_digest(schema: StructType) -> Column:
     """A 64-bit hash of a whole row, lists and structs included.
@@ -11,20 +16,28 @@ def row_digest(schema: StructType) -> Column:
     Spark's own hashes skip nulls, so a code that moves to an empty slot beside it would leave them
     as they are. This one also takes in where the nulls stand.
     """
-    return F.xxhash64(*(_with_nulls(F.col(field.name), field.dataType) for field in schema))
+    return F.xxhash64(*_fields(F.col, schema))
 
 
 def checksum(digests: str) -> Column:
     """The aggregate of a column of digests. Order does not count, but every copy of a row does."""
-    return F.sum(F.col(digests).cast("decimal(20,0)"))
+    high, middle, low = (F.shiftright(digests, _PART_BITS * place) for place in (2, 1, 0))
+    total, base = F.sum(high).cast("decimal(19,0)"), 1 << _PART_BITS
+    for part in (middle, low):
+        total = total * base + F.sum(part.bitwiseAND(base - 1))
+    return total.cast("decimal(30,0)")
+
+
+def _fields(value_of: Callable[[str], Column], record: StructType) -> list[Column]:
+    return [part for field in record for part in _with_nulls(value_of(field.name), field.dataType)]
 
 
-def _with_nulls(value: Column, kind: DataType) -> Column:
+def _with_nulls(value: Column, kind: DataType) -> list[Column]:
     if isinstance(kind, StructType):
-        content = [_with_nulls(value[field.name], field.dataType) for field in kind]
+        content = _fields(value.getField, kind)
     elif isinstance(kind, ArrayType):
-        entries = F.transform(value, lambda entry: _with_nulls(entry, kind.elementType))
+        entries = F.transform(value, lambda entry: F.struct(*_with_nulls(entry, kind.elementType)))
         content = [F.size(value), entries]
     else:
         content = [value]
-    return F.struct(value.isNull(), *content)
+    return [value.isNull(), *content]

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label, is_blank
+from careloom.functions.days import day_of
 from careloom.functions.digests import checksum, row_digest
 from careloom.functions.numbers import MONEY_TOTAL
 from careloom.operators.reshape import stack
-from careloom.session import run_together
+from careloom.session import run_together, sized_for_narrow_rows
 from careloom.sources.chart import PREPARED, Chart
 from careloom.sources.events import (
     DAY_FIELDS,
@@ -32,7 +33,7 @@ from careloom.sources.events import (
     to_typed,
     unparsed,
 )
-from careloom.sources.layout import Layout
+from careloom.sources.layout import Layout, listing_in_bulk
 from careloom.sources.schemas import CHARGE_SLOTS, PROCEDURE_SLOTS
 from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Change, Warehouse, replace
@@ -51,6 +52,9 @@ MAX_BUCKET_SKEW = 4
 SOURCE_DAYS = "prepared_source_days"
 TABLE_DAY = ["table_name", EVENT_DAY]
 
+# The same as a number and a date, which group far faster than the texts that are shown.
+_DAY_KEY = ["table_number", EVENT_DAY, "undated"]
+
 
 class ReconciliationError(ValueError):
     """The written tables do not account for every source row, so none was published."""
@@ -88,19 +92,30 @@ def prepare_chart(chart: Chart, warehouse: Warehouse, layout: ChartLayout | None
     layout = layout or ChartLayout.suited_to(_rows_of_a_busy_day(days))
     planned = [partial(_change_for, name, rows, layout) for name, rows in typed.items()]
     changes = run_together(chart.spark, planned)
-    warehouse.publish(*changes, replace(SOURCE_DAYS, days), check=partial(reconcile, days))
+    with listing_in_bulk(chart.spark):
+        warehouse.publish(*changes, replace(SOURCE_DAYS, days), check=partial(reconcile, days))
 
 
 def source_days(chart: Chart, first: date | None = None) -> DataFrame:
-    """The ``source_rows`` and ``checksum`` of each table and day, or of those from ``first`` on."""
+    """The ``source_rows`` and ``checksum`` of each table and day, or of those from ``first`` on.
+
+    Rows are added up by their day as it is written, so each distinct text is parsed only once.
+    """
 
-    def digests(name: str) -> DataFrame:
-        raw = chart[name].withColumn("digest", row_digest(chart[name].schema))
-        day = {"table_name": F.lit(name), EVENT_DAY: _day_label(name)}
-        return to_typed(raw, name, first).withColumns(day).select(*TABLE_DAY, "digest")
+    def by_written_day(name: str) -> DataFrame:
+        dated_by = EVENT_TABLES[name].dated_by
+        day = F.col(dated_by) if dated_by in DAY_FIELDS else day_of(dated_by)
+        sums = (
+            chart[name]
+            .select(day.alias(dated_by), row_digest(chart[name].schema).alias("digest"))
+            .groupBy(dated_by)
+            .agg(F.count("*").alias("source_rows"), checksum("digest").alias("checksum"))
+        )
+        return to_typed(sums, name, first).select(*_day_key(name), "source_rows", "checksum")
 
-    totals = F.count("*").alias("source_rows"), checksum("digest").alias("checksum")
-    return materialize(stack(map(digests, EVENT_TABLES)).groupBy(*TABLE_DAY).agg(*totals), "days")
+    totals = (F.sum(figure).alias(figure) for figure in ("source_rows", "checksum"))
+    days = stack(map(by_written_day, EVENT_TABLES)).groupBy(*_DAY_KEY).agg(*totals)
+    return materialize(_labelled(days), "days")
 
 
 def stored_form(name: str, typed: DataFrame, period: str) -> DataFrame:
@@ -116,7 +131,7 @@ def reconcile(expected: DataFrame, written: Mapping[str, DataFrame]) -> None:
     """Refuse written tables unless they hold the ``source_rows`` of exactly the expected days."""
     tables = {name: written[table] for name, table in PREPARED.items() if table in written}
     facts = stack(_facts(name, rows) for name, rows in tables.items())
-    stored = facts.groupBy(*TABLE_DAY).agg(F.sum(COPIES).alias(COPIES))
+    stored = _labelled(facts.groupBy(*_DAY_KEY).agg(F.sum(COPIES).alias(COPIES)))
     agrees = F.col(COPIES).eqNullSafe(F.col("source_rows"))
     differing = stored.join(expected, TABLE_DAY, "full").where(~agrees)
     n_days, first = differing.agg(F.count("*"), F.min(F.concat_ws(" on ", *TABLE_DAY))).first()
@@ -129,22 +144,27 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
     ``event_day`` is the day as text, or ``(null)``, ``(blank)`` or ``(invalid)``. ``source_rows``
     includes the copies. ``patients`` and ``diagnosis_codes`` count distinct values, and ``amount``
-    adds up the stored rows.
+    adds up the stored rows. The result is a stored table.
     """
     facts = stack(_facts(name, warehouse.read(table)) for name, table in PREPARED.items())
-    totals = facts.groupBy(*TABLE_DAY).agg(
+    totals = facts.groupBy(*_DAY_KEY).agg(
         F.count("*").alias("stored_rows"),
         F.sum(COPIES).alias("source_rows"),
         F.count_distinct("person_id").alias("patients"),
         F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
     )
     codes = (
-        facts.select(*TABLE_DAY, F.explode("codes").alias("code"))
-        .groupBy(*TABLE_DAY)
+        facts.select(*_DAY_KEY, F.explode("codes").alias("code"))
+        .where(F.col("code").isNotNull())
+        .groupBy(*_DAY_KEY)
         .agg(F.count_distinct("code").alias("diagnosis_codes"))
     )
     figures = ("stored_rows", "source_rows", "patients", "diagnosis_codes", "amount")
-    return totals.join(codes, TABLE_DAY, "left").fillna(0).select(*TABLE_DAY, *figures)
+    joined = _labelled(totals).join(_labelled(codes), TABLE_DAY, "left").fillna(0)
+    counted = warehouse.read_if_held(SOURCE_DAYS)
+    rows = sum(days.agg(F.sum("source_rows")).first()[0] or 0 for days in counted)
+    with listing_in_bulk(warehouse.spark), sized_for_narrow_rows(warehouse.spark, rows):
+        return materialize(joined.select(*TABLE_DAY, *figures), "control-totals")
 
 
 def _change_for(name: str, typed: DataFrame, chosen: ChartLayout) -> Change:
@@ -164,11 +184,19 @@ def _is_skewed(rows: DataFrame, layout: Layout) -> bool:
     return bool(sizes.agg(F.max("count") > MAX_BUCKET_SKEW * fair_share).first()[0])
 
 
-def _day_label(name: str) -> Column:
+def _day_key(name: str) -> list[Column]:
     dated_by = EVENT_TABLES[name].dated_by
     text = F.col(unparsed(dated_by)) if dated_by in DAY_FIELDS else F.lit(None).cast("string")
     undated = first_label({"(null)": text.isNull(), "(blank)": is_blank(text)}, "(invalid)")
-    return F.coalesce(F.col(EVENT_DAY).cast("string"), undated)
+    number, day = F.lit(list(EVENT_TABLES).index(name)), F.col(EVENT_DAY)
+    return [number.alias("table_number"), day, F.when(day.isNull(), undated).alias("undated")]
+
+
+def _labelled(totals: DataFrame) -> DataFrame:
+    """Replace the ``_DAY_KEY`` of grouped rows by the texts of ``TABLE_DAY``."""
+    name = F.lit(list(EVENT_TABLES))[F.col("table_number")].alias("table_name")
+    day = F.coalesce(F.col(EVENT_DAY).cast("string"), "undated").alias(EVENT_DAY)
+    return totals.select(name, day, *totals.drop(*_DAY_KEY).columns)
 
 
 def _facts(name: str, rows: DataFrame) -> DataFrame:
@@ -177,8 +205,8 @@ def _facts(name: str, rows: DataFrame) -> DataFrame:
         "charges": {"codes": F.array(*CHARGE_SLOTS), "amount": F.col("amt")},
         "lab_order_tests": {"codes": F.col("diagnoses.diagnosis_code_id")},
     }
-    facts = {"table_name": F.lit(name), EVENT_DAY: _day_label(name), **own.get(name, {})}
-    return rows.withColumns(facts).select(*facts, "person_id", COPIES)
+    facts = (value.alias(fact) for fact, value in own.get(name, {}).items())
+    return rows.select(*_day_key(name), *facts, "person_id", COPIES)
 
 
 def _rows_of_a_busy_day(days: DataFrame) -> int:

@@ -25,7 +25,7 @@ from careloom.plans.quality.preparing import (
 )
 from careloom.sources.chart import PREPARED, Chart
 from careloom.sources.events import EVENT_DAY, EVENT_TABLES, PERIOD_COLUMNS, period_start, to_typed
-from careloom.sources.layout import Layout, part_name
+from careloom.sources.layout import Layout, listing_in_bulk, part_name
 from careloom.sources.scratch import materialize
 from careloom.sources.warehouse import Change, Warehouse, replace
 
@@ -65,7 +65,8 @@ def refresh_chart(chart: Chart, warehouse: Warehouse, since: date | None = None)
         placed = now.withColumn("slice", F.struct("table_name", its_period.alias("period")))
         expected = placed.join(stale.select(F.struct("*").alias("slice")), "slice", "left_semi")
         days = replace(SOURCE_DAYS, now.unionByName(before.where(~is_compared)))
-        warehouse.publish(*changes, days, check=partial(reconcile, expected))
+        with listing_in_bulk(chart.spark):
+            warehouse.publish(*changes, days, check=partial(reconcile, expected))
     return differing
 
 

@@ -1,5 +1,6 @@
 """How the files of a stored table are arranged, so that Spark can skip files and shuffles."""
 
+from contextlib import AbstractContextManager
 from datetime import date
 from hashlib import sha256
 from typing import NamedTuple
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from careloom.session import session_defaults
 from careloom.sources import files
 
 # Every write has a folder of its own, named like a partition, so that Spark finds the partitions
@@ -17,6 +19,8 @@ WRITE_ID = "write_id"
 # What Spark calls the partition of the rows without a day.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+_MIN_LISTING_TASKS = 32
+
 
 class Layout(NamedTuple):
     """The arrangement of a table. The default is a plain folder of Parquet files.
@@ -104,6 +108,13 @@ class Layout(NamedTuple):
         return f"PARTITION ({self.partition_by} = {value}) LOCATION {_quoted(folder)}"
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, list partitions in about one task for each core, not one for each folder."""
+    tasks = max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_defaults(spark, {setting: str(tasks)})
+
+
 def part_name(day: date | None) -> str:
     """The name of the part that holds a partition."""
     return UNDATED if day is None else day.isoformat()

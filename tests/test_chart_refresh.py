@@ -1,7 +1,7 @@
 """Refreshing a prepared chart: it equals a new load, and touches only the periods that changed."""
 
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +11,13 @@ from careloom import Chart, Warehouse
 from careloom.cli import main
 from careloom.functions.digests import checksum, row_digest
 from careloom.plans.quality import refreshing
-from careloom.plans.quality.preparing import ChartLayout, ReconciliationError, prepare_chart
+from careloom.plans.quality.preparing import (
+    ChartLayout,
+    ReconciliationError,
+    control_totals,
+    prepare_chart,
+    source_days,
+)
 from careloom.plans.quality.refreshing import refresh_chart
 from careloom.sources.chart import PREPARED
 from tests.building import by_key, frame, rows_of
@@ -73,6 +79,37 @@ def test_a_checksum_counts_every_copy_and_does_not_overflow(spark):
     assert digests.agg(checksum("digest")).first()[0] == 4 * (2**63 - 1)
 
 
+def test_a_checksum_is_the_exact_sum_of_digests_of_either_sign(spark):
+    values = [-(2**63), -(2**63), -1, 0, 2**22, 2**44 - 1, -(3**30), 7**22]
+    digests = frame(spark, "digest bigint", [(value,) for value in values])
+    assert digests.agg(checksum("digest")).first()[0] == sum(values)
+
+
+def test_days_are_parsed_after_their_rows_are_added_up(chart_of):
+    days = ["20180111", " 20180111", "", " ", "20180231", "soon", None]
+    source = chart_of(charges=[charge(number, day) for number, day in enumerate(days)])
+    counts = by_key(source_days(source), "event_day", "source_rows")
+    assert counts == {"2018-01-11": 2, "(blank)": 2, "(invalid)": 2, "(null)": 1}
+    steps = all_plans(lambda: source_days(source)).splitlines()
+    for_each_row = [step for step in steps if "digest" in step]
+    assert for_each_row and not any("event_day" in step for step in for_each_row)
+
+
+def test_many_days_are_not_listed_in_a_task_each(spark, chart_of, warehouse):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    days = [date(2017, 1, 1) + timedelta(n) for n in range(40 + 6 * context.defaultParallelism)]
+    source = chart_of(charges=[charge(n, f"{day:%Y%m%d}") for n, day in enumerate(days)])
+    context.setLocalProperty("spark.jobGroup.id", "many days")
+    try:
+        prepare_chart(source, warehouse, ChartLayout("day", 2))
+        assert control_totals(warehouse).count() == len(days)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many days"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < len(days)
+
+
 def test_every_kind_of_change_is_found_and_the_result_is_that_of_a_new_load(
     prepared, changed, warehouse
 ):
