@@ -32,7 +32,7 @@ from careloom.plans.medications.supply import with_days_supply
 from careloom.plans.notes.fields import with_tagged_fields
 from careloom.plans.panels.job import require_listed_as_provider, run_panel_transfer
 from careloom.plans.panels.settings import TransferSettings
-from careloom.plans.quality.preparing import ChartLayout, control_totals, prepare_chart
+from careloom.plans.quality.preparing import ChartLayout, prepare_with_totals
 from careloom.plans.quality.refreshing import refresh_chart
 from careloom.plans.standard import standard_runs
 from careloom.sources.delimited import write_delimited
@@ -70,8 +70,8 @@ def _prepare(spark: SparkSession, options: Namespace) -> None:
         raise ValueError("give both --period and --buckets, or neither")
     warehouse = _warehouse(spark, options)
     layout = options.period and ChartLayout(options.period, options.buckets)
-    prepare_chart(_chart(spark, options), warehouse, layout)
-    control_totals(warehouse).groupBy("table_name").sum("stored_rows", "source_rows").show()
+    totals = prepare_with_totals(_chart(spark, options), warehouse, layout)
+    totals.groupBy("table_name").sum("stored_rows", "source_rows").show()
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:

@@ -9,7 +9,7 @@ to keep it up to date.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -55,6 +55,8 @@ TABLE_DAY = ["table_name", EVENT_DAY]
 # The same as a number and a date, which group far faster than the texts that are shown.
 _DAY_KEY = ["table_number", EVENT_DAY, "undated"]
 
+type _Tables = Mapping[str, DataFrame]
+
 
 class ReconciliationError(ValueError):
     """The written tables do not account for every source row, so none was published."""
@@ -79,12 +81,18 @@ class ChartLayout:
         return cls("day", 2 ** math.ceil(math.log2(max(daily_rows / FILE_ROWS, 2))))
 
 
-def prepare_chart(chart: Chart, warehouse: Warehouse, layout: ChartLayout | None = None) -> None:
+def prepare_chart(
+    chart: Chart,
+    warehouse: Warehouse,
+    layout: ChartLayout | None = None,
+    count: Callable[[_Tables], DataFrame] | None = None,
+) -> None:
     """Publish all six event tables in their typed form, by default in a layout that suits them.
 
     Copies of a charge or test are stored once, and counted in ``copies``. Every other row stays,
     even if it is deleted or undated. The tables change together, and only if the written files
-    account for each day's rows in the source. The same source always gives the same rows.
+    account for each day's rows in the source, as ``reconcile`` finds with the given ``count``. The
+    same source always gives the same rows.
     """
     chart.require(*EVENT_TABLES)
     typed = {name: to_typed(chart[name], name) for name in EVENT_TABLES}
@@ -92,8 +100,27 @@ def prepare_chart(chart: Chart, warehouse: Warehouse, layout: ChartLayout | None
     layout = layout or ChartLayout.suited_to(_rows_of_a_busy_day(days))
     planned = [partial(_change_for, name, rows, layout) for name, rows in typed.items()]
     changes = run_together(chart.spark, planned)
+    check = partial(reconcile, days, count=count)
     with listing_in_bulk(chart.spark):
-        warehouse.publish(*changes, replace(SOURCE_DAYS, days), check=partial(reconcile, days))
+        warehouse.publish(*changes, replace(SOURCE_DAYS, days), check=check)
+
+
+def prepare_with_totals(
+    chart: Chart, warehouse: Warehouse, layout: ChartLayout | None = None
+) -> DataFrame:
+    """As ``prepare_chart``, and return the ``control_totals`` of what it stored.
+
+    They are taken before publishing and serve as its check, so the files are read back only once.
+    """
+    totals = None
+
+    def count(written: _Tables) -> DataFrame:
+        nonlocal totals
+        totals = control_totals(warehouse, written)
+        return totals
+
+    prepare_chart(chart, warehouse, layout, count)
+    return totals
 
 
 def source_days(chart: Chart, first: date | None = None) -> DataFrame:
@@ -127,11 +154,14 @@ def stored_form(name: str, typed: DataFrame, period: str) -> DataFrame:
     return rows.withColumn(PERIOD_COLUMNS[period], period_start(F.col(EVENT_DAY), period))
 
 
-def reconcile(expected: DataFrame, written: Mapping[str, DataFrame]) -> None:
-    """Refuse written tables unless they hold the ``source_rows`` of exactly the expected days."""
-    tables = {name: written[table] for name, table in PREPARED.items() if table in written}
-    facts = stack(_facts(name, rows) for name, rows in tables.items())
-    stored = _labelled(facts.groupBy(*_DAY_KEY).agg(F.sum(COPIES).alias(COPIES)))
+def reconcile(
+    expected: DataFrame, written: _Tables, count: Callable[[_Tables], DataFrame] | None = None
+) -> None:
+    """Refuse written tables unless they hold the ``source_rows`` of exactly the expected days.
+
+    ``count`` finds that figure for each written table and day; by default in a scan of its own.
+    """
+    stored = (count or _stored_days)(written).select(*TABLE_DAY, F.col("source_rows").alias(COPIES))
     agrees = F.col(COPIES).eqNullSafe(F.col("source_rows"))
     differing = stored.join(expected, TABLE_DAY, "full").where(~agrees)
     n_days, first = differing.agg(F.count("*"), F.min(F.concat_ws(" on ", *TABLE_DAY))).first()
@@ -139,14 +169,16 @@ def reconcile(expected: DataFrame, written: Mapping[str, DataFrame]) -> None:
         raise ReconciliationError(f"the stored rows differ on {n_days} days, first {first}")
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Warehouse, written: _Tables | None = None) -> DataFrame:
     """For each stored table and day, the figures by which to check it against the source.
 
     ``event_day`` is the day as text, or ``(null)``, ``(blank)`` or ``(invalid)``. ``source_rows``
     includes the copies. ``patients`` and ``diagnosis_codes`` count distinct values, and ``amount``
-    adds up the stored rows. The result is a stored table.
+    adds up the stored rows. The result is a stored table. The ``written`` tables of a load that is
+    not yet published stand in for those of the warehouse.
     """
-    facts = stack(_facts(name, warehouse.read(table)) for name, table in PREPARED.items())
+    tables = written or {table: warehouse.read(table) for table in PREPARED.values()}
+    facts = stack(_facts(name, tables[table]) for name, table in PREPARED.items())
     totals = facts.groupBy(*_DAY_KEY).agg(
         F.count("*").alias("stored_rows"),
         F.sum(COPIES).alias("source_rows"),
@@ -161,12 +193,18 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
     figures = ("stored_rows", "source_rows", "patients", "diagnosis_codes", "amount")
     joined = _labelled(totals).join(_labelled(codes), TABLE_DAY, "left").fillna(0)
-    counted = warehouse.read_if_held(SOURCE_DAYS)
+    counted = [written[SOURCE_DAYS]] if written else warehouse.read_if_held(SOURCE_DAYS)
     rows = sum(days.agg(F.sum("source_rows")).first()[0] or 0 for days in counted)
     with listing_in_bulk(warehouse.spark), sized_for_narrow_rows(warehouse.spark, rows):
         return materialize(joined.select(*TABLE_DAY, *figures), "control-totals")
 
 
+def _stored_days(written: _Tables) -> DataFrame:
+    tables = {name: written[table] for name, table in PREPARED.items() if table in written}
+    facts = stack(_facts(name, rows) for name, rows in tables.items())
+    return _labelled(facts.groupBy(*_DAY_KEY).agg(F.sum(COPIES).alias("source_rows")))
+
+
 def _change_for(name: str, typed: DataFrame, chosen: ChartLayout) -> Change:
     table, period = EVENT_TABLES[name], PERIOD_COLUMNS[chosen.period]
     layout = Layout(period, table.join_key, chosen.buckets)

@@ -16,9 +16,7 @@ def chart_history_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_chart_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, type and store the six event tables, and give each stored day's control totals."""
-    warehouse = Warehouse.scratch(spark)
-    preparing.prepare_chart(Chart.from_folder(spark, folder), warehouse)
-    return preparing.control_totals(warehouse)
+    return preparing.prepare_with_totals(Chart.from_folder(spark, folder), Warehouse.scratch(spark))
 
 
 def raw_value_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,14 +15,19 @@ from careloom.plans.labs.lines import ordered_tests
 from careloom.plans.measure.compliance import cohort
 from careloom.plans.measure.queries import STANDARD
 from careloom.plans.quality import preparing
-from careloom.plans.quality.preparing import ChartLayout, control_totals, prepare_chart
+from careloom.plans.quality.preparing import (
+    ChartLayout,
+    control_totals,
+    prepare_chart,
+    prepare_with_totals,
+)
 from careloom.sources import files
 from careloom.sources.chart import PREPARED
 from careloom.sources.layout import catalog_name
 from tests.building import by_key, rows_of
 from tests.comparing import assert_matches_sql, data_folder
 from tests.failing import FailingWarehouse, Stopped, reopened
-from tests.planning import explain, metric_of
+from tests.planning import all_plans, as_if_large, explain, metric_of
 from tests.test_sql_agreement import RUNS, statement_of
 
 JOBS = ("screening_measure", "safety_net_eligibility", "lab_charge_generation", "panel_transfer")
@@ -124,6 +129,37 @@ def test_control_totals_count_copies_once_but_account_for_them(daily):
     ]
 
 
+def test_a_load_gives_the_totals_of_its_odd_repeated_and_missing_rows(source, daily, warehouse):
+    totals = prepare_with_totals(source, warehouse, ChartLayout("day", 2))
+    assert totals.schema == (published := control_totals(daily)).schema
+    assert rows_of(totals) == rows_of(published)
+
+
+def test_a_load_whose_totals_do_not_add_up_publishes_nothing(source, warehouse):
+    def losing_a_copy(name, typed, layout):
+        return change_for(name, typed.distinct(), layout)
+
+    change_for = preparing._change_for
+    with (
+        patch.object(preparing, "_change_for", losing_a_copy),
+        pytest.raises(preparing.ReconciliationError, match="1 days, first charges on 2018-01-15"),
+    ):
+        prepare_with_totals(source, warehouse)
+    assert not any(map(reopened(warehouse).holds, PREPARED.values()))
+
+
+def test_the_check_and_the_totals_of_a_load_share_their_scans(spark, empty_folder):
+    def recording(rows):
+        fetched.append(explain(rows))
+        return rows.head()
+
+    fetched, session = [], as_if_large(spark)
+    with patch.object(type(spark.range(0)), "first", recording):
+        written = all_plans(lambda: RUNS["prepared_chart_load"](session, empty_folder))
+    scans = re.findall("FileScan .*", "".join([written, *fetched]))
+    assert sum("appt_date_unparsed" in scan for scan in scans) == 1
+
+
 def test_a_one_day_filter_on_timestamps_reads_that_days_files_only(source, daily):
     chart = source.prepared_in(daily)
     for table, rows in {
