Share patient evidence among the runs of screening_measure_reruns

Symptom: Every run of the measure rebuilt the diagnosis, drug and follow-up history from the source tables, although it does not depend on the report type or the run time.
Evidence: On 0.1 GB the series read 36,743,615 rows in 110 stages; a single run's detail write read 5.4 million, scanning persons, procedures, charges and prescriptions twice each.
Fix: share_evidence stores the patient background and the follow-up days once for a chart, and run_screening_measure accepts them. Each run still scores the encounters and replaces its own slice; a run without them works as before.
Effect: at 1 GB of input CPU 1157 -> 684 s, shuffle 0.49 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 1.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 120 -> 101 MB; at 6 GB of input CPU 3881 -> 1527 s, shuffle 2.93 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 27.34 -> 7.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 234 -> 168 MB; with hot keys, at 1 GB of input CPU 1205 -> 655 s, shuffle 0.47 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 1.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 119 -> 101 MB.

@@ -5,6 +5,8 @@ aggregated to one row per patient first, and all joins between them are one to o
 stored, and the other sources are read only for those of its patients whom they can affect.
 """
 
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,6 +55,31 @@ _SUMMARY = {
 }
 
 
+@dataclass(frozen=True)
+class SharedEvidence:
+    """A chart's stored ``patient_background``, and its ``follow_up_days`` from ``since`` on."""
+
+    chart: Chart
+    since: date
+    background: DataFrame
+    follow_ups: DataFrame
+
+
+def share_evidence(chart: Chart, settings: MeasureSettings) -> SharedEvidence:
+    """Store what does not depend on the report year, the report type or the run time.
+
+    Runs that are given it read no source but the encounters. It covers all patients and the chart
+    as it stands now, so it suits a series of runs on one extract. A single run is cheaper without.
+    """
+    chart.require(*_OUTCOME_TABLES)
+    since = settings.first_screening_day
+    writes = [
+        partial(materialize, patient_background(chart), "background"),
+        partial(materialize, follow_up_days(chart, since), "follow-ups"),
+    ]
+    return SharedEvidence(chart, since, *run_together(chart.spark, writes))
+
+
 def cohort(chart: Chart, settings: MeasureSettings) -> DataFrame:
     """Patients with a medical visit of the report year and type, unless known to be too young."""
     visitors = (
@@ -71,13 +98,18 @@ def exclusions(chart: Chart, settings: MeasureSettings) -> DataFrame:
     return _apply_exclusions(patients, chart, settings)
 
 
-def outcomes(chart: Chart, settings: MeasureSettings) -> DataFrame:
+def outcomes(
+    chart: Chart, settings: MeasureSettings, shared: SharedEvidence | None = None
+) -> DataFrame:
     """``exclusions`` with each patient's ``outcome`` and the ``route`` of any follow-up.
 
     The outcome is ``excluded``, ``not_screened``, ``no_follow_up`` or ``compliant``.
     """
+    if shared and (shared.chart, shared.since) != (chart, settings.first_screening_day):
+        raise ValueError("the shared evidence is of another chart or first screening day")
     chart.require(*_OUTCOME_TABLES)
-    return _with_evidence(_summarise_encounters(chart, settings), chart, settings).withColumns(
+    summaries = _summarise_encounters(chart, settings)
+    return _with_evidence(summaries, chart, settings, shared).withColumns(
         {
             "outcome": _outcome(followed_up=F.col("route").isNotNull()),
             "route": F.when(F.col("positive"), F.col("route")),
@@ -155,7 +187,12 @@ def _old_enough(patients: DataFrame, settings: MeasureSettings) -> DataFrame:
     return patients.withColumn("age", age).where(~holds(F.col("age") < MINIMUM_AGE))
 
 
-def _apply_exclusions(patients: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
+def _apply_exclusions(
+    patients: DataFrame,
+    chart: Chart,
+    settings: MeasureSettings,
+    shared: SharedEvidence | None = None,
+) -> DataFrame:
     """Flag the patients whose depression was known before this period's screening.
 
     Treatment and drugs are compared with the first visit if there is no screening. An earlier
@@ -167,7 +204,8 @@ def _apply_exclusions(patients: DataFrame, chart: Chart, settings: MeasureSettin
         "prior_treatment": F.col("first_treatment_date") < F.col("anchor_date"),
         "prior_medication": F.col("first_drug_date") < F.col("anchor_date"),
     }
-    patients, background = as_filter_source(patients, "person_id"), patient_background(chart)
+    patients = as_filter_source(patients, "person_id")
+    background = shared.background if shared else patient_background(chart)
     return (
         _old_enough(patients.join(background, "person_id", "left"), settings)
         .select("*", "index_screening.screen_date", "index_screening.positive")
@@ -177,17 +215,29 @@ def _apply_exclusions(patients: DataFrame, chart: Chart, settings: MeasureSettin
     )
 
 
-def _with_evidence(summaries: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
+def _with_evidence(
+    summaries: DataFrame,
+    chart: Chart,
+    settings: MeasureSettings,
+    shared: SharedEvidence | None = None,
+) -> DataFrame:
     """The cohort with its exclusions and, after a positive index screening, the follow-up."""
     patients = _stored_cohort(summaries)
-    flag = partial(_apply_exclusions, patients, chart, settings)
-    follow = partial(_follow_up_of, patients.where("index_screening.positive"), chart, settings)
+    positives = patients.where("index_screening.positive")
+    flag = partial(_apply_exclusions, patients, chart, settings, shared)
+    follow = partial(_follow_up_of, positives, chart, settings, shared)
     flagged, days = run_together(chart.spark, [flag, follow])
     return flagged.join(days, _PATIENT_DAY, "left")
 
 
-def _follow_up_of(patients: DataFrame, chart: Chart, settings: MeasureSettings) -> DataFrame:
-    return only_for(follow_up_days(chart, settings.first_screening_day), patients, "person_id")
+def _follow_up_of(
+    patients: DataFrame,
+    chart: Chart,
+    settings: MeasureSettings,
+    shared: SharedEvidence | None = None,
+) -> DataFrame:
+    days = shared.follow_ups if shared else follow_up_days(chart, settings.first_screening_day)
+    return only_for(days, patients, "person_id")
 
 
 def _outcome(followed_up: Column) -> Column:

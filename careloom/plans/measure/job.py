@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import first_label
 from careloom.functions.days import day_literal
-from careloom.plans.measure.compliance import outcomes
+from careloom.plans.measure.compliance import SharedEvidence, outcomes
 from careloom.plans.measure.settings import MeasureSettings
 from careloom.sources.chart import Chart
 from careloom.sources.warehouse import Change, Warehouse, replace
@@ -23,11 +23,13 @@ OUTCOME_TEXTS = {
 }
 
 
-def detail_rows(chart: Chart, settings: MeasureSettings) -> DataFrame:
+def detail_rows(
+    chart: Chart, settings: MeasureSettings, shared: SharedEvidence | None = None
+) -> DataFrame:
     """The outcome, in the detail table's words, of each cohort patient who is not excluded."""
     wording = first_label({text: F.col("outcome") == name for name, text in OUTCOME_TEXTS.items()})
     return (
-        outcomes(chart, settings)
+        outcomes(chart, settings, shared)
         .where(~F.col("excluded"))
         .select(
             "person_id",
@@ -52,14 +54,18 @@ def file_details(rows: DataFrame, measure: str, run_time: datetime, year: str, k
 
 
 def run_screening_measure(
-    chart: Chart, warehouse: Warehouse, settings: MeasureSettings
+    chart: Chart,
+    warehouse: Warehouse,
+    settings: MeasureSettings,
+    shared: SharedEvidence | None = None,
 ) -> DataFrame:
     """Compute the measure, file it in the detail table and return the rows as stored.
 
     A run replaces exactly the rows of its own measure, run day, report year and report type, even
-    if it finds none. It can be repeated at will, also after a failure.
+    if it finds none. It can be repeated at will, also after a failure. Give a series of runs on one
+    chart the result of ``share_evidence``, so that they do not each read all its tables.
     """
     report = settings.run_time, settings.uds_year, settings.uds_type
-    details = file_details(detail_rows(chart, settings), MEASURE_NAME, *report)
+    details = file_details(detail_rows(chart, settings, shared), MEASURE_NAME, *report)
     warehouse.publish(details)
     return warehouse.read(DETAIL_TABLE, details.part)

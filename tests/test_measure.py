@@ -3,6 +3,7 @@
 Each case is a patient born in 1980 with a medical visit on 1 February 2017, plus the listed rows.
 """
 
+import re
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, datetime
@@ -11,6 +12,7 @@ from itertools import count
 
 import pytest
 
+from careloom import Chart
 from careloom.plans.facts import MOOD_DIAGNOSIS_SETS, MOOD_DRUG_SETS
 from careloom.plans.measure import compliance, reports
 from careloom.plans.measure.job import DETAIL_TABLE, run_screening_measure
@@ -18,6 +20,7 @@ from careloom.plans.measure.queries import STANDARD
 from careloom.plans.measure.settings import MeasureSettings
 from tests.building import by_key, rows_of
 from tests.failing import FailingWarehouse, Stopped, reopened
+from tests.planning import all_plans, as_if_large
 
 DAY = "20170301"
 MORNING = datetime(2017, 3, 1, 9)
@@ -203,3 +206,34 @@ def test_each_run_replaces_its_own_rows_only(chart_of, warehouse):
     run_screening_measure(chart, warehouse, STANDARD)
     run_screening_measure(chart_of(), warehouse, migrant)
     assert stored() == [(last_week, "fqhc", 0), (today, "fqhc", 1)]
+
+
+def test_shared_evidence_gives_each_run_its_own_outcomes_on_odd_rows_too(chart_of):
+    visits = [visit(), visit(uds_type="migrant")]
+    tables = tables_of([[*visits, *rows] for rows, _ in CASES.values()])
+    for name in tables.keys() - MASTERS.keys():
+        tables[name] += [*tables[name], *(row | {"person_id": None} for row in tables[name])]
+    chart = chart_of(**tables)
+    shared = compliance.share_evidence(chart, STANDARD)
+    for settings in (STANDARD, replace(STANDARD, report_type="migrant", run_time=MORNING)):
+        alone, sharing = (compliance.outcomes(chart, settings, given) for given in (None, shared))
+        assert rows_of(sharing) == rows_of(alone) != []
+
+
+def test_a_run_with_shared_evidence_scans_no_source_but_the_encounters(
+    spark, messy_folder, warehouse
+):
+    chart = Chart.from_folder(as_if_large(spark), messy_folder)
+    shared = compliance.share_evidence(chart, STANDARD)
+    plan = all_plans(lambda: run_screening_measure(chart, warehouse, STANDARD, shared))
+    assert re.findall(r"FileScan .*/(\w+)\.parquet", plan) == ["patient_encounter"]
+
+
+def test_shared_evidence_may_be_empty_but_not_of_another_chart_or_period(chart_of):
+    chart = chart_of(**tables_of([[visit(), POSITIVE]]))
+    shared = compliance.share_evidence(chart, STANDARD)
+    assert rows_of(compliance.outcomes(chart, STANDARD, shared), "outcome") == [("no_follow_up",)]
+    earlier = replace(STANDARD, screen_floor=date(2016, 1, 1))
+    for other, settings in ((chart_of(), STANDARD), (chart, earlier)):
+        with pytest.raises(ValueError, match="another chart or first screening day"):
+            compliance.outcomes(other, settings, shared)
