Match each batch in one join in stream_unbilled_procedure_alerts

Symptom: Each batch was scanned whole five times and joined twice, and the open entries were matched again whenever the charge feed ran over a week ahead, with nothing due.
Evidence: On 1.6 million procedures and charges the job read 14,596,892 rows in 68 stages; matching one batch of 414,011 entries read 1,242,033 rows, as filters on timestamps skip no Parquet files.
Fix: Procedures meet each day's first and last charge in one left join, and each side's scan skips the other feed's files. Charges are read again only if their feed is ahead, and the progress entry no longer counts as a due procedure.
Effect: at 1 GB of input CPU 622 -> 456 s, shuffle 1.08 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.40 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 244 -> 80 MB; at 6 GB of input CPU 2092 -> 1302 s, shuffle 6.45 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 27.30 -> 20.34 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 503 -> 438 s, shuffle 0.99 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.42 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 244 -> 80 MB.

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import is_live
@@ -93,8 +93,9 @@ def raise_unbilled_alerts(
 
     # Time passes without a batch, too.
     mark = _progress_entry(warehouse, billed=time_literal(complete_until or datetime.min))
+    first_deadline = F.min(F.when(F.col("uniq_id").isNotNull(), _deadline()))
     for still_open in warehouse.read_if_held(OPEN_ENTRIES):
-        any_is_due = F.min(_deadline()) < F.least(F.max("billed"), time_literal(now))
+        any_is_due = first_deadline < F.least(F.max("billed"), time_literal(now))
         if complete_until is not None or still_open.agg(any_is_due).first()[0]:
             warehouse.publish(*_settle(mark, warehouse, now))
 
@@ -110,21 +111,26 @@ def _settle(arrived: DataFrame, warehouse: Warehouse, now: datetime) -> list[Cha
     """
     entries = stack([*warehouse.read_if_held(OPEN_ENTRIES), arrived])
     latest = entries.agg(F.max("charted"), F.max("billed")).first()
-    charted_until, billed_until = (time_literal(moment or datetime.min) for moment in latest)
+    last_charted, last_billed = (moment or datetime.min for moment in latest)
+    charted_until, billed_until = time_literal(last_charted), time_literal(last_billed)
 
     deadline, passed = _deadline(), F.least(billed_until, time_literal(now))
     named = entries.where(F.col("uniq_id").isNotNull())
-    waiting = named.where(F.col("charted").isNotNull()).drop("billed")
-    charges = named.where(F.col("billed").isNotNull()).select("uniq_id", "billed").distinct()
-    settled = _billed_in_time(waiting, charges, deadline)
-    unbilled = materialize(waiting.join(settled, "uniq_id", "left_anti"), "unbilled")
+    # Only procedures have an amount. By that a scan skips the other feed's files, which Spark's
+    # Parquet reader does not do by timestamps without a zone.
+    is_procedure = F.col("amount").isNotNull()
+    waiting = named.where(is_procedure & F.col("charted").isNotNull()).drop("billed")
+    charges = named.where(~is_procedure & F.col("billed").isNotNull()).select("uniq_id", "billed")
+    judged = _billed_in_time(waiting, charges, deadline)
+    unbilled = materialize(judged.where(~F.col("in_time")).drop("in_time"), "unbilled")
 
     overdue = unbilled.where(deadline < passed)
     still_open = [
         unbilled.where(deadline >= passed),
-        charges.where(F.col("billed") >= charted_until),
         _progress_entry(warehouse, charted=charted_until, billed=billed_until),
     ]
+    if last_billed >= last_charted:
+        still_open.append(charges.where(F.col("billed") >= charted_until).distinct())
     return [
         append(UNBILLED_ALERTS, overdue.withColumn("deadline", deadline).drop("charted")),
         replace(OPEN_ENTRIES, stack(still_open)),
@@ -136,6 +142,15 @@ def _progress_entry(warehouse: Warehouse, **reached: Column) -> DataFrame:
 
 
 def _billed_in_time(waiting: DataFrame, charges: DataFrame, deadline: Column) -> DataFrame:
-    """An inner join, in which adaptive execution can split an id that very many charges name."""
-    in_time = F.col("billed").between(F.col("charted"), deadline)
-    return charges.join(waiting, "uniq_id").where(in_time).select("uniq_id").distinct()
+    """Add whether each procedure's id was billed ``in_time``. The rows of those that were repeat.
+
+    The time allowed is longer than a day, so if it holds any charge of a day, it holds that day's
+    first or last. Only those are joined, so the calendar bounds an id that very many charges name.
+    """
+    days = charges.groupBy(F.col("uniq_id").alias("billed_id"), day_of("billed")).agg(
+        F.min("billed").alias("first"), F.max("billed").alias("last")
+    )
+    first, last = (F.col(name).between(F.col("charted"), deadline) for name in ("first", "last"))
+    matched = waiting.join(days, (F.col("uniq_id") == F.col("billed_id")) & (first | last), "left")
+    in_time = F.count("billed_id").over(Window.partitionBy("uniq_id")) > 0
+    return matched.select(*waiting.columns, in_time.alias("in_time"))

@@ -1,5 +1,6 @@
 """The streams, fed in awkward orders and stopped in the middle of a batch."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
@@ -22,6 +23,7 @@ from careloom.streaming.runner import open_feed
 from tests.building import arrow_table, rows_of
 from tests.failing import Stopped, reopened
 from tests.lab_fixtures import lab_tables
+from tests.planning import all_plans, as_if_large
 
 TICK = timedelta(microseconds=1)
 
@@ -233,6 +235,58 @@ def test_a_charge_from_the_future_raises_no_alert_before_its_time(warehouse, tmp
         assert rows_of(warehouse.read(billing.UNBILLED_ALERTS), "uniq_id") == expected
 
 
+def test_alerts_for_repeated_and_missing_ids_and_several_charges_a_day(warehouse, tmp_path):
+    charted, week = datetime(2017, 3, 8, 12), timedelta(days=7)
+    around = [charted - 2 * TICK, charted - TICK, charted + week + TICK, charted + week + 2 * TICK]
+    billed = {
+        "around": around,
+        "first day": [*around, charted],
+        "last day": [*around, charted + week],
+        "daily": [charted + timedelta(days=n) for n in range(9)],
+        "entered again": [charted],
+        "undated charge": [None],
+        None: [charted],
+    }
+    procedures = Feed(warehouse, tmp_path, "patient_procedure")
+    charges = Feed(warehouse, tmp_path, "charges")
+    odd = [procedure("around", charted), procedure("entered again", charted + week)]
+    procedures.deliver(*(procedure(name, charted) for name in billed), *odd, procedure("x", None))
+    charges.deliver(*(bill(name, time) for name, times in billed.items() for time in times * 2))
+    billing.raise_unbilled_alerts(procedures.stream, charges.stream, warehouse, NOW, NOW)
+    alerts = rows_of(warehouse.read(billing.UNBILLED_ALERTS), "uniq_id")
+    assert alerts == [("around",), ("around",), ("undated charge",)]
+
+
+def test_matching_scans_each_feeds_part_of_a_batch_once(spark, tmp_path):
+    def job():
+        billing.raise_unbilled_alerts(procedures.stream, charges.stream, warehouse, NOW)
+        return warehouse.read(billing.UNBILLED_ALERTS)
+
+    warehouse = Warehouse(as_if_large(spark), str(tmp_path / "warehouse"))
+    procedures = Feed(warehouse, tmp_path, "patient_procedure")
+    charges = Feed(warehouse, tmp_path, "charges")
+    procedures.deliver(procedure("waiting", datetime(2017, 3, 8)))
+    charges.deliver(bill("other", datetime(2017, 3, 7)))
+    pushed = re.findall(r"careloom-batch.*PushedFilters: \[(.*?)\]", all_plans(job))
+    assert ["IsNotNull(amount)" in filters for filters in pushed] == [True, False]
+    assert "IsNull(amount)" in pushed[1]
+
+
+def test_a_charge_far_ahead_stays_open_without_being_matched_again(warehouse, tmp_path):
+    def job():
+        billing.raise_unbilled_alerts(procedures.stream, charges.stream, warehouse, NOW)
+
+    procedures = Feed(warehouse, tmp_path, "patient_procedure")
+    charges = Feed(warehouse, tmp_path, "charges")
+    procedures.deliver(procedure("missed", datetime(2017, 3, 1)))
+    charges.deliver(bill("ahead", datetime(2017, 6, 1)), bill("other", datetime(2017, 7, 1)))
+    job()
+    assert len(warehouse.folders(billing.UNBILLED_ALERTS)) == 1
+    procedures.deliver(procedure("ahead", datetime(2017, 6, 1)))
+    job()
+    assert rows_of(warehouse.read(billing.UNBILLED_ALERTS), "uniq_id") == [("missed",)]
+
+
 def test_skipped_rehearsed_and_failed_tests_wait_for_later_runs(chart_of, warehouse, tmp_path):
     yesterday = {"enc_timestamp": datetime(2018, 1, 14, 9)}
     tables = lab_tables([{}, yesterday, {"test_code_id": "EMPTY"}])
